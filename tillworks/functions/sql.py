@@ -1,0 +1,39 @@
+"""DuckDB SQL fragments that the domains' ``sql`` modules share.
+
+Those modules state what each entry point returns in plain SQL over the input tables, written for clarity
+and not for speed. The tests compare the two; no job uses them.
+"""
+
+from __future__ import annotations
+
+
+def surrogate_key(entity: str, *columns: str) -> str:
+    """The UUID of an entity with these non-null natural key columns."""
+    parts = ", ".join(f"strlen({column}::VARCHAR) || ':' || {column}" for column in columns)
+    digest = f"sha256(concat_ws('|', '{entity}', {parts}))"
+    return rf"regexp_replace({digest}, '^(.{{8}})(.{{4}})(.{{3}})(.{{3}})(.{{12}}).*', '\1-\2-8\3-8\4-\5')"
+
+
+def rounded_quotient(dividend: str, divisor: str) -> str:
+    """The nearest integer to a quotient of integers, halves away from zero; null for a zero divisor."""
+    top, bottom = f"({dividend})::HUGEINT", f"nullif(({divisor})::HUGEINT, 0)"
+    return f"(sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))))::BIGINT"
+
+
+def ratio(dividend: str, divisor: str, result_type: str = "DECIMAL(12,2)") -> str:
+    """A quotient of amounts with up to two places, itself rounded to two places."""
+    hundredths = rounded_quotient(f"({dividend})::DECIMAL(30,2) * 10000", f"({divisor})::DECIMAL(30,2) * 100")
+    return f"({hundredths}::DECIMAL(30,0) * 0.01)::{result_type}"
+
+
+def strict_date(text: str) -> str:
+    """The date that a text names if it is exactly a real yyyy-MM-dd date."""
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
+
+
+def calls_to(procedure: str) -> str:
+    """A subquery of one procedure's calls, once each, with ``call_no`` counting them in order of effect."""
+    return f"""(
+        SELECT *, row_number() OVER (ORDER BY called_at, call_id) AS call_no
+        FROM (SELECT DISTINCT * FROM call_log WHERE proc_name = '{procedure}'))"""
