@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.operators.profiling import Fingerprint, fingerprint
+from tillworks.plans.concurrency import concurrently
+from tillworks.sources.files import Folder
 from tillworks.sources.schemas import INPUT_SCHEMAS
+from tillworks.sources.warehouse import Warehouse
 
 Record = Mapping[str, object] | Sequence[object]
 
@@ -107,3 +115,45 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def evaluate(spark: SparkSession, ddl: str, records: Sequence[Sequence[object]], expression: Column) -> list:
+    """The value of an expression on each record, in the records' order."""
+    numbered = frame(spark, f"record_no int, {ddl}", [(number, *record) for number, record in enumerate(records)])
+    return [row[1] for row in sorted(numbered.select("record_no", expression).collect(), key=lambda row: row[0])]
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a frame and return the physical plan that it ended with."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        result.collect()
+        with redirect_stdout(io.StringIO()) as text:
+            result.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_version(number: int, *, published: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, it publishes the given version of a warehouse."""
+    promote = Folder.promote
+
+    def promote_or_stop(folder: Folder, draft: str, name: str) -> None:
+        stops = name.endswith(f"{number:08d}.json")
+        if published or not stops:
+            promote(folder, draft, name)
+        if stops:
+            raise Stopped("stopped on purpose")
+
+    with mock.patch.object(Folder, "promote", promote_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def contents(warehouse: Warehouse) -> dict[str, Fingerprint]:
+    """A fingerprint of every published table."""
+    snapshot = warehouse.snapshot()
+    reads = [partial(fingerprint, snapshot.read(name)) for name in snapshot.tables]
+    return dict(zip(snapshot.tables, concurrently(warehouse.spark, *reads)))

@@ -25,6 +25,17 @@ def merge_report_batch(spark: SparkSession, data_dir: str, warehouse_dir: str, b
     return loading.yearly_summary(warehouse.snapshot())
 
 
+def refresh_cafe_reports(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+    """Bring the stored reports up to date with the batches merged since, and return the top restaurants."""
+    districts = load_table(spark, data_dir, "districts")
+    with Warehouse(spark, warehouse_dir).transaction() as tx:
+        tx.create("menu_documents", "cafe_name string, menu string, reason string")
+        concurrently(
+            spark, lambda: loading.store_restaurant_reports(tx, districts), lambda: loading.store_fact_reports(tx)
+        )
+    return loading.publish_view(tx.read("sales"), tx.read("restaurants"))
+
+
 def build_restaurants(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one keyed restaurant per cafe name, typed and placed by its first valid report."""
     with Warehouse(spark, warehouse_dir).transaction() as tx:

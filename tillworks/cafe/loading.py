@@ -99,30 +99,44 @@ def load_in_full(warehouse: Warehouse, raw_sales: DataFrame, raw_menu: DataFrame
     """Rebuild all tables, quarantines and stored reports, check them, and publish them as one version."""
     spark = warehouse.spark
     with warehouse.transaction() as tx:
-        restaurants, _ = concurrently(
-            spark, lambda: load_restaurants(tx, raw_sales, raw_menu), lambda: load_managers(tx, raw_sales)
-        )
-        documents = tx.read("menu_documents").where("reason IS NULL")
-        concurrently(
-            spark,
-            lambda: _load_and_check_facts(tx, raw_sales),
-            lambda: tx.replace("largest_menu_category", menus.largest_category(documents)),
-            lambda: tx.replace("priciest_dish", menus.priciest_dishes(documents)),
-            lambda: tx.replace("closest_pair", geography.closest_restaurants(restaurants)),
-            lambda: tx.replace("district_extremes", geography.extreme_districts(districts, restaurants)),
-        )
-    publish_view(tx.read("sales"), restaurants)
+        concurrently(spark, lambda: load_restaurants(tx, raw_sales, raw_menu), lambda: load_managers(tx, raw_sales))
+        concurrently(spark, lambda: _load_facts(tx, raw_sales), lambda: store_restaurant_reports(tx, districts))
+    publish_view(tx.read("sales"), tx.read("restaurants"))
+
+
+def _load_facts(tx: Transaction, raw_sales: DataFrame) -> None:
+    concurrently(tx.spark, lambda: load_sales(tx, raw_sales), lambda: load_tenures(tx, raw_sales))
+    held = tx.read("rejected_reports").where("reason = 'unknown_restaurant'").drop("reason")
+    concurrently(
+        tx.spark,
+        lambda: check_constraints(tx),
+        lambda: tx.replace("held_reports", held),
+        lambda: store_fact_reports(tx),
+    )
 
 
-def _load_and_check_facts(tx: Transaction, raw_sales: DataFrame) -> None:
+def store_restaurant_reports(tx: Transaction, districts: DataFrame) -> None:
+    """Refresh the stored reports that need only the restaurants and their menus."""
     restaurants = tx.read("restaurants")
-    sales, tenures = concurrently(tx.spark, lambda: load_sales(tx, raw_sales), lambda: load_tenures(tx, raw_sales))
-    derived = {
-        "held_reports": tx.read("rejected_reports").where("reason = 'unknown_restaurant'").drop("reason"),
-        "yearly_avg_check_changes": reports.yearly_check_changes(sales, restaurants),
-        "manager_turnover": reports.highest_turnover(tenures, restaurants),
-    }
-    concurrently(tx.spark, lambda: check_constraints(tx), lambda: tx.replace_all(derived))
+    documents = menus.of_restaurants(tx.read("menu_documents").where("reason IS NULL"), restaurants)
+    concurrently(
+        tx.spark,
+        lambda: tx.replace("largest_menu_category", menus.largest_category(documents)),
+        lambda: tx.replace("priciest_dish", menus.priciest_dishes(documents)),
+        lambda: tx.replace("closest_pair", geography.closest_restaurants(restaurants)),
+        lambda: tx.replace("district_extremes", geography.extreme_districts(districts, restaurants)),
+    )
+
+
+def store_fact_reports(tx: Transaction) -> None:
+    """Refresh the stored reports on sales and tenures."""
+    restaurants = tx.read("restaurants")
+    tx.replace_all(
+        {
+            "yearly_avg_check_changes": reports.yearly_check_changes(tx.read("sales"), restaurants),
+            "manager_turnover": reports.highest_turnover(tx.read(TENURES), restaurants),
+        }
+    )
 
 
 def publish_view(sales: DataFrame, restaurants: DataFrame, n: int = 3) -> DataFrame:

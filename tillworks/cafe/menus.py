@@ -23,19 +23,25 @@ _PRICE = r"[0-9]{1,10}(\.[0-9]{1,2})?"
 
 
 def judge_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Every raw document with its ``restaurant_type``, and a ``reason`` if it can't be used."""
+    """Every raw document, with a ``reason`` if it can't be used."""
     document = F.col("menu")
     reason = (
         F.when(document.isNull(), "missing_document")
         .when(F.isnull("restaurant_type"), "unknown_restaurant")
         .when(~json_values.is_object(document), "not_a_json_object")
     )
-    return lookup(raw_menu, _types_by_name(restaurants), ["cafe_name"], "left").withColumn("reason", reason)
+    return of_restaurants(raw_menu, restaurants, "left").select("cafe_name", document, reason.alias("reason"))
+
+
+def of_restaurants(documents: DataFrame, restaurants: DataFrame, how: str = "inner") -> DataFrame:
+    """Documents in the form that the reports take: ``cafe_name``, ``menu`` and ``restaurant_type``."""
+    types = restaurants.select(F.col("name").alias("cafe_name"), "restaurant_type")
+    return lookup(documents.select("cafe_name", "menu"), types, ["cafe_name"], how)
 
 
 def usable_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The well-formed documents of restaurants: ``cafe_name``, ``menu`` and ``restaurant_type``."""
-    return lookup(raw_menu.where(json_values.is_object(F.col("menu"))), _types_by_name(restaurants), ["cafe_name"])
+    """The restaurants' well-formed documents, in the form that the reports take."""
+    return of_restaurants(raw_menu.where(json_values.is_object(F.col("menu"))), restaurants)
 
 
 def with_menus(restaurants: DataFrame, documents: DataFrame) -> DataFrame:
@@ -82,7 +88,3 @@ def priciest_dishes(documents: DataFrame, restaurant_type: str = PIZZERIA, categ
 def _entries_of(documents: DataFrame, restaurant_type: str, category: str) -> DataFrame:
     entries = menu_entries(documents.where(F.col("restaurant_type") == restaurant_type))
     return entries.where(F.col("category") == category)
-
-
-def _types_by_name(restaurants: DataFrame) -> DataFrame:
-    return restaurants.select(F.col("name").alias("cafe_name"), "restaurant_type")

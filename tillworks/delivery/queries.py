@@ -14,7 +14,7 @@ from tillworks.delivery import baskets, fulfilment, pricing, reports, statements
 from tillworks.delivery.parameters import STANDING
 from tillworks.delivery.recommendations import recommend
 from tillworks.delivery.risk import unpaid_risk
-from tillworks.delivery.tables import DeliveryTables
+from tillworks.delivery.tables import DeliveryTables, ordered_items
 from tillworks.delivery.tastes import taste_segments
 from tillworks.sources.tables import load_table, only
 
@@ -182,7 +182,7 @@ def dishes_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_best_selling_dishes(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
     """The items that take a noticeable share of all order lines, with estimated counts."""
-    return baskets.frequent_items(DeliveryTables.load(spark, data_dir).order_lines, share)
+    return baskets.frequent_items(ordered_items(load_table(spark, data_dir, "delivery_orders")), share)
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:

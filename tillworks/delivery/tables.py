@@ -28,6 +28,16 @@ STATUS_NAMES = {
 TASTES = ("spicy", "fish", "meat")
 
 
+def unnest(rows: DataFrame, column: str, explode: Callable[[str], Column] = F.explode) -> DataFrame:
+    """One row per element of a list of structs. Unlike ``inline``, this lets the scan skip unused fields."""
+    return rows.withColumn(column, explode(column)).select("*", f"{column}.*").drop(column)
+
+
+def ordered_items(orders: DataFrame) -> DataFrame:
+    """Just the ``item`` of every order line, which reads a single column whatever filter follows."""
+    return orders.select(F.explode("order_items.item").alias("item"))
+
+
 def birth_date(users: DataFrame) -> Column:
     """The birth date, whether the column is still text or already migrated."""
     column = F.col("birth_date")
@@ -71,16 +81,16 @@ class DeliveryTables:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return self._read("delivery_orders").select("*", F.inline("order_items")).drop("order_items", "payments")
+        return unnest(self._read("delivery_orders").drop("payments"), "order_items")
 
     @cached_property
     def order_payments(self) -> DataFrame:
         """An order without payments has one row, with a null payment."""
-        return self._read("delivery_orders").select("*", F.inline_outer("payments")).drop("order_items", "payments")
+        return unnest(self._read("delivery_orders").drop("order_items"), "payments", F.explode_outer)
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._read("delivery_orders").select("order_id", F.inline("payments"))
+        return unnest(self._read("delivery_orders").select("order_id", "payments"), "payments")
 
     @cached_property
     def dishes(self) -> DataFrame:
@@ -88,7 +98,7 @@ class DeliveryTables:
 
     @cached_property
     def dish_prices(self) -> DataFrame:
-        return self._read("dishes").select("*", F.inline("prices")).drop("prices")
+        return unnest(self._read("dishes"), "prices")
 
     @cached_property
     def users(self) -> DataFrame:

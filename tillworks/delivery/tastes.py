@@ -32,5 +32,6 @@ def taste_segments(order_lines: DataFrame, dishes: DataFrame, segments: int = 4)
     point = array_to_vector(F.array(*_SHARES))
     # The sort makes the seeded choice of starting centres independent of the order of the input.
     points = users.groupBy(*_SHARES).count().sortWithinPartitions(*_SHARES).withColumn("features", point)
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=0).fit(points)
-    return model.transform(users.withColumn("features", point)).drop("features")
+    # The default solver fails where there are fewer distinct points than segments.
+    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=100, seed=0)
+    return learner.fit(points).transform(users.withColumn("features", point)).drop("features")

@@ -112,6 +112,8 @@ def _long_distance(lat_1: Column, lat_2: Column, span: Column) -> Column:
         F.sin(start).alias("sin_start"),
         F.cos(start).alias("cos_start"),
         F.sin(end).alias("sin_end"),
+        # The difference of the squared sines, in a form that stays exact next to the poles.
+        F.abs(F.sin(start + end) * F.sin(start - end)).alias("widening"),
     )
 
     def turn(path: Column, step: Column) -> Column:
@@ -130,7 +132,7 @@ class _Geodesic:
         heading, sin_start, sin_end = path["south_of_east"], path["sin_start"], path["sin_end"]
         self.east = F.cos(heading) * path["cos_start"]
         north_at_start = -F.sin(heading) * path["cos_start"]
-        north_at_end = F.sqrt(north_at_start**2 + (sin_start**2 - sin_end**2))
+        north_at_end = F.sqrt(north_at_start**2 + path["widening"])
         arc_to_start, arc_to_end = F.atan2(sin_start, north_at_start), F.atan2(sin_end, north_at_end)
         self.arc = arc_to_end - arc_to_start
         self.middle = F.cos(arc_to_start + arc_to_end)

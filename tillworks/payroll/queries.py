@@ -1,4 +1,7 @@
-"""Entry points that report on payroll tables without changing them."""
+"""Entry points that report on payroll tables without changing them.
+
+Given a ``warehouse_dir``, they read each table from there if a job has stored a version of it.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +13,27 @@ from pyspark.sql import functions as F
 from tillworks.payroll import indexing, reports
 from tillworks.sources.calls import requests_to
 from tillworks.sources.tables import load_table, load_tables, only
+from tillworks.sources.warehouse import Warehouse
 
 
 def calculate_month_salary(
-    spark: SparkSession, data_dir: str, start: date = reports.PERIOD_START, end: date = reports.PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: date = reports.PERIOD_START,
+    end: date = reports.PERIOD_END,
 ) -> DataFrame:
     """Each employee's pay for the unpaid, unflagged hours of a period, overtime included, by name."""
-    sheet = reports.salaries(**load_tables(spark, data_dir, "work_logs", "employees"), start=start, end=end)
-    return sheet.orderBy(F.asc_nulls_last("employee_name"))
+    tables = _current(spark, data_dir, warehouse_dir, "work_logs", "employees")
+    return reports.salaries(**tables, start=start, end=end).orderBy(F.asc_nulls_last("employee_name"))
 
 
-def best_project_workers(spark: SparkSession, data_dir: str, n: int = 3, project_id: str | None = None) -> DataFrame:
+def best_project_workers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 3, project_id: str | None = None
+) -> DataFrame:
     """The people with the most logged hours on every project, or on one."""
-    work_logs = only(load_table(spark, data_dir, "work_logs"), project_id=project_id)
-    return reports.best_workers(work_logs, load_table(spark, data_dir, "employees"), n)
+    tables = _current(spark, data_dir, warehouse_dir, "work_logs", "employees")
+    return reports.best_workers(only(tables["work_logs"], project_id=project_id), tables["employees"], n)
 
 
 def salary_at_historical_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +43,20 @@ def salary_at_historical_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pay_at_historical_rates(**tables, settings=settings)
 
 
-def project_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_budget_burn(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every project's hours and labour cost against its estimate, and the day on which it overran."""
-    return reports.budget_burn(**load_tables(spark, data_dir, "projects", "work_logs", "employees"))
+    return reports.budget_burn(**_current(spark, data_dir, warehouse_dir, "projects", "work_logs", "employees"))
 
 
-def indexing_salary_rounds(spark: SparkSession, data_dir: str, percent: int = indexing.PERCENT) -> DataFrame:
+def indexing_salary_rounds(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, percent: int = indexing.PERCENT
+) -> DataFrame:
     """How many indexings it takes to double the mean rate, and where they leave each employee."""
-    return indexing.index_until_doubled(load_table(spark, data_dir, "employees"), percent)
+    return indexing.index_until_doubled(**_current(spark, data_dir, warehouse_dir, "employees"), percent=percent)
+
+
+def _current(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *names: str) -> dict[str, DataFrame]:
+    if warehouse_dir is None:
+        return load_tables(spark, data_dir, *names)
+    stored = Warehouse(spark, warehouse_dir).snapshot()
+    return {name: stored.read(name) if stored.has(name) else load_table(spark, data_dir, name) for name in names}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.cafe.model import RESTAURANT_TYPES
-from tillworks.delivery.tables import STATUS_NAMES
+from tillworks.delivery.tables import STATUS_NAMES, ordered_items
 from tillworks.operators.constraints import Domain, domain_violations, foreign_key_violations, primary_key_violations
 from tillworks.operators.mutations import union_all
 from tillworks.payroll.projects import MAX_HOURS, MIN_HOURS
@@ -63,7 +63,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that point to no parent row, as text, with the number of child rows that hold each."""
     names = {column.split(".")[0] for link in FOREIGN_KEYS.items() for column in link}
     tables = load_tables(spark, data_dir, *names - {"order_items"})
-    tables["order_items"] = tables["delivery_orders"].select(F.explode("order_items.item").alias("item"))
+    tables["order_items"] = ordered_items(tables["delivery_orders"])
 
     def report(child: str, parent: str) -> DataFrame:
         (child_table, child_column), (parent_table, parent_column) = child.split("."), parent.split(".")

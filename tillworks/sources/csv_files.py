@@ -17,6 +17,8 @@ MALFORMED = "malformed_record"
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

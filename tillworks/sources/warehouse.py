@@ -47,6 +47,10 @@ class StoredTable:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    @property
+    def writes(self) -> set[str]:
+        return {folder.split("/")[0] for folder in self.folders}
+
     def holding(self, folders: Sequence[str]) -> StoredTable:
         return dataclasses.replace(self, folders=folders)
 
@@ -78,6 +82,11 @@ class Snapshot:
             raise LookupError(f"no table {name!r} in version {self.version} of {self._root.location}")
         return self._read(name, self.tables[name])
 
+    def create_views(self) -> None:
+        """Offer every table to ``spark.sql`` under its name, for the rest of the session."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table, for readers outside this library."""
         return self._locations(name, self.tables[name])
@@ -224,12 +233,14 @@ class Warehouse:
 
     def unused_folders(self, versions_to_keep: int = 1) -> list[str]:
         """Writes that none of the latest versions lists. They are safe to delete while no job is running."""
+        if versions_to_keep < 1:
+            raise ValueError("the latest version must be kept")
         latest = self.version
         used = {
-            (name, folder.split("/")[0])
+            (name, write)
             for version in range(max(1, latest - versions_to_keep + 1), latest + 1)
             for name, table in self.snapshot(version).tables.items()
-            for folder in table.folders
+            for write in table.writes
         }
         written = [(name, write) for name in self.root.names("*") for write in self.root.names(f"{name}/write=*")]
         return [self.root.path(f"{name}/{write}") for name, write in written if (name, write) not in used]
