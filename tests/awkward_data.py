@@ -16,7 +16,7 @@ from decimal import Decimal
 from tillworks.delivery.parameters import STANDING
 
 TEXTS = ["", " ", "a", "A", "a ", "é", "é", "я", "～", "😀", 'say "hi", twice', "two\nlines", "cr\r\nlf", "\\N"]
-AMOUNTS = [Decimal(text) for text in ("0", "0.01", "-5.55", "10.00", "10.01", "999.99", "1000.00", "1000.01", "77777.77")]
+AMOUNTS = list(map(Decimal, ["0", "0.01", "-5.55", "10.00", "10.01", "999.99", "1000.00", "1000.01", "77777.77"]))
 
 CAFES = ["hot", *TEXTS, *(f"cafe {n}" for n in range(25))]
 EMPLOYEES = [f"employee-{n}" for n in range(14)]
@@ -47,7 +47,8 @@ _OFFSETS = [
 _BIRTH_DATES = [
     *("2000-12-28", "2000-12-29", "1990-12-31", "1990-06-15", "1980-12-28", "1980-02-29", "2000-02-29"),
     *("2021-12-24", "2021-12-25", "2021-12-31", "2022-06-01", "2022-12-27", "2022-12-28", "0001-12-31", "9999-12-31"),
-    *("1582-10-10", "0000-12-31", "1990-02-30", "31.12.1990", " 1990-12-31", "1990-12-31\n", "1990-1-1", "", "١٩٩٠-١٢-٣١"),
+    *("1582-10-10", "0000-12-31", "1990-02-30", "31.12.1990", " 1990-12-31", "1990-12-31\n"),
+    *("1990-1-1", "", "١٩٩٠-١٢-٣١"),
 ]
 _MENUS = [
     '{"Пицца": {"a": 550, "b": "550", "c": 12.5}, "Салат": {"d": 1}}',
@@ -148,10 +149,11 @@ def _payroll_tables(draw: _Draw) -> dict[str, list]:
         )
         for _ in range(220)
     ]
+    estimates = [-1, 0, 90, 150, 5000]
     rates = [-150, 0, 450, 500, 520, 950, 990, 1005, 1110, 4000]
     return {
         "employees": [(name, draw.maybe(TEXTS[:5]), draw.maybe(rates)) for name in EMPLOYEES],
-        "projects": [(name, draw.maybe([-1, 0, 90, 150, 5000]), draw.maybe([True, True, False], 0.2)) for name in PROJECTS],
+        "projects": [(name, draw.maybe(estimates), draw.maybe([True, True, False], 0.2)) for name in PROJECTS],
         "work_logs": logs + logs[:20],
     }
 
@@ -171,7 +173,9 @@ def _delivery_tables(draw: _Draw) -> dict[str, list]:
 
     def lines(order_id: int) -> list | None:
         # A few orders hold most of the catalogue.
-        return [{"item": item, "count": 1} for item in draw.sample(DISHES, 45)] if order_id in (5, 6) else draw.some(line, 5)
+        if order_id in (5, 6):
+            return [{"item": item, "count": 1} for item in draw.sample(DISHES, 45)]
+        return draw.some(line, 5)
 
     orders = [
         (

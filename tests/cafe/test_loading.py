@@ -5,7 +5,7 @@ import pytest
 
 from tests.awkward_data import awkward_tables
 from tests.support import add_file, assert_matches_sql, contents, frame, rows_of, stopping_at_version
-from tillworks.cafe import jobs, loading, sql
+from tillworks.cafe import jobs, loading, merging, sql
 from tillworks.operators.constraints import ConstraintError
 from tillworks.sources.warehouse import Warehouse
 
@@ -45,6 +45,20 @@ def test_the_build_quarantines_with_reasons_and_can_be_queried_in_sql(spark, bui
     assert reasons("rejected_menus") == {"missing_document", "unknown_restaurant", "not_a_json_object"}
 
 
+def test_a_menu_too_long_for_one_row_is_still_counted_and_reported(
+    spark, data_dir, warehouse, warehouse_dir, monkeypatch
+):
+    menu = '{"Пицца": {"a": 5}}'
+    monkeypatch.setattr(loading, "MAX_MENU_BYTES", 100)
+    add_file(data_dir, "raw_sales", [(None, name, "pizzeria") for name in ("chain", "single")])
+    add_file(data_dir, "raw_menu", [("chain", menu)] * 9 + [("single", menu)])
+    add_file(data_dir, "districts", [])
+    summary = jobs.cafe_warehouse_build(spark, data_dir, warehouse_dir)
+    assert rows_of(summary, "name", "n_menus") == [("chain", 9), ("single", 1)]
+    assert rows_of(warehouse.read("restaurants"), "name", "menu") == [("chain", None), ("single", [menu])]
+    assert rows_of(warehouse.read("largest_menu_category")) == [("chain", 9)]
+
+
 def test_broken_keys_stop_the_publication(spark, warehouse):
     reports = frame(spark, "raw_sales", [(date(2020, 1, 1), "cafe", "bar")])
     with pytest.raises(ConstraintError, match="sales key.*sales.restaurant_uuid"), warehouse.transaction() as tx:
@@ -66,7 +80,7 @@ def test_merged_batches_equal_a_full_load_despite_stops_and_repeats(spark, built
     }
 
     def merge(name):
-        loading.merge_batch(warehouse, name, frame(spark, "raw_sales", batches[name]))
+        merging.merge_batch(warehouse, name, frame(spark, "raw_sales", batches[name]))
 
     merge("untyped")
     assert warehouse.read("sales").isEmpty()

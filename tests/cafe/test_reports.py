@@ -28,7 +28,8 @@ def test_ranking_uses_the_mean_before_it_is_rounded(spark):
 
 def test_the_change_skips_missing_and_excluded_years_and_has_no_value_after_zero(spark):
     means = {2018: "0", 2020: "100", 2022: "110", 2023: "500", 2024: "99"}
-    changes = reports.yearly_check_changes(*tables(spark, [("A", date(year, 6, 1), mean) for year, mean in means.items()]))
+    checks = [("A", date(year, 6, 1), mean) for year, mean in means.items()]
+    changes = reports.yearly_check_changes(*tables(spark, checks))
     expected = [(2018, None), (2020, None), (2022, Decimal(10)), (2024, Decimal(-10))]
     assert rows_of(changes, "year", "avg_check_change_percentage") == expected
 

@@ -58,7 +58,8 @@ def test_one_request_under_two_call_ids_pays_twice(spark, data_dir, warehouse, w
 def test_retyping_keeps_other_columns_and_the_unreadable_texts(spark, data_dir, warehouse, warehouse_dir):
     add_file(data_dir, "delivery_users", [("a", "A", "B", 1, "f", "1990-12-31"), ("b", "C", "D", 2, "m", "31.12.1990")])
     jobs.retype_birth_date(spark, data_dir, warehouse_dir)
-    assert rows_of(warehouse.read("users")) == [("a", "A", "B", 1, "f", date(1990, 12, 31)), ("b", "C", "D", 2, "m", None)]
+    migrated = [("a", "A", "B", 1, "f", date(1990, 12, 31)), ("b", "C", "D", 2, "m", None)]
+    assert rows_of(warehouse.read("users")) == migrated
     assert rows_of(warehouse.read(migration.UNREADABLE_BIRTH_DATES)) == [("b", "31.12.1990")]
 
 
@@ -76,9 +77,11 @@ def test_both_log_layouts_hold_exactly_the_log(spark, awkward_dir, warehouse, wa
     for table in (log_store.BY_QUARTER, log_store.BY_VISITOR):
         assert rows_of(stored.read(table), *logs.columns) == rows_of(logs)
     spring = logs.where("datetime >= '2021-03-14' AND datetime < '2021-04-02'")
-    assert rows_of(log_store.read_between(stored, date(2021, 3, 14), date(2021, 4, 2))) == rows_of(spring)
+    assert rows_of(jobs.read_logs_between(spark, warehouse_dir, date(2021, 3, 14), date(2021, 4, 2))) == rows_of(spring)
     times = [row["datetime"] or datetime.max for row in history]
     assert times == sorted(times)
+    own = logs.where("visitor_uuid = 'visitor-1'")
+    assert rows_of(jobs.read_visitor_history(spark, warehouse_dir, "visitor-1")) == rows_of(own, "event", "datetime")
 
 
 def test_slow_statements_are_stored_as_quoted_csv(spark, awkward_dir, warehouse, warehouse_dir):
@@ -122,11 +125,11 @@ def test_every_report_gives_the_same_result_on_its_tuned_layout(spark, awkward_d
 def restored(spark, awkward_dir, tmp_path_factory):
     """A warehouse restored twice from a dump of the awkward tables that was itself written in two goes."""
     folder = tmp_path_factory.mktemp("restore")
-    flat = dump.flatten(DeliveryTables.load(spark, awkward_dir))
-    for tables in ({"orders": flat["orders"]}, flat):
-        dump.write_dump(spark, tables, str(folder / "dump"))
+    dump_dir = str(folder / "dump")
+    dump.write_dump(spark, {"orders": DeliveryTables.load(spark, awkward_dir).orders}, dump_dir)
+    profile = rows_of(jobs.write_delivery_dump(spark, awkward_dir, dump_dir))
     for _ in range(2):
-        jobs.restore_delivery_dump(spark, str(folder / "dump"), str(folder / "warehouse"))
+        assert rows_of(jobs.restore_delivery_dump(spark, dump_dir, str(folder / "warehouse"))) == profile
     return Warehouse(spark, str(folder / "warehouse")).snapshot()
 
 

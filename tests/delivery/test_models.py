@@ -23,7 +23,9 @@ def tables_dir(request, awkward_dir):
     return awkward_dir if request.param == "awkward" else sample_dir(request.param)
 
 
-@pytest.mark.parametrize("entry_point", [queries.unpaid_order_risk, queries.user_taste_segments, queries.dish_recommendations])
+@pytest.mark.parametrize(
+    "entry_point", [queries.unpaid_order_risk, queries.user_taste_segments, queries.dish_recommendations]
+)
 def test_no_orders_give_no_rows(spark, empty_dir, entry_point):
     assert entry_point(spark, empty_dir).collect() == []
 
@@ -104,7 +106,8 @@ def test_every_user_gets_as_many_untried_dishes_as_there_are(spark, tables_dir):
 
 def test_suggestions_beat_the_best_sellers_on_later_orders(spark):
     data_dir = sample_dir("sf0.1")
-    tried, later = items_by_user(data_dir, "order_dt < '2021-10-01'"), items_by_user(data_dir, "order_dt >= '2021-10-01'")
+    tried = items_by_user(data_dir, "order_dt < '2021-10-01'")
+    later = items_by_user(data_dir, "order_dt >= '2021-10-01'")
     buyers = Counter(item for items in tried.values() for item in items)
     best_sellers = sorted(buyers, key=lambda item: (-buyers[item], item))
     hits = plain_hits = 0

@@ -30,7 +30,8 @@ def test_unpaid_status_rows_and_unpaid_orders_count_different_things(spark):
 
 def test_tied_statuses_all_show_and_an_unknown_latest_one_hides_the_order(spark):
     orders = frame(spark, "delivery_orders", [(1,), (2,), (3,)])
-    statuses = frame(spark, "order_statuses", [(1, 1, at(0)), (1, 2, at(1)), (1, 3, at(1)), (2, 1, at(0)), (2, 9, at(1))])
+    history = [(1, 1, at(0)), (1, 2, at(1)), (1, 3, at(1)), (2, 1, at(0)), (2, 9, at(1))]
+    statuses = frame(spark, "order_statuses", history)
     current = reports.current_statuses(reports.with_status_summary(orders, statuses), statuses)
     assert rows_of(current, "order_id", "status_name") == [(1, "cooking"), (1, "paid")]
 

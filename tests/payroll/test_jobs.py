@@ -27,7 +27,7 @@ def opening_tables(data_dir):
     add_file(data_dir, "work_logs", [("e", "p", date(2023, 10, 1), 4, False, False)])
 
 
-def test_a_replay_counts_earlier_entries_toward_the_bonus_and_refuses_later_ones(spark, data_dir, warehouse, warehouse_dir):
+def test_a_replay_counts_entries_before_the_closure_and_refuses_the_rest(spark, data_dir, warehouse, warehouse_dir):
     add_file(data_dir, "call_log", [entry(4, 1), call(3, "close_project", project_id="p"), entry(2, 8), entry(2, 8)])
     jobs.payroll_call_replay(spark, data_dir, warehouse_dir)
     assert rows_of(warehouse.read("work_logs"), "work_date", "work_hours", "required_review", "is_paid") == [

@@ -1,7 +1,7 @@
 """Hand-worked cases for the payroll rules."""
 
 import json
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from tests.support import frame, rows_of
 from tillworks.payroll import history, indexing, projects, rates, reports
@@ -33,13 +33,8 @@ def test_percentages_compound_with_the_floor_and_rounding_at_each_step(spark):
     employees = staff(spark, 520, 1005, 400, None, 1000)
     first, second = [("e0", -10), ("e1", "10"), ("e3", 5), ("nobody", 5)], [("e0", 10), ("e4", 999_999_999), ("e4", 1)]
     applied = rates.apply_changes(employees, changes(spark, first, second))
-    assert [rate for _, rate in rows_of(rates.with_final_rates(employees, applied), "id", "rate")] == [
-        550,
-        1106,
-        400,
-        None,
-        1010,
-    ]
+    final = dict(rows_of(rates.with_final_rates(employees, applied), "id", "rate"))
+    assert final == {"e0": 550, "e1": 1106, "e2": 400, "e3": None, "e4": 1010}
     assert rows_of(applied.where("reason IS NOT NULL"), "position", "reason") == [(2, "rate_too_high")]
 
 
@@ -78,14 +73,16 @@ def test_one_repeat_equals_one_indexing_and_rates_that_never_move_stop_at_the_li
 
 
 def test_only_real_changes_enter_the_history(spark):
-    settings = calls(spark, "employee_id string, rate int", [("hire", rate) for rate in (500, 500, 600, 500)] + [("e0", 700)])
+    requests = [("hire", rate) for rate in (500, 500, 600, 500)] + [("e0", 700)]
+    settings = calls(spark, "employee_id string, rate int", requests)
     added = history.change_rows(history.opening_rows(staff(spark, 700)), settings)
     assert rows_of(added, "employee_id", "version", "rate") == [("hire", 1, 500), ("hire", 2, 600), ("hire", 3, 500)]
 
 
 def test_only_the_first_call_closes_an_open_project(spark):
     known = frame(spark, "projects", [("open", 1, True), ("unset", 1, None), ("shut", 1, False)])
-    requests = calls(spark, "project_id string", [(name,) for name in ("open", "open", "unset", "shut", "x", "x", None)])
+    names = ["open", "open", "unset", "shut", "x", "x", None]
+    requests = calls(spark, "project_id string", [(name,) for name in names])
     assert in_call_order(projects.judge_closures(known, requests), "outcome") == [
         *("closed", "already_closed", "closed", "already_closed"),
         *["unknown_project"] * 3,
@@ -97,7 +94,8 @@ def test_the_bonus_is_three_quarters_of_unused_hours_up_to_sixteen(spark):
     known = frame(spark, "projects", [*estimates.items(), ("no team", 100)])
     logs = frame(spark, "work_logs", [(member, project, None, 15) for project in estimates for member in "abcd"])
     closures = calls(spark, "project_id string", [(name,) for name in [*estimates, "no team"]])
-    expected = [(project, member, TODAY, hours) for project, hours in (("capped", 16), ("plain", 7)) for member in "abcd"]
+    earned = {"capped": 16, "plain": 7}
+    expected = [(project, member, TODAY, hours) for project, hours in earned.items() for member in "abcd"]
     assert rows_of(projects.bonus_rows(known, logs, closures)) == expected
 
 
@@ -114,7 +112,8 @@ def test_entries_are_refused_or_flagged_at_the_stated_limits(spark):
 
 
 def test_hours_above_160_earn_a_quarter_more(spark):
-    logs = [("e0", "p", TODAY, 160, False, False), ("e1", "p", TODAY, 170, False, False), ("e2", "p", TODAY, 8, False, True)]
+    worked = [("e0", 160, False), ("e1", 170, False), ("e2", 8, True)]
+    logs = [(employee, "p", TODAY, hours, False, is_paid) for employee, hours, is_paid in worked]
     sheet = reports.salaries(frame(spark, "work_logs", logs), staff(spark, 1000, 1000, 1000), TODAY, TODAY)
     assert rows_of(sheet, "employee_id", "salary") == [("e0", 160_000), ("e1", 172_500)]
 

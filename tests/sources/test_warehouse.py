@@ -60,6 +60,16 @@ def test_a_seed_is_copied_once_even_by_appends_side_by_side(spark, warehouse):
     assert warehouse.read("a").count() == 108
 
 
+def test_a_table_started_without_its_seed_gets_it_later(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.append("a", spark.range(1))
+    seeds = {"a": spark.range(100)}
+    assert warehouse.snapshot(seeds=seeds).read("a").count() == 101
+    with warehouse.transaction(seeds) as tx:
+        tx.append("a", spark.range(1))
+    assert warehouse.read("a").count() == warehouse.snapshot(seeds=seeds).read("a").count() == 102
+
+
 def test_a_new_column_rewrites_no_file(spark, warehouse):
     with warehouse.transaction() as tx:
         old_files = tx.replace("a", spark.range(1)).inputFiles()
@@ -72,11 +82,14 @@ def test_a_new_column_rewrites_no_file(spark, warehouse):
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
+    def highest(rows):
+        return rows.groupBy("key").agg(F.max("value").alias("value"))
+
     def merge(*rows):
         with warehouse.transaction() as tx:
             create_in_parts(tx, "a", "key int, value int")
             batch = frame(spark, "key int, value int", rows)
-            upsert(tx, "a", batch, F.col("key") % 100, lambda both: both.groupBy("key").agg(F.max("value").alias("value")))
+            upsert(tx, "a", batch, F.col("key") % 100, highest)
         return set(tx.locations("a"))
 
     before, after = merge((1, 5), (101, 5), (11, 5)), merge((1, 9), (101, 0), (2, 7))

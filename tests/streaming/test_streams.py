@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -9,74 +10,73 @@ from tests.awkward_data import awkward_tables
 from tests.support import add_file, assert_matches_sql, rows_of, stopping_at_version
 from tillworks.delivery import log_store
 from tillworks.payroll.sql import WORK_ENTRY_OUTCOMES
-from tillworks.sources.tables import load_table
 from tillworks.streaming import delivery, payroll, sql
 from tillworks.streaming.runner import Pace
 
 NOON = datetime(2021, 6, 1, 12)
 
 
-def run_roughly(spark, stream, data_dir, warehouse_dir, streamed, static=()):
-    """Feed shuffled tables in three files, and kill the stream just after one commit and just before another."""
+@pytest.fixture
+def run_roughly(spark, data_dir, warehouse_dir):
+    """Feeds shuffled tables in three files, and kills the stream just after one commit and just before another."""
     tables, draw = awkward_tables(), random.Random(9)
-    for name in static:
-        add_file(data_dir, name, tables[name])
-    for name in streamed:
-        draw.shuffle(tables[name])
 
-    def arrive(third):
+    def run(stream, streamed, static=()):
+        start = partial(stream, spark, data_dir, warehouse_dir, Pace(files_per_batch=1))
+        for name in static:
+            add_file(data_dir, name, tables[name])
         for name in streamed:
-            add_file(data_dir, name, tables[name][third::3])
-
-    def run():
-        return stream(spark, data_dir, warehouse_dir, Pace(files_per_batch=1))
+            draw.shuffle(tables[name])
+            add_file(data_dir, name, tables[name][0::3])
+            add_file(data_dir, name, tables[name][1::3])
+        with stopping_at_version(2, published=True):
+            start()
+        with stopping_at_version(3):
+            start()
+        for name in streamed:
+            add_file(data_dir, name, tables[name][2::3])
+        return start()
 
-    arrive(0)
-    arrive(1)
-    with stopping_at_version(2, published=True):
-        run()
-    with stopping_at_version(3):
-        run()
-    arrive(2)
-    return run()
+    return run
 
 
-def test_rate_history(spark, data_dir, warehouse_dir):
-    history = run_roughly(spark, payroll.stream_rate_history, data_dir, warehouse_dir, ["call_log"], ["employees"])
+def test_rate_history(run_roughly, data_dir):
+    history = run_roughly(payroll.stream_rate_history, ["call_log"], ["employees"])
     assert_matches_sql(history, data_dir, sql.LIVE_RATE_HISTORY)
 
 
-def test_work_entries(spark, data_dir, warehouse, warehouse_dir):
-    totals = run_roughly(spark, payroll.stream_log_work, data_dir, warehouse_dir, ["call_log"], ["projects"])
+def test_work_entries(run_roughly, data_dir, warehouse):
+    totals = run_roughly(payroll.stream_log_work, ["call_log"], ["projects"])
     assert_matches_sql(totals, data_dir, sql.PROJECT_ENTRY_TOTALS)
-    accepted = f"SELECT * EXCLUDE (call_id, outcome), false AS is_paid FROM ({WORK_ENTRY_OUTCOMES}) WHERE outcome = 'accepted'"
+    entries = f"FROM ({WORK_ENTRY_OUTCOMES})"
+    accepted = f"SELECT * EXCLUDE (call_id, outcome), false AS is_paid {entries} WHERE outcome = 'accepted'"
     assert_matches_sql(warehouse.read("work_logs"), data_dir, accepted)
-    refused = f"SELECT call_id, outcome AS reason FROM ({WORK_ENTRY_OUTCOMES}) WHERE outcome <> 'accepted'"
+    refused = f"SELECT call_id, outcome AS reason {entries} WHERE outcome <> 'accepted'"
     assert_matches_sql(warehouse.read("rejected_calls").select("call_id", "reason"), data_dir, refused)
 
 
-def test_payments(spark, data_dir, warehouse, warehouse_dir):
-    recorded = run_roughly(spark, delivery.stream_add_payment, data_dir, warehouse_dir, ["call_log"], ["delivery_orders"])
-    assert_matches_sql(recorded.drop("payment_id"), data_dir, f"SELECT * EXCLUDE (payment_id) FROM ({sql.RECORDED_PAYMENTS})")
-    assert_matches_sql(recorded.select("payment_id"), data_dir, f"SELECT payment_id FROM ({sql.RECORDED_PAYMENTS})")
+def test_payments(run_roughly, data_dir, warehouse):
+    recorded = run_roughly(delivery.stream_add_payment, ["call_log"], ["delivery_orders"])
+    in_one_batch = f"FROM ({sql.RECORDED_PAYMENTS})"
+    assert_matches_sql(recorded.drop("payment_id"), data_dir, f"SELECT * EXCLUDE (payment_id) {in_one_batch}")
+    assert_matches_sql(recorded.select("payment_id"), data_dir, f"SELECT payment_id {in_one_batch}")
     after_first_batch = warehouse.snapshot(2).read("payments")
     assert set(rows_of(after_first_batch)) < set(rows_of(warehouse.read("payments")))
 
 
-def test_current_statuses(spark, data_dir, warehouse_dir):
-    current = run_roughly(spark, delivery.stream_order_status_upsert, data_dir, warehouse_dir, ["order_statuses"])
+def test_current_statuses(run_roughly, data_dir):
+    current = run_roughly(delivery.stream_order_status_upsert, ["order_statuses"])
     assert_matches_sql(current, data_dir, sql.CURRENT_ORDER_STATUSES)
 
 
-def test_log_ingest(spark, data_dir, warehouse, warehouse_dir):
-    counts = run_roughly(spark, delivery.stream_user_logs_ingest, data_dir, warehouse_dir, ["user_logs"])
+def test_log_ingest(run_roughly, data_dir, warehouse):
+    counts = run_roughly(delivery.stream_user_logs_ingest, ["user_logs"])
     assert_matches_sql(counts, data_dir, sql.DAILY_EVENT_COUNTS)
-    assert rows_of(warehouse.read(log_store.BY_QUARTER).drop("period")) == rows_of(load_table(spark, data_dir, "user_logs"))
+    assert_matches_sql(warehouse.read(log_store.BY_QUARTER).drop("period"), data_dir, "FROM user_logs")
 
 
-def test_overdue_orders(spark, data_dir, warehouse_dir):
-    streamed = ["delivery_orders", "order_statuses"]
-    overdue = run_roughly(spark, delivery.stream_unpaid_orders, data_dir, warehouse_dir, streamed)
+def test_overdue_orders(run_roughly, data_dir):
+    overdue = run_roughly(delivery.stream_unpaid_orders, ["delivery_orders", "order_statuses"])
     assert_matches_sql(overdue, data_dir, sql.OVERDUE_ORDERS)
 
 

@@ -1,26 +1,39 @@
 import threading
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import Stopped
 from tillworks.plans.concurrency import concurrently
-from tillworks.plans.staging import new_shared_folder
+from tillworks.plans.staging import scratch_scope, shared_folder, stage
 
 
 def session_on(master, settings):
-    context = SimpleNamespace(master=master, applicationId="app-1", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_staged_results_go_to_the_folder_that_the_cluster_names():
     session = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert new_shared_folder(session, "stage").startswith("hdfs:///shared/tillworks-app-1/stage-")
+    assert shared_folder(session) == "hdfs:///shared"
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_shared_folder(session_on("yarn", {}), "stage")
+        shared_folder(session_on("yarn", {}))
+
+
+def test_a_scope_removes_what_was_staged_within_it_and_nothing_else(spark):
+    def staged_file():
+        return Path(urlparse(stage(spark.range(1)).inputFiles()[0]).path)
+
+    before = staged_file()
+    with scratch_scope(spark):
+        within = [staged_file(), *concurrently(spark, staged_file)]
+        assert all(file.exists() for file in within)
+    assert before.exists() and staged_file().exists() and not any(file.exists() for file in within)
 
 
 def test_actions_overlap_and_keep_the_callers_job_properties(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.cafe import loading, model, reports
+from tillworks.cafe import loading, merging, model, reports
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.tables import load_table, load_tables
 from tillworks.sources.warehouse import Warehouse
@@ -21,8 +21,8 @@ def cafe_warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str
 def merge_report_batch(spark: SparkSession, data_dir: str, warehouse_dir: str, batch_id: str) -> DataFrame:
     """Merge one more batch of raw reports into the warehouse, and summarise it per restaurant and year."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loading.merge_batch(warehouse, batch_id, load_table(spark, data_dir, "raw_sales"))
-    return loading.yearly_summary(warehouse.snapshot())
+    merging.merge_batch(warehouse, batch_id, load_table(spark, data_dir, "raw_sales"))
+    return merging.yearly_summary(warehouse.snapshot())
 
 
 def refresh_cafe_reports(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def build_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def attach_menus(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the restaurants with the list of their menu documents, and quarantine unusable documents."""
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        restaurants = loading.load_restaurants(tx, **load_tables(spark, data_dir, "raw_sales", "raw_menu"))
+        bare = loading.derive_restaurants(tx, load_table(spark, data_dir, "raw_sales"))
+        restaurants = loading.load_menus(tx, bare, load_table(spark, data_dir, "raw_menu"))
     return restaurants.select("name", "restaurant_type", "menu", F.size("menu").alias("n_menus"))
 
 

@@ -1,4 +1,4 @@
-"""Loading the cafe warehouse, in full or batch by batch. Both ways leave the same tables.
+"""Loading the cafe warehouse in full: keyed tables, quarantines, checks and stored reports.
 
 ``opening_reports`` and ``held_reports`` are what a later batch needs to know about earlier ones: which
 report opened each restaurant, and which reports still wait for their cafe to show a valid type.
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.cafe import geography, menus, model, reports
-from tillworks.functions.arithmetic import or_zero
 from tillworks.operators.constraints import (
     Domain,
     domain_violations,
@@ -18,15 +17,16 @@ from tillworks.operators.constraints import (
     primary_key_violations,
     require_none,
 )
-from tillworks.operators.mutations import update_from
-from tillworks.operators.spreading import lookup
 from tillworks.plans.concurrency import concurrently
-from tillworks.sources.upserts import PART, create_in_parts, in_parts, upsert
+from tillworks.sources.upserts import PART, in_parts
 from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
 
 TENURES = "restaurant_manager_work_dates"
 TOP_RESTAURANTS_VIEW = "top_restaurants_by_avg_check"
 
+# A full load lists a restaurant's documents in its own row up to this size. All stay in ``menu_documents``.
+MAX_MENU_BYTES = 16 * 2**20
+
 PRIMARY_KEYS = {
     "restaurants": ["restaurant_uuid"],
     "managers": ["manager_uuid"],
@@ -40,7 +40,10 @@ FOREIGN_KEYS = [
     ("sales", "restaurant_uuid", "restaurants"),
 ]
 
-_SALES_SCHEMA = "date date, restaurant_uuid string, avg_check decimal(12,2), n_reports bigint"
+
+def sales_part() -> Column:
+    """Sales are stored by year, so that merging a batch leaves the other years' files alone."""
+    return F.year("date")
 
 
 def check_constraints(tx: Transaction) -> None:
@@ -56,25 +59,36 @@ def check_constraints(tx: Transaction) -> None:
     require_none(violations)
 
 
-def load_restaurants(tx: Transaction, raw_sales: DataFrame, raw_menu: DataFrame | None = None) -> DataFrame:
-    """Store the restaurants, with their menus if given, and quarantine what can't be used for either."""
+def derive_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    """Store each cafe's opening report, quarantine invalid types, and return the restaurants without menus."""
     tx.replace_all(
         {
             "opening_reports": model.opening_reports(raw_sales),
             "invalid_type_reports": model.invalid_type_reports(raw_sales),
         }
     )
-    restaurants = model.restaurants_opened_by(tx.read("opening_reports"))
-    if raw_menu is None:
-        return tx.replace("restaurants", restaurants)
+    return model.restaurants_opened_by(tx.read("opening_reports"))
+
+
+def load_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    """Store the restaurants with empty menus."""
+    return tx.replace("restaurants", derive_restaurants(tx, raw_sales))
+
+
+def load_menus(tx: Transaction, restaurants: DataFrame, raw_menu: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Store the restaurants with their menus attached, and quarantine the documents that can't be used."""
     judged = tx.replace("menu_documents", menus.judge_documents(raw_menu, restaurants))
     attached = {
-        "restaurants": menus.with_menus(restaurants, judged.where("reason IS NULL")),
-        "rejected_menus": judged.where("reason IS NOT NULL").drop("restaurant_type"),
+        "restaurants": menus.with_menus(restaurants, _usable_documents(tx), max_bytes),
+        "rejected_menus": judged.where("reason IS NOT NULL"),
     }
     return tx.replace_all(attached)["restaurants"]
 
 
+def _usable_documents(snapshot: Snapshot) -> DataFrame:
+    return snapshot.read("menu_documents").where("reason IS NULL")
+
+
 def load_managers(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
     return tx.replace("managers", model.managers_in(raw_sales))
 
@@ -89,7 +103,7 @@ def load_sales(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
     sales = model.of_restaurants(model.sales_in(raw_sales), restaurants)
     concurrently(
         tx.spark,
-        lambda: tx.replace("sales", in_parts(sales, _sales_part()), PART),
+        lambda: tx.replace("sales", in_parts(sales, sales_part()), PART),
         lambda: tx.replace("rejected_reports", model.rejected_reports(raw_sales, restaurants)),
     )
     return tx.read("sales")
@@ -99,7 +113,11 @@ def load_in_full(warehouse: Warehouse, raw_sales: DataFrame, raw_menu: DataFrame
     """Rebuild all tables, quarantines and stored reports, check them, and publish them as one version."""
     spark = warehouse.spark
     with warehouse.transaction() as tx:
-        concurrently(spark, lambda: load_restaurants(tx, raw_sales, raw_menu), lambda: load_managers(tx, raw_sales))
+        concurrently(
+            spark,
+            lambda: load_menus(tx, derive_restaurants(tx, raw_sales), raw_menu, MAX_MENU_BYTES),
+            lambda: load_managers(tx, raw_sales),
+        )
         concurrently(spark, lambda: _load_facts(tx, raw_sales), lambda: store_restaurant_reports(tx, districts))
     publish_view(tx.read("sales"), tx.read("restaurants"))
 
@@ -118,7 +136,7 @@ def _load_facts(tx: Transaction, raw_sales: DataFrame) -> None:
 def store_restaurant_reports(tx: Transaction, districts: DataFrame) -> None:
     """Refresh the stored reports that need only the restaurants and their menus."""
     restaurants = tx.read("restaurants")
-    documents = menus.of_restaurants(tx.read("menu_documents").where("reason IS NULL"), restaurants)
+    documents = menus.of_restaurants(_usable_documents(tx), restaurants)
     concurrently(
         tx.spark,
         lambda: tx.replace("largest_menu_category", menus.largest_category(documents)),
@@ -145,68 +163,6 @@ def publish_view(sales: DataFrame, restaurants: DataFrame, n: int = 3) -> DataFr
     return sales.sparkSession.table(TOP_RESTAURANTS_VIEW)
 
 
-def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame) -> None:
-    """Upsert a batch of reports into the four keyed tables, unless ``batch_id`` is already merged.
-
-    Every table combines by minimum, maximum or sum, so batches may come in any order.
-    """
-    with warehouse.transaction({"held_reports": raw_sales.limit(0)}) as tx:
-        merged = tx.marks.setdefault("report_batches", [])
-        if batch_id in merged:
-            return
-        create_in_parts(tx, "sales", _SALES_SCHEMA)
-        restaurants = _merge_restaurants(tx, raw_sales)
-        pending = raw_sales.unionByName(tx.read("held_reports"))
-        sales = model.of_restaurants(model.sales_in(pending), restaurants)
-        names = restaurants.select(F.col("name").alias("cafe_name"))
-        concurrently(
-            tx.spark,
-            lambda: upsert(tx, "sales", sales, _sales_part(), _combine_sales),
-            lambda: _merge_managers(tx, raw_sales),
-            lambda: _merge_tenures(tx, model.of_restaurants(model.tenures_in(pending), restaurants)),
-            lambda: tx.replace("held_reports", lookup(pending, names, ["cafe_name"], "left_anti").where(_has_name())),
-        )
-        merged.append(batch_id)
-
-
-def _with_stored(tx: Transaction, name: str, rows: DataFrame) -> DataFrame:
-    return rows.unionByName(tx.read(name), allowMissingColumns=True) if tx.has(name) else rows
-
-
-def _merge_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
-    openings = tx.replace("opening_reports", model.opening_reports(_with_stored(tx, "opening_reports", raw_sales)))
-    restaurants = model.restaurants_opened_by(openings)
-    if tx.has("restaurants"):
-        attached = tx.read("restaurants").select("name", F.col("menu").alias("attached"))
-        restaurants = update_from(restaurants, attached, ["name"], {"menu": F.col("attached")})
-    return tx.replace("restaurants", restaurants)
-
-
-def _merge_managers(tx: Transaction, raw_sales: DataFrame) -> None:
-    managers = model.managers_in(raw_sales)
-    if tx.has("managers"):
-        managers = managers.join(tx.read("managers"), ["name", "phone"], "left_anti")
-    tx.append("managers", managers)
-
-
-def _merge_tenures(tx: Transaction, tenures: DataFrame) -> None:
-    spans = _with_stored(tx, TENURES, tenures).groupBy(*PRIMARY_KEYS[TENURES])
-    tx.replace(TENURES, spans.agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")))
-
-
-def _combine_sales(sales: DataFrame) -> DataFrame:
-    days = sales.groupBy(*PRIMARY_KEYS["sales"])
-    return days.agg(F.max("avg_check").alias("avg_check"), F.sum("n_reports").alias("n_reports"))
-
-
-def _sales_part() -> Column:
-    return F.year("date")
-
-
-def _has_name() -> Column:
-    return F.col("cafe_name").isNotNull()
-
-
 def restaurant_summary(snapshot: Snapshot) -> DataFrame:
     """One row per stored restaurant, with what the other tables hold for its key."""
     tenures = snapshot.read(TENURES).join(snapshot.read("managers"), "manager_uuid", "left_semi")
@@ -221,24 +177,13 @@ def restaurant_summary(snapshot: Snapshot) -> DataFrame:
             F.sum("avg_check").alias("check_total"),
         )
     )
-    counts = [
-        F.size("menu").cast("bigint").alias("n_menus"),
-        or_zero("n_managers").alias("n_managers"),
-        or_zero("n_sales").alias("n_sales"),
-    ]
+    documents = _usable_documents(snapshot).groupBy(F.col("cafe_name").alias("name")).agg(F.count("*").alias("n_menus"))
+    counts = ["n_menus", "n_managers", "n_sales"]
     return (
         snapshot.read("restaurants")
+        .join(documents, "name", "left")
         .join(managers, "restaurant_uuid", "left")
         .join(sales, "restaurant_uuid", "left")
         .select("name", "restaurant_uuid", "restaurant_type", *counts, "first_date", "last_date", "check_total")
-    )
-
-
-def yearly_summary(snapshot: Snapshot) -> DataFrame:
-    """One row per stored restaurant and year with sales, with the number of tenures that overlap the year."""
-    years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
-    managers = snapshot.read(TENURES).withColumn("year", years).groupBy("restaurant_uuid", "year").count()
-    totals = reports.yearly_totals(snapshot.read("sales")).join(managers, ["restaurant_uuid", "year"], "left")
-    return model.named(totals, snapshot.read("restaurants")).select(
-        "restaurant_name", "year", "restaurant_type", "n_sales", "check_total", or_zero("count").alias("n_managers")
+        .fillna(0, counts)
     )

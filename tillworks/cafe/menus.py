@@ -44,19 +44,31 @@ def usable_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
     return of_restaurants(raw_menu.where(json_values.is_object(F.col("menu"))), restaurants)
 
 
-def with_menus(restaurants: DataFrame, documents: DataFrame) -> DataFrame:
+def with_menus(restaurants: DataFrame, documents: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Replace every restaurant's ``menu`` with the sorted list of its documents, repeats included.
 
-    Copies are counted before the list is gathered, so each distinct text crosses the shuffle once.
+    A list is one value and must fit in one task. Given ``max_bytes``, a longer one is never gathered: its
+    ``menu`` is null, and readers turn to the documents themselves. Copies are counted first, so each
+    distinct text crosses a shuffle once.
     """
-    counted = F.sort_array(F.collect_list(F.struct("menu", F.col("count").cast("int").alias("copies"))))
-    texts = F.flatten(F.transform(counted, lambda document: F.array_repeat(document["menu"], document["copies"])))
     distinct = documents.groupBy(F.col("cafe_name").alias("name"), "menu").count()
-    lists = distinct.groupBy("name").agg(texts.alias("documents"))
+    if max_bytes is None:
+        lists = _listed(distinct)
+    else:
+        sizes = distinct.groupBy("name").agg(F.sum(F.octet_length("menu") * F.col("count")).alias("size"))
+        too_long = sizes.where(F.col("size") > max_bytes).select("name")
+        short = _listed(lookup(distinct, too_long, ["name"], "left_anti"))
+        lists = short.unionByName(too_long, allowMissingColumns=True)
     cleared = restaurants.withColumn("menu", F.array().cast("array<string>"))
     return update_from(cleared, lists, ["name"], {"menu": F.col("documents")})
 
 
+def _listed(distinct: DataFrame) -> DataFrame:
+    counted = F.sort_array(F.collect_list(F.struct("menu", F.col("count").cast("int").alias("copies"))))
+    texts = F.flatten(F.transform(counted, lambda document: F.array_repeat(document["menu"], document["copies"])))
+    return distinct.groupBy("name").agg(texts.alias("documents"))
+
+
 def menu_entries(documents: DataFrame) -> DataFrame:
     """One row per document, category and dish. ``price`` is null unless it is a plain amount."""
     restaurant = ["restaurant_name", "restaurant_type"]

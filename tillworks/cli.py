@@ -90,7 +90,8 @@ def _add_arguments(parser: argparse.ArgumentParser, target: Callable[..., Any])
         elif default is inspect.Parameter.empty:
             parser.add_argument(name, **_reading(kind))
         else:
-            parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **_reading(kind))
+            option = "--" + name.replace("_", "-")
+            parser.add_argument(option, default=default, help=f"default: {default}", **_reading(kind))
 
 
 def _reading(kind: Any) -> dict[str, Any]:

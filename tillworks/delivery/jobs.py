@@ -75,6 +75,18 @@ def cluster_user_logs(
     return log_store.read_visitor(tx, visitor_uuid)
 
 
+def read_logs_between(
+    spark: SparkSession, warehouse_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The events from the start day up to but excluding the end day, from the log stored by quarter."""
+    return log_store.read_between(Warehouse(spark, warehouse_dir).snapshot(), start, end)
+
+
+def read_visitor_history(spark: SparkSession, warehouse_dir: str, visitor_uuid: str) -> DataFrame:
+    """One visitor's events in time order, from the log stored by visitor."""
+    return log_store.read_visitor(Warehouse(spark, warehouse_dir).snapshot(), visitor_uuid)
+
+
 def slowest_statements(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 5) -> DataFrame:
     """The logged statements that took the most time in total, also stored as CSV."""
     slowest = statements.slowest(statements.executions_in(load_table(spark, data_dir, "call_log")), n)
@@ -93,6 +105,13 @@ def delivery_schema_migration(
     return migration.table_summary(tx)
 
 
+def write_delivery_dump(spark: SparkSession, data_dir: str, dump_dir: str) -> DataFrame:
+    """Write the delivery tables as a text dump, and profile every column for comparison after a restore."""
+    tables = dump.flatten(DeliveryTables.load(spark, data_dir))
+    dump.write_dump(spark, tables, dump_dir)
+    return column_profile(tables)
+
+
 def restore_delivery_dump(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, windows_line_ends: bool = False
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from tillworks.delivery.tables import DeliveryTables, ordered_items
 from tillworks.delivery.tastes import taste_segments
 from tillworks.sources.tables import load_table, only
 
-# Models learn from the orders before this day, which leaves the later ones to judge them by.
+# Models learn from the orders before this day, which leaves the later ones to test them on.
 TRAINED_BEFORE = date(2021, 10, 1)
 
 

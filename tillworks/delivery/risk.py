@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.delivery.tables import with_paid_flag
 from tillworks.functions.arithmetic import or_zero
 from tillworks.functions.dates import instant
+from tillworks.operators.spreading import lookup
 from tillworks.plans.staging import stage
 
 _HASHED_FEATURES = 2**12
@@ -25,8 +26,8 @@ _TYPICAL_LOG_COST = 10
 def unpaid_risk(orders: DataFrame, order_statuses: DataFrame, trained_before: date) -> DataFrame:
     """Score every dated order with a logistic regression fitted to the orders before ``trained_before``.
 
-    All features are coarse, so the training orders collapse into counts per combination of features, and
-    the optimiser passes over those counts instead of the orders.
+    All features are coarse, so the orders collapse into counts per combination of features. The model is
+    fitted to those counts and scores each combination once, and the orders look their score up.
     """
     features = _features()
     described = with_paid_flag(orders.where("order_dt IS NOT NULL"), order_statuses).select(
@@ -35,18 +36,22 @@ def unpaid_risk(orders: DataFrame, order_statuses: DataFrame, trained_before: da
         (~F.col("marked_paid")).alias("unpaid"),
         *[value.alias(name) for name, value in features.items()],
     )
-    label = F.col("unpaid").cast("int").alias("label")
-    counts = stage(described.where("is_training").groupBy(*features, label).count())
-    n_orders, n_unpaid = counts.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).fillna(0).first()
+    counts = stage(described.groupBy(*features, "is_training", F.col("unpaid").cast("int").alias("label")).count())
+    risks = _learn(counts.where("is_training"), counts.select(*features).distinct())
+    return lookup(described, stage(risks), list(features)).select("order_id", "is_training", "unpaid", "risk")
 
-    result = ["order_id", "is_training", "unpaid"]
+
+def _learn(training: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Add to each combination of features the ``risk`` that the training counts suggest."""
+    count = F.col("count")
+    n_orders, n_unpaid = training.agg(F.sum(count), F.sum(count * F.col("label"))).fillna(0).first()
     if n_unpaid in (0, n_orders):
         # With one outcome or none there is nothing to tell apart, so every order gets the smoothed rate.
-        return described.select(*result, F.lit((n_unpaid + 1) / (n_orders + 2)).alias("risk"))
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features")
+        return combinations.withColumn("risk", F.lit((n_unpaid + 1) / (n_orders + 2)))
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=combinations.columns, outputCol="features")
     learner = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / n_orders, standardization=False)
-    scored = learner.fit(hasher.transform(counts)).transform(hasher.transform(described))
-    return scored.select(*result, vector_to_array(F.col("probability"))[1].alias("risk"))
+    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(combinations))
+    return scored.select(*combinations.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
 def _features() -> dict[str, Column]:

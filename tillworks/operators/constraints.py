@@ -43,11 +43,19 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def foreign_key_violations(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-null child values that no parent row has: ``orphan_value`` and ``n_rows``.
 
-    Both sides are reduced to distinct values first, so a hot value reaches the join as one row.
+    Both sides meet in one aggregation, so a hot value is counted up before the shuffle. Spark would move an
+    anti join ahead of the count.
     """
-    used = child.dropna(subset=column).groupBy(F.col(column).alias("orphan_value")).agg(F.count("*").alias("n_rows"))
-    known = parent.select(F.col(parent_column).alias("orphan_value")).distinct()
-    return used.join(known, "orphan_value", "left_anti")
+    used = child.select(F.col(column).alias("orphan_value"), F.lit(False).alias("in_parent"))
+    known = parent.select(F.col(parent_column).alias("orphan_value"), F.lit(True).alias("in_parent"))
+    return (
+        used.unionByName(known)
+        .where("orphan_value IS NOT NULL")
+        .groupBy("orphan_value")
+        .agg(F.count("*").alias("n_rows"), F.bool_or("in_parent").alias("in_parent"))
+        .where("NOT in_parent")
+        .drop("in_parent")
+    )
 
 
 def domain_violations(rows: DataFrame, domains: Sequence[Domain]) -> DataFrame:

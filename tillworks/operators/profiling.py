@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from tillworks.functions.arithmetic import or_zero
 from tillworks.operators.mutations import union_all
 
 
@@ -28,34 +29,28 @@ def fingerprint(rows: DataFrame) -> Fingerprint:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: ``n_rows``, ``n_nulls``, exact ``n_distinct`` and, for text, ``n_chars``.
-
-    Each table is scanned once, and equal values are counted up before the shuffle.
-    """
-    column = ["table_name", "column_name", "is_text"]
-    cells = union_all(_cells(rows).withColumn("table_name", F.lit(name)) for name, rows in tables.items())
-    values = cells.groupBy(*column, "value").agg(F.sum("n").alias("n"))
-    n, value = F.col("n"), F.col("value")
-    profile = values.groupBy(*column).agg(
-        F.sum(n).alias("n_rows"),
-        F.sum(F.when(value.isNull(), n)).alias("n_nulls"),
-        F.count(value).alias("n_distinct"),
-        F.when(F.col("is_text"), F.coalesce(F.sum(n * F.length(value)), F.lit(0))).alias("n_chars"),
-    )
-    return profile.drop("is_text")
+    """Per table and column: ``n_rows``, ``n_nulls``, exact ``n_distinct`` and, for text, ``n_chars``."""
+    return union_all(_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """One row per value, plus a weightless null per column, so that an empty table is still listed."""
+def _profile(rows: DataFrame) -> DataFrame:
+    """One scan, in which each column's equal values are counted up before the shuffle."""
+    values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
+        F.count("*").alias("_copies"), F.grouping_id().alias("_set")
+    )
+    copies, all_columns = F.col("_copies"), 2 ** len(rows.columns) - 1
+    # Every grouping set covers all rows. This one is that of the last column.
+    n_rows = or_zero(F.sum(F.when(F.col("_set") == all_columns - 1, copies)))
 
-    def cell(field: StructField, value: Column) -> Column:
+    def summary(field: StructField) -> Column:
+        value = F.col(field.name)
+        n_chars = or_zero(F.sum(copies * F.length(value))) if isinstance(field.dataType, StringType) else F.lit(None)
         return F.struct(
             F.lit(field.name).alias("column_name"),
-            F.lit(isinstance(field.dataType, StringType)).alias("is_text"),
-            value.cast("string").alias("value"),
+            n_rows.alias("n_rows"),
+            (n_rows - or_zero(F.sum(F.when(value.isNotNull(), copies)))).alias("n_nulls"),
+            F.count(value).alias("n_distinct"),
+            n_chars.cast("bigint").alias("n_chars"),
         )
 
-    present = F.inline(F.array(*[cell(field, F.col(field.name)) for field in rows.schema]))
-    listed = F.inline(F.array(*[cell(field, F.lit(None)) for field in rows.schema]))
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(listed, F.lit(0).alias("n"))
-    return rows.select(present, F.lit(1).alias("n")).unionByName(placeholders)
+    return values.agg(F.array(*map(summary, rows.schema)).alias("columns")).select(F.inline("columns"))

@@ -11,6 +11,7 @@ from tillworks.functions.arithmetic import or_zero, quotient
 from tillworks.functions.dates import day_of
 from tillworks.operators.mutations import update_from
 from tillworks.operators.spreading import lookup
+from tillworks.plans.staging import stage
 from tillworks.sources.calls import CALL_ORDER
 
 # The share of a project's unused hours that its team gets, and the most that one member can get.
@@ -73,7 +74,7 @@ def bonus_rows(projects: DataFrame, work_logs: DataFrame, closures: DataFrame) -
     closed = closures.join(_by_project_id(projects), "project_id").select(
         "project_id", "estimated_time", day_of("called_at").alias("work_date")
     )
-    members = _hours_per_member(work_logs)
+    members = stage(lookup(_hours_per_member(work_logs), closures, ["project_id"], "left_semi"))
     bonuses = (
         _teams(members)
         .join(closed, "project_id")

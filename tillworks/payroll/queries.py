@@ -56,7 +56,8 @@ def indexing_salary_rounds(
 
 
 def _current(spark: SparkSession, data_dir: str, warehouse_dir: str | None, *names: str) -> dict[str, DataFrame]:
+    opening = load_tables(spark, data_dir, *names)
     if warehouse_dir is None:
-        return load_tables(spark, data_dir, *names)
-    stored = Warehouse(spark, warehouse_dir).snapshot()
-    return {name: stored.read(name) if stored.has(name) else load_table(spark, data_dir, name) for name in names}
+        return opening
+    current = Warehouse(spark, warehouse_dir).snapshot(seeds=opening)
+    return {name: current.read(name) for name in names}

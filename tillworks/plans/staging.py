@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.files import ScratchFolder
 
-def new_shared_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+# A job property, so that it follows the work into the threads that ``concurrently`` starts.
+_SCOPE = "tillworks.scratchFolder"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave that setting out."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -17,16 +25,41 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillworks-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/tillworks-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def new_shared_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that outlives the application."""
+    return f"{shared_folder(spark)}/tillworks-{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back from Parquet.
 
-    This cuts the lineage, freezes anything that depends on sampling or on partition numbers, and
-    tells the planner the true size when it picks the next join.
+    This cuts the lineage, freezes anything that depends on sampling or on partition numbers, and tells the
+    planner the true size when it picks the next join. The files last until the application ends, or until
+    the enclosing ``scratch_scope`` does.
     """
     spark = rows.sparkSession
-    folder = new_shared_folder(spark, "stage")
+    scratch = spark.sparkContext.getLocalProperty(_SCOPE) or _application_scratch(spark).location
+    folder = f"{scratch}/{uuid.uuid4().hex}"
     rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block staged when it ends. A stream would otherwise pile up files for as long as it runs."""
+    context, scratch = spark.sparkContext, ScratchFolder(spark, shared_folder(spark))
+    enclosing = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, scratch.location)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, enclosing)
+        scratch.remove()
+
+
+@functools.cache
+def _application_scratch(spark: SparkSession) -> ScratchFolder:
+    return ScratchFolder(spark, shared_folder(spark))

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Sketches are kept per day or statement; past 128 keys a task would sort all its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A job with many steps compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls each.

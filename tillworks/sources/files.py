@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +59,20 @@ class Folder:
 
     def _glob(self, pattern: str):
         return self._file_system.globStatus(self._resolve(pattern)) or []
+
+
+class ScratchFolder(Folder):
+    """A folder that is made here under a random name, and is therefore safe to remove.
+
+    It is removed when the application ends, unless ``remove`` does so earlier.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/tillworks-scratch-{uuid.uuid4().hex}")
+        self._made = self._hadoop_path(self.location)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

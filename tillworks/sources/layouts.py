@@ -23,8 +23,12 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def by_quarter(rows: DataFrame, time_column: str) -> DataFrame:
-    """Add ``period`` and cluster by time, ready for a write that is partitioned by ``period``."""
-    return clustered(rows.withColumn(PERIOD, quarter_label(F.col(time_column))), [PERIOD, time_column])
+    """Add ``period``, ready for a write that is partitioned by it.
+
+    Nothing is shuffled. Each task sorts its own rows by time and writes one file for each quarter that it
+    holds, so a busy quarter is written by as many tasks as read it.
+    """
+    return rows.withColumn(PERIOD, quarter_label(F.col(time_column))).sortWithinPartitions(PERIOD, time_column)
 
 
 def time_range(

@@ -33,6 +33,8 @@ from tillworks.plans.staging import new_shared_folder
 from tillworks.sources.csv_files import read_csv, write_csv
 from tillworks.sources.files import Folder
 
+Seeds = Mapping[str, DataFrame] | None
+
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
@@ -42,6 +44,8 @@ class StoredTable:
     folders: Sequence[str] = ()
     partition_by: str | None = None
     is_csv: bool = False
+    # The table was created empty, by a job that had no opening rows for it. A later job may bring them.
+    awaits_seed: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -60,15 +64,19 @@ def _version_file(number: int) -> str:
 
 
 class Snapshot:
-    """The tables of one version, and the ``marks`` in which jobs note what that version includes."""
+    """The tables of one version, and the ``marks`` in which jobs note what that version includes.
+
+    ``seeds`` holds the opening rows of tables. They count as part of a table until they are stored in it.
+    """
 
-    def __init__(self, spark: SparkSession, root: Folder, version: int) -> None:
+    def __init__(self, spark: SparkSession, root: Folder, version: int, seeds: Seeds = None) -> None:
         listed = json.loads(root.read_text(_version_file(version))) if version else {"tables": {}, "marks": {}}
         self.spark = spark
         self.version = version
         self.marks: dict[str, Any] = listed["marks"]
         self.tables = {name: StoredTable(**entry) for name, entry in listed["tables"].items()}
         self._root = root
+        self._seeds = seeds or {}
 
     def has(self, name: str) -> bool:
         return name in self.tables
@@ -78,6 +86,11 @@ class Snapshot:
         return self.has(name) and bool(self.tables[name].folders)
 
     def read(self, name: str) -> DataFrame:
+        if self._lacks_seed(name):
+            seed = self._seeds[name]
+            if not self.has(name):
+                return seed
+            return self._read(name, self.tables[name]).unionByName(seed, allowMissingColumns=True)
         if not self.has(name):
             raise LookupError(f"no table {name!r} in version {self.version} of {self._root.location}")
         return self._read(name, self.tables[name])
@@ -91,6 +104,9 @@ class Snapshot:
         """The folders that hold a table, for readers outside this library."""
         return self._locations(name, self.tables[name])
 
+    def _lacks_seed(self, name: str) -> bool:
+        return name in self._seeds and (not self.has(name) or self.tables[name].awaits_seed)
+
     def _locations(self, name: str, table: StoredTable) -> list[str]:
         return [self._root.path(f"{name}/{folder}") for folder in table.folders]
 
@@ -109,24 +125,25 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next version while it is being written. Reads see its own writes; threads may share it."""
 
-    def __init__(self, spark: SparkSession, root: Folder, version: int, seeds: Mapping[str, DataFrame]) -> None:
-        super().__init__(spark, root, version)
-        self._seeds = seeds
-        self._lock = threading.Lock()
+    def __init__(self, spark: SparkSession, root: Folder, version: int, seeds: Seeds = None) -> None:
+        super().__init__(spark, root, version, seeds)
+        self._locks: dict[str, threading.Lock] = {}
         self._opening_listing = self._listing()
 
-    def read(self, name: str) -> DataFrame:
-        return self._seeds[name] if self._is_seed_only(name) else super().read(name)
-
     def create(self, name: str, schema: StructType | str | None = None, partition_by: str | None = None) -> None:
-        """Store a table if it is absent: as a copy of its seed if it has one, else empty with ``schema``."""
-        if self._is_seed_only(name):
-            self.replace(name, self._seeds[name], partition_by)
-        elif not self.has(name):
-            if schema is None:
-                raise LookupError(f"table {name!r} is not stored and has neither a seed nor a schema")
-            declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.tables.setdefault(name, StoredTable(declared.jsonValue(), partition_by=partition_by))
+        """Store a table's seed if that is still to do. An absent table without one starts empty, with ``schema``."""
+        with self._lock(name):
+            seed = self._seeds[name] if self._lacks_seed(name) else None
+            if not self.has(name):
+                declared = schema if seed is None else seed.schema
+                if declared is None:
+                    raise LookupError(f"table {name!r} is not stored and has neither a seed nor a schema")
+                columns = StructType.fromDDL(declared) if isinstance(declared, str) else declared
+                self.tables[name] = StoredTable(columns.jsonValue(), partition_by=partition_by, awaits_seed=True)
+            if seed is not None:
+                table = self.tables[name]
+                folders = [*self._write(name, table, conform(seed, table.schema)).folders, *table.folders]
+                self.tables[name] = dataclasses.replace(table, folders=folders, awaits_seed=False)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -153,7 +170,7 @@ class Transaction(Snapshot):
         self.create(name, rows.schema, partition_by)
         table = self.tables[name]
         added = self._write(name, table, conform(rows, table.schema, defaults))
-        with self._lock:
+        with self._lock(name):
             self.tables[name] = table.holding([*self.tables[name].folders, *added.folders])
         return self._read(name, added)
 
@@ -179,8 +196,8 @@ class Transaction(Snapshot):
             self._root.create_text(draft, listing)
             self._root.promote(draft, _version_file(self.version + 1))
 
-    def _is_seed_only(self, name: str) -> bool:
-        return name in self._seeds and not self.has(name)
+    def _lock(self, name: str) -> threading.Lock:
+        return self._locks.setdefault(name, threading.Lock())
 
     def _listing(self) -> str:
         tables = {name: dataclasses.asdict(table) for name, table in self.tables.items()}
@@ -212,22 +229,22 @@ class Warehouse:
         """The number of the latest version; 0 before anything is published."""
         return self.root.count("_versions/*.json")
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
+    def snapshot(self, version: int | None = None, seeds: Seeds = None) -> Snapshot:
         """The latest version, or an earlier one."""
-        return Snapshot(self.spark, self.root, self.version if version is None else version)
+        return Snapshot(self.spark, self.root, self.version if version is None else version, seeds)
 
     def read(self, name: str) -> DataFrame:
         """One table of the latest version. Use ``snapshot`` to read several that must agree."""
         return self.snapshot().read(name)
 
     @contextmanager
-    def transaction(self, seeds: Mapping[str, DataFrame] | None = None) -> Iterator[Transaction]:
+    def transaction(self, seeds: Seeds = None) -> Iterator[Transaction]:
         """Write the next version, which is published when the block ends without an error.
 
         ``seeds`` gives the opening rows of tables that the warehouse doesn't hold yet. A seed is copied
         in only when its table is first changed, and is ignored from then on.
         """
-        transaction = Transaction(self.spark, self.root, self.version, seeds or {})
+        transaction = Transaction(self.spark, self.root, self.version, seeds)
         yield transaction
         transaction.publish()
 

@@ -52,7 +52,8 @@ def stream_rate_history(
         rewrite_parts(tx, LIVE_HISTORY, named, part, corrected)
 
     call_log = stream_table(spark, data_dir, "call_log", pace.files_per_batch)
-    run_stream(warehouse, "rate_history", requests_to(call_log, "set_rate", "employee_id", "rate").dropna(), apply, pace)
+    complete = requests_to(call_log, "set_rate", "employee_id", "rate").dropna()
+    run_stream(warehouse, "rate_history", complete, apply, pace)
     return warehouse.read(LIVE_HISTORY).drop("id", PART)
 
 

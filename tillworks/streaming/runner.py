@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillworks.sources.warehouse import Transaction, Warehouse
+from tillworks.plans.staging import scratch_scope
+from tillworks.sources.warehouse import Seeds, Transaction, Warehouse
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ def run_stream(
     rows: DataFrame,
     apply: Callable[[Transaction, DataFrame], None],
     pace: Pace,
-    seeds: Mapping[str, DataFrame] | None = None,
+    seeds: Seeds = None,
 ) -> None:
     """Call ``apply`` on each batch of ``rows`` in a transaction of its own, until the stream ends.
 
@@ -39,10 +40,10 @@ def run_stream(
     """
     checkpoint, mark = f"_streams/{name}", f"last_batch:{name}"
     if mark in warehouse.snapshot().marks and not warehouse.root.exists(checkpoint):
-        raise RuntimeError(f"{warehouse.root.path(checkpoint)} is missing, so the stream can't tell which files are new")
+        raise RuntimeError(f"{warehouse.root.path(checkpoint)} is missing, so the stream would read old files again")
 
     def publish(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction(seeds) as tx:
+        with scratch_scope(warehouse.spark), warehouse.transaction(seeds) as tx:
             if number > tx.marks.get(mark, -1):
                 apply(tx, batch)
                 tx.marks[mark] = number
