@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, settings
-from tillworks.operators.ordering import MAX_GROUP_ROWS
+from tests.support import AS_IF_LARGE, add_file, settings
 from tillworks.session import build_session
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.warehouse import Warehouse
@@ -23,6 +22,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which shows up any result that depends on the zone.
@@ -70,11 +70,5 @@ def warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: sliced groups, shuffled joins and many partitions."""
-    values = {
-        MAX_GROUP_ROWS: 40,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, values):
+    with settings(spark, AS_IF_LARGE):
         yield

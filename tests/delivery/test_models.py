@@ -6,6 +6,8 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, database, frame, rows_of, sample_dir
 from tillworks.delivery import queries
@@ -30,6 +32,13 @@ def test_no_orders_give_no_rows(spark, empty_dir, entry_point):
     assert entry_point(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize("entry_point", [queries.unpaid_order_risk, queries.user_taste_segments])
+def test_scoring_does_not_ship_the_session_to_executors(spark, awkward_dir, entry_point):
+    # A fitted model can hold on to its session, which can't be serialised once it has observed a metric.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert entry_point(spark, awkward_dir).collect()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_risk_ranks_later_orders_and_is_calibrated(spark, scale):
     later = queries.unpaid_order_risk(spark, sample_dir(scale)).where("NOT is_training").toPandas()

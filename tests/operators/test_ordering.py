@@ -57,8 +57,9 @@ def test_no_task_gets_most_of_a_group_of_exact_copies(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_sequence_continues_without_gaps(spark):
-    ids = assign_sequence(spark.range(500).select((-F.col("id")).alias("at")), "id", ["at"], after=41)
+    ids, last = assign_sequence(spark.range(500).select((-F.col("id")).alias("at")), "id", ["at"], after=41)
     assert rows_of(ids) == [(at, 541 + at) for at in range(-499, 1)]
+    assert last == 541
 
 
 @pytest.mark.parametrize("limit", [90, 10_000], ids=["in chunks", "in one pass"])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.operators.ordering import MAX_GROUP_ROWS
 from tillworks.operators.profiling import Fingerprint, fingerprint
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.files import Folder
@@ -27,6 +28,13 @@ from tillworks.sources.warehouse import Warehouse
 
 Record = Mapping[str, object] | Sequence[object]
 
+# Settings that make small tables take the paths of large ones: sliced groups, shuffled joins, many partitions.
+AS_IF_LARGE = {
+    MAX_GROUP_ROWS: 40,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as 'sf0.01'."""

@@ -1,8 +1,10 @@
 """Every entry point that SQL can state returns what its SQL returns, in the same types and order."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_dir, settings
 from tillworks.cafe import jobs as cafe_jobs
 from tillworks.cafe import queries as cafe_queries
 from tillworks.cafe import sql as cafe_sql
@@ -112,21 +114,27 @@ ORDERED_BY = {
     delivery_jobs.slowest_statements: ["query_text"],
 }
 
-pytestmark = pytest.mark.parametrize("entry_point", STATEMENTS, ids=lambda entry_point: entry_point.__name__)
-
-
-def check(spark, entry_point, data_dir):
-    assert_matches_sql(entry_point(spark, data_dir), data_dir, STATEMENTS[entry_point], ORDERED_BY.get(entry_point, ()))
-
 
-def test_sample_tables(spark, entry_point):
-    check(spark, entry_point, sample_dir("sf0.01"))
+@pytest.fixture(scope="module", params=["sample tables", "awkward tables as if large", "empty tables"])
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """The selected comparisons on one set of tables, started a few at a time since each keeps one core busy."""
+    data_dir, changed = {
+        "sample tables": (sample_dir("sf0.01"), {}),
+        "awkward tables as if large": (awkward_dir, AS_IF_LARGE),
+        "empty tables": (empty_dir, {}),
+    }[request.param]
 
+    def compare(entry_point):
+        result = entry_point(spark, data_dir)
+        assert_matches_sql(result, data_dir, STATEMENTS[entry_point], ORDERED_BY.get(entry_point, ()))
 
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_tables_on_the_paths_for_large_data(spark, entry_point, awkward_dir):
-    check(spark, entry_point, awkward_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["entry_point"] for case in cases if case["comparisons"] == request.param]
+    with settings(spark, changed), ThreadPoolExecutor(4) as pool:
+        yield {entry_point: pool.submit(compare, entry_point) for entry_point in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, entry_point, empty_dir):
-    check(spark, entry_point, empty_dir)
+@pytest.mark.parametrize("entry_point", STATEMENTS, ids=lambda entry_point: entry_point.__name__)
+def test_the_result_is_that_of_the_sql(comparisons, entry_point):
+    comparisons[entry_point].result()

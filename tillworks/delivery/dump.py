@@ -6,15 +6,15 @@ import uuid
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.delivery.tables import DeliveryTables
+from tillworks.operators.mutations import union_all
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.csv_files import MALFORMED, read_csv, write_csv
 from tillworks.sources.files import Folder
-from tillworks.sources.literals import literal_table
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.warehouse import Transaction, Warehouse
 
@@ -31,10 +31,6 @@ DUMP_SCHEMAS = {
     "user_logs": INPUT_SCHEMAS["user_logs"],
 }
 
-QUARANTINE = "malformed_records"
-
-_QUARANTINE_SCHEMA = f"table_name string, {MALFORMED} string, readable_fields string"
-
 
 def flatten(tables: DeliveryTables) -> dict[str, DataFrame]:
     """The eight tables of a dump."""
@@ -66,23 +62,18 @@ def write_dump(spark: SparkSession, tables: Mapping[str, DataFrame], dump_dir: s
 def restore(warehouse: Warehouse, dump_dir: str, line_end: str = "\n") -> dict[str, DataFrame]:
     """Publish a dump's tables with their types, and return them as stored.
 
-    Records that don't fit their schema go to ``malformed_records``, with the fields that could be read.
+    Records that don't fit their schema go to ``malformed_records``.
     """
-    spark = warehouse.spark
     with warehouse.transaction() as tx:
-        tx.replace(QUARANTINE, literal_table(spark, [], _QUARANTINE_SCHEMA))
-        concurrently(spark, *[partial(_restore_table, tx, dump_dir, name, line_end) for name in DUMP_SCHEMAS])
+        misfits = concurrently(tx.spark, *[partial(_restore, tx, dump_dir, name, line_end) for name in DUMP_SCHEMAS])
+        tx.replace("malformed_records", union_all(misfits))
     return {name: tx.read(name) for name in DUMP_SCHEMAS}
 
 
-def _restore_table(tx: Transaction, dump_dir: str, name: str, line_end: str) -> None:
-    """Store the records that fit, counting the others on the way. Only if there are any is the text read again."""
-    schema, misfit, seen = _schema(name), F.isnotnull(MALFORMED), Observation()
-    records = read_csv(tx.spark, f"{dump_dir}/{name}", schema, line_end)
-    tx.replace(name, records.observe(seen, F.count_if(misfit).alias("misfits")).where(~misfit).drop(MALFORMED))
-    if seen.get["misfits"]:
-        readable = F.to_json(F.struct(*schema.names)).alias("readable_fields")
-        tx.append(QUARANTINE, records.where(misfit).select(F.lit(name).alias("table_name"), MALFORMED, readable))
+def _restore(tx: Transaction, dump_dir: str, name: str, line_end: str) -> DataFrame:
+    """Store the records of one table that fit its schema, and return the text of the others."""
+    records = read_csv(tx.spark, f"{dump_dir}/{name}", _schema(name), line_end)
+    return tx.replace_with_sound(name, records, MALFORMED).select(F.lit(name).alias("table_name"), MALFORMED)
 
 
 def _schema(table: str) -> StructType:

@@ -66,19 +66,13 @@ def _prepare(tx: Transaction, table: str, id_column: str, *new_columns: StructFi
     for column in new_columns:
         tx.add_column(table, column)
     if _last_id_mark(table) not in tx.marks:
-        tx.marks[_last_id_mark(table)] = _highest(tx.read(table), id_column, 0)
+        tx.marks[_last_id_mark(table)] = tx.read(table).agg(or_zero(F.max(id_column))).first()[0]
 
 
 def _append_in_sequence(tx: Transaction, table: str, id_column: str, time_column: str, calls: DataFrame) -> DataFrame:
-    last_id = tx.marks[_last_id_mark(table)]
-    numbered = assign_sequence(calls, id_column, CALL_ORDER, after=last_id)
-    added = tx.append(table, numbered.withColumnRenamed("called_at", time_column))
-    tx.marks[_last_id_mark(table)] = _highest(added, id_column, last_id)
-    return added
-
-
-def _highest(rows: DataFrame, column: str, otherwise: int) -> int:
-    return rows.agg(F.coalesce(F.max(column), F.lit(otherwise))).first()[0]
+    mark = _last_id_mark(table)
+    numbered, tx.marks[mark] = assign_sequence(calls, id_column, CALL_ORDER, after=tx.marks[mark])
+    return tx.append(table, numbered.withColumnRenamed("called_at", time_column))
 
 
 def _last_id_mark(table: str) -> str:

@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.delivery.tables import with_paid_flag
 from tillworks.functions.arithmetic import or_zero
 from tillworks.functions.dates import instant
-from tillworks.operators.spreading import lookup
 from tillworks.plans.staging import stage
 
-_HASHED_FEATURES = 2**12
+_CATEGORIES = ("time_of_day", "device", "city", "discounted")
+# A category's value gets a weight of its own if it has this share of the orders, so at most 200 values do.
+# Rarer values share the baseline with null and unseen ones.
+_MIN_SHARE = 0.005
 # The precision of a normal prior on each weight. It keeps a city with few orders near the overall rate.
 _PRIOR_PRECISION = 5.0
-# A typical order costs about 2 ** 10. Centring on it lets the optimiser settle in fewer passes.
-_TYPICAL_LOG_COST = 10
+# The cost assumed for an order that states none.
+_TYPICAL_COST = 1000
 
 
 def unpaid_risk(orders: DataFrame, order_statuses: DataFrame, trained_before: date) -> DataFrame:
     """Score every dated order with a logistic regression fitted to the orders before ``trained_before``.
 
-    All features are coarse, so the orders collapse into counts per combination of features. The model is
-    fitted to those counts and scores each combination once, and the orders look their score up.
+    All features are coarse, so the training orders collapse into counts per combination of features, and the
+    optimiser passes over those counts. The fitted weights then score the orders as a plain expression.
     """
     features = _features()
     described = with_paid_flag(orders.where("order_dt IS NOT NULL"), order_statuses).select(
@@ -36,31 +39,46 @@ def unpaid_risk(orders: DataFrame, order_statuses: DataFrame, trained_before: da
         (~F.col("marked_paid")).alias("unpaid"),
         *[value.alias(name) for name, value in features.items()],
     )
-    counts = stage(described.groupBy(*features, "is_training", F.col("unpaid").cast("int").alias("label")).count())
-    risks = _learn(counts.where("is_training"), counts.select(*features).distinct())
-    return lookup(described, stage(risks), list(features)).select("order_id", "is_training", "unpaid", "risk")
-
-
-def _learn(training: DataFrame, combinations: DataFrame) -> DataFrame:
-    """Add to each combination of features the ``risk`` that the training counts suggest."""
-    count = F.col("count")
-    n_orders, n_unpaid = training.agg(F.sum(count), F.sum(count * F.col("label"))).fillna(0).first()
-    if n_unpaid in (0, n_orders):
-        # With one outcome or none there is nothing to tell apart, so every order gets the smoothed rate.
-        return combinations.withColumn("risk", F.lit((n_unpaid + 1) / (n_orders + 2)))
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=combinations.columns, outputCol="features")
-    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / n_orders, standardization=False)
-    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(combinations))
-    return scored.select(*combinations.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    label = F.col("unpaid").cast("int").alias("label")
+    counts = stage(described.where("is_training").groupBy(*features, label).count())
+    risk = 1 / (1 + F.exp(-_fitted_log_odds(counts)))
+    return described.select("order_id", "is_training", "unpaid", risk.alias("risk"))
 
 
 def _features() -> dict[str, Column]:
-    """Text and flags are categories and numbers are amounts. A null or unseen value adds nothing to the score."""
-    cost = F.greatest(F.coalesce("final_cost", "total_cost", F.lit(2**_TYPICAL_LOG_COST)), F.lit(1))
+    """The categories as text, and the cost in steps of half a doubling."""
+    cost = F.greatest(F.coalesce("final_cost", "total_cost", F.lit(_TYPICAL_COST)), F.lit(1))
     return {
         "time_of_day": F.floor(F.hour("order_dt") / 6).cast("string"),
         "device": F.lower(F.trim("device_type")),
         "city": F.col("city_id").cast("string"),
-        "discounted": or_zero("discount") > 0,
-        "log_cost": F.round(2 * F.log2(cost)) / 2 - _TYPICAL_LOG_COST,
+        "discounted": (or_zero("discount") > 0).cast("string"),
+        "log_cost": F.rint(2 * F.log2(cost)) / 2,
     }
+
+
+def _fitted_log_odds(counts: DataFrame) -> Column:
+    """The log odds of staying unpaid, as an expression of the features."""
+    count = F.col("count")
+    n_orders, n_unpaid = counts.agg(F.sum(count), F.sum(count * F.col("label"))).fillna(0).first()
+    if n_unpaid in (0, n_orders):
+        # With one outcome or none there is nothing to tell apart, so every order gets the smoothed rate.
+        return F.lit(math.log((n_unpaid + 1) / (n_orders - n_unpaid + 1)))
+
+    terms = [F.col("log_cost"), *_indicators(counts, _MIN_SHARE * n_orders)]
+    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / n_orders, standardization=False)
+    model = learner.fit(counts.withColumn("features", array_to_vector(F.array(*terms))))
+    return model.intercept + _sum([term * float(weight) for term, weight in zip(terms, model.coefficients)])
+
+
+def _indicators(counts: DataFrame, min_orders: float) -> list[Column]:
+    """For each common value of each category, 1 on the rows that have it and 0 on the others."""
+    values = counts.unpivot("count", list(_CATEGORIES), "category", "value").dropna()
+    common = values.groupBy("category", "value").agg(F.sum("count").alias("n")).where(F.col("n") >= min_orders)
+    return [F.col(category).eqNullSafe(value).cast("double") for category, value, _ in sorted(common.collect())]
+
+
+def _sum(terms: Sequence[Column]) -> Column:
+    """Add in halves, which keeps the expression shallow however many terms there are."""
+    middle = len(terms) // 2
+    return _sum(terms[:middle]) + _sum(terms[middle:]) if middle else terms[0]

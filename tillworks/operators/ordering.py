@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.spreading import lookup, spread_in_order
 from tillworks.plans.staging import stage
+from tillworks.sources.literals import literal_table
 
 MAX_GROUP_ROWS = "spark.tillworks.maxGroupRows"
 
@@ -34,7 +35,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Group rows by ``keys`` (none for one group), each ascending by ``order`` with nulls last.
+    """Group rows by ``keys``, each ascending by ``order`` with nulls last.
 
     Rows that are equal in ``order`` follow one another in any sequence.
     """
@@ -49,16 +50,11 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
 
     most_slices = _SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(math.ceil(2 * hot_rows / limit), most_slices)
-
-    def sliced(part: DataFrame) -> DataFrame:
-        spread = spread_in_order(part, [F.asc_nulls_last(name) for name in (*keys, *order)], slices)
-        return stage(spread.withColumn(_SLICE, F.spark_partition_id()))
-
-    if not keys:
-        return OrderedGroups(sliced(rows), keys, order)
     hot_keys = stage(hot.select(*keys))
-    ordinary = lookup(rows, hot_keys, keys, "left_anti")
-    both = ordinary.unionByName(sliced(lookup(rows, hot_keys, keys, "left_semi")), allowMissingColumns=True)
+    ascending = [F.asc_nulls_last(name) for name in (*keys, *order)]
+    spread = spread_in_order(lookup(rows, hot_keys, keys, "left_semi"), ascending, slices)
+    sliced = stage(spread.withColumn(_SLICE, F.spark_partition_id()))
+    both = lookup(rows, hot_keys, keys, "left_anti").unionByName(sliced, allowMissingColumns=True)
     return OrderedGroups(both, keys, order)
 
 
@@ -138,6 +134,19 @@ class OrderedGroups:
         return lookup(self._rows, F.broadcast(carries), parts, "left")
 
 
-def assign_sequence(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
-    """Give rows the ids ``after`` + 1, ``after`` + 2, ... without gaps, in the given order."""
-    return in_order(rows, [], order).with_row_number(name).rows.withColumn(name, F.col(name) + after)
+def assign_sequence(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> tuple[DataFrame, int]:
+    """Give rows the ids ``after`` + 1, ``after`` + 2, ... in the given order. Also returns the last id given.
+
+    Rows are sorted into slices and counted within each, and a slice's ids start where the last one's end.
+    """
+    # Spark puts a row's position within its partition in the low 33 bits of this number.
+    position = F.monotonically_increasing_id() % 2**33
+    slices = spread_in_order(rows, order).sortWithinPartitions(*order)
+    placed = stage(slices.withColumns({_SLICE: F.spark_partition_id(), name: position}))
+    first_ids, last_id = [], after
+    for number, size in sorted(placed.groupBy(_SLICE).count().collect()):
+        first_ids.append((number, last_id + 1))
+        last_id += size
+    # One row per slice, of which there are no more than shuffle partitions.
+    starts = F.broadcast(literal_table(rows.sparkSession, first_ids, f"{_SLICE} int, {_CARRY} bigint"))
+    return placed.join(starts, _SLICE).withColumn(name, F.col(name) + F.col(_CARRY)).drop(_SLICE, _CARRY), last_id

@@ -35,6 +35,8 @@ from tillworks.sources.files import Folder
 
 Seeds = Mapping[str, DataFrame] | None
 
+_SOUND = "sound"
+
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
@@ -155,6 +157,17 @@ class Transaction(Snapshot):
         writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
+    def replace_with_sound(self, name: str, rows: DataFrame, fault: str) -> DataFrame:
+        """Make the rows whose ``fault`` column is null the whole table, and return the others.
+
+        One write sorts both kinds into their own folders, so rows that are costly to make are made once.
+        """
+        tagged = rows.withColumn(_SOUND, F.isnull(fault))
+        written = self._write(name, StoredTable(tagged.schema.jsonValue(), (), _SOUND), tagged)
+        sound = [folder for folder in written.folders if folder.endswith("=true")]
+        self.tables[name] = StoredTable(rows.drop(fault).schema.jsonValue(), sound)
+        return self._read(name, written).where(~F.col(_SOUND)).drop(_SOUND)
+
     def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report as fully quoted CSV with a header."""
         self.tables[name] = self._write(name, StoredTable(rows.schema.jsonValue(), is_csv=True), rows)
