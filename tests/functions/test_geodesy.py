@@ -54,10 +54,10 @@ def test_swapping_the_ends_changes_no_bit(spark):
     assert distances(spark, pairs) == distances(spark, [(*pair[2:], *pair[:2]) for pair in pairs])
 
 
-def test_the_chord_bounds_the_distance(spark):
+def test_chord_and_distance_bound_each_other(spark):
     ends = [F.col(name) for name in ENDS]
     first, second = geodesy.earth_centred(*ends[:2]), geodesy.earth_centred(*ends[2:])
     chord = F.sqrt(sum((first[axis] - second[axis]) ** 2 for axis in "xyz"))
-    bounded = F.array(geodesy.distance_at_least(chord), geodesy.distance(*ends), geodesy.distance_at_most(chord))
-    for least, exact, most in evaluate(spark, PAIR, random_pairs(), bounded):
-        assert least - 1e-7 <= exact <= most + 1e-7
+    distance = geodesy.distance(*ends)
+    margins = F.least(geodesy.chord_at_most(distance) - chord, geodesy.distance_at_most(chord) - distance)
+    assert min(evaluate(spark, PAIR, random_pairs(), margins)) >= -1e-8

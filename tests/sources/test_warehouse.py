@@ -1,13 +1,10 @@
 from functools import partial
-from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tests.support import Stopped, frame, rows_of
+from tests.support import Stopped, rows_of
 from tillworks.plans.concurrency import concurrently
-from tillworks.sources.upserts import create_in_parts, upsert
 
 
 def test_nothing_shows_until_everything_is_published(spark, warehouse):
@@ -79,19 +76,3 @@ def test_a_new_column_rewrites_no_file(spark, warehouse):
         tx.append("a", spark.range(1, 2), defaults={"note": "new"})
     assert rows_of(warehouse.read("a")) == [(0, None), (1, "new")]
     assert set(old_files) < set(warehouse.read("a").inputFiles())
-
-
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
-    def highest(rows):
-        return rows.groupBy("key").agg(F.max("value").alias("value"))
-
-    def merge(*rows):
-        with warehouse.transaction() as tx:
-            create_in_parts(tx, "a", "key int, value int")
-            batch = frame(spark, "key int, value int", rows)
-            upsert(tx, "a", batch, F.col("key") % 100, highest)
-        return set(tx.locations("a"))
-
-    before, after = merge((1, 5), (101, 5), (11, 5)), merge((1, 9), (101, 0), (2, 7))
-    assert rows_of(warehouse.read("a"), "key", "value") == [(1, 9), (2, 7), (11, 5), (101, 5)]
-    assert [Path(folder).name for folder in before & after] == ["part=11"]

@@ -27,15 +27,13 @@ def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame) -> No
         merged = tx.marks.setdefault("report_batches", [])
         if batch_id in merged:
             return
-        create_in_parts(tx, "sales", _SALES_SCHEMA)
         restaurants = _merge_restaurants(tx, raw_sales)
         pending = raw_sales.unionByName(tx.read("held_reports"))
-        sales = model.of_restaurants(model.sales_in(pending), restaurants)
         names = restaurants.select(F.col("name").alias("cafe_name"))
         waiting = lookup(pending.where("cafe_name IS NOT NULL"), names, ["cafe_name"], "left_anti")
         concurrently(
             tx.spark,
-            lambda: upsert(tx, "sales", stage(sales), sales_part(), _combine_sales),
+            lambda: _merge_sales(tx, model.of_restaurants(model.sales_in(pending), restaurants)),
             lambda: _merge_managers(tx, raw_sales),
             lambda: _merge_tenures(tx, model.of_restaurants(model.tenures_in(pending), restaurants)),
             lambda: tx.replace("held_reports", waiting),
@@ -68,9 +66,10 @@ def _merge_tenures(tx: Transaction, tenures: DataFrame) -> None:
     tx.replace(TENURES, spans.agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")))
 
 
-def _combine_sales(sales: DataFrame) -> DataFrame:
-    days = sales.groupBy(*PRIMARY_KEYS["sales"])
-    return days.agg(F.max("avg_check").alias("avg_check"), F.sum("n_reports").alias("n_reports"))
+def _merge_sales(tx: Transaction, sales: DataFrame) -> None:
+    create_in_parts(tx, "sales", _SALES_SCHEMA)
+    combine = {"avg_check": F.max("avg_check"), "n_reports": F.sum("n_reports")}
+    upsert(tx, "sales", stage(sales), PRIMARY_KEYS["sales"], combine, sales_part())
 
 
 def yearly_summary(snapshot: Snapshot) -> DataFrame:

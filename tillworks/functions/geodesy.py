@@ -63,9 +63,10 @@ def _arc(chord: Column, radius: Column | float) -> Column:
     return diameter * F.asin(chord / diameter)
 
 
-def distance_at_least(chord: Column) -> Column:
-    """A lower bound on the distance between two places that are ``chord`` apart in a straight line."""
-    return _arc(chord, _FLATTEST_RADIUS)
+def chord_at_most(metres: Column) -> Column:
+    """An upper bound on the straight line between two places that are ``metres`` apart along the surface."""
+    diameter = 2 * _FLATTEST_RADIUS
+    return diameter * F.sin(metres / diameter)
 
 
 def distance_at_most(chord: Column) -> Column:

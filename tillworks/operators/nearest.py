@@ -25,17 +25,17 @@ from tillworks.operators.ordering import in_order
 from tillworks.operators.spreading import lookup
 from tillworks.plans.staging import stage
 
-# A grid with at most this many seekers is searched by broadcasting them. There are at most 23 grids.
+# A grid with at most this many seekers is searched by broadcasting them. There are at most 25 grids.
 BROADCAST_SEEKERS = 5_000
 
 _AXES = ("x", "y", "z")
 _PLACE = ("kind", "longitude", "latitude")
 _SITE = ("id", "longitude", "latitude", "point")
-# Added to every reach, in metres, so that rounding never hides a neighbour or a tie.
-_SLACK = 1e-6
+# Added to every reach, in metres. It covers the rounding of coordinates, which must not hide a tie.
+_SLACK = 3e-8
 # The cells of grid n are _GRID_RATIO ** n metres wide.
 _GRID_RATIO = 4.0
-_BITS_PER_WORD = 21
+_BITS_PER_WORD = 17
 
 
 def nearest_neighbours(points: DataFrame) -> DataFrame:
@@ -86,8 +86,8 @@ def _points_and_sites(points: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _z_order(point: Column) -> Column:
-    """The position along a Z-order curve through the Earth, as two 63-bit words, to four micrometres."""
-    steps = [F.floor((point[axis] + 2.0**23) * 2.0**18) for axis in _AXES]
+    """The position along a Z-order curve through the Earth, as three words, to eight nanometres."""
+    steps = [F.floor((point[axis] + 2.0**23) * 2.0**27) for axis in _AXES]
 
     def word(shift: int) -> Column:
         bits = [F.bin(F.shiftright(step, shift) % 2**_BITS_PER_WORD) for step in steps]
@@ -95,7 +95,7 @@ def _z_order(point: Column) -> Column:
         x, y, z = (F.conv(digits, 8, 10).cast("bigint") for digits in bits)
         return 4 * x + 2 * y + z
 
-    return F.struct(word(_BITS_PER_WORD).alias("high"), word(0).alias("low"))
+    return F.struct(word(2 * _BITS_PER_WORD), word(_BITS_PER_WORD), word(0))
 
 
 def _chord(first: Column, second: Column) -> Column:
@@ -104,7 +104,8 @@ def _chord(first: Column, second: Column) -> Column:
 
 
 def _reach(chord: Column) -> Column:
-    return F.when(chord.isNotNull(), geodesy.distance_at_most(chord) + _SLACK)
+    """The straight-line radius that holds everything as near, along the surface, as a site at this chord."""
+    return F.when(chord.isNotNull(), geodesy.chord_at_most(geodesy.distance_at_most(chord)) + _SLACK)
 
 
 def _grid() -> Column:
@@ -144,7 +145,7 @@ def _within_reach(seekers: DataFrame, sites: DataFrame, seekers_per_grid: Mappin
         grids_by_method.setdefault(count <= BROADCAST_SEEKERS, []).append(grid)
     pairs = union_all(search(grids, broadcast) for broadcast, grids in grids_by_method.items())
     pairs = pairs.withColumn("chord", _chord(point, F.col("other.point")))
-    return pairs.where((geodesy.distance_at_least(F.col("chord")) <= reach) & (F.col("id") != F.col("other.id")))
+    return pairs.where((F.col("chord") <= reach) & (F.col("id") != F.col("other.id")))
 
 
 def _shorten_long_reaches(seekers: DataFrame, sites: DataFrame, seekers_per_grid: Mapping[int, int]) -> DataFrame:

@@ -21,10 +21,11 @@ from tillworks.sources.literals import literal_table
 
 MAX_GROUP_ROWS = "spark.tillworks.maxGroupRows"
 
-_DEFAULT_MAX_GROUP_ROWS = 250_000
+_DEFAULT_MAX_GROUP_ROWS = 100_000
 # A group at the limit has about this many rows in the sample, so one of twice the size is never missed.
 _SAMPLED_ROWS_AT_LIMIT = 200
-_SLICES_PER_SHUFFLE_PARTITION = 4
+# The window deals slices to tasks by hash, which comes out even only with several slices to a task.
+_SLICES_PER_TASK = 4
 _SLICE = "_slice"
 _CARRY = "_carry"
 
@@ -48,8 +49,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     if hot_rows is None:
         return OrderedGroups(rows, keys, order)
 
-    most_slices = _SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(2 * hot_rows / limit), most_slices)
+    slices = _SLICES_PER_TASK * min(math.ceil(hot_rows / limit), int(spark.conf.get("spark.sql.shuffle.partitions")))
     hot_keys = stage(hot.select(*keys))
     ascending = [F.asc_nulls_last(name) for name in (*keys, *order)]
     spread = spread_in_order(lookup(rows, hot_keys, keys, "left_semi"), ascending, slices)

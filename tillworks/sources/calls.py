@@ -29,4 +29,6 @@ def not_yet_applied(snapshot: Snapshot, journal: str, calls: DataFrame) -> DataF
     """
     if not snapshot.has_files(journal):
         return calls
-    return calls.join(snapshot.read(journal).select("call_id"), "call_id", "left_anti")
+    # Ids mostly grow with time, so this bound lets the scan skip nearly all of a long journal.
+    recent = snapshot.read(journal).where(F.col("call_id") >= calls.agg(F.min("call_id")).scalar())
+    return calls.join(recent.select("call_id"), "call_id", "left_anti")

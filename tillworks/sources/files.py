@@ -22,13 +22,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._resolve(name))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._glob(pattern))
-
     def names(self, pattern: str) -> list[str]:
-        """The last path component of each entry that matches a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._glob(pattern))
+        """The last path component of each entry that matches a glob pattern, in order."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        matches = self._glob(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._resolve(name))

@@ -1,4 +1,4 @@
-"""Merging a batch into a stored table by rewriting only the partitions that the batch touches.
+"""Merging a batch into a stored table. New keys are appended; only partitions whose rows change are rewritten.
 
 A ``part`` expression gives each row's partition as an integer. It must follow from the table's key, never
 be null and have a bounded number of values, as a year or a bucket number has.
@@ -6,11 +6,12 @@ be null and have a bounded number of values, as a year or a bucket number has.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.spreading import lookup
 from tillworks.sources.warehouse import Transaction
 
 PART = "part"
@@ -32,17 +33,33 @@ def in_parts(rows: DataFrame, part: Column) -> DataFrame:
     return rows.withColumn(PART, part).hint("rebalance", PART)
 
 
-def rewrite_parts(
-    tx: Transaction, name: str, batch: DataFrame, part: Column, rewrite: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that ``batch`` has rows for with ``rewrite`` of their stored rows."""
-    touched = [row[0] for row in batch.select(part).distinct().collect()] if tx.has_files(name) else []
-    stored = tx.read(name).where(F.col(PART).isin(touched)).drop(PART)
-    tx.replace_partitions(name, in_parts(rewrite(stored), part), touched)
+def delete_and_insert(tx: Transaction, name: str, deleted: DataFrame, inserted: DataFrame, part: Column) -> None:
+    """Remove the stored rows whose key is a row of ``deleted``, and add ``inserted``."""
+    affected = _parts_holding(tx, name, deleted, part)
+    kept = lookup(_rows_in(tx, name, affected), deleted, deleted.columns, "left_anti").drop(PART)
+    tx.replace_partitions(name, in_parts(kept.unionByName(inserted), part), affected)
 
 
 def upsert(
-    tx: Transaction, name: str, batch: DataFrame, part: Column, combine: Callable[[DataFrame], DataFrame]
+    tx: Transaction, name: str, batch: DataFrame, keys: Sequence[str], combine: Mapping[str, Column], part: Column
 ) -> None:
-    """Merge rows into a table. ``combine`` reduces the stored rows and the new ones to one per key."""
-    rewrite_parts(tx, name, batch, part, lambda stored: combine(stored.unionByName(batch)))
+    """Merge rows into a table. ``combine`` gives each other column as an aggregate over a key's old and new rows."""
+    affected = _parts_holding(tx, name, batch.select(*keys), part)
+    both = _rows_in(tx, name, affected).drop(PART).unionByName(batch)
+    merged = both.groupBy(*keys).agg(*[value.alias(column) for column, value in combine.items()])
+    tx.replace_partitions(name, in_parts(merged, part), affected)
+
+
+def _parts_holding(tx: Transaction, name: str, keys: DataFrame, part: Column) -> list[int]:
+    """The partitions that already have a row for one of these keys. Only those that could have are read."""
+    if not tx.has_files(name):
+        return []
+    possible = [row[0] for row in keys.select(part).distinct().collect()]
+    if not possible:
+        return []
+    matched = lookup(_rows_in(tx, name, possible), keys.distinct(), keys.columns, "left_semi")
+    return [row[0] for row in matched.select(PART).distinct().collect()]
+
+
+def _rows_in(tx: Transaction, name: str, parts: list[int]) -> DataFrame:
+    return tx.read(name).where(F.col(PART).isin(parts))

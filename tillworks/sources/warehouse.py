@@ -188,7 +188,7 @@ class Transaction(Snapshot):
         return self._read(name, added)
 
     def replace_partitions(self, name: str, rows: DataFrame, values: Collection[int | str]) -> None:
-        """Put ``rows`` in place of the partitions with these values, and keep all others as they are."""
+        """Drop the partitions with these values and add ``rows``, which may belong to any partition."""
         table = self.tables[name]
         replaced = tuple(f"/{table.partition_by}={value}" for value in values)
         kept = [folder for folder in table.folders if not folder.endswith(replaced)]
@@ -240,7 +240,8 @@ class Warehouse:
     @property
     def version(self) -> int:
         """The number of the latest version; 0 before anything is published."""
-        return self.root.count("_versions/*.json")
+        latest = self.root.last_name("_versions/*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
     def snapshot(self, version: int | None = None, seeds: Seeds = None) -> Snapshot:
         """The latest version, or an earlier one."""

@@ -13,7 +13,7 @@ from tillworks.plans.staging import stage
 from tillworks.sources.calls import requests_to
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.tables import stream_table
-from tillworks.sources.upserts import PART, bucket, create_in_parts, rewrite_parts, upsert
+from tillworks.sources.upserts import PART, bucket, create_in_parts, delete_and_insert, upsert
 from tillworks.sources.warehouse import Transaction, Warehouse
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -57,14 +57,11 @@ def stream_order_status_upsert(
     """Keep every order's latest status and first payment time current, and return that table."""
     warehouse = Warehouse(spark, warehouse_dir)
     part = _create_by_order(warehouse, CURRENT_STATUSES)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("status_dt", "status_id")).alias("newest")
-        orders = rows.groupBy("order_id").agg(newest, F.min("paid_at").alias("paid_at"))
-        return orders.select("order_id", "newest.status_id", "newest.status_dt", "paid_at")
+    newest = F.max(F.struct("status_dt", "status_id"))
+    combine = {"status_id": newest["status_id"], "status_dt": newest["status_dt"], "paid_at": F.min("paid_at")}
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        upsert(tx, CURRENT_STATUSES, batch, part, latest)
+        upsert(tx, CURRENT_STATUSES, batch, ["order_id"], combine, part)
 
     statuses = stream_table(spark, data_dir, "order_statuses", pace.files_per_batch).dropna()
     paid_at = F.when(F.col("status_id") == PAID, F.col("status_dt"))
@@ -88,11 +85,7 @@ def stream_unpaid_orders(
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         changed = stage(batch)
-
-        def corrected(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, "order_id", "left_anti").unionByName(changed.where(overdue))
-
-        rewrite_parts(tx, OVERDUE_ORDERS, changed, part, corrected)
+        delete_and_insert(tx, OVERDUE_ORDERS, changed.select("order_id"), changed.where(overdue), part)
 
     details = ("order_dt", "city_id", "final_cost")
     orders = stream_table(spark, data_dir, "delivery_orders", pace.files_per_batch).select("order_id", *details)
@@ -114,10 +107,11 @@ def stream_user_logs_ingest(
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as tx:
         create_in_parts(tx, DAILY_EVENTS, _SCHEMAS[DAILY_EVENTS])
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_events", "n_signed_in")]
-        return counts.groupBy("log_date", "event").agg(*sums, F.max("last_datetime").alias("last_datetime"))
+    combine = {
+        "n_events": F.sum("n_events"),
+        "n_signed_in": F.sum("n_signed_in"),
+        "last_datetime": F.max("last_datetime"),
+    }
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         counts = log_store.append_by_quarter(tx, batch).select(
@@ -127,7 +121,7 @@ def stream_user_logs_ingest(
             F.isnotnull("user_id").cast("int").alias("n_signed_in"),
             F.col("datetime").alias("last_datetime"),
         )
-        upsert(tx, DAILY_EVENTS, counts, or_zero(F.year("log_date")), add_up)
+        upsert(tx, DAILY_EVENTS, counts, ["log_date", "event"], combine, or_zero(F.year("log_date")))
 
     run_stream(warehouse, "user_logs", stream_table(spark, data_dir, "user_logs", pace.files_per_batch), apply, pace)
     return warehouse.read(DAILY_EVENTS).drop(PART)

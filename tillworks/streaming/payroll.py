@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import or_zero
@@ -12,7 +12,7 @@ from tillworks.plans.staging import stage
 from tillworks.sources.calls import requests_to
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.tables import load_table, stream_table
-from tillworks.sources.upserts import PART, bucket, create_in_parts, in_parts, rewrite_parts, upsert
+from tillworks.sources.upserts import PART, bucket, create_in_parts, delete_and_insert, in_parts, upsert
 from tillworks.sources.warehouse import Transaction, Warehouse
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -31,7 +31,8 @@ def stream_rate_history(
     """Keep the rate history current from hires and rate settings as they arrive, and return it.
 
     A late call can add a change, cancel the one after it and renumber all the rest. So the settings are
-    kept, and each batch works out anew the history of just the employees that it names.
+    kept, and each batch works out anew the history of just the employees that it names. Only the rows that
+    differ are written, so calls that come in order merely append.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as tx:
@@ -44,12 +45,10 @@ def stream_rate_history(
         named = tx.append(_LIVE_SETTINGS, batch).select("employee_id").distinct()
         opening = tx.read("opening_rates").join(named, "employee_id", "left_semi")
         settings = stage(lookup(tx.read(_LIVE_SETTINGS), named, ["employee_id"], "left_semi").distinct())
-        rebuilt = opening.unionByName(history.change_rows(opening, settings))
-
-        def corrected(stored: DataFrame) -> DataFrame:
-            return lookup(stored, named, ["employee_id"], "left_anti").unionByName(rebuilt)
-
-        rewrite_parts(tx, LIVE_HISTORY, named, part, corrected)
+        correct = stage(opening.unionByName(history.change_rows(opening, settings)))
+        stored = lookup(tx.read(LIVE_HISTORY), named, ["employee_id"], "left_semi")
+        outdated = stored.join(correct, correct.columns, "left_anti").select("employee_id", "version")
+        delete_and_insert(tx, LIVE_HISTORY, outdated, correct.join(stored, correct.columns, "left_anti"), part)
 
     call_log = stream_table(spark, data_dir, "call_log", pace.files_per_batch)
     complete = requests_to(call_log, "set_rate", "employee_id", "rate").dropna()
@@ -66,9 +65,11 @@ def stream_log_work(
         tx.create("work_logs", INPUT_SCHEMAS["work_logs"])
         create_in_parts(tx, ENTRY_TOTALS, _ENTRY_TOTALS_SCHEMA)
         part = bucket(tx, ENTRY_TOTALS, F.xxhash64("project_id"))
+    amounts = _entry_amounts()
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        upsert(tx, ENTRY_TOTALS, _tallies(steps.log_work(tx, batch)), part, _add_up)
+        tallies = steps.log_work(tx, batch).withColumns(amounts).select("project_id", *amounts)
+        upsert(tx, ENTRY_TOTALS, tallies, ["project_id"], {name: F.sum(name) for name in amounts}, part)
 
     call_log = stream_table(spark, data_dir, "call_log", pace.files_per_batch)
     entries = requests_to(call_log, "log_work", *steps.ENTRY_ARGUMENTS)
@@ -76,7 +77,7 @@ def stream_log_work(
     return warehouse.read(ENTRY_TOTALS).drop(PART)
 
 
-def _tallies(entries: DataFrame) -> DataFrame:
+def _entry_amounts() -> dict[str, Column]:
     """What each judged entry adds to its project's totals."""
     outcome = F.col("outcome")
     amounts = {
@@ -86,9 +87,4 @@ def _tallies(entries: DataFrame) -> DataFrame:
         "n_review": F.col("required_review"),
         "accepted_hours": F.when(outcome == "accepted", F.col("work_hours")),
     }
-    return entries.select("project_id", *[or_zero(value.cast("bigint")).alias(name) for name, value in amounts.items()])
-
-
-def _add_up(tallies: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in tallies.columns if name != "project_id"]
-    return tallies.groupBy("project_id").agg(*sums)
+    return {name: or_zero(value.cast("bigint")) for name, value in amounts.items()}
