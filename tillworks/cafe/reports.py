@@ -26,6 +26,8 @@ def top_by_avg_check(sales: DataFrame, restaurants: DataFrame, n: int = 3) -> Da
         top_per_group(named(means, restaurants), ["restaurant_type"], order, n)
         .select("restaurant_name", "restaurant_type", "place", "avg_check")
         .orderBy(F.array_position(F.lit(list(RESTAURANT_TYPES)), F.col("restaurant_type")), "place")
+        # This cuts nothing. It tells Spark how few rows there are, which spares the sort a shuffle.
+        .limit(n * len(RESTAURANT_TYPES))
     )
 
 

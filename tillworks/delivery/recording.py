@@ -26,9 +26,11 @@ _PAYMENT_TIMESTAMP = StructField("payment_timestamp", TimestampNTZType())
 
 def record_orders(tx: Transaction, call_log: DataFrame) -> None:
     """Append one order per new call to ``orders``, with the next ids in call order and the call's time."""
-    _prepare(tx, "orders", "order_id", _CALL_ID)
     calls = not_yet_applied(tx, "orders", calls_to(call_log, "insert_order", "new_order"))
-    _append_in_sequence(tx, "orders", "order_id", "order_dt", calls.select(*CALL_ORDER, "new_order.*"))
+    numbered, _ = concurrently(
+        tx.spark, lambda: _with_next_ids(tx, "orders", "order_id", calls), lambda: _prepare(tx, "orders", _CALL_ID)
+    )
+    tx.append("orders", numbered.select("order_id", F.col("called_at").alias("order_dt"), "new_order.*", "call_id"))
     require_none({"orders key": primary_key_violations(tx.read("orders"), ["order_id"])})
 
 
@@ -36,17 +38,18 @@ def prepare_payments(tx: Transaction) -> None:
     """Store ``payments`` and ``order_statuses`` if absent, with the columns that new payments fill."""
     concurrently(
         tx.spark,
-        lambda: _prepare(tx, "payments", "payment_id", _PAYMENT_TIMESTAMP, _CALL_ID),
-        lambda: tx.create("order_statuses"),
+        lambda: _prepare(tx, "payments", _PAYMENT_TIMESTAMP, _CALL_ID),
+        lambda: _prepare(tx, "order_statuses", _CALL_ID),
     )
-    tx.add_column("order_statuses", _CALL_ID)
 
 
 def record_payments(tx: Transaction, call_log: DataFrame) -> None:
     """Append a payment and a paid status of the same time for each new call. Nothing is validated."""
-    prepare_payments(tx)
     calls = not_yet_applied(tx, "payments", calls_to(call_log, "add_payment", *PAYMENT_ARGUMENTS))
-    payments = _append_in_sequence(tx, "payments", "payment_id", "payment_timestamp", calls)
+    numbered, _ = concurrently(
+        tx.spark, lambda: _with_next_ids(tx, "payments", "payment_id", calls), lambda: prepare_payments(tx)
+    )
+    payments = tx.append("payments", numbered.withColumnRenamed("called_at", "payment_timestamp"))
     paid = [F.lit(PAID).alias("status_id"), F.col("payment_timestamp").alias("status_dt")]
     tx.append("order_statuses", payments.select("order_id", *paid, "call_id"))
 
@@ -60,20 +63,16 @@ def payments_with_statuses(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _prepare(tx: Transaction, table: str, id_column: str, *new_columns: StructField) -> None:
-    """Store a table if absent and note its highest id, so that no later batch has to search for it."""
+def _prepare(tx: Transaction, table: str, *new_columns: StructField) -> None:
     tx.create(table)
     for column in new_columns:
         tx.add_column(table, column)
-    if _last_id_mark(table) not in tx.marks:
-        tx.marks[_last_id_mark(table)] = tx.read(table).agg(or_zero(F.max(id_column))).first()[0]
 
 
-def _append_in_sequence(tx: Transaction, table: str, id_column: str, time_column: str, calls: DataFrame) -> DataFrame:
-    mark = _last_id_mark(table)
+def _with_next_ids(tx: Transaction, table: str, id_column: str, calls: DataFrame) -> DataFrame:
+    """Number calls on from the table's highest id. That id is noted, so only the first batch searches for it."""
+    mark = f"last_id:{table}"
+    if mark not in tx.marks:
+        tx.marks[mark] = tx.read(table).agg(or_zero(F.max(id_column))).first()[0]
     numbered, tx.marks[mark] = assign_sequence(calls, id_column, CALL_ORDER, after=tx.marks[mark])
-    return tx.append(table, numbered.withColumnRenamed("called_at", time_column))
-
-
-def _last_id_mark(table: str) -> str:
-    return f"last_id:{table}"
+    return numbered

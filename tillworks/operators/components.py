@@ -12,7 +12,7 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,16 +49,21 @@ def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
     """(``node``, ``root``) for the components that each task finds within its own share of the edges."""
 
     # Nested, so that Spark ships it by value and executors don't need this package installed.
-    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = list(batches)
         if not share:
             return
-        links = pd.concat(share)
-        codes, nodes = pd.factorize(pd.concat([links["src"], links["dst"]]))
-        draws = np.empty(len(nodes), dtype=np.int64)
+        links = pa.Table.from_batches(share)
+        encoded = pa.concat_arrays(links["src"].chunks + links["dst"].chunks).dictionary_encode()
+        codes = encoded.indices.to_numpy()
+
+        # Number the nodes in the order of their draws, so that the lowest number in a piece is its root.
+        draws = np.empty(len(encoded.dictionary), dtype=np.int64)
         draws[codes] = np.concatenate([links["src_draw"], links["dst_draw"]])
         by_draw = np.argsort(draws)
-        ends = np.argsort(by_draw)[codes].reshape(2, -1)
+        nodes, ends = encoded.dictionary.take(by_draw), np.argsort(by_draw)[codes].reshape(2, -1)
+
+        # Hang each root under the lowest one that it touches and flatten the trees, until no edge joins two.
         root = np.arange(len(nodes))
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -66,11 +71,11 @@ def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pd.DataFrame({"node": nodes[by_draw], "root": nodes[by_draw[root]]})
+        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
     both_ways = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
     # Rebalancing cuts the edges of a hub into shares of the advisory partition size.
     shares = edges.select(F.inline(both_ways)).hint("rebalance", "src")
     drawn = shares.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
     node_type = edges.schema["src"].dataType.simpleString()
-    return drawn.mapInPandas(join_up, f"node {node_type}, root {node_type}")
+    return drawn.mapInArrow(join_up, f"node {node_type}, root {node_type}")

@@ -30,5 +30,6 @@ def not_yet_applied(snapshot: Snapshot, journal: str, calls: DataFrame) -> DataF
     if not snapshot.has_files(journal):
         return calls
     # Ids mostly grow with time, so this bound lets the scan skip nearly all of a long journal.
-    recent = snapshot.read(journal).where(F.col("call_id") >= calls.agg(F.min("call_id")).scalar())
+    lowest = calls.agg(F.min("call_id")).first()[0]
+    recent = snapshot.read(journal).where(F.col("call_id") >= F.lit(lowest))
     return calls.join(recent.select("call_id"), "call_id", "left_anti")
