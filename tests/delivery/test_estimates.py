@@ -1,11 +1,12 @@
 """Each estimate stays within its stated error of the exact answer."""
 
 import bisect
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import database, sample_dir
+from tests.support import database, frame, rows_of, sample_dir
 from tillworks.delivery import baskets, queries, statements
 
 
@@ -37,10 +38,16 @@ def test_statement_latency(spark, tables_dir):
     for row, (text, times) in zip(estimates, exact.fetchall(), strict=True):
         assert (row["query_text"], row["calls"]) == (text, len(times))
         assert row["p50_time"] <= row["p95_time"] <= row["p99_time"]
-        for name, quantile in statements.QUANTILES.items():
+        for name, percent in statements.PERCENTILES.items():
             first, last = times.index(row[name]) + 1, bisect.bisect_right(times, row[name])
             slack = 0.005 * len(times) + 1
-            assert first - slack <= quantile * len(times) <= last + slack
+            assert first - slack <= percent / 100 * len(times) <= last + slack
+
+
+def test_the_longest_possible_time_keeps_its_digits(spark):
+    longest = Decimal("999999999999.999999")
+    executions = frame(spark, "query_text string, exec_time decimal(18,6)", [("q", Decimal(1)), ("q", longest)])
+    assert rows_of(statements.latency_quantiles(executions)) == [("q", 2, 1, longest, longest)]
 
 
 def assert_frequent_items(reported, counts):

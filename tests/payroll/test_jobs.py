@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import add_file, rows_of
 from tillworks.payroll import jobs, queries, steps
+from tillworks.streaming.payroll import stream_log_work
 
 
 def call(day, procedure, **arguments):
@@ -65,6 +66,19 @@ def test_paid_hours_leave_the_salary_sheet(spark, data_dir, warehouse_dir):
     assert rows_of(queries.calculate_month_salary(spark, data_dir, warehouse_dir)) == [("unrated", None, 3, None)]
 
 
+def test_the_next_month_builds_on_the_last_and_on_streamed_entries(spark, data_dir, warehouse_dir):
+    add_file(data_dir, "call_log", [entry(2, 8)])
+    stream_log_work(spark, data_dir, warehouse_dir)
+    october = jobs.payroll_month_end_run(spark, data_dir, warehouse_dir)
+    assert rows_of(october)[0] == ("e", "Made Up", 1050, 1, 12, 12 * 1050)
+
+    first, last = date(2023, 11, 1), date(2023, 11, 30)
+    in_november = {"called_at": datetime(2023, 11, 1), "work_date": first}
+    add_file(data_dir, "call_log", [raise_by(3, 100) | in_november, entry(4, 5) | in_november])
+    november = jobs.payroll_month_end_run(spark, data_dir, warehouse_dir, first, last)
+    assert rows_of(november)[0] == ("e", "Made Up", 2205, 3, 5, 5 * 2205)
+
+
 def test_the_month_end_quarantines_calls_of_every_procedure(spark, data_dir, warehouse, warehouse_dir):
     bad = [raise_by(1, '"ten"'), call(2, "set_rate", rate=1), call(3, "close_project", project_id="x"), entry(4, 8)]
     add_file(data_dir, "call_log", [*bad, call(5, "close_project", project_id="p")])

@@ -90,10 +90,12 @@ def _usable_documents(snapshot: Snapshot) -> DataFrame:
 
 
 def load_managers(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    """Store every manager, whatever cafe they reported for."""
     return tx.replace("managers", model.managers_in(raw_sales))
 
 
 def load_tenures(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    """Store the tenures at the stored restaurants."""
     return tx.replace(TENURES, model.of_restaurants(model.tenures_in(raw_sales), tx.read("restaurants")))
 
 

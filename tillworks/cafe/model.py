@@ -35,11 +35,8 @@ def opening_reports(reports: DataFrame) -> DataFrame:
     """
     order = ("report_date", "type", "longitude", "latitude")
     nulls_last = F.struct(*[part for name in order for part in (F.isnull(name), name)])
-    # The minimum of a struct needs sorted input, so a hash aggregate thins the rows out first.
     return (
         reports.where(F.col("cafe_name").isNotNull() & F.col("type").isin(*RESTAURANT_TYPES))
-        .groupBy("cafe_name", "type", "longitude", "latitude")
-        .agg(F.min("report_date").alias("report_date"))
         .groupBy("cafe_name")
         .agg(F.min(nulls_last).alias("first"))
         .select("cafe_name", *[f"first.{name}" for name in order])

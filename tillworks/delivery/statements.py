@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-QUANTILES = {"p50_time": 0.50, "p95_time": 0.95, "p99_time": 0.99}
+from tillworks.operators.ranking import distribution
+
+PERCENTILES = {"p50_time": 50, "p95_time": 95, "p99_time": 99}
 
 # An estimate lies within one part in this many of the rank asked for.
 _QUANTILE_ACCURACY = 2000
+# Summaries hold doubles, which keep all six decimals of a time only up to this size.
+_LONGEST_EXACT_TIME = 10**9
 
 
 def executions_in(call_log: DataFrame) -> DataFrame:
@@ -36,7 +40,14 @@ def slowest_first(totals: DataFrame, n: int) -> DataFrame:
 
 
 def latency_quantiles(executions: DataFrame) -> DataFrame:
-    """Estimated quantiles of each statement's time, from summaries that merge across tasks."""
-    estimates = F.percentile_approx("exec_time", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    named = [estimates[position].alias(name) for position, name in enumerate(QUANTILES)]
+    """Estimated percentiles of each statement's time, from summaries that merge across tasks.
+
+    Each estimate is a time that really occurred. A log with times too long for a summary is ranked exactly.
+    """
+    if not executions.where(~F.col("exec_time").between(-_LONGEST_EXACT_TIME, _LONGEST_EXACT_TIME)).isEmpty():
+        exact = distribution(executions, ["query_text"], "exec_time", PERCENTILES)
+        return exact.select("query_text", F.col("n").alias("calls"), *PERCENTILES)
+    shares = [percent / 100 for percent in PERCENTILES.values()]
+    estimates = F.percentile_approx("exec_time", shares, _QUANTILE_ACCURACY)
+    named = [estimates[position].alias(name) for position, name in enumerate(PERCENTILES)]
     return executions.groupBy("query_text").agg(F.count("*").alias("calls"), *named)

@@ -30,7 +30,7 @@ def at_extremes(rows: DataFrame, column: str, *extremes: Callable[[str], Column]
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, percentiles: Mapping[str, int]) -> DataFrame:
-    """Per group, ``n``, ``mean`` and the named exact nearest-rank percentiles of a non-null integer column.
+    """Per group, ``n``, ``mean`` and the named exact nearest-rank percentiles of a non-null, exact number.
 
     Spark's own exact percentile holds a group's distinct values in one task. Here they are counted
     into a histogram that stays distributed, and ranks are read off its running total.
@@ -39,7 +39,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, percentiles:
     weight = F.col("_weight")
     totals = histogram.groupBy(*keys).agg(F.sum(weight).alias("n"))
     ranked = in_order(histogram, keys, [value]).with_running_total("_rank", weight).rows
-    mean = F.sum(F.col(value).cast("decimal(19,0)") * weight).cast("double") / F.col("n")
+    mean = F.sum(F.col(value) * weight.cast("decimal(17,0)")).cast("double") / F.col("n")
     picks = [
         F.min(F.when(F.col("_rank") * 100 >= F.col("n") * percent, F.col(value))).alias(name)
         for name, percent in percentiles.items()
