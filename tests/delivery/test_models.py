@@ -70,6 +70,16 @@ def test_risk_without_any_paid_order_to_learn_from(spark):
     assert rows_of(scored, "risk") == [(2 / 3,)] * 2
 
 
+@pytest.mark.parametrize("devices", [("same", "same"), ("pays", "never pays")], ids=["no signal", "perfect signal"])
+def test_risk_stays_finite_on_degenerate_training_orders(spark, devices):
+    orders = frame(spark, "delivery_orders", [(n, datetime(2021, 1, 1), None, devices[n % 2]) for n in range(2000)])
+    statuses = frame(spark, "order_statuses", [(n, 2) for n in range(0, 2000, 2)])
+    risks = unpaid_risk(orders, statuses, queries.TRAINED_BEFORE).select("unpaid", "risk").distinct()
+    (_, of_paid), (_, of_unpaid) = rows_of(risks)
+    assert 0 < of_paid <= of_unpaid < 1
+    assert of_unpaid == pytest.approx(0.5 if devices[0] == devices[1] else 1, abs=0.02)
+
+
 def test_segments_are_tight_and_every_user_is_in_the_nearest(spark, tables_dir):
     users = queries.user_taste_segments(spark, tables_dir).collect()
     shares = "avg(if(spicy = 1, 1, 0)), avg(if(fish = 1, 1, 0)), avg(if(meat = 1, 1, 0))"

@@ -1,5 +1,6 @@
 """Streams end in the same state however their rows are split, ordered and interrupted."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from functools import partial
@@ -88,6 +89,13 @@ def test_a_late_status_withdraws_the_last_overdue_order(spark, data_dir, warehou
     assert rows_of(delivery.stream_unpaid_orders(spark, data_dir, warehouse_dir)) == []
 
 
+def test_a_file_that_arrives_with_an_old_date_is_read(spark, data_dir, warehouse_dir):
+    add_file(data_dir, "order_statuses", [(1, 1, NOON)])
+    delivery.stream_order_status_upsert(spark, data_dir, warehouse_dir)
+    os.utime(add_file(data_dir, "order_statuses", [(2, 1, NOON)]), (0, 0))
+    assert rows_of(delivery.stream_order_status_upsert(spark, data_dir, warehouse_dir), "order_id") == [(1,), (2,)]
+
+
 def test_a_stream_that_keeps_running_publishes_batch_after_batch(spark, data_dir, warehouse, warehouse_dir):
     for order_id in (1, 2):
         add_file(data_dir, "order_statuses", [(order_id, 1, NOON)])

@@ -54,12 +54,13 @@ def frame(spark: SparkSession, table_or_ddl: str, records: Iterable[Record]) ->
     return spark.createDataFrame(arrow_table(ddl, records), ddl)
 
 
-def add_file(data_dir: Path | str, table: str, records: Iterable[Record]) -> None:
+def add_file(data_dir: Path | str, table: str, records: Iterable[Record]) -> Path:
     """Add one more file to an input table that is a folder of files."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(INPUT_SCHEMAS[table], records), folder / f"part-{number:03d}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
+    pq.write_table(arrow_table(INPUT_SCHEMAS[table], records), file)
+    return file
 
 
 def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:

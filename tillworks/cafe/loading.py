@@ -126,7 +126,7 @@ def load_in_full(warehouse: Warehouse, raw_sales: DataFrame, raw_menu: DataFrame
 
 def _load_facts(tx: Transaction, raw_sales: DataFrame) -> None:
     concurrently(tx.spark, lambda: load_sales(tx, raw_sales), lambda: load_tenures(tx, raw_sales))
-    held = tx.read("rejected_reports").where("reason = 'unknown_restaurant'").drop("reason")
+    held = tx.read("rejected_reports").where(F.col("reason") == model.UNKNOWN_RESTAURANT).drop("reason")
     concurrently(
         tx.spark,
         lambda: check_constraints(tx),

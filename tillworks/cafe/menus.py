@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.cafe.model import UNKNOWN_RESTAURANT
 from tillworks.functions import json_values
 from tillworks.functions.arithmetic import MONEY
 from tillworks.operators.mutations import update_from
@@ -27,7 +28,7 @@ def judge_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
     document = F.col("menu")
     reason = (
         F.when(document.isNull(), "missing_document")
-        .when(F.isnull("restaurant_type"), "unknown_restaurant")
+        .when(F.isnull("restaurant_type"), UNKNOWN_RESTAURANT)
         .when(~json_values.is_object(document), "not_a_json_object")
     )
     return of_restaurants(raw_menu, restaurants, "left").select("cafe_name", document, reason.alias("reason"))

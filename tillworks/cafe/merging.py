@@ -9,7 +9,6 @@ from tillworks.cafe import model, reports
 from tillworks.cafe.loading import PRIMARY_KEYS, TENURES, sales_part
 from tillworks.functions.arithmetic import or_zero
 from tillworks.operators.mutations import update_from
-from tillworks.operators.spreading import lookup
 from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import stage
 from tillworks.sources.upserts import create_in_parts, upsert
@@ -21,7 +20,8 @@ _SALES_SCHEMA = "date date, restaurant_uuid string, avg_check decimal(12,2), n_r
 def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame) -> None:
     """Upsert a batch of reports into the four keyed tables, unless ``batch_id`` is already merged.
 
-    Every table combines by minimum, maximum or sum, so batches may come in any order.
+    Every table combines by minimum, maximum or sum, so batches may come in any order. Reports of a cafe that
+    has no valid type yet are held for a later batch, and those without a name or date are quarantined.
     """
     with warehouse.transaction({"held_reports": raw_sales.limit(0)}) as tx:
         merged = tx.marks.setdefault("report_batches", [])
@@ -29,14 +29,15 @@ def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame) -> No
             return
         restaurants = _merge_restaurants(tx, raw_sales)
         pending = raw_sales.unionByName(tx.read("held_reports"))
-        names = restaurants.select(F.col("name").alias("cafe_name"))
-        waiting = lookup(pending.where("cafe_name IS NOT NULL"), names, ["cafe_name"], "left_anti")
+        unusable = model.unusable_reports(pending, restaurants)
+        waits = F.col("reason") == model.UNKNOWN_RESTAURANT
         concurrently(
             tx.spark,
             lambda: _merge_sales(tx, model.of_restaurants(model.sales_in(pending), restaurants)),
             lambda: _merge_managers(tx, raw_sales),
             lambda: _merge_tenures(tx, model.of_restaurants(model.tenures_in(pending), restaurants)),
-            lambda: tx.replace("held_reports", waiting),
+            lambda: tx.replace("held_reports", unusable.where(waits).drop("reason")),
+            lambda: tx.append("rejected_reports", unusable.where(~waits)),
         )
         merged.append(batch_id)
 

@@ -17,6 +17,9 @@ from tillworks.operators.spreading import lookup
 # The valid restaurant types, in the order in which reports list them.
 RESTAURANT_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
 
+# The reason given for a report or a menu whose cafe has no report of a valid type.
+UNKNOWN_RESTAURANT = "unknown_restaurant"
+
 
 def restaurant_key() -> Column:
     """The key of the restaurant named in ``cafe_name``."""
@@ -106,18 +109,27 @@ def invalid_type_reports(reports: DataFrame) -> DataFrame:
     return reports.where(kind.isNull() | ~kind.isin(*RESTAURANT_TYPES)).withColumn("reason", reason)
 
 
+def unusable_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The reports that lack a name, a restaurant or a date, with a ``reason``."""
+    return _with_reason(reports, restaurants).where("reason IS NOT NULL")
+
+
 def rejected_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Every report that doesn't become a sale, with a ``reason``. With the sales they number all reports."""
+    """The unusable reports and each day's surplus ones, with a ``reason``. With the sales they number all reports."""
     by_day = in_order(reports.withColumn("_lower", -F.col("avg_check")), ["cafe_name", "report_date"], ["_lower"])
+    judged = _with_reason(by_day.with_row_number("_place").rows, restaurants)
+    reason = F.coalesce("reason", F.when(F.col("_place") > 1, "surplus_report"))
+    return judged.select(*reports.columns, reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def _with_reason(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
     known = restaurants.select(F.col("name").alias("cafe_name"), F.lit(True).alias("_known"))
     reason = (
         F.when(F.isnull("cafe_name"), "missing_name")
-        .when(F.isnull("_known"), "unknown_restaurant")
+        .when(F.isnull("_known"), UNKNOWN_RESTAURANT)
         .when(F.isnull("report_date"), "missing_date")
-        .when(F.col("_place") > 1, "surplus_report")
     )
-    judged = lookup(by_day.with_row_number("_place").rows, known, ["cafe_name"], "left")
-    return judged.select(*reports.columns, reason.alias("reason")).where("reason IS NOT NULL")
+    return lookup(reports, known, ["cafe_name"], "left").withColumn("reason", reason).drop("_known")
 
 
 def _names_manager() -> Column:

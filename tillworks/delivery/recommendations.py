@@ -58,4 +58,4 @@ def _popularity(listed: DataFrame) -> DataFrame:
 
 def _restaurant() -> Column:
     """The restaurant's code, freed of the prefixes, brackets and capitals that ``rest_id`` may add."""
-    return F.regexp_substr(F.lower("rest_id"), F.lit("[0-9a-f]{32}"))
+    return F.translate(F.regexp_substr("rest_id", F.lit("[0-9a-fA-F]{32}")), "ABCDEF", "abcdef")

@@ -6,8 +6,8 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +39,8 @@ def unpaid_risk(orders: DataFrame, order_statuses: DataFrame, trained_before: da
         (~F.col("marked_paid")).alias("unpaid"),
         *[value.alias(name) for name, value in features.items()],
     )
-    label = F.col("unpaid").cast("int").alias("label")
-    counts = stage(described.where("is_training").groupBy(*features, label).count())
+    outcomes = [F.count("*").alias("count"), F.count_if("unpaid").alias("n_unpaid")]
+    counts = stage(described.where("is_training").groupBy(*features).agg(*outcomes))
     risk = 1 / (1 + F.exp(-_fitted_log_odds(counts)))
     return described.select("order_id", "is_training", "unpaid", risk.alias("risk"))
 
@@ -50,7 +50,7 @@ def _features() -> dict[str, Column]:
     cost = F.greatest(F.coalesce("final_cost", "total_cost", F.lit(_TYPICAL_COST)), F.lit(1))
     return {
         "time_of_day": F.floor(F.hour("order_dt") / 6).cast("string"),
-        "device": F.lower(F.trim("device_type")),
+        "device": F.col("device_type"),
         "city": F.col("city_id").cast("string"),
         "discounted": (or_zero("discount") > 0).cast("string"),
         "log_cost": F.rint(2 * F.log2(cost)) / 2,
@@ -59,15 +59,18 @@ def _features() -> dict[str, Column]:
 
 def _fitted_log_odds(counts: DataFrame) -> Column:
     """The log odds of staying unpaid, as an expression of the features."""
-    count = F.col("count")
-    n_orders, n_unpaid = counts.agg(F.sum(count), F.sum(count * F.col("label"))).fillna(0).first()
+    n_orders, n_unpaid = counts.agg(F.sum("count"), F.sum("n_unpaid")).fillna(0).first()
     if n_unpaid in (0, n_orders):
         # With one outcome or none there is nothing to tell apart, so every order gets the smoothed rate.
         return F.lit(math.log((n_unpaid + 1) / (n_orders - n_unpaid + 1)))
 
     terms = [F.col("log_cost"), *_indicators(counts, _MIN_SHARE * n_orders)]
-    learner = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / n_orders, standardization=False)
-    model = learner.fit(counts.withColumn("features", array_to_vector(F.array(*terms))))
+    examples = counts.select(
+        array_to_vector(F.array(*terms)).alias("features"), (F.col("n_unpaid") / F.col("count")).alias("label"), "count"
+    )
+    # The learner measures its penalty against the summed variance of the outcomes.
+    penalty = _PRIOR_PRECISION / (n_unpaid * (1 - n_unpaid / n_orders))
+    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty).fit(examples)
     return model.intercept + _sum([term * float(weight) for term, weight in zip(terms, model.coefficients)])
 
 

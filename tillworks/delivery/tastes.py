@@ -11,6 +11,8 @@ from tillworks.delivery.tables import TASTES, taste_counts
 from tillworks.plans.staging import stage
 
 _SHARES = [f"{taste}_share" for taste in TASTES]
+# The fit ends once no centre moves by more than this, a tenth of a percentage point.
+_SETTLED = 0.001
 
 
 def taste_segments(order_lines: DataFrame, dishes: DataFrame, segments: int = 4) -> DataFrame:
@@ -33,5 +35,7 @@ def taste_segments(order_lines: DataFrame, dishes: DataFrame, segments: int = 4)
     # The sort makes the seeded choice of starting centres independent of the order of the input.
     points = users.groupBy(*_SHARES).count().sortWithinPartitions(*_SHARES).withColumn("features", point)
     # The default solver fails where there are fewer distinct points than segments.
-    learner = KMeans(k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=100, seed=0)
+    learner = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", solver="row", maxIter=100, tol=_SETTLED, seed=0
+    )
     return learner.fit(points).transform(users.withColumn("features", point)).drop("features")

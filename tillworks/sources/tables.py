@@ -19,7 +19,8 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read one table as a stream of its files; by default a batch takes all files that are new."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default a file that is a week older than the newest one would be ignored when it arrives.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path only if it is a folder. A pattern matches a single file as well.
