@@ -2,8 +2,8 @@
 
 import pytest
 
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, contents, stopping_at_version
-from tests.test_against_sql import STATEMENTS
 from tillworks.cafe import jobs as cafe_jobs
 from tillworks.delivery import jobs as delivery_jobs
 from tillworks.payroll import jobs as payroll_jobs

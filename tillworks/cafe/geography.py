@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.cafe.reports import EXCLUDED_YEAR, yearly_totals
@@ -37,9 +37,11 @@ def clusters(restaurants: DataFrame, metres: float) -> DataFrame:
 
 def restaurants_per_district(districts: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The restaurants strictly inside each district. Rows of one name add up, and an empty one counts 0."""
-    inside = points_within(_points(restaurants), _areas(districts))
-    everywhere = inside.unionByName(_areas(districts).select("area"), allowMissingColumns=True)
-    return everywhere.groupBy(F.col("area").alias("district_name")).agg(F.count("id").alias("restaurant_count"))
+    # Repeated rows are tested once and counted as often as they come.
+    shapes = districts.groupBy("district_name", "district_geom").agg(F.count("*").alias("copies"))
+    inside = points_within(_points(restaurants), _areas(shapes, F.struct("district_name", "copies")))
+    everywhere = inside.select("area.*").unionByName(districts.select("district_name", F.lit(0).alias("copies")))
+    return everywhere.groupBy("district_name").agg(F.sum("copies").alias("restaurant_count"))
 
 
 def extreme_districts(districts: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def yearly_checks_per_district(
     districts: DataFrame, restaurants: DataFrame, sales: DataFrame, excluded_year: int | None = EXCLUDED_YEAR
 ) -> DataFrame:
     """The mean of all checks in each named district and year. A restaurant counts once per district name."""
-    areas = _areas(districts).where("area IS NOT NULL")
+    areas = _areas(districts, F.col("district_name")).where("area IS NOT NULL").distinct()
     inside = points_within(_points(restaurants, "restaurant_uuid"), areas).distinct()
     return (
         inside.toDF("restaurant_uuid", "district_name")
@@ -71,5 +73,5 @@ def _points(restaurants: DataFrame, identity: str = "name") -> DataFrame:
     return located.selectExpr(f"{identity} AS id", "restaurant_type AS kind", "longitude", "latitude")
 
 
-def _areas(districts: DataFrame) -> DataFrame:
-    return districts.selectExpr("district_name AS area", "district_geom AS geometry")
+def _areas(districts: DataFrame, label: Column) -> DataFrame:
+    return districts.select(label.alias("area"), F.col("district_geom").alias("geometry"))

@@ -1,6 +1,6 @@
 """What the cafe entry points return, in DuckDB SQL. Distances on the ellipsoid are tested by brute force."""
 
-from tillworks.functions.sql import ratio, surrogate_key
+from tillworks.sql_fragments import ratio, surrogate_key
 
 _TYPES = "['coffee_shop', 'restaurant', 'bar', 'pizzeria']"
 _MEAN_CHECK = ratio("sum(avg_check)", "count(avg_check)")

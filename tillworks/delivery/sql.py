@@ -1,6 +1,6 @@
 """What the delivery entry points return, in DuckDB SQL. Estimates and models are tested by their error."""
 
-from tillworks.functions.sql import calls_to, ratio, strict_date
+from tillworks.sql_fragments import calls_to, ratio, strict_date
 
 _LINES = "(SELECT order_id, order_dt, user_id, unnest(order_items, recursive := true) FROM delivery_orders)"
 _PAYMENTS = "(SELECT order_id, unnest(payments, recursive := true) FROM delivery_orders)"

@@ -84,8 +84,9 @@ REWRITES: dict[str, Callable[[DeliveryTables, ReportParameters], DataFrame]] = {
 def tune_slowest(warehouse: Warehouse, tables: DeliveryTables, parameters: ReportParameters, n: int = 5) -> DataFrame:
     """Time all reports, store the layouts of the ``n`` slowest, and time those again on them.
 
-    Results are compared by fingerprint, because a faster report that answers differently is no gain.
-    The layouts are published together with the comparison, ``tuning_results``, which is returned.
+    Results are compared by fingerprint, because a faster report that answers differently is no gain. Times
+    are single readings, so on small tables they mostly show Spark warming up. The layouts are published
+    together with the comparison, ``tuning_results``, which is returned.
     """
 
     def measure(build: Callable[..., DataFrame], source: DeliveryTables) -> tuple[Fingerprint, float]:

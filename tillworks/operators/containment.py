@@ -74,6 +74,7 @@ def _band(latitude: str) -> Column:
 
 def _in_bounding_box(points: DataFrame, polygons: DataFrame) -> DataFrame:
     """Each point with the polygons whose bounding box holds it, and its ``band`` in each."""
+    # Ten grids cover every size from a courtyard to the whole map.
     grids = sorted(row["grid"] for row in polygons.select("grid").distinct().collect())
     placed = points.withColumn("grid", F.explode(F.lit(grids).cast("array<int>"))).withColumns(
         {"cell_x": _cell("longitude"), "cell_y": _cell("latitude")}

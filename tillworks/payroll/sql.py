@@ -1,6 +1,6 @@
 """What the payroll entry points return, in DuckDB SQL."""
 
-from tillworks.functions.sql import calls_to, rounded_quotient, surrogate_key
+from tillworks.sql_fragments import calls_to, rounded_quotient, surrogate_key
 
 _CHANGED_RATES = rf"""
 elements AS (

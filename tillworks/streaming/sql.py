@@ -1,7 +1,7 @@
 """The state that each stream ends in once it has read all its files, in DuckDB SQL."""
 
-from tillworks.functions.sql import calls_to
 from tillworks.payroll.sql import RATE_HISTORY, WORK_ENTRY_OUTCOMES
+from tillworks.sql_fragments import calls_to
 
 LIVE_RATE_HISTORY = f"SELECT * EXCLUDE (id) FROM ({RATE_HISTORY})"
 
