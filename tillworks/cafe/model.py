@@ -39,7 +39,7 @@ def opening_reports(reports: DataFrame) -> DataFrame:
     order = ("report_date", "type", "longitude", "latitude")
     nulls_last = F.struct(*[part for name in order for part in (F.isnull(name), name)])
     return (
-        reports.where(F.col("cafe_name").isNotNull() & F.col("type").isin(*RESTAURANT_TYPES))
+        reports.where(F.col("cafe_name").isNotNull() & _has_valid_type())
         .groupBy("cafe_name")
         .agg(F.min(nulls_last).alias("first"))
         .select("cafe_name", *[f"first.{name}" for name in order])
@@ -104,32 +104,37 @@ def named(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def invalid_type_reports(reports: DataFrame) -> DataFrame:
     """Reports that can't open a restaurant for their type, with a ``reason``. They can still be sales."""
-    kind = F.col("type")
-    reason = F.when(kind.isNull(), "missing_type").otherwise("invalid_type")
-    return reports.where(kind.isNull() | ~kind.isin(*RESTAURANT_TYPES)).withColumn("reason", reason)
+    reason = F.when(F.isnull("type"), "missing_type").otherwise("invalid_type")
+    return reports.where(~_has_valid_type()).withColumn("reason", reason)
 
 
-def unusable_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The reports that lack a name, a restaurant or a date, with a ``reason``."""
-    return _with_reason(reports, restaurants).where("reason IS NOT NULL")
+def unusable_reports(reports: DataFrame, restaurants: DataFrame, surplus: Column | bool = False) -> DataFrame:
+    """The reports that lack a name, a restaurant or a date, or are ``surplus``, with a ``reason``.
 
-
-def rejected_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The unusable reports and each day's surplus ones, with a ``reason``. With the sales they number all reports."""
-    by_day = in_order(reports.withColumn("_lower", -F.col("avg_check")), ["cafe_name", "report_date"], ["_lower"])
-    judged = _with_reason(by_day.with_row_number("_place").rows, restaurants)
-    reason = F.coalesce("reason", F.when(F.col("_place") > 1, "surplus_report"))
-    return judged.select(*reports.columns, reason.alias("reason")).where("reason IS NOT NULL")
-
-
-def _with_reason(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
+    ``restaurants`` includes all that these reports open. A complete report of a valid type thus vouches for
+    itself, and only the few others are looked up.
+    """
+    complete = F.isnotnull("cafe_name") & F.isnotnull("report_date") & _has_valid_type()
     known = restaurants.select(F.col("name").alias("cafe_name"), F.lit(True).alias("_known"))
     reason = (
         F.when(F.isnull("cafe_name"), "missing_name")
         .when(F.isnull("_known"), UNKNOWN_RESTAURANT)
         .when(F.isnull("report_date"), "missing_date")
+        .when(F.lit(surplus), "surplus_report")
     )
-    return lookup(reports, known, ["cafe_name"], "left").withColumn("reason", reason).drop("_known")
+    doubtful = lookup(reports.where(~complete | surplus), known, ["cafe_name"], "left")
+    return doubtful.withColumn("reason", reason).where("reason IS NOT NULL").drop("_known")
+
+
+def rejected_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The unusable reports and all but the highest of each day. With the sales they number all reports."""
+    by_day = in_order(reports.withColumn("_lower", -F.col("avg_check")), ["cafe_name", "report_date"], ["_lower"])
+    numbered = by_day.with_row_number("_place").rows
+    return unusable_reports(numbered, restaurants, F.col("_place") > 1).select(*reports.columns, "reason")
+
+
+def _has_valid_type() -> Column:
+    return F.isnotnull("type") & F.col("type").isin(*RESTAURANT_TYPES)
 
 
 def _names_manager() -> Column:

@@ -38,9 +38,10 @@ def _profile(rows: DataFrame) -> DataFrame:
     values = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
         F.count("*").alias("_copies"), F.grouping_id().alias("_set")
     )
-    copies, all_columns = F.col("_copies"), 2 ** len(rows.columns) - 1
-    # Every grouping set covers all rows. This one is that of the last column.
-    n_rows = or_zero(F.sum(F.when(F.col("_set") == all_columns - 1, copies)))
+    copies = F.col("_copies")
+    # Any one grouping set counts all rows. Its id has a bit for each column that it leaves out.
+    set_of_last_column = 2 ** len(rows.columns) - 2
+    n_rows = or_zero(F.sum(F.when(F.col("_set") == set_of_last_column, copies)))
 
     def summary(field: StructField) -> Column:
         value = F.col(field.name)

@@ -69,17 +69,9 @@ def open_history(tx: Transaction) -> None:
     tx.replace_all({HISTORY: history.opening_rows(employees), "employees_without_history": unrated})
 
 
-def accept_settings(tx: Transaction, call_log: DataFrame) -> DataFrame:
-    """Journal new hires and rate settings, quarantine the incomplete ones and return the rest."""
-    calls = not_yet_applied(tx, "rate_settings", calls_to(call_log, "set_rate", *SETTING_ARGUMENTS))
-    judged = tx.append("rate_settings", rates.judge_settings(calls))
-    _reject(tx, "set_rate", judged.where("reason IS NOT NULL"))
-    return judged.where("reason IS NULL")
-
-
 def set_rates(tx: Transaction, call_log: DataFrame) -> DataFrame:
     """Upsert hires and rate settings into ``employees``, and return them with this run's ``action``."""
-    settings = accept_settings(tx, call_log)
+    settings = _accept_settings(tx, call_log)
     merged = rates.merge_settings(tx.read("employees"), settings)
     concurrently(
         tx.spark, lambda: tx.replace("employees", merged.drop("action")), lambda: _extend_history(tx, settings)
@@ -124,7 +116,8 @@ def replay_calls(tx: Transaction, call_log: DataFrame) -> None:
 def pay_salaries(tx: Transaction, start: date, end: date) -> None:
     """Add the pay owed for a period to ``payouts`` and mark those hours as paid, so they are paid once.
 
-    Hours that can't be priced, for want of an employee or a rate, stay owed.
+    Hours that can't be priced, for want of an employee or a rate, stay owed. As on the salary sheet,
+    overtime is counted within the hours owed now, not across payouts.
     """
     work_logs = tx.read("work_logs")
     owed = reports.salaries(work_logs, tx.read("employees"), start, end).where("salary IS NOT NULL")
@@ -134,6 +127,14 @@ def pay_salaries(tx: Transaction, start: date, end: date) -> None:
     tx.replace("work_logs", settled)
 
 
+def _accept_settings(tx: Transaction, call_log: DataFrame) -> DataFrame:
+    """Journal new hires and rate settings, quarantine the incomplete ones and return the rest."""
+    calls = not_yet_applied(tx, "rate_settings", calls_to(call_log, "set_rate", *SETTING_ARGUMENTS))
+    judged = tx.append("rate_settings", rates.judge_settings(calls))
+    _reject(tx, "set_rate", judged.where("reason IS NOT NULL"))
+    return judged.where("reason IS NULL")
+
+
 def _accept_closures(tx: Transaction, call_log: DataFrame) -> DataFrame:
     calls = not_yet_applied(tx, "project_closures", calls_to(call_log, "close_project", "project_id"))
     return tx.append("project_closures", projects.judge_closures(tx.read("projects"), calls))
