@@ -32,10 +32,19 @@ def test_tied_statuses_all_show_and_an_unknown_latest_one_hides_the_order(spark)
     orders = frame(spark, "delivery_orders", [(1,), (2,), (3,)])
     history = [(1, 1, at(0)), (1, 2, at(1)), (1, 3, at(1)), (2, 1, at(0)), (2, 9, at(1))]
     statuses = frame(spark, "order_statuses", history)
-    current = reports.current_statuses(reports.with_status_summary(orders, statuses), statuses)
+    current = reports.current_statuses(orders, statuses)
     assert rows_of(current, "order_id", "status_name") == [(1, "cooking"), (1, "paid")]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_flood_of_copies_of_one_status_is_listed_in_full_by_many_tasks(spark):
+    copy = ["1L AS order_id", "2 AS status_id", "TIMESTAMP_NTZ '2021-01-01' AS status_dt"]
+    flood = spark.range(400_000).selectExpr(*copy)
+    current = reports.current_statuses(frame(spark, "delivery_orders", [(1,)]), flood)
+    per_task = [count for _, count in current.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert sum(per_task) == 400_000 and max(per_task) < 400_000 / 3
+
+
 def test_birthdays_are_the_same_before_and_after_the_migration(spark, awkward_dir):
     text = load_table(spark, awkward_dir, "delivery_users").withColumn("city_id", F.lit(4))
     typed = text.withColumn("birth_date", strict_date(F.col("birth_date")))

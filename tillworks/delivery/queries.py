@@ -35,7 +35,7 @@ def order_info(spark: SparkSession, data_dir: str, user_id: str | None = None) -
     orders, statuses = only(tables.orders, user_id=user_id), tables.order_statuses
     if user_id is not None:
         statuses = statuses.join(orders, "order_id", "left_semi")
-    return reports.current_statuses(reports.with_status_summary(orders, statuses), statuses)
+    return reports.current_statuses(orders, statuses)
 
 
 def users_by_last_name(

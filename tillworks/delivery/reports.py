@@ -13,7 +13,8 @@ from tillworks.delivery.tables import PAID, STATUS_NAMES, birth_date, with_paid_
 from tillworks.functions.arithmetic import or_zero, quotient
 from tillworks.functions.dates import day_of, instant
 from tillworks.operators.ordering import in_order
-from tillworks.operators.spreading import lookup
+from tillworks.operators.ranking import top_per_group
+from tillworks.operators.spreading import count_up_to, lookup
 
 # The label of each dish category in the price comparison.
 CATEGORY_LABELS = {
@@ -84,17 +85,28 @@ def with_status_summary(orders: DataFrame, order_statuses: DataFrame) -> DataFra
     return orders.join(status_summaries(order_statuses), "order_id", "left")
 
 
-def current_statuses(summarised_orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
-    """Each order with every known status that it has at its latest status time.
+def current_statuses(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
+    """Each order with every known status that it has at its latest status time, repeats included."""
+    latest = top_per_group(_statuses_per_time(order_statuses), ["order_id"], [F.desc("status_dt")], 1)
+    return _one_row_per_status(orders.join(latest, "order_id"))
 
-    Joining on order and time spreads a long history over tasks, where a window would gather it in one.
-    """
-    names = F.create_map(*[F.lit(part) for entry in STATUS_NAMES.items() for part in entry])
-    named = order_statuses.where(F.col("status_id").isin(*STATUS_NAMES)).select(
-        "order_id", F.col("status_dt").alias("last_status_dt"), names[F.col("status_id")].alias("status_name")
-    )
-    current = summarised_orders.join(named, ["order_id", "last_status_dt"])
-    return current.select("user_id", "order_id", "order_dt", "final_cost", "status_name")
+
+def current_statuses_by_summary(summarised_orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
+    """The same for orders that are stored with their latest status time, which spares the search for it."""
+    orders = summarised_orders.withColumnRenamed("last_status_dt", "status_dt")
+    return _one_row_per_status(orders.join(_statuses_per_time(order_statuses), ["order_id", "status_dt"]))
+
+
+def _statuses_per_time(order_statuses: DataFrame) -> DataFrame:
+    """Per order and time, how often each known status was given. A flood of copies shrinks to one row."""
+    counts = [F.count_if(F.col("status_id") == code).alias(name) for code, name in STATUS_NAMES.items()]
+    return order_statuses.where("status_dt IS NOT NULL").groupBy("order_id", "status_dt").agg(*counts)
+
+
+def _one_row_per_status(counted: DataFrame) -> DataFrame:
+    order = ["user_id", "order_id", "order_dt", "final_cost"]
+    named = counted.unpivot(order, list(STATUS_NAMES.values()), "status_name", "copies")
+    return count_up_to(named, F.col("copies"), "copy").select(*order, "status_name")
 
 
 def unpaid_statuses_per_city(summarised_orders: DataFrame) -> DataFrame:

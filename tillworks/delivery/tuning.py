@@ -75,7 +75,7 @@ LAYOUTS = {
 
 # Reports that must be put differently to gain from their layout. The others gain as they are.
 REWRITES: dict[str, Callable[[DeliveryTables, ReportParameters], DataFrame]] = {
-    "order_info": lambda t, p: reports.current_statuses(t.orders, t.order_statuses),
+    "order_info": lambda t, p: reports.current_statuses_by_summary(t.orders, t.order_statuses),
     "unpaid_status_rows": lambda t, p: reports.unpaid_statuses_per_city(t.orders),
     "logs_after_day": lambda t, p: layouts.time_range(t.user_logs, "datetime", p.as_of + timedelta(1), None),
 }

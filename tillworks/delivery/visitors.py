@@ -57,7 +57,7 @@ def sessions(user_logs: DataFrame, idle_minutes: int = 30) -> DataFrame:
 def daily_funnel(user_logs: DataFrame) -> DataFrame:
     """Per day, the visitors who viewed a dish, then filled a cart, then checked out and then ordered.
 
-    The funnel is closed in from both ends, which takes two aggregations and no sort: a path exists if the
+    The funnel is closed in from both ends, so that no visit has to be sorted: a path exists if the
     first cart after the first view is no later than the last checkout before the last order.
     """
     visit, moment = ["visitor_uuid", "log_date"], F.col("datetime")
@@ -71,7 +71,8 @@ def daily_funnel(user_logs: DataFrame) -> DataFrame:
             F.min(time_of(VIEW)).alias("first_view"), F.max(time_of(ORDER)).alias("last_order")
         )
     )
-    after_view = lookup(events.where(F.col("event").isin(CART, CHECKOUT)), ends, visit).where("datetime >= first_view")
+    between = events.where(F.col("event").isin(CART, CHECKOUT)).distinct()
+    after_view = lookup(between, ends, visit).where("datetime >= first_view")
     middles = after_view.groupBy(*visit).agg(
         F.min(time_of(CART)).alias("cart"),
         F.max(time_of(CHECKOUT)).alias("checkout"),

@@ -42,7 +42,7 @@ def stream_rate_history(
             tx.replace(LIVE_HISTORY, in_parts(opening, part), PART)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        named = tx.append(_LIVE_SETTINGS, batch).select("employee_id").distinct()
+        named = tx.append(_LIVE_SETTINGS, batch.distinct()).select("employee_id").distinct()
         opening = tx.read("opening_rates").join(named, "employee_id", "left_semi")
         settings = stage(lookup(tx.read(_LIVE_SETTINGS), named, ["employee_id"], "left_semi").distinct())
         correct = stage(opening.unionByName(history.change_rows(opening, settings)))
