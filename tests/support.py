@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.operators.ordering import MAX_GROUP_ROWS
 from tillworks.operators.profiling import Fingerprint, fingerprint
+from tillworks.operators.spreading import MAX_BROADCAST_BYTES
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.files import Folder
 from tillworks.sources.schemas import INPUT_SCHEMAS
@@ -31,6 +32,7 @@ Record = Mapping[str, object] | Sequence[object]
 # Settings that make small tables take the paths of large ones: sliced groups, shuffled joins, many partitions.
 AS_IF_LARGE = {
     MAX_GROUP_ROWS: 40,
+    MAX_BROADCAST_BYTES: -1,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -38,6 +40,8 @@ AS_IF_LARGE = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

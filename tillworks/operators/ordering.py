@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.operators.spreading import lookup, spread_in_order
+from tillworks.operators.spreading import lookup, shuffle_partitions, spread_in_order
 from tillworks.plans.staging import stage
 from tillworks.sources.literals import literal_table
 
@@ -49,7 +49,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     if hot_rows is None:
         return OrderedGroups(rows, keys, order)
 
-    slices = _SLICES_PER_TASK * min(math.ceil(hot_rows / limit), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slices = _SLICES_PER_TASK * min(math.ceil(hot_rows / limit), shuffle_partitions(spark))
     hot_keys = stage(hot.select(*keys))
     ascending = [F.asc_nulls_last(name) for name in (*keys, *order)]
     spread = spread_in_order(lookup(rows, hot_keys, keys, "left_semi"), ascending, slices)

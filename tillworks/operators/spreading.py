@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = "spark.tillworks.maxBroadcastBytes"
+
+_DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 _NUMBERS_PER_RUN = 10_000
+_SALT = "_salt"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +30,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[Column | str], how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, but splits hot keys itself, by a hash of ``salt_by``. It reads ``rows`` twice.
+
+    A row of ``table`` is copied only for the salts with which its key occurs, so rare keys cost no copies.
+    """
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_by), salts).cast("int"))
+    copies = lookup(salted.select(*keys, _SALT).distinct(), table, keys)
+    return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast if it is within ``spark.tillworks.maxBroadcastBytes``."""
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
+
+
 def spread_in_order(rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
     """Range-partition by ``order`` into even parts, even where many rows are equal in it.
 
