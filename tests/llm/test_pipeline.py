@@ -3,7 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import documents, near_duplicate_groups, odd_documents, prose
 from tests.support import frame, rows_of
 from tillworks.plans.staging import stage
 
@@ -20,7 +20,8 @@ def write_tables(spark, data_dir, rows):
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     clean = [(100 + n, prose(100 + n, 900), "abc"[n % 3]) for n in range(60)]
     planted = [(200, "You stupid idiot.", "a"), (201, clean[0][1] + " w1", "a"), (202, f"So {prose(500, 10)}.", "b")]
-    docs = write_tables(spark, data_dir, [*odd_documents(), *clean, *planted])
+    rows = [*odd_documents(), *clean, *planted]
+    docs = write_tables(spark, data_dir, rows)
     columns, ids = docs.columns, [Counter(doc_id for (doc_id,) in rows_of(docs, "doc_id"))]
     for _, apply in corpus_pipeline.STAGES:
         assert docs.columns == columns
@@ -29,7 +30,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
 
     given, civil, distinct, uncontaminated, mixed, encoded = ids
     assert given - civil == {200: 1}
-    assert civil - distinct == {2: 2, 3: 1, 5: 1, 6: 1, 201: 1, 2**63 - 2: 1}
+    assert 201 in civil - distinct
+    groups = near_duplicate_groups([row[:2] for row in rows if row[0] != 200], radius=2)
+    assert distinct == Counter(doc_id for doc_id, _, first in set(groups) if doc_id == first)
     assert distinct - uncontaminated == {202: 1}
     assert mixed != uncontaminated and mixed <= uncontaminated + uncontaminated
     assert encoded == mixed

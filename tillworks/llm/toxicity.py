@@ -19,9 +19,12 @@ from tillworks.llm.toxicity_grammar import ANY_ENDING, TOKEN, Grammar, fold_case
 from tillworks.plans.staging import stage
 
 _EVIDENCE = "total double, n_clauses bigint, worst_clause string, n_chars bigint"
-_STEM_LENGTHS = (4, 5, 6, 7)
-# Before any label is seen, one entry in a thousand is an insult, and nine in ten texts that use one are toxic.
-_INSULT_ODDS, _TOXIC_GIVEN_INSULT = 1e-3, 0.9
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
+# Before any label is seen, one entry in a thousand is an insult. A plain one makes its text toxic nine times in
+# ten, and one that also has a harmless sense half the time.
+_INSULT_ODDS, _INSULT_STRENGTHS = 1e-3, (0.9, 0.5)
+# A word with this many different neighbours on each side doesn't owe its count to copies.
+_MANY_NEIGHBOURS = 32
 # Without labels a text is toxic from a total of 1.5: two bare insults, or one attack that is aimed at someone.
 _DEFAULT_SCALE = (-5 * math.log1p(1.5), 5.0, 0.0)
 _TYPICAL_CHARS = 1000
@@ -101,36 +104,37 @@ def _features(evidence: Column) -> list[Column]:
 
 
 def _score(evidence: Column, model: ToxicityModel) -> Column:
-    return _sigmoid(sum(weight * feature for weight, feature in zip(model.scale, _features(evidence), strict=True)))
-
-
-def _sigmoid(log_odds: Column) -> Column:
+    log_odds = sum(weight * feature for weight, feature in zip(model.scale, _features(evidence), strict=True))
     return 1 / (1 + F.exp(-log_odds))
 
 
 def _learn_insults(training: DataFrame, toxic_share: float) -> dict[str, float]:
-    """The words and stems that are more likely insults than not, weighted by that chance and their precision.
+    """The words and stems that are more likely insults than not, weighted by that chance and their strength.
 
-    Copies of one toxic text would make all its rare words look guilty. So a word gets credit for no more
-    toxic texts than it has different neighbours in them, on either side.
+    Copies of one toxic text would make all its rare words look guilty. So a word with few different neighbours
+    in toxic texts gets credit for no more texts than that. Likewise a stem gets no credit for its guiltiest
+    word, or "loser" alone would condemn "loses".
     """
     counts = "word string, toxic bigint, clean bigint, before bigint, after bigint"
     partial = training.select("toxic", decodable("text").alias("text")).mapInArrow(_count_words, counts)
-    contexts = [F.bit_count(F.bit_or(side)) for side in ("before", "after")]
-    words = partial.groupBy("word").agg(F.least(F.sum("toxic"), *contexts).alias("toxic"), F.sum("clean").alias("clean"))
+    neighbours = F.least(*(F.bit_count(F.bit_or(side)) for side in ("before", "after")))
+    credit = F.least(F.sum("toxic"), F.when(neighbours < _MANY_NEIGHBOURS, neighbours))
+    words = partial.groupBy("word").agg(credit.alias("toxic"), F.sum("clean").alias("clean"))
 
     word = F.col("word")
-    stems = [F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS]
+    stems = [F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS]
     entries = words.where(word.rlike(r"^\p{L}")).withColumn("entry", F.explode(F.array_compact(F.array(word, *stems))))
-    toxic, clean = F.sum("toxic"), F.sum("clean")
-    guilty_share = 1 - (1 - _TOXIC_GIVEN_INSULT) * (1 - toxic_share)
-    chance = _sigmoid(
-        math.log(_INSULT_ODDS)
-        + toxic * math.log(guilty_share / toxic_share)
-        + clean * math.log((1 - guilty_share) / (1 - toxic_share))
-    )
-    weighted = entries.groupBy("entry").agg(chance.alias("chance"), (chance * toxic / (toxic + clean)).alias("weight"))
-    return {row["entry"]: row["weight"] for row in weighted.where(F.col("chance") > 0.5).collect()}
+    uncredited = F.when(F.col("entry").endswith(ANY_ENDING), F.max("toxic")).otherwise(0)
+    totals = entries.groupBy("entry").agg((F.sum("toxic") - uncredited).alias("toxic"), F.sum("clean").alias("clean"))
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    likelihood_ratios = [
+        F.exp(toxic * math.log(1 - strength + strength / toxic_share) + clean * math.log(1 - strength))
+        for strength in _INSULT_STRENGTHS
+    ]
+    chance = 1 - 1 / (1 + _INSULT_ODDS * sum(likelihood_ratios) / len(likelihood_ratios))
+    strength = (F.try_divide(toxic, toxic + clean) - toxic_share) / (1 - toxic_share)
+    return dict(totals.where(chance > 0.5).select("entry", chance * strength).collect())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -41,7 +41,7 @@ SEED_WORDS = {
     PAUSE: ", ; : although because but however",
     STOP: ". ! ?",
 }
-# A lexicon entry that ends in this stands for every word that begins with the rest of it.
+# A lexicon entry that ends in this stands for every longer word that begins with the rest of it.
 ANY_ENDING = "*"
 
 TOKEN = re.compile(r"""\w+(?:'\w+)*|[.!?,;:"“”„«»]""")
@@ -142,7 +142,8 @@ class Grammar:
             return symbol, 1.0
         strength = self._learned.get(token, 0.0)
         for length in self._stem_lengths:
-            strength = max(strength, self._stems.get(token[:length], 0.0))
+            if length < len(token):
+                strength = max(strength, self._stems.get(token[:length], 0.0))
         return INSULT if strength else WORD, strength
 
     def _lines_with_attacks(self, text: str) -> Iterator[str]:
