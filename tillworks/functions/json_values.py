@@ -5,6 +5,9 @@ Left to itself ``from_json`` ignores text after the first value, rewrites number
 is first checked with ``is_object`` or ``is_array``, then passed through ``preserve_scalars``. After
 that ``members``, ``elements`` and ``fields`` take it apart into values whose first character tells
 their type: a brace, a bracket, a quote, or else the number or word as it was written.
+
+The parser's limits on keys and nesting can't be lifted, so a long document that it refuses gets a second
+reading in ``json_fallback``. Only those documents leave the JVM.
 """
 
 from __future__ import annotations
@@ -13,7 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from tillworks.functions import json_fallback
+
+_UNLIMITED = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
+# No shorter document can reach the parser's limit of 1,000 levels, let alone that on keys.
+_SHORTEST_OVER_LIMITS = 1900
 
 # Possessive quantifiers keep matching linear and off the stack, however long a document is.
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
@@ -28,39 +36,48 @@ def _is_one_value(document: Column) -> Column:
     return F.slice(values, 2, 2).eqNullSafe(F.array(marker))
 
 
+def _second_reading(document: Column) -> Column:
+    """A well-formed document that the parser refuses, rewritten so that it doesn't; null for any other."""
+    refused = F.when((F.octet_length(document) >= _SHORTEST_OVER_LIMITS) & ~_is_one_value(document), document)
+    return F.arrow_udf(json_fallback.within_limits, StringType())(F.make_valid_utf8(refused))
+
+
 def is_object(document: Column) -> Column:
     """Whether the whole text is a well-formed JSON object; false for null."""
-    return document.rlike(r"\A\s*\{") & _is_one_value(document)
+    return document.rlike(r"\A\s*\{") & (_is_one_value(document) | _second_reading(document).isNotNull())
 
 
 def is_array(document: Column) -> Column:
     """Whether the whole text is a well-formed JSON array; false for null."""
-    return document.rlike(r"\A\s*\[") & _is_one_value(document)
+    return document.rlike(r"\A\s*\[") & (_is_one_value(document) | _second_reading(document).isNotNull())
 
 
 def preserve_scalars(document: Column) -> Column:
     """Rewrite a well-formed document so that strings keep their opening quote and numbers their digits."""
     marked = F.regexp_replace(document, _NEXT_STRING_VALUE, r'$1\\"$2')
-    return F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"')
+    return F.coalesce(_second_reading(document), F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"'))
 
 
 def elements(value: Column) -> Column:
     """The values of an array, in order."""
-    return F.from_json(value, "array<string>")
+    return F.from_json(value, "array<string>", _UNLIMITED)
 
 
 def fields(value: Column, *names: str) -> Column:
     """A struct of the named members of an object; they are all null for any other value."""
     schema = StructType([StructField(name, StringType()) for name in names])
-    return F.from_json(F.when(value.startswith("{"), value), schema)
+    return F.from_json(F.when(value.startswith("{"), value), schema, _UNLIMITED)
 
 
 def members(value: Column) -> Column:
     """The (key, value) pairs of an object, null for any other value. Of a repeated key the last counts."""
-    pairs = F.map_entries(F.from_json(value, "map<string,string>"))
-    by_key = F.sort_array(
-        F.transform(pairs, lambda pair, at: F.struct(pair["key"].alias("key"), at, pair["value"].alias("value")))
-    )
+
+    def unboxed(pair: Column, at: Column) -> Column:
+        is_boxed, box = pair["value"].startswith(json_fallback.BOXED_MEMBER), elements(pair["value"])
+        key = F.when(is_boxed, box[1]).otherwise(pair["key"])
+        return F.struct(key.alias("key"), at, F.when(is_boxed, box[2]).otherwise(pair["value"]).alias("value"))
+
+    by_key = F.sort_array(F.transform(F.map_entries(F.from_json(value, "map<string,string>", _UNLIMITED)), unboxed))
 
     def last_of_each_key(ordered: Column) -> Column:
         last = F.filter(ordered, lambda pair, at: ~pair["key"].eqNullSafe(F.get(ordered, at + 1)["key"]))
