@@ -30,13 +30,14 @@ def test_calculations_equal_a_walk_through_each_group(spark, limit):
     for group in groups(records()):
         amounts = [row[2] for row in group]
         totals = itertools.accumulate(amount or 0 for amount in amounts)
-        extras = zip(itertools.count(1), totals, [None, *amounts], [*amounts[1:], None])
+        extras = zip(itertools.count(1), totals, [None, *amounts], [*amounts[1:], None], itertools.repeat(len(group)))
         expected += [(*row, *extra) for row, extra in zip(group, extras)]
     amount = F.col("amount")
     with settings(spark, {MAX_GROUP_ROWS: limit}):
         ordered = in_order(frame(spark, COLUMNS, records()), ["key"], ["at"])
     ordered = ordered.with_row_number("n").with_running_total("total", F.coalesce(amount, F.lit(0)))
-    assert rows_of(ordered.with_previous("before", amount).with_next("after", amount).rows) == in_any_order(expected)
+    ordered = ordered.with_previous("before", amount).with_next("after", amount).with_group_size("size")
+    assert rows_of(ordered.rows) == in_any_order(expected)
 
 
 @pytest.mark.usefixtures("as_if_large")

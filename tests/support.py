@@ -5,11 +5,13 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from functools import partial
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -145,6 +147,29 @@ def final_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def largest_shuffle_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task of an action reads from a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store, largest = context.statusTracker(), context._jsc.sc().statusStore(), 0
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        for number in range(tasks.size()):
+            largest = max(largest, tasks.apply(number).taskMetrics().get().shuffleReadMetrics().recordsRead())
+    return largest
+
+
+def rows_written(warehouse: Warehouse) -> int:
+    """How many rows the latest version wrote, over all tables."""
+    files = Path(urlparse(warehouse.root.location).path).glob(f"*/write=v{warehouse.version}-*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

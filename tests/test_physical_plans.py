@@ -65,3 +65,9 @@ def test_unused_columns_are_not_read(spark, entry_point, unread):
 )
 def test_top_rows_are_picked_before_the_shuffle(spark, entry_point):
     assert re.search("WindowGroupLimit .*Partial", plan_of(spark, entry_point))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_ordinary_orders_are_not_shuffled_again_once_they_have_their_status(spark):
+    plan = plan_of(spark, delivery.order_info).split("== Initial Plan ==")[0]
+    assert "REPARTITION" not in plan and len(re.findall(r"\bExchange|ReusedExchange", plan)) <= 3

@@ -6,10 +6,15 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.operators.spreading import lookup
+
+# The columns that amendments have beyond those of their table.
+REVISION, REMOVED = "revision", "is_removed"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same columns."""
@@ -51,6 +56,14 @@ def update_from(
     return update_where(joined, condition, assignments).select(target.columns)
 
 
+def amended(target: DataFrame, amendments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each amended key the row of its highest revision, or no row if that revision removes it."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(REVISION))
+    latest = amendments.withColumn(REVISION, F.row_number().over(newest_first)).where(F.col(REVISION) == 1)
+    untouched = lookup(target, amendments.select(*keys), keys, "left_anti")
+    return untouched.unionByName(latest.where(~F.col(REMOVED)).drop(REVISION, REMOVED), allowMissingColumns=True)
+
+
 def retype_column(rows: DataFrame, column: str, convert: Callable[[Column], Column]) -> tuple[DataFrame, DataFrame]:
     """Convert a column. Returns the new table, and the old rows whose value ``convert`` turned into null."""
     old = F.col(column)

@@ -77,6 +77,16 @@ class OrderedGroups:
         """Number each group's rows 1, 2, ... as a bigint."""
         return self._with_total(name, F.row_number().over(self._window).cast("bigint"), F.count("*"))
 
+    def with_group_size(self, name: str) -> OrderedGroups:
+        """Give each row the number of rows in its group."""
+        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+        within_slice = F.count("*").over(self._window.rowsBetween(*whole))
+        if not self._is_sliced:
+            return self._holding(self._rows.withColumn(name, within_slice))
+        others = F.nullif(F.sum(_CARRY).over(self._over_slices.rowsBetween(*whole)) - F.col(_CARRY), F.lit(0))
+        size = within_slice + F.coalesce(_CARRY, F.lit(0))
+        return self._holding(self._carrying(F.count("*"), others).withColumn(name, size).drop(_CARRY))
+
     def with_running_total(self, name: str, amount: Column) -> OrderedGroups:
         """Add up a non-null ``amount`` over each row and those before it."""
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

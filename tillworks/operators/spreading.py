@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.plans.staging import stage
+
 MAX_BROADCAST_BYTES = "spark.tillworks.maxBroadcastBytes"
 
 _DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
@@ -43,11 +45,17 @@ def salted_lookup(
     return lookup(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def even_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup``, for rows that may even be exact copies: broadcast a small table, else salt by row number."""
+    if _is_small(table):
+        return lookup(rows, F.broadcast(table), keys, how)
+    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    return salted_lookup(numbered, table, keys, ["_row"], how).drop("_row")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a table, and mark it for broadcast if it is within ``spark.tillworks.maxBroadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= limit else table
+    return F.broadcast(table) if _is_small(table) else table
 
 
 def spread_in_order(rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
@@ -61,9 +69,15 @@ def spread_in_order(rows: DataFrame, order: Sequence[Column | str], partitions:
 
 
 def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeat each row with ``name`` running from 1 to ``last``. A long count is dealt out to many tasks."""
+    """Repeat each row with ``name`` running from 1 to ``last``. Only long counts are shuffled, to deal them out."""
+    short = rows.where(last.between(1, _NUMBERS_PER_RUN)).withColumn("_start", F.lit(1))
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(_NUMBERS_PER_RUN)))
-    runs = rows.where(last >= 1).withColumn("_start", starts).repartition(*rows.columns, "_start")
+    long = rows.where(last > _NUMBERS_PER_RUN).withColumn("_start", starts).repartition(*rows.columns, "_start")
     start = F.col("_start")
     numbers = F.explode(F.sequence(start, F.least(start + (_NUMBERS_PER_RUN - 1), last)))
-    return runs.withColumn(name, numbers).drop("_start")
+    return short.unionByName(long).withColumn(name, numbers).drop("_start")
+
+
+def _is_small(table: DataFrame) -> bool:
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit

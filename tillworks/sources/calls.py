@@ -27,7 +27,7 @@ def not_yet_applied(snapshot: Snapshot, journal: str, calls: DataFrame) -> DataF
     A journal is published together with the effects of its calls, which makes every job safe to rerun
     on a log that has grown since.
     """
-    if not snapshot.has_files(journal):
+    if not snapshot.has_files(journal) or "call_id" not in snapshot.tables[journal].schema.names:
         return calls
     # Ids mostly grow with time, so this bound lets the scan skip nearly all of a long journal.
     lowest = calls.agg(F.min("call_id")).first()[0]

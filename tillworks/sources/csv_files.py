@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 MALFORMED = "malformed_record"
 
+_RECORDS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": "true",
     "escape": '"',
@@ -27,7 +28,7 @@ _DIALECT = {
 def write_csv(rows: DataFrame, folder: str, *, quote_all: bool = False) -> None:
     """Write a new folder of CSV files. ``quote_all`` quotes nulls too, so they read back as empty text."""
     writer = rows.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.csv(folder, quoteAll=quote_all, lineSep="\n")
+    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(folder, quoteAll=quote_all, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, folder: str | list[str], schema: StructType, line_end: str = "\n") -> DataFrame:

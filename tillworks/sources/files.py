@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -77,3 +80,12 @@ class ScratchFolder(Folder):
     def remove(self) -> None:
         self._file_system.delete(self._made, True)
         self._file_system.cancelDeleteOnExit(self._made)
+
+
+def files_digest(*tables: DataFrame) -> int:
+    """A number that changes when a file behind these tables is added, removed or rewritten. No content is read."""
+    paths = {re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for table in tables for file in table.inputFiles()}
+    if not paths:
+        return 0
+    listing = tables[0].sparkSession.read.format("binaryFile").load(sorted(paths))
+    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
