@@ -92,3 +92,50 @@ def test_the_month_end_quarantines_calls_of_every_procedure(spark, data_dir, war
     assert rows_of(warehouse.read("salary_sheet")) == [("e", "Made Up", 16, 16 * 1050)]
     assert rows_of(warehouse.read("best_project_workers")) == [("p", 1, "Made Up", 16)]
     assert warehouse.version == 1
+
+
+def test_overtime_counts_across_payouts_and_other_months_are_not_rewritten(spark, data_dir, warehouse, warehouse_dir):
+    days = {date(2023, 9, 30): 8, date(2023, 10, 31): 156, None: 8}
+    add_file(data_dir, "work_logs", [("e", "p", day, hours, False, False) for day, hours in days.items()])
+    assert rows_of(jobs.pay_month_salary(spark, data_dir, warehouse_dir), "salary") == [(160_000,)]
+    add_file(data_dir, "call_log", [entry(30, 10)])
+    jobs.log_work(spark, data_dir, warehouse_dir)
+    before = set(warehouse.snapshot().locations("work_logs"))
+    assert rows_of(jobs.pay_month_salary(spark, data_dir, warehouse_dir), "salary") == [(12_500,), (160_000,)]
+    untouched = before & set(warehouse.snapshot().locations("work_logs"))
+    assert {folder.rpartition("=")[2] for folder in untouched} == {"2023-09", "undated"}
+    assert rows_of(warehouse.read("work_logs").where("NOT is_paid"), "work_hours") == [(8,), (8,)]
+
+
+def test_the_history_is_right_whichever_job_applies_the_settings(spark, data_dir, warehouse_dir):
+    settings = [call(2, "set_rate", employee_id="e", rate=1200), call(3, "set_rate", employee_id="hire", rate=700)]
+    add_file(data_dir, "call_log", settings)
+    jobs.upsert_employees(spark, data_dir, warehouse_dir)
+    assert rows_of(jobs.employee_rate_history(spark, data_dir, warehouse_dir).drop("id")) == [
+        ("e", 1, 1000, date(2020, 12, 26)),
+        ("e", 2, 1200, date(2023, 10, 2)),
+        ("hire", 1, 700, date(2023, 10, 3)),
+    ]
+
+
+def test_percentages_that_were_applied_unrecorded_cannot_be_captured(spark, data_dir, warehouse_dir):
+    add_file(data_dir, "call_log", [raise_by(1, 10)])
+    jobs.update_employees_rate(spark, data_dir, warehouse_dir)
+    with pytest.raises(RuntimeError, match="unrecorded"):
+        jobs.capture_rate_changes(spark, data_dir, warehouse_dir)
+
+
+def test_a_new_rate_counts_for_the_whole_day_on_which_it_is_set(spark, data_dir):
+    add_file(data_dir, "work_logs", [("e", "p", date(2023, 10, 2), 1, False, paid) for paid in (False, True, None)])
+    evening = call(2, "set_rate", employee_id="e", rate=2000) | {"called_at": datetime(2023, 10, 2, 23, 59)}
+    add_file(data_dir, "call_log", [evening, call(3, "set_rate", employee_id="e", rate=3000)])
+    assert rows_of(queries.salary_at_historical_rates(spark, data_dir)) == [("e", date(2023, 10, 1), 5, 6000, 15_000)]
+
+
+def test_a_project_overruns_on_the_first_day_past_its_estimate(spark, data_dir):
+    entries = [("e", date(2023, 10, 2), 16), ("stranger", date(2023, 10, 3), 1), (None, None, 50)]
+    add_file(data_dir, "work_logs", [(employee, "p", day, hours) for employee, day, hours in entries])
+    assert rows_of(queries.project_budget_burn(spark, data_dir)) == [
+        ("other", 5, 0, 0, 0, None),
+        ("p", 20, 71, 20_000, 2, date(2023, 10, 3)),
+    ]

@@ -60,7 +60,6 @@ def seed_rate_history(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def employee_rate_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Open the rate history if need be, apply the logged hires and rate settings, and return the history."""
     with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
-        steps.open_history(tx)
         steps.set_rates(tx, load_table(spark, data_dir, "call_log"))
     return tx.read(steps.HISTORY)
 
@@ -68,6 +67,8 @@ def employee_rate_history(spark: SparkSession, data_dir: str, warehouse_dir: str
 def capture_rate_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Open the rate history if need be, apply the logged percentage changes, and return the history."""
     with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
+        if tx.has("rate_changes") and not tx.has(steps.HISTORY):
+            raise RuntimeError("percentage changes were applied unrecorded; seed_rate_history starts from their result")
         steps.open_history(tx)
         steps.change_rates(tx, load_table(spark, data_dir, "call_log"))
     return tx.read(steps.HISTORY)
@@ -136,7 +137,6 @@ def payroll_month_end_run(
     def settle_rates(tx: Transaction) -> None:
         steps.change_rates(tx, call_log)
         steps.index_rates(tx, start, percent)
-        steps.open_history(tx)
         steps.set_rates(tx, call_log)
 
     def settle_hours(tx: Transaction) -> None:
@@ -165,7 +165,10 @@ def payroll_month_end_run(
 def _transaction(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, *opening_tables: str
 ) -> AbstractContextManager[Transaction]:
-    return Warehouse(spark, warehouse_dir).transaction(load_tables(spark, data_dir, *opening_tables))
+    seeds = load_tables(spark, data_dir, *opening_tables)
+    if "work_logs" in seeds:
+        seeds["work_logs"] = steps.by_month(seeds["work_logs"])
+    return Warehouse(spark, warehouse_dir).transaction(seeds)
 
 
 def _close_projects(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Snapshot:

@@ -31,14 +31,31 @@ def is_owed() -> Column:
 def salaries(work_logs: DataFrame, employees: DataFrame, start: date, end: date) -> DataFrame:
     """Each employee's pay for the hours owed from ``start`` to ``end`` inclusive, overtime included."""
     hours = F.col("worked_hours")
-    overtime = F.greatest(hours - REGULAR_HOURS, F.lit(0))
-    salary = (hours + overtime * F.lit(OVERTIME_FACTOR - 1)) * F.col("rate")
+    return _owed_hours(work_logs, employees, start, end).select("employee_id", "employee_name", hours, _salary(hours))
+
+
+def further_salaries(
+    work_logs: DataFrame, employees: DataFrame, earlier_payouts: DataFrame, start: date, end: date
+) -> DataFrame:
+    """Like ``salaries``, but the hours of the period's earlier payouts count toward the overtime threshold."""
+    hours, earlier = F.col("worked_hours"), or_zero("earlier_hours")
+    paid = earlier_payouts.groupBy("employee_id").agg(F.sum(hours).alias("earlier_hours"))
+    owed = _owed_hours(work_logs, employees, start, end).join(paid, "employee_id", "left")
+    return owed.select("employee_id", "employee_name", hours, _salary(hours, earlier))
+
+
+def _salary(hours: Column, earlier: Column | int = 0) -> Column:
+    """The pay for ``hours`` that come on top of ``earlier`` ones in the same period."""
+    overtime = F.greatest(hours + earlier, F.lit(REGULAR_HOURS)) - F.greatest(F.lit(earlier), F.lit(REGULAR_HOURS))
+    return ((hours + overtime * F.lit(OVERTIME_FACTOR - 1)) * F.col("rate")).cast("decimal(28,2)").alias("salary")
+
+
+def _owed_hours(work_logs: DataFrame, employees: DataFrame, start: date, end: date) -> DataFrame:
     return (
         work_logs.where(is_owed() & F.col("work_date").between(start, end))
         .groupBy("employee_id")
         .agg(F.sum("work_hours").alias("worked_hours"))
         .join(_staff(employees), "employee_id")
-        .select("employee_id", "employee_name", hours, salary.cast("decimal(28,2)").alias("salary"))
     )
 
 

@@ -7,23 +7,27 @@ journal first. The changed tables and ``rejected_calls`` are then derived from t
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import instant
-from tillworks.operators.mutations import update_from
+from tillworks.functions.dates import UNDATED, instant
+from tillworks.operators.spreading import even_lookup
 from tillworks.payroll import history, indexing, projects, rates, reports
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.calls import CALL_ORDER, calls_to, not_yet_applied
 from tillworks.sources.warehouse import Transaction
 
 HISTORY = "employee_rate_history"
+WORK_MONTH = "work_month"
 ENTRY_ARGUMENTS = ("employee_id", "project_id", "work_date", "work_hours")
 SETTING_ARGUMENTS = ("employee_id", "employee_name", "rate")
 
 _LOG_DEFAULTS = {"required_review": False, "is_paid": False}
+_PAYOUTS_SCHEMA = """
+    employee_id string, employee_name string, worked_hours bigint, salary decimal(28,2), period_start date,
+    period_end date"""
 
 
 def change_rates(tx: Transaction, call_log: DataFrame, min_rate: int = rates.MIN_RATE) -> None:
@@ -70,8 +74,11 @@ def open_history(tx: Transaction) -> None:
 
 
 def set_rates(tx: Transaction, call_log: DataFrame) -> DataFrame:
-    """Upsert hires and rate settings into ``employees``, and return them with this run's ``action``."""
-    settings = _accept_settings(tx, call_log)
+    """Upsert hires and rate settings into ``employees``, and return them with this run's ``action``.
+
+    The history is opened first, since the old rates and the days of hiring can't be recovered afterwards.
+    """
+    settings, _ = concurrently(tx.spark, lambda: _accept_settings(tx, call_log), lambda: open_history(tx))
     merged = rates.merge_settings(tx.read("employees"), settings)
     concurrently(
         tx.spark, lambda: tx.replace("employees", merged.drop("action")), lambda: _extend_history(tx, settings)
@@ -90,13 +97,13 @@ def log_work(tx: Transaction, call_log: DataFrame, closures: DataFrame | None =
     entries, _ = concurrently(
         tx.spark,
         lambda: tx.append("work_entries", projects.judge_entries(tx.read("projects"), calls, closures)),
-        lambda: tx.create("work_logs"),
+        lambda: tx.create("work_logs", partition_by=WORK_MONTH),
     )
     accepted = entries.where("outcome = 'accepted'").select(*ENTRY_ARGUMENTS, "required_review")
     refused = entries.where("outcome <> 'accepted'").withColumnRenamed("outcome", "reason")
     concurrently(
         tx.spark,
-        lambda: tx.append("work_logs", accepted, defaults=_LOG_DEFAULTS),
+        lambda: tx.append("work_logs", by_month(accepted), defaults=_LOG_DEFAULTS),
         lambda: _reject(tx, "log_work", refused),
     )
     return entries
@@ -116,15 +123,26 @@ def replay_calls(tx: Transaction, call_log: DataFrame) -> None:
 def pay_salaries(tx: Transaction, start: date, end: date) -> None:
     """Add the pay owed for a period to ``payouts`` and mark those hours as paid, so they are paid once.
 
-    Hours that can't be priced, for want of an employee or a rate, stay owed. As on the salary sheet,
-    overtime is counted within the hours owed now, not across payouts.
+    Hours that can't be priced, for want of an employee or a rate, stay owed. Overtime counts across all payouts
+    within the period. Only the period's months of the log are rewritten.
     """
-    work_logs = tx.read("work_logs")
-    owed = reports.salaries(work_logs, tx.read("employees"), start, end).where("salary IS NOT NULL")
-    paid = tx.append("payouts", owed.withColumns({"period_start": F.lit(start), "period_end": F.lit(end)}))
-    covered = reports.is_owed() & F.col("work_date").between(start, end)
-    settled = update_from(work_logs, paid.select("employee_id"), ["employee_id"], {"is_paid": F.lit(True)}, covered)
-    tx.replace("work_logs", settled)
+    tx.create("work_logs", partition_by=WORK_MONTH)
+    tx.create("payouts", _PAYOUTS_SCHEMA)
+    months = {(start + timedelta(days)).strftime("%Y-%m") for days in range((end - start).days + 1)}
+    work_logs = tx.read("work_logs").where(F.col(WORK_MONTH).isin(sorted(months)))
+    earlier = tx.read("payouts").where((F.col("period_start") >= start) & (F.col("period_end") <= end))
+    owed = reports.further_salaries(work_logs, tx.read("employees"), earlier, start, end).where("salary IS NOT NULL")
+    paid = tx.append("payouts", owed, defaults={"period_start": start, "period_end": end})
+
+    covered = (reports.is_owed() & F.col("work_date").between(start, end)).eqNullSafe(True)
+    payees = paid.select("employee_id", F.lit(True).alias("is_paid"))
+    settled = even_lookup(work_logs.where(covered).drop("is_paid"), payees, ["employee_id"], "left")
+    tx.replace_partitions("work_logs", work_logs.where(~covered).unionByName(settled.fillna(False, "is_paid")), months)
+
+
+def by_month(work_logs: DataFrame) -> DataFrame:
+    """Add the column by which the stored log is partitioned."""
+    return work_logs.withColumn(WORK_MONTH, F.coalesce(F.col("work_date").cast("string").substr(1, 7), F.lit(UNDATED)))
 
 
 def _accept_settings(tx: Transaction, call_log: DataFrame) -> DataFrame:
@@ -149,9 +167,9 @@ def _settle_closures(tx: Transaction, judged: DataFrame) -> None:
         lambda: tx.append("project_bonuses", earned),
         lambda: tx.replace("projects", projects.with_closures(before, closures)),
         lambda: _reject(tx, "close_project", refused),
-        lambda: tx.create("work_logs"),
+        lambda: tx.create("work_logs", partition_by=WORK_MONTH),
     )
-    tx.append("work_logs", bonuses, defaults=_LOG_DEFAULTS)
+    tx.append("work_logs", by_month(bonuses), defaults=_LOG_DEFAULTS)
 
 
 def _extend_history(tx: Transaction, settings: DataFrame, order: Sequence[str] = CALL_ORDER) -> None:
