@@ -4,8 +4,8 @@ from decimal import Decimal
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_matches_sql, contents, frame, rows_of, stopping_at_version
-from tillworks.cafe import jobs, loading, merging, sql
+from tests.support import add_file, assert_matches_sql, contents, frame, rows_of, rows_written, stopping_at_version
+from tillworks.cafe import jobs, loading, merging, queries, sql
 from tillworks.operators.constraints import ConstraintError
 from tillworks.sources.warehouse import Warehouse
 
@@ -45,18 +45,17 @@ def test_the_build_quarantines_with_reasons_and_can_be_queried_in_sql(spark, bui
     assert reasons("rejected_menus") == {"missing_document", "unknown_restaurant", "not_a_json_object"}
 
 
-def test_a_menu_too_long_for_one_row_is_still_counted_and_reported(
-    spark, data_dir, warehouse, warehouse_dir, monkeypatch
-):
-    menu = '{"Пицца": {"a": 5}}'
-    monkeypatch.setattr(loading, "MAX_MENU_BYTES", 100)
+def test_a_chain_with_huge_menus_is_stored_like_any_other(spark, data_dir, warehouse, warehouse_dir):
+    small = '{"Пицца": {"a": 5}}'
+    large = [f'{{"Пицца": {{"a": 5}}, "note": "{str(number):x<100000}"}}' for number in range(170)]
     add_file(data_dir, "raw_sales", [(None, name, "pizzeria") for name in ("chain", "single")])
-    add_file(data_dir, "raw_menu", [("chain", menu)] * 9 + [("single", menu)])
+    add_file(data_dir, "raw_menu", [("chain", menu) for menu in large] + [("single", small)])
     add_file(data_dir, "districts", [])
-    summary = jobs.cafe_warehouse_build(spark, data_dir, warehouse_dir)
-    assert rows_of(summary, "name", "n_menus") == [("chain", 9), ("single", 1)]
-    assert rows_of(warehouse.read("restaurants"), "name", "menu") == [("chain", None), ("single", [menu])]
-    assert rows_of(warehouse.read("largest_menu_category")) == [("chain", 9)]
+    chain, single = rows_of(jobs.cafe_warehouse_build(spark, data_dir, warehouse_dir), "name", "restaurant_uuid", "n_menus")
+    assert (chain[2], single[2]) == (170, 1)
+    stored = rows_of(warehouse.read(loading.MENUS), "restaurant_uuid", "menu")
+    assert stored == sorted([(chain[1], menu) for menu in large] + [(single[1], small)])
+    assert rows_of(warehouse.read("largest_menu_category")) == [("chain", 170)]
 
 
 def test_broken_keys_stop_the_publication(spark, warehouse):
@@ -90,8 +89,7 @@ def test_merged_batches_equal_a_full_load_despite_stops_and_repeats(spark, built
         merge(name)
 
     merged, full = contents(warehouse), contents(built)
-    assert all(merged[table] == full[table] for table in KEYED_TABLES if table != "restaurants")
-    assert rows_of(warehouse.read("restaurants").drop("menu")) == rows_of(built.read("restaurants").drop("menu"))
+    assert all(merged[table] == full[table] for table in KEYED_TABLES)
 
 
 def test_a_batch_after_a_full_load_keeps_keys_and_menus(spark, data_dir, tmp_path, warehouse, warehouse_dir):
@@ -100,6 +98,7 @@ def test_a_batch_after_a_full_load_keeps_keys_and_menus(spark, data_dir, tmp_pat
     add_file(data_dir, "raw_menu", [("cafe", menu)])
     add_file(data_dir, "districts", [])
     key = jobs.cafe_warehouse_build(spark, data_dir, warehouse_dir).first()["restaurant_uuid"]
+    jobs.attach_menus(spark, data_dir, warehouse_dir)
 
     add_file(tmp_path / "batch", "raw_sales", [(date(2020, 1, 1), "cafe", "pizzeria", Decimal(20))])
     summary = jobs.merge_report_batch(spark, str(tmp_path / "batch"), warehouse_dir, "late")
@@ -108,3 +107,56 @@ def test_a_batch_after_a_full_load_keeps_keys_and_menus(spark, data_dir, tmp_pat
 
     assert rows_of(jobs.refresh_cafe_reports(spark, data_dir, warehouse_dir)) == [("cafe", "pizzeria", 1, 15)]
     assert rows_of(warehouse.read("priciest_dish")) == [("cafe", "Пицца", "a", 5)]
+
+
+@pytest.fixture
+def merged_once(spark, data_dir, warehouse):
+    """A bar, then a batch that shows it to have opened as a pizzeria and adds a second one. Returns the batch."""
+    first = [(date(2021, 1, 1), "cafe", "bar", Decimal(10))]
+    add_file(data_dir, "raw_sales", first)
+    loading.load_reports(warehouse, frame(spark, "raw_sales", first))
+    later = [(date(2020, 1, 1), "cafe", "pizzeria", Decimal(20)), (date(2021, 1, 1), "cafe", None, Decimal(30))]
+    batch = frame(spark, "raw_sales", [*later, (date(2020, 1, 1), "new", "pizzeria", Decimal(90))])
+    merging.merge_batch(warehouse, "late", batch)
+    return batch
+
+
+@pytest.mark.usefixtures("merged_once")
+def test_attaching_menus_keeps_what_was_merged(spark, data_dir, warehouse_dir):
+    add_file(data_dir, "raw_menu", [("new", "{}")])
+    attached = jobs.attach_menus(spark, data_dir, warehouse_dir)
+    assert rows_of(attached) == [("cafe", "pizzeria", [], 0), ("new", "pizzeria", ["{}"], 1)]
+
+
+@pytest.mark.usefixtures("merged_once")
+def test_a_reopened_view_and_the_reports_see_a_merge_before_the_snapshot_does(spark, data_dir, warehouse_dir):
+    later_session = spark.newSession()
+    Warehouse(later_session, warehouse_dir).snapshot().create_views()
+    ranking = [("cafe", "pizzeria", 2, 25), ("new", "pizzeria", 1, 90)]
+    assert rows_of(later_session.table(loading.TOP_RESTAURANTS_VIEW)) == ranking
+    assert rows_of(queries.top_restaurants_by_avg_check(spark, data_dir, warehouse_dir=warehouse_dir)) == ranking
+    assert rows_of(later_session.table(loading.YEARLY_CHANGES), "year", "avg_check") == [(2021, 10)]
+    assert rows_of(jobs.refresh_yearly_changes(spark, warehouse_dir)) == [
+        ("cafe", 2020, True, None, 20, None, 1, 2),
+        ("cafe", 2021, False, 10, 30, 50, 1, 2),
+        ("new", 2020, True, None, 90, None, None, 1),
+    ]
+
+
+def test_a_batch_can_be_merged_again_after_a_rebuild(spark, merged_once, warehouse):
+    loading.load_reports(warehouse, frame(spark, "raw_sales", [(date(2022, 1, 1), "other", "bar")]))
+    merging.merge_batch(warehouse, "late", merged_once)
+    assert rows_of(warehouse.read("restaurants"), "name") == [("cafe",), ("new",), ("other",)]
+    assert rows_of(warehouse.read("sales"), "avg_check") == [(None,), (20,), (30,), (90,)]
+
+
+def test_a_small_batch_writes_little_into_a_large_warehouse(spark, warehouse):
+    def report(cafe, day, kind="bar"):
+        return date(2021, 1, day), f"cafe {cafe}", kind, Decimal(day), f"manager {cafe}", "1"
+
+    held = [report(-cafe, 2, None) for cafe in range(1, 500)]
+    reports = [report(cafe, day) for cafe in range(2000) for day in range(2, 7)]
+    loading.load_reports(warehouse, frame(spark, "raw_sales", reports + held))
+    merging.merge_batch(warehouse, "small", frame(spark, "raw_sales", [report(7, 1), report(8, 3), report(-9, 3)]))
+    assert rows_written(warehouse) < 20
+    assert (warehouse.read("sales").count(), warehouse.read("held_reports").count()) == (10_003, 498)

@@ -4,13 +4,21 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import frame, rows_of
-from tillworks.cafe import model
+from tests.support import final_plan, frame, rows_of
+from tillworks.cafe import loading, model
+from tillworks.plans.staging import stage
 from tillworks.sources.tables import load_table
 
 DAY_1, DAY_2, DAY_3 = (date(2020, 1, day) for day in (1, 2, 3))
 
 
+def loaded(warehouse, reports):
+    with warehouse.transaction() as tx:
+        loading.load_restaurants(tx, reports)
+        loading.load_sales(tx, reports)
+    return tx
+
+
 def test_the_first_valid_report_fixes_type_and_location(spark):
     reports = [
         (None, "moved", "bar", None, None, None, 1.0, 1.0),
@@ -22,7 +30,7 @@ def test_the_first_valid_report_fixes_type_and_location(spark):
         (DAY_1, "no restaurant", "canteen"),
     ]
     restaurants = model.restaurants_in(frame(spark, "raw_sales", reports)).drop("restaurant_uuid")
-    assert rows_of(restaurants) == [("lost", "bar", None, None, []), ("moved", "pizzeria", 4.0, 3.0, [])]
+    assert rows_of(restaurants) == [("lost", "bar", None, None), ("moved", "pizzeria", 4.0, 3.0)]
 
 
 def test_a_returning_manager_has_one_tenure_and_a_second_phone_makes_a_second_manager(spark):
@@ -33,12 +41,12 @@ def test_a_returning_manager_has_one_tenure_and_a_second_phone_makes_a_second_ma
     assert rows_of(tenures, "phone", "start_date", "end_date") == [("1", DAY_1, DAY_3), ("2", DAY_2, DAY_2)]
 
 
-def test_every_report_but_the_days_highest_is_quarantined_with_a_reason(spark):
+def test_every_report_but_the_days_highest_is_quarantined_with_a_reason(spark, warehouse):
     high, low = Decimal("9.00"), Decimal("1.00")
     records = [(DAY_1, "cafe", "bar", check) for check in (high, high, low, None)]
     records += [(None, "cafe", "bar", low), (DAY_1, None, "bar", low), (DAY_1, "other", "canteen", low)]
     reports = frame(spark, "raw_sales", records)
-    assert rows_of(model.rejected_reports(reports, model.restaurants_in(reports)), "reason", "avg_check") == [
+    assert rows_of(loaded(warehouse, reports).read("rejected_reports"), "reason", "avg_check") == [
         ("missing_date", low),
         ("missing_name", low),
         ("surplus_report", None),
@@ -49,11 +57,19 @@ def test_every_report_but_the_days_highest_is_quarantined_with_a_reason(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_sales_and_quarantine_account_for_every_report_even_with_a_hot_day(spark, awkward_dir):
+def test_sales_and_quarantine_account_for_every_report_even_with_a_hot_day(spark, awkward_dir, warehouse):
     copies = frame(spark, "raw_sales", [(DAY_1, "hot", "bar", Decimal("5.00"))] * 200 + [(None,)] * 100)
     reports = load_table(spark, awkward_dir, "raw_sales").unionByName(copies)
-    restaurants = model.restaurants_in(reports)
-    sales = rows_of(model.named(model.sales_in(reports), restaurants), "restaurant_name", "date", "avg_check")
+    stored, restaurants = loaded(warehouse, reports), model.restaurants_in(reports)
+    assert rows_of(stored.read("sales")) == rows_of(model.of_restaurants(model.sales_in(reports), restaurants))
+    sales = rows_of(model.named(stored.read("sales"), restaurants), "restaurant_name", "date", "avg_check")
     report = ("cafe_name", "report_date", "avg_check")
-    rejected = rows_of(model.rejected_reports(reports, restaurants), *report)
+    rejected = rows_of(stored.read("rejected_reports"), *report)
     assert Counter(sales + rejected) == Counter(rows_of(reports, *report))
+
+
+def test_sales_and_surplus_reports_come_from_one_scan_and_one_shuffle(spark, awkward_dir):
+    reports = load_table(spark, awkward_dir, "raw_sales")
+    doubtful = stage(model.doubtful_reports(reports, model.restaurants_in(reports)))
+    plan = final_plan(model.ranked_sales(reports, doubtful)).split("== Initial Plan ==")[0]
+    assert plan.count("raw_sales.parquet") == 1 and plan.count("Exchange") == 1

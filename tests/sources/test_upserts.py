@@ -1,50 +1,54 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
-from tillworks.sources.upserts import create_in_parts, delete_and_insert, upsert
+from tests.support import frame, rows_of, rows_written
+from tillworks.sources.upkeep import compact_table
+from tillworks.sources.upserts import put, remove, upsert
 
 COLUMNS = "key int, value int"
 
 
-def part():
-    return F.coalesce(F.col("key") % 100, F.lit(0))
-
-
 def merge(tx, *rows):
-    upsert(tx, "a", frame(tx.spark, COLUMNS, rows), ["key"], {"value": F.max("value")}, part())
+    return upsert(tx, "a", frame(tx.spark, COLUMNS, rows), ["key"], {"value": F.max("value")})
 
 
 @pytest.fixture
-def tx(warehouse):
-    """An open transaction on a table with the partitions 0, 1 and 11."""
-    with warehouse.transaction() as first:
-        create_in_parts(first, "a", COLUMNS)
-        merge(first, (None, 5), (1, 5), (101, 5), (11, 5))
-    with warehouse.transaction() as second:
-        yield second
-
-
-def rewritten(warehouse, tx):
-    return sorted(Path(folder).name for folder in set(warehouse.snapshot().locations("a")) - set(tx.locations("a")))
-
-
-def test_an_upsert_rewrites_only_the_partitions_that_hold_its_keys(warehouse, tx):
-    merge(tx, (None, 6), (1, 9), (1, 8), (101, 0), (111, 3), (2, 7))
-    assert rows_of(tx.read("a"), "key", "value") == [(None, 6), (1, 9), (2, 7), (11, 5), (101, 5), (111, 3)]
-    assert rewritten(warehouse, tx) == ["part=0", "part=1"]
-
-
-def test_a_partition_made_of_several_writes_is_replaced_as_a_whole(tx):
-    merge(tx, (111, 3))
-    merge(tx, (111, 4))
-    assert rows_of(tx.read("a").where("part = 11"), "key", "value") == [(11, 5), (111, 4)]
-
-
-def test_deleting_can_empty_a_partition(spark, warehouse, tx):
-    deleted, inserted = frame(spark, "key int", [(11,), (201,)]), frame(spark, COLUMNS, [(301, 1)])
-    delete_and_insert(tx, "a", deleted, inserted, part())
-    assert rows_of(tx.read("a"), "key") == [(None,), (1,), (101,), (301,)]
-    assert rewritten(warehouse, tx) == ["part=11"]
+def four_rows(warehouse):
+    with warehouse.transaction() as tx:
+        merge(tx, (None, 5), (1, 5), (101, 5), (11, 5))
+
+
+@pytest.mark.usefixtures("four_rows")
+def test_an_upsert_combines_old_and_new_rows_and_returns_them(warehouse):
+    with warehouse.transaction() as tx:
+        assert rows_of(merge(tx, (None, 6), (1, 9), (1, 8), (101, 0), (2, 7))) == [(None, 6), (1, 9), (2, 7), (101, 5)]
+    assert rows_of(warehouse.read("a")) == [(None, 6), (1, 9), (2, 7), (11, 5), (101, 5)]
+
+
+@pytest.mark.usefixtures("four_rows")
+def test_a_removed_key_can_come_back_and_compaction_changes_no_row(spark, warehouse, warehouse_dir):
+    with warehouse.transaction() as tx:
+        remove(tx, "a", frame(spark, "key int", [(11,), (None,), (201,)]))
+        put(tx, "a", frame(spark, COLUMNS, [(11, 1)]), ["key"])
+    assert rows_of(warehouse.read("a")) == [(1, 5), (11, 1), (101, 5)]
+    assert rows_of(compact_table(spark, warehouse_dir, "a")) == [(1, 5), (11, 1), (101, 5)]
+    assert list(warehouse.snapshot().tables) == ["a"]
+
+
+@pytest.mark.usefixtures("four_rows")
+def test_amendments_are_folded_in_once_they_outnumber_the_table(warehouse):
+    with warehouse.transaction() as tx:
+        merge(tx, (1, 6), (2, 6), (3, 6))
+        assert len(tx.tables) == 2
+        merge(tx, (1, 7), (2, 0))
+    assert list(warehouse.snapshot().tables) == ["a"]
+    assert rows_of(warehouse.read("a")) == [(None, 5), (1, 7), (2, 6), (3, 6), (11, 5), (101, 5)]
+
+
+def test_a_small_batch_writes_only_its_own_rows_into_a_large_table(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.replace("a", spark.range(2_400_000).selectExpr("int(id) AS key", "0 AS value"))
+    with warehouse.transaction() as tx:
+        merge(tx, *[(key, 1) for key in range(0, 2_400_000, 300_000)])
+    assert rows_written(warehouse) == 8
+    assert warehouse.read("a").agg(F.count("*"), F.sum("value")).first() == (2_400_000, 8)

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_matches_sql, rows_of, stopping_at_version
+from tests.support import add_file, assert_matches_sql, rows_of, rows_written, stopping_at_version
 from tillworks.delivery import log_store
 from tillworks.payroll.sql import WORK_ENTRY_OUTCOMES
 from tillworks.streaming import delivery, payroll, sql
@@ -51,7 +51,7 @@ def test_work_entries(run_roughly, data_dir, warehouse):
     assert_matches_sql(totals, data_dir, sql.PROJECT_ENTRY_TOTALS)
     entries = f"FROM ({WORK_ENTRY_OUTCOMES})"
     accepted = f"SELECT * EXCLUDE (call_id, outcome), false AS is_paid {entries} WHERE outcome = 'accepted'"
-    assert_matches_sql(warehouse.read("work_logs"), data_dir, accepted)
+    assert_matches_sql(warehouse.read("work_logs").drop("work_month"), data_dir, accepted)
     refused = f"SELECT call_id, outcome AS reason {entries} WHERE outcome <> 'accepted'"
     assert_matches_sql(warehouse.read("rejected_calls").select("call_id", "reason"), data_dir, refused)
 
@@ -110,3 +110,34 @@ def test_a_stream_without_its_checkpoint_refuses_to_start(spark, data_dir, wareh
         tx.marks["last_batch:user_logs"] = 7
     with pytest.raises(RuntimeError, match="is missing"):
         delivery.stream_user_logs_ingest(spark, data_dir, warehouse_dir)
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [
+        delivery.stream_order_status_upsert,
+        delivery.stream_unpaid_orders,
+        payroll.stream_rate_history,
+        payroll.stream_log_work,
+    ],
+)
+def test_a_small_batch_writes_little_and_leaves_no_stream_state(spark, data_dir, warehouse, warehouse_dir, stream):
+    def arrive(numbers, minutes):
+        at = NOON + timedelta(minutes=minutes)
+        add_file(data_dir, "order_statuses", [(n, 2, at) for n in numbers])
+        calls = [
+            {"call_id": 1000 * n + minutes + kind, "called_at": at, "proc_name": procedure}
+            | {"employee_id": str(n), "project_id": str(n), "rate": 600 + minutes, "work_hours": 1}
+            for n in numbers
+            for kind, procedure in enumerate(("set_rate", "log_work"))
+        ]
+        add_file(data_dir, "call_log", calls)
+        stream(spark, data_dir, warehouse_dir)
+
+    add_file(data_dir, "delivery_orders", [(n, NOON) for n in range(5000)])
+    for table in ("employees", "projects"):
+        add_file(data_dir, table, [])
+    arrive(range(5000), 60)
+    arrive(range(0, 5000, 625), 10)
+    assert 8 <= rows_written(warehouse) <= 5 * 8
+    assert warehouse.root.names("_streams/*/state") == []

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.cafe import loading, merging, model, reports
+from tillworks.cafe import loading, menus, merging, model, refreshing, reports
+from tillworks.cafe.tables import CafeTables
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.tables import load_table, load_tables
 from tillworks.sources.warehouse import Warehouse
@@ -29,11 +30,15 @@ def refresh_cafe_reports(spark: SparkSession, data_dir: str, warehouse_dir: str)
     """Bring the stored reports up to date with the batches merged since, and return the top restaurants."""
     districts = load_table(spark, data_dir, "districts")
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        tx.create("menu_documents", "cafe_name string, menu string, reason string")
         concurrently(
             spark, lambda: loading.store_restaurant_reports(tx, districts), lambda: loading.store_fact_reports(tx)
         )
-    return loading.publish_view(tx.read("sales"), tx.read("restaurants"))
+    return tx.read(loading.TOP_RESTAURANTS_VIEW)
+
+
+def refresh_yearly_changes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Refresh the yearly snapshot after merges, and show its rows and the ranking before and after them."""
+    return refreshing.refresh_and_compare(Warehouse(spark, warehouse_dir))
 
 
 def build_restaurants(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -41,7 +46,7 @@ def build_restaurants(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         restaurants = loading.load_restaurants(tx, load_table(spark, data_dir, "raw_sales"))
         loading.check_constraints(tx)
-    return restaurants.drop("menu")
+    return restaurants
 
 
 def build_managers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -79,10 +84,16 @@ def build_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def attach_menus(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the restaurants with the list of their menu documents, and quarantine unusable documents."""
+    """Give each stored restaurant the list of its menu documents, and quarantine unusable documents.
+
+    A warehouse without restaurants first gets them from the raw reports.
+    """
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        bare = loading.derive_restaurants(tx, load_table(spark, data_dir, "raw_sales"))
-        restaurants = loading.load_menus(tx, bare, load_table(spark, data_dir, "raw_menu"))
+        if not tx.has("restaurants"):
+            loading.load_restaurants(tx, load_table(spark, data_dir, "raw_sales"))
+        documents = loading.load_menus(tx, load_table(spark, data_dir, "raw_menu"))
+        restaurants = tx.replace("restaurants", menus.with_menus(tx.read("restaurants"), documents))
+        loading.check_constraints(tx)
     return restaurants.select("name", "restaurant_type", "menu", F.size("menu").alias("n_menus"))
 
 
@@ -90,8 +101,8 @@ def yearly_avg_check_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, excluded_year: int = reports.EXCLUDED_YEAR
 ) -> DataFrame:
     """Refresh the stored snapshot of yearly mean checks and their change from the year before."""
-    raw_sales = load_table(spark, data_dir, "raw_sales")
-    changes = reports.yearly_check_changes(model.sales_in(raw_sales), model.restaurants_in(raw_sales), excluded_year)
+    tables = CafeTables(spark, data_dir, warehouse_dir)
+    changes = reports.yearly_check_changes(tables.sales, tables.restaurants, excluded_year)
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        stored = tx.replace("yearly_avg_check_changes", changes)
+        stored = tx.replace(loading.YEARLY_CHANGES, changes)
     return stored.orderBy("restaurant_name", "year")

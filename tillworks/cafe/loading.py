@@ -6,7 +6,7 @@ report opened each restaurant, and which reports still wait for their cafe to sh
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.cafe import geography, menus, model, reports
@@ -18,14 +18,17 @@ from tillworks.operators.constraints import (
     require_none,
 )
 from tillworks.plans.concurrency import concurrently
-from tillworks.sources.upserts import PART, in_parts
+from tillworks.plans.staging import stage
 from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
 
 TENURES = "restaurant_manager_work_dates"
+# One row per restaurant and menu document, so that no restaurant's menus need fit in one row.
+MENUS = "menu_documents"
 TOP_RESTAURANTS_VIEW = "top_restaurants_by_avg_check"
+YEARLY_CHANGES = "yearly_avg_check_changes"
 
-# A full load lists a restaurant's documents in its own row up to this size. All stay in ``menu_documents``.
-MAX_MENU_BYTES = 16 * 2**20
+# The marks that list the batches merged since the last full load, and name the version that refreshed the reports.
+MERGED_BATCHES, REPORTS_VERSION = "report_batches", "reports_version"
 
 PRIMARY_KEYS = {
     "restaurants": ["restaurant_uuid"],
@@ -38,14 +41,10 @@ FOREIGN_KEYS = [
     (TENURES, "restaurant_uuid", "restaurants"),
     (TENURES, "manager_uuid", "managers"),
     ("sales", "restaurant_uuid", "restaurants"),
+    (MENUS, "restaurant_uuid", "restaurants"),
 ]
 
 
-def sales_part() -> Column:
-    """Sales are stored by year, so that merging a batch leaves the other years' files alone."""
-    return F.year("date")
-
-
 def check_constraints(tx: Transaction) -> None:
     """Raise ConstraintError unless the keys and the type list hold for every cafe table that is stored."""
     tables = {name: tx.read(name) for name in PRIMARY_KEYS if tx.has(name)}
@@ -59,34 +58,29 @@ def check_constraints(tx: Transaction) -> None:
     require_none(violations)
 
 
-def derive_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
-    """Store each cafe's opening report, quarantine invalid types, and return the restaurants without menus."""
+def load_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    """Store each cafe's opening report and the restaurant that it opens, and quarantine invalid types."""
     tx.replace_all(
         {
             "opening_reports": model.opening_reports(raw_sales),
             "invalid_type_reports": model.invalid_type_reports(raw_sales),
         }
     )
-    return model.restaurants_opened_by(tx.read("opening_reports"))
-
-
-def load_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
-    """Store the restaurants with empty menus."""
-    return tx.replace("restaurants", derive_restaurants(tx, raw_sales))
+    return tx.replace("restaurants", keeping_menu_lists(tx, model.restaurants_opened_by(tx.read("opening_reports"))))
 
 
-def load_menus(tx: Transaction, restaurants: DataFrame, raw_menu: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Store the restaurants with their menus attached, and quarantine the documents that can't be used."""
-    judged = tx.replace("menu_documents", menus.judge_documents(raw_menu, restaurants))
-    attached = {
-        "restaurants": menus.with_menus(restaurants, _usable_documents(tx), max_bytes),
-        "rejected_menus": judged.where("reason IS NOT NULL"),
-    }
-    return tx.replace_all(attached)["restaurants"]
+def keeping_menu_lists(snapshot: Snapshot, restaurants: DataFrame) -> DataFrame:
+    """New versions of restaurants with the lists of menus that the stored table has, if it has any."""
+    if snapshot.has("restaurants") and "menu" in snapshot.tables["restaurants"].schema.names:
+        return menus.with_menu_lists(restaurants, snapshot.read("restaurants"))
+    return restaurants
 
 
-def _usable_documents(snapshot: Snapshot) -> DataFrame:
-    return snapshot.read("menu_documents").where("reason IS NULL")
+def load_menus(tx: Transaction, raw_menu: DataFrame) -> DataFrame:
+    """Store every usable document under the key of its stored restaurant, and quarantine the others."""
+    rejected = tx.replace_with_sound(MENUS, menus.judge_documents(raw_menu, tx.read("restaurants")), "reason")
+    tx.replace("rejected_menus", rejected.drop("restaurant_uuid"))
+    return tx.read(MENUS)
 
 
 def load_managers(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
@@ -100,69 +94,86 @@ def load_tenures(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
 
 
 def load_sales(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
-    """Store the sales of the stored restaurants, and quarantine every other report."""
-    restaurants = tx.read("restaurants")
-    sales = model.of_restaurants(model.sales_in(raw_sales), restaurants)
-    concurrently(
-        tx.spark,
-        lambda: tx.replace("sales", in_parts(sales, sales_part()), PART),
-        lambda: tx.replace("rejected_reports", model.rejected_reports(raw_sales, restaurants)),
+    """Store the sales of the stored restaurants, and quarantine every other report.
+
+    Batches that were merged into the old sales are forgotten with them, and can be merged again.
+    """
+    tx.marks.pop(MERGED_BATCHES, None)
+    doubtful = stage(model.doubtful_reports(raw_sales, tx.read("restaurants")))
+    outranked = tx.replace_with_sound("sales", model.ranked_sales(raw_sales, doubtful), "surplus")
+    surplus = outranked.select("surplus.*", F.lit("surplus_report").alias("reason"))
+    tx.replace_all(
+        {
+            "rejected_reports": doubtful.where("reason IS NOT NULL").unionByName(surplus),
+            "held_reports": doubtful.where(F.col("reason") == model.UNKNOWN_RESTAURANT).drop("reason"),
+        }
     )
     return tx.read("sales")
 
 
 def load_in_full(warehouse: Warehouse, raw_sales: DataFrame, raw_menu: DataFrame, districts: DataFrame) -> None:
     """Rebuild all tables, quarantines and stored reports, check them, and publish them as one version."""
-    spark = warehouse.spark
+
+    def menus_and_their_reports() -> None:
+        load_menus(tx, raw_menu)
+        store_restaurant_reports(tx, districts)
+
     with warehouse.transaction() as tx:
-        concurrently(
-            spark,
-            lambda: load_menus(tx, derive_restaurants(tx, raw_sales), raw_menu, MAX_MENU_BYTES),
-            lambda: load_managers(tx, raw_sales),
-        )
-        concurrently(spark, lambda: _load_facts(tx, raw_sales), lambda: store_restaurant_reports(tx, districts))
-    publish_view(tx.read("sales"), tx.read("restaurants"))
+        # Lists of the old menus would contradict the new documents.
+        tx.tables.pop("restaurants", None)
+        _load_parents(tx, raw_sales)
+        concurrently(tx.spark, lambda: _load_facts(tx, raw_sales), menus_and_their_reports)
+        check_constraints(tx)
+
+
+def load_reports(warehouse: Warehouse, raw_sales: DataFrame) -> None:
+    """The part of ``load_in_full`` that needs only the daily reports."""
+    with warehouse.transaction() as tx:
+        _load_parents(tx, raw_sales)
+        _load_facts(tx, raw_sales)
+        check_constraints(tx)
+
+
+def _load_parents(tx: Transaction, raw_sales: DataFrame) -> None:
+    concurrently(tx.spark, lambda: load_restaurants(tx, raw_sales), lambda: load_managers(tx, raw_sales))
 
 
 def _load_facts(tx: Transaction, raw_sales: DataFrame) -> None:
     concurrently(tx.spark, lambda: load_sales(tx, raw_sales), lambda: load_tenures(tx, raw_sales))
-    held = tx.read("rejected_reports").where(F.col("reason") == model.UNKNOWN_RESTAURANT).drop("reason")
-    concurrently(
-        tx.spark,
-        lambda: check_constraints(tx),
-        lambda: tx.replace("held_reports", held),
-        lambda: store_fact_reports(tx),
-    )
+    store_fact_reports(tx)
 
 
 def store_restaurant_reports(tx: Transaction, districts: DataFrame) -> None:
-    """Refresh the stored reports that need only the restaurants and their menus."""
+    """Refresh the stored reports that need only the restaurants and, if any are stored, their menus."""
     restaurants = tx.read("restaurants")
-    documents = menus.of_restaurants(_usable_documents(tx), restaurants)
+
+    def menu_reports() -> None:
+        documents = menus.of_restaurants(tx.read(MENUS), restaurants)
+        concurrently(
+            tx.spark,
+            lambda: tx.replace("largest_menu_category", menus.largest_category(documents)),
+            lambda: tx.replace("priciest_dish", menus.priciest_dishes(documents)),
+        )
+
     concurrently(
         tx.spark,
-        lambda: tx.replace("largest_menu_category", menus.largest_category(documents)),
-        lambda: tx.replace("priciest_dish", menus.priciest_dishes(documents)),
         lambda: tx.replace("closest_pair", geography.closest_restaurants(restaurants)),
         lambda: tx.replace("district_extremes", geography.extreme_districts(districts, restaurants)),
+        *([menu_reports] if tx.has(MENUS) else []),
     )
 
 
 def store_fact_reports(tx: Transaction) -> None:
-    """Refresh the stored reports on sales and tenures."""
+    """Refresh the stored reports on sales and tenures, and offer the ranking by mean check as a view."""
     restaurants = tx.read("restaurants")
     tx.replace_all(
         {
-            "yearly_avg_check_changes": reports.yearly_check_changes(tx.read("sales"), restaurants),
+            YEARLY_CHANGES: reports.yearly_check_changes(tx.read("sales"), restaurants),
             "manager_turnover": reports.highest_turnover(tx.read(TENURES), restaurants),
         }
     )
-
-
-def publish_view(sales: DataFrame, restaurants: DataFrame, n: int = 3) -> DataFrame:
-    """Name the ranking by mean check as a view of this session, and return the view."""
-    reports.top_by_avg_check(sales, restaurants, n).createOrReplaceTempView(TOP_RESTAURANTS_VIEW)
-    return sales.sparkSession.table(TOP_RESTAURANTS_VIEW)
+    tx.views[TOP_RESTAURANTS_VIEW] = reports.top_by_avg_check_query()
+    tx.marks[REPORTS_VERSION] = tx.version + 1
 
 
 def restaurant_summary(snapshot: Snapshot) -> DataFrame:
@@ -179,11 +190,11 @@ def restaurant_summary(snapshot: Snapshot) -> DataFrame:
             F.sum("avg_check").alias("check_total"),
         )
     )
-    documents = _usable_documents(snapshot).groupBy(F.col("cafe_name").alias("name")).agg(F.count("*").alias("n_menus"))
+    documents = snapshot.read(MENUS).groupBy("restaurant_uuid").agg(F.count("*").alias("n_menus"))
     counts = ["n_menus", "n_managers", "n_sales"]
     return (
         snapshot.read("restaurants")
-        .join(documents, "name", "left")
+        .join(documents, "restaurant_uuid", "left")
         .join(managers, "restaurant_uuid", "left")
         .join(sales, "restaurant_uuid", "left")
         .select("name", "restaurant_uuid", "restaurant_type", *counts, "first_date", "last_date", "check_total")

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.cafe.model import UNKNOWN_RESTAURANT
+from tillworks.cafe.model import UNKNOWN_RESTAURANT, restaurant_key
 from tillworks.functions import json_values
 from tillworks.functions.arithmetic import MONEY
 from tillworks.operators.mutations import update_from
 from tillworks.operators.ranking import at_extremes, top_per_group
-from tillworks.operators.spreading import lookup
+from tillworks.operators.spreading import even_lookup
+from tillworks.plans.staging import stage
 
 # The restaurant type and the menu category that the pizza reports look at.
 PIZZERIA = "pizzeria"
@@ -24,20 +25,21 @@ _PRICE = r"[0-9]{1,10}(\.[0-9]{1,2})?"
 
 
 def judge_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Every raw document, with a ``reason`` if it can't be used."""
+    """Every raw document with its restaurant's key, and with a ``reason`` if it can't be used."""
     document = F.col("menu")
     reason = (
         F.when(document.isNull(), "missing_document")
         .when(F.isnull("restaurant_type"), UNKNOWN_RESTAURANT)
         .when(~json_values.is_object(document), "not_a_json_object")
     )
-    return of_restaurants(raw_menu, restaurants, "left").select("cafe_name", document, reason.alias("reason"))
+    typed = of_restaurants(raw_menu, restaurants, "left")
+    return typed.select(restaurant_key(), "cafe_name", document, reason.alias("reason"))
 
 
 def of_restaurants(documents: DataFrame, restaurants: DataFrame, how: str = "inner") -> DataFrame:
     """Documents in the form that the reports take: ``cafe_name``, ``menu`` and ``restaurant_type``."""
-    types = restaurants.select(F.col("name").alias("cafe_name"), "restaurant_type")
-    return lookup(documents.select("cafe_name", "menu"), types, ["cafe_name"], how)
+    types = stage(restaurants.select(F.col("name").alias("cafe_name"), "restaurant_type"))
+    return even_lookup(documents.select("cafe_name", "menu"), types, ["cafe_name"], how)
 
 
 def usable_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -45,29 +47,23 @@ def usable_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
     return of_restaurants(raw_menu.where(json_values.is_object(F.col("menu"))), restaurants)
 
 
-def with_menus(restaurants: DataFrame, documents: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Replace every restaurant's ``menu`` with the sorted list of its documents, repeats included.
+def with_menus(restaurants: DataFrame, documents: DataFrame) -> DataFrame:
+    """Give every restaurant as ``menu`` the sorted list of all its documents, repeats included.
 
-    A list is one value and must fit in one task. Given ``max_bytes``, a longer one is never gathered: its
-    ``menu`` is null, and readers turn to the documents themselves. Copies are counted first, so each
-    distinct text crosses a shuffle once.
+    A list is one value and must fit in one task, so the reports read the documents instead. Copies are counted
+    first, so each distinct text crosses a shuffle once.
     """
-    distinct = documents.groupBy(F.col("cafe_name").alias("name"), "menu").count()
-    if max_bytes is None:
-        lists = _listed(distinct)
-    else:
-        sizes = distinct.groupBy("name").agg(F.sum(F.octet_length("menu") * F.col("count")).alias("size"))
-        too_long = sizes.where(F.col("size") > max_bytes).select("name")
-        short = _listed(lookup(distinct, too_long, ["name"], "left_anti"))
-        lists = short.unionByName(too_long, allowMissingColumns=True)
-    cleared = restaurants.withColumn("menu", F.array().cast("array<string>"))
-    return update_from(cleared, lists, ["name"], {"menu": F.col("documents")})
-
-
-def _listed(distinct: DataFrame) -> DataFrame:
+    distinct = documents.groupBy("restaurant_uuid", "menu").count()
     counted = F.sort_array(F.collect_list(F.struct("menu", F.col("count").cast("int").alias("copies"))))
     texts = F.flatten(F.transform(counted, lambda document: F.array_repeat(document["menu"], document["copies"])))
-    return distinct.groupBy("name").agg(texts.alias("documents"))
+    return with_menu_lists(restaurants, distinct.groupBy("restaurant_uuid").agg(texts.alias("menu")))
+
+
+def with_menu_lists(restaurants: DataFrame, lists: DataFrame) -> DataFrame:
+    """Give every restaurant the ``menu`` that ``lists`` has for its key, or an empty one."""
+    cleared = restaurants.withColumn("menu", F.array().cast("array<string>"))
+    source = lists.select("restaurant_uuid", F.col("menu").alias("documents"))
+    return update_from(cleared, source, ["restaurant_uuid"], {"menu": F.col("documents")})
 
 
 def menu_entries(documents: DataFrame) -> DataFrame:

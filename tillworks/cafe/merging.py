@@ -6,53 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.cafe import model, reports
-from tillworks.cafe.loading import PRIMARY_KEYS, TENURES, sales_part
+from tillworks.cafe.loading import MERGED_BATCHES, PRIMARY_KEYS, TENURES, keeping_menu_lists
 from tillworks.functions.arithmetic import or_zero
-from tillworks.operators.mutations import update_from
 from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import stage
-from tillworks.sources.upserts import create_in_parts, upsert
+from tillworks.sources.upserts import put, remove, stored_rows, upsert
 from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
 
-_SALES_SCHEMA = "date date, restaurant_uuid string, avg_check decimal(12,2), n_reports bigint"
-
 
 def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame) -> None:
     """Upsert a batch of reports into the four keyed tables, unless ``batch_id`` is already merged.
 
-    Every table combines by minimum, maximum or sum, so batches may come in any order. Reports of a cafe that
-    has no valid type yet are held for a later batch, and those without a name or date are quarantined.
+    Every table combines by minimum, maximum or sum, so batches may come in any order, and only the keys that
+    the batch touches are written. Reports of a cafe that has no valid type yet are held for a later batch, and
+    those without a name or date are quarantined.
     """
-    with warehouse.transaction({"held_reports": raw_sales.limit(0)}) as tx:
-        merged = tx.marks.setdefault("report_batches", [])
+    with warehouse.transaction() as tx:
+        merged = tx.marks.setdefault(MERGED_BATCHES, [])
         if batch_id in merged:
             return
-        restaurants = _merge_restaurants(tx, raw_sales)
-        pending = raw_sales.unionByName(tx.read("held_reports"))
-        unusable = model.unusable_reports(pending, restaurants)
-        waits = F.col("reason") == model.UNKNOWN_RESTAURANT
+        openings = stage(_openings_after(tx, raw_sales))
+        restaurants, changed = model.restaurants_opened_by(openings), openings.where("is_changed").drop("is_changed")
+        pending = _with_released(tx, raw_sales, changed.select("cafe_name"))
         concurrently(
             tx.spark,
+            lambda: put(tx, "opening_reports", changed, ["cafe_name"]),
+            lambda: _merge_restaurants(tx, model.restaurants_opened_by(changed)),
             lambda: _merge_sales(tx, model.of_restaurants(model.sales_in(pending), restaurants)),
             lambda: _merge_managers(tx, raw_sales),
             lambda: _merge_tenures(tx, model.of_restaurants(model.tenures_in(pending), restaurants)),
-            lambda: tx.replace("held_reports", unusable.where(waits).drop("reason")),
-            lambda: tx.append("rejected_reports", unusable.where(~waits)),
+            lambda: _set_aside(tx, model.doubtful_reports(pending, restaurants), changed.select("cafe_name")),
         )
         merged.append(batch_id)
 
 
-def _with_stored(tx: Transaction, name: str, rows: DataFrame) -> DataFrame:
-    return rows.unionByName(tx.read(name), allowMissingColumns=True) if tx.has(name) else rows
+def _openings_after(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    """The opening report of each of the batch's cafes that is now a restaurant, and whether it ``is_changed``."""
+    if not tx.has_files("opening_reports"):
+        return model.opening_reports(raw_sales).withColumn("is_changed", F.lit(True))
+    known = stored_rows(tx, "opening_reports", raw_sales.select("cafe_name").distinct())
+    openings = model.opening_reports(raw_sales.select(known.columns).unionByName(known))
+    whole = F.struct(*known.columns)
+    compared = openings.join(known.select("cafe_name", whole.alias("old")), "cafe_name", "left")
+    return compared.withColumn("is_changed", ~whole.eqNullSafe(F.col("old"))).drop("old")
+
+
+def _with_released(tx: Transaction, raw_sales: DataFrame, opened: DataFrame) -> DataFrame:
+    return raw_sales.unionByName(stored_rows(tx, "held_reports", opened)) if tx.has("held_reports") else raw_sales
+
+
+def _set_aside(tx: Transaction, doubtful: DataFrame, opened: DataFrame) -> None:
+    doubtful, waits = stage(doubtful), F.col("reason") == model.UNKNOWN_RESTAURANT
+    remove(tx, "held_reports", opened)
+    tx.append("held_reports", doubtful.where(waits).drop("reason"))
+    tx.append("rejected_reports", doubtful.where(~waits))
 
 
-def _merge_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
-    openings = tx.replace("opening_reports", model.opening_reports(_with_stored(tx, "opening_reports", raw_sales)))
-    restaurants = model.restaurants_opened_by(openings)
-    if tx.has("restaurants"):
-        attached = tx.read("restaurants").select("name", F.col("menu").alias("attached"))
-        restaurants = update_from(restaurants, attached, ["name"], {"menu": F.col("attached")})
-    return tx.replace("restaurants", restaurants)
+def _merge_restaurants(tx: Transaction, changed: DataFrame) -> None:
+    put(tx, "restaurants", keeping_menu_lists(tx, changed), PRIMARY_KEYS["restaurants"])
 
 
 def _merge_managers(tx: Transaction, raw_sales: DataFrame) -> None:
@@ -63,14 +74,13 @@ def _merge_managers(tx: Transaction, raw_sales: DataFrame) -> None:
 
 
 def _merge_tenures(tx: Transaction, tenures: DataFrame) -> None:
-    spans = _with_stored(tx, TENURES, tenures).groupBy(*PRIMARY_KEYS[TENURES])
-    tx.replace(TENURES, spans.agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date")))
+    combine = {"start_date": F.min("start_date"), "end_date": F.max("end_date")}
+    upsert(tx, TENURES, stage(tenures), PRIMARY_KEYS[TENURES], combine)
 
 
 def _merge_sales(tx: Transaction, sales: DataFrame) -> None:
-    create_in_parts(tx, "sales", _SALES_SCHEMA)
     combine = {"avg_check": F.max("avg_check"), "n_reports": F.sum("n_reports")}
-    upsert(tx, "sales", stage(sales), PRIMARY_KEYS["sales"], combine, sales_part())
+    upsert(tx, "sales", stage(sales), PRIMARY_KEYS["sales"], combine)
 
 
 def yearly_summary(snapshot: Snapshot) -> DataFrame:

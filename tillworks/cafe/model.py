@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.geodesy import is_position
 from tillworks.functions.keys import surrogate_key
 from tillworks.operators.ordering import in_order
-from tillworks.operators.spreading import lookup
+from tillworks.operators.spreading import even_lookup
 
 # The valid restaurant types, in the order in which reports list them.
 RESTAURANT_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
@@ -47,7 +47,7 @@ def opening_reports(reports: DataFrame) -> DataFrame:
 
 
 def restaurants_opened_by(openings: DataFrame) -> DataFrame:
-    """The restaurants table, with empty menus. A location that is partly missing or out of range is null."""
+    """The restaurants table. A location that is partly missing or out of range is null."""
     longitude, latitude = F.col("longitude"), F.col("latitude")
     located = is_position(longitude, latitude)
     return openings.select(
@@ -56,7 +56,6 @@ def restaurants_opened_by(openings: DataFrame) -> DataFrame:
         F.col("type").alias("restaurant_type"),
         F.when(located, longitude).alias("longitude"),
         F.when(located, latitude).alias("latitude"),
-        F.array().cast("array<string>").alias("menu"),
     )
 
 
@@ -108,29 +107,36 @@ def invalid_type_reports(reports: DataFrame) -> DataFrame:
     return reports.where(~_has_valid_type()).withColumn("reason", reason)
 
 
-def unusable_reports(reports: DataFrame, restaurants: DataFrame, surplus: Column | bool = False) -> DataFrame:
-    """The reports that lack a name, a restaurant or a date, or are ``surplus``, with a ``reason``.
+def doubtful_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The reports that lack a name, a date or a valid type, with a ``reason`` unless they can still be sales.
 
-    ``restaurants`` includes all that these reports open. A complete report of a valid type thus vouches for
-    itself, and only the few others are looked up.
+    ``restaurants`` includes all that these reports open. Every other report thus vouches for itself, and only
+    these few are looked up.
     """
-    complete = F.isnotnull("cafe_name") & F.isnotnull("report_date") & _has_valid_type()
     known = restaurants.select(F.col("name").alias("cafe_name"), F.lit(True).alias("_known"))
     reason = (
         F.when(F.isnull("cafe_name"), "missing_name")
         .when(F.isnull("_known"), UNKNOWN_RESTAURANT)
         .when(F.isnull("report_date"), "missing_date")
-        .when(F.lit(surplus), "surplus_report")
     )
-    doubtful = lookup(reports.where(~complete | surplus), known, ["cafe_name"], "left")
-    return doubtful.withColumn("reason", reason).where("reason IS NOT NULL").drop("_known")
+    doubtful = even_lookup(reports.where(~_is_complete()), known, ["cafe_name"], "left")
+    return doubtful.withColumn("reason", reason).drop("_known")
 
 
-def rejected_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The unusable reports and all but the highest of each day. With the sales they number all reports."""
-    by_day = in_order(reports.withColumn("_lower", -F.col("avg_check")), ["cafe_name", "report_date"], ["_lower"])
-    numbered = by_day.with_row_number("_place").rows
-    return unusable_reports(numbered, restaurants, F.col("_place") > 1).select(*reports.columns, "reason")
+def ranked_sales(reports: DataFrame, doubtful: DataFrame) -> DataFrame:
+    """Every usable report in the columns of ``sales_in``, from one shuffle by cafe and day.
+
+    A day's highest check is its sale. Each other row has its whole report in the struct ``surplus``.
+    """
+    usable = reports.where(_is_complete()).unionByName(doubtful.where("reason IS NULL").drop("reason"))
+    by_day = in_order(usable.withColumn("_lower", -F.col("avg_check")), ["cafe_name", "report_date"], ["_lower"])
+    ranked = by_day.with_row_number("_place").with_group_size("n_reports").rows
+    surplus = F.when(F.col("_place") > 1, F.struct(*reports.columns)).alias("surplus")
+    return ranked.select(F.col("report_date").alias("date"), restaurant_key(), "avg_check", "n_reports", surplus)
+
+
+def _is_complete() -> Column:
+    return F.isnotnull("cafe_name") & F.isnotnull("report_date") & _has_valid_type()
 
 
 def _has_valid_type() -> Column:

@@ -1,4 +1,7 @@
-"""Entry points that answer cafe questions straight from the raw tables, without publishing anything."""
+"""Entry points that answer cafe questions without publishing anything.
+
+They read the raw tables. Given a ``warehouse_dir``, they read its tables instead wherever it has them.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.cafe import geography, loading, menus, model, reports
+from tillworks.cafe import geography, loading, menus, reports
+from tillworks.cafe.tables import CafeTables
 from tillworks.sources.tables import load_table
 
 
-def top_restaurants_by_avg_check(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def top_restaurants_by_avg_check(
+    spark: SparkSession, data_dir: str, n: int = 3, warehouse_dir: str | None = None
+) -> DataFrame:
     """The restaurants of each type with the highest mean check, also offered as a view of this name."""
-    raw_sales = load_table(spark, data_dir, "raw_sales")
-    return loading.publish_view(model.sales_in(raw_sales), model.restaurants_in(raw_sales), n)
+    tables = CafeTables(spark, data_dir, warehouse_dir)
+    ranking = reports.top_by_avg_check(tables.sales, tables.restaurants, n)
+    ranking.createOrReplaceTempView(loading.TOP_RESTAURANTS_VIEW)
+    return ranking
 
 
-def manager_turnover(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+def manager_turnover(spark: SparkSession, data_dir: str, n: int = 3, warehouse_dir: str | None = None) -> DataFrame:
     """The restaurants that have had the most managers."""
-    raw_sales = load_table(spark, data_dir, "raw_sales")
-    return reports.highest_turnover(model.tenures_in(raw_sales), model.restaurants_in(raw_sales), n)
+    tables = CafeTables(spark, data_dir, warehouse_dir)
+    return reports.highest_turnover(tables.tenures, tables.restaurants, n)
 
 
 def manager_stints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,70 +36,72 @@ def manager_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_check_trend_forecast(
-    spark: SparkSession, data_dir: str, forecast_date: date = date(2024, 12, 31)
+    spark: SparkSession, data_dir: str, forecast_date: date = date(2024, 12, 31), warehouse_dir: str | None = None
 ) -> DataFrame:
     """How fast each restaurant's check is changing, and where a straight trend puts it on a given day."""
-    raw_sales = load_table(spark, data_dir, "raw_sales")
-    return reports.check_trends(model.sales_in(raw_sales), model.restaurants_in(raw_sales), forecast_date)
+    tables = CafeTables(spark, data_dir, warehouse_dir)
+    return reports.check_trends(tables.sales, tables.restaurants, forecast_date)
 
 
-def flatten_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_menu(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The JSON menus as rows of restaurant, category, dish and price."""
-    return menus.menu_entries(_documents(spark, data_dir))
+    return menus.menu_entries(CafeTables(spark, data_dir, warehouse_dir).documents)
 
 
 def largest_menu_category(
-    spark: SparkSession, data_dir: str, restaurant_type: str = menus.PIZZERIA, category: str = menus.PIZZA
+    spark: SparkSession,
+    data_dir: str,
+    restaurant_type: str = menus.PIZZERIA,
+    category: str = menus.PIZZA,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The pizzerias with the most pizzas on the menu, ties included."""
-    return menus.largest_category(_documents(spark, data_dir), restaurant_type, category)
+    return menus.largest_category(CafeTables(spark, data_dir, warehouse_dir).documents, restaurant_type, category)
 
 
 def priciest_dish(
-    spark: SparkSession, data_dir: str, restaurant_type: str = menus.PIZZERIA, category: str = menus.PIZZA
+    spark: SparkSession,
+    data_dir: str,
+    restaurant_type: str = menus.PIZZERIA,
+    category: str = menus.PIZZA,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The dearest pizza of every pizzeria."""
-    return menus.priciest_dishes(_documents(spark, data_dir), restaurant_type, category)
+    return menus.priciest_dishes(CafeTables(spark, data_dir, warehouse_dir).documents, restaurant_type, category)
 
 
-def closest_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_pair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The two restaurants of one type that stand closest together."""
-    return geography.closest_restaurants(_restaurants(spark, data_dir))
+    return geography.closest_restaurants(CafeTables(spark, data_dir, warehouse_dir).restaurants)
 
 
-def nearest_competitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_competitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """For every restaurant, the nearest other one of its type."""
-    return geography.nearest_competitors(_restaurants(spark, data_dir))
+    return geography.nearest_competitors(CafeTables(spark, data_dir, warehouse_dir).restaurants)
 
 
-def restaurant_clusters(spark: SparkSession, data_dir: str, metres: float = 150.0) -> DataFrame:
+def restaurant_clusters(
+    spark: SparkSession, data_dir: str, metres: float = 150.0, warehouse_dir: str | None = None
+) -> DataFrame:
     """Streets and food courts: restaurants that a chain of short walks connects."""
-    return geography.clusters(_restaurants(spark, data_dir), metres)
+    return geography.clusters(CafeTables(spark, data_dir, warehouse_dir).restaurants, metres)
 
 
-def district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_counts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The number of restaurants inside each district."""
-    return geography.restaurants_per_district(load_table(spark, data_dir, "districts"), _restaurants(spark, data_dir))
+    tables = CafeTables(spark, data_dir, warehouse_dir)
+    return geography.restaurants_per_district(tables.districts, tables.restaurants)
 
 
-def district_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_extremes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The districts with the most and with the fewest restaurants."""
-    return geography.extreme_districts(load_table(spark, data_dir, "districts"), _restaurants(spark, data_dir))
+    tables = CafeTables(spark, data_dir, warehouse_dir)
+    return geography.extreme_districts(tables.districts, tables.restaurants)
 
 
 def district_yearly_checks(
-    spark: SparkSession, data_dir: str, excluded_year: int = reports.EXCLUDED_YEAR
+    spark: SparkSession, data_dir: str, excluded_year: int = reports.EXCLUDED_YEAR, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The yearly mean check of the restaurants inside each district."""
-    raw_sales = load_table(spark, data_dir, "raw_sales")
-    restaurants, sales = model.restaurants_in(raw_sales), model.sales_in(raw_sales)
-    districts = load_table(spark, data_dir, "districts")
-    return geography.yearly_checks_per_district(districts, restaurants, sales, excluded_year)
-
-
-def _restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.restaurants_in(load_table(spark, data_dir, "raw_sales"))
-
-
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return menus.usable_documents(load_table(spark, data_dir, "raw_menu"), _restaurants(spark, data_dir))
+    tables = CafeTables(spark, data_dir, warehouse_dir)
+    return geography.yearly_checks_per_district(tables.districts, tables.restaurants, tables.sales, excluded_year)

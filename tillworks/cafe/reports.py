@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillworks.cafe.model import RESTAURANT_TYPES, named
 from tillworks.functions.arithmetic import percentage, ratio
-from tillworks.operators.ranking import top_per_group
 
 # The year that the yearly comparisons leave out.
 EXCLUDED_YEAR = 2023
@@ -17,18 +16,27 @@ EXCLUDED_YEAR = 2023
 
 def top_by_avg_check(sales: DataFrame, restaurants: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` restaurants of each type with the highest unrounded mean check. No mean at all ranks first."""
-    total, count = F.sum("avg_check"), F.count("avg_check")
+    return sales.sparkSession.sql(top_by_avg_check_query(n), sales=sales, restaurants=restaurants)
+
+
+def top_by_avg_check_query(n: int = 3) -> str:
+    """That ranking as SQL over ``{sales}`` and ``{restaurants}``, which a warehouse can keep as a view."""
     # These operand types make Spark divide to 17 places, which tells any two different means apart.
-    exact_mean = F.try_divide(total.cast("decimal(20,2)"), count.cast("decimal(14,0)"))
-    means = sales.groupBy("restaurant_uuid").agg(exact_mean.alias("mean"), ratio(total, count).alias("avg_check"))
-    order = [F.desc_nulls_first("mean"), "restaurant_name"]
-    return (
-        top_per_group(named(means, restaurants), ["restaurant_type"], order, n)
-        .select("restaurant_name", "restaurant_type", "place", "avg_check")
-        .orderBy(F.array_position(F.lit(list(RESTAURANT_TYPES)), F.col("restaurant_type")), "place")
-        # This cuts nothing. It tells Spark how few rows there are, which spares the sort a shuffle.
-        .limit(n * len(RESTAURANT_TYPES))
-    )
+    # The limit cuts nothing. It tells Spark how few rows there are, which spares the sort a shuffle.
+    return f"""
+        WITH means AS (
+            SELECT restaurant_uuid,
+                   try_divide(CAST(sum(avg_check) AS decimal(20,2)), CAST(count(avg_check) AS decimal(14,0))) AS mean
+            FROM {{sales}} GROUP BY restaurant_uuid
+        ), ranked AS (
+            SELECT name AS restaurant_name, restaurant_type,
+                   row_number() OVER (PARTITION BY restaurant_type ORDER BY mean DESC NULLS FIRST, name) AS place,
+                   CAST(mean AS decimal(12,2)) AS avg_check
+            FROM means JOIN {{restaurants}} USING (restaurant_uuid)
+        )
+        SELECT * FROM ranked WHERE place <= {n:d}
+        ORDER BY array_position(array{RESTAURANT_TYPES}, restaurant_type), place
+        LIMIT {n * len(RESTAURANT_TYPES):d}"""
 
 
 def yearly_totals(sales: DataFrame, excluded_year: int | None = None) -> DataFrame:

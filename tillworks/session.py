@@ -12,10 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Stream state never expires, because no late row may be dropped, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Sketches are kept per day or statement; past 128 keys a task would sort all its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A job with many steps compiles more than the 100 classes that Spark keeps by default.

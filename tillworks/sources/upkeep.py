@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources.literals import literal_table
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import AMENDMENTS, Warehouse
 
 
 def list_tables(spark: SparkSession, warehouse_dir: str, version: int | None = None) -> DataFrame:
@@ -19,16 +19,17 @@ def list_tables(spark: SparkSession, warehouse_dir: str, version: int | None = N
 
 
 def read_table(spark: SparkSession, warehouse_dir: str, table: str, version: int | None = None) -> DataFrame:
-    """One stored table, at the latest or an earlier version."""
+    """One stored table or view, at the latest or an earlier version."""
     return Warehouse(spark, warehouse_dir).snapshot(version).read(table)
 
 
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    """Rewrite a table that many small appends have built up into files of a good size."""
+    """Rewrite a table that many small appends or amendments have built up into files of a good size."""
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         rows, partition_by = tx.read(table), tx.tables[table].partition_by
         balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
-        return tx.replace(table, balanced, partition_by) if len(tx.tables[table].writes) > 1 else rows
+        is_scattered = len(tx.tables[table].writes) > 1 or tx.has(table + AMENDMENTS)
+        return tx.replace(table, balanced, partition_by) if is_scattered else rows
 
 
 def list_unused_folders(spark: SparkSession, warehouse_dir: str, versions_to_keep: int = 1) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Merging a batch into a stored table. New keys are appended; only partitions whose rows change are rewritten.
+"""Changing some keys of a stored table at a cost that follows the batch.
 
-A ``part`` expression gives each row's partition as an integer. It must follow from the table's key, never
-be null and have a bounded number of values, as a year or a bucket number has.
+New versions of rows are appended to a side table of amendments, which readers lay over the table. Only when
+the amendments have grown as large as the table are they folded in. So each row written pays for at most two
+rows rewritten, however small the batches are and wherever their keys fall.
 """
 
 from __future__ import annotations
@@ -10,56 +11,60 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tillworks.operators.mutations import REMOVED, REVISION
 from tillworks.operators.spreading import lookup
-from tillworks.sources.warehouse import Transaction
+from tillworks.sources.layouts import clustered
+from tillworks.sources.warehouse import AMENDMENTS, Snapshot, Transaction
 
-PART = "part"
 
-
-def create_in_parts(tx: Transaction, name: str, ddl: str) -> None:
-    """Create an empty partitioned table with these columns if it is absent."""
-    tx.create(name, f"{ddl}, {PART} int", PART)
-
-
-def bucket(tx: Transaction, name: str, number: Column) -> Column:
-    """Map a number to one of a table's buckets: as many as there were shuffle partitions at its creation."""
-    buckets = tx.marks.setdefault(f"buckets:{name}", int(tx.spark.conf.get("spark.sql.shuffle.partitions")))
-    return F.pmod(number, F.lit(buckets)).cast("int")
-
-
-def in_parts(rows: DataFrame, part: Column) -> DataFrame:
-    """Add the partition column and gather each partition's rows. A large one is shared by several tasks."""
-    return rows.withColumn(PART, part).hint("rebalance", PART)
-
-
-def delete_and_insert(tx: Transaction, name: str, deleted: DataFrame, inserted: DataFrame, part: Column) -> None:
-    """Remove the stored rows whose key is a row of ``deleted``, and add ``inserted``."""
-    affected = _parts_holding(tx, name, deleted, part)
-    kept = lookup(_rows_in(tx, name, affected), deleted, deleted.columns, "left_anti").drop(PART)
-    tx.replace_partitions(name, in_parts(kept.unionByName(inserted), part), affected)
+def stored_rows(snapshot: Snapshot, name: str, keys: DataFrame) -> DataFrame:
+    """The current rows of a table that match a row of ``keys`` in all its columns."""
+    rows, leading = snapshot.read(name), keys.schema[0]
+    if not isinstance(leading.dataType, StringType):
+        # Ids and dates grow with time, so their range lets the scan skip most of the table.
+        column = F.col(leading.name)
+        ends = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        rows = rows.where(column.isNull() | column.between(*(F.lit(end).cast(leading.dataType) for end in ends)))
+    return lookup(rows, keys, keys.columns, "left_semi")
 
 
 def upsert(
-    tx: Transaction, name: str, batch: DataFrame, keys: Sequence[str], combine: Mapping[str, Column], part: Column
-) -> None:
-    """Merge rows into a table. ``combine`` gives each other column as an aggregate over a key's old and new rows."""
-    affected = _parts_holding(tx, name, batch.select(*keys), part)
-    both = _rows_in(tx, name, affected).drop(PART).unionByName(batch)
-    merged = both.groupBy(*keys).agg(*[value.alias(column) for column, value in combine.items()])
-    tx.replace_partitions(name, in_parts(merged, part), affected)
+    tx: Transaction, name: str, batch: DataFrame, keys: Sequence[str], combine: Mapping[str, Column]
+) -> DataFrame:
+    """Merge rows into a table, creating it if absent, and return the rows that their keys now have.
 
+    ``combine`` gives each other column as an aggregate over a key's old and new rows.
+    """
+    if tx.has_files(name):
+        batch = stored_rows(tx, name, batch.select(*keys).distinct()).unionByName(batch)
+    merged = batch.groupBy(*keys).agg(*[value.alias(column) for column, value in combine.items()])
+    return put(tx, name, merged, keys)
 
-def _parts_holding(tx: Transaction, name: str, keys: DataFrame, part: Column) -> list[int]:
-    """The partitions that already have a row for one of these keys. Only those that could have are read."""
-    if not tx.has_files(name):
-        return []
-    possible = [row[0] for row in keys.select(part).distinct().collect()]
-    if not possible:
-        return []
-    matched = lookup(_rows_in(tx, name, possible), keys.distinct(), keys.columns, "left_semi")
-    return [row[0] for row in matched.select(PART).distinct().collect()]
 
-
-def _rows_in(tx: Transaction, name: str, parts: list[int]) -> DataFrame:
-    return tx.read(name).where(F.col(PART).isin(parts))
+def put(tx: Transaction, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store one row per key in place of any that the key had, and return those rows as read back."""
+    if not tx.has_files(name):
+        return tx.append(name, rows.sortWithinPartitions(*keys))
+    return _amend(tx, name, rows.withColumn(REMOVED, F.lit(False)), keys)
+
+
+def remove(tx: Transaction, name: str, keys: DataFrame) -> None:
+    """Remove the stored rows that match a row of ``keys``."""
+    if tx.has_files(name):
+        _amend(tx, name, keys.withColumn(REMOVED, F.lit(True)), keys.columns)
+
+
+def _amend(tx: Transaction, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    side = name + AMENDMENTS
+    if not tx.has(side):
+        tx.marks[side] = {"keys": list(keys), "revision": 0, "room": tx.read(name).count()}
+        tx.create(side, tx.tables[name].schema.add(REVISION, "long").add(REMOVED, "boolean"))
+    progress = tx.marks[side]
+    progress["revision"] += 1
+    added = tx.append(side, rows.sortWithinPartitions(*keys), defaults={REVISION: progress["revision"]})
+    progress["room"] -= added.count()
+    if progress["room"] < 0:
+        tx.replace(name, clustered(tx.read(name), keys))
+    return added.drop(REVISION, REMOVED)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillworks.operators.mutations import conform
+from tillworks.operators.mutations import amended, conform
 from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import new_shared_folder
 from tillworks.sources.csv_files import read_csv, write_csv
@@ -35,6 +36,9 @@ from tillworks.sources.files import Folder
 
 Seeds = Mapping[str, DataFrame] | None
 
+# A table of another's name with this ending holds newer versions of its rows; see ``upserts``.
+AMENDMENTS = "_amendments"
+
 _SOUND = "sound"
 
 
@@ -68,6 +72,7 @@ def _version_file(number: int) -> str:
 class Snapshot:
     """The tables of one version, and the ``marks`` in which jobs note what that version includes.
 
+    ``views`` holds SQL queries by name. They write a table as ``{table}``, and are read like tables.
     ``seeds`` holds the opening rows of tables. They count as part of a table until they are stored in it.
     """
 
@@ -77,6 +82,7 @@ class Snapshot:
         self.version = version
         self.marks: dict[str, Any] = listed["marks"]
         self.tables = {name: StoredTable(**entry) for name, entry in listed["tables"].items()}
+        self.views: dict[str, str] = listed.get("views", {})
         self._root = root
         self._seeds = seeds or {}
 
@@ -88,6 +94,10 @@ class Snapshot:
         return self.has(name) and bool(self.tables[name].folders)
 
     def read(self, name: str) -> DataFrame:
+        if query := self.views.get(name):
+            return self.spark.sql(query, **{table: self.read(table) for table in re.findall(r"{(\w+)}", query)})
+        if self.has(side := name + AMENDMENTS):
+            return amended(self._read(name, self.tables[name]), self.read(side), self.marks[side]["keys"])
         if self._lacks_seed(name):
             seed = self._seeds[name]
             if not self.has(name):
@@ -98,12 +108,12 @@ class Snapshot:
         return self._read(name, self.tables[name])
 
     def create_views(self) -> None:
-        """Offer every table to ``spark.sql`` under its name, for the rest of the session."""
-        for name in self.tables:
+        """Offer every table and view to ``spark.sql`` under its name, for the rest of the session."""
+        for name in [*self.tables, *self.views]:
             self.read(name).createOrReplaceTempView(name)
 
     def locations(self, name: str) -> list[str]:
-        """The folders that hold a table, for readers outside this library."""
+        """The folders that hold a table, for readers outside this library. Compact an amended table first."""
         return self._locations(name, self.tables[name])
 
     def _lacks_seed(self, name: str) -> bool:
@@ -150,6 +160,7 @@ class Transaction(Snapshot):
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         self.tables[name] = self._write(name, StoredTable(rows.schema.jsonValue(), (), partition_by), rows)
+        self.tables.pop(name + AMENDMENTS, None)
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -166,6 +177,7 @@ class Transaction(Snapshot):
         written = self._write(name, StoredTable(tagged.schema.jsonValue(), (), _SOUND), tagged)
         sound = [folder for folder in written.folders if folder.endswith("=true")]
         self.tables[name] = StoredTable(rows.drop(fault).schema.jsonValue(), sound)
+        self.tables.pop(name + AMENDMENTS, None)
         return self._read(name, written).where(~F.col(_SOUND)).drop(_SOUND)
 
     def replace_csv(self, name: str, rows: DataFrame) -> DataFrame:
@@ -214,7 +226,7 @@ class Transaction(Snapshot):
 
     def _listing(self) -> str:
         tables = {name: dataclasses.asdict(table) for name, table in self.tables.items()}
-        return json.dumps({"tables": tables, "marks": self.marks}, sort_keys=True)
+        return json.dumps({"tables": tables, "views": self.views, "marks": self.marks}, sort_keys=True)
 
     def _write(self, name: str, table: StoredTable, rows: DataFrame) -> StoredTable:
         """Write a new folder in the table's format, and return an entry that lists only this write."""

@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.delivery import log_store, recording
 from tillworks.delivery.tables import PAID, DeliveryTables
-from tillworks.functions.arithmetic import or_zero, quotient
 from tillworks.functions.dates import day_of
-from tillworks.plans.staging import stage
 from tillworks.sources.calls import requests_to
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.tables import stream_table
-from tillworks.sources.upserts import PART, bucket, create_in_parts, delete_and_insert, upsert
+from tillworks.sources.upserts import put, remove, stored_rows, upsert
 from tillworks.sources.warehouse import Transaction, Warehouse
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 CURRENT_STATUSES = "current_order_statuses"
+PAYMENT_TIMES = "order_payment_times"
 OVERDUE_ORDERS = "overdue_orders"
 DAILY_EVENTS = "daily_event_counts"
 
+_TIMED_ORDER = """
+    order_id bigint, order_dt timestamp_ntz, city_id bigint, final_cost decimal(12,2), paid_at timestamp_ntz"""
 _SCHEMAS = {
     CURRENT_STATUSES: "order_id bigint, status_id int, status_dt timestamp_ntz, paid_at timestamp_ntz",
-    OVERDUE_ORDERS: """
-        order_id bigint, order_dt timestamp_ntz, city_id bigint, final_cost decimal(12,2), paid_at timestamp_ntz""",
+    PAYMENT_TIMES: _TIMED_ORDER,
+    OVERDUE_ORDERS: _TIMED_ORDER,
     DAILY_EVENTS: "log_date date, event string, n_events bigint, n_signed_in bigint, last_datetime timestamp_ntz",
 }
 
-# Order ids grow with time. Runs of ids share a bucket, so a batch of recent orders rewrites few buckets.
-_ORDER_IDS_PER_RUN = 100_000
-
 
 def stream_add_payment(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
@@ -55,18 +53,17 @@ def stream_order_status_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep every order's latest status and first payment time current, and return that table."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    part = _create_by_order(warehouse, CURRENT_STATUSES)
+    warehouse = _with_tables(Warehouse(spark, warehouse_dir), CURRENT_STATUSES)
     newest = F.max(F.struct("status_dt", "status_id"))
     combine = {"status_id": newest["status_id"], "status_dt": newest["status_dt"], "paid_at": F.min("paid_at")}
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        upsert(tx, CURRENT_STATUSES, batch, ["order_id"], combine, part)
+        upsert(tx, CURRENT_STATUSES, batch, ["order_id"], combine)
 
     statuses = stream_table(spark, data_dir, "order_statuses", pace.files_per_batch).dropna()
     paid_at = F.when(F.col("status_id") == PAID, F.col("status_dt"))
     run_stream(warehouse, "order_statuses", statuses.withColumn("paid_at", paid_at), apply, pace)
-    return warehouse.read(CURRENT_STATUSES).drop(PART)
+    return warehouse.read(CURRENT_STATUSES)
 
 
 def stream_unpaid_orders(
@@ -74,39 +71,34 @@ def stream_unpaid_orders(
 ) -> DataFrame:
     """Keep the list of orders that have no payment within the given minutes, and return it.
 
-    The two streams meet in one aggregation by order, whose state holds whichever half came first. Unlike a
-    stream-stream outer join this needs no watermark, and it reports an order again when a late status
-    changes it, so that the list can withdraw it.
+    The two streams meet in the stored table ``order_payment_times``, which holds whichever half came first.
+    Unlike a stream-stream join this needs neither a watermark nor any stream state, and a status of any age
+    can still withdraw its order from the list.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    part = _create_by_order(warehouse, OVERDUE_ORDERS)
+    warehouse = _with_tables(Warehouse(spark, warehouse_dir), PAYMENT_TIMES, OVERDUE_ORDERS)
+    details = ("order_dt", "city_id", "final_cost")
+    combine = {name: F.max(name) for name in details} | {"paid_at": F.min("paid_at")}
     deadline = F.col("order_dt") + F.make_dt_interval(mins=F.lit(minutes))
     overdue = deadline.isNotNull() & (F.isnull("paid_at") | (F.col("paid_at") > deadline))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        changed = stage(batch)
-        delete_and_insert(tx, OVERDUE_ORDERS, changed.select("order_id"), changed.where(overdue), part)
+        changed = upsert(tx, PAYMENT_TIMES, batch, ["order_id"], combine)
+        cleared = stored_rows(tx, OVERDUE_ORDERS, changed.where(~overdue).select("order_id"))
+        remove(tx, OVERDUE_ORDERS, cleared.select("order_id"))
+        put(tx, OVERDUE_ORDERS, changed.where(overdue), ["order_id"])
 
-    details = ("order_dt", "city_id", "final_cost")
     orders = stream_table(spark, data_dir, "delivery_orders", pace.files_per_batch).select("order_id", *details)
     statuses = stream_table(spark, data_dir, "order_statuses", pace.files_per_batch)
-    payments = statuses.where(F.col("status_id") == PAID).select("order_id", "status_dt").dropna()
-    matched = (
-        orders.unionByName(payments, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(*[F.max(name).alias(name) for name in details], F.min("status_dt").alias("paid_at"))
-    )
-    run_stream(warehouse, "unpaid_orders", matched, apply, pace)
-    return warehouse.read(OVERDUE_ORDERS).drop(PART)
+    payments = statuses.where(F.col("status_id") == PAID).selectExpr("order_id", "status_dt AS paid_at").dropna()
+    run_stream(warehouse, "unpaid_orders", orders.unionByName(payments, allowMissingColumns=True), apply, pace)
+    return warehouse.read(OVERDUE_ORDERS)
 
 
 def stream_user_logs_ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land arriving events in the quarterly log store, and return the daily counts kept beside it."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.transaction() as tx:
-        create_in_parts(tx, DAILY_EVENTS, _SCHEMAS[DAILY_EVENTS])
+    warehouse = _with_tables(Warehouse(spark, warehouse_dir), DAILY_EVENTS)
     combine = {
         "n_events": F.sum("n_events"),
         "n_signed_in": F.sum("n_signed_in"),
@@ -121,14 +113,15 @@ def stream_user_logs_ingest(
             F.isnotnull("user_id").cast("int").alias("n_signed_in"),
             F.col("datetime").alias("last_datetime"),
         )
-        upsert(tx, DAILY_EVENTS, counts, ["log_date", "event"], combine, or_zero(F.year("log_date")))
+        upsert(tx, DAILY_EVENTS, counts, ["log_date", "event"], combine)
 
     run_stream(warehouse, "user_logs", stream_table(spark, data_dir, "user_logs", pace.files_per_batch), apply, pace)
-    return warehouse.read(DAILY_EVENTS).drop(PART)
+    return warehouse.read(DAILY_EVENTS)
 
 
-def _create_by_order(warehouse: Warehouse, table: str) -> Column:
-    """Create a table keyed by order if it is absent, and return what gives an order's partition."""
+def _with_tables(warehouse: Warehouse, *names: str) -> Warehouse:
+    """Create the tables that are absent, so that they can be read before the first batch."""
     with warehouse.transaction() as tx:
-        create_in_parts(tx, table, _SCHEMAS[table])
-        return bucket(tx, table, quotient(F.col("order_id"), _ORDER_IDS_PER_RUN))
+        for name in names:
+            tx.create(name, _SCHEMAS[name])
+    return warehouse

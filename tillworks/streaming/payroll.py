@@ -9,10 +9,10 @@ from tillworks.functions.arithmetic import or_zero
 from tillworks.operators.spreading import lookup
 from tillworks.payroll import history, steps
 from tillworks.plans.staging import stage
-from tillworks.sources.calls import requests_to
+from tillworks.sources.calls import CALL_ORDER, not_yet_applied, requests_to
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.tables import load_table, stream_table
-from tillworks.sources.upserts import PART, bucket, create_in_parts, delete_and_insert, in_parts, upsert
+from tillworks.sources.upserts import put, remove, stored_rows, upsert
 from tillworks.sources.warehouse import Transaction, Warehouse
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -20,6 +20,9 @@ LIVE_HISTORY = "live_rate_history"
 ENTRY_TOTALS = "project_entry_totals"
 
 _LIVE_SETTINGS = "live_rate_settings"
+# One row per employee: the ``version`` and ``rate`` that their history ends on, and the ``last_call`` seen.
+_LATEST_RATES = "live_latest_rates"
+_HISTORY_KEY = ["employee_id", "version"]
 _ENTRY_TOTALS_SCHEMA = """
     project_id string, n_closed bigint, n_invalid_hours bigint, n_accepted bigint, n_review bigint,
     accepted_hours bigint"""
@@ -30,30 +33,21 @@ def stream_rate_history(
 ) -> DataFrame:
     """Keep the rate history current from hires and rate settings as they arrive, and return it.
 
-    A late call can add a change, cancel the one after it and renumber all the rest. So the settings are
-    kept, and each batch works out anew the history of just the employees that it names. Only the rows that
-    differ are written, so calls that come in order merely append.
+    Calls that come in order continue from their employee's latest row. A late call can add a change, cancel the
+    one after it and renumber all the rest, so the kept settings of that employee alone are played again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as tx:
-        part = bucket(tx, LIVE_HISTORY, F.xxhash64("employee_id"))
         if not tx.has(LIVE_HISTORY):
-            opening = tx.replace("opening_rates", history.opening_rows(load_table(spark, data_dir, "employees")))
-            tx.replace(LIVE_HISTORY, in_parts(opening, part), PART)
-
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        named = tx.append(_LIVE_SETTINGS, batch.distinct()).select("employee_id").distinct()
-        opening = tx.read("opening_rates").join(named, "employee_id", "left_semi")
-        settings = stage(lookup(tx.read(_LIVE_SETTINGS), named, ["employee_id"], "left_semi").distinct())
-        correct = stage(opening.unionByName(history.change_rows(opening, settings)))
-        stored = lookup(tx.read(LIVE_HISTORY), named, ["employee_id"], "left_semi")
-        outdated = stored.join(correct, correct.columns, "left_anti").select("employee_id", "version")
-        delete_and_insert(tx, LIVE_HISTORY, outdated, correct.join(stored, correct.columns, "left_anti"), part)
+            opening = history.opening_rows(load_table(spark, data_dir, "employees"))
+            no_call = F.lit(None).cast("struct<called_at timestamp_ntz, call_id bigint>")
+            latest = opening.select(*_HISTORY_KEY, "rate", no_call.alias("last_call"))
+            tx.replace_all({"opening_rates": opening, LIVE_HISTORY: opening, _LATEST_RATES: latest})
 
     call_log = stream_table(spark, data_dir, "call_log", pace.files_per_batch)
     complete = requests_to(call_log, "set_rate", "employee_id", "rate").dropna()
-    run_stream(warehouse, "rate_history", complete, apply, pace)
-    return warehouse.read(LIVE_HISTORY).drop("id", PART)
+    run_stream(warehouse, "rate_history", complete, _record_settings, pace)
+    return warehouse.read(LIVE_HISTORY).drop("id")
 
 
 def stream_log_work(
@@ -62,19 +56,41 @@ def stream_log_work(
     """Route work entries to the logs or to quarantine as they arrive, and return running totals per project."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as tx:
-        tx.create("work_logs", INPUT_SCHEMAS["work_logs"])
-        create_in_parts(tx, ENTRY_TOTALS, _ENTRY_TOTALS_SCHEMA)
-        part = bucket(tx, ENTRY_TOTALS, F.xxhash64("project_id"))
+        tx.create("work_logs", f"{INPUT_SCHEMAS['work_logs']}, {steps.WORK_MONTH} string", steps.WORK_MONTH)
+        tx.create(ENTRY_TOTALS, _ENTRY_TOTALS_SCHEMA)
     amounts = _entry_amounts()
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         tallies = steps.log_work(tx, batch).withColumns(amounts).select("project_id", *amounts)
-        upsert(tx, ENTRY_TOTALS, tallies, ["project_id"], {name: F.sum(name) for name in amounts}, part)
+        upsert(tx, ENTRY_TOTALS, tallies, ["project_id"], {name: F.sum(name) for name in amounts})
 
     call_log = stream_table(spark, data_dir, "call_log", pace.files_per_batch)
     entries = requests_to(call_log, "log_work", *steps.ENTRY_ARGUMENTS)
     run_stream(warehouse, "log_work", entries, apply, pace, {"projects": load_table(spark, data_dir, "projects")})
-    return warehouse.read(ENTRY_TOTALS).drop(PART)
+    return warehouse.read(ENTRY_TOTALS)
+
+
+def _record_settings(tx: Transaction, batch: DataFrame) -> None:
+    settings = tx.append(_LIVE_SETTINGS, not_yet_applied(tx, _LIVE_SETTINGS, batch.distinct()))
+    call = F.struct(*CALL_ORDER)
+    spans = settings.groupBy("employee_id").agg(F.min(call).alias("first_new"), F.max(call).alias("last_new"))
+    named = stage(spans.join(tx.read(_LATEST_RATES), "employee_id", "left"))
+    is_late = (F.col("first_new") < F.col("last_call")).eqNullSafe(True)
+    starts = named.where(~is_late & F.col("version").isNotNull()).select(*_HISTORY_KEY, "rate")
+
+    late = named.where(is_late).select("employee_id")
+    if not late.isEmpty():
+        opening = stored_rows(tx, "opening_rates", late).select(starts.columns)
+        outdated = stored_rows(tx, LIVE_HISTORY, late).join(opening, _HISTORY_KEY, "left_anti")
+        remove(tx, LIVE_HISTORY, outdated.select(_HISTORY_KEY))
+        starts = starts.unionByName(opening)
+        timely = lookup(settings, late, ["employee_id"], "left_anti")
+        settings = stage(timely.unionByName(stored_rows(tx, _LIVE_SETTINGS, late)))
+
+    added = put(tx, LIVE_HISTORY, history.change_rows(starts, settings), _HISTORY_KEY)
+    last_calls = named.select("employee_id", F.greatest("last_call", "last_new").alias("last_call"))
+    latest = history.latest_rows(starts.unionByName(added.select(starts.columns)))
+    put(tx, _LATEST_RATES, latest.join(last_calls, "employee_id"), ["employee_id"])
 
 
 def _entry_amounts() -> dict[str, Column]:

@@ -47,11 +47,8 @@ def run_stream(
             if number > tx.marks.get(mark, -1):
                 apply(tx, batch)
                 tx.marks[mark] = number
-            else:
-                # A replayed batch must still run in full, for Spark to rebuild the stream's own state.
-                batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.root.path(checkpoint))
+    writer = rows.writeStream.option("checkpointLocation", warehouse.root.path(checkpoint))
     if pace.every_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
