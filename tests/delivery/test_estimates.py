@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import database, frame, rows_of, sample_dir
+from tests.support import database, final_plan, frame, rows_of, sample_dir
 from tillworks.delivery import baskets, queries, statements
 
 
@@ -50,6 +50,15 @@ def test_the_longest_possible_time_keeps_its_digits(spark):
     assert rows_of(statements.latency_quantiles(executions)) == [("q", 2, 1, longest, longest)]
 
 
+def test_one_huge_time_changes_no_other_statement_and_the_log_is_scanned_once(spark, tmp_path):
+    ordinary = spark.range(3000).selectExpr("'q' AS query_text", "CAST(id / 7 AS decimal(18,6)) AS exec_time")
+    huge = frame(spark, "query_text string, exec_time decimal(18,6)", [("slow", Decimal(10**11))])
+    ordinary.union(huge).write.parquet(str(tmp_path / "log"))
+    estimates = statements.latency_quantiles(spark.read.parquet(str(tmp_path / "log")))
+    assert rows_of(estimates)[:1] == rows_of(statements.latency_quantiles(ordinary))
+    assert final_plan(estimates).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def assert_frequent_items(reported, counts):
     total = sum(counts.values())
     estimates = {row["item"]: row["approx_lines"] for row in reported}

@@ -2,6 +2,8 @@
 
 import csv
 import dataclasses
+import re
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,10 +11,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import add_file, rows_of, stopping_at_version
-from tillworks.delivery import age_groups, dump, jobs, log_store, migration, queries, suite
+from tests.support import add_file, contents, final_plan, frame, rows_of, stopping_at_version
+from tillworks.delivery import age_groups, dump, jobs, log_store, migration, queries, suite, tuning
 from tillworks.delivery.parameters import STANDING
-from tillworks.delivery.tables import DeliveryTables, FlatDeliveryTables
+from tillworks.delivery.tables import DeliveryTables
 from tillworks.operators.constraints import ConstraintError
 from tillworks.operators.profiling import fingerprint
 from tillworks.sources.tables import load_table
@@ -77,7 +79,8 @@ def test_both_log_layouts_hold_exactly_the_log(spark, awkward_dir, warehouse, wa
     for table in (log_store.BY_QUARTER, log_store.BY_VISITOR):
         assert rows_of(stored.read(table), *logs.columns) == rows_of(logs)
     spring = logs.where("datetime >= '2021-03-14' AND datetime < '2021-04-02'")
-    assert rows_of(jobs.read_logs_between(spark, warehouse_dir, date(2021, 3, 14), date(2021, 4, 2))) == rows_of(spring)
+    read = jobs.read_logs_between(spark, awkward_dir, warehouse_dir, datetime(2021, 3, 14), datetime(2021, 4, 2))
+    assert rows_of(read) == rows_of(spring) and warehouse.version == stored.version
     times = [row["datetime"] or datetime.max for row in history]
     assert times == sorted(times)
     own = logs.where("visitor_uuid = 'visitor-1'")
@@ -116,10 +119,24 @@ def test_other_parameters_run_the_suite_afresh(spark, awkward_dir, warehouse_dir
     assert jobs.delivery_report_suite(spark, awkward_dir, warehouse_dir, soups).first()["n_rows"] == 0
 
 
-def test_every_report_gives_the_same_result_on_its_tuned_layout(spark, awkward_dir):
-    comparison = jobs.delivery_workload_tuning(spark, awkward_dir, n=len(suite.REPORTS))
+def test_every_tuned_report_gives_the_same_result_with_less_work(spark, awkward_dir, warehouse, warehouse_dir):
+    comparison = jobs.delivery_workload_tuning(spark, awkward_dir, warehouse_dir, n=len(suite.REPORTS), readings=1)
     assert rows_of(comparison, "report_no", "same_result") == [(report.number, True) for report in suite.REPORTS]
 
+    def final(result):
+        return final_plan(result).split("== Initial Plan ==")[0]
+
+    tables = DeliveryTables.load(spark, awkward_dir)
+    for report in suite.REPORTS:
+        layout = tuning.LAYOUTS[report.name]
+        stored = warehouse.read(layout.name)
+        before, after = final(report.build(tables, STANDING)), final(tuning.tuned(report, tables, stored, STANDING))
+        shuffles_less = after.count("Exchange") < before.count("Exchange")
+        reads_fewer_rows = stored.count() < getattr(tables, layout.view).count()
+        key = layout.partition_by or layout.name.rpartition("_by_")[2]
+        skips_by_its_key = re.search(rf"(Pushed|Partition)Filters: \[[^]]*\b{key}\b", after)
+        assert shuffles_less or reads_fewer_rows or skips_by_its_key, report.name
+
 
 @pytest.fixture(scope="module")
 def restored(spark, awkward_dir, tmp_path_factory):
@@ -142,7 +159,7 @@ def test_a_dump_restores_row_for_row(spark, awkward_dir, restored):
 
 def test_the_reports_run_alike_on_restored_flat_tables(spark, awkward_dir, restored):
     nested = DeliveryTables.load(spark, awkward_dir)
-    flat = FlatDeliveryTables(restored.read).replacing(cities=nested.cities, partners=nested.partners)
+    flat = DeliveryTables(None).as_stored_in(restored).replacing(cities=nested.cities, partners=nested.partners)
     for report in suite.REPORTS:
         assert fingerprint(report.build(flat, STANDING)) == fingerprint(report.build(nested, STANDING)), report.name
 
@@ -158,3 +175,72 @@ def test_records_that_do_not_fit_are_quarantined(spark, tmp_path, warehouse, war
     assert rows_of(warehouse.read("order_statuses")) == [(1, 2, datetime(2021, 1, 1, 10)), (2, None, None)]
     quarantined = rows_of(warehouse.read("malformed_records"), "table_name", "malformed_record")
     assert quarantined == [("order_statuses", record) for record in sorted(bad)]
+
+
+@pytest.mark.parametrize(
+    "entry_point", [queries.dishes_ordered_together, queries.dish_price_history_audit, queries.payment_reconciliation]
+)
+def test_reports_on_lists_run_alike_on_a_restored_dump(spark, awkward_dir, empty_dir, restored, entry_point):
+    warehouse_dir = restored.locations("orders")[0].rpartition("/orders/")[0]
+    assert rows_of(entry_point(spark, empty_dir, warehouse_dir=warehouse_dir)) == rows_of(entry_point(spark, awkward_dir))
+
+
+def test_the_suite_never_reuses_a_report_of_other_input(spark, awkward_dir, data_dir, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(suite, "REPORTS", suite.REPORTS[3:5])
+    shutil.copytree(awkward_dir, data_dir)
+
+    def salads():
+        return rows_of(jobs.delivery_report_suite(spark, data_dir, warehouse_dir))[0][2]
+
+    before = salads()
+    add_file(data_dir, "dishes", [(9001, "salat after a finished run")])
+    assert salads() == before + 1
+    with stopping_at_version(8):
+        salads()
+    add_file(data_dir, "dishes", [(9002, "salat after a stopped run")])
+    assert salads() == before + 2
+
+
+def test_the_migration_adds_the_old_log_to_what_a_stream_has_landed(spark, awkward_dir, warehouse, warehouse_dir):
+    old = load_table(spark, awkward_dir, "user_logs")
+    landed = frame(spark, "user_logs", [tuple(old.first()), ("streamed", "home", datetime(2022, 1, 1))])
+    with warehouse.transaction() as tx:
+        log_store.append_by_quarter(tx, landed)
+    expected = rows_of(old.unionByName(landed.where("visitor_uuid = 'streamed'")))
+    assert rows_of(DeliveryTables.load(spark, awkward_dir, warehouse_dir).user_logs) == expected
+    jobs.delivery_schema_migration(spark, awkward_dir, warehouse_dir)
+    assert rows_of(warehouse.read(log_store.BY_QUARTER), *old.columns) == expected
+
+
+def test_the_daily_cycle_resumes_and_reports_see_its_writes(spark, data_dir, warehouse, warehouse_dir, tmp_path):
+    add_file(data_dir, "delivery_orders", [{"order_id": 5, "city_id": 1}])
+    add_file(data_dir, "order_statuses", [])
+    new_order = call(2, "insert_order", new_order={"city_id": 1}) | {"called_at": datetime(2022, 1, 2, 9)}
+    payments = [call(day, "add_payment", order_id=order, payment_sum=Decimal(day)) for day, order in ((1, 6), (3, 5))]
+    add_file(data_dir, "call_log", [new_order, *payments])
+    with stopping_at_version(3):
+        jobs.delivery_daily_cycle(spark, data_dir, warehouse_dir)
+    assert rows_of(queries.unpaid_orders(spark, data_dir, warehouse_dir=warehouse_dir)) == [(1, 1)]
+    for _ in range(2):
+        assert rows_of(jobs.delivery_daily_cycle(spark, data_dir, warehouse_dir)) == [
+            (date(2022, 1, 1), 1, 1, 0, 1, 0, None, None),
+            (date(2022, 1, 2), 1, 2, 1, 1, 1, 1, 1),
+            (date(2022, 1, 3), 1, 2, 0, 0, 2, 3, 1),
+        ]
+    assert warehouse.version == 4
+    assert rows_of(queries.unpaid_orders(spark, data_dir, warehouse_dir=warehouse_dir)) == [(1, 0)]
+    assert rows_of(queries.orders_since_midnight(spark, data_dir, warehouse_dir=warehouse_dir)) == [(6,)]
+    assert rows_of(queries.max_min_payment(spark, data_dir, warehouse_dir=warehouse_dir)) == [(1, 3, 1)]
+
+    for job in (jobs.append_orders, jobs.add_payment):
+        job(spark, data_dir, str(tmp_path / "at once"))
+    assert contents(Warehouse(spark, str(tmp_path / "at once"))).items() <= contents(warehouse).items()
+
+
+def test_lookups_filter_on_the_keys_that_their_tables_are_sorted_by(spark, awkward_dir, warehouse_dir):
+    jobs.delivery_lookup_layouts(spark, awkward_dir, warehouse_dir)
+    assert "EqualTo(order_id,7)" in final_plan(jobs.read_order(spark, warehouse_dir, 7))
+    assert "EqualTo(order_id,7)" in final_plan(jobs.read_order_payments(spark, warehouse_dir, 7))
+    birthdays = jobs.read_birthdays(spark, warehouse_dir, 4, 12, 31)
+    assert "EqualTo(birthday,1231)" in final_plan(birthdays)
+    assert rows_of(birthdays.drop("birth_date")) == rows_of(queries.birthdays_on(spark, awkward_dir))

@@ -144,3 +144,13 @@ def test_someone_who_has_tried_nearly_everything_gets_what_is_left(spark):
     order_lines = frame(spark, "user_id string, order_dt timestamp_ntz, item bigint", lines)
     suggested = recommend(order_lines, frame(spark, "dishes", [(item,) for item in range(100)]), future.date())
     assert rows_of(suggested, "user_id", "item") == [("glutton", 98), *[("other", item) for item in range(5)]]
+
+
+def test_risk_is_learned_for_each_of_very_many_cities(spark):
+    records = [{"order_id": n, "order_dt": datetime(2021, 1, 1), "city_id": n % 250} for n in range(25_000)]
+    # Even cities pay nine orders in ten, and odd ones one in ten.
+    statuses = [(n, 2) for n in range(25_000) if (n % 2 == 0) != (n // 250 % 10 == 0)]
+    orders = frame(spark, "delivery_orders", records)
+    scored = unpaid_risk(orders, frame(spark, "order_statuses", statuses), queries.TRAINED_BEFORE)
+    means = scored.groupBy(F.col("order_id") % 2).agg(F.avg("risk"))
+    assert_same_rows(means.collect(), [(0, 0.1), (1, 0.9)], tolerance=0.01)

@@ -59,6 +59,11 @@ STATEMENTS = {
     delivery_jobs.partition_user_logs: delivery_sql.LOG_PERIODS,
     delivery_jobs.cluster_user_logs: delivery_sql.VISITOR_HISTORY,
     delivery_jobs.slowest_statements: delivery_sql.SLOWEST_STATEMENTS,
+    delivery_jobs.delivery_daily_cycle: delivery_sql.DAILY_CITY_STANDINGS,
+    delivery_jobs.delivery_lookup_layouts: delivery_sql.LOOKED_UP_ROWS,
+    delivery_jobs.read_logs_between: delivery_sql.LOGS_OF_THE_HALF_YEAR,
+    delivery_jobs.dish_price_timeline: delivery_sql.DISH_PRICE_TIMELINE,
+    delivery_queries.user_cohort_retention: delivery_sql.COHORT_RETENTION,
     delivery_queries.average_dish_price: delivery_sql.AVERAGE_DISH_PRICE,
     delivery_queries.order_info: delivery_sql.ORDERS_WITH_CURRENT_STATUS,
     delivery_queries.users_by_last_name: delivery_sql.USERS_BY_LAST_NAME,

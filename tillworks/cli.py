@@ -12,7 +12,7 @@ import inspect
 import types
 import typing
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +98,8 @@ def _reading(kind: Any) -> dict[str, Any]:
     if kind is bool:
         return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(kind) is tuple:
-        return {"nargs": "+"}
-    return {"type": date.fromisoformat if kind is date else kind}
+        return {"nargs": "+", "type": typing.get_args(kind)[0]}
+    return {"type": kind.fromisoformat if kind in (date, datetime) else kind}
 
 
 def _values_for(target: Callable[..., Any], given: argparse.Namespace) -> dict[str, Any]:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.delivery.tables import TASTES, DeliveryTables, birth_date, taste_counts
+from tillworks.delivery.tables import TASTES, DeliveryTables, birth_date, taste_counts, with_tastes
 from tillworks.functions.arithmetic import percentage
 from tillworks.functions.dates import anniversary, day_of, instant
 from tillworks.sources.warehouse import Transaction
@@ -87,9 +87,9 @@ def _moves(born: Column) -> list[tuple[Column, str, str]]:
 
 def _lines_per_user(tables: DeliveryTables, before: date, *also_by: Column) -> DataFrame:
     """Counts of known dishes per known user, with ``born``. Counting first keeps a big customer small."""
+    lines = tables.order_lines.where(F.col("order_dt") < instant(before)).select("user_id", "order_dt", "item")
     return (
-        tables.order_lines.where(F.col("order_dt") < instant(before))
-        .join(tables.dishes.selectExpr("object_id AS item", *TASTES), "item")
+        with_tastes(lines, tables.dishes)
         .groupBy("user_id", *also_by)
         .agg(*taste_counts())
         .join(tables.users.select("user_id", birth_date(tables.users).alias("born")), "user_id")

@@ -13,17 +13,9 @@ from tillworks.operators.ranking import distribution
 # Each stage of an order, with the statuses that open and end it.
 STAGES = {"payment": (CREATED, PAID), "kitchen": (PAID, ON_THE_WAY), "delivery": (ON_THE_WAY, DELIVERED)}
 
-_TOTAL = "decimal(22,2)"
 
-
-def payment_problems(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
-    """The orders whose cost, list of ``payments`` and paid status disagree, each with its first ``problem``."""
-    total = F.aggregate(
-        "payments", F.lit(0).cast(_TOTAL), lambda sum_, payment: (sum_ + or_zero(payment["payment_sum"])).cast(_TOTAL)
-    )
-    summed = orders.select(
-        "order_id", "final_cost", or_zero(F.array_size("payments")).alias("n_payments"), total.alias("paid_total")
-    )
+def payment_problems(order_balances: DataFrame, order_statuses: DataFrame) -> DataFrame:
+    """The orders whose cost, payments and paid status disagree, each with its first ``problem``."""
     n_payments, paid_total, cost, marked = map(F.col, ("n_payments", "paid_total", "final_cost", "marked_paid"))
     problem = (
         F.when(n_payments.isNull(), "unknown_order")
@@ -32,10 +24,10 @@ def payment_problems(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
         .when(paid_total > cost, "overpaid")
         .when(paid_total < cost, "underpaid")
     )
-    judged = with_paid_flag(summed, order_statuses, "full").select(
+    judged = with_paid_flag(order_balances, order_statuses, "full").select(
         "order_id",
         cost,
-        or_zero(n_payments).cast("bigint").alias("n_payments"),
+        or_zero(n_payments).alias("n_payments"),
         or_zero(paid_total).alias("paid_total"),
         marked,
         problem.alias("problem"),

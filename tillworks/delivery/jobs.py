@@ -5,15 +5,28 @@ The tables in ``data_dir`` are the opening state. Once the warehouse holds a tab
 
 from __future__ import annotations
 
-from datetime import date
+import functools
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.delivery import age_groups, dump, log_store, migration, recording, statements, suite, tuning
+from tillworks.delivery import (
+    age_groups,
+    daily_cycle,
+    dump,
+    log_store,
+    lookups,
+    migration,
+    pricing,
+    recording,
+    statements,
+    suite,
+    tuning,
+)
 from tillworks.delivery.parameters import STANDING, ReportParameters
 from tillworks.delivery.tables import DeliveryTables
 from tillworks.operators.profiling import column_profile
-from tillworks.sources.tables import load_table, load_tables
+from tillworks.sources.tables import load_table, only
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -31,6 +44,59 @@ def add_payment(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return recording.payments_with_statuses(tx)
 
 
+def delivery_daily_cycle(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Close every unfinished day of the call log in turn, and return the report of all days by city."""
+    warehouse, call_log = _opened_books(spark, data_dir, warehouse_dir), load_table(spark, data_dir, "call_log")
+    for day in daily_cycle.unfinished_days(warehouse.snapshot(), call_log):
+        with warehouse.transaction() as tx:
+            daily_cycle.close_day(tx, call_log, day)
+    return warehouse.read(daily_cycle.REPORT)
+
+
+def close_delivery_day(spark: SparkSession, data_dir: str, warehouse_dir: str, day: date) -> DataFrame:
+    """Record one day's orders and payments as one version, and report how each city stands after it."""
+    with _opened_books(spark, data_dir, warehouse_dir).transaction() as tx:
+        daily_cycle.close_day(tx, load_table(spark, data_dir, "call_log"), day)
+    return only(tx.read(daily_cycle.REPORT), business_date=day)
+
+
+def delivery_lookup_layouts(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    order_ids: tuple[int, ...] = (153, 12345),
+    city_id: int = 4,
+    month: int = 12,
+    day: int = 31,
+) -> DataFrame:
+    """Store orders, payments and users sorted for lookups, and fetch some orders, their payments and birthdays."""
+    with Warehouse(spark, warehouse_dir).transaction() as tx:
+        lookups.store_layouts(tx, DeliveryTables.load(spark, data_dir, warehouse_dir))
+    return lookups.found_rows(tx, order_ids, city_id, month, day)
+
+
+def read_order(spark: SparkSession, warehouse_dir: str, order_id: int) -> DataFrame:
+    """One order, from the orders stored by id."""
+    return lookups.find_orders(Warehouse(spark, warehouse_dir).snapshot(), [order_id])
+
+
+def read_order_payments(spark: SparkSession, warehouse_dir: str, order_id: int) -> DataFrame:
+    """One order's payments, from the payments stored by order."""
+    return lookups.find_payments(Warehouse(spark, warehouse_dir).snapshot(), [order_id])
+
+
+def read_birthdays(spark: SparkSession, warehouse_dir: str, city_id: int, month: int, day: int) -> DataFrame:
+    """A city's users with a given birthday, from the users stored by birthday."""
+    return lookups.find_birthdays(Warehouse(spark, warehouse_dir).snapshot(), city_id, month, day)
+
+
+def dish_price_timeline(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the dishes' price periods as a history with at most one price per dish and day."""
+    dishes = DeliveryTables.load(spark, data_dir, warehouse_dir).nested_dishes
+    with Warehouse(spark, warehouse_dir).transaction() as tx:
+        return tx.replace("dish_price_timeline", pricing.price_timeline(dishes))
+
+
 def retype_birth_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Migrate the users' birth date from text to a date, and show how each value fared."""
     seeds = {"users": load_table(spark, data_dir, "delivery_users")}
@@ -44,7 +110,7 @@ def age_group_preferences(
 ) -> DataFrame:
     """Refresh yesterday's rows in the summary of what each age group orders."""
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        return age_groups.refresh(tx, DeliveryTables.load(spark, data_dir), as_of)
+        return age_groups.refresh(tx, DeliveryTables.load(spark, data_dir, warehouse_dir), as_of)
 
 
 def age_group_preferences_backfill(
@@ -52,7 +118,7 @@ def age_group_preferences_backfill(
 ) -> DataFrame:
     """Fill that summary for a whole year, as if it had been refreshed every morning."""
     first, last = date(year, 1, 1), date(year, 12, 31)
-    days = age_groups.preferences_between(DeliveryTables.load(spark, data_dir), first, last)
+    days = age_groups.preferences_between(DeliveryTables.load(spark, data_dir, warehouse_dir), first, last)
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         return age_groups.store_days(tx, days, first, last)
 
@@ -76,10 +142,16 @@ def cluster_user_logs(
 
 
 def read_logs_between(
-    spark: SparkSession, warehouse_dir: str, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    start: datetime = datetime(2021, 7, 1),
+    end: datetime = datetime(2021, 12, 28),
 ) -> DataFrame:
-    """The events from the start day up to but excluding the end day, from the log stored by quarter."""
-    return log_store.read_between(Warehouse(spark, warehouse_dir).snapshot(), start, end)
+    """The events from the start up to but excluding the end, from the quarterly store, which is filled if need be."""
+    with Warehouse(spark, warehouse_dir).transaction() as tx:
+        log_store.store_by_quarter(tx, load_table(spark, data_dir, "user_logs"))
+    return log_store.read_between(tx, start, end)
 
 
 def read_visitor_history(spark: SparkSession, warehouse_dir: str, visitor_uuid: str) -> DataFrame:
@@ -125,12 +197,11 @@ def delivery_report_suite(
     data_dir: str,
     warehouse_dir: str | None = None,
     parameters: ReportParameters = STANDING,
-    run_label: str = "",
     partners: DataFrame | None = None,
 ) -> DataFrame:
     """Store the fifteen standing reports and a CSV of the five slowest, and show how many rows each has."""
-    tables = _snapshot(spark, data_dir, partners)
-    return suite.run_suite(Warehouse(spark, warehouse_dir), tables, parameters, run_label).drop("seconds")
+    tables = _snapshot(spark, data_dir, warehouse_dir, partners)
+    return suite.run_suite(Warehouse(spark, warehouse_dir), tables, parameters).drop("seconds")
 
 
 def delivery_workload_tuning(
@@ -139,10 +210,12 @@ def delivery_workload_tuning(
     warehouse_dir: str | None = None,
     parameters: ReportParameters = STANDING,
     n: int = 5,
+    readings: int = 2,
     partners: DataFrame | None = None,
 ) -> DataFrame:
     """Lay out the tables of the slowest standing reports anew, and compare times and results."""
-    return tuning.tune_slowest(Warehouse(spark, warehouse_dir), _snapshot(spark, data_dir, partners), parameters, n)
+    tables = _snapshot(spark, data_dir, warehouse_dir, partners)
+    return tuning.tune_slowest(Warehouse(spark, warehouse_dir), tables, parameters, n, readings)
 
 
 def _order_seeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -155,8 +228,18 @@ def _payment_seeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {"payments": tables.payments, "order_statuses": tables.order_statuses}
 
 
-def _snapshot(spark: SparkSession, data_dir: str, partners: DataFrame | None) -> DeliveryTables:
+def _opened_books(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    warehouse = Warehouse(spark, warehouse_dir)
+    with warehouse.transaction(_order_seeds(spark, data_dir) | _payment_seeds(spark, data_dir)) as tx:
+        daily_cycle.open_books(tx)
+    return warehouse
+
+
+def _snapshot(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, partners: DataFrame | None
+) -> DeliveryTables:
     """All tables with their files listed once, so that every report sees the same data."""
-    tables = load_tables(spark, data_dir, *suite.INPUT_TABLES)
-    tables["partners"] = load_table(spark, data_dir, "partners") if partners is None else partners
-    return DeliveryTables(tables.__getitem__)
+    tables = DeliveryTables(functools.cache(functools.partial(load_table, spark, data_dir)))
+    if warehouse_dir:
+        tables = tables.as_stored_in(Warehouse(spark, warehouse_dir).snapshot())
+    return tables if partners is None else tables.replacing(partners=partners)

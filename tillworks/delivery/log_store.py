@@ -2,21 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.sources import layouts
+from tillworks.sources.files import files_digest
 from tillworks.sources.warehouse import Snapshot, Transaction
 
 BY_QUARTER = "user_logs"
 BY_VISITOR = "user_logs_by_visitor"
 
+# The mark that names, by their digest, the log files whose rows are known to be in the quarterly store.
+_LOADED = "user_logs_loaded"
+
 
 def store_by_quarter(tx: Transaction, user_logs: DataFrame) -> DataFrame:
-    """Store the whole log in one partition per quarter, and one more for undated rows."""
-    return tx.replace(BY_QUARTER, layouts.by_quarter(user_logs, "datetime"), layouts.PERIOD)
+    """Store the whole log in one partition per quarter, and one more for undated rows.
+
+    Rows that are stored already, by a stream or an earlier run, stay and are not added again.
+    """
+    digest = files_digest(user_logs)
+    if not tx.has(BY_QUARTER):
+        append_by_quarter(tx, user_logs)
+    elif tx.tables[BY_QUARTER].partition_by is None:
+        restored = tx.read(BY_QUARTER)
+        whole = restored.unionByName(user_logs.exceptAll(restored))
+        tx.replace(BY_QUARTER, layouts.by_quarter(whole, "datetime"), layouts.PERIOD)
+    elif not digest or tx.marks.get(_LOADED) != digest:
+        append_by_quarter(tx, user_logs.exceptAll(tx.read(BY_QUARTER).drop(layouts.PERIOD)))
+    tx.marks[_LOADED] = digest
+    return tx.read(BY_QUARTER)
+
+
+def whole_log(snapshot: Snapshot, given: Callable[[], DataFrame]) -> DataFrame:
+    """The stored log. If only a stream has written to it, the ``given`` rows that it lacks count too."""
+    if not snapshot.has(BY_QUARTER):
+        return given()
+    stored = snapshot.read(BY_QUARTER).drop(layouts.PERIOD)
+    is_whole = _LOADED in snapshot.marks or not snapshot.tables[BY_QUARTER].awaits_seed
+    return stored if is_whole else stored.unionByName(given().exceptAll(stored))
 
 
 def append_by_quarter(tx: Transaction, user_logs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.delivery import age_groups, log_store, recording
-from tillworks.delivery.tables import DeliveryTables, unnest
+from tillworks.delivery.tables import DeliveryTables
 from tillworks.functions.dates import strict_date
 from tillworks.operators.mutations import retype_column, union_all
 from tillworks.plans.concurrency import concurrently
@@ -47,13 +47,14 @@ def migrate(tx: Transaction, old: DeliveryTables, call_log: DataFrame, as_of: da
 
     def orders_users_and_summary() -> None:
         concurrently(tx.spark, lambda: recording.record_orders(tx, call_log), lambda: retype_birth_dates(tx))
-        lines = unnest(tx.read("orders"), "order_items")
-        age_groups.refresh(tx, old.replacing(order_lines=lines, users=tx.read("users")), as_of)
-
-    steps = [orders_users_and_summary, lambda: recording.record_payments(tx, call_log)]
-    if not tx.has(log_store.BY_QUARTER):
-        steps.append(lambda: log_store.store_by_quarter(tx, old.user_logs))
-    concurrently(tx.spark, *steps)
+        age_groups.refresh(tx, old.as_stored_in(tx), as_of)
+
+    concurrently(
+        tx.spark,
+        orders_users_and_summary,
+        lambda: recording.record_payments(tx, call_log),
+        lambda: log_store.store_by_quarter(tx, old.user_logs),
+    )
 
 
 def table_summary(snapshot: Snapshot) -> DataFrame:

@@ -18,17 +18,12 @@ def monthly_revenue(order_lines: DataFrame, dishes: DataFrame) -> DataFrame:
     day first, so a best seller is priced once a day and no line is ever paired with each of its periods.
     """
     day = F.col("day")
-
-    def if_valid(period: Column) -> Column:
-        rank = F.struct(period["date_begin"], period["price"].alias("price"))
-        return F.when(_covers_some_of(period, day, day), rank)
-
     return (
         order_lines.where("count IS NOT NULL AND order_dt IS NOT NULL")
         .groupBy(F.col("item").alias("object_id"), day_of("order_dt").alias("day"))
         .agg(F.count("*").alias("n_lines"), F.sum("count").alias("quantity"))
         .join(dishes, "object_id")
-        .withColumn("price", F.array_max(F.transform("prices", if_valid))["price"])
+        .withColumn("price", _price_on(day))
         .groupBy("rest_id", F.trunc(day, "month").alias("month_start"))
         .agg(
             F.sum("n_lines").alias("n_lines"),
@@ -87,6 +82,41 @@ def history_faults(dishes: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
+def price_timeline(dishes: DataFrame) -> DataFrame:
+    """One row per dish and unbroken run of days at one price. ``valid_to`` is null for a run that never ends.
+
+    A price can change only where a period begins or has just ended, so each dish is priced on those days alone,
+    within its own row. Days without a price stay gaps.
+    """
+    prices = F.col("prices")
+    after_ends = F.transform(prices["date_end"].cast("array<date>"), lambda day: day + 1)
+    borders = F.array_compact(F.array_union(prices["date_begin"].cast("array<date>"), after_ends))
+    priced = F.transform(F.sort_array(borders), lambda day: F.struct(day.alias("day"), _price_on(day).alias("price")))
+    changes = F.filter("priced", lambda border, at: ~border["price"].eqNullSafe(F.get("priced", at - 1)["price"]))
+
+    def run(change: Column, at: Column) -> Column:
+        last_day = F.get("changes", at + 1)["day"] - 1
+        fields = [change["price"].alias("price"), change["day"].alias("valid_from"), last_day.alias("valid_to")]
+        return F.when(change["price"].isNotNull(), F.struct(*fields))
+
+    return (
+        dishes.withColumn("priced", priced)
+        .withColumn("changes", changes)
+        .select("object_id", F.posexplode(F.array_compact(F.transform("changes", run))))
+        .select("object_id", (F.col("pos") + 1).alias("version"), "col.*")
+    )
+
+
+def _price_on(day: Column) -> Column:
+    """The price of the valid period that began last, then of the dearest; null if none is valid."""
+
+    def if_valid(period: Column) -> Column:
+        rank = F.struct(period["date_begin"], period["price"].alias("price"))
+        return F.when(_covers_some_of(period, day, day), rank)
+
+    return F.array_max(F.transform("prices", if_valid))["price"]
+
+
 def _covers_some_of(period: Column, first: Column, last: Column) -> Column:
     """Whether a period has a price and is valid on at least one day from ``first`` to ``last``."""
     begin, end = period["date_begin"].cast("date"), period["date_end"].cast("date")

@@ -1,6 +1,7 @@
 """Entry points that report on the delivery tables without changing them.
 
 A report on all users, visitors or cities takes an optional id that narrows it to one at the scan.
+Given a ``warehouse_dir``, a report reads the tables that are stored there, and so sees what jobs have recorded.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.delivery import baskets, fulfilment, pricing, reports, statements, visitors
+from tillworks.delivery.cohorts import monthly_retention
 from tillworks.delivery.parameters import STANDING
 from tillworks.delivery.recommendations import recommend
 from tillworks.delivery.risk import unpaid_risk
@@ -23,15 +25,22 @@ TRAINED_BEFORE = date(2021, 10, 1)
 
 
 def average_dish_price(
-    spark: SparkSession, data_dir: str, restaurant_code: str = STANDING.restaurant_code, as_of: date = STANDING.as_of
+    spark: SparkSession,
+    data_dir: str,
+    restaurant_code: str = STANDING.restaurant_code,
+    as_of: date = STANDING.as_of,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The mean price of one restaurant's dishes on a given day."""
-    return reports.mean_price_on(DeliveryTables.load(spark, data_dir).dish_prices, restaurant_code, as_of)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.mean_price_on(tables.dish_prices, restaurant_code, as_of)
 
 
-def order_info(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+def order_info(
+    spark: SparkSession, data_dir: str, user_id: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Users' orders with their cost and current status."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     orders, statuses = only(tables.orders, user_id=user_id), tables.order_statuses
     if user_id is not None:
         statuses = statuses.join(orders, "order_id", "left_semi")
@@ -39,20 +48,30 @@ def order_info(spark: SparkSession, data_dir: str, user_id: str | None = None) -
 
 
 def users_by_last_name(
-    spark: SparkSession, data_dir: str, last_names: tuple[str, ...] = STANDING.last_names
+    spark: SparkSession,
+    data_dir: str,
+    last_names: tuple[str, ...] = STANDING.last_names,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The users whose surname is on a list."""
-    return reports.users_named(load_table(spark, data_dir, "delivery_users"), last_names)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.users_named(tables.users, last_names)
 
 
-def dishes_by_prefix(spark: SparkSession, data_dir: str, prefix: str = STANDING.dish_prefix) -> DataFrame:
+def dishes_by_prefix(
+    spark: SparkSession, data_dir: str, prefix: str = STANDING.dish_prefix, warehouse_dir: str | None = None
+) -> DataFrame:
     """The dishes whose name starts in a given way; by default the salads."""
-    return reports.dishes_named(load_table(spark, data_dir, "dishes"), prefix)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.dishes_named(tables.dishes, prefix)
 
 
-def max_min_payment(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+def max_min_payment(
+    spark: SparkSession, data_dir: str, city_id: int | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The largest and the smallest single payment per city."""
-    return reports.payment_extremes(only(DeliveryTables.load(spark, data_dir).order_payments, city_id=city_id))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.payment_extremes(only(tables.order_payments, city_id=city_id))
 
 
 def partners_by_type(
@@ -60,40 +79,52 @@ def partners_by_type(
     data_dir: str,
     partner_type: str = STANDING.partner_type,
     city_name: str = STANDING.partner_city,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The partners of one type in a city given by name."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return reports.partners_in(tables.partners, tables.cities, partner_type, city_name)
 
 
-def user_actions(spark: SparkSession, data_dir: str, visitor_uuid: str | None = None) -> DataFrame:
+def user_actions(
+    spark: SparkSession, data_dir: str, visitor_uuid: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Visitors' events, numbered in time order."""
-    return reports.numbered_actions(only(load_table(spark, data_dir, "user_logs"), visitor_uuid=visitor_uuid))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.numbered_actions(only(tables.user_logs, visitor_uuid=visitor_uuid))
 
 
-def logs_after_day(spark: SparkSession, data_dir: str, as_of: date = STANDING.as_of) -> DataFrame:
+def logs_after_day(
+    spark: SparkSession, data_dir: str, as_of: date = STANDING.as_of, warehouse_dir: str | None = None
+) -> DataFrame:
     """The log rows dated after a given day."""
-    return reports.logs_after(load_table(spark, data_dir, "user_logs"), as_of)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.logs_after(tables.user_logs, as_of)
 
 
-def unpaid_status_rows(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+def unpaid_status_rows(
+    spark: SparkSession, data_dir: str, city_id: int | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Per city, the number of status rows of orders that were never marked paid."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     summarised = reports.with_status_summary(only(tables.orders, city_id=city_id), tables.order_statuses)
     return reports.unpaid_statuses_per_city(summarised)
 
 
-def unpaid_orders(spark: SparkSession, data_dir: str, city_id: int | None = None) -> DataFrame:
+def unpaid_orders(
+    spark: SparkSession, data_dir: str, city_id: int | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Per city, the number of orders that were never marked paid."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return reports.unpaid_orders_per_city(only(tables.orders, city_id=city_id), tables.order_statuses)
 
 
 def expensive_dish_share(
-    spark: SparkSession, data_dir: str, threshold: Decimal = STANDING.price_threshold
+    spark: SparkSession, data_dir: str, threshold: Decimal = STANDING.price_threshold, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The share of current dish prices above a threshold."""
-    return reports.expensive_share(DeliveryTables.load(spark, data_dir).dish_prices, threshold)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.expensive_share(tables.dish_prices, threshold)
 
 
 def users_born_near(
@@ -102,107 +133,150 @@ def users_born_near(
     city_id: int = STANDING.birth_city_id,
     as_of: date = STANDING.as_of,
     days: int = STANDING.birth_days,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """A city's users whose birth date, year included, lies within a few days of a given day."""
-    return reports.born_near(load_table(spark, data_dir, "delivery_users"), city_id, as_of, days)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.born_near(tables.users, city_id, as_of, days)
 
 
-def birthdays_on(spark: SparkSession, data_dir: str, city_id: int = 4, month: int = 12, day: int = 31) -> DataFrame:
+def birthdays_on(
+    spark: SparkSession,
+    data_dir: str,
+    city_id: int = 4,
+    month: int = 12,
+    day: int = 31,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
     """A city's users whose birthday falls on a given day of the year."""
-    return reports.with_birthday(load_table(spark, data_dir, "delivery_users"), city_id, month, day)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.with_birthday(tables.users, city_id, month, day)
 
 
-def avg_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_category(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The mean current price of fish, meat and spicy dishes, one labelled row each."""
-    return reports.category_prices(DeliveryTables.load(spark, data_dir).dish_prices)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.category_prices(tables.dish_prices)
 
 
-def avg_price_by_category_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_price_by_category_wide(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The mean current price of fish, meat and spicy dishes, side by side in one row."""
-    return reports.category_prices_wide(DeliveryTables.load(spark, data_dir).dish_prices)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.category_prices_wide(tables.dish_prices)
 
 
 def cities_by_sales(
-    spark: SparkSession, data_dir: str, start: date = STANDING.sales_start, end: date = STANDING.sales_end
+    spark: SparkSession,
+    data_dir: str,
+    start: date = STANDING.sales_start,
+    end: date = STANDING.sales_end,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Cities ranked by their sales from the start day up to but excluding the end day."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return reports.city_ranking(tables.orders, tables.cities, start, end)
 
 
-def user_order_count(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
+def user_order_count(
+    spark: SparkSession, data_dir: str, user_id: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The number of orders per user."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return reports.orders_per_user(only(tables.orders, user_id=user_id), only(tables.users, user_id=user_id))
 
 
-def dishes_above_avg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def dishes_above_avg_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The dishes that sell more than the average item, by name."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return reports.above_average_dishes(tables.order_lines, tables.dishes)
 
 
-def order_date_lookup(spark: SparkSession, data_dir: str, order_id: int = 153) -> DataFrame:
+def order_date_lookup(
+    spark: SparkSession, data_dir: str, order_id: int = 153, warehouse_dir: str | None = None
+) -> DataFrame:
     """When one order was placed."""
-    return reports.order_date(load_table(spark, data_dir, "delivery_orders"), order_id)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.order_date(tables.orders, order_id)
 
 
-def orders_since_midnight(spark: SparkSession, data_dir: str, as_of: date = STANDING.as_of) -> DataFrame:
+def orders_since_midnight(
+    spark: SparkSession, data_dir: str, as_of: date = STANDING.as_of, warehouse_dir: str | None = None
+) -> DataFrame:
     """The orders placed since the start of a given day."""
-    return reports.orders_since(load_table(spark, data_dir, "delivery_orders"), as_of)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return reports.orders_since(tables.orders, as_of)
 
 
-def dish_revenue_at_valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def dish_revenue_at_valid_prices(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Order lines valued at the price in force on their day, per restaurant and month."""
-    order_lines = DeliveryTables.load(spark, data_dir).order_lines
-    return pricing.monthly_revenue(order_lines, load_table(spark, data_dir, "dishes"))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return pricing.monthly_revenue(tables.order_lines, tables.nested_dishes)
 
 
-def dish_price_history_audit(spark: SparkSession, data_dir: str, year: int = STANDING.as_of.year) -> DataFrame:
+def dish_price_history_audit(
+    spark: SparkSession, data_dir: str, year: int = STANDING.as_of.year, warehouse_dir: str | None = None
+) -> DataFrame:
     """The dishes whose price periods leave gaps or overlap in a year, or have more than one open end."""
-    return pricing.history_faults(load_table(spark, data_dir, "dishes"), date(year, 1, 1), date(year, 12, 31))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return pricing.history_faults(tables.nested_dishes, date(year, 1, 1), date(year, 12, 31))
+
 
+def user_cohort_retention(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Users grouped by the month of their first order, and how many of them order again in each later month."""
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return monthly_retention(tables.orders)
 
-def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def payment_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The orders whose cost, payments and paid status disagree."""
-    orders = load_table(spark, data_dir, "delivery_orders")
-    return fulfilment.payment_problems(orders, load_table(spark, data_dir, "order_statuses"))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return fulfilment.payment_problems(tables.order_balances, tables.order_statuses)
 
 
-def order_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_stage_durations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per city, how long orders take to be paid, dispatched and delivered."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return fulfilment.stage_durations(tables.orders, tables.order_statuses)
 
 
-def dishes_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def dishes_ordered_together(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The pairs of dishes that are ordered together, and how much more often than by chance."""
-    return baskets.ordered_together(load_table(spark, data_dir, "delivery_orders"))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return baskets.ordered_together(tables.nested_orders)
 
 
-def approx_best_selling_dishes(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
+def approx_best_selling_dishes(
+    spark: SparkSession, data_dir: str, share: float = 0.001, warehouse_dir: str | None = None
+) -> DataFrame:
     """The items that take a noticeable share of all order lines, with estimated counts."""
-    return baskets.frequent_items(ordered_items(load_table(spark, data_dir, "delivery_orders")), share)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return baskets.frequent_items(ordered_items(tables.nested_orders), share)
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
+def visitor_sessions(
+    spark: SparkSession, data_dir: str, idle_minutes: int = 30, warehouse_dir: str | None = None
+) -> DataFrame:
     """Visitors' events cut into sessions, with their length and whether they hold an order."""
-    return visitors.sessions(load_table(spark, data_dir, "user_logs"), idle_minutes)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return visitors.sessions(tables.user_logs, idle_minutes)
 
 
-def visitor_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_order_funnel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per day, how many visitors get from viewing a dish through cart and checkout to an order."""
-    return visitors.daily_funnel(load_table(spark, data_dir, "user_logs"))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return visitors.daily_funnel(tables.user_logs)
 
 
-def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_identity_groups(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Visitor ids joined through shared sign-ins, so that a household can be followed across devices."""
-    return visitors.identity_groups(load_table(spark, data_dir, "user_logs"))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return visitors.identity_groups(tables.user_logs)
 
 
-def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimated distinct visitors per day, per quarter and overall."""
-    return visitors.estimated_visitors(load_table(spark, data_dir, "user_logs"))
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    return visitors.estimated_visitors(tables.user_logs)
 
 
 def approx_statement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,21 +284,29 @@ def approx_statement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.latency_quantiles(statements.executions_in(load_table(spark, data_dir, "call_log")))
 
 
-def unpaid_order_risk(spark: SparkSession, data_dir: str, trained_before: date = TRAINED_BEFORE) -> DataFrame:
+def unpaid_order_risk(
+    spark: SparkSession, data_dir: str, trained_before: date = TRAINED_BEFORE, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each order's chance of staying unpaid, as learned from past orders."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return unpaid_risk(tables.orders, tables.order_statuses, trained_before)
 
 
-def user_taste_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+def user_taste_segments(
+    spark: SparkSession, data_dir: str, segments: int = 4, warehouse_dir: str | None = None
+) -> DataFrame:
     """Users grouped by the share of spicy, fish and meat dishes in their orders."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return taste_segments(tables.order_lines, tables.dishes, segments)
 
 
 def dish_recommendations(
-    spark: SparkSession, data_dir: str, trained_before: date = TRAINED_BEFORE, n: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    trained_before: date = TRAINED_BEFORE,
+    n: int = 5,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The untried dishes to suggest to each user, as learned from past orders."""
-    tables = DeliveryTables.load(spark, data_dir)
+    tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
     return recommend(tables.order_lines, tables.dishes, trained_before, n)

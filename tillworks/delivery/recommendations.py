@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import instant
 from tillworks.operators.ordering import in_order
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.spreading import count_up_to, lookup
+from tillworks.operators.spreading import count_up_to, even_lookup, lookup
 from tillworks.plans.staging import stage
 
 # The list of all dishes weighs as much as this many of a user's own lines.
@@ -38,8 +38,7 @@ def recommend(order_lines: DataFrame, dishes: DataFrame, trained_before: date, n
     weight = F.when(F.col("list") == _OVERALL, _OVERALL_WEIGHT).otherwise(F.sum("lines"))
     interests = listed.groupBy("user_id", "list").agg(weight.alias("weight"), F.count("*").alias("n_tried"))
     candidates = (
-        count_up_to(interests, F.col("n_tried") + n, "rank")
-        .join(_popularity(listed), ["list", "rank"])
+        even_lookup(count_up_to(interests, F.col("n_tried") + n, "rank"), stage(_popularity(listed)), ["list", "rank"])
         .join(tried, ["user_id", "item"], "left_anti")
         .groupBy("user_id", "item")
         .agg(F.max(F.col("weight") * F.col("share")).alias("score"))

@@ -28,10 +28,17 @@ def record_orders(tx: Transaction, call_log: DataFrame) -> None:
     """Append one order per new call to ``orders``, with the next ids in call order and the call's time."""
     calls = not_yet_applied(tx, "orders", calls_to(call_log, "insert_order", "new_order"))
     numbered, _ = concurrently(
-        tx.spark, lambda: _with_next_ids(tx, "orders", "order_id", calls), lambda: _prepare(tx, "orders", _CALL_ID)
+        tx.spark, lambda: _with_next_ids(tx, "orders", "order_id", calls), lambda: prepare_orders(tx)
     )
     tx.append("orders", numbered.select("order_id", F.col("called_at").alias("order_dt"), "new_order.*", "call_id"))
-    require_none({"orders key": primary_key_violations(tx.read("orders"), ["order_id"])})
+
+
+def prepare_orders(tx: Transaction) -> None:
+    """Store ``orders`` if absent, and check their key once. Ids that come from the sequence can't break it."""
+    tx.create("orders")
+    if _CALL_ID.name not in tx.tables["orders"].schema.names:
+        require_none({"orders key": primary_key_violations(tx.read("orders"), ["order_id"])})
+        tx.add_column("orders", _CALL_ID)
 
 
 def prepare_payments(tx: Transaction) -> None:

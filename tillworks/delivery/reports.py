@@ -87,14 +87,13 @@ def with_status_summary(orders: DataFrame, order_statuses: DataFrame) -> DataFra
 
 def current_statuses(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
     """Each order with every known status that it has at its latest status time, repeats included."""
-    latest = top_per_group(_statuses_per_time(order_statuses), ["order_id"], [F.desc("status_dt")], 1)
-    return _one_row_per_status(orders.join(latest, "order_id"))
+    return one_row_per_status(with_latest_statuses(orders, order_statuses))
 
 
-def current_statuses_by_summary(summarised_orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
-    """The same for orders that are stored with their latest status time, which spares the search for it."""
-    orders = summarised_orders.withColumnRenamed("last_status_dt", "status_dt")
-    return _one_row_per_status(orders.join(_statuses_per_time(order_statuses), ["order_id", "status_dt"]))
+def with_latest_statuses(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
+    """The orders that have a dated status, with how often each known status was given at the latest time."""
+    latest = top_per_group(_statuses_per_time(order_statuses), ["order_id"], [F.desc("status_dt")], 1)
+    return orders.join(latest, "order_id")
 
 
 def _statuses_per_time(order_statuses: DataFrame) -> DataFrame:
@@ -103,7 +102,8 @@ def _statuses_per_time(order_statuses: DataFrame) -> DataFrame:
     return order_statuses.where("status_dt IS NOT NULL").groupBy("order_id", "status_dt").agg(*counts)
 
 
-def _one_row_per_status(counted: DataFrame) -> DataFrame:
+def one_row_per_status(counted: DataFrame) -> DataFrame:
+    """Turn the counts of ``with_latest_statuses`` back into rows."""
     order = ["user_id", "order_id", "order_dt", "final_cost"]
     named = counted.unpivot(order, list(STATUS_NAMES.values()), "status_name", "copies")
     return count_up_to(named, F.col("copies"), "copy").select(*order, "status_name")

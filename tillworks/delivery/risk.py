@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -14,12 +13,12 @@ from pyspark.sql import functions as F
 from tillworks.delivery.tables import with_paid_flag
 from tillworks.functions.arithmetic import or_zero
 from tillworks.functions.dates import instant
+from tillworks.operators.spreading import even_lookup
 from tillworks.plans.staging import stage
 
-_CATEGORIES = ("time_of_day", "device", "city", "discounted")
-# A category's value gets a weight of its own if it has this share of the orders, so at most 200 values do.
-# Rarer values share the baseline with null and unseen ones.
-_MIN_SHARE = 0.005
+# The categories that may have any number of values.
+_OPEN_CATEGORIES = ("device", "city")
+_TIMES_OF_DAY = 4
 # The precision of a normal prior on each weight. It keeps a city with few orders near the overall rate.
 _PRIOR_PRECISION = 5.0
 # The cost assumed for an order that states none.
@@ -30,7 +29,8 @@ def unpaid_risk(orders: DataFrame, order_statuses: DataFrame, trained_before: da
     """Score every dated order with a logistic regression fitted to the orders before ``trained_before``.
 
     All features are coarse, so the training orders collapse into counts per combination of features, and the
-    optimiser passes over those counts. The fitted weights then score the orders as a plain expression.
+    optimiser passes over those counts. Every city and device enters through its own smoothed log odds, which
+    stay in a table however many there are. The fitted weights then score the orders as a plain expression.
     """
     features = _features()
     described = with_paid_flag(orders.where("order_dt IS NOT NULL"), order_statuses).select(
@@ -41,47 +41,52 @@ def unpaid_risk(orders: DataFrame, order_statuses: DataFrame, trained_before: da
     )
     outcomes = [F.count("*").alias("count"), F.count_if("unpaid").alias("n_unpaid")]
     counts = stage(described.where("is_training").groupBy(*features).agg(*outcomes))
-    risk = 1 / (1 + F.exp(-_fitted_log_odds(counts)))
-    return described.select("order_id", "is_training", "unpaid", risk.alias("risk"))
+    return _scored(described, counts).select("order_id", "is_training", "unpaid", "risk")
 
 
 def _features() -> dict[str, Column]:
-    """The categories as text, and the cost in steps of half a doubling."""
+    """The time of day, the open categories as text, any discount, and the cost in steps of half a doubling."""
     cost = F.greatest(F.coalesce("final_cost", "total_cost", F.lit(_TYPICAL_COST)), F.lit(1))
     return {
-        "time_of_day": F.floor(F.hour("order_dt") / 6).cast("string"),
+        "time_of_day": F.floor(F.hour("order_dt") * _TIMES_OF_DAY / 24),
         "device": F.col("device_type"),
         "city": F.col("city_id").cast("string"),
-        "discounted": (or_zero("discount") > 0).cast("string"),
+        "discounted": or_zero("discount") > 0,
         "log_cost": F.rint(2 * F.log2(cost)) / 2,
     }
 
 
-def _fitted_log_odds(counts: DataFrame) -> Column:
-    """The log odds of staying unpaid, as an expression of the features."""
+def _scored(orders: DataFrame, counts: DataFrame) -> DataFrame:
+    """The orders with their ``risk``, as learned from the counted outcomes."""
     n_orders, n_unpaid = counts.agg(F.sum("count"), F.sum("n_unpaid")).fillna(0).first()
     if n_unpaid in (0, n_orders):
         # With one outcome or none there is nothing to tell apart, so every order gets the smoothed rate.
-        return F.lit(math.log((n_unpaid + 1) / (n_orders - n_unpaid + 1)))
+        return orders.withColumn("risk", F.lit((n_unpaid + 1) / (n_orders + 2)))
 
-    terms = [F.col("log_cost"), *_indicators(counts, _MIN_SHARE * n_orders)]
-    examples = counts.select(
+    effects = stage(_effects(counts, n_unpaid / n_orders))
+    flags = [F.col("discounted"), *(F.col("time_of_day") == number for number in range(_TIMES_OF_DAY))]
+    shifts = [or_zero(f"{category}_effect") for category in _OPEN_CATEGORIES]
+    terms = [term.cast("double") for term in (F.col("log_cost"), *flags, *shifts)]
+    examples = _with_effects(counts, effects).select(
         array_to_vector(F.array(*terms)).alias("features"), (F.col("n_unpaid") / F.col("count")).alias("label"), "count"
     )
     # The learner measures its penalty against the summed variance of the outcomes.
     penalty = _PRIOR_PRECISION / (n_unpaid * (1 - n_unpaid / n_orders))
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty).fit(examples)
-    return model.intercept + _sum([term * float(weight) for term, weight in zip(terms, model.coefficients)])
+    model = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=penalty).fit(stage(examples))
+    log_odds = model.intercept + sum(term * float(weight) for term, weight in zip(terms, model.coefficients))
+    return _with_effects(orders, effects).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
-def _indicators(counts: DataFrame, min_orders: float) -> list[Column]:
-    """For each common value of each category, 1 on the rows that have it and 0 on the others."""
-    values = counts.unpivot("count", list(_CATEGORIES), "category", "value").dropna()
-    common = values.groupBy("category", "value").agg(F.sum("count").alias("n")).where(F.col("n") >= min_orders)
-    return [F.col(category).eqNullSafe(value).cast("double") for category, value, _ in sorted(common.collect())]
+def _effects(counts: DataFrame, rate: float) -> DataFrame:
+    """How far each ``value`` of each open ``category`` shifts the log odds from those of the overall ``rate``."""
+    unpaid, paid = F.sum("n_unpaid"), F.sum("count") - F.sum("n_unpaid")
+    odds_ratio = (unpaid * (1 - rate) + _PRIOR_PRECISION) / (paid * rate + _PRIOR_PRECISION)
+    values = counts.unpivot(["count", "n_unpaid"], list(_OPEN_CATEGORIES), "category", "value")
+    return values.groupBy("category", "value").agg(F.log(odds_ratio).alias("effect"))
 
 
-def _sum(terms: Sequence[Column]) -> Column:
-    """Add in halves, which keeps the expression shallow however many terms there are."""
-    middle = len(terms) // 2
-    return _sum(terms[:middle]) + _sum(terms[middle:]) if middle else terms[0]
+def _with_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    for category in _OPEN_CATEGORIES:
+        own = effects.where(F.col("category") == category).select("value", "effect")
+        rows = even_lookup(rows, own.toDF(category, f"{category}_effect"), [category], "left")
+    return rows

@@ -243,3 +243,68 @@ MIGRATED_TABLES = "\nUNION ALL\n".join(
         ("age_group_preferences", f"({AGE_GROUP_PREFERENCES})", "report_date", "NULL"),
     ]
 )
+
+LOGS_OF_THE_HALF_YEAR = "FROM user_logs WHERE datetime >= '2021-07-01' AND datetime < '2021-12-28'"
+
+DAILY_CITY_STANDINGS = f"""
+WITH days AS (
+    SELECT DISTINCT called_at::DATE AS day FROM call_log WHERE proc_name IN ('insert_order', 'add_payment')),
+stored_orders AS (
+    SELECT order_id, order_dt, city_id, '-infinity'::DATE AS since FROM delivery_orders
+    UNION ALL
+    SELECT call_no + (SELECT coalesce(max(order_id), 0) FROM delivery_orders), called_at, new_order.city_id,
+           called_at::DATE
+    FROM {calls_to("insert_order")}),
+new_payments AS (SELECT order_id, payment_sum, called_at::DATE AS since FROM {calls_to("add_payment")}),
+paid AS (
+    SELECT order_id, min(since) AS paid_since
+    FROM (SELECT order_id, since FROM new_payments
+          UNION ALL SELECT order_id, '-infinity'::DATE FROM order_statuses WHERE status_id = 2)
+    GROUP BY ALL),
+sums AS (
+    SELECT day, order_id, count(*) AS n, max(payment_sum) AS highest, min(payment_sum) AS lowest
+    FROM (FROM new_payments UNION ALL SELECT order_id, payment_sum, '-infinity'::DATE FROM {_PAYMENTS})
+    JOIN days ON since <= day GROUP BY ALL)
+SELECT day AS business_date, city_id, count(*) AS n_orders, count(*) FILTER (order_dt > day) AS n_since_midnight,
+       count(*) FILTER (paid_since IS NULL OR paid_since > day) AS n_unpaid, coalesce(sum(n), 0)::BIGINT AS n_payments,
+       max(highest) AS max_payment, min(lowest) AS min_payment
+FROM stored_orders JOIN days ON since <= day LEFT JOIN paid USING (order_id) LEFT JOIN sums USING (day, order_id)
+GROUP BY ALL"""
+
+LOOKED_UP_ROWS = f"""
+SELECT 'orders' AS table_name, order_id::VARCHAR AS row_id, order_dt, NULL::DECIMAL(12,2) AS payment_sum,
+       NULL::DATE AS birth_date, (SELECT count(*) FROM delivery_orders) AS n_stored
+FROM delivery_orders WHERE order_id IN (153, 12345)
+UNION ALL
+SELECT 'payments', payment_id::VARCHAR, NULL, payment_sum, NULL, (SELECT count(*) FROM {_PAYMENTS})
+FROM {_PAYMENTS} WHERE order_id IN (153, 12345)
+UNION ALL
+SELECT 'users', user_id, NULL, NULL, born, (SELECT count(*) FROM delivery_users)
+FROM {_USERS} WHERE city_id = 4 AND strftime(born, '%m-%d') = '12-31'"""
+
+DISH_PRICE_TIMELINE = f"""
+WITH borders AS (SELECT DISTINCT object_id, unnest([date_begin::DATE, date_end::DATE + 1]) AS day FROM {_PRICES}),
+priced AS (
+    SELECT b.object_id, day, first(price ORDER BY date_begin DESC, price DESC) AS price
+    FROM borders b LEFT JOIN {_PRICES} p ON p.object_id = b.object_id AND {_valid_on("day")}
+    WHERE day IS NOT NULL GROUP BY ALL),
+changes AS (FROM priced QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY object_id ORDER BY day)),
+runs AS (SELECT *, lead(day) OVER (PARTITION BY object_id ORDER BY day) - 1 AS valid_to FROM changes)
+SELECT object_id, (row_number() OVER (PARTITION BY object_id ORDER BY day))::INTEGER AS version, price,
+       day AS valid_from, valid_to
+FROM runs WHERE price IS NOT NULL"""
+
+COHORT_RETENTION = """
+WITH used AS (
+    SELECT user_id, final_cost, date_trunc('month', order_dt)::DATE AS month,
+           min(month) OVER (PARTITION BY user_id) AS cohort_month
+    FROM delivery_orders WHERE user_id IS NOT NULL AND order_dt IS NOT NULL),
+calendar AS (
+    SELECT *, unnest(range(datediff('month', cohort_month, (SELECT max(month) FROM used)) + 1)) AS months_since
+    FROM (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM used GROUP BY ALL))
+SELECT c.cohort_month, months_since::INTEGER AS months_since, cohort_size, count(DISTINCT user_id) AS n_active,
+       count(user_id) AS n_orders, coalesce(sum(final_cost), 0)::DECIMAL(22,2) AS total_sales,
+       count(DISTINCT user_id) / cohort_size AS retention
+FROM calendar c
+LEFT JOIN used u ON u.cohort_month = c.cohort_month AND datediff('month', u.cohort_month, month) = months_since
+GROUP BY c.cohort_month, c.months_since, cohort_size"""

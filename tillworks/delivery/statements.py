@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from decimal import Decimal
 
-from tillworks.operators.ranking import distribution
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 PERCENTILES = {"p50_time": 50, "p95_time": 95, "p99_time": 99}
 
-# An estimate lies within one part in this many of the rank asked for.
-_QUANTILE_ACCURACY = 2000
-# Summaries hold doubles, which keep all six decimals of a time only up to this size.
-_LONGEST_EXACT_TIME = 10**9
+# A KLL sketch of this size misses the rank asked for by about one part in a thousand at most.
+_SKETCH_SIZE = 4000
+# Times have six decimals, so counted in these units they are whole numbers that fit a long.
+_TICK = Decimal("0.000001")
 
 
 def executions_in(call_log: DataFrame) -> DataFrame:
@@ -42,12 +42,13 @@ def slowest_first(totals: DataFrame, n: int) -> DataFrame:
 def latency_quantiles(executions: DataFrame) -> DataFrame:
     """Estimated percentiles of each statement's time, from summaries that merge across tasks.
 
-    Each estimate is a time that really occurred. A log with times too long for a summary is ranked exactly.
+    Each estimate is a time that really occurred, to its last digit.
     """
-    if not executions.where(~F.col("exec_time").between(-_LONGEST_EXACT_TIME, _LONGEST_EXACT_TIME)).isEmpty():
-        exact = distribution(executions, ["query_text"], "exec_time", PERCENTILES)
-        return exact.select("query_text", F.col("n").alias("calls"), *PERCENTILES)
-    shares = [percent / 100 for percent in PERCENTILES.values()]
-    estimates = F.percentile_approx("exec_time", shares, _QUANTILE_ACCURACY)
-    named = [estimates[position].alias(name) for position, name in enumerate(PERCENTILES)]
-    return executions.groupBy("query_text").agg(F.count("*").alias("calls"), *named)
+
+    def estimate(percent: int) -> Column:
+        ticks = F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100))
+        return (ticks * F.lit(_TICK)).cast(executions.schema["exec_time"].dataType)
+
+    sketch = F.kll_sketch_agg_bigint((F.col("exec_time") / F.lit(_TICK)).cast("bigint"), _SKETCH_SIZE)
+    sketches = executions.groupBy("query_text").agg(F.count("*").alias("calls"), sketch.alias("sketch"))
+    return sketches.withColumns({name: estimate(percent) for name, percent in PERCENTILES.items()}).drop("sketch")

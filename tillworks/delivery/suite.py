@@ -13,12 +13,13 @@ from tillworks.delivery import reports
 from tillworks.delivery.parameters import ReportParameters
 from tillworks.delivery.tables import DeliveryTables
 from tillworks.plans.measuring import timed
+from tillworks.sources.files import files_digest
 from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import Warehouse
 
-INPUT_TABLES = ("delivery_orders", "order_statuses", "delivery_users", "dishes", "user_logs", "nation")
-
 _PROGRESS = "report_suite"
+# Between them these views read every file that a report does.
+_VIEWS = ("order_lines", "payments", "order_statuses", "users", "dish_prices", "user_logs", "partners", "cities")
 
 
 class Report(NamedTuple):
@@ -52,19 +53,19 @@ REPORTS = (
 )
 
 
-def run_suite(
-    warehouse: Warehouse, tables: DeliveryTables, parameters: ReportParameters, run_label: str = ""
-) -> DataFrame:
+def run_suite(warehouse: Warehouse, tables: DeliveryTables, parameters: ReportParameters) -> DataFrame:
     """Store every report under its name, then ``report_runs`` and the CSV ``slowest_reports``.
 
     Reports run one after another, so that their times are their own, and each is published as it ends.
-    Starting again with the same parameters and ``run_label`` resumes with the first unfinished one;
-    another label, or other parameters, runs them all afresh. Returns ``report_runs``.
+    A run that was stopped resumes with the first unfinished one, provided that the parameters and the input
+    files are the same. Any other start runs them all afresh. Returns ``report_runs``.
     """
-    run_id = hashlib.sha256(f"{parameters!r} {run_label}".encode()).hexdigest()
+    inputs = files_digest(*(getattr(tables, view) for view in _VIEWS))
+    run_id = hashlib.sha256(f"{parameters!r} {inputs}".encode()).hexdigest()
     runs = [(report.number, report.name, *_run(warehouse, report, tables, parameters, run_id)) for report in REPORTS]
     log = literal_table(warehouse.spark, runs, "report_no int, report_name string, n_rows bigint, seconds double")
     with warehouse.transaction() as tx:
+        del tx.marks[_PROGRESS]
         tx.replace_csv("slowest_reports", log.orderBy(F.desc("seconds"), "report_no").limit(5))
         return tx.replace("report_runs", log.coalesce(1))
 

@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tillworks.delivery import log_store
+from tillworks.functions.arithmetic import or_zero
 from tillworks.functions.dates import strict_date
+from tillworks.operators.spreading import even_lookup
 from tillworks.sources.tables import load_table
+from tillworks.sources.warehouse import Snapshot, Warehouse
 
 # The order status codes.
 CREATED, PAID, COOKING, ON_THE_WAY, DELIVERED, CANCELLED = range(1, 7)
@@ -27,6 +31,8 @@ STATUS_NAMES = {
 # The dish flags. Only a value of 1 means yes.
 TASTES = ("spicy", "fish", "meat")
 
+_TOTAL = "decimal(22,2)"
+
 
 def unnest(rows: DataFrame, column: str, explode: Callable[[str], Column] = F.explode) -> DataFrame:
     """One row per element of a list of structs. Unlike ``inline``, this lets the scan skip unused fields."""
@@ -51,6 +57,11 @@ def with_paid_flag(orders: DataFrame, order_statuses: DataFrame, how: str = "lef
     return orders.join(flags, "order_id", how).fillna(False, "marked_paid")
 
 
+def with_tastes(order_lines: DataFrame, dishes: DataFrame) -> DataFrame:
+    """The lines of known dishes, with their dish's flags. The lines of a best seller are never gathered."""
+    return even_lookup(order_lines, dishes.selectExpr("object_id AS item", *TASTES), ["item"])
+
+
 def taste_counts() -> list[Column]:
     """Aggregates over order lines with their dish's flags: ``lines``, and the lines of each taste."""
     return [F.count("*").alias("lines"), *[F.count_if(F.col(taste) == 1).alias(taste) for taste in TASTES]]
@@ -65,9 +76,14 @@ class DeliveryTables:
     def __init__(self, read: Callable[[str], DataFrame]) -> None:
         self._read = read
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> DeliveryTables:
-        return cls(partial(load_table, spark, data_dir))
+    @staticmethod
+    def load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DeliveryTables:
+        """The tables of a data folder, or of the latest version of a warehouse wherever that has them."""
+        given = DeliveryTables(partial(load_table, spark, data_dir))
+        return given.as_stored_in(Warehouse(spark, warehouse_dir).snapshot()) if warehouse_dir else given
+
+    def as_stored_in(self, snapshot: Snapshot) -> DeliveryTables:
+        return StoredDeliveryTables(self._read, snapshot)
 
     def replacing(self, **views: DataFrame) -> DeliveryTables:
         """The same tables with some views taken from elsewhere."""
@@ -79,9 +95,24 @@ class DeliveryTables:
     def orders(self) -> DataFrame:
         return self._read("delivery_orders").drop("order_items", "payments")
 
+    @cached_property
+    def nested_orders(self) -> DataFrame:
+        """The orders with their list of ``order_items``."""
+        return self._read("delivery_orders")
+
     @cached_property
     def order_lines(self) -> DataFrame:
-        return unnest(self._read("delivery_orders").drop("payments"), "order_items")
+        return unnest(self.nested_orders.drop("payments"), "order_items")
+
+    @cached_property
+    def order_balances(self) -> DataFrame:
+        """Each order's ``final_cost``, its number of payments and their ``paid_total``."""
+
+        def add(total: Column, payment: Column) -> Column:
+            return (total + or_zero(payment["payment_sum"])).cast(_TOTAL)
+
+        total = F.aggregate("payments", F.lit(0).cast(_TOTAL), add)
+        return _balances(self._read("delivery_orders"), F.array_size("payments"), total)
 
     @cached_property
     def order_payments(self) -> DataFrame:
@@ -96,6 +127,11 @@ class DeliveryTables:
     def dishes(self) -> DataFrame:
         return self._read("dishes").drop("prices")
 
+    @cached_property
+    def nested_dishes(self) -> DataFrame:
+        """The dishes with their list of ``prices``."""
+        return self._read("dishes")
+
     @cached_property
     def dish_prices(self) -> DataFrame:
         return unnest(self._read("dishes"), "prices")
@@ -121,16 +157,36 @@ class DeliveryTables:
         return self._read("nation").selectExpr("CAST(n_nationkey AS bigint) AS city_id", "n_name AS city_name")
 
 
-class FlatDeliveryTables(DeliveryTables):
-    """The same views of flat tables, such as those of a restored dump."""
+class StoredDeliveryTables(DeliveryTables):
+    """The same views of a warehouse, whether jobs have filled it or a flat dump was restored into it.
+
+    A table that the warehouse lacks still comes from ``read``.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], stored: Snapshot) -> None:
+        super().__init__(read)
+        self._stored, self._given = stored, DeliveryTables(read)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._read("orders")
+        return self._current("orders").drop("order_items")
+
+    @cached_property
+    def nested_orders(self) -> DataFrame:
+        if self._stored.has("order_items"):
+            return _nested(self.orders, self._stored.read("order_items"), "order_id", "order_items")
+        return self._current("orders") if self._stored.has("orders") else self._given.nested_orders
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        return self.orders.join(self._read("order_items"), "order_id")
+        if self._stored.has("order_items"):
+            return self.orders.join(self._stored.read("order_items"), "order_id")
+        return super().order_lines
+
+    @cached_property
+    def order_balances(self) -> DataFrame:
+        sums = self.payments.groupBy("order_id").agg(F.count("*").alias("count"), F.sum("payment_sum").alias("total"))
+        return _balances(self.orders.join(sums, "order_id", "left"), F.col("count"), F.col("total"))
 
     @cached_property
     def order_payments(self) -> DataFrame:
@@ -138,12 +194,55 @@ class FlatDeliveryTables(DeliveryTables):
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._read("payments")
+        return self._current("payments")
+
+    @cached_property
+    def dishes(self) -> DataFrame:
+        return self._current("dishes")
+
+    @cached_property
+    def nested_dishes(self) -> DataFrame:
+        if self._stored.has("dishes_prices"):
+            return _nested(self.dishes, self._flat_prices, "object_id", "prices")
+        return self._given.nested_dishes
 
     @cached_property
     def dish_prices(self) -> DataFrame:
-        return self.dishes.join(self._read("dishes_prices").withColumnRenamed("dishes_id", "object_id"), "object_id")
+        if self._stored.has("dishes_prices"):
+            return self.dishes.join(self._flat_prices, "object_id")
+        return self._given.dish_prices
 
     @cached_property
     def users(self) -> DataFrame:
-        return self._read("users")
+        return self._current("users")
+
+    @cached_property
+    def order_statuses(self) -> DataFrame:
+        return self._current("order_statuses")
+
+    @cached_property
+    def user_logs(self) -> DataFrame:
+        return log_store.whole_log(self._stored, lambda: self._given.user_logs)
+
+    @property
+    def _flat_prices(self) -> DataFrame:
+        return self._stored.read("dishes_prices").withColumnRenamed("dishes_id", "object_id")
+
+    def _current(self, name: str) -> DataFrame:
+        if not self._stored.has(name):
+            return getattr(self._given, name)
+        rows = self._stored.read(name).drop("call_id")
+        if self._stored.tables[name].awaits_seed:
+            return rows.unionByName(getattr(self._given, name), allowMissingColumns=True)
+        return rows
+
+
+def _balances(orders: DataFrame, count: Column, total: Column) -> DataFrame:
+    sums = [or_zero(count).cast("bigint").alias("n_payments"), or_zero(total).cast(_TOTAL).alias("paid_total")]
+    return orders.select("order_id", "final_cost", *sums)
+
+
+def _nested(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
+    """Put a dump's child rows back into the lists that they were written from."""
+    lists = children.groupBy(key).agg(F.collect_list(F.struct(*children.drop(key).columns)).alias(name))
+    return parents.join(lists, key, "left")

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.delivery.tables import TASTES, taste_counts
+from tillworks.delivery.tables import TASTES, taste_counts, with_tastes
 from tillworks.plans.staging import stage
 
 _SHARES = [f"{taste}_share" for taste in TASTES]
@@ -23,8 +23,7 @@ def taste_segments(order_lines: DataFrame, dishes: DataFrame, segments: int = 4)
     """
     shares = [(F.col(taste) / F.col("lines")).alias(name) for taste, name in zip(TASTES, _SHARES)]
     users = stage(
-        order_lines.where("user_id IS NOT NULL")
-        .join(dishes.selectExpr("object_id AS item", *TASTES), "item")
+        with_tastes(order_lines.where("user_id IS NOT NULL").select("user_id", "item"), dishes)
         .groupBy("user_id")
         .agg(*taste_counts())
         .select("user_id", *shares)

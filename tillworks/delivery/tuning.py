@@ -1,27 +1,31 @@
-"""Speeding up the slowest standing reports by storing their tables in a layout that suits them."""
+"""Speeding up the slowest standing reports by storing their tables in a layout that suits them.
+
+A report with a filter gets its table sorted or partitioned by it, so that the scan skips rows. A report over
+all rows gains nothing from that, and gets its joins or sums stored instead.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.delivery import reports
 from tillworks.delivery.parameters import ReportParameters
 from tillworks.delivery.suite import REPORTS, Report
-from tillworks.delivery.tables import DeliveryTables, birth_date
+from tillworks.delivery.tables import TASTES, DeliveryTables, birth_date
+from tillworks.functions.dates import day_of
 from tillworks.operators.profiling import Fingerprint, fingerprint
-from tillworks.plans.concurrency import concurrently
 from tillworks.plans.measuring import timed
 from tillworks.sources import layouts
 from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import Warehouse
 
 _COMPARISON = """
-    report_no int, report_name string, layout string, rewritten boolean,
+    report_no int, report_name string, layout string, rewritten boolean, layout_seconds double,
     seconds_before double, seconds_after double, speedup double,
     rows_before bigint, rows_after bigint, same_result boolean"""
 
@@ -40,71 +44,94 @@ def _sorted(view: str, *keys: str) -> Layout:
     return Layout(f"{view}_by_{keys[0]}", view, lambda tables: layouts.clustered(getattr(tables, view), keys))
 
 
-def _orders_with_status(tables: DeliveryTables) -> DataFrame:
-    summarised = reports.with_status_summary(tables.orders, tables.order_statuses)
-    return layouts.clustered(summarised, ["user_id", "order_id"])
-
-
 def _users_with_dates(tables: DeliveryTables) -> DataFrame:
     return layouts.clustered(tables.users.withColumn("birth_date", birth_date(tables.users)), ["city_id", "birth_date"])
 
 
-_ORDERS_WITH_STATUS = Layout("orders_with_status", "orders", _orders_with_status)
-_OPEN_PRICES_FIRST = _sorted("dish_prices", "date_end", "object_id")
+def _monthly_payment_extremes(tables: DeliveryTables) -> DataFrame:
+    months = tables.order_payments.groupBy("city_id", F.trunc(day_of("order_dt"), "month").alias("month"))
+    extremes = months.agg(F.array(F.min("payment_sum"), F.max("payment_sum")).alias("payment_sum"))
+    return extremes.withColumn("payment_sum", F.explode("payment_sum"))
+
+
+_OPEN_PRICES = Layout(
+    "open_prices", "dish_prices", lambda t: t.dish_prices.where("date_end IS NULL").select("price", "date_end", *TASTES)
+)
 
 # The layout that each report runs best on.
 LAYOUTS = {
-    "average_dish_price": _OPEN_PRICES_FIRST,
-    "order_info": _ORDERS_WITH_STATUS,
+    "average_dish_price": _sorted("dish_prices", "rest_id", "date_begin"),
+    "order_info": Layout(
+        "orders_with_latest_statuses", "orders", lambda t: reports.with_latest_statuses(t.orders, t.order_statuses)
+    ),
     "users_by_last_name": _sorted("users", "last_name"),
     "dishes_by_prefix": _sorted("dishes", "name"),
-    "max_min_payment": _sorted("order_payments", "city_id", "order_id"),
+    "max_min_payment": Layout("monthly_payment_extremes", "order_payments", _monthly_payment_extremes),
     "partners_by_type": _sorted("partners", "type", "city_id"),
-    "user_actions": _sorted("user_logs", "visitor_uuid", "datetime"),
+    "user_actions": Layout("numbered_actions", "user_logs", lambda t: reports.numbered_actions(t.user_logs)),
     "logs_after_day": Layout(
         "user_logs_by_quarter", "user_logs", lambda t: layouts.by_quarter(t.user_logs, "datetime"), layouts.PERIOD
     ),
-    "unpaid_status_rows": _ORDERS_WITH_STATUS,
-    "expensive_dish_share": _OPEN_PRICES_FIRST,
+    "unpaid_status_rows": Layout(
+        "orders_with_status", "orders", lambda t: reports.with_status_summary(t.orders, t.order_statuses)
+    ),
+    "expensive_dish_share": _OPEN_PRICES,
     "users_born_near": Layout("users_by_birth_date", "users", _users_with_dates),
-    "avg_price_by_category": _OPEN_PRICES_FIRST,
+    "avg_price_by_category": _OPEN_PRICES,
     "cities_by_sales": _sorted("orders", "order_dt"),
-    "user_order_count": _ORDERS_WITH_STATUS,
-    "dishes_above_avg_sales": _sorted("order_lines", "item", "order_id"),
+    "user_order_count": Layout("orders_per_user", "users", lambda t: reports.orders_per_user(t.orders, t.users)),
+    "dishes_above_avg_sales": Layout(
+        "item_totals", "order_lines", lambda t: t.order_lines.groupBy("item").agg(F.sum("count").alias("count"))
+    ),
 }
 
 # Reports that must be put differently to gain from their layout. The others gain as they are.
 REWRITES: dict[str, Callable[[DeliveryTables, ReportParameters], DataFrame]] = {
-    "order_info": lambda t, p: reports.current_statuses_by_summary(t.orders, t.order_statuses),
-    "unpaid_status_rows": lambda t, p: reports.unpaid_statuses_per_city(t.orders),
+    "order_info": lambda t, p: reports.one_row_per_status(t.orders),
+    "user_actions": lambda t, p: t.user_logs,
     "logs_after_day": lambda t, p: layouts.time_range(t.user_logs, "datetime", p.as_of + timedelta(1), None),
+    "unpaid_status_rows": lambda t, p: reports.unpaid_statuses_per_city(t.orders),
+    "user_order_count": lambda t, p: t.users,
 }
 
 
-def tune_slowest(warehouse: Warehouse, tables: DeliveryTables, parameters: ReportParameters, n: int = 5) -> DataFrame:
-    """Time all reports, store the layouts of the ``n`` slowest, and time those again on them.
+def tuned(report: Report, tables: DeliveryTables, stored: DataFrame, parameters: ReportParameters) -> DataFrame:
+    """A report as it runs on its ``stored`` layout."""
+    return REWRITES.get(report.name, report.build)(tables.replacing(**{LAYOUTS[report.name].view: stored}), parameters)
 
-    Results are compared by fingerprint, because a faster report that answers differently is no gain. Times
-    are single readings, so on small tables they mostly show Spark warming up. The layouts are published
-    together with the comparison, ``tuning_results``, which is returned.
+
+def tune_slowest(
+    warehouse: Warehouse, tables: DeliveryTables, parameters: ReportParameters, n: int = 5, readings: int = 2
+) -> DataFrame:
+    """Time all reports, store the layouts of the ``n`` slowest, and compare those with and without them.
+
+    Both forms run once to warm up and then take turns for ``readings`` more; the best time of each counts.
+    ``layout_seconds`` is what the layout costs to write. Results are compared by fingerprint, because a faster
+    report that answers differently is no gain. The layouts are published together with the comparison,
+    ``tuning_results``, which is returned.
     """
+    if readings < 1:
+        raise ValueError("readings must be at least 1")
+
+    def as_it_is(report: Report) -> tuple[Fingerprint, float]:
+        return timed(lambda: fingerprint(report.build(tables, parameters)))
 
-    def measure(build: Callable[..., DataFrame], source: DeliveryTables) -> tuple[Fingerprint, float]:
-        return timed(lambda: fingerprint(build(source, parameters)))
+    def on_its_layout(report: Report) -> tuple[Fingerprint, float]:
+        stored = written[LAYOUTS[report.name]][0]
+        return timed(lambda: fingerprint(tuned(report, tables, stored, parameters)))
 
-    before = {report: measure(report.build, tables) for report in REPORTS}
-    slowest = sorted(REPORTS, key=lambda report: before[report][1], reverse=True)[:n]
+    def write(layout: Layout) -> tuple[DataFrame, float]:
+        return timed(lambda: tx.replace(layout.name, layout.arrange(tables), layout.partition_by))
 
-    def compare(report: Report, stored: DataFrame) -> tuple[object, ...]:
-        layout = LAYOUTS[report.name]
-        old, old_seconds = before[report]
-        new, new_seconds = measure(REWRITES.get(report.name, report.build), tables.replacing(**{layout.view: stored}))
-        what = (report.number, report.name, layout.name, report.name in REWRITES)
-        return (*what, old_seconds, new_seconds, old_seconds / new_seconds, old.n_rows, new.n_rows, old == new)
+    def compare(report: Report) -> tuple[object, ...]:
+        layout, old, new = LAYOUTS[report.name], first_runs[report][0], on_its_layout(report)[0]
+        before, after = map(min, zip(*[(as_it_is(report)[1], on_its_layout(report)[1]) for _ in range(readings)]))
+        what = (report.number, report.name, layout.name, report.name in REWRITES, written[layout][1])
+        return (*what, before, after, before / after, old.n_rows, new.n_rows, old == new)
 
+    first_runs = {report: as_it_is(report) for report in REPORTS}
+    slowest = sorted(REPORTS, key=lambda report: first_runs[report][1], reverse=True)[:n]
     with warehouse.transaction() as tx:
-        needed = {LAYOUTS[report.name] for report in slowest}
-        writes = [partial(tx.replace, layout.name, layout.arrange(tables), layout.partition_by) for layout in needed]
-        concurrently(tx.spark, *writes)
-        rows = [compare(report, tx.read(LAYOUTS[report.name].name)) for report in slowest]
+        written = {layout: write(layout) for layout in {LAYOUTS[report.name] for report in slowest}}
+        rows = [compare(report) for report in slowest]
         return tx.replace("tuning_results", literal_table(tx.spark, rows, _COMPARISON).coalesce(1))
