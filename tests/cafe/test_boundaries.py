@@ -20,7 +20,8 @@ def test_a_return_is_a_new_stint_but_not_a_new_manager(spark, data_dir):
     in_charge = [(1, "Ann"), (5, "Ann"), (5, "Bo"), (6, "Bo"), (7, None), (8, "Ann")]
     reports = [(day(number), "cafe", "bar", None, name, "1") for number, name in in_charge]
     add_file(data_dir, "raw_sales", reports)
-    assert rows_of(queries.manager_stints(spark, data_dir), "stint_no", "manager", "start_date", "end_date", "n_days") == [
+    stints = queries.manager_stints(spark, data_dir)
+    assert rows_of(stints, "stint_no", "manager", "start_date", "end_date", "n_days") == [
         (1, "Ann", day(1), day(5), 2),
         (2, "Bo", day(6), day(6), 1),
         (3, "Ann", day(8), day(8), 1),
@@ -30,8 +31,8 @@ def test_a_return_is_a_new_stint_but_not_a_new_manager(spark, data_dir):
 
 
 def test_extreme_documents_keep_their_dishes_and_an_unknown_price_ranks_first(spark, data_dir):
-    long_name, deep = "x" * 60_000, "[" * 1100 + "]" * 1100
-    menus = {"a": f'"b": 7, "{long_name}": 7', "b": f'"good": 5, "dear": {"9" * 1200}', "c": f'"good": 5, "deep": {deep}'}
+    long_name, huge, deep = "x" * 60_000, "9" * 1200, "[" * 1100 + "]" * 1100
+    menus = {"a": f'"b": 7, "{long_name}": 7', "b": f'"good": 5, "dear": {huge}', "c": f'"good": 5, "deep": {deep}'}
     add_file(data_dir, "raw_sales", [(None, name, "pizzeria") for name in menus])
     add_file(data_dir, "raw_menu", [(name, f'{{"Пицца": {{{dishes}}}}}') for name, dishes in menus.items()])
     columns = ("restaurant_name", "dish", "price")
@@ -47,7 +48,8 @@ def test_extreme_documents_keep_their_dishes_and_an_unknown_price_ranks_first(sp
 
 
 def test_borders_and_holes_are_outside_a_district(spark, data_dir):
-    add_file(data_dir, "districts", [("ring", [[square(0, 9), square(4, 6)]]), ("far", [[square(20, 21)]]), ("void", None)])
+    districts = [("ring", [[square(0, 9), square(4, 6)]]), ("far", [[square(20, 21)]]), ("void", None)]
+    add_file(data_dir, "districts", districts)
     places = {"in": (1.0, "0.01"), "also in": (2.0, "0.02"), "border": (9.0, "50"), "hole": (5.0, "50")}
     reports = [
         (date(year, 12, 31), name, "bar", Decimal(check), None, None, at, at)

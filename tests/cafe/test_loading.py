@@ -51,7 +51,8 @@ def test_a_chain_with_huge_menus_is_stored_like_any_other(spark, data_dir, wareh
     add_file(data_dir, "raw_sales", [(None, name, "pizzeria") for name in ("chain", "single")])
     add_file(data_dir, "raw_menu", [("chain", menu) for menu in large] + [("single", small)])
     add_file(data_dir, "districts", [])
-    chain, single = rows_of(jobs.cafe_warehouse_build(spark, data_dir, warehouse_dir), "name", "restaurant_uuid", "n_menus")
+    summary = jobs.cafe_warehouse_build(spark, data_dir, warehouse_dir)
+    chain, single = rows_of(summary, "name", "restaurant_uuid", "n_menus")
     assert (chain[2], single[2]) == (170, 1)
     stored = rows_of(warehouse.read(loading.MENUS), "restaurant_uuid", "menu")
     assert stored == sorted([(chain[1], menu) for menu in large] + [(single[1], small)])

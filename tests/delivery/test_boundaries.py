@@ -42,9 +42,10 @@ def january(day, hour=0):
 @pytest.mark.parametrize(
     ("as_of", "groups"),
     [
-        (date(2021, 2, 28), {"2000-02-29": "0-20", "2000-02-28": "20-30", "1980-02-29": "30-40", "1980-02-28": "40-100"}),
-        (date(2021, 3, 1), {"2022-02-28": "0-20", "2000-02-29": "20-30", "1990-03-01": "30-40", "2022-03-01": "40-100"}),
-        (date(2021, 3, 1), {"1990-03-02": "20-30", " 2010-01-01": "40-100"}),
+        (date(2021, 2, 28), {"2000-02-29": "0-20", "2000-02-28": "20-30"}),
+        (date(2021, 2, 28), {"1980-02-29": "30-40", "1980-02-28": "40-100"}),
+        (date(2021, 3, 1), {"2022-02-28": "0-20", "2000-02-29": "20-30", "2022-03-01": "40-100"}),
+        (date(2021, 3, 1), {"1990-03-02": "20-30", "1990-03-01": "30-40", " 2010-01-01": "40-100"}),
     ],
 )
 def test_an_age_group_ends_the_day_before_a_birthday(run, as_of, groups):
@@ -126,12 +127,14 @@ def test_reports_on_orders_at_the_edges_of_a_day(run):
     assert run(queries.orders_since_midnight) == [(2,), (4,)]
     assert run(queries.order_date_lookup, {"order_id": 2}) == [(2, TODAY + TICK)]
     assert run(queries.max_min_payment) == [(1, 50, 1), (2, 50, 1), (3, None, None)]
-    assert run(queries.user_order_count, delivery_users=[("u0",), ("u1",)]) == [("u0", 0), ("u1", 2), ("u2", 2), ("u3", 1)]
+    counts = run(queries.user_order_count, delivery_users=[("u0",), ("u1",)])
+    assert counts == [("u0", 0), ("u1", 2), ("u2", 2), ("u3", 1)]
 
 
 def test_events_at_the_edges_of_a_day(run):
     tomorrow = TODAY + timedelta(1)
-    logs = [("v", "b", tomorrow), ("v", "a", tomorrow), ("v", "c", tomorrow - TICK), ("v", "d", None), (None, "e", TODAY)]
+    logs = [("v", "b", tomorrow), ("v", "a", tomorrow), ("v", "c", tomorrow - TICK)]
+    logs += [("v", "d", None), (None, "e", TODAY)]
     assert [row[1] for row in run(queries.logs_after_day, user_logs=logs)] == ["a", "b"]
     assert [row[1:3] for row in run(queries.user_actions)] == [(1, "c"), (2, "a"), (3, "b"), (4, "d")]
     assert [row[1] for row in run(jobs.read_logs_between, {"start": TODAY, "end": tomorrow})] == ["e", "c"]
@@ -177,7 +180,10 @@ def test_a_stage_runs_between_first_times_in_whole_seconds(run):
 def test_cohorts_list_their_quiet_months(run):
     placed = [("a", january(31, 23)), ("b", january(1)), ("a", datetime(2021, 3, 1)), ("c", datetime(2021, 3, 2))]
     placed += [(None, TODAY), ("a", None), ("a", datetime(2021, 3, 9))]
-    orders = [{"order_id": n, "user_id": user, "order_dt": at, "final_cost": Decimal(n)} for n, (user, at) in enumerate(placed)]
+    orders = [
+        {"order_id": n, "user_id": user, "order_dt": at, "final_cost": Decimal(n)}
+        for n, (user, at) in enumerate(placed)
+    ]
     assert run(queries.user_cohort_retention, delivery_orders=orders) == [
         (date(2021, 1, 1), 0, 2, 2, 2, 1, 1.0),
         (date(2021, 1, 1), 1, 2, 0, 0, 0, 0.0),

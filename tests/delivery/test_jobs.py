@@ -182,7 +182,8 @@ def test_records_that_do_not_fit_are_quarantined(spark, tmp_path, warehouse, war
 )
 def test_reports_on_lists_run_alike_on_a_restored_dump(spark, awkward_dir, empty_dir, restored, entry_point):
     warehouse_dir = restored.locations("orders")[0].rpartition("/orders/")[0]
-    assert rows_of(entry_point(spark, empty_dir, warehouse_dir=warehouse_dir)) == rows_of(entry_point(spark, awkward_dir))
+    from_dump = entry_point(spark, empty_dir, warehouse_dir=warehouse_dir)
+    assert rows_of(from_dump) == rows_of(entry_point(spark, awkward_dir))
 
 
 def test_the_suite_never_reuses_a_report_of_other_input(spark, awkward_dir, data_dir, warehouse_dir, monkeypatch):

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, largest_shuffle_read, settings
 from tillworks.cafe import menus, model
@@ -16,6 +15,7 @@ from tillworks.payroll import steps
 
 N_ROWS = 24_000
 HOT_ROWS = N_ROWS // 3
+ORDER_DT = "timestamp_ntz'2021-01-01' AS order_dt"
 LATER = date(2022, 1, 1)
 
 
@@ -28,7 +28,7 @@ def without_adaptive_execution(spark):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(N_ROWS, numPartitions=4).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999))
+    return spark.range(N_ROWS, numPartitions=4).selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key")
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def keys(spark):
 @pytest.fixture
 def tables(skewed, keys):
     return DeliveryTables(None).replacing(
-        order_lines=skewed.selectExpr("string(id % 500) AS user_id", "timestamp_ntz'2021-01-01' AS order_dt", "key AS item"),
+        order_lines=skewed.selectExpr("string(id % 500) AS user_id", ORDER_DT, "key AS item"),
         dishes=keys.selectExpr("id AS object_id", "'' AS rest_id", "id % 2 AS spicy", "0 AS fish", "1 AS meat"),
         users=keys.selectExpr("string(id) AS user_id", "'2000-01-01' AS birth_date"),
     )
@@ -55,7 +55,7 @@ def test_a_best_seller_in_age_groups_and_taste_segments(spark, tables):
 
 
 def test_the_top_of_the_overall_list_in_recommendations(spark, tables):
-    lines = spark.range(HOT_ROWS).selectExpr("string(id) AS user_id", "timestamp_ntz'2021-01-01' AS order_dt", "id % 999 AS item")
+    lines = spark.range(HOT_ROWS).selectExpr("string(id) AS user_id", ORDER_DT, "id % 999 AS item")
     assert largest_shuffle_read(spark, lambda: recommend(lines, tables.dishes, LATER, n=1).count()) < HOT_ROWS * 0.7
 
 
@@ -63,7 +63,7 @@ def test_copies_of_one_cafes_menu_and_reports_without_a_name(spark, skewed, keys
     restaurants = keys.selectExpr("string(id) AS name", "'bar' AS restaurant_type")
     documents = skewed.selectExpr("string(key) AS cafe_name", "'{}' AS menu")
     assert largest_shuffle_read(spark, lambda: menus.of_restaurants(documents, restaurants).count()) < HOT_ROWS * 0.7
-    reports = skewed.selectExpr("string(nullif(key, 0)) AS cafe_name", "date'2020-01-01' AS report_date", "'pub' AS type")
+    reports = skewed.selectExpr("string(nullif(key, 0)) AS cafe_name", "date(NULL) AS report_date", "'pub' AS type")
     assert largest_shuffle_read(spark, lambda: model.doubtful_reports(reports, restaurants).count()) < HOT_ROWS * 0.7
 
 
@@ -75,7 +75,7 @@ def test_copies_of_one_employees_hours_in_a_payout(spark, skewed, keys, warehous
         "false AS required_review",
         "false AS is_paid",
     )
-    seeds = {"work_logs": steps.by_month(logs), "employees": keys.selectExpr("string(id) AS id", "'' AS name", "1 AS rate")}
-    with warehouse.transaction(seeds) as tx:
+    employees = keys.selectExpr("string(id) AS id", "'' AS name", "1 AS rate")
+    with warehouse.transaction({"work_logs": steps.by_month(logs), "employees": employees}) as tx:
         largest = largest_shuffle_read(spark, lambda: steps.pay_salaries(tx, date(2023, 10, 1), date(2023, 10, 31)))
     assert largest < HOT_ROWS * 0.7 and tx.read("work_logs").where("is_paid").count() == N_ROWS

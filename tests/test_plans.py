@@ -1,4 +1,5 @@
 import threading
+import time
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ import pytest
 
 from tests.support import Stopped
 from tillworks.plans.concurrency import concurrently
-from tillworks.plans.staging import scratch_scope, shared_folder, stage
+from tillworks.plans.staging import freeing_shuffles, scratch_scope, shared_folder, stage
 
 
 def session_on(master, settings):
@@ -59,3 +60,20 @@ def test_a_failure_is_raised_once_the_other_actions_have_ended(spark):
     with pytest.raises(Stopped):
         concurrently(spark, fail, lambda: counts.append(spark.range(3).count()))
     assert counts == [3]
+
+
+def test_shuffle_files_can_be_freed_as_soon_as_their_query_ends(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    with freeing_shuffles(spark):
+        staged = stage(spark.range(1000).repartition("id"))
+    assert len(staged.collect()) == 1000
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    kept = spark.range(1000).repartition("id")
+    assert kept.collect() and shuffle_files() - before

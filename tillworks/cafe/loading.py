@@ -50,8 +50,8 @@ def check_constraints(tx: Transaction) -> None:
     tables = {name: tx.read(name) for name in PRIMARY_KEYS if tx.has(name)}
     violations = {f"{name} key": primary_key_violations(rows, PRIMARY_KEYS[name]) for name, rows in tables.items()}
     for child, column, parent in FOREIGN_KEYS:
-        if child in tables:
-            violations[f"{child}.{column}"] = foreign_key_violations(tables[child], column, tables[parent], column)
+        if tx.has(child):
+            violations[f"{child}.{column}"] = foreign_key_violations(tx.read(child), column, tables[parent], column)
     if "restaurants" in tables:
         type_list = Domain("restaurant_type", allowed=model.RESTAURANT_TYPES)
         violations["restaurant type"] = domain_violations(tables["restaurants"], [type_list])

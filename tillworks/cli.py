@@ -42,18 +42,26 @@ _ENTRY_POINT_MODULES = (
     upkeep,
 )
 
-COMMANDS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _ENTRY_POINT_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+Commands = dict[str, Callable[..., DataFrame]]
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def commands_in(*modules: types.ModuleType) -> Commands:
+    """The public functions that these modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+COMMANDS = commands_in(*_ENTRY_POINT_MODULES)
+
+
+def main(arguments: Sequence[str] | None = None, commands: Commands = COMMANDS) -> None:
     """Run one command, and print the start of its result or write all of it."""
-    given = build_parser().parse_args(arguments)
-    command = COMMANDS[given.command]
+    given = build_parser(commands).parse_args(arguments)
+    command = commands[given.command]
     result = command(build_session(f"tillworks {given.command}"), **_values_for(command, given))
     if given.output:
         result.write.parquet(given.output)
@@ -61,12 +69,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given.show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Cafe, payroll and delivery jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
+def build_parser(commands: Commands = COMMANDS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillworks", description="Jobs and reports on Spark.")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, command in commands.items():
         description = inspect.getdoc(command)
-        subparser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        subparser = choices.add_parser(name, help=description.splitlines()[0], description=description)
         _add_arguments(subparser, command)
         subparser.add_argument("--output", help="write the result as Parquet to this new folder")
         subparser.add_argument("--show", type=int, default=20, help="otherwise print this many rows (default: 20)")

@@ -137,7 +137,7 @@ def cluster_user_logs(
 ) -> DataFrame:
     """Store the event log sorted by visitor, and fetch one visitor's history from it."""
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        log_store.store_by_visitor(tx, load_table(spark, data_dir, "user_logs"))
+        log_store.store_by_visitor(tx, DeliveryTables.load(spark, data_dir, warehouse_dir).user_logs)
     return log_store.read_visitor(tx, visitor_uuid)
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import quotient
-from tillworks.operators.mutations import union_all
 from tillworks.operators.ordering import in_order, max_group_rows
-from tillworks.plans.staging import stage
+from tillworks.plans.staging import read_together, stage
 
 Step = Callable[[Column, Column], Column]
 
@@ -37,7 +36,7 @@ def fold_in_order(rows: DataFrame, starts: DataFrame, key: str, order: Sequence[
         chunk = chunks.where(F.col("chunk") == number).drop("chunk")
         passes.append(stage(_fold_chunk(chunk, starts, key, order, step, limit)))
         starts = passes[-1].groupBy(key).agg(F.max_by("after", F.struct(*order)).alias("state"))
-    return union_all(passes)
+    return read_together(passes)
 
 
 def _fold_chunk(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from tillworks.sources.files import ScratchFolder
 
 # A job property, so that it follows the work into the threads that ``concurrently`` starts.
 _SCOPE = "tillworks.scratchFolder"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +49,23 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def read_together(staged: Sequence[DataFrame]) -> DataFrame:
+    """All rows of several unpartitioned results of ``stage``, as one scan however many they are."""
+    folders = {unquote(file).rpartition("/")[0] for rows in staged for file in rows.inputFiles()}
+    return staged[0].sparkSession.read.schema(staged[0].schema).parquet(*sorted(folders))
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a block's queries as each ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what a block staged when it ends. A stream would otherwise pile up files for as long as it runs."""

@@ -25,6 +25,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._resolve(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._file_system.getContentSummary(self._resolve(name)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The last path component of each entry that matches a glob pattern, in order."""
         return [status.getPath().getName() for status in self._glob(pattern)]
