@@ -21,7 +21,8 @@ Docs = Sequence[tuple[int | None, str | None]]
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """text_key Text_Key_ hash content count size draw bucket budget epochs threshold copy toxic evidence
-    score fingerprint component term position variant spans license folder part place payload keep_id _salt a.b""".split()
+    score fingerprint component term position variant spans license folder part place payload keep_id _salt
+    a.b""".split()
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

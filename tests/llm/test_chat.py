@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, prose
 from tests.support import final_plan, rows_of
 from tillworks.llm.chat import format_conversations, loss_texts, parse_turns
-from tillworks.llm.queries import chat_digests
+from tillworks.llm.recipes import chat_digests
 
 
 def turns(spark, rows):
@@ -35,7 +35,8 @@ def test_no_role_or_text_can_forge_a_marker(spark):
     said = [[(text, text), ("assistant", text), ("assistant", text)] for text in strings]
     rows = [(number, place, *turn) for number, talk in enumerate(said) for place, turn in enumerate(talk)]
     text = F.col("text")
-    read = format_conversations(turns(spark, rows)).select("conv_id", parse_turns(text), loss_texts(text, F.col("loss_spans")))
+    formatted = format_conversations(turns(spark, rows))
+    read = formatted.select("conv_id", parse_turns(text), loss_texts(text, F.col("loss_spans")))
     assert rows_of(read) == [(number, talk, [talk[1][1]] * 2) for number, talk in enumerate(said)]
 
 

@@ -13,8 +13,8 @@ def benchmark(spark, rows):
 
 
 def test_phrases_match_exactly_or_within_the_slop(spark):
-    rows = [(1, "The RED, old fox"), (2, "red big old fox"), (3, "old red fox"), (4, "red a b c old fox"), (5, "red fox")]
-    index = build_index(documents(spark, rows))
+    texts = ["The RED, old fox", "red big old fox", "old red fox", "red a b c old fox", "red fox"]
+    index = build_index(documents(spark, list(enumerate(texts, 1))))
     wanted = frame(spark, "phrase_id int, text string", [(0, "red old fox"), (1, "red unicorn"), (2, None)])
     phrases = wanted.select("phrase_id", terms("text").alias("terms"))
     columns = ("phrase_id", "doc_id", "first", "last")

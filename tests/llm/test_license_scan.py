@@ -38,8 +38,9 @@ def test_every_template_is_nearest_to_its_own_licence():
 
 
 def test_notices_are_found_in_headers_and_anywhere_else(spark):
+    filled_in = TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Example Bakery")
     cases = [
-        (as_header(TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Example Bakery"), " *"), "BSD-3-Clause"),
+        (as_header(filled_in, " *"), "BSD-3-Clause"),
         (as_header(TEMPLATES["BSD-2-Clause"][0], "//"), "BSD-2-Clause"),
         (as_header(TEMPLATES["GPL-2.0"][0].replace("This program", "Oven"), "#"), "GPL-2.0"),
         (as_header(TEMPLATES["LGPL-3.0"][0], "--"), "LGPL-3.0"),
@@ -72,7 +73,7 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark, as_if_large):
 
 
 def test_odd_rows_each_give_one_row(spark):
-    rows = [(1, "LICENSE", MIT), (1, "LICENSE", MIT), (None, "/x/y", "a"), (1, "", None), (2, None, "a"), (3, None, MIT)]
+    rows = [(1, "LICENSE", MIT)] * 2 + [(None, "/x/y", "a"), (1, "", None), (2, None, "a"), (3, None, MIT)]
     assert rows_of(scan(spark, rows), "doc_id", "license", "license_path") == in_any_order(
         [*[(1, "MIT", "LICENSE")] * 3, (None, "MIT", "LICENSE"), (2, None, None), (3, "MIT", None)]
     )

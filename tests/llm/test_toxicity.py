@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import documents, odd_documents, prose, sample_rows
 from tests.support import frame, rows_of, sample_dir
-from tillworks.llm import queries
+from tillworks.llm import queries, recipes
 from tillworks.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tillworks.llm.toxicity_grammar import SEED_WORDS, WORD, Grammar, transducers
 from tillworks.llm.transducers import compose
@@ -82,8 +82,9 @@ def test_insults_are_learned_but_not_the_rare_words_of_a_copied_text(spark):
     rows += [(n, "you zork of quiet meadows") for n in range(320, 340)]
     known = [(n, int(n >= 300)) for n in range(340)] + [(None, 1), (5, None), (300, 1)]
     model = fit_toxicity(documents(spark, rows), labels(spark, known))
-    unseen = documents(spark, [(1, "w1 zork w2 blargle"), (2, "quiet meadows and quiet meadows, zorbs, zorses"), (3, "")])
-    assert [score >= 0.5 for _, score in rows_of(score_toxicity(unseen, model), "doc_id", "score")] == [True, False, False]
+    unseen = documents(spark, [(1, "w1 zork w2 blargle"), (2, "quiet meadows, quiet meadows, zorbs, zorses"), (3, "")])
+    scores = rows_of(score_toxicity(unseen, model), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == [True, False, False]
 
 
 def test_without_both_classes_the_default_model_stands(spark):
@@ -104,4 +105,4 @@ def test_held_out_labels_are_predicted_and_never_used(spark):
 
     docs = queries.read_table(spark, sample_dir("sf0.1"), "documents")
     only_held_out = labels(spark, [(doc_id, truth[doc_id]) for doc_id in held_out])
-    assert queries.toxicity_model(docs, only_held_out) == ToxicityModel()
+    assert recipes.toxicity_model(docs, only_held_out) == ToxicityModel()

@@ -12,7 +12,12 @@ from tillworks.plans.staging import stage
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, slop: int = 0, index: PositionalIndex | None = None
+    docs: DataFrame,
+    benchmark: DataFrame,
+    *,
+    window_words: int = 13,
+    slop: int = 0,
+    index: PositionalIndex | None = None,
 ) -> DataFrame:
     """Report for every row of ``docs`` what it holds of the ``benchmark`` (``item_id``, ``text``).
 

@@ -1,106 +1,41 @@
-"""The corpus operators on the tables of a data folder, with the settings that production uses.
+"""Entry points that run the corpus operators on the tables of a data folder, with the production settings.
 
-The reports return digests in place of texts and token ids, so that two runs can be compared row by row.
+Most return digests in place of texts and token ids, so that two runs can be compared row by row.
 """
 
 from __future__ import annotations
 
-import os
 import string
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import (
     chat,
     decontamination,
     exact_dedup,
-    mixing,
+    license_scan,
+    recipes,
     simhash,
     substring_dedup,
-    token_shards,
     toxicity,
     warc,
 )
+from tillworks.llm.recipes import read_documents, read_table
 from tillworks.llm.texts import ascii_lower
 from tillworks.plans.staging import new_shared_folder
 
-SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
-BENCHMARK_WINDOW_WORDS = 10
-PASSAGE_WINDOW_WORDS = 13
-SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
-TOKENIZER_NAME, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
 # The pages table has no capture times.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def is_held_out(doc_id: Column) -> Column:
-    """The fifth of the documents whose labels are never learned from."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
-
-
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """The toxicity model of the labels that aren't held out."""
-    return toxicity.fit_toxicity(docs, labels.where(~is_held_out(labels["doc_id"])))
-
-
-def production_mix(docs: DataFrame) -> mixing.Mix:
-    """The mix in which the sources, in code-point order with null last, take ``SOURCE_WEIGHTS`` in turn."""
-    # This window has one row per source.
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[place % len(SOURCE_WEIGHTS)]
-    weights = docs.select("source").distinct().withColumn("weight", weight)
-    return mixing.plan_mix(docs, weights, [MIX_BUDGET], max_epochs=MAX_EPOCHS)
-
-
-def token_digests(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents as token shards, and describe each one as the shards give it back.
-
-    By default the shards go to a new shared folder, and the tokenizer comes from ``$TOKENIZER_DIR``.
-    """
-    spark = docs.sparkSession
-    output_dir = output_dir or new_shared_folder(spark, "tokens")
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_shards.write_token_shards(docs, output_dir, tokenizer_file, end_id=END_OF_DOCUMENT)
-    stored = token_shards.read_token_shards(spark, output_dir)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-
-
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and describe each by the turns and the loss text that are read back from the output."""
-    parts = chat.format_conversations(turns).withColumns(
-        {
-            "turns": chat.parse_turns(F.col("text")),
-            "loss": F.array_join(chat.loss_texts(F.col("text"), F.col("loss_spans")), ""),
-        }
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-
-    def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.sha2(F.array_join(in_order["text"], ""), 256)
-
-    return parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.array_join(lines, "")).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest(F.col("loss")).alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum("n_blocks").alias("n_blocks"),
-    )
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a model that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir, "documents")
-    scores = toxicity.score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    docs = read_documents(spark, data_dir)
+    scores = toxicity.score_toxicity(docs, recipes.toxicity_model(docs, read_table(spark, data_dir, "labels")))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    held_out = is_held_out(F.col("doc_id")).alias("held_out")
+    held_out = recipes.is_held_out(F.col("doc_id")).alias("held_out")
     return scores.select("doc_id", held_out, "score", predicted, "n_clauses", "worst_clause")
 
 
@@ -108,7 +43,7 @@ def packed_tokens(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as bit-packed token shards, and list each one's place, length and checksum."""
-    return token_digests(read_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
+    return recipes.token_digests(read_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,20 +53,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.duplicate_groups(docs, normalize=ascii_lower, keep="largest", describe=digest)
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence of every row of the table ``files``, from its own text or the nearest licence file."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "files"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render all conversations as training texts with loss masks."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words the production mix takes of every document."""
-    return production_mix(read_table(spark, data_dir, "documents")).decisions().drop("budget")
+    return recipes.production_mix(read_table(spark, data_dir, "documents")).decisions().drop("budget")
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, captured_at: datetime = UNKNOWN_CAPTURE_TIME
+) -> DataFrame:
     """Write all pages as web archives with revisit records, and list each record as it is read back."""
     output_dir = output_dir or new_shared_folder(spark, "archives")
-    warc.write_warc(read_table(spark, data_dir, "pages"), output_dir, UNKNOWN_CAPTURE_TIME, min_revisit_bytes=0)
+    manifest = warc.write_warc(read_table(spark, data_dir, "pages"), output_dir, captured_at, min_revisit_bytes=0)
     headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
     # A response is measured by the bytes that were read. A revisit has none, and states those of its response.
     size = F.when(is_revisit, F.col("http_headers")["content-length"].cast("bigint")).otherwise(F.length("payload"))
     stated_digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
-    return warc.read_warc(spark, output_dir).select(
+    return warc.read_warc(spark, output_dir, manifest=manifest).select(
         headers["page-id"].cast("bigint").alias("page_id"),
         size.alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(_base32(F.sha1("payload"))).alias("payload_digest"),
@@ -142,16 +89,16 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
-    docs = read_table(spark, data_dir, "documents")
-    groups = simhash.near_duplicate_groups(docs, shingle_words=SHINGLE_WORDS, radius=MAX_BIT_DISTANCE)
+    docs = read_documents(spark, data_dir)
+    groups = simhash.near_duplicate_groups(docs, shingle_words=recipes.SHINGLE_WORDS, radius=recipes.MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of every document that lie in a passage of the benchmark, and the items they come from."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     item_names = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.contamination(docs, benchmark, window_words=BENCHMARK_WINDOW_WORDS).select(
+    return decontamination.contamination(docs, benchmark, window_words=recipes.BENCHMARK_WINDOW_WORDS).select(
         "doc_id",
         "n_words",
         F.size("hit_positions").cast("bigint").alias("n_hit"),
@@ -163,8 +110,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the passages that an earlier one has, and describe what is left."""
-    docs = read_table(spark, data_dir, "documents")
-    left = substring_dedup.remove_repeated_passages(docs, PASSAGE_WINDOW_WORDS)
+    docs = read_documents(spark, data_dir)
+    left = substring_dedup.remove_repeated_passages(docs, recipes.PASSAGE_WINDOW_WORDS)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -29,7 +29,8 @@ WITH texts AS (
     FROM texts, (SELECT DISTINCT width FROM windows) WHERE NOT is_item
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place FROM stretches JOIN windows USING (phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS place
+          FROM stretches JOIN windows USING (phrase))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

@@ -91,16 +91,26 @@ def write_warc(
     return spark.read.schema(files.schema).parquet(f"{folder}/manifest")
 
 
-def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 64 << 20, keep_damaged: bool = False) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    *,
+    manifest: DataFrame | None = None,
+    split_bytes: int = 64 << 20,
+    keep_damaged: bool = False,
+) -> DataFrame:
     """Read the ``.warc.gz`` files of a folder or pattern, one row per record with the columns ``RECORDS``.
 
     Each record must be a gzip member of its own, as crawlers write them. A task takes ``split_bytes`` of a
     file, scans for the gzip magic, decodes each candidate to see whether it is a record, and owns the records
     that start in its range. Header names are lower-case. ``payload`` is the body of an HTTP message as it was
     sent, or else the whole block. Damage is an error, unless ``keep_damaged`` asks for a row of type
-    ``damaged`` in its place. No files, or empty ones, give no rows.
+    ``damaged`` in its place. No files, or empty ones, give no rows. With the ``manifest`` of a write, only
+    the files of its successful tasks are read.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
+    if manifest is not None:
+        listing = listing.join(manifest, F.substring_index("path", "/", -1) == manifest["file"], "left_semi")
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes)))
     ranges = listing.where(F.col("length") > 0).select("path", "length", starts.alias("start"))
     ranges = ranges.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
