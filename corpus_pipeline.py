@@ -11,34 +11,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.llm import decontamination, queries, simhash, toxicity
+from tillworks import cli
+from tillworks.llm import decontamination, recipes, simhash, toxicity
 from tillworks.plans.staging import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the toxicity grammar to the labels that aren't held out, and drop what it rejects. Empty texts stay."""
-    return toxicity.drop_toxic(docs, queries.toxicity_model(docs, queries.read_table(spark, sf_dir, "labels")))
+    return toxicity.drop_toxic(docs, recipes.toxicity_model(docs, recipes.read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of SimHash near copies. Empty texts are one group."""
-    return simhash.drop_near_duplicates(docs, shingle_words=queries.SHINGLE_WORDS, radius=queries.MAX_BIT_DISTANCE)
+    return simhash.drop_near_duplicates(docs, shingle_words=recipes.SHINGLE_WORDS, radius=recipes.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a window of a benchmark item. Empty texts stay."""
-    benchmark = queries.read_table(spark, sf_dir, "benchmark")
-    return decontamination.drop_contaminated(docs, benchmark, window_words=queries.BENCHMARK_WINDOW_WORDS)
+    benchmark = recipes.read_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(docs, benchmark, window_words=recipes.BENCHMARK_WINDOW_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row as often as the mix takes it: never, once or twice. A null source is a source too."""
-    return queries.production_mix(docs).documents(queries.MIX_BUDGET)
+    return recipes.production_mix(docs).documents(recipes.MIX_BUDGET)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, to token shards in the shared folder, and list where each one lies."""
-    return queries.token_digests(docs)
+    return recipes.token_digests(docs)
 
 
 STAGES = [
@@ -52,7 +53,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the last one's result."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    docs = recipes.read_documents(spark, sf_dir)
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(commands={"run": run})
