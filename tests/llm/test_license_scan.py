@@ -54,6 +54,11 @@ def test_notices_are_found_in_headers_and_anywhere_else(spark):
     assert rows_of(found, "doc_id", "license") == [(number, name) for number, (_, name) in enumerate(cases)]
 
 
+def test_further_licences_of_a_file_are_listed_and_inherited(spark):
+    found = scan(spark, [(1, "a/LICENSE", f"{MIT}\n\n{APACHE}"), (2, "a/x", "code")])
+    assert rows_of(found, "license", "also_found") == [("Apache-2.0", ["MIT"])] * 2
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark, as_if_large):
     files = {
         "a/LICENSE": (TEMPLATES["MIT"][1], "MIT", "own"),

@@ -12,6 +12,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,19 @@ from tillworks.plans.staging import stage
 # What a licence file says if it matches no template. It still shields its folder from those above.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
 _CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|(released|distributed) under|cc0"
 _COMMENT_BLOCK = re.compile(r"(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)+", re.MULTILINE)
 _WORDLESS_LINES = re.compile(r"\n(?:[^\w\n]*\n)+")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 
 
+class _Finding(NamedTuple):
+    license: str | None = None
+    cosine: float | None = None
+    also_found: Sequence[str] = ()
+
+
 class TemplateIndex:
     """The templates as unit TF-IDF vectors of words and word pairs, inverted by term.
 
@@ -77,8 +84,8 @@ def scan_licenses(
     Paths are split at slashes, so start them with the repository's name to keep repositories apart. Returns
     ``doc_id``, ``path``, ``license``, its ``cosine``, its ``origin`` (``own``, ``inherited`` or ``none``) and
     the ``license_path`` of the file that states it. Notices are looked for in the whole text, and the
-    longest one that matches decides. Of several licence files in a folder the best match counts, then the
-    first name and path.
+    longest one that matches decides; ``also_found`` lists the other licences that match in that file. Of
+    several licence files in a folder the best match counts, then the first name and path.
 
     A null text is empty and can only inherit. A file with a null path has only its own notice. Every input
     row gives one result row, whatever its id. Other columns are ignored, and an empty table gives an empty result.
@@ -97,28 +104,29 @@ def scan_licenses(
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = TemplateIndex(templates)
+        kind = pa.struct({"license": pa.string(), "cosine": pa.float64(), "also_found": pa.list_(pa.string())})
         for batch in batches:
-            licenses, cosines = [None] * len(batch), [None] * len(batch)
+            findings = [_Finding()] * len(batch)
             for row in np.flatnonzero(pc.or_(batch["is_license_file"], pc.match_substring_regex(batch["text"], _CUE))):
                 text, is_whole = batch["text"][row].as_py(), batch["is_license_file"][row].as_py()
-                licenses[row], cosines[row] = _own_license(index, text, is_whole, min_cosine)
-            found = batch.drop_columns("text").append_column("license", pa.array(licenses, pa.string()))
-            yield found.append_column("cosine", pa.array(cosines, pa.float64()))
+                findings[row] = _own_license(index, text, is_whole, min_cosine)
+            yield batch.drop_columns("text").append_column("found", pa.array(findings, kind))
 
-    scanned = stage(rows.mapInArrow(detect, f"{rows.drop('text').schema.toDDL()}, license string, cosine double"))
-    own = F.when(F.col("license").isNotNull(), F.struct("license", "cosine", F.col("path").alias("license_path")))
+    found = "found struct<license string, cosine double, also_found array<string>>"
+    stated = F.when(F.col("found.license").isNotNull(), F.col("found").withField("license_path", F.col("path")))
+    detected = rows.mapInArrow(detect, f"{rows.drop('text').schema.toDDL()}, {found}")
+    scanned, own = stage(detected.withColumn("own", stated).drop("found")), F.col("own")
     origin = F.when(own.isNotNull(), "own").when(F.col("terms").isNotNull(), "inherited").otherwise("none")
     return (
         salted_lookup(scanned, _inherited_terms(scanned), ["folder"], ["doc_id", "path"], "left")
         .withColumns({"origin": origin, "terms": F.coalesce(own, "terms")})
-        .select("doc_id", "path", "terms.license", "terms.cosine", "origin", "terms.license_path")
+        .select("doc_id", "path", "terms.license", "terms.cosine", "origin", "terms.license_path", "terms.also_found")
     )
 
 
 def _inherited_terms(scanned: DataFrame) -> DataFrame:
     """For each ``folder`` at or under a licence file, the ``terms`` of the nearest one."""
-    terms = F.struct("license", "cosine", F.col("path").alias("license_path"))
-    best = F.min_by(terms, F.struct(-F.coalesce("cosine", F.lit(0.0)), "license", "path")).alias("terms")
+    best = F.min_by("own", F.struct(-F.coalesce("own.cosine", F.lit(0.0)), "own.license", "path")).alias("terms")
     licensed = stage(scanned.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(best))
     depths = F.sequence(F.lit(0), F.size(F.split("folder", "/")))
     prefixes = F.transform(depths, lambda depth: F.call_function("substring_index", "folder", F.lit("/"), depth))
@@ -127,9 +135,7 @@ def _inherited_terms(scanned: DataFrame) -> DataFrame:
     return found.groupBy("folder").agg(F.max_by("terms", F.length("ancestor")).alias("terms"))
 
 
-def _own_license(
-    index: TemplateIndex, text: str, is_license_file: bool, min_cosine: float
-) -> tuple[str | None, float | None]:
+def _own_license(index: TemplateIndex, text: str, is_license_file: bool, min_cosine: float) -> _Finding:
     """Match the comment blocks, paragraphs and sentences that have a cue, and a licence file as a whole too."""
     cut = [*_COMMENT_BLOCK.findall(text), *_WORDLESS_LINES.split(text), *_SENTENCE_END.split(text)]
     passages = dict.fromkeys([text] * is_license_file + [passage for passage in cut if re.search(_CUE, passage)])
@@ -140,9 +146,9 @@ def _own_license(
         if cosine >= min_cosine
     ]
     if not ranked:
-        return UNRECOGNISED if is_license_file else None, None
+        return _Finding(UNRECOGNISED if is_license_file else None)
     *_, negated_cosine, name = min(ranked)
-    return name, -negated_cosine
+    return _Finding(name, -negated_cosine, sorted({other for *_, other in ranked} - {name, RIGHTS_RESERVED}))
 
 
 def _terms(text: str) -> Counter:

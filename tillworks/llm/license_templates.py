@@ -88,12 +88,15 @@ _WORDINGS = {
     ],
     **{f"CC-{code}-4.0": _creative_commons(code) for code in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")},
     "CC0-1.0": ["CC0 1.0 Universal", *_notices("CC0 1.0")],
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
     "ISC": [_ISC_GRANT, *_notices("the ISC License")],
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991", "library"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999", "library"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007", "library"),
     "MIT": [_MIT_GRANT, f"{_MIT_GRANT} {_NO_WARRANTY}", *_notices("the MIT License")],
+    "MPL-1.1": ["Mozilla Public License Version 1.1", *_notices("the Mozilla Public License 1.1")],
     "MPL-2.0": [_MPL_HEADER, "Mozilla Public License Version 2.0", *_notices("the Mozilla Public License 2.0")],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
