@@ -19,7 +19,7 @@ from tillworks.llm.toxicity_grammar import ANY_ENDING, TOKEN, Grammar, fold_case
 from tillworks.plans.staging import stage
 
 _EVIDENCE = "total double, n_clauses bigint, worst_clause string, n_chars bigint"
-_STEM_LENGTHS = (3, 4, 5, 6, 7)
+_STEM_LENGTHS = range(3, 9)
 # Before any label is seen, one entry in a thousand is an insult. A plain one makes its text toxic nine times in
 # ten, and one that also has a harmless sense half the time.
 _INSULT_ODDS, _INSULT_STRENGTHS = 1e-3, (0.9, 0.5)
@@ -113,7 +113,7 @@ def _learn_insults(training: DataFrame, toxic_share: float) -> dict[str, float]:
 
     Copies of one toxic text would make all its rare words look guilty. So a word with few different neighbours
     in toxic texts gets credit for no more texts than that. Likewise a stem gets no credit for its guiltiest
-    word, or "loser" alone would condemn "loses".
+    next letter, or "loser" and "losers" would condemn "loses".
     """
     counts = "word string, toxic bigint, clean bigint, before bigint, after bigint"
     partial = training.select("toxic", decodable("text").alias("text")).mapInArrow(_count_words, counts)
@@ -121,11 +121,22 @@ def _learn_insults(training: DataFrame, toxic_share: float) -> dict[str, float]:
     credit = F.least(F.sum("toxic"), F.when(neighbours < _MANY_NEIGHBOURS, neighbours))
     words = partial.groupBy("word").agg(credit.alias("toxic"), F.sum("clean").alias("clean"))
 
-    word = F.col("word")
-    stems = [F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS]
-    entries = words.where(word.rlike(r"^\p{L}")).withColumn("entry", F.explode(F.array_compact(F.array(word, *stems))))
-    uncredited = F.when(F.col("entry").endswith(ANY_ENDING), F.max("toxic")).otherwise(0)
-    totals = entries.groupBy("entry").agg((F.sum("toxic") - uncredited).alias("toxic"), F.sum("clean").alias("clean"))
+    word, is_stem = F.col("word"), F.col("entry").endswith(ANY_ENDING)
+
+    def candidate(entry: Column, next_letter: Column) -> Column:
+        return F.struct(entry.alias("entry"), next_letter.alias("next_letter"))
+
+    stems = [candidate(F.concat(word.substr(1, n), F.lit(ANY_ENDING)), word.substr(n + 1, 1)) for n in _STEM_LENGTHS]
+    uncredited = F.when(is_stem, F.max("toxic")).otherwise(0)
+    totals = (
+        words.where(word.rlike(r"^\p{L}"))
+        .select("toxic", "clean", F.inline(F.array(candidate(word, F.lit("")), *stems)))
+        .where(~is_stem | (F.col("next_letter") != ""))
+        .groupBy("entry", "next_letter")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .groupBy("entry")
+        .agg((F.sum("toxic") - uncredited).alias("toxic"), F.sum("clean").alias("clean"))
+    )
 
     toxic, clean = F.col("toxic"), F.col("clean")
     likelihood_ratios = [
