@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return recipes.production_mix(docs).documents(recipes.MIX_BUDGET)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token shards in the shared folder, and list where each one lies."""
-    return recipes.token_digests(docs)
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every row, repeats included, to token shards, and list where each one lies in them."""
+    return recipes.token_digests(docs, output_dir)
 
 
 STAGES = [
@@ -51,11 +51,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the last one's result.
+
+    The token shards go to ``output_dir``, or else to a new folder under ``spark.checkpoint.dir``.
+    """
     docs = recipes.read_documents(spark, sf_dir)
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        destination = {"output_dir": output_dir} if apply is write_tokens else {}
+        docs = stage(apply(spark, docs, sf_dir, **destination))
     return docs
 
 
