@@ -71,3 +71,12 @@ def test_top_rows_are_picked_before_the_shuffle(spark, entry_point):
 def test_ordinary_orders_are_not_shuffled_again_once_they_have_their_status(spark):
     plan = plan_of(spark, delivery.order_info).split("== Initial Plan ==")[0]
     assert "REPARTITION" not in plan and len(re.findall(r"\bExchange|ReusedExchange", plan)) <= 3
+
+
+@pytest.mark.parametrize(
+    "entry_point",
+    [cafe.top_restaurants_by_avg_check, cafe.manager_turnover, cafe.avg_check_trend_forecast],
+    ids=name_of,
+)
+def test_restaurants_without_their_location_are_found_without_sorting(spark, entry_point):
+    assert "SortAggregate" not in plan_of(spark, entry_point)

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import Stopped
 from tillworks.plans.concurrency import concurrently
-from tillworks.plans.staging import freeing_shuffles, scratch_scope, shared_folder, stage
+from tillworks.plans.staging import freeing_shuffles, scratch_scope, shared_folder, stage, stage_result
 
 
 def session_on(master, settings):
@@ -77,3 +77,15 @@ def test_shuffle_files_can_be_freed_as_soon_as_their_query_ends(spark):
     assert not shuffle_files() - before
     kept = spark.range(1000).repartition("id")
     assert kept.collect() and shuffle_files() - before
+
+
+def test_a_result_outlives_what_was_staged_on_the_way_to_it(spark):
+    on_the_way = []
+
+    def compute():
+        staged = stage(spark.range(3))
+        on_the_way.extend(Path(urlparse(file).path) for file in staged.inputFiles())
+        return staged.where("id > 0")
+
+    assert stage_result(spark, compute).count() == 2
+    assert on_the_way and not any(file.exists() for file in on_the_way)

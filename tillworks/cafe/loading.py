@@ -19,6 +19,7 @@ from tillworks.operators.constraints import (
 )
 from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import stage
+from tillworks.sources.upserts import stored_rows
 from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
 
 TENURES = "restaurant_manager_work_dates"
@@ -72,7 +73,8 @@ def load_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
 def keeping_menu_lists(snapshot: Snapshot, restaurants: DataFrame) -> DataFrame:
     """New versions of restaurants with the lists of menus that the stored table has, if it has any."""
     if snapshot.has("restaurants") and "menu" in snapshot.tables["restaurants"].schema.names:
-        return menus.with_menu_lists(restaurants, snapshot.read("restaurants"))
+        stored = stored_rows(snapshot, "restaurants", restaurants.select("restaurant_uuid"))
+        return menus.with_menu_lists(restaurants, stored)
     return restaurants
 
 

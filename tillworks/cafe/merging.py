@@ -69,7 +69,8 @@ def _merge_restaurants(tx: Transaction, changed: DataFrame) -> None:
 def _merge_managers(tx: Transaction, raw_sales: DataFrame) -> None:
     managers = model.managers_in(raw_sales)
     if tx.has("managers"):
-        managers = managers.join(tx.read("managers"), ["name", "phone"], "left_anti")
+        known = stored_rows(tx, "managers", managers.select("manager_uuid"))
+        managers = managers.join(known, "manager_uuid", "left_anti")
     tx.append("managers", managers)
 
 

@@ -20,6 +20,8 @@ RESTAURANT_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
 # The reason given for a report or a menu whose cafe has no report of a valid type.
 UNKNOWN_RESTAURANT = "unknown_restaurant"
 
+_AFTER_ALL_DAYS, _TYPE_BITS = 2**31, 8
+
 
 def restaurant_key() -> Column:
     """The key of the restaurant named in ``cafe_name``."""
@@ -36,13 +38,24 @@ def opening_reports(reports: DataFrame) -> DataFrame:
 
     It fixes the restaurant's type and location. The result can be fed back in together with more reports.
     """
-    order = ("report_date", "type", "longitude", "latitude")
-    nulls_last = F.struct(*[part for name in order for part in (F.isnull(name), name)])
+    # Date and type fit in one number. A report that needs no location is thus left with a hash aggregate,
+    # where the minimum of a struct would sort all rows.
+    types = F.lit(sorted(RESTAURANT_TYPES))
+    day = F.coalesce(F.unix_date("report_date"), F.lit(_AFTER_ALL_DAYS))
+    rank = F.shiftleft(day, _TYPE_BITS) + F.array_position(types, F.col("type"))
+    position = [part for name in ("longitude", "latitude") for part in (F.isnull(name), name)]
+    first_day = F.nullif(F.shiftright("rank", _TYPE_BITS), F.lit(_AFTER_ALL_DAYS))
     return (
         reports.where(F.col("cafe_name").isNotNull() & _has_valid_type())
         .groupBy("cafe_name")
-        .agg(F.min(nulls_last).alias("first"))
-        .select("cafe_name", *[f"first.{name}" for name in order])
+        .agg(F.min(rank).alias("rank"), F.min(F.struct(rank, *position)).alias("first"))
+        .select(
+            "cafe_name",
+            F.date_from_unix_date(first_day.cast("int")).alias("report_date"),
+            F.element_at(types, F.pmod("rank", F.lit(2**_TYPE_BITS)).cast("int")).alias("type"),
+            "first.longitude",
+            "first.latitude",
+        )
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -42,11 +42,14 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     planner the true size when it picks the next join. The files last until the application ends, or until
     the enclosing ``scratch_scope`` does.
     """
-    spark = rows.sparkSession
-    scratch = spark.sparkContext.getLocalProperty(_SCOPE) or _application_scratch(spark).location
-    folder = f"{scratch}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _new_scratch_folder(rows.sparkSession), partition_by)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``compute`` returns, and remove everything that it staged on the way."""
+    folder = _new_scratch_folder(spark)
+    with scratch_scope(spark):
+        return _written(compute(), folder)
 
 
 def read_together(staged: Sequence[DataFrame]) -> DataFrame:
@@ -79,6 +82,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
+def _new_scratch_folder(spark: SparkSession) -> str:
+    scratch = spark.sparkContext.getLocalProperty(_SCOPE) or _application_scratch(spark).location
+    return f"{scratch}/{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @functools.cache
 def _application_scratch(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark))

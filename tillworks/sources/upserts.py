@@ -22,7 +22,7 @@ from tillworks.sources.warehouse import AMENDMENTS, Snapshot, Transaction
 def stored_rows(snapshot: Snapshot, name: str, keys: DataFrame) -> DataFrame:
     """The current rows of a table that match a row of ``keys`` in all its columns."""
     rows, leading = snapshot.read(name), keys.schema[0]
-    if not isinstance(leading.dataType, StringType):
+    if snapshot.has_files(name) and not isinstance(leading.dataType, StringType):
         # Ids and dates grow with time, so their range lets the scan skip most of the table.
         column = F.col(leading.name)
         ends = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()

@@ -74,7 +74,7 @@ def _record_settings(tx: Transaction, batch: DataFrame) -> None:
     settings = tx.append(_LIVE_SETTINGS, not_yet_applied(tx, _LIVE_SETTINGS, batch.distinct()))
     call = F.struct(*CALL_ORDER)
     spans = settings.groupBy("employee_id").agg(F.min(call).alias("first_new"), F.max(call).alias("last_new"))
-    named = stage(spans.join(tx.read(_LATEST_RATES), "employee_id", "left"))
+    named = stage(spans.join(stored_rows(tx, _LATEST_RATES, spans.select("employee_id")), "employee_id", "left"))
     is_late = (F.col("first_new") < F.col("last_call")).eqNullSafe(True)
     starts = named.where(~is_late & F.col("version").isNotNull()).select(*_HISTORY_KEY, "rate")
 
