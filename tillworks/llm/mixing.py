@@ -30,6 +30,7 @@ class Mix:
     docs: DataFrame
     measured: DataFrame
     quotas: DataFrame
+    budgets: Sequence[float]
     seed: int
 
     def decisions(self) -> DataFrame:
@@ -40,6 +41,8 @@ class Mix:
 
     def documents(self, budget: float) -> DataFrame:
         """The mix for one of the planned budgets: each input row, unchanged, as often as it is taken."""
+        if budget not in self.budgets:
+            raise ValueError(f"the budget {budget} was not planned")
         docs, quotas = self.docs, self.quotas
         copies = self._copies(_draw(docs, self.seed)).cast("int")
         copy = unused_name(docs, "copy")
@@ -84,7 +87,7 @@ def plan_mix(
         {"epochs": F.call_function("div", wanted, whole), "rest": wanted % whole}
     )
     quotas = lookup(targets, _thresholds(measured, targets), ["source", "budget"], "left")
-    return Mix(docs, measured, broadcast_if_small(stage(quotas.fillna(0, "threshold").drop("rest"))), seed)
+    return Mix(docs, measured, broadcast_if_small(stage(quotas.fillna(0, "threshold").drop("rest"))), budgets, seed)
 
 
 def _draw(docs: DataFrame, seed: int) -> Column:
