@@ -14,6 +14,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # What names a row in narrow tables. The hash of the text only tells apart rows whose id is repeated or null.
 ROW_KEY = ("doc_id", "text_key")
 
+# The size, in 64-bit words, of the bitmap that sifts rows before a join. It bounds what is broadcast.
+_SIEVE_WORDS = 1 << 21
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -41,12 +44,13 @@ def text_key(text: Column | str = "text") -> Column:
 
 def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is among ``keys``."""
-    return _joined_on_keys(docs, keys, "left_semi")
+    return _sifted_join(docs, keys, "left_semi")[1]
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is not among ``keys``."""
-    return _joined_on_keys(docs, keys, "left_anti")
+    ruled_out, cleared = _sifted_join(docs, keys, "left_anti")
+    return ruled_out.union(cleared)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -57,8 +61,23 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _joined_on_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    # Once the keys are stored the planner knows their size, and leaves the texts in place if they are few.
-    keys = stage(keys.select(*ROW_KEY))
-    same_row = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_key(docs["text"]) == keys["text_key"])
-    return docs.join(keys, same_row, how)
+def _sifted_join(docs: DataFrame, keys: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a bitmap of the keys rules out, and the exact join of all others.
+
+    Only the others are shuffled with their texts. More keys than the bitmap has bits merely let more rows through.
+    """
+    word, bits, own_id, own_key = (unused_name(docs, name) for name in ("word", "bits", "id", "key"))
+    keys = stage(keys.select(*ROW_KEY).toDF(own_id, own_key))
+
+    def place(doc_id: Column, key: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id.cast("string"), key)
+        shift = F.shiftrightunsigned(hashed, 58).cast("int")
+        return F.pmod(hashed, F.lit(_SIEVE_WORDS)), F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)
+
+    key_word, key_bit = place(F.col(own_id), F.col(own_key))
+    bitmap = F.broadcast(keys.groupBy(key_word.alias(word)).agg(F.bit_or(key_bit).alias(bits)))
+    row_word, row_bit = place(F.col("doc_id"), text_key())
+    passes = (row_word == F.col(word)) & (row_bit.bitwiseAND(F.col(bits)) != 0)
+    same_row = F.col("doc_id").eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_key))
+    candidates = docs.join(bitmap, passes, "left_semi")
+    return docs.join(bitmap, passes, "left_anti"), candidates.join(keys.hint("merge"), same_row, how)
