@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.positional_index import PositionalIndex, build_index, terms
 from tillworks.llm.texts import ROW_KEY, without_keys
 from tillworks.operators.spreading import broadcast_if_small, lookup
-from tillworks.plans.staging import stage
+from tillworks.plans.staging import stage, stage_result
 
 
 def contamination(
@@ -49,8 +49,12 @@ def contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 13, slop: int = 0) -> DataFrame:
     """The rows that ``contamination`` finds clean, with all their columns unchanged."""
-    _, _, matches = _search(docs, benchmark, window_words, slop, None)
-    return without_keys(docs, matches.select(*ROW_KEY).distinct())
+
+    def matched_rows() -> DataFrame:
+        _, _, matches = _search(docs, benchmark, window_words, slop, None)
+        return matches.select(*ROW_KEY).distinct()
+
+    return without_keys(docs, stage_result(docs.sparkSession, matched_rows))
 
 
 def _search(

@@ -13,7 +13,7 @@ import dataclasses
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.texts import ROW_KEY, ascii_lower, or_empty, text_key
+from tillworks.llm.texts import ROW_KEY, ascii_lower, or_empty, text_key, with_keys
 from tillworks.operators.spreading import broadcast_if_small, lookup
 from tillworks.plans.staging import stage
 
@@ -64,7 +64,7 @@ class PositionalIndex:
         slots = stage(self._by_rarity(phrases))
         starts = stage(self._starts_of_two_rarest(slots, slop))
 
-        left = lookup(self.postings, broadcast_if_small(starts.select(*ROW_KEY).distinct()), ROW_KEY, "left_semi")
+        left = with_keys(self.postings, starts.select(*ROW_KEY).distinct(), F.col("text_key"))
         expected = starts.join(broadcast_if_small(slots), "phrase_id")
         expected = expected.withColumn("place", F.col("start") + F.col("offset"))
         found = lookup(expected, _places(_of_terms(left, slots), slop), [*ROW_KEY, "place", "term"])

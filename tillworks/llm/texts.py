@@ -42,14 +42,14 @@ def text_key(text: Column | str = "text") -> Column:
     return F.xxhash64(or_empty(text))
 
 
-def with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is among ``keys``."""
-    return _sifted_join(docs, keys, "left_semi")[1]
+def with_keys(docs: DataFrame, keys: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is among ``keys``. Rows without a text name its ``key``."""
+    return _sifted_join(docs, text_key() if key is None else key, keys, "left_semi")[1]
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is not among ``keys``."""
-    ruled_out, cleared = _sifted_join(docs, keys, "left_anti")
+    ruled_out, cleared = _sifted_join(docs, text_key(), keys, "left_anti")
     return ruled_out.union(cleared)
 
 
@@ -61,7 +61,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _sifted_join(docs: DataFrame, keys: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
+def _sifted_join(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> tuple[DataFrame, DataFrame]:
     """The rows that a bitmap of the keys rules out, and the exact join of all others.
 
     Only the others are shuffled with their texts. More keys than the bitmap has bits merely let more rows through.
@@ -69,15 +69,15 @@ def _sifted_join(docs: DataFrame, keys: DataFrame, how: str) -> tuple[DataFrame,
     word, bits, own_id, own_key = (unused_name(docs, name) for name in ("word", "bits", "id", "key"))
     keys = stage(keys.select(*ROW_KEY).toDF(own_id, own_key))
 
-    def place(doc_id: Column, key: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(doc_id.cast("string"), key)
+    def place(doc_id: Column, text_hash: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(doc_id.cast("string"), text_hash)
         shift = F.shiftrightunsigned(hashed, 58).cast("int")
         return F.pmod(hashed, F.lit(_SIEVE_WORDS)), F.call_function("shiftleft", F.lit(1).cast("bigint"), shift)
 
     key_word, key_bit = place(F.col(own_id), F.col(own_key))
     bitmap = F.broadcast(keys.groupBy(key_word.alias(word)).agg(F.bit_or(key_bit).alias(bits)))
-    row_word, row_bit = place(F.col("doc_id"), text_key())
+    row_word, row_bit = place(F.col("doc_id"), key)
     passes = (row_word == F.col(word)) & (row_bit.bitwiseAND(F.col(bits)) != 0)
-    same_row = F.col("doc_id").eqNullSafe(F.col(own_id)) & (text_key() == F.col(own_key))
+    same_row = F.col("doc_id").eqNullSafe(F.col(own_id)) & (key == F.col(own_key))
     candidates = docs.join(bitmap, passes, "left_semi")
     return docs.join(bitmap, passes, "left_anti"), candidates.join(keys.hint("merge"), same_row, how)
