@@ -9,11 +9,13 @@ counts as empty, and rows with a null or repeated id are judged by their own tex
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import cli
 from tillworks.llm import decontamination, recipes, simhash, toxicity
-from tillworks.plans.staging import stage
+from tillworks.plans.staging import stage_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = recipes.read_documents(spark, sf_dir)
     for _, apply in STAGES:
         destination = {"output_dir": output_dir} if apply is write_tokens else {}
-        docs = stage(apply(spark, docs, sf_dir, **destination))
+        docs = stage_result(spark, partial(apply, spark, docs, sf_dir, **destination))
     return docs
 
 
