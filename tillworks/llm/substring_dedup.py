@@ -22,7 +22,7 @@ from tillworks.llm.super_kmers import Routing, bucket_sizes, parcels, repeat_cou
 from tillworks.llm.texts import WORD, decodable, text_key
 from tillworks.llm.word_packing import MAX_CODED_WORDS
 from tillworks.operators.spreading import lookup, shuffle_partitions
-from tillworks.plans.staging import stage
+from tillworks.plans.staging import freeing_shuffles, stage
 
 # Stands for a null id, which comes after all others.
 _LAST_ID = 2**63 - 1
@@ -45,9 +45,11 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_byt
     columns are ignored, and an empty table gives an empty result.
     """
     rows, shuffled = _shuffle_windows(docs, window_words, bucket_bytes)
-    spans = shuffled.mapInArrow(lambda batches: repeated_spans(batches, window_words), super_kmers.SPANS)
+    # The windows take nearly three times the input's disk space, which must be free before the texts are shuffled.
+    with freeing_shuffles(docs.sparkSession):
+        spans = stage(shuffled.mapInArrow(lambda batches: repeated_spans(batches, window_words), super_kmers.SPANS))
     # A document has fewer spans than words.
-    gathered = stage(spans).groupBy("doc_id", "variant").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    gathered = spans.groupBy("doc_id", "variant").agg(F.collect_list(F.array("start", "end")).alias("spans"))
     marked = lookup(rows, gathered, ["doc_id", "variant"], "left")
     return marked.select(F.col("given_id").alias("doc_id"), F.col("text").cast("binary"), "spans").mapInArrow(
         _cut, "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start int, end int>>, text string"
