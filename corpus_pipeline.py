@@ -17,14 +17,18 @@ from tillworks import cli
 from tillworks.llm import decontamination, recipes, simhash, toxicity
 from tillworks.plans.staging import stage_result
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the toxicity grammar to the labels that aren't held out, and drop what it rejects. Empty texts stay."""
+    _send_small_batches(spark)
     return toxicity.drop_toxic(docs, recipes.toxicity_model(docs, recipes.read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of SimHash near copies. Empty texts are one group."""
+    _send_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=recipes.SHINGLE_WORDS, radius=recipes.MAX_BIT_DISTANCE)
 
 
@@ -41,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token shards, and list where each one lies in them."""
+    _send_small_batches(spark)
     return recipes.token_digests(docs, output_dir)
 
 
@@ -65,5 +70,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand texts to Python a few megabytes at a time.
+
+    A task holds its batch several times over, and all of those copies lie outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 if __name__ == "__main__":
     cli.main(commands={"run": run})
