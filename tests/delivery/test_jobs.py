@@ -238,6 +238,25 @@ def test_the_daily_cycle_resumes_and_reports_see_its_writes(spark, data_dir, war
     assert contents(Warehouse(spark, str(tmp_path / "at once"))).items() <= contents(warehouse).items()
 
 
+def test_a_late_call_restates_its_own_day_and_those_after_it(spark, data_dir, warehouse, warehouse_dir):
+    add_file(data_dir, "delivery_orders", [{"order_id": 5, "city_id": 1}])
+    add_file(data_dir, "order_statuses", [])
+    orders = [call(day, "insert_order", new_order={"city_id": 1}) for day in (1, 3)]
+    add_file(data_dir, "call_log", [*orders, call(2, "add_payment", order_id=5, payment_sum=Decimal(2))])
+    report = rows_of(jobs.delivery_daily_cycle(spark, data_dir, warehouse_dir))
+    assert rows_of(jobs.close_delivery_day(spark, data_dir, warehouse_dir, date(2022, 1, 1))) == report[:1]
+
+    late = call(9, "add_payment", order_id=6, payment_sum=Decimal(9)) | {"called_at": datetime(2022, 1, 1, 23)}
+    add_file(data_dir, "call_log", [late])
+    with stopping_at_version(warehouse.version + 2):
+        jobs.delivery_daily_cycle(spark, data_dir, warehouse_dir)
+    assert rows_of(jobs.delivery_daily_cycle(spark, data_dir, warehouse_dir)) == [
+        (date(2022, 1, 1), 1, 2, 0, 1, 1, 9, 9),
+        (date(2022, 1, 2), 1, 2, 0, 0, 2, 9, 2),
+        (date(2022, 1, 3), 1, 3, 0, 1, 2, 9, 2),
+    ]
+
+
 def test_lookups_filter_on_the_keys_that_their_tables_are_sorted_by(spark, awkward_dir, warehouse_dir):
     jobs.delivery_lookup_layouts(spark, awkward_dir, warehouse_dir)
     assert "EqualTo(order_id,7)" in final_plan(jobs.read_order(spark, warehouse_dir, 7))

@@ -19,6 +19,8 @@ from tillworks.sources.warehouse import Snapshot, Transaction
 REPORT = "daily_city_report"
 
 _CLOSED_DAYS = "closed_days"
+# The closed days whose report was written before an earlier day was last closed.
+_STALE_DAYS = "stale_days"
 # Each procedure with the table that lists the calls it has applied.
 _JOURNALS = {"insert_order": "orders", "add_payment": "payments"}
 _REPORT_SCHEMA = """
@@ -33,21 +35,32 @@ def open_books(tx: Transaction) -> None:
 
 
 def unfinished_days(snapshot: Snapshot, call_log: DataFrame) -> list[date]:
-    """In order, the days with calls that were never closed, or that have had late calls since."""
-    day, closed = day_of("called_at"), [date.fromisoformat(text) for text in snapshot.marks.get(_CLOSED_DAYS, [])]
+    """In order, the days with calls that were never closed or have had late calls since, and the closed days after."""
+    day, closed = day_of("called_at"), _marked_days(snapshot, _CLOSED_DAYS)
     calls = {journal: requests_to(call_log, procedure) for procedure, journal in _JOURNALS.items()}
     unclosed = [rows.where(~day.isin(closed)) for rows in calls.values()]
     late = [not_yet_applied(snapshot, journal, rows) for journal, rows in calls.items()] if closed else []
-    return sorted(row[0] for row in union_all([*unclosed, *late]).select(day).distinct().collect())
+    due = {row[0] for row in union_all([*unclosed, *late]).select(day).distinct().collect()}
+    following = {later for later in closed if later > min(due, default=date.max)}
+    return sorted(due | following | _marked_days(snapshot, _STALE_DAYS))
 
 
 def close_day(tx: Transaction, call_log: DataFrame, day: date) -> None:
-    """Append the day's orders, payments and paid statuses, and replace its rows in the report."""
+    """Append the day's orders, payments and paid statuses, and replace its rows in the report.
+
+    A day may be closed again. Its report never counts what later days recorded, and those days become
+    unfinished, since their totals include this one's.
+    """
     calls = call_log.where((F.col("called_at") >= instant(day)) & (F.col("called_at") < instant(day + timedelta(1))))
     concurrently(tx.spark, lambda: recording.record_orders(tx, calls), lambda: recording.record_payments(tx, calls))
-    standing = city_standing(tx.read("orders"), tx.read("payments"), tx.read("order_statuses"), day)
-    tx.replace_partitions(REPORT, standing, [day.isoformat()])
-    tx.marks[_CLOSED_DAYS] = sorted({*tx.marks.get(_CLOSED_DAYS, []), day.isoformat()})
+    orders = _recorded_by(tx.read("orders"), "order_dt", day)
+    payments = _recorded_by(tx.read("payments"), "payment_timestamp", day)
+    statuses = _recorded_by(tx.read("order_statuses"), "status_dt", day)
+    tx.replace_partitions(REPORT, city_standing(orders, payments, statuses, day), [day.isoformat()])
+
+    closed = _marked_days(tx, _CLOSED_DAYS) | {day}
+    stale = (_marked_days(tx, _STALE_DAYS) - {day}) | {later for later in closed if later > day}
+    tx.marks |= {_CLOSED_DAYS: sorted(map(date.isoformat, closed)), _STALE_DAYS: sorted(map(date.isoformat, stale))}
 
 
 def city_standing(orders: DataFrame, payments: DataFrame, order_statuses: DataFrame, day: date) -> DataFrame:
@@ -68,3 +81,12 @@ def city_standing(orders: DataFrame, payments: DataFrame, order_statuses: DataFr
             F.min("lowest").alias("min_payment"),
         )
     )
+
+
+def _recorded_by(rows: DataFrame, time: str, day: date) -> DataFrame:
+    """The opening rows, whatever their dates, and those of the calls up to the end of ``day``."""
+    return rows.where(F.col("call_id").isNull() | (F.col(time) < instant(day + timedelta(1))))
+
+
+def _marked_days(snapshot: Snapshot, mark: str) -> set[date]:
+    return {date.fromisoformat(text) for text in snapshot.marks.get(mark, [])}
