@@ -76,3 +76,16 @@ def test_a_new_column_rewrites_no_file(spark, warehouse):
         tx.append("a", spark.range(1, 2), defaults={"note": "new"})
     assert rows_of(warehouse.read("a")) == [(0, None), (1, "new")]
     assert set(old_files) < set(warehouse.read("a").inputFiles())
+
+
+@pytest.mark.parametrize("partition_by", [None, "parity"])
+def test_small_writes_are_merged_in_tiers_and_the_first_is_left_alone(spark, warehouse, partition_by):
+    n_writes = []
+    for number in range(9):
+        with warehouse.transaction() as tx:
+            tx.append("a", spark.range(number, number + 1, 1, 1).selectExpr("id", "id % 2 AS parity"), partition_by)
+            tx.merge_recent_writes(every=3)
+        n_writes.append(len(tx.tables["a"].writes))
+    assert n_writes == [1, 2, 2, 3, 4, 3, 4, 5, 2]
+    assert warehouse.snapshot(1).tables["a"].writes < tx.tables["a"].writes
+    assert rows_of(warehouse.read("a")) == [(number, number % 2) for number in range(9)]

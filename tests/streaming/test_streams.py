@@ -23,7 +23,7 @@ def run_roughly(spark, data_dir, warehouse_dir):
     tables, draw = awkward_tables(), random.Random(9)
 
     def run(stream, streamed, static=()):
-        start = partial(stream, spark, data_dir, warehouse_dir, Pace(files_per_batch=1))
+        start = partial(stream, spark, data_dir, warehouse_dir, Pace(files_per_batch=1, merge_every=3))
         for name in static:
             add_file(data_dir, name, tables[name])
         for name in streamed:

@@ -46,3 +46,8 @@ def time_range(
         last = instant(end) - F.expr("INTERVAL 1 MICROSECOND")
         rows = rows.where((moment <= last) & (period <= quarter_label(last)))
     return rows.drop(PERIOD)
+
+
+def rebalanced(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Deal rows out so that they are written as files of a good size, within each partition if there are any."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.layouts import rebalanced
 from tillworks.sources.literals import literal_table
 from tillworks.sources.warehouse import AMENDMENTS, Warehouse
 
@@ -27,9 +28,8 @@ def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFr
     """Rewrite a table that many small appends or amendments have built up into files of a good size."""
     with Warehouse(spark, warehouse_dir).transaction() as tx:
         rows, partition_by = tx.read(table), tx.tables[table].partition_by
-        balanced = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
         is_scattered = len(tx.tables[table].writes) > 1 or tx.has(table + AMENDMENTS)
-        return tx.replace(table, balanced, partition_by) if is_scattered else rows
+        return tx.replace(table, rebalanced(rows, partition_by), partition_by) if is_scattered else rows
 
 
 def list_unused_folders(spark: SparkSession, warehouse_dir: str, versions_to_keep: int = 1) -> DataFrame:

@@ -33,6 +33,7 @@ from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import new_shared_folder
 from tillworks.sources.csv_files import read_csv, write_csv
 from tillworks.sources.files import Folder
+from tillworks.sources.layouts import rebalanced
 
 Seeds = Mapping[str, DataFrame] | None
 
@@ -64,6 +65,11 @@ class StoredTable:
     def holding(self, folders: Sequence[str]) -> StoredTable:
         return dataclasses.replace(self, folders=folders)
 
+    def added_after(self, version: int) -> StoredTable:
+        """The part of the table that later versions added to its first write."""
+        added = [folder for folder in self.folders if folder.split("/")[0] != self.folders[0].split("/")[0]]
+        return self.holding([folder for folder in added if int(re.match(r"write=v(\d+)", folder)[1]) > version])
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"
@@ -207,6 +213,26 @@ class Transaction(Snapshot):
         added = self._write(name, table, conform(rows, table.schema))
         self.tables[name] = table.holding([*kept, *added.folders])
 
+    def merge_recent_writes(self, every: int) -> None:
+        """At each ``every``-th version, rewrite as one write what a table has gained since the last such version.
+
+        The same goes for ``every`` squared, cubed and so on. So the writes that a table lists, and the times that
+        a row is rewritten, grow with the logarithm of the number of versions. A table's first write stays as it is.
+        """
+        if every < 2:
+            raise ValueError("every must be at least 2")
+        version, span = self.version + 1, 1
+        while version % (span * every) == 0:
+            span *= every
+        if span == 1:
+            return
+        for name, table in self.tables.items():
+            recent = table.added_after(version - span)
+            if len(recent.writes) > 1:
+                merged = self._write(name, table, rebalanced(self._read(name, recent), table.partition_by))
+                older = [folder for folder in table.folders if folder not in recent.folders]
+                self.tables[name] = table.holding([*older, *merged.folders])
+
     def add_column(self, name: str, field: StructField) -> None:
         """Add a nullable column if it is absent. No file is rewritten: old rows read as null."""
         table = self.tables[name]

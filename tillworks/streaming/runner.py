@@ -15,11 +15,13 @@ from tillworks.sources.warehouse import Seeds, Transaction, Warehouse
 class Pace:
     """How a stream runs. By default it takes all new files in one batch and stops.
 
-    With ``every_seconds`` it keeps running, and looks for new files that often.
+    With ``every_seconds`` it keeps running, and looks for new files that often. The small writes of its
+    batches are merged once in ``merge_every`` versions of the warehouse.
     """
 
     files_per_batch: int | None = None
     every_seconds: int | None = None
+    merge_every: int = 16
 
 
 CATCH_UP = Pace()
@@ -46,6 +48,7 @@ def run_stream(
         with scratch_scope(warehouse.spark), warehouse.transaction(seeds) as tx:
             if number > tx.marks.get(mark, -1):
                 apply(tx, batch)
+                tx.merge_recent_writes(pace.merge_every)
                 tx.marks[mark] = number
 
     writer = rows.writeStream.option("checkpointLocation", warehouse.root.path(checkpoint))
