@@ -44,15 +44,21 @@ def text_key(text: Column | str = "text") -> Column:
 
 def with_keys(docs: DataFrame, keys: DataFrame, key: Column | None = None) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is among ``keys``. Rows without a text name its ``key``."""
-    return _sifted_join(docs, text_key() if key is None else key, keys, "left_semi")[1]
+    return _sifted_join(docs, text_key() if key is None else key, keys.select(*ROW_KEY), "left_semi")[1]
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``ROW_KEY`` is not among ``keys``."""
-    ruled_out, cleared = _sifted_join(docs, text_key(), keys, "left_anti")
+    ruled_out, cleared = _sifted_join(docs, text_key(), keys.select(*ROW_KEY), "left_anti")
     return ruled_out.union(cleared)
 
 
+def annotated(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with the other columns of ``notes``, null where that has no row of their ``ROW_KEY``."""
+    ruled_out, looked_up = _sifted_join(docs, text_key(), notes, "left")
+    return ruled_out.unionByName(looked_up, allowMissingColumns=True)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of ``rows`` has, in any case."""
     taken = {column.lower() for column in rows.columns}
@@ -67,7 +73,7 @@ def _sifted_join(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> tup
     Only the others are shuffled with their texts. More keys than the bitmap has bits merely let more rows through.
     """
     word, bits, own_id, own_key = (unused_name(docs, name) for name in ("word", "bits", "id", "key"))
-    keys = stage(keys.select(*ROW_KEY).toDF(own_id, own_key))
+    keys = stage(keys.withColumnsRenamed({"doc_id": own_id, "text_key": own_key}))
 
     def place(doc_id: Column, text_hash: Column) -> tuple[Column, Column]:
         hashed = F.xxhash64(doc_id.cast("string"), text_hash)
@@ -79,5 +85,5 @@ def _sifted_join(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> tup
     row_word, row_bit = place(F.col("doc_id"), key)
     passes = (row_word == F.col(word)) & (row_bit.bitwiseAND(F.col(bits)) != 0)
     same_row = F.col("doc_id").eqNullSafe(F.col(own_id)) & (key == F.col(own_key))
-    candidates = docs.join(bitmap, passes, "left_semi")
-    return docs.join(bitmap, passes, "left_anti"), candidates.join(keys.hint("merge"), same_row, how)
+    joined = docs.join(bitmap, passes, "left_semi").join(keys.hint("merge"), same_row, how)
+    return docs.join(bitmap, passes, "left_anti"), joined.drop(own_id, own_key)

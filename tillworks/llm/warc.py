@@ -21,10 +21,8 @@ from pyspark.sql.types import StructType
 from tillworks.llm.batches import CHUNK_BYTES, in_chunks
 from tillworks.llm.exact_dedup import duplicate_groups
 from tillworks.llm.task_files import creating, new_output_folder, open_file, task_file_name
-from tillworks.llm.texts import ROW_KEY, decodable, or_empty, text_key
+from tillworks.llm.texts import annotated, decodable, or_empty, text_key
 from tillworks.llm.warc_records import Archive, Record, encode_record, split_head
-from tillworks.operators.spreading import lookup
-from tillworks.plans.staging import stage
 
 RECORDS = (
     "file string, offset bigint, length bigint, record_type string, url string, headers map<string, string>, "
@@ -66,8 +64,8 @@ def write_warc(
     else:
         large = docs.where(F.octet_length("text") >= min_revisit_bytes)
         groups = duplicate_groups(large, describe={"payload_key": text_key}).where(~F.col("kept"))
-        revisits = stage(groups.select("doc_id", F.col("payload_key").alias("text_key"), "keep_id").distinct())
-        planned = lookup(docs.withColumn("text_key", text_key()), revisits, ROW_KEY, "left")
+        revisits = groups.select("doc_id", F.col("payload_key").alias("text_key"), "keep_id").distinct()
+        planned = annotated(docs, revisits)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in in_chunks(batches, "payload") for row in chunk.to_pylist())
