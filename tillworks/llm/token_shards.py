@@ -21,7 +21,7 @@ from tillworks.llm.bit_packing import bits_for
 from tillworks.llm.shard_format import ShardReader, ShardWriter
 from tillworks.llm.task_files import creating, new_output_folder, open_file, task_file_name
 from tillworks.llm.texts import decodable, text_key
-from tillworks.llm.tokenizing import TextEncoder
+from tillworks.llm.tokenizing import shared_encoder
 from tillworks.operators.spreading import shuffle_partitions, spread_in_order
 from tillworks.sources.files import Folder
 
@@ -56,9 +56,9 @@ def write_token_shards(
     width = bits_for(1 + max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, encoder = in_chunks(batches, "text"), None
+        chunks = in_chunks(batches, "text")
         for number, first in enumerate(chunks):
-            encoder = encoder or TextEncoder(definition.value, special_strings_as_text)
+            encoder = shared_encoder(definition.value, special_strings_as_text)
             name = task_file_name(number, ".tokens")
             with creating(f"{folder}/{name}") as stream:
                 shard = ShardWriter(stream, width)

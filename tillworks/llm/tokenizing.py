@@ -7,8 +7,10 @@ the ids together. The result equals encoding each text whole, which is what any
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,11 @@ _ID_LISTS = pa.large_list(pa.uint32())
 _MAX_REMEMBERED_BYTES = 24 << 20
 _PIECES_PER_CALL = 500
 
-_SPACE, _NEWLINE, _PUNCTUATION = b" ", b"\n", b".,"
+_SPACE, _NEWLINE = b" ", b"\n"
 # First bytes of characters that aren't white space. Outside ASCII it begins with one of the four left out.
 _IS_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# By code point, for the characters of one or two bytes.
+_IS_LETTER = np.array([chr(code).isalpha() for code in range(0x800)])
 
 
 class TextEncoder:
@@ -38,6 +41,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_strings_as_text
         self._token_bytes = _token_bytes(self._tokenizer) if _splits_like_byte_level(self._tokenizer) else None
+        self._is_mark = _marks(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +51,7 @@ class TextEncoder:
             lists = pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
             return lists.values.to_numpy(), lists.offsets.to_numpy()
         data, text_offsets = as_bytes(texts)
-        borders = _borders(data, text_offsets)
+        borders = _borders(data, text_offsets, self._is_mark)
         pieces = from_bytes(data, borders).dictionary_encode()
         lists = self._ids_of(pieces.dictionary).take(pieces.indices)
         return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
@@ -58,12 +62,15 @@ class TextEncoder:
     def _ids_of(self, pieces: pa.Array) -> pa.LargeListArray:
         if self._known.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        # Arrow hashes the second argument anew in every call, so that must be the smaller side.
+        found = pc.index_in(self._known, pieces)
+        places = np.full(len(pieces), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new)])
-        return self._known_ids.take(places)
+        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new)])
+        self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         calls = itertools.batched(pieces.cast(pa.large_string()).to_numpy(zero_copy_only=False), _PIECES_PER_CALL)
@@ -75,10 +82,16 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(offsets, ids)
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(definition: str, special_strings_as_text: bool = False) -> TextEncoder:
+    """The encoder of this Python worker, so that each task starts with the pieces that earlier ones met."""
+    return TextEncoder(definition, special_strings_as_text)
+
+
 def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer splits at all of ``_borders`` and has a token for every byte."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
-    cut_at = set(_SPACE + _NEWLINE + _PUNCTUATION)
+    cut_at = set(_SPACE + _NEWLINE)
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -103,7 +116,20 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return table
 
 
-def _borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _marks(tokenizer: Tokenizer) -> np.ndarray:
+    """Which bytes end a run of letters: ASCII digits and punctuation, but for those within an added token."""
+    reserved = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return np.isin(np.arange(256), [ord(mark) for mark in string.digits + string.punctuation if mark not in reserved])
+
+
+def _follows_a_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a letter of one or two bytes ends just before each place. No place may be 0."""
+    lead, last = data[places - 2].astype(np.int32), data[places - 1].astype(np.int32)
+    codes = np.select([last < 0x80, lead >> 5 == 0b110], [last, (lead & 0x1F) << 6 | last & 0x3F])
+    return _IS_LETTER[codes]
+
+
+def _borders(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
     """Offsets at which the byte-level pattern splits, whatever stands further left or right."""
     is_border = np.zeros(len(data) + 1, dtype=bool)
     is_border[text_offsets] = True
@@ -114,6 +140,6 @@ def _borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
     # A space goes with the word after it, and a line break before a word stands alone.
     spaces, newlines = before_a_word(_SPACE), before_a_word(_NEWLINE)
-    marks = np.concatenate([np.flatnonzero(data[1:] == mark) + 1 for mark in _PUNCTUATION])
-    is_border[np.concatenate([spaces, newlines, newlines + 1, marks[_IS_LETTER[data[marks - 1]]]])] = True
+    marks = np.flatnonzero(is_mark[data[1:]]) + 1
+    is_border[np.concatenate([spaces, newlines, newlines + 1, marks[_follows_a_letter(data, marks)]])] = True
     return np.flatnonzero(is_border)
