@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import os
 import random
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow.parquet as pq
 import xxhash
@@ -22,7 +23,7 @@ Docs = Sequence[tuple[int | None, str | None]]
 # Names that the operators use for their own columns.
 CLASHING_NAMES = """text_key Text_Key_ hash content count size draw bucket budget epochs threshold copy toxic evidence
     score fingerprint component term position variant spans license folder part place payload keep_id _salt
-    a.b""".split()
+    n length block form root step depth shard language a.b""".split()
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -151,3 +152,46 @@ def contamination(docs: Docs, items: Docs, width: int) -> list[tuple]:
                     found |= owners[window] - {None}
         result.append((doc_id, len(tokens), sorted(hits), sorted(found), bool(hits)))
     return result
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def spelling_groups(occurrences: Iterable[str | None], min_length: int, min_count: int, min_ratio: int) -> list[tuple]:
+    """Tries every deletion and every replacement of every word."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word or "") >= min_length and n >= min_count}
+    alphabet, near = set("".join(counts)), defaultdict(set)
+    for word in counts:
+        for place, letter in itertools.product(range(len(word)), ["", *alphabet]):
+            if (other := word[:place] + letter + word[place + 1 :]) in counts and other != word:
+                near[word].add(other)
+                near[other].add(word)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items()}
+    forms = {word: form for word, form in best.items() if counts[form] >= min_ratio * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def trie_nodes(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[tuple]:
+    """Lists every prefix of every conversation, and adds each one's figures to all of its own prefixes."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children, leaves, saved = Counter(node[:-1] for node in members if node), Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(words(node[-1][1])) if node else 0
+    return [
+        (
+            *(ids[0], len(node), members[node[:-1]][0] if node else None),
+            *(len(ids), children[node], leaves[node], saved[node]),
+            sha256(",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))),
+        )
+        for node, ids in members.items()
+    ]

@@ -15,9 +15,11 @@ from tillworks.llm import (
     chat,
     decontamination,
     exact_dedup,
+    language_id,
     license_scan,
     recipes,
     simhash,
+    spelling,
     substring_dedup,
     toxicity,
     warc,
@@ -115,6 +117,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead every long word of the documents to the far more frequent spelling that is one edit away, if any."""
+    return recipes.spelling_groups(spelling.words_of(read_documents(spark, data_dir), recipes.MIN_WORD_LENGTH))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of a conversation, with its members and the words that sharing it saves."""
+    return recipes.trie_nodes(read_table(spark, data_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every document and of its spans, with a model that has not seen the held-out ones."""
+    docs, held_out = read_documents(spark, data_dir), recipes.is_held_out(F.col("doc_id"))
+    labelled = language_id.identify_languages(docs, language_id.fit_languages(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
 def _base32(sha1_hex: Column) -> Column:
     # Ten hexadecimal digits are eight of base 32, which ``conv`` spells 0 to V.
     groups = [F.lpad(F.conv(sha1_hex.substr(start, 10), 16, 32), 8, "0") for start in range(1, 40, 10)]

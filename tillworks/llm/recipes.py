@@ -7,13 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm import chat, mixing, token_shards, toxicity
+from tillworks.llm import chat, mixing, prefix_trie, spelling, token_shards, toxicity
 from tillworks.plans.staging import new_shared_folder
 from tillworks.sources.files import Folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 BENCHMARK_WINDOW_WORDS = 10
 PASSAGE_WINDOW_WORDS = 13
+MIN_WORD_LENGTH, MIN_WORD_COUNT, MIN_FORM_RATIO = 7, 2, 10
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (5, 2, 1), 1.5, 2
 TOKENIZER_NAME, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
 
@@ -65,6 +66,18 @@ def token_digests(docs: DataFrame, output_dir: str | None = None, tokenizer_dir:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def spelling_groups(words: DataFrame) -> DataFrame:
+    """Group the spellings among the occurrences in the column ``word``."""
+    return spelling.group_spellings(
+        words, min_length=MIN_WORD_LENGTH, min_count=MIN_WORD_COUNT, min_ratio=MIN_FORM_RATIO
+    )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the ids that end there."""
+    return prefix_trie.build_prefix_trie(turns, conversations).with_ending_digests().drop("n_tokens")
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by the turns and the loss text that are read back from the output."""
     parts = chat.format_conversations(turns).withColumns(
