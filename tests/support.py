@@ -26,6 +26,7 @@ from tillworks.operators.profiling import Fingerprint, fingerprint
 from tillworks.operators.spreading import MAX_BROADCAST_BYTES
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.files import Folder
+from tillworks.sources.key_reads import MAX_LISTED_KEYS
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.warehouse import Warehouse
 
@@ -35,6 +36,7 @@ Record = Mapping[str, object] | Sequence[object]
 AS_IF_LARGE = {
     MAX_GROUP_ROWS: 40,
     MAX_BROADCAST_BYTES: -1,
+    MAX_LISTED_KEYS: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -164,6 +166,25 @@ def largest_shuffle_read(spark: SparkSession, action: Callable[[], object]) -> i
     return largest
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all scans of an action deliver, those of its streams included."""
+    context, scheduler = spark.sparkContext, spark.sparkContext._jsc.sc().dagScheduler()
+    first_job = scheduler.numTotalJobs()
+    action()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, scheduler.numTotalJobs())))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def files_opened(result: DataFrame) -> int:
+    """How many files the tasks of a frame that is one plain scan are given."""
+    scan = result._jdf.queryExecution().executedPlan()
+    scan = scan.executedPlan() if scan.nodeName() == "AdaptiveSparkPlan" else scan
+    return sum(len(partition.files()) for partition in scan.collectLeaves().head().inputRDD().partitions())
+
+
 def rows_written(warehouse: Warehouse) -> int:
     """How many rows the latest version wrote, over all tables."""
     files = Path(urlparse(warehouse.root.location).path).glob(f"*/write=v{warehouse.version}-*/**/*.parquet")

@@ -16,9 +16,9 @@ from tillworks.operators.spreading import lookup
 REVISION, REMOVED = "revision", "is_removed"
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames that have the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], *, missing_as_null: bool = False) -> DataFrame:
+    """All rows of one or more frames. They must have the same columns, unless ``missing_as_null`` is set."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=missing_as_null), frames)
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any] | None = None) -> DataFrame:

@@ -35,17 +35,22 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of the groups that a sample shows to be too large for one task, with their estimated ``n_rows``."""
+    limit = max_group_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("n_rows"))
+    return sizes.where(F.col("n_rows") > limit)
+
+
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group rows by ``keys``, each ascending by ``order`` with nulls last.
 
     Rows that are equal in ``order`` follow one another in any sequence.
     """
     spark = rows.sparkSession
-    limit = max_group_rows(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
-    hot = sizes.where(F.col("_size") > limit)
-    hot_rows = hot.agg(F.sum("_size")).first()[0]
+    limit, hot = max_group_rows(spark), large_groups(rows, keys)
+    hot_rows = hot.agg(F.sum("n_rows")).first()[0]
     if hot_rows is None:
         return OrderedGroups(rows, keys, order)
 
@@ -77,6 +82,12 @@ class OrderedGroups:
         """Number each group's rows 1, 2, ... as a bigint."""
         return self._with_total(name, F.row_number().over(self._window).cast("bigint"), F.count("*"))
 
+    def with_rows_before(self, name: str) -> OrderedGroups:
+        """Give each row of a sliced group the number of the group's rows in earlier slices, and other rows null."""
+        if not self._is_sliced:
+            return self._holding(self._rows.withColumn(name, F.lit(None).cast("bigint")))
+        return self._with_total(name, F.when(F.col(_SLICE).isNotNull(), 0), F.count("*"))
+
     def with_group_size(self, name: str) -> OrderedGroups:
         """Give each row the number of rows in its group."""
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)

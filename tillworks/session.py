@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per day or statement; past 128 keys a task would sort all its rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Let the planner rely on the order of a bucket that is one sorted file.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A job with many steps compiles more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several JVM calls each.

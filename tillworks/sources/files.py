@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -86,10 +87,40 @@ class ScratchFolder(Folder):
         self._file_system.cancelDeleteOnExit(self._made)
 
 
+class FileState(NamedTuple):
+    """What tells later whether files were only added: when the newest was written, and a digest of them all."""
+
+    newest: int
+    digest: int
+
+
+def literal_path(path: str) -> str:
+    """A pattern that matches only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def file_listing(*tables: DataFrame) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files behind these tables. No content is read."""
+    paths = {literal_path(unquote(file)) for table in tables for file in table.inputFiles()}
+    return tables[0].sparkSession.read.format("binaryFile").load(sorted(paths)).drop("content")
+
+
 def files_digest(*tables: DataFrame) -> int:
-    """A number that changes when a file behind these tables is added, removed or rewritten. No content is read."""
-    paths = {re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for table in tables for file in table.inputFiles()}
-    if not paths:
-        return 0
-    listing = tables[0].sparkSession.read.format("binaryFile").load(sorted(paths))
-    return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    """A number that changes when a file behind these tables is added, removed or rewritten; 0 without files."""
+    return file_listing(*tables).agg(F.bit_xor(_file_hash())).first()[0] or 0
+
+
+def files_since(table: DataFrame, earlier: FileState | None) -> tuple[list[str] | None, FileState]:
+    """The files that a table has gained since an earlier state, and its present state.
+
+    The list is None if the table isn't known to be what it was plus those files.
+    """
+    written = F.unix_micros("modificationTime")
+    is_old = written <= earlier.newest if earlier else F.lit(True)
+    since = [F.bit_xor(F.when(is_old, _file_hash())), F.collect_list(F.when(~is_old, F.col("path")))]
+    newest, digest, of_old, added = file_listing(table).agg(F.max(written), F.bit_xor(_file_hash()), *since).first()
+    return added if earlier and of_old == earlier.digest else None, FileState(newest or 0, digest or 0)
+
+
+def _file_hash() -> Column:
+    return F.xxhash64("path", "length", "modificationTime")

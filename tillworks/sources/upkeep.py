@@ -27,9 +27,9 @@ def read_table(spark: SparkSession, warehouse_dir: str, table: str, version: int
 def compact_table(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
     """Rewrite a table that many small appends or amendments have built up into files of a good size."""
     with Warehouse(spark, warehouse_dir).transaction() as tx:
-        rows, partition_by = tx.read(table), tx.tables[table].partition_by
+        rows, partition_by, layout = tx.read(table), tx.tables[table].partition_by, tx.layout(table)
         is_scattered = len(tx.tables[table].writes) > 1 or tx.has(table + AMENDMENTS)
-        return tx.replace(table, rebalanced(rows, partition_by), partition_by) if is_scattered else rows
+        return tx.replace(table, rebalanced(rows, partition_by), partition_by, layout) if is_scattered else rows
 
 
 def list_unused_folders(spark: SparkSession, warehouse_dir: str, versions_to_keep: int = 1) -> DataFrame:

@@ -7,27 +7,28 @@ rows rewritten, however small the batches are and wherever their keys fall.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillworks.operators.mutations import REMOVED, REVISION
-from tillworks.operators.spreading import lookup
+from tillworks.sources.key_layout import KeyLayout
+from tillworks.sources.key_reads import KeySet, stored_rows
 from tillworks.sources.layouts import clustered
-from tillworks.sources.warehouse import AMENDMENTS, Snapshot, Transaction
+from tillworks.sources.warehouse import AMENDMENTS, Transaction
 
 
-def stored_rows(snapshot: Snapshot, name: str, keys: DataFrame) -> DataFrame:
-    """The current rows of a table that match a row of ``keys`` in all its columns."""
-    rows, leading = snapshot.read(name), keys.schema[0]
-    if snapshot.has_files(name) and not isinstance(leading.dataType, StringType):
-        # Ids and dates grow with time, so their range lets the scan skip most of the table.
-        column = F.col(leading.name)
-        ends = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        rows = rows.where(column.isNull() | column.between(*(F.lit(end).cast(leading.dataType) for end in ends)))
-    return lookup(rows, keys, keys.columns, "left_semi")
+def update_rows(tx: Transaction, name: str, keys: KeySet, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Store what ``change`` makes of the rows with these keys. It may add such rows, and leaves all others alone.
+
+    A table that is still only a seed is written whole, once, with the change already made.
+    """
+    columns = keys.keys.columns
+    if not tx.has_files(name):
+        tx.replace(name, change(tx.read(name)), layout=KeyLayout(columns[0]))
+    elif not keys.is_empty:
+        put(tx, name, change(keys.rows(tx, name)), columns)
 
 
 def upsert(
@@ -46,6 +47,7 @@ def upsert(
 def put(tx: Transaction, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Store one row per key in place of any that the key had, and return those rows as read back."""
     if not tx.has_files(name):
+        tx.create(name, rows.schema, layout=KeyLayout(keys[0]))
         return tx.append(name, rows.sortWithinPartitions(*keys))
     return _amend(tx, name, rows.withColumn(REMOVED, F.lit(False)), keys)
 
@@ -57,14 +59,14 @@ def remove(tx: Transaction, name: str, keys: DataFrame) -> None:
 
 
 def _amend(tx: Transaction, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    side = name + AMENDMENTS
+    side, layout = name + AMENDMENTS, KeyLayout(keys[0])
     if not tx.has(side):
         tx.marks[side] = {"keys": list(keys), "revision": 0, "room": tx.read(name).count()}
-        tx.create(side, tx.tables[name].schema.add(REVISION, "long").add(REMOVED, "boolean"))
+        tx.create(side, tx.tables[name].schema.add(REVISION, "long").add(REMOVED, "boolean"), layout=layout)
     progress = tx.marks[side]
     progress["revision"] += 1
-    added = tx.append(side, rows.sortWithinPartitions(*keys), defaults={REVISION: progress["revision"]})
+    added = tx.append(side, rows, defaults={REVISION: progress["revision"]})
     progress["room"] -= added.count()
     if progress["room"] < 0:
-        tx.replace(name, clustered(tx.read(name), keys))
+        tx.replace(name, clustered(tx.read(name), keys), layout=layout)
     return added.drop(REVISION, REMOVED)

@@ -24,7 +24,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -33,6 +33,7 @@ from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import new_shared_folder
 from tillworks.sources.csv_files import read_csv, write_csv
 from tillworks.sources.files import Folder
+from tillworks.sources.key_layout import KEY_RANGE, KeyLayout
 from tillworks.sources.layouts import rebalanced
 
 Seeds = Mapping[str, DataFrame] | None
@@ -50,10 +51,15 @@ class StoredTable:
     columns: dict[str, Any]
     folders: Sequence[str] = ()
     partition_by: str | None = None
+    layout: KeyLayout | None = None
     is_csv: bool = False
     # The table was created empty, by a job that had no opening rows for it. A later job may bring them.
     awaits_seed: bool = False
 
+    @classmethod
+    def from_entry(cls, layout: dict[str, Any] | None = None, **fields: Any) -> StoredTable:
+        return cls(layout=layout and KeyLayout(**layout), **fields)
+
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
@@ -87,7 +93,7 @@ class Snapshot:
         self.spark = spark
         self.version = version
         self.marks: dict[str, Any] = listed["marks"]
-        self.tables = {name: StoredTable(**entry) for name, entry in listed["tables"].items()}
+        self.tables = {name: StoredTable.from_entry(**entry) for name, entry in listed["tables"].items()}
         self.views: dict[str, str] = listed.get("views", {})
         self._root = root
         self._seeds = seeds or {}
@@ -99,19 +105,23 @@ class Snapshot:
         """Whether anything was ever written to the table; if not, it is surely empty."""
         return self.has(name) and bool(self.tables[name].folders)
 
-    def read(self, name: str) -> DataFrame:
-        if query := self.views.get(name):
-            return self.spark.sql(query, **{table: self.read(table) for table in re.findall(r"{(\w+)}", query)})
+    def layout(self, name: str) -> KeyLayout | None:
+        """How a table is stored by key, if all of it is."""
+        return self.tables[name].layout if self.has(name) and not self._lacks_seed(name) else None
+
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table or view, or its rows that meet a condition. For an amended table that names only key columns."""
+        rows = self._unamended(name) if where is None else self._unamended(name).where(where)
         if self.has(side := name + AMENDMENTS):
-            return amended(self._read(name, self.tables[name]), self.read(side), self.marks[side]["keys"])
-        if self._lacks_seed(name):
-            seed = self._seeds[name]
-            if not self.has(name):
-                return seed
-            return self._read(name, self.tables[name]).unionByName(seed, allowMissingColumns=True)
-        if not self.has(name):
-            raise LookupError(f"no table {name!r} in version {self.version} of {self._root.location}")
-        return self._read(name, self.tables[name])
+            return amended(rows, self.read(side, where), self.marks[side]["keys"])
+        return rows
+
+    def read_bucketed(self, name: str) -> DataFrame:
+        """A bucketed table, read so that the planner can use its buckets, its order and its ``key_range``."""
+        table = self.tables[name]
+        if not table.folders:
+            return self._read(name, table).withColumn(KEY_RANGE, F.lit(0))
+        return table.layout.scan(self.spark, self._root.path(name), table.schema, table.folders)
 
     def create_views(self) -> None:
         """Offer every table and view to ``spark.sql`` under its name, for the rest of the session."""
@@ -122,6 +132,18 @@ class Snapshot:
         """The folders that hold a table, for readers outside this library. Compact an amended table first."""
         return self._locations(name, self.tables[name])
 
+    def _unamended(self, name: str) -> DataFrame:
+        if query := self.views.get(name):
+            return self.spark.sql(query, **{table: self.read(table) for table in re.findall(r"{(\w+)}", query)})
+        if self._lacks_seed(name):
+            seed = self._seeds[name]
+            if not self.has(name):
+                return seed
+            return self._read(name, self.tables[name]).unionByName(seed, allowMissingColumns=True)
+        if not self.has(name):
+            raise LookupError(f"no table {name!r} in version {self.version} of {self._root.location}")
+        return self._read(name, self.tables[name])
+
     def _lacks_seed(self, name: str) -> bool:
         return name in self._seeds and (not self.has(name) or self.tables[name].awaits_seed)
 
@@ -148,7 +170,13 @@ class Transaction(Snapshot):
         self._locks: dict[str, threading.Lock] = {}
         self._opening_listing = self._listing()
 
-    def create(self, name: str, schema: StructType | str | None = None, partition_by: str | None = None) -> None:
+    def create(
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        partition_by: str | None = None,
+        layout: KeyLayout | None = None,
+    ) -> None:
         """Store a table's seed if that is still to do. An absent table without one starts empty, with ``schema``."""
         with self._lock(name):
             seed = self._seeds[name] if self._lacks_seed(name) else None
@@ -157,15 +185,17 @@ class Transaction(Snapshot):
                 if declared is None:
                     raise LookupError(f"table {name!r} is not stored and has neither a seed nor a schema")
                 columns = StructType.fromDDL(declared) if isinstance(declared, str) else declared
-                self.tables[name] = StoredTable(columns.jsonValue(), partition_by=partition_by, awaits_seed=True)
+                self.tables[name] = StoredTable(columns.jsonValue(), (), partition_by, layout, awaits_seed=True)
             if seed is not None:
                 table = self.tables[name]
                 folders = [*self._write(name, table, conform(seed, table.schema)).folders, *table.folders]
                 self.tables[name] = dataclasses.replace(table, folders=folders, awaits_seed=False)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, layout: KeyLayout | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self.tables[name] = self._write(name, StoredTable(rows.schema.jsonValue(), (), partition_by), rows)
+        self.tables[name] = self._write(name, StoredTable(rows.schema.jsonValue(), (), partition_by, layout), rows)
         self.tables.pop(name + AMENDMENTS, None)
         return self.read(name)
 
@@ -260,11 +290,13 @@ class Transaction(Snapshot):
         location = self._root.path(f"{name}/{folder}")
         if table.is_csv:
             write_csv(rows, location, quote_all=True)
+        elif table.layout:
+            table.layout.write(rows, location, table.partition_by)
         else:
             rows.write.parquet(location, partitionBy=table.partition_by)
-        if table.partition_by is None:
+        if (column := table.partition_by or table.layout and table.layout.partition_by) is None:
             return table.holding([folder])
-        partitions = self._root.names(f"{name}/{folder}/{table.partition_by}=*")
+        partitions = self._root.names(f"{name}/{folder}/{column}=*")
         return table.holding([f"{folder}/{partition}" for partition in partitions])
 
 
