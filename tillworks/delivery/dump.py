@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.delivery import log_store, recording
 from tillworks.delivery.tables import DeliveryTables
 from tillworks.operators.mutations import union_all
 from tillworks.plans.concurrency import concurrently
-from tillworks.sources.csv_files import MALFORMED, read_csv, write_csv
+from tillworks.plans.staging import stage
+from tillworks.sources.csv_files import MALFORMED, write_csv
+from tillworks.sources.csv_ranges import SPLIT_BYTES, read_csv_in_ranges
 from tillworks.sources.files import Folder
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.warehouse import Transaction, Warehouse
@@ -59,21 +62,36 @@ def write_dump(spark: SparkSession, tables: Mapping[str, DataFrame], dump_dir: s
     concurrently(spark, *[partial(write, name) for name in tables if not dump.exists(name)])
 
 
-def restore(warehouse: Warehouse, dump_dir: str, line_end: str = "\n") -> dict[str, DataFrame]:
+def restore(
+    warehouse: Warehouse, dump_dir: str, line_end: str = "\n", split_bytes: int = SPLIT_BYTES
+) -> dict[str, DataFrame]:
     """Publish a dump's tables with their types, and return them as stored.
 
-    Records that don't fit their schema go to ``malformed_records``.
+    A file of more than ``split_bytes`` is read by many tasks. Records that don't fit their schema go to
+    ``malformed_records``.
     """
+
+    def store(name: str) -> DataFrame:
+        records = read_csv_in_ranges(tx.spark, f"{dump_dir}/{name}", _schema(name), line_end, split_bytes)
+        return tx.replace_with_sound(name, records, MALFORMED).select(F.lit(name).alias("table_name"), MALFORMED)
+
     with warehouse.transaction() as tx:
-        misfits = concurrently(tx.spark, *[partial(_restore, tx, dump_dir, name, line_end) for name in DUMP_SCHEMAS])
+        # Both describe the tables that the dump replaces.
+        tx.marks.pop(recording.BOOKS, None)
+        tx.tables.pop(log_store.BY_VISITOR, None)
+        misfits = concurrently(tx.spark, *[partial(store, name) for name in DUMP_SCHEMAS])
         tx.replace("malformed_records", union_all(misfits))
     return {name: tx.read(name) for name in DUMP_SCHEMAS}
 
 
-def _restore(tx: Transaction, dump_dir: str, name: str, line_end: str) -> DataFrame:
-    """Store the records of one table that fit its schema, and return the text of the others."""
-    records = read_csv(tx.spark, f"{dump_dir}/{name}", _schema(name), line_end)
-    return tx.replace_with_sound(name, records, MALFORMED).select(F.lit(name).alias("table_name"), MALFORMED)
+def import_log(tx: Transaction, export: str, line_end: str = "\n", split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Add to the quarterly store the events of a CSV export that it lacks, and return the store.
+
+    The export's records that don't fit the schema replace ``malformed_log_records``.
+    """
+    records = stage(read_csv_in_ranges(tx.spark, export, _schema("user_logs"), line_end, split_bytes))
+    tx.replace("malformed_log_records", records.select(MALFORMED).where(F.isnotnull(MALFORMED)))
+    return log_store.store_by_quarter(tx, records.where(F.isnull(MALFORMED)).drop(MALFORMED))
 
 
 def _schema(table: str) -> StructType:

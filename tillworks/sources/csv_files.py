@@ -1,8 +1,8 @@
 """Quoted CSV with a header, in which every value survives a round trip.
 
 The dialect is RFC 4180 as databases write it: quotes are doubled, an unquoted empty field is null
-and a quoted one is empty text. Fields may hold line breaks, so each file is read by one task; a large
-table should come as many files, as it does from ``write_csv``.
+and a quoted one is empty text. Fields may hold line breaks, so ``read_csv`` gives each file one task.
+That suits the files of ``write_csv``; ``csv_ranges`` splits larger ones.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 MALFORMED = "malformed_record"
@@ -37,13 +38,24 @@ def read_csv(spark: SparkSession, folder: str | list[str], schema: StructType, l
     The extra column ``malformed_record`` holds the text of each record that doesn't fit the schema.
     Spark checks only the columns that a query uses, so select all of them to find every such record.
     """
-    reader = spark.read.schema(StructType([*schema, StructField(MALFORMED, StringType())])).options(**_DIALECT)
-    return reader.csv(
-        folder,
-        multiLine=True,
-        lineSep=line_end,
-        enforceSchema=False,
-        columnNameOfCorruptRecord=MALFORMED,
-        # Spark turns unquoted empty fields into this text, and this text into null. No real value equals it.
-        nullValue=uuid.uuid4().hex,
-    )
+    reader = spark.read.schema(_with_malformed(schema)).options(**_reading_options())
+    return reader.csv(folder, multiLine=True, lineSep=line_end, enforceSchema=False)
+
+
+def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """What ``read_csv`` makes of each whole record in the column ``record``."""
+    # The parser drops a byte order mark from the start of its input, so an empty field goes first.
+    padded, columns = F.concat(F.lit(","), F.col("record").cast("string")), _with_malformed(schema).toDDL()
+    fields = F.from_csv(padded, f"_padding string, {columns}", _reading_options())
+    # Unpacking through a generator parses each record once, whatever is asked of its fields.
+    parsed = records.select(F.inline(F.array(fields)))
+    return parsed.drop("_padding").withColumn(MALFORMED, F.substr(MALFORMED, F.lit(2)))
+
+
+def _with_malformed(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(MALFORMED, StringType())])
+
+
+def _reading_options() -> dict[str, str]:
+    # Spark turns unquoted empty fields into the null value, and that into null. No real value equals this one.
+    return {**_DIALECT, "columnNameOfCorruptRecord": MALFORMED, "nullValue": uuid.uuid4().hex}
