@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.delivery.tables import TASTES, DeliveryTables, birth_date, taste_counts, with_tastes
+from tillworks.delivery.taste_totals import COUNTS, counts_before
 from tillworks.functions.arithmetic import percentage
 from tillworks.functions.dates import anniversary, day_of, instant
 from tillworks.sources.warehouse import Transaction
@@ -18,15 +19,18 @@ SUMMARY = "age_group_preferences"
 AGE_GROUPS = {"0-20": 20, "20-30": 30, "30-40": 40}
 OTHER_AGES = "40-100"
 
-_COUNTS = ("lines", *TASTES)
-
 
 def preferences_on(tables: DeliveryTables, as_of: date) -> DataFrame:
-    """The summary as refreshed on the morning of ``as_of``, dated the day before."""
+    """The summary as refreshed on the morning of ``as_of``, dated the day before, from all orders."""
+    return shares_by_age(_lines_per_user(tables, as_of), as_of)
+
+
+def shares_by_age(counts: DataFrame, as_of: date) -> DataFrame:
+    """That summary from the ``lines`` and the lines of each taste of people with the birth date ``born``."""
     group = F.lit(OTHER_AGES)
     for first_day, _, label in _moves(F.col("born")):
         group = F.when(first_day <= as_of, label).otherwise(group)
-    totals = _lines_per_user(tables, as_of).groupBy(group.alias("age_group")).agg(*_sums())
+    totals = counts.groupBy(group.alias("age_group")).agg(*_sums()).where("lines > 0")
     return _as_percentages(totals, F.lit(as_of))
 
 
@@ -51,11 +55,11 @@ def preferences_between(tables: DeliveryTables, first: date, last: date) -> Data
     running = (
         lines.groupBy("born", counted_from)
         .agg(*_sums())
-        .select(*_COUNTS, F.inline(F.array(*changes)))
+        .select(*COUNTS, F.inline(F.array(*changes)))
         .where(F.col("day") <= end)
         .groupBy("age_group", "day")
-        .agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in _COUNTS])
-        .withColumns({name: F.sum(name).over(by_day) for name in _COUNTS})
+        .agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in COUNTS])
+        .withColumns({name: F.sum(name).over(by_day) for name in COUNTS})
         .withColumn("until", F.coalesce(F.lead("day").over(by_day) - 1, F.lit(end)))
     )
     daily = running.where("lines > 0").withColumn("as_of", F.explode(F.sequence("day", "until")))
@@ -73,9 +77,9 @@ def store_days(tx: Transaction, days: DataFrame, first: date, last: date) -> Dat
 
 
 def refresh(tx: Transaction, tables: DeliveryTables, as_of: date) -> DataFrame:
-    """Store the summary for the day before ``as_of``."""
+    """Store the summary for the day before ``as_of``, reading only the orders that the last refresh didn't count."""
     report_date = as_of - timedelta(1)
-    return store_days(tx, preferences_on(tables, as_of), report_date, report_date)
+    return store_days(tx, shares_by_age(counts_before(tx, tables, as_of), as_of), report_date, report_date)
 
 
 def _moves(born: Column) -> list[tuple[Column, str, str]]:
@@ -97,7 +101,7 @@ def _lines_per_user(tables: DeliveryTables, before: date, *also_by: Column) -> D
 
 
 def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _COUNTS]
+    return [F.sum(name).alias(name) for name in COUNTS]
 
 
 def _as_percentages(totals: DataFrame, as_of: Column) -> DataFrame:

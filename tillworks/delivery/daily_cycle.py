@@ -1,36 +1,54 @@
-"""Running the delivery database a day at a time: record the day's calls, then report on the stored tables."""
+"""Running the delivery database a day at a time: record the day's calls, then report on the stored tables.
+
+Only the first report joins the whole tables. Each later one starts from the report before it, and looks up just
+the orders that have been placed or paid since.
+"""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.delivery import recording
-from tillworks.delivery.tables import with_paid_flag
+from tillworks.delivery.tables import PAID, with_paid_flag
 from tillworks.functions.arithmetic import or_zero
 from tillworks.functions.dates import day_of, instant
 from tillworks.operators.mutations import union_all
 from tillworks.plans.concurrency import concurrently
+from tillworks.plans.staging import stage
 from tillworks.sources.calls import not_yet_applied, requests_to
+from tillworks.sources.key_reads import KeySet
 from tillworks.sources.warehouse import Snapshot, Transaction
 
 REPORT = "daily_city_report"
 
+# The opening orders that are dated after the first report's midnight, counted by city and the last such midnight.
+_POSTDATED = "postdated_order_counts"
 _CLOSED_DAYS = "closed_days"
 # The closed days whose report was written before an earlier day was last closed.
 _STALE_DAYS = "stale_days"
 # Each procedure with the table that lists the calls it has applied.
 _JOURNALS = {"insert_order": "orders", "add_payment": "payments"}
+# The id and the time that a call gives its row in each of those tables.
+_STAMPS = {"orders": ("order_id", "order_dt"), "payments": ("payment_id", "payment_timestamp")}
+_COUNTS = ("n_orders", "n_since_midnight", "n_unpaid", "n_payments")
 _REPORT_SCHEMA = """
     business_date date, city_id bigint, n_orders bigint, n_since_midnight bigint, n_unpaid bigint, n_payments bigint,
     max_payment decimal(12,2), min_payment decimal(12,2)"""
 
 
-def open_books(tx: Transaction) -> None:
-    """Store the opening orders, payments and statuses, and start the report, unless that is done."""
-    concurrently(tx.spark, lambda: recording.prepare_orders(tx), lambda: recording.prepare_payments(tx))
+class _Counted(NamedTuple):
+    """Which recorded rows of a table a report has counted: all below one id, and those of its days up to another."""
+
+    first_open_id: int
+    last_id: int
+
+
+def start_report(tx: Transaction) -> None:
+    """Create the report, without a day, unless it exists."""
     tx.create(REPORT, _REPORT_SCHEMA, "business_date")
 
 
@@ -51,12 +69,19 @@ def close_day(tx: Transaction, call_log: DataFrame, day: date) -> None:
     A day may be closed again. Its report never counts what later days recorded, and those days become
     unfinished, since their totals include this one's.
     """
-    calls = call_log.where((F.col("called_at") >= instant(day)) & (F.col("called_at") < instant(day + timedelta(1))))
-    concurrently(tx.spark, lambda: recording.record_orders(tx, calls), lambda: recording.record_payments(tx, calls))
-    orders = _recorded_by(tx.read("orders"), "order_dt", day)
-    payments = _recorded_by(tx.read("payments"), "payment_timestamp", day)
-    statuses = _recorded_by(tx.read("order_statuses"), "status_dt", day)
-    tx.replace_partitions(REPORT, city_standing(orders, payments, statuses, day), [day.isoformat()])
+    called_at = F.col("called_at")
+    recording.record_calls(tx, call_log.where((called_at >= instant(day)) & (called_at < _end_of(day))))
+    reported = tx.marks[recording.BOOKS].setdefault("reported", {})
+    earlier = max((text for text in reported if text < day.isoformat()), default=None)
+    counted = {table: _Counted(*ids) for table, ids in reported.get(earlier, {}).items()}
+
+    def store_report() -> None:
+        standing = _carried_forward(tx, date.fromisoformat(earlier), counted, day) if earlier else _in_full(tx, day)
+        tx.replace_partitions(REPORT, standing, [day.isoformat()])
+
+    _, reported[day.isoformat()] = concurrently(
+        tx.spark, store_report, lambda: {table: _counted_by(tx, table, counted.get(table), day) for table in _STAMPS}
+    )
 
     closed = _marked_days(tx, _CLOSED_DAYS) | {day}
     stale = (_marked_days(tx, _STALE_DAYS) - {day}) | {later for later in closed if later > day}
@@ -83,9 +108,88 @@ def city_standing(orders: DataFrame, payments: DataFrame, order_statuses: DataFr
     )
 
 
-def _recorded_by(rows: DataFrame, time: str, day: date) -> DataFrame:
-    """The opening rows, whatever their dates, and those of the calls up to the end of ``day``."""
-    return rows.where(F.col("call_id").isNull() | (F.col(time) < instant(day + timedelta(1))))
+def _in_full(tx: Transaction, day: date) -> DataFrame:
+    """The report for ``day`` from the whole tables. Also notes what later reports need to know of the opening rows."""
+    postdated = tx.read("orders", F.isnull("call_id") & (F.col("order_dt") > instant(day)))
+    last_midnight = (F.col("order_dt") - F.expr("INTERVAL 1 MICROSECOND")).cast("date").alias("last_midnight")
+    tx.replace(_POSTDATED, postdated.groupBy("city_id", last_midnight).agg(F.count("*").alias("n_since_midnight")))
+    times = {"orders": "order_dt", "payments": "payment_timestamp", "order_statuses": "status_dt"}
+    return city_standing(*(tx.read(name, _is_recorded_by(time, day)) for name, time in times.items()), day)
+
+
+def _counted_by(snapshot: Snapshot, table: str, earlier: _Counted | None, day: date) -> _Counted:
+    """Scans skip row groups by ids but not by zone-less times, so the rows of later days are noted by their ids."""
+    (row_id, time), last_id = map(F.col, _STAMPS[table]), recording.last_id(snapshot, table)
+    later = snapshot.read(table, F.isnotnull("call_id") & (time >= _end_of(day)))
+    first_id = (later.where(row_id >= earlier.first_open_id) if earlier else later).agg(F.min(row_id)).first()[0]
+    return _Counted(last_id + 1 if first_id is None else first_id, last_id)
+
+
+def _carried_forward(snapshot: Snapshot, earlier: date, counted: dict[str, _Counted], day: date) -> DataFrame:
+    """The report for ``day``, from that for an ``earlier`` day and the rows that it didn't count."""
+
+    def is_new(table: str) -> Column:
+        row_id, time = map(F.col, _STAMPS[table])
+        is_uncounted = (time >= _end_of(earlier)) | (row_id > counted[table].last_id)
+        return (row_id >= counted[table].first_open_id) & is_uncounted & (time < _end_of(day))
+
+    ids = union_all(snapshot.read(table, is_new(table)).select("order_id") for table in _STAMPS)
+    touched = KeySet(stage(ids.dropna().distinct()))
+    orders, payments = (
+        touched.rows(snapshot, table).where(_is_recorded_by(time, day)).withColumn("is_new", is_new(table))
+        for table, (_, time) in _STAMPS.items()
+    )
+    since_midnight = snapshot.read("orders", is_new("orders") & (F.col("order_dt") > instant(day)))
+    parts = [
+        snapshot.read(REPORT, F.col("business_date") == earlier).drop("business_date", "n_since_midnight"),
+        snapshot.read(_POSTDATED, F.col("last_midnight") >= day),
+        since_midnight.select("city_id", F.lit(1).alias("n_since_midnight")),
+        _changes(orders, payments, touched.rows(snapshot, "order_statuses")),
+    ]
+    counts = [or_zero(F.sum(name)).alias(name) for name in _COUNTS]
+    return (
+        union_all(parts, missing_as_null=True)
+        .groupBy(F.lit(day).alias("business_date"), "city_id")
+        .agg(*counts, F.max("max_payment").alias("max_payment"), F.min("min_payment").alias("min_payment"))
+    )
+
+
+def _changes(orders: DataFrame, payments: DataFrame, order_statuses: DataFrame) -> DataFrame:
+    """What each order adds to its city's figures through the orders and payments that are marked ``is_new``."""
+    is_new, is_recorded = F.col("is_new"), F.isnotnull("call_id")
+    # A recorded payment always comes with a paid status, and so stands for it.
+    was_paid = (is_recorded & ~is_new).alias("was_paid")
+    facts = [
+        orders.select("order_id", "city_id", is_new.alias("is_new_order")),
+        payments.select("order_id", "payment_sum", is_new.alias("is_new_payment"), was_paid),
+        order_statuses.where((F.col("status_id") == PAID) & ~is_recorded).selectExpr("order_id", "true AS was_paid"),
+    ]
+    is_new_order, n_new_payments = F.max("is_new_order"), F.count_if("is_new_payment")
+    was_unpaid = F.count_if("was_paid") == 0
+    n_unpaid = (was_unpaid & (n_new_payments == 0)).cast("int") - (was_unpaid & ~is_new_order).cast("int")
+    return (
+        union_all(facts, missing_as_null=True)
+        .groupBy("order_id")
+        .agg(
+            F.max("city_id").alias("city_id"),
+            is_new_order.cast("int").alias("n_orders"),
+            n_unpaid.alias("n_unpaid"),
+            # Payments that came before their order count from the day on which it is placed.
+            F.when(is_new_order, F.count("is_new_payment")).otherwise(n_new_payments).alias("n_payments"),
+            F.max("payment_sum").alias("max_payment"),
+            F.min("payment_sum").alias("min_payment"),
+        )
+        .dropna(subset="n_orders")
+    )
+
+
+def _is_recorded_by(time: str, day: date) -> Column:
+    """True for the opening rows, whatever their dates, and for those of the calls up to the end of ``day``."""
+    return F.isnull("call_id") | (F.col(time) < _end_of(day))
+
+
+def _end_of(day: date) -> Column:
+    return instant(day + timedelta(1))
 
 
 def _marked_days(snapshot: Snapshot, mark: str) -> set[date]:
