@@ -1,12 +1,14 @@
 """Hand-worked cases at the edges of the delivery reports' rules. All names are made up for the tests."""
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import add_file, rows_of
-from tillworks.delivery import jobs, queries
+from tests.support import add_file, assert_matches_sql, rows_of
+from tillworks.delivery import jobs, pricing, queries, sql
 
 TODAY, TICK = datetime(2021, 12, 28), timedelta(microseconds=1)
 
@@ -190,3 +192,24 @@ def test_cohorts_list_their_quiet_months(run):
         (date(2021, 1, 1), 2, 2, 1, 2, 8, 0.5),
         (date(2021, 3, 1), 0, 1, 1, 1, 3, 1.0),
     ]
+
+
+def test_long_price_lists_give_the_timeline_of_the_sql(spark, data_dir):
+    draw, start = random.Random(4), datetime(1969, 6, 1)
+
+    def some_period():
+        begin = start + timedelta(hours=draw.randrange(20_000))
+        end = draw.choice([None] + [begin + timedelta(days=draw.randrange(-2, draw.choice([3, 90])))] * 99)
+        price = draw.choice([None, *map(Decimal, "1234")])
+        return {"price": price, "date_begin": draw.choice([None] + [begin] * 9), "date_end": end}
+
+    add_file(data_dir, "dishes", [{"object_id": n, "prices": [some_period() for _ in range(n)]} for n in (64, 65, 400)])
+    assert_matches_sql(jobs.dish_price_timeline(spark, data_dir), data_dir, sql.DISH_PRICE_TIMELINE)
+
+
+def test_fifty_thousand_nested_periods_each_show_on_both_sides(spark):
+    n, day = 50_000, "CAST(date_from_unix_date({}) AS timestamp_ntz)".format
+    periods = f"transform(sequence(1, {n}), k -> struct(k AS price, {day('-k')} AS date_begin, {day('k')} AS date_end))"
+    timeline = pricing.price_timeline(spark.range(1).selectExpr("id AS object_id", f"{periods} AS prices"))
+    is_right = F.col("price") == F.abs(F.unix_date("valid_from"))
+    assert timeline.agg(F.count("*"), F.every(is_right)).first() == (2 * n - 1, True)

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.arithmetic import or_zero
 from tillworks.functions.dates import day_of
 
+# Up to this many periods, trying each on every day where the price may change is cheaper than a shuffle.
+_SHORT_LIST = 64
+# Counted from the middle of this many bits, the day of any timestamp is a positive number.
+_DAY_BITS = 28
+
 
 def monthly_revenue(order_lines: DataFrame, dishes: DataFrame) -> DataFrame:
     """Lines, quantity and revenue per restaurant and month, at the price valid on each order's day.
@@ -85,13 +90,15 @@ def history_faults(dishes: DataFrame, first: date, last: date) -> DataFrame:
 def price_timeline(dishes: DataFrame) -> DataFrame:
     """One row per dish and unbroken run of days at one price. ``valid_to`` is null for a run that never ends.
 
-    A price can change only where a period begins or has just ended, so each dish is priced on those days alone,
-    within its own row. Days without a price stay gaps.
+    A price can change only where a period begins or has just ended, so each dish is priced on those days alone.
+    Days without a price stay gaps.
     """
     prices = F.col("prices")
     after_ends = F.transform(prices["date_end"].cast("array<date>"), lambda day: day + 1)
     borders = F.array_compact(F.array_union(prices["date_begin"].cast("array<date>"), after_ends))
     priced = F.transform(F.sort_array(borders), lambda day: F.struct(day.alias("day"), _price_on(day).alias("price")))
+    short = dishes.where(F.array_size(prices) <= _SHORT_LIST).select("object_id", priced.alias("priced"))
+    long = _priced_by_blocks(dishes.where(F.array_size(prices) > _SHORT_LIST), borders)
     changes = F.filter("priced", lambda border, at: ~border["price"].eqNullSafe(F.get("priced", at - 1)["price"]))
 
     def run(change: Column, at: Column) -> Column:
@@ -100,19 +107,62 @@ def price_timeline(dishes: DataFrame) -> DataFrame:
         return F.when(change["price"].isNotNull(), F.struct(*fields))
 
     return (
-        dishes.withColumn("priced", priced)
+        short.unionByName(long)
         .withColumn("changes", changes)
         .select("object_id", F.posexplode(F.array_compact(F.transform("changes", run))))
         .select("object_id", (F.col("pos") + 1).alias("version"), "col.*")
     )
 
 
+def _priced_by_blocks(dishes: DataFrame, days: Column) -> DataFrame:
+    """Each dish's sorted list ``priced`` of these days with their prices, at a cost in proportion to its periods.
+
+    A block is an aligned run of 1, 2, 4, ... days. A period is made up of at most two blocks of each size, and a
+    day lies in one of each size, so they meet in an equi-join.
+    """
+    level, origin = F.col("level"), 1 << _DAY_BITS - 1
+    levels = F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS))).alias("level")
+
+    def block_of(day_number: Column) -> Column:
+        return F.call_function("shiftright", day_number + origin, level)
+
+    def number(day: Column) -> Column:
+        return F.unix_date(day.cast("date"))
+
+    period = F.col("period")
+    # The blocks of a size that lie within the period. It takes those at the ends that no larger block covers.
+    first = block_of(number(period["date_begin"]) - 1) + 1
+    last = block_of(F.coalesce(number(period["date_end"]) + 1, F.lit(origin))) - 1
+    taken = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last)))
+    best = (
+        dishes.select("object_id", F.explode("prices").alias("period"))
+        .select("*", levels)
+        .where(period["price"].isNotNull() & (first <= last))
+        .withColumn("block", F.explode(taken))
+        .groupBy("object_id", "level", "block")
+        .agg(F.max(_rank(period)).alias("rank"))
+    )
+    return (
+        dishes.select("object_id", F.explode(days).alias("day"))
+        .select("*", levels)
+        .withColumn("block", block_of(number(F.col("day"))))
+        .join(best, ["object_id", "level", "block"], "left")
+        .groupBy("object_id", "day")
+        .agg(F.max("rank")["price"].alias("price"))
+        .groupBy("object_id")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "price"))).alias("priced"))
+    )
+
+
+def _rank(period: Column) -> Column:
+    return F.struct(period["date_begin"].alias("date_begin"), period["price"].alias("price"))
+
+
 def _price_on(day: Column) -> Column:
     """The price of the valid period that began last, then of the dearest; null if none is valid."""
 
     def if_valid(period: Column) -> Column:
-        rank = F.struct(period["date_begin"], period["price"].alias("price"))
-        return F.when(_covers_some_of(period, day, day), rank)
+        return F.when(_covers_some_of(period, day, day), _rank(period))
 
     return F.array_max(F.transform("prices", if_valid))["price"]
 
