@@ -126,16 +126,16 @@ def test_every_tuned_report_gives_the_same_result_with_less_work(spark, awkward_
     def final(result):
         return final_plan(result).split("== Initial Plan ==")[0]
 
-    tables = DeliveryTables.load(spark, awkward_dir)
+    tables, stored = DeliveryTables.load(spark, awkward_dir), warehouse.snapshot()
     for report in suite.REPORTS:
         layout = tuning.LAYOUTS[report.name]
-        stored = warehouse.read(layout.name)
         before, after = final(report.build(tables, STANDING)), final(tuning.tuned(report, tables, stored, STANDING))
-        shuffles_less = after.count("Exchange") < before.count("Exchange")
-        reads_fewer_rows = stored.count() < getattr(tables, layout.view).count()
-        key = layout.partition_by or layout.name.rpartition("_by_")[2]
-        skips_by_its_key = re.search(rf"(Pushed|Partition)Filters: \[[^]]*\b{key}\b", after)
-        assert shuffles_less or reads_fewer_rows or skips_by_its_key, report.name
+        if layout.view is None:
+            assert after.count("Exchange") < before.count("Exchange"), report.name
+            continue
+        reads_fewer_rows = stored.read(layout.name).count() < getattr(tables, layout.view).count()
+        key = stored.tables[layout.name].partition_by or layout.name.rpartition("_by_")[2]
+        assert reads_fewer_rows or re.search(rf"(Pushed|Partition)Filters: \[[^]]*\b{key}\b", after), report.name
 
 
 @pytest.fixture(scope="module")

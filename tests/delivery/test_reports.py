@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import database, frame, rows_of, sample_dir
 from tillworks.delivery import baskets, queries, reports, visitors
+from tillworks.delivery.tables import with_paid_flag
 from tillworks.functions.dates import strict_date
 from tillworks.sources.tables import load_table
 
@@ -25,7 +26,7 @@ def test_unpaid_status_rows_and_unpaid_orders_count_different_things(spark):
     orders = frame(spark, "delivery_orders", [{"order_id": number, "city_id": 1} for number in (1, 2, 3)])
     statuses = frame(spark, "order_statuses", [(1, 1), (1, 3), (1, 4), (2, 1), (2, 2)])
     assert rows_of(reports.unpaid_statuses_per_city(reports.with_status_summary(orders, statuses))) == [(1, 3)]
-    assert rows_of(reports.unpaid_orders_per_city(orders, statuses)) == [(1, 2)]
+    assert rows_of(reports.unpaid_per_city(with_paid_flag(orders, statuses))) == [(1, 2)]
 
 
 def test_tied_statuses_all_show_and_an_unknown_latest_one_hides_the_order(spark):

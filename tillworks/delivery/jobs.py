@@ -6,7 +6,7 @@ The tables in ``data_dir`` are the opening state. Once the warehouse holds a tab
 from __future__ import annotations
 
 import functools
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +17,10 @@ from tillworks.delivery import (
     log_store,
     lookups,
     migration,
+    order_mart,
     pricing,
     recording,
+    reports,
     statements,
     suite,
     tuning,
@@ -26,8 +28,11 @@ from tillworks.delivery import (
 from tillworks.delivery.parameters import STANDING, ReportParameters
 from tillworks.delivery.tables import DeliveryTables
 from tillworks.operators.profiling import column_profile
+from tillworks.plans.concurrency import concurrently
+from tillworks.plans.staging import scratch_scope
+from tillworks.sources.csv_ranges import SPLIT_BYTES
 from tillworks.sources.tables import load_table, only
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Snapshot, Warehouse
 
 
 def append_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -48,7 +53,7 @@ def delivery_daily_cycle(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Close every unfinished day of the call log in turn, and return the report of all days by city."""
     warehouse, call_log = _opened_books(spark, data_dir, warehouse_dir), load_table(spark, data_dir, "call_log")
     for day in daily_cycle.unfinished_days(warehouse.snapshot(), call_log):
-        with warehouse.transaction() as tx:
+        with scratch_scope(spark), warehouse.transaction() as tx:
             daily_cycle.close_day(tx, call_log, day)
     return warehouse.read(daily_cycle.REPORT)
 
@@ -60,6 +65,39 @@ def close_delivery_day(spark: SparkSession, data_dir: str, warehouse_dir: str, d
     return only(tx.read(daily_cycle.REPORT), business_date=day)
 
 
+def delivery_live_lookups(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Record the logged orders and payments in the tables kept by order id, and look up every order they name."""
+    stored = _recorded_books(spark, data_dir, warehouse_dir)
+    return lookups.order_summaries(stored, lookups.ids_named_by_calls(stored))
+
+
+def live_order_info(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Record the logged orders and payments, and show every order's current status, joined bucket by bucket."""
+    tables = DeliveryTables.load(spark, data_dir).as_stored_in(_recorded_books(spark, data_dir, warehouse_dir))
+    return tables.per_order(reports.current_statuses, reports.current_statuses_by_rank)
+
+
+def live_unpaid_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Record the logged orders and payments, and show what each city is still owed, joined bucket by bucket."""
+    tables = DeliveryTables.load(spark, data_dir).as_stored_in(_recorded_books(spark, data_dir, warehouse_dir))
+    return reports.debts_per_city(tables.per_order(reports.with_status_summary))
+
+
+def delivery_order_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store one wide row per order, with its city, user, dishes, payments and statuses, in place of the last."""
+    with Warehouse(spark, warehouse_dir).transaction() as tx:
+        return tx.replace(order_mart.MART, order_mart.wide_orders(DeliveryTables.load(spark, data_dir, warehouse_dir)))
+
+
+def order_mart_report(
+    spark: SparkSession, warehouse_dir: str, report: str, parameters: ReportParameters = STANDING
+) -> DataFrame:
+    """Run unpaid_orders, unpaid_status_rows, cities_by_sales or age_group_preferences on the wide table alone."""
+    if report not in order_mart.REPORTS:
+        raise ValueError(f"the report must be one of {', '.join(order_mart.REPORTS)}")
+    return order_mart.REPORTS[report](Warehouse(spark, warehouse_dir).read(order_mart.MART), parameters)
+
+
 def delivery_lookup_layouts(
     spark: SparkSession,
     data_dir: str,
@@ -69,20 +107,30 @@ def delivery_lookup_layouts(
     month: int = 12,
     day: int = 31,
 ) -> DataFrame:
-    """Store orders, payments and users sorted for lookups, and fetch some orders, their payments and birthdays."""
-    with Warehouse(spark, warehouse_dir).transaction() as tx:
-        lookups.store_layouts(tx, DeliveryTables.load(spark, data_dir, warehouse_dir))
+    """Lay out orders, payments and users for lookups, and fetch some orders, their payments and birthdays.
+
+    Appends follow the layout. Run this again after restoring a dump, or once the tables have grown severalfold.
+    """
+    given = DeliveryTables.load(spark, data_dir)
+    seeds = {"users": given.users, "payments": recording.as_opening_rows(given.payments)}
+    with Warehouse(spark, warehouse_dir).transaction(seeds | _order_seeds(spark, data_dir)) as tx:
+        lookups.store_layouts(tx)
     return lookups.found_rows(tx, order_ids, city_id, month, day)
 
 
 def read_order(spark: SparkSession, warehouse_dir: str, order_id: int) -> DataFrame:
-    """One order, from the orders stored by id."""
-    return lookups.find_orders(Warehouse(spark, warehouse_dir).snapshot(), [order_id])
+    """One stored order."""
+    return lookups.find_by_order(Warehouse(spark, warehouse_dir).snapshot(), "orders", [order_id])
 
 
 def read_order_payments(spark: SparkSession, warehouse_dir: str, order_id: int) -> DataFrame:
-    """One order's payments, from the payments stored by order."""
-    return lookups.find_payments(Warehouse(spark, warehouse_dir).snapshot(), [order_id])
+    """The stored payments of one order."""
+    return lookups.find_by_order(Warehouse(spark, warehouse_dir).snapshot(), "payments", [order_id])
+
+
+def read_order_statuses(spark: SparkSession, warehouse_dir: str, order_id: int) -> DataFrame:
+    """The stored statuses of one order."""
+    return lookups.find_by_order(Warehouse(spark, warehouse_dir).snapshot(), "order_statuses", [order_id])
 
 
 def read_birthdays(spark: SparkSession, warehouse_dir: str, city_id: int, month: int, day: int) -> DataFrame:
@@ -113,6 +161,17 @@ def age_group_preferences(
         return age_groups.refresh(tx, DeliveryTables.load(spark, data_dir, warehouse_dir), as_of)
 
 
+def age_group_preferences_daily(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = STANDING.as_of, days: int = 3
+) -> DataFrame:
+    """Make up the refreshes of the last few mornings in turn, each from one day's orders, and return the summary."""
+    warehouse, tables = Warehouse(spark, warehouse_dir), DeliveryTables.load(spark, data_dir, warehouse_dir)
+    for days_ago in reversed(range(days)):
+        with warehouse.transaction() as tx:
+            age_groups.refresh(tx, tables, as_of - timedelta(days_ago))
+    return warehouse.read(age_groups.SUMMARY)
+
+
 def age_group_preferences_backfill(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = STANDING.as_of.year
 ) -> DataFrame:
@@ -141,6 +200,27 @@ def cluster_user_logs(
     return log_store.read_visitor(tx, visitor_uuid)
 
 
+def presorted_user_actions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the event log sorted by visitor, unless it is, and number every visitor's events without sorting again."""
+    user_logs = DeliveryTables.load(spark, data_dir, warehouse_dir).user_logs
+    with Warehouse(spark, warehouse_dir).transaction() as tx:
+        if not log_store.is_sorted_copy(tx, user_logs):
+            log_store.store_by_visitor(tx, user_logs)
+    return log_store.presorted_actions(tx)
+
+
+def import_user_logs(
+    spark: SparkSession,
+    export: str,
+    warehouse_dir: str | None = None,
+    windows_line_ends: bool = False,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Load a CSV export of the event log, even one huge file, into the quarterly store, and summarise each quarter."""
+    with Warehouse(spark, warehouse_dir).transaction() as tx:
+        return log_store.period_summary(dump.import_log(tx, export, _line_end(windows_line_ends), split_bytes))
+
+
 def read_logs_between(
     spark: SparkSession,
     data_dir: str,
@@ -185,11 +265,15 @@ def write_delivery_dump(spark: SparkSession, data_dir: str, dump_dir: str) -> Da
 
 
 def restore_delivery_dump(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, windows_line_ends: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    windows_line_ends: bool = False,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Restore the text dump in the data folder into eight typed tables, and profile every column."""
-    line_end = "\r\n" if windows_line_ends else "\n"
-    return column_profile(dump.restore(Warehouse(spark, warehouse_dir), data_dir, line_end))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return column_profile(dump.restore(warehouse, data_dir, _line_end(windows_line_ends), split_bytes))
 
 
 def delivery_report_suite(
@@ -220,21 +304,32 @@ def delivery_workload_tuning(
 
 def _order_seeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Stored orders keep their lines. Payments go on growing after the order, so they have their own table."""
-    return {"orders": load_table(spark, data_dir, "delivery_orders").drop("payments")}
+    return {"orders": recording.as_opening_rows(load_table(spark, data_dir, "delivery_orders").drop("payments"))}
 
 
 def _payment_seeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     tables = DeliveryTables.load(spark, data_dir)
-    return {"payments": tables.payments, "order_statuses": tables.order_statuses}
+    return {name: recording.as_opening_rows(getattr(tables, name)) for name in ("payments", "order_statuses")}
 
 
 def _opened_books(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction(_order_seeds(spark, data_dir) | _payment_seeds(spark, data_dir)) as tx:
-        daily_cycle.open_books(tx)
+        concurrently(spark, lambda: recording.prepare_orders(tx), lambda: recording.prepare_payments(tx))
+        daily_cycle.start_report(tx)
     return warehouse
 
 
+def _recorded_books(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Snapshot:
+    with _opened_books(spark, data_dir, warehouse_dir).transaction() as tx:
+        recording.record_calls(tx, load_table(spark, data_dir, "call_log"))
+    return tx
+
+
+def _line_end(windows_line_ends: bool) -> str:
+    return "\r\n" if windows_line_ends else "\n"
+
+
 def _snapshot(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, partners: DataFrame | None
 ) -> DeliveryTables:

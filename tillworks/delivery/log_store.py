@@ -1,15 +1,23 @@
-"""The two stored layouts of the event log: by quarter for time ranges, and by visitor for histories."""
+"""The two stored layouts of the event log: by quarter for time ranges, and by visitor for histories.
+
+The second follows every append to the first. It is bucketed by ``slice``, which is a whole history for most
+visitors. A busy visitor's is cut into many, each of which knows the number of ``rows_before`` it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.arithmetic import or_zero
+from tillworks.operators.ordering import in_order
+from tillworks.plans.staging import stage
 from tillworks.sources import layouts
 from tillworks.sources.files import files_digest
+from tillworks.sources.key_layout import KeyLayout, buckets_for
 from tillworks.sources.warehouse import Snapshot, Transaction
 
 BY_QUARTER = "user_logs"
@@ -17,6 +25,11 @@ BY_VISITOR = "user_logs_by_visitor"
 
 # The mark that names, by their digest, the log files whose rows are known to be in the quarterly store.
 _LOADED = "user_logs_loaded"
+# The mark that tells from which files and into which folders the log was last sorted by visitor.
+_SORTED = "user_logs_sorted"
+
+# A declared order puts nulls first, so a flag goes ahead of each column whose nulls belong last.
+_SLICE, _WITHIN_SLICE = ["visitor_uuid", "slice"], ["is_undated", "datetime", "is_unnamed", "event"]
 
 
 def store_by_quarter(tx: Transaction, user_logs: DataFrame) -> DataFrame:
@@ -31,6 +44,7 @@ def store_by_quarter(tx: Transaction, user_logs: DataFrame) -> DataFrame:
         restored = tx.read(BY_QUARTER)
         whole = restored.unionByName(user_logs.exceptAll(restored))
         tx.replace(BY_QUARTER, layouts.by_quarter(whole, "datetime"), layouts.PERIOD)
+        _follow_by_visitor(tx, user_logs.exceptAll(restored))
     elif not digest or tx.marks.get(_LOADED) != digest:
         append_by_quarter(tx, user_logs.exceptAll(tx.read(BY_QUARTER).drop(layouts.PERIOD)))
     tx.marks[_LOADED] = digest
@@ -48,7 +62,9 @@ def whole_log(snapshot: Snapshot, given: Callable[[], DataFrame]) -> DataFrame:
 
 def append_by_quarter(tx: Transaction, user_logs: DataFrame) -> DataFrame:
     """Add rows, each to the quarter of its own time, and return them as stored."""
-    return tx.append(BY_QUARTER, layouts.by_quarter(user_logs, "datetime"), layouts.PERIOD)
+    added = tx.append(BY_QUARTER, layouts.by_quarter(user_logs, "datetime"), layouts.PERIOD)
+    _follow_by_visitor(tx, added.drop(layouts.PERIOD))
+    return added
 
 
 def read_between(snapshot: Snapshot, start: date | datetime | None, end: date | datetime | None) -> DataFrame:
@@ -56,17 +72,38 @@ def read_between(snapshot: Snapshot, start: date | datetime | None, end: date |
     return layouts.time_range(snapshot.read(BY_QUARTER), "datetime", start, end)
 
 
-def store_by_visitor(tx: Transaction, user_logs: DataFrame) -> DataFrame:
-    """Store the whole log sorted by visitor and time. A busy visitor spans several files."""
-    return tx.replace(BY_VISITOR, layouts.clustered(user_logs, ["visitor_uuid", "datetime"]))
+def store_by_visitor(tx: Transaction, user_logs: DataFrame) -> None:
+    """Store the whole log in buckets that are each one file, sorted by visitor and time."""
+    layout = KeyLayout("slice", buckets_for(tx.spark, user_logs.count()), order=_SLICE + _WITHIN_SLICE)
+    tx.replace(BY_VISITOR, _in_slices(user_logs), layout=layout)
+    tx.marks[_SORTED] = {"files": files_digest(user_logs), "folders": tx.tables[BY_VISITOR].folders}
 
 
 def read_visitor(snapshot: Snapshot, visitor_uuid: str) -> DataFrame:
-    """One visitor's events in time order. Row groups of other visitors are skipped."""
-    rows = snapshot.read(BY_VISITOR).where(F.col("visitor_uuid") == visitor_uuid)
+    """One visitor's events in time order. Only one bucket is opened, unless it shows the history to be sliced."""
+    is_wanted = F.col("visitor_uuid") == visitor_uuid
+    rows = snapshot.read(BY_VISITOR if snapshot.has(BY_VISITOR) else BY_QUARTER, is_wanted)
+    if snapshot.layout(BY_VISITOR):
+        is_first_slice = F.col("slice") == F.xxhash64(F.lit(visitor_uuid))
+        first = snapshot.read_bucketed(BY_VISITOR).where(is_wanted & is_first_slice)
+        rows = first if first.dropna(subset="rows_before").isEmpty() else rows
     return rows.select("event", "datetime").orderBy(F.asc_nulls_last("datetime"))
 
 
+def is_sorted_copy(snapshot: Snapshot, user_logs: DataFrame) -> bool:
+    """Whether the store by visitor holds just these rows, as ``store_by_visitor`` left it."""
+    done = snapshot.marks.get(_SORTED)
+    is_untouched = done and snapshot.has(BY_VISITOR) and done["folders"] == snapshot.tables[BY_VISITOR].folders
+    return bool(is_untouched and done["files"] and done["files"] == files_digest(user_logs))
+
+
+def presorted_actions(snapshot: Snapshot) -> DataFrame:
+    """Number every visitor's events in a sorted copy. Its layout is the window's, so nothing is shuffled or sorted."""
+    step = or_zero("rows_before") + F.row_number().over(Window.partitionBy(*_SLICE).orderBy(*_WITHIN_SLICE))
+    actions = snapshot.read_bucketed(BY_VISITOR).where("visitor_uuid IS NOT NULL")
+    return actions.select("visitor_uuid", step.alias("step"), "event", "datetime")
+
+
 def period_summary(stored: DataFrame) -> DataFrame:
     """The rows, visitors and span of time that each quarter's partition holds."""
     return stored.groupBy(layouts.PERIOD).agg(
@@ -75,3 +112,26 @@ def period_summary(stored: DataFrame) -> DataFrame:
         F.min("datetime").alias("first_datetime"),
         F.max("datetime").alias("last_datetime"),
     )
+
+
+def _in_slices(user_logs: DataFrame) -> DataFrame:
+    rows = in_order(user_logs, ["visitor_uuid"], ["datetime", "event"]).with_rows_before("rows_before").rows
+    # The hash skips a null, so a visitor's first slice is found from the id alone.
+    slice_key = F.xxhash64("visitor_uuid", F.nullif("rows_before", F.lit(0)))
+    return rows.withColumns({"slice": slice_key, "is_undated": F.isnull("datetime"), "is_unnamed": F.isnull("event")})
+
+
+def _follow_by_visitor(tx: Transaction, added: DataFrame) -> None:
+    """Append to the store by visitor what the quarterly one has gained.
+
+    It may have been sorted from log files that are only now being landed. So the two are compared, until they
+    are once found to be the same.
+    """
+    if not tx.layout(BY_VISITOR):
+        return
+    done, stored = tx.marks[_SORTED], tx.read(BY_QUARTER).select(added.columns)
+    if not done.get("is_in_step"):
+        added = stage(stored.exceptAll(tx.read(BY_VISITOR).select(added.columns)))
+    if not added.isEmpty():
+        tx.append(BY_VISITOR, _in_slices(added))
+    done["is_in_step"] = done.get("is_in_step") or stored.count() == tx.read(BY_VISITOR).count()

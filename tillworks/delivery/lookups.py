@@ -1,6 +1,7 @@
-"""Copies of orders, payments and users that are sorted for point lookups, and the lookups on them.
+"""Fetching single orders, their payments and statuses, and birthdays, without reading whole tables.
 
-Each filter below is a plain comparison on the sort key, so the scan skips every row group that can't match.
+Lookups read the very tables that jobs and streams append to, so they see each write at once. An order's id names
+one range folder and one bucket, which leaves one file for each write that touched its range.
 """
 
 from __future__ import annotations
@@ -11,55 +12,94 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.delivery.tables import DeliveryTables, birth_date
+from tillworks.delivery import migration, recording
+from tillworks.delivery.tables import BIRTH_MONTH, BIRTHDAY, birth_date
+from tillworks.functions.arithmetic import or_zero
 from tillworks.operators.mutations import conform, union_all
+from tillworks.plans.concurrency import concurrently
+from tillworks.plans.staging import stage
+from tillworks.sources.key_reads import KeySet, find
 from tillworks.sources.layouts import clustered
 from tillworks.sources.warehouse import Snapshot, Transaction
 
-ORDERS, PAYMENTS, USERS = "orders_by_id", "payments_by_order", "users_by_birthday"
-
 _FOUND = """
     table_name string, row_id string, order_dt timestamp_ntz, payment_sum decimal(12,2), birth_date date,
     n_stored bigint"""
 
 
-def store_layouts(tx: Transaction, tables: DeliveryTables) -> None:
-    """Replace the three copies. ``birthday`` is month * 100 + day, and null without a readable birth date."""
-    born = birth_date(tables.users)
-    users = tables.users.withColumns({"birth_date": born, "birthday": F.month(born) * 100 + F.dayofmonth(born)})
-    tx.replace_all(
-        {
-            ORDERS: clustered(tables.nested_orders, ["order_id"]),
-            PAYMENTS: clustered(tables.payments, ["order_id"]),
-            USERS: clustered(users, ["birthday", "city_id"]),
-        }
-    )
+def store_layouts(tx: Transaction) -> None:
+    """Lay out ``orders`` and ``payments`` by order id, for their present size, and ``users`` by birthday."""
 
+    def store_users() -> None:
+        migration.retype_birth_dates(tx)
+        users = _with_birthdays(tx.read("users"))
+        tx.replace("users", clustered(users, [BIRTH_MONTH, BIRTHDAY, "city_id"]), BIRTH_MONTH)
 
-def find_orders(snapshot: Snapshot, order_ids: Sequence[int]) -> DataFrame:
-    return snapshot.read(ORDERS).where(F.col("order_id").isin(list(order_ids)))
+    concurrently(tx.spark, lambda: recording.lay_out_anew(tx), store_users)
 
 
-def find_payments(snapshot: Snapshot, order_ids: Sequence[int]) -> DataFrame:
-    return snapshot.read(PAYMENTS).where(F.col("order_id").isin(list(order_ids)))
+def find_by_order(snapshot: Snapshot, table: str, order_ids: Sequence[int]) -> DataFrame:
+    """The rows that ``orders``, ``payments`` or ``order_statuses`` now has for these orders."""
+    return find(snapshot, table, "order_id", order_ids).drop("call_id")
 
 
 def find_birthdays(snapshot: Snapshot, city_id: int, month: int, day: int) -> DataFrame:
-    found = snapshot.read(USERS).where((F.col("birthday") == month * 100 + day) & (F.col("city_id") == city_id))
-    return found.drop("birthday")
+    """A city's users with a given birthday. Once they are laid out, only that month's folder is opened."""
+    users = snapshot.read("users")
+    users = users if BIRTHDAY in users.columns else _with_birthdays(users)
+    on_the_day = (F.col(BIRTH_MONTH) == month) & (F.col(BIRTHDAY) == month * 100 + day)
+    return users.where(on_the_day & (F.col("city_id") == city_id)).drop(BIRTH_MONTH, BIRTHDAY)
 
 
 def found_rows(snapshot: Snapshot, order_ids: Sequence[int], city_id: int, month: int, day: int) -> DataFrame:
     """What the three lookups find, as one list, each row with the size of the table that it was found in."""
 
-    def listed(label: str, table: str, rows: DataFrame, id_column: str, detail: str) -> DataFrame:
-        constants = {"table_name": label, "n_stored": snapshot.read(table).count()}
+    def listed(table: str, rows: DataFrame, id_column: str, detail: str) -> DataFrame:
+        constants = {"table_name": table, "n_stored": snapshot.read(table).count()}
         return conform(rows.select(F.col(id_column).alias("row_id"), detail), StructType.fromDDL(_FOUND), constants)
 
     return union_all(
         [
-            listed("orders", ORDERS, find_orders(snapshot, order_ids), "order_id", "order_dt"),
-            listed("payments", PAYMENTS, find_payments(snapshot, order_ids), "payment_id", "payment_sum"),
-            listed("users", USERS, find_birthdays(snapshot, city_id, month, day), "user_id", "birth_date"),
+            listed("orders", find_by_order(snapshot, "orders", order_ids), "order_id", "order_dt"),
+            listed("payments", find_by_order(snapshot, "payments", order_ids), "payment_id", "payment_sum"),
+            listed("users", find_birthdays(snapshot, city_id, month, day), "user_id", "birth_date"),
         ]
     )
+
+
+def ids_named_by_calls(snapshot: Snapshot) -> DataFrame:
+    """The ``order_id`` of every recorded order and payment."""
+    return union_all(snapshot.read(name, F.isnotnull("call_id")).select("order_id") for name in ("orders", "payments"))
+
+
+def order_summaries(snapshot: Snapshot, order_ids: DataFrame) -> DataFrame:
+    """Look up any number of ids: one row for each, with the order's ``origin``, its payments and its statuses."""
+    wanted = KeySet(stage(order_ids.select("order_id").dropna().distinct()))
+    orders, payments, statuses = (wanted.rows(snapshot, name) for name in recording.ORDER_TABLES)
+    facts = [
+        wanted.keys,
+        orders.select("order_id", F.isnotnull("call_id").alias("is_new"), "order_dt", "final_cost"),
+        payments.select("order_id", F.lit(True).alias("is_payment"), "payment_id", "payment_sum"),
+        statuses.select("order_id", F.lit(True).alias("is_status"), "status_dt"),
+    ]
+    is_new = F.max("is_new")
+    return (
+        union_all(facts, missing_as_null=True)
+        .groupBy("order_id")
+        .agg(
+            F.when(is_new, "new").when(~is_new, "old").otherwise("unknown").alias("origin"),
+            F.max("order_dt").alias("order_dt"),
+            F.max("final_cost").alias("final_cost"),
+            F.count("is_payment").alias("n_payments"),
+            or_zero(F.sum("payment_sum")).cast("decimal(22,2)").alias("paid_total"),
+            F.count("is_status").alias("n_statuses"),
+            F.max("payment_id").alias("last_payment_id"),
+            F.max("status_dt").alias("last_status_dt"),
+        )
+    )
+
+
+def _with_birthdays(users: DataFrame) -> DataFrame:
+    """``birthday`` is month * 100 + day. Without a readable birth date it is null, and the month is 0."""
+    born = birth_date(users)
+    return users.withColumns({BIRTH_MONTH: or_zero(F.month(born)), BIRTHDAY: F.month(born) * 100 + F.dayofmonth(born)})

@@ -11,14 +11,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.delivery import baskets, fulfilment, pricing, reports, statements, visitors
+from tillworks.delivery import baskets, fulfilment, log_store, pricing, reports, statements, visitors
 from tillworks.delivery.cohorts import monthly_retention
 from tillworks.delivery.parameters import STANDING
 from tillworks.delivery.recommendations import recommend
 from tillworks.delivery.risk import unpaid_risk
-from tillworks.delivery.tables import DeliveryTables, ordered_items
+from tillworks.delivery.tables import DeliveryTables, ordered_items, with_paid_flag
 from tillworks.delivery.tastes import taste_segments
 from tillworks.sources.tables import load_table, only
+from tillworks.sources.warehouse import Warehouse
 
 # Models learn from the orders before this day, which leaves the later ones to test them on.
 TRAINED_BEFORE = date(2021, 10, 1)
@@ -41,10 +42,10 @@ def order_info(
 ) -> DataFrame:
     """Users' orders with their cost and current status."""
     tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
-    orders, statuses = only(tables.orders, user_id=user_id), tables.order_statuses
-    if user_id is not None:
-        statuses = statuses.join(orders, "order_id", "left_semi")
-    return reports.current_statuses(orders, statuses)
+    if user_id is None:
+        return tables.per_order(reports.current_statuses, reports.current_statuses_by_rank)
+    orders = only(tables.orders, user_id=user_id)
+    return reports.current_statuses(orders, tables.order_statuses.join(orders, "order_id", "left_semi"))
 
 
 def users_by_last_name(
@@ -91,6 +92,9 @@ def user_actions(
 ) -> DataFrame:
     """Visitors' events, numbered in time order."""
     tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
+    stored = Warehouse(spark, warehouse_dir).snapshot() if warehouse_dir else None
+    if stored and log_store.is_sorted_copy(stored, tables.user_logs):
+        return only(log_store.presorted_actions(stored), visitor_uuid=visitor_uuid)
     return reports.numbered_actions(only(tables.user_logs, visitor_uuid=visitor_uuid))
 
 
@@ -107,8 +111,7 @@ def unpaid_status_rows(
 ) -> DataFrame:
     """Per city, the number of status rows of orders that were never marked paid."""
     tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
-    summarised = reports.with_status_summary(only(tables.orders, city_id=city_id), tables.order_statuses)
-    return reports.unpaid_statuses_per_city(summarised)
+    return reports.unpaid_statuses_per_city(only(tables.per_order(reports.with_status_summary), city_id=city_id))
 
 
 def unpaid_orders(
@@ -116,7 +119,7 @@ def unpaid_orders(
 ) -> DataFrame:
     """Per city, the number of orders that were never marked paid."""
     tables = DeliveryTables.load(spark, data_dir, warehouse_dir)
-    return reports.unpaid_orders_per_city(only(tables.orders, city_id=city_id), tables.order_statuses)
+    return reports.unpaid_per_city(only(tables.per_order(with_paid_flag), city_id=city_id))
 
 
 def expensive_dish_share(

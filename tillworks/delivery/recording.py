@@ -1,10 +1,14 @@
 """Recording new orders and payments as steps of a transaction.
 
-New rows carry the ``call_id`` that made them, so each table is its own record of the calls it has seen.
+New rows carry the ``call_id`` that made them, so each table is its own record of the calls it has seen. Orders,
+payments and statuses share one layout by order id, which serves their lookups and their joins.
 """
 
 from __future__ import annotations
 
+import dataclasses
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, TimestampNTZType
@@ -16,14 +20,44 @@ from tillworks.operators.ordering import assign_sequence
 from tillworks.operators.spreading import lookup
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.calls import CALL_ORDER, calls_to, not_yet_applied
+from tillworks.sources.key_layout import KeyLayout, ranged_layout
+from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.warehouse import Snapshot, Transaction
 
+ORDER_TABLES = ("orders", "payments", "order_statuses")
 PAYMENT_ARGUMENTS = ("order_id", "payment_sum")
 
+# The mark under which all is noted that holds only until the three tables are replaced by other rows.
+BOOKS = "order_books"
+
 _CALL_ID = StructField("call_id", LongType())
 _PAYMENT_TIMESTAMP = StructField("payment_timestamp", TimestampNTZType())
 
 
+def as_opening_rows(rows: DataFrame) -> DataFrame:
+    """Rows that no call made. Storing their null ``call_id`` lets a search for recorded rows skip their files."""
+    return rows.withColumn(_CALL_ID.name, F.lit(None).cast(_CALL_ID.dataType))
+
+
+def last_id(snapshot: Snapshot, table: str) -> int:
+    """The highest id that ``orders`` or ``payments`` had after calls were last recorded in it."""
+    return snapshot.marks[BOOKS][f"last_id:{table}"]
+
+
+def lay_out_anew(tx: Transaction) -> None:
+    """Store orders and payments, and any stored statuses, in the buckets and ranges that suit their present size."""
+    _books(tx).pop("layout", None)
+    layout = _layout(tx, "orders")
+    has_statuses = tx.has("order_statuses") and not tx.tables["order_statuses"].awaits_seed
+    names = ORDER_TABLES if has_statuses else ("orders", "payments")
+    concurrently(tx.spark, *[partial(tx.replace, name, tx.read(name), layout=layout) for name in names])
+
+
+def record_calls(tx: Transaction, call_log: DataFrame) -> None:
+    """Record the new orders and the new payments side by side."""
+    concurrently(tx.spark, lambda: record_orders(tx, call_log), lambda: record_payments(tx, call_log))
+
+
 def record_orders(tx: Transaction, call_log: DataFrame) -> None:
     """Append one order per new call to ``orders``, with the next ids in call order and the call's time."""
     calls = not_yet_applied(tx, "orders", calls_to(call_log, "insert_order", "new_order"))
@@ -35,19 +69,23 @@ def record_orders(tx: Transaction, call_log: DataFrame) -> None:
 
 def prepare_orders(tx: Transaction) -> None:
     """Store ``orders`` if absent, and check their key once. Ids that come from the sequence can't break it."""
-    tx.create("orders")
-    if _CALL_ID.name not in tx.tables["orders"].schema.names:
+    tx.create("orders", layout=_layout(tx, "orders"))
+    tx.add_column("orders", _CALL_ID)
+    if not _books(tx).get("is_key_checked"):
         require_none({"orders key": primary_key_violations(tx.read("orders"), ["order_id"])})
-        tx.add_column("orders", _CALL_ID)
+        _books(tx)["is_key_checked"] = True
 
 
 def prepare_payments(tx: Transaction) -> None:
     """Store ``payments`` and ``order_statuses`` if absent, with the columns that new payments fill."""
+    layout = _layout(tx, "payments")
     concurrently(
         tx.spark,
-        lambda: _prepare(tx, "payments", _PAYMENT_TIMESTAMP, _CALL_ID),
-        lambda: _prepare(tx, "order_statuses", _CALL_ID),
+        lambda: tx.create("payments", layout=layout),
+        lambda: tx.create("order_statuses", INPUT_SCHEMAS["order_statuses"], layout=layout),
     )
+    for table, column in (("payments", _PAYMENT_TIMESTAMP), ("payments", _CALL_ID), ("order_statuses", _CALL_ID)):
+        tx.add_column(table, column)
 
 
 def record_payments(tx: Transaction, call_log: DataFrame) -> None:
@@ -70,16 +108,21 @@ def payments_with_statuses(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _prepare(tx: Transaction, table: str, *new_columns: StructField) -> None:
-    tx.create(table)
-    for column in new_columns:
-        tx.add_column(table, column)
+def _books(tx: Transaction) -> dict:
+    return tx.marks.setdefault(BOOKS, {})
+
+
+def _layout(tx: Transaction, table: str) -> KeyLayout:
+    """The layout of the three tables. The first of them to be stored is measured for it."""
+    if "layout" not in _books(tx):
+        _books(tx).setdefault("layout", dataclasses.asdict(ranged_layout(tx.read(table), "order_id")))
+    return KeyLayout(**_books(tx)["layout"])
 
 
 def _with_next_ids(tx: Transaction, table: str, id_column: str, calls: DataFrame) -> DataFrame:
     """Number calls on from the table's highest id. That id is noted, so only the first batch searches for it."""
-    mark = f"last_id:{table}"
-    if mark not in tx.marks:
-        tx.marks[mark] = tx.read(table).agg(or_zero(F.max(id_column))).first()[0]
-    numbered, tx.marks[mark] = assign_sequence(calls, id_column, CALL_ORDER, after=tx.marks[mark])
+    books, mark = _books(tx), f"last_id:{table}"
+    if mark not in books:
+        books[mark] = tx.read(table).agg(or_zero(F.max(id_column))).first()[0]
+    numbered, books[mark] = assign_sequence(calls, id_column, CALL_ORDER, after=books[mark])
     return numbered

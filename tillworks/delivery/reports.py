@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.delivery.tables import PAID, STATUS_NAMES, birth_date, with_paid_flag
+from tillworks.delivery.tables import PAID, STATUS_NAMES, birth_date
 from tillworks.functions.arithmetic import or_zero, quotient
 from tillworks.functions.dates import day_of, instant
 from tillworks.operators.ordering import in_order
@@ -23,6 +23,8 @@ CATEGORY_LABELS = {
     "spicy": "average price of spicy food",
 }
 
+_ORDER_INFO = ["user_id", "order_id", "order_dt", "final_cost"]
+
 
 def mean_price_on(dish_prices: DataFrame, restaurant_code: str, day: date) -> DataFrame:
     """One row: the mean and the number of a restaurant's prices that are valid on ``day``."""
@@ -90,6 +92,15 @@ def current_statuses(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
     return one_row_per_status(with_latest_statuses(orders, order_statuses))
 
 
+def current_statuses_by_rank(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
+    """The same from one window, which is all it takes where no order has too many statuses for one task."""
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc("status_dt"))
+    ranked = order_statuses.where("status_dt IS NOT NULL").withColumn("place", F.rank().over(newest_first))
+    names = F.map_from_arrays(F.lit(list(STATUS_NAMES)), F.lit(list(STATUS_NAMES.values())))
+    latest = ranked.where("place = 1").select("order_id", F.try_element_at(names, "status_id").alias("status_name"))
+    return orders.join(latest.dropna(), "order_id").select(*_ORDER_INFO, "status_name")
+
+
 def with_latest_statuses(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
     """The orders that have a dated status, with how often each known status was given at the latest time."""
     latest = top_per_group(_statuses_per_time(order_statuses), ["order_id"], [F.desc("status_dt")], 1)
@@ -104,9 +115,8 @@ def _statuses_per_time(order_statuses: DataFrame) -> DataFrame:
 
 def one_row_per_status(counted: DataFrame) -> DataFrame:
     """Turn the counts of ``with_latest_statuses`` back into rows."""
-    order = ["user_id", "order_id", "order_dt", "final_cost"]
-    named = counted.unpivot(order, list(STATUS_NAMES.values()), "status_name", "copies")
-    return count_up_to(named, F.col("copies"), "copy").select(*order, "status_name")
+    named = counted.unpivot(_ORDER_INFO, list(STATUS_NAMES.values()), "status_name", "copies")
+    return count_up_to(named, F.col("copies"), "copy").select(*_ORDER_INFO, "status_name")
 
 
 def unpaid_statuses_per_city(summarised_orders: DataFrame) -> DataFrame:
@@ -115,10 +125,20 @@ def unpaid_statuses_per_city(summarised_orders: DataFrame) -> DataFrame:
     return summarised_orders.groupBy("city_id").agg(or_zero(unpaid_rows).alias("n_rows"))
 
 
-def unpaid_orders_per_city(orders: DataFrame, order_statuses: DataFrame) -> DataFrame:
-    """Per city, the number of orders never marked paid, those without any status included."""
-    flagged = with_paid_flag(orders, order_statuses)
-    return flagged.groupBy("city_id").agg(F.count_if(~F.col("marked_paid")).alias("n_orders"))
+def unpaid_per_city(flagged_orders: DataFrame) -> DataFrame:
+    """Per city, the number of orders that aren't ``marked_paid``."""
+    return flagged_orders.groupBy("city_id").agg(F.count_if(~F.col("marked_paid")).alias("n_orders"))
+
+
+def debts_per_city(summarised_orders: DataFrame) -> DataFrame:
+    """Per city, the orders never marked paid: how many, their status rows, their cost and the oldest one's time."""
+    is_unpaid = ~F.col("is_paid").eqNullSafe(True)
+    return summarised_orders.groupBy("city_id").agg(
+        F.count_if(is_unpaid).alias("n_orders"),
+        or_zero(F.sum(F.when(is_unpaid, F.col("n_statuses")))).alias("n_status_rows"),
+        or_zero(F.sum(F.when(is_unpaid, F.col("final_cost")))).cast("decimal(22,2)").alias("amount_owed"),
+        F.min(F.when(is_unpaid, F.col("order_dt"))).alias("oldest_order_dt"),
+    )
 
 
 def payment_extremes(order_payments: DataFrame) -> DataFrame:
@@ -130,15 +150,17 @@ def payment_extremes(order_payments: DataFrame) -> DataFrame:
 
 def city_ranking(orders: DataFrame, cities: DataFrame, start: date | datetime, end: date | datetime) -> DataFrame:
     """Cities ranked by their sales from ``start`` up to but excluding ``end``."""
-    placed = F.col("order_dt")
-    totals = (
-        orders.where((placed >= instant(start)) & (placed < instant(end)))
-        .groupBy("city_id")
-        .agg(F.sum("final_cost").alias("total_sales"))
-        .join(cities, "city_id")
-        .groupBy("city_name")
-        .agg(F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"))
-    )
+    per_city = placed_between(orders, start, end).groupBy("city_id").agg(F.sum("final_cost").alias("total_sales"))
+    return ranked_by_sales(per_city.join(cities, "city_id"))
+
+
+def placed_between(orders: DataFrame, start: date | datetime, end: date | datetime) -> DataFrame:
+    return orders.where((F.col("order_dt") >= instant(start)) & (F.col("order_dt") < instant(end)))
+
+
+def ranked_by_sales(sales: DataFrame) -> DataFrame:
+    """Add up ``total_sales`` by ``city_name``, and rank the names."""
+    totals = sales.groupBy("city_name").agg(F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"))
     # The window sees one row per name on the city list, however many orders there are.
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("city_name")))
     return totals.select(rank.alias("rank"), "city_name", "total_sales")

@@ -15,6 +15,14 @@ def _valid_on(day: str) -> str:
     return f"price IS NOT NULL AND {day} BETWEEN date_begin::DATE AND coalesce(date_end::DATE, {day})"
 
 
+def _current_statuses(orders: str, statuses: str) -> str:
+    return f"""
+        SELECT user_id, order_id, order_dt, final_cost,
+               ['created', 'paid', 'cooking', 'on_the_way', 'delivered', 'cancelled'][status_id] AS status_name
+        FROM {orders} JOIN {statuses} USING (order_id)
+        QUALIFY status_dt = max(status_dt) OVER (PARTITION BY order_id) AND status_id BETWEEN 1 AND 6"""
+
+
 def _preferences(report_days: str) -> str:
     def as_number(day: str) -> str:
         return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
@@ -37,11 +45,7 @@ AVERAGE_DISH_PRICE = f"""
 SELECT avg(price) AS avg_price, count(*) AS n_prices FROM {_PRICES}
 WHERE contains(rest_id, '5be0a7c31d9f4e62b8a4c07f3e19d256') AND {_valid_on(_AS_OF)}"""
 
-ORDERS_WITH_CURRENT_STATUS = """
-SELECT user_id, order_id, order_dt, final_cost,
-       ['created', 'paid', 'cooking', 'on_the_way', 'delivered', 'cancelled'][status_id] AS status_name
-FROM delivery_orders JOIN order_statuses USING (order_id)
-QUALIFY status_dt = max(status_dt) OVER (PARTITION BY order_id) AND status_id BETWEEN 1 AND 6"""
+ORDERS_WITH_CURRENT_STATUS = _current_statuses("delivery_orders", "order_statuses")
 
 USERS_BY_LAST_NAME = """
 SELECT user_id, first_name FROM delivery_users
@@ -212,6 +216,46 @@ FROM (SELECT payment_id, order_id, payment_sum, NULL::TIMESTAMP AS payment_times
       SELECT call_no + (SELECT coalesce(max(payment_id), 0) FROM {_PAYMENTS}), order_id, payment_sum, called_at
       FROM {calls_to("add_payment")}) p"""
 
+ORDERS_NAMED_BY_CALLS = f"""
+WITH orders AS (
+    SELECT *, if(order_id IN (SELECT order_id FROM delivery_orders), 'old', 'new') AS origin
+    FROM ({ORDERS_AFTER_APPEND})),
+named AS (
+    SELECT order_id FROM orders WHERE origin = 'new'
+    UNION SELECT order_id FROM {calls_to("add_payment")} WHERE order_id IS NOT NULL),
+paid AS (
+    SELECT order_id, count(*) AS n, sum(payment_sum) AS total, max(payment_id) AS last_payment_id
+    FROM ({PAYMENTS_AFTER_APPEND}) GROUP BY ALL),
+statuses AS (SELECT order_id, count(*) AS n, max(status_dt) AS last_status_dt FROM {_ALL_STATUSES} GROUP BY ALL)
+SELECT order_id, coalesce(origin, 'unknown') AS origin, order_dt, final_cost, coalesce(paid.n, 0) AS n_payments,
+       coalesce(total, 0)::DECIMAL(22,2) AS paid_total, coalesce(statuses.n, 0) AS n_statuses, last_payment_id,
+       last_status_dt
+FROM named LEFT JOIN orders USING (order_id) LEFT JOIN paid USING (order_id) LEFT JOIN statuses USING (order_id)"""
+
+CURRENT_STATUSES_AFTER_CALLS = _current_statuses(f"({ORDERS_AFTER_APPEND})", _ALL_STATUSES)
+
+CITY_DEBTS_AFTER_CALLS = f"""
+SELECT city_id, count(*) FILTER (is_unpaid) AS n_orders,
+       coalesce(sum(n_statuses) FILTER (is_unpaid), 0)::BIGINT AS n_status_rows,
+       coalesce(sum(final_cost) FILTER (is_unpaid), 0)::DECIMAL(22,2) AS amount_owed,
+       min(order_dt) FILTER (is_unpaid) AS oldest_order_dt
+FROM (SELECT o.order_id, city_id, order_dt, final_cost, count(s.order_id) AS n_statuses,
+             count(*) FILTER (status_id = 2) = 0 AS is_unpaid
+      FROM ({ORDERS_AFTER_APPEND}) o LEFT JOIN {_ALL_STATUSES} s USING (order_id) GROUP BY ALL)
+GROUP BY ALL"""
+
+WIDE_ORDERS = f"""
+WITH lines AS (
+    SELECT order_id, count(object_id) AS n_dish_lines, count(*) FILTER (spicy = 1) AS n_spicy,
+           count(*) FILTER (fish = 1) AS n_fish, count(*) FILTER (meat = 1) AS n_meat
+    FROM delivery_orders LEFT JOIN {_LINES} USING (order_id) LEFT JOIN dishes ON item = object_id GROUP BY ALL)
+SELECT order_id, order_dt, o.user_id, o.city_id, final_cost, n_name AS city_name, u.user_id IS NOT NULL AS known_user,
+       born AS birth_date, coalesce(len(order_items), 0) AS n_lines, n_dish_lines, n_spicy, n_fish, n_meat,
+       coalesce(list_sum([p.payment_sum FOR p IN payments]), 0)::DECIMAL(22,2) AS paid_total,
+       (SELECT count(*) FROM order_statuses s WHERE s.order_id = o.order_id) AS n_statuses, {_IS_PAID} AS marked_paid
+FROM delivery_orders o JOIN lines USING (order_id) LEFT JOIN nation ON o.city_id = n_nationkey
+LEFT JOIN {_USERS} u ON u.user_id = o.user_id"""
+
 BIRTH_DATE_OUTCOMES = f"""
 SELECT user_id, born AS birth_date,
        CASE WHEN born IS NOT NULL THEN 'converted' WHEN u.birth_date IS NULL THEN 'missing' ELSE 'invalid' END
@@ -220,6 +264,8 @@ FROM {_USERS} u"""
 
 AGE_GROUP_PREFERENCES = _preferences(f"(SELECT {_AS_OF} - 1 AS day)")
 
+AGE_GROUP_PREFERENCES_OF_THREE_DAYS = _preferences(f"(SELECT {_AS_OF} - unnest([1, 2, 3]) AS day)")
+
 AGE_GROUP_PREFERENCES_OF_THE_YEAR = _preferences(_DAYS_OF_2021)
 
 LOG_PERIODS = """

@@ -29,12 +29,12 @@ class Report(NamedTuple):
 
 
 def _summarised(tables: DeliveryTables) -> DataFrame:
-    return reports.with_status_summary(tables.orders, tables.order_statuses)
+    return tables.per_order(reports.with_status_summary)
 
 
 REPORTS = (
     Report(1, "average_dish_price", lambda t, p: reports.mean_price_on(t.dish_prices, p.restaurant_code, p.as_of)),
-    Report(2, "order_info", lambda t, p: reports.current_statuses(t.orders, t.order_statuses)),
+    Report(2, "order_info", lambda t, p: t.per_order(reports.current_statuses, reports.current_statuses_by_rank)),
     Report(3, "users_by_last_name", lambda t, p: reports.users_named(t.users, p.last_names)),
     Report(4, "dishes_by_prefix", lambda t, p: reports.dishes_named(t.dishes, p.dish_prefix)),
     Report(5, "max_min_payment", lambda t, p: reports.payment_extremes(t.order_payments)),

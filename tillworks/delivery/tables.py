@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,9 @@ from tillworks.delivery import log_store
 from tillworks.functions.arithmetic import or_zero
 from tillworks.functions.dates import strict_date
 from tillworks.operators.spreading import even_lookup
+from tillworks.sources.files import literal_path
+from tillworks.sources.key_reads import bucket_by_bucket
+from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.sources.tables import load_table
 from tillworks.sources.warehouse import Snapshot, Warehouse
 
@@ -31,6 +34,11 @@ STATUS_NAMES = {
 # The dish flags. Only a value of 1 means yes.
 TASTES = ("spicy", "fish", "meat")
 
+# The columns that stored users have when they are laid out by birthday.
+BIRTH_MONTH, BIRTHDAY = "birth_month", "birthday"
+
+OrderJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 _TOTAL = "decimal(22,2)"
 
 
@@ -91,6 +99,21 @@ class DeliveryTables:
         vars(changed).update(views)
         return changed
 
+    def per_order(self, join: OrderJoin, for_ordinary_orders: OrderJoin | None = None) -> DataFrame:
+        """Apply a function of the orders and their statuses that treats each order by itself.
+
+        Stored tables are bucketed by order, which spares it its shuffles. The orders with very many statuses
+        are then known, and all others may go through a simpler form.
+        """
+        return join(self.orders, self.order_statuses)
+
+    def order_lines_in(self, files: Sequence[str]) -> DataFrame | None:
+        """The lines in some of the files behind ``order_lines``; None where lines don't lie within their orders."""
+        if not files:
+            return self.order_lines.limit(0)
+        reader = self.orders.sparkSession.read.schema(INPUT_SCHEMAS["delivery_orders"])
+        return unnest(reader.parquet(*map(literal_path, files)).drop("payments"), "order_items")
+
     @cached_property
     def orders(self) -> DataFrame:
         return self._read("delivery_orders").drop("order_items", "payments")
@@ -166,6 +189,21 @@ class StoredDeliveryTables(DeliveryTables):
     def __init__(self, read: Callable[[str], DataFrame], stored: Snapshot) -> None:
         super().__init__(read)
         self._stored, self._given = stored, DeliveryTables(read)
+        self._replaced: frozenset[str] = frozenset()
+
+    def replacing(self, **views: DataFrame) -> DeliveryTables:
+        changed = super().replacing(**views)
+        changed._replaced = self._replaced.union(views)
+        return changed
+
+    def per_order(self, join: OrderJoin, for_ordinary_orders: OrderJoin | None = None) -> DataFrame:
+        names = ["orders", "order_statuses"]
+        if all(map(self._is_bucketed, names)):
+            return bucket_by_bucket(self._stored, names, for_ordinary_orders or join, join)
+        return super().per_order(join)
+
+    def order_lines_in(self, files: Sequence[str]) -> DataFrame | None:
+        return None if files and self._stored.has("order_items") else super().order_lines_in(files)
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -214,7 +252,7 @@ class StoredDeliveryTables(DeliveryTables):
 
     @cached_property
     def users(self) -> DataFrame:
-        return self._current("users")
+        return self._current("users").drop(BIRTH_MONTH, BIRTHDAY)
 
     @cached_property
     def order_statuses(self) -> DataFrame:
@@ -228,6 +266,10 @@ class StoredDeliveryTables(DeliveryTables):
     def _flat_prices(self) -> DataFrame:
         return self._stored.read("dishes_prices").withColumnRenamed("dishes_id", "object_id")
 
+    def _is_bucketed(self, name: str) -> bool:
+        is_whole = name not in self._replaced and self._stored.has(name) and not self._stored.tables[name].awaits_seed
+        return is_whole and self._stored.layout(name) is not None
+
     def _current(self, name: str) -> DataFrame:
         if not self._stored.has(name):
             return getattr(self._given, name)

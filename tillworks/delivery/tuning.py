@@ -1,7 +1,7 @@
 """Speeding up the slowest standing reports by storing their tables in a layout that suits them.
 
-A report with a filter gets its table sorted or partitioned by it, so that the scan skips rows. A report over
-all rows gains nothing from that, and gets its joins or sums stored instead.
+A report with a filter gets its table sorted or partitioned by it, so that the scan skips rows. One that joins or
+groups all rows by a key gets buckets by that key, and one that only adds up gets partial sums.
 """
 
 from __future__ import annotations
@@ -9,20 +9,24 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.delivery import reports
+from tillworks.delivery import log_store, reports
 from tillworks.delivery.parameters import ReportParameters
 from tillworks.delivery.suite import REPORTS, Report
 from tillworks.delivery.tables import TASTES, DeliveryTables, birth_date
 from tillworks.functions.dates import day_of
 from tillworks.operators.profiling import Fingerprint, fingerprint
+from tillworks.plans.concurrency import concurrently
 from tillworks.plans.measuring import timed
 from tillworks.sources import layouts
+from tillworks.sources.key_layout import KeyLayout, buckets_for
+from tillworks.sources.key_reads import bucket_by_bucket
 from tillworks.sources.literals import literal_table
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
 
 _COMPARISON = """
     report_no int, report_name string, layout string, rewritten boolean, layout_seconds double,
@@ -32,16 +36,30 @@ _COMPARISON = """
 
 @dataclass(frozen=True)
 class Layout:
-    """A stored table named ``name`` that stands in for one ``view`` of the delivery tables."""
+    """What ``store`` writes for a report. With a ``view``, it is one table ``name`` that stands in for that view."""
 
     name: str
-    view: str
-    arrange: Callable[[DeliveryTables], DataFrame]
-    partition_by: str | None = None
+    store: Callable[[Transaction, DeliveryTables], object]
+    view: str | None = None
+
+
+def _copy(name: str, view: str, arrange: Callable[[DeliveryTables], DataFrame], by: str | None = None) -> Layout:
+    return Layout(name, lambda tx, tables: tx.replace(name, arrange(tables), by), view)
 
 
 def _sorted(view: str, *keys: str) -> Layout:
-    return Layout(f"{view}_by_{keys[0]}", view, lambda tables: layouts.clustered(getattr(tables, view), keys))
+    return _copy(f"{view}_by_{keys[0]}", view, lambda tables: layouts.clustered(getattr(tables, view), keys))
+
+
+def _bucketed(key: str, names: dict[str, str]) -> Layout:
+    """Several views, each under its name, in the same buckets."""
+
+    def store(tx: Transaction, tables: DeliveryTables) -> None:
+        rows = {name: getattr(tables, view) for name, view in names.items()}
+        layout = KeyLayout(key, buckets_for(tx.spark, max(table.count() for table in rows.values())))
+        concurrently(tx.spark, *[partial(tx.replace, name, table, layout=layout) for name, table in rows.items()])
+
+    return Layout(f"buckets_by_{key}", store)
 
 
 def _users_with_dates(tables: DeliveryTables) -> DataFrame:
@@ -54,50 +72,65 @@ def _monthly_payment_extremes(tables: DeliveryTables) -> DataFrame:
     return extremes.withColumn("payment_sum", F.explode("payment_sum"))
 
 
-_OPEN_PRICES = Layout(
-    "open_prices", "dish_prices", lambda t: t.dish_prices.where("date_end IS NULL").select("price", "date_end", *TASTES)
+def _open_prices(tables: DeliveryTables) -> DataFrame:
+    return tables.dish_prices.where("date_end IS NULL").select("price", "date_end", *TASTES)
+
+
+def _item_totals(tables: DeliveryTables) -> DataFrame:
+    return tables.order_lines.groupBy("item").agg(F.sum("count").alias("count"))
+
+
+_BY_ORDER = {"orders_by_order_id": "orders", "order_statuses_by_order_id": "order_statuses"}
+_BY_USER = {"users_by_user_id": "users", "orders_by_user_id": "orders"}
+_ORDER_BUCKETS = _bucketed("order_id", _BY_ORDER)
+_OPEN_PRICES = _copy("open_prices", "dish_prices", _open_prices)
+_QUARTERS = _copy(
+    "user_logs_by_period", "user_logs", lambda t: layouts.by_quarter(t.user_logs, "datetime"), layouts.PERIOD
 )
 
 # The layout that each report runs best on.
 LAYOUTS = {
     "average_dish_price": _sorted("dish_prices", "rest_id", "date_begin"),
-    "order_info": Layout(
-        "orders_with_latest_statuses", "orders", lambda t: reports.with_latest_statuses(t.orders, t.order_statuses)
-    ),
+    "order_info": _ORDER_BUCKETS,
     "users_by_last_name": _sorted("users", "last_name"),
     "dishes_by_prefix": _sorted("dishes", "name"),
-    "max_min_payment": Layout("monthly_payment_extremes", "order_payments", _monthly_payment_extremes),
+    "max_min_payment": _copy("monthly_payment_extremes", "order_payments", _monthly_payment_extremes),
     "partners_by_type": _sorted("partners", "type", "city_id"),
-    "user_actions": Layout("numbered_actions", "user_logs", lambda t: reports.numbered_actions(t.user_logs)),
-    "logs_after_day": Layout(
-        "user_logs_by_quarter", "user_logs", lambda t: layouts.by_quarter(t.user_logs, "datetime"), layouts.PERIOD
-    ),
-    "unpaid_status_rows": Layout(
-        "orders_with_status", "orders", lambda t: reports.with_status_summary(t.orders, t.order_statuses)
-    ),
+    "user_actions": Layout(log_store.BY_VISITOR, lambda tx, t: log_store.store_by_visitor(tx, t.user_logs)),
+    "logs_after_day": _QUARTERS,
+    "unpaid_status_rows": _ORDER_BUCKETS,
     "expensive_dish_share": _OPEN_PRICES,
-    "users_born_near": Layout("users_by_birth_date", "users", _users_with_dates),
+    "users_born_near": _copy("users_by_birth_date", "users", _users_with_dates),
     "avg_price_by_category": _OPEN_PRICES,
     "cities_by_sales": _sorted("orders", "order_dt"),
-    "user_order_count": Layout("orders_per_user", "users", lambda t: reports.orders_per_user(t.orders, t.users)),
-    "dishes_above_avg_sales": Layout(
-        "item_totals", "order_lines", lambda t: t.order_lines.groupBy("item").agg(F.sum("count").alias("count"))
-    ),
+    "user_order_count": _bucketed("user_id", _BY_USER),
+    "dishes_above_avg_sales": _copy("item_totals", "order_lines", _item_totals),
 }
 
 # Reports that must be put differently to gain from their layout. The others gain as they are.
-REWRITES: dict[str, Callable[[DeliveryTables, ReportParameters], DataFrame]] = {
-    "order_info": lambda t, p: reports.one_row_per_status(t.orders),
-    "user_actions": lambda t, p: t.user_logs,
-    "logs_after_day": lambda t, p: layouts.time_range(t.user_logs, "datetime", p.as_of + timedelta(1), None),
-    "unpaid_status_rows": lambda t, p: reports.unpaid_statuses_per_city(t.orders),
-    "user_order_count": lambda t, p: t.users,
+REWRITES: dict[str, Callable[[Snapshot, ReportParameters], DataFrame]] = {
+    "order_info": lambda stored, p: bucket_by_bucket(
+        stored, list(_BY_ORDER), reports.current_statuses_by_rank, reports.current_statuses
+    ),
+    "user_actions": lambda stored, p: log_store.presorted_actions(stored),
+    "logs_after_day": lambda stored, p: layouts.time_range(
+        stored.read(_QUARTERS.name), "datetime", p.as_of + timedelta(1), None
+    ),
+    "unpaid_status_rows": lambda stored, p: reports.unpaid_statuses_per_city(
+        bucket_by_bucket(stored, list(_BY_ORDER), reports.with_status_summary)
+    ),
+    "user_order_count": lambda stored, p: bucket_by_bucket(
+        stored, list(_BY_USER), lambda users, orders: reports.orders_per_user(orders, users)
+    ),
 }
 
 
-def tuned(report: Report, tables: DeliveryTables, stored: DataFrame, parameters: ReportParameters) -> DataFrame:
+def tuned(report: Report, tables: DeliveryTables, stored: Snapshot, parameters: ReportParameters) -> DataFrame:
     """A report as it runs on its ``stored`` layout."""
-    return REWRITES.get(report.name, report.build)(tables.replacing(**{LAYOUTS[report.name].view: stored}), parameters)
+    if report.name in REWRITES:
+        return REWRITES[report.name](stored, parameters)
+    layout = LAYOUTS[report.name]
+    return report.build(tables.replacing(**{layout.view: stored.read(layout.name)}), parameters)
 
 
 def tune_slowest(
@@ -117,21 +150,18 @@ def tune_slowest(
         return timed(lambda: fingerprint(report.build(tables, parameters)))
 
     def on_its_layout(report: Report) -> tuple[Fingerprint, float]:
-        stored = written[LAYOUTS[report.name]][0]
-        return timed(lambda: fingerprint(tuned(report, tables, stored, parameters)))
-
-    def write(layout: Layout) -> tuple[DataFrame, float]:
-        return timed(lambda: tx.replace(layout.name, layout.arrange(tables), layout.partition_by))
+        return timed(lambda: fingerprint(tuned(report, tables, tx, parameters)))
 
     def compare(report: Report) -> tuple[object, ...]:
         layout, old, new = LAYOUTS[report.name], first_runs[report][0], on_its_layout(report)[0]
         before, after = map(min, zip(*[(as_it_is(report)[1], on_its_layout(report)[1]) for _ in range(readings)]))
-        what = (report.number, report.name, layout.name, report.name in REWRITES, written[layout][1])
+        what = (report.number, report.name, layout.name, report.name in REWRITES, seconds_to_store[layout])
         return (*what, before, after, before / after, old.n_rows, new.n_rows, old == new)
 
     first_runs = {report: as_it_is(report) for report in REPORTS}
     slowest = sorted(REPORTS, key=lambda report: first_runs[report][1], reverse=True)[:n]
     with warehouse.transaction() as tx:
-        written = {layout: write(layout) for layout in {LAYOUTS[report.name] for report in slowest}}
+        needed = {LAYOUTS[report.name] for report in slowest}
+        seconds_to_store = {layout: timed(partial(layout.store, tx, tables))[1] for layout in needed}
         rows = [compare(report) for report in slowest]
         return tx.replace("tuning_results", literal_table(tx.spark, rows, _COMPARISON).coalesce(1))

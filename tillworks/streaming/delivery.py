@@ -9,9 +9,9 @@ from tillworks.delivery import log_store, recording
 from tillworks.delivery.tables import PAID, DeliveryTables
 from tillworks.functions.dates import day_of
 from tillworks.sources.calls import requests_to
-from tillworks.sources.schemas import INPUT_SCHEMAS
+from tillworks.sources.key_reads import stored_rows
 from tillworks.sources.tables import stream_table
-from tillworks.sources.upserts import put, remove, stored_rows, upsert
+from tillworks.sources.upserts import put, remove, upsert
 from tillworks.sources.warehouse import Transaction, Warehouse
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -35,8 +35,8 @@ def stream_add_payment(
 ) -> DataFrame:
     """Record each arriving payment once, together with its paid status, and return the recorded pairs."""
     warehouse = Warehouse(spark, warehouse_dir)
-    with warehouse.transaction({"payments": DeliveryTables.load(spark, data_dir).payments}) as tx:
-        tx.create("order_statuses", INPUT_SCHEMAS["order_statuses"])
+    payments = recording.as_opening_rows(DeliveryTables.load(spark, data_dir).payments)
+    with warehouse.transaction({"payments": payments}) as tx:
         recording.prepare_payments(tx)
     call_log = stream_table(spark, data_dir, "call_log", pace.files_per_batch)
     calls = requests_to(call_log, "add_payment", *recording.PAYMENT_ARGUMENTS)
