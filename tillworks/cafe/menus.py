@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.cafe.model import UNKNOWN_RESTAURANT, restaurant_key
 from tillworks.functions import json_values
 from tillworks.functions.arithmetic import MONEY
-from tillworks.operators.mutations import update_from
+from tillworks.operators.mutations import union_all, update_from
 from tillworks.operators.ranking import at_extremes, top_per_group
 from tillworks.operators.spreading import even_lookup
 from tillworks.plans.staging import stage
@@ -42,11 +42,6 @@ def of_restaurants(documents: DataFrame, restaurants: DataFrame, how: str = "inn
     return even_lookup(documents.select("cafe_name", "menu"), types, ["cafe_name"], how)
 
 
-def usable_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The restaurants' well-formed documents, in the form that the reports take."""
-    return of_restaurants(raw_menu.where(json_values.is_object(F.col("menu"))), restaurants)
-
-
 def with_menus(restaurants: DataFrame, documents: DataFrame) -> DataFrame:
     """Give every restaurant as ``menu`` the sorted list of all its documents, repeats included.
 
@@ -67,15 +62,18 @@ def with_menu_lists(restaurants: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def menu_entries(documents: DataFrame) -> DataFrame:
-    """One row per document, category and dish. ``price`` is null unless it is a plain amount."""
-    restaurant = ["restaurant_name", "restaurant_type"]
-    categories = json_values.members(json_values.preserve_scalars(F.col("menu")))
-    return (
-        documents.withColumnRenamed("cafe_name", "restaurant_name")
-        .select(*restaurant, F.inline(categories).alias("category", "dishes"))
-        .select(*restaurant, "category", F.inline(json_values.members(F.col("dishes"))).alias("dish", "price"))
-        .withColumn("price", json_values.scalar_matching(F.col("price"), _PRICE).cast(MONEY))
-    )
+    """One row per well-formed document, category and dish. ``price`` is null unless it is a plain amount.
+
+    Documents are read as variants. The few that a variant can't hold faithfully are set aside and read as text,
+    and of those only the ones that may exceed the parser's limits go to Python.
+    """
+    text, tree = F.col("menu"), json_values.object_variant(F.col("menu"))
+    documents = documents.select(F.col("cafe_name").alias("restaurant_name"), "restaurant_type", text)
+    refused = stage(documents.where(json_values.opens_object(text) & tree.isNull()))
+    is_extreme = json_values.may_exceed_limits(text)
+    kinds = [row[0] for row in refused.select(is_extreme).distinct().collect()]
+    from_text = [_entries_in_text(refused.where(is_extreme == kind), within_limits=not kind) for kind in kinds]
+    return union_all([_entries_in_variant(documents.withColumn("menu", tree)), *from_text])
 
 
 def largest_category(documents: DataFrame, restaurant_type: str = PIZZERIA, category: str = PIZZA) -> DataFrame:
@@ -97,3 +95,21 @@ def priciest_dishes(documents: DataFrame, restaurant_type: str = PIZZERIA, categ
 def _entries_of(documents: DataFrame, restaurant_type: str, category: str) -> DataFrame:
     entries = menu_entries(documents.where(F.col("restaurant_type") == restaurant_type))
     return entries.where(F.col("category") == category)
+
+
+def _entries_in_variant(documents: DataFrame) -> DataFrame:
+    categories = json_values.explode_object(documents, "menu", "category", "dishes")
+    entries = json_values.explode_object(categories, "dishes", "dish", "price")
+    written = F.try_variant_get("price", "$", "string")
+    return entries.withColumn("price", F.regexp_extract(written, rf"\A{_PRICE}\z", 0).try_cast(MONEY))
+
+
+def _entries_in_text(documents: DataFrame, within_limits: bool) -> DataFrame:
+    text, restaurant = F.col("menu"), ["restaurant_name", "restaurant_type"]
+    categories = json_values.members(json_values.preserve_scalars(text, within_limits=within_limits))
+    return (
+        documents.where(json_values.is_object(text, within_limits=within_limits))
+        .select(*restaurant, F.inline(categories).alias("category", "dishes"))
+        .select(*restaurant, "category", F.inline(json_values.members(F.col("dishes"))).alias("dish", "price"))
+        .withColumn("price", json_values.scalar_matching(F.col("price"), _PRICE).cast(MONEY))
+    )

@@ -35,10 +35,10 @@ class CafeTables:
 
     @cached_property
     def documents(self) -> DataFrame:
-        """The restaurants' well-formed menu documents, in the form that the menu reports take."""
-        if self._stored and self._stored.has(loading.MENUS):
-            return menus.of_restaurants(self._stored.read(loading.MENUS), self.restaurants)
-        return menus.usable_documents(self._raw("raw_menu"), self.restaurants)
+        """The restaurants' menu documents, in the form that the menu reports take."""
+        is_stored = self._stored and self._stored.has(loading.MENUS)
+        documents = self._stored.read(loading.MENUS) if is_stored else self._raw("raw_menu")
+        return menus.of_restaurants(documents, self.restaurants)
 
     def _stored_or_derived(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return self._stored.read(name) if self._stored and self._stored.has(name) else derive(self._raw("raw_sales"))

@@ -1,4 +1,7 @@
-"""Reading ragged JSON with ``from_json`` without losing what was written.
+"""Reading ragged JSON without losing what was written.
+
+Most objects fit a variant, which is parsed once: see ``object_variant`` and ``explode_object``. The rest of this
+module reads any document, with ``from_json``.
 
 Left to itself ``from_json`` ignores text after the first value, rewrites numbers through a double
 (10000000.5 becomes 1.00000005E7) and can't tell an object from a string that holds one. So a document
@@ -12,7 +15,7 @@ reading in ``json_fallback``. Only those documents leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,8 +23,11 @@ from tillworks.functions import json_fallback
 
 _UNLIMITED = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
-# No shorter document can reach the parser's limit of 1,000 levels, let alone that on keys.
-_SHORTEST_OVER_LIMITS = 1900
+# The parser refuses more than 1,000 levels, and keys of more than 50,000 characters.
+_SAFE_LEVELS, _SAFE_BYTES = 950, 50_000
+
+# A variant forgets the sign of a zero, an exponent, and zeros after the second decimal place.
+_NUMBER_TO_BE_RESPELLED = r":\s*+(?:-0|-?[0-9]++(?:\.[0-9]{3}|(?:\.[0-9]++)?[eE]))"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a document is.
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
@@ -29,22 +35,63 @@ _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_TAIL}\s*+:)*+")({_STRING_TAIL})'
 _NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"{_STRING_TAIL})*+)([0-9-][0-9.eE+-]*+)'
 
 
+def opens_object(document: Column) -> Column:
+    return document.rlike(r"\A\s*\{")
+
+
+def may_exceed_limits(document: Column) -> Column:
+    """Whether a document is long enough, or has enough brackets, for the parser to refuse it though well-formed."""
+    size = F.octet_length(document)
+    return (size > _SAFE_BYTES) | (size > _SAFE_LEVELS) & (F.regexp_count(document, F.lit(r"[\[{]")) > _SAFE_LEVELS)
+
+
+def object_variant(document: Column) -> Column:
+    """A well-formed object as a variant. It is null for any other text, and where a variant would lose something.
+
+    That is so for a repeated key, for a document beyond the parser's limits, and for a member whose number would
+    read back as another kind of number.
+    """
+
+    def first_of_two(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _marker(document)
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+    # Passing the variant as a lambda argument parses it once.
+    parsed = F.transform(F.array(F.try_parse_json(_followed_by_marker(document))), first_of_two)[0]
+    return F.when(opens_object(document) & ~document.rlike(_NUMBER_TO_BE_RESPELLED), parsed)
+
+
+def explode_object(rows: DataFrame, column: str, key: str, value: str) -> DataFrame:
+    """In place of a variant column, a row for each of its members. Any value but an object has none."""
+    pairs = rows.sparkSession.tvf.variant_explode(F.col(column).outer())
+    exploded = rows.lateralJoin(pairs).where(F.col("key").isNotNull())
+    return exploded.select(*rows.drop(column).columns, F.col("key").alias(key), F.col("value").alias(value))
+
+
+def _marker(document: Column) -> Column:
+    return F.xxhash64(document).cast("string")
+
+
+def _followed_by_marker(document: Column) -> Column:
+    """A list in which the marker comes second just when the text is one well-formed value."""
+    return F.concat(F.lit("["), document, F.lit(","), _marker(document), F.lit("]"))
+
+
 def _is_one_value(document: Column) -> Column:
-    """Whether the text is one well-formed value: a marker put after it must come second in a list."""
-    marker = F.xxhash64(document).cast("string")
-    values = F.from_json(F.concat(F.lit("["), document, F.lit(","), marker, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(values, 2, 2).eqNullSafe(F.array(marker))
+    values = F.from_json(_followed_by_marker(document), "array<string>", _STRICT)
+    return F.slice(values, 2, 2).eqNullSafe(F.array(_marker(document)))
 
 
 def _second_reading(document: Column) -> Column:
     """A well-formed document that the parser refuses, rewritten so that it doesn't; null for any other."""
-    refused = F.when((F.octet_length(document) >= _SHORTEST_OVER_LIMITS) & ~_is_one_value(document), document)
+    refused = F.when(may_exceed_limits(document) & ~_is_one_value(document), document)
     return F.arrow_udf(json_fallback.within_limits, StringType())(F.make_valid_utf8(refused))
 
 
-def is_object(document: Column) -> Column:
-    """Whether the whole text is a well-formed JSON object; false for null."""
-    return document.rlike(r"\A\s*\{") & (_is_one_value(document) | _second_reading(document).isNotNull())
+def is_object(document: Column, *, within_limits: bool = False) -> Column:
+    """Whether the whole text is a well-formed JSON object; false for null. ``within_limits`` spares Python."""
+    is_read_again = F.lit(False) if within_limits else _second_reading(document).isNotNull()
+    return opens_object(document) & (_is_one_value(document) | is_read_again)
 
 
 def is_array(document: Column) -> Column:
@@ -52,10 +99,10 @@ def is_array(document: Column) -> Column:
     return document.rlike(r"\A\s*\[") & (_is_one_value(document) | _second_reading(document).isNotNull())
 
 
-def preserve_scalars(document: Column) -> Column:
+def preserve_scalars(document: Column, *, within_limits: bool = False) -> Column:
     """Rewrite a well-formed document so that strings keep their opening quote and numbers their digits."""
-    marked = F.regexp_replace(document, _NEXT_STRING_VALUE, r'$1\\"$2')
-    return F.coalesce(_second_reading(document), F.regexp_replace(marked, _NEXT_NUMBER, '$1"$2"'))
+    marked = F.regexp_replace(F.regexp_replace(document, _NEXT_STRING_VALUE, r'$1\\"$2'), _NEXT_NUMBER, '$1"$2"')
+    return marked if within_limits else F.coalesce(_second_reading(document), marked)
 
 
 def elements(value: Column) -> Column:
