@@ -1,15 +1,17 @@
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.support import add_file, assert_matches_sql, contents, frame, rows_of, rows_written, stopping_at_version
-from tillworks.cafe import jobs, loading, merging, queries, sql
+from tillworks.cafe import accounts, jobs, loading, merging, model, queries, sql
 from tillworks.operators.constraints import ConstraintError
 from tillworks.sources.warehouse import Warehouse
 
-KEYED_TABLES = [*loading.PRIMARY_KEYS, "opening_reports", "held_reports"]
+KEYED_TABLES = [*loading.PRIMARY_KEYS, "opening_reports", "held_reports", "invalid_type_reports"]
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +82,7 @@ def test_merged_batches_equal_a_full_load_despite_stops_and_repeats(spark, built
     }
 
     def merge(name):
-        merging.merge_batch(warehouse, name, frame(spark, "raw_sales", batches[name]))
+        merging.merge_batch(warehouse, name, frame(spark, "raw_sales", batches[name]), with_account=True)
 
     merge("untyped")
     assert warehouse.read("sales").isEmpty()
@@ -92,6 +94,49 @@ def test_merged_batches_equal_a_full_load_despite_stops_and_repeats(spark, built
     merged, full = contents(warehouse), contents(built)
     assert all(merged[table] == full[table] for table in KEYED_TABLES)
 
+    def surplus(stored):
+        found = stored.read("rejected_reports").where(F.col("reason") == model.SURPLUS_REPORT)
+        return rows_of(found, "cafe_name", "report_date", "avg_check")
+
+    assert surplus(warehouse) == surplus(built)
+    so_far = [[report for batch in list(batches.values())[:number] for report in batch] for number in (1, 2, 3)]
+    totals = accounts.all_accounts(warehouse.snapshot()).selectExpr("*", "n_sales + n_unusable + n_held + n_surplus")
+    assert {row[:2]: row[-1] for row in totals.collect()} == Counter(
+        (number, report[1]) for number, seen in enumerate(so_far, 1) for report in seen
+    )
+
+
+def test_held_reports_are_loaded_once_and_each_account_is_kept(spark, warehouse, warehouse_dir):
+    day, low, high = date(2021, 1, 1), Decimal(1), Decimal(2)
+    first = [(day, "a", "pub", low, "Made Up", "1"), (day, "a", None, low), (None, "a"), (day, "b", "bar", low), (day,)]
+    for number, batch in enumerate([first, [(day, "a", "bar", None), (day, "b", "bar", high)], []]):
+        merging.merge_batch(warehouse, str(number), frame(spark, "raw_sales", batch), with_account=True)
+    nameless, settled = (None, None, 0, 0, 1, 0, 0, 0), [("a", "bar", 1, 1, 1, 0, 2, 1), ("b", "bar", 1, 0, 0, 0, 1, 0)]
+    assert rows_of(jobs.read_merge_accounts(spark, warehouse_dir)) == [
+        *[(1, *row) for row in (nameless, ("a", None, 0, 0, 1, 2, 0, 1), ("b", "bar", 1, 0, 0, 0, 0, 0))],
+        *[(number, *row) for number in (2, 3) for row in (nameless, *settled)],
+    ]
+    assert rows_of(warehouse.read("rejected_reports").where("cafe_name = 'b'"), "avg_check") == [(low,)]
+
+
+@pytest.mark.usefixtures("merged_once")
+def test_a_batch_that_would_break_constraints_is_refused_whole(spark, warehouse, monkeypatch):
+    # Faults put in on purpose: a stored manager comes again, a tenure loses its restaurant, and a type is unlisted.
+    def spoil(name, change):
+        sound = getattr(model, name)
+        monkeypatch.setattr(model, name, lambda *arguments: change(sound(*arguments)))
+
+    batch = frame(spark, "raw_sales", [(date(2022, 1, 1), "third", "bar", None, "Made Up", "1")])
+    with warehouse.transaction() as tx:
+        tx.append("managers", model.managers_in(batch))
+    before = warehouse.version
+    monkeypatch.setattr(merging, "_merge_managers", lambda tx, rows: tx.append("managers", model.managers_in(rows)))
+    spoil("of_restaurants", lambda rows: rows.withColumn("restaurant_uuid", F.lit("lost")))
+    spoil("restaurants_opened_by", lambda rows: rows.withColumn("restaurant_type", F.lit("pub")))
+    with pytest.raises(ConstraintError, match="managers key.*restaurant type.*work_dates.restaurant_uuid"):
+        merging.merge_batch(warehouse, "faulty", batch)
+    assert warehouse.version == before
+
 
 def test_a_batch_after_a_full_load_keeps_keys_and_menus(spark, data_dir, tmp_path, warehouse, warehouse_dir):
     menu = '{"Пицца": {"a": 5}}'

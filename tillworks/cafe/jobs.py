@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.cafe import loading, menus, merging, model, refreshing, reports
+from tillworks.cafe import accounts, loading, menus, merging, model, refreshing, reports
 from tillworks.cafe.tables import CafeTables
 from tillworks.plans.concurrency import concurrently
 from tillworks.sources.tables import load_table, load_tables
@@ -19,13 +19,20 @@ def cafe_warehouse_build(spark: SparkSession, data_dir: str, warehouse_dir: str
     return loading.restaurant_summary(warehouse.snapshot())
 
 
-def merge_report_batch(spark: SparkSession, data_dir: str, warehouse_dir: str, batch_id: str) -> DataFrame:
+def merge_report_batch(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, batch_id: str, with_account: bool = False
+) -> DataFrame:
     """Merge one more batch of raw reports into the warehouse, and summarise it per restaurant and year."""
     warehouse = Warehouse(spark, warehouse_dir)
-    merging.merge_batch(warehouse, batch_id, load_table(spark, data_dir, "raw_sales"))
+    merging.merge_batch(warehouse, batch_id, load_table(spark, data_dir, "raw_sales"), with_account=with_account)
     return merging.yearly_summary(warehouse.snapshot())
 
 
+def read_merge_accounts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Each cafe's reports as loaded, held back or quarantined, after every batch that was merged with an account."""
+    return accounts.all_accounts(Warehouse(spark, warehouse_dir).snapshot())
+
+
 def refresh_cafe_reports(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
     """Bring the stored reports up to date with the batches merged since, and return the top restaurants."""
     districts = load_table(spark, data_dir, "districts")
@@ -92,7 +99,8 @@ def attach_menus(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
         if not tx.has("restaurants"):
             loading.load_restaurants(tx, load_table(spark, data_dir, "raw_sales"))
         documents = loading.load_menus(tx, load_table(spark, data_dir, "raw_menu"))
-        restaurants = tx.replace("restaurants", menus.with_menus(tx.read("restaurants"), documents))
+        listed = menus.with_menus(tx.read("restaurants"), documents)
+        restaurants = tx.replace("restaurants", listed, layout=tx.layout("restaurants"))
         loading.check_constraints(tx)
     return restaurants.select("name", "restaurant_type", "menu", F.size("menu").alias("n_menus"))
 

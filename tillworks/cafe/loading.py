@@ -6,6 +6,9 @@ report opened each restaurant, and which reports still wait for their cafe to sh
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ from tillworks.operators.constraints import (
 )
 from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import stage
-from tillworks.sources.upserts import stored_rows
-from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillworks.sources.key_layout import KeyLayout
+from tillworks.sources.key_reads import KeySet, stored_rows
+from tillworks.sources.warehouse import AMENDMENTS, Snapshot, Transaction, Warehouse
 
 TENURES = "restaurant_manager_work_dates"
 # One row per restaurant and menu document, so that no restaurant's menus need fit in one row.
@@ -31,6 +35,9 @@ YEARLY_CHANGES = "yearly_avg_check_changes"
 # The marks that list the batches merged since the last full load, and name the version that refreshed the reports.
 MERGED_BATCHES, REPORTS_VERSION = "report_batches", "reports_version"
 
+# The accounts of those batches, and the mark that lists the numbers of the batches that have one.
+ACCOUNTS, ACCOUNTED_BATCHES = "merge_accounts", "accounted_batches"
+
 PRIMARY_KEYS = {
     "restaurants": ["restaurant_uuid"],
     "managers": ["manager_uuid"],
@@ -45,6 +52,9 @@ FOREIGN_KEYS = [
     (MENUS, "restaurant_uuid", "restaurants"),
 ]
 
+_TYPE_LIST = Domain("restaurant_type", allowed=model.RESTAURANT_TYPES)
+_BY_RESTAURANT = KeyLayout("restaurant_uuid")
+
 
 def check_constraints(tx: Transaction) -> None:
     """Raise ConstraintError unless the keys and the type list hold for every cafe table that is stored."""
@@ -54,20 +64,40 @@ def check_constraints(tx: Transaction) -> None:
         if tx.has(child):
             violations[f"{child}.{column}"] = foreign_key_violations(tx.read(child), column, tables[parent], column)
     if "restaurants" in tables:
-        type_list = Domain("restaurant_type", allowed=model.RESTAURANT_TYPES)
-        violations["restaurant type"] = domain_violations(tables["restaurants"], [type_list])
+        violations["restaurant type"] = domain_violations(tables["restaurants"], [_TYPE_LIST])
     require_none(violations)
 
 
+def check_written(tx: Transaction, written: Mapping[str, DataFrame]) -> None:
+    """The same check for just the rows ``written`` to each table, among themselves and against the stored rows."""
+
+    def stored_near(name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+        return KeySet(rows.select(columns)).candidates(tx, name)
+
+    def broken_keys(name: str) -> DataFrame:
+        # An amendment takes the place of its key's stored row, so it can clash only with its own batch.
+        rows = written[name] if tx.has(name + AMENDMENTS) else stored_near(name, written[name], PRIMARY_KEYS[name])
+        return primary_key_violations(rows, PRIMARY_KEYS[name])
+
+    def orphans(child: str, column: str, parent: str) -> DataFrame:
+        return foreign_key_violations(written[child], column, stored_near(parent, written[child], [column]), column)
+
+    checks = {f"{name} key": partial(broken_keys, name) for name in written}
+    checks |= {f"{link[0]}.{link[1]}": partial(orphans, *link) for link in FOREIGN_KEYS if link[0] in written}
+    if "restaurants" in written:
+        checks["restaurant type"] = partial(domain_violations, written["restaurants"], [_TYPE_LIST])
+    require_none(dict(zip(checks, concurrently(tx.spark, *checks.values()))))
+
+
 def load_restaurants(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
     """Store each cafe's opening report and the restaurant that it opens, and quarantine invalid types."""
-    tx.replace_all(
-        {
-            "opening_reports": model.opening_reports(raw_sales),
-            "invalid_type_reports": model.invalid_type_reports(raw_sales),
-        }
+    openings, _ = concurrently(
+        tx.spark,
+        lambda: tx.replace("opening_reports", model.opening_reports(raw_sales), layout=KeyLayout("cafe_name")),
+        lambda: tx.replace("invalid_type_reports", model.invalid_type_reports(raw_sales)),
     )
-    return tx.replace("restaurants", keeping_menu_lists(tx, model.restaurants_opened_by(tx.read("opening_reports"))))
+    restaurants = keeping_menu_lists(tx, model.restaurants_opened_by(openings))
+    return tx.replace("restaurants", restaurants, layout=_BY_RESTAURANT)
 
 
 def keeping_menu_lists(snapshot: Snapshot, restaurants: DataFrame) -> DataFrame:
@@ -87,12 +117,13 @@ def load_menus(tx: Transaction, raw_menu: DataFrame) -> DataFrame:
 
 def load_managers(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
     """Store every manager, whatever cafe they reported for."""
-    return tx.replace("managers", model.managers_in(raw_sales))
+    return tx.replace("managers", model.managers_in(raw_sales), layout=KeyLayout("manager_uuid"))
 
 
 def load_tenures(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
     """Store the tenures at the stored restaurants."""
-    return tx.replace(TENURES, model.of_restaurants(model.tenures_in(raw_sales), tx.read("restaurants")))
+    tenures = model.of_restaurants(model.tenures_in(raw_sales), tx.read("restaurants"))
+    return tx.replace(TENURES, tenures, layout=_BY_RESTAURANT)
 
 
 def load_sales(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
@@ -100,10 +131,12 @@ def load_sales(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
 
     Batches that were merged into the old sales are forgotten with them, and can be merged again.
     """
-    tx.marks.pop(MERGED_BATCHES, None)
+    for mark in (MERGED_BATCHES, ACCOUNTED_BATCHES):
+        tx.marks.pop(mark, None)
+    tx.tables.pop(ACCOUNTS, None)
     doubtful = stage(model.doubtful_reports(raw_sales, tx.read("restaurants")))
     outranked = tx.replace_with_sound("sales", model.ranked_sales(raw_sales, doubtful), "surplus")
-    surplus = outranked.select("surplus.*", F.lit("surplus_report").alias("reason"))
+    surplus = outranked.select("surplus.*", F.lit(model.SURPLUS_REPORT).alias("reason"))
     tx.replace_all(
         {
             "rejected_reports": doubtful.where("reason IS NOT NULL").unionByName(surplus),

@@ -5,39 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.cafe import model, reports
-from tillworks.cafe.loading import MERGED_BATCHES, PRIMARY_KEYS, TENURES, keeping_menu_lists
+from tillworks.cafe import accounts, model, reports
+from tillworks.cafe.loading import MERGED_BATCHES, PRIMARY_KEYS, TENURES, check_written, keeping_menu_lists
 from tillworks.functions.arithmetic import or_zero
+from tillworks.operators.mutations import union_all
 from tillworks.plans.concurrency import concurrently
-from tillworks.plans.staging import stage
-from tillworks.sources.upserts import put, remove, stored_rows, upsert
+from tillworks.plans.staging import scratch_scope, stage
+from tillworks.sources.key_reads import stored_rows
+from tillworks.sources.upserts import put, remove, upsert
 from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
 
 
-def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame) -> None:
+def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame, *, with_account: bool = False) -> None:
     """Upsert a batch of reports into the four keyed tables, unless ``batch_id`` is already merged.
 
     Every table combines by minimum, maximum or sum, so batches may come in any order, and only the keys that
-    the batch touches are written. Reports of a cafe that has no valid type yet are held for a later batch, and
-    those without a name or date are quarantined.
+    the batch touches are written. Reports of a cafe that has no valid type yet are held for a later batch. Those
+    without a name or date, surplus ones and those of an invalid type are quarantined. If the written rows break
+    a key or the type list, ConstraintError is raised and nothing is published.
     """
-    with warehouse.transaction() as tx:
+    with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         merged = tx.marks.setdefault(MERGED_BATCHES, [])
         if batch_id in merged:
             return
-        openings = stage(_openings_after(tx, raw_sales))
-        restaurants, changed = model.restaurants_opened_by(openings), openings.where("is_changed").drop("is_changed")
-        pending = _with_released(tx, raw_sales, changed.select("cafe_name"))
-        concurrently(
-            tx.spark,
-            lambda: put(tx, "opening_reports", changed, ["cafe_name"]),
-            lambda: _merge_restaurants(tx, model.restaurants_opened_by(changed)),
-            lambda: _merge_sales(tx, model.of_restaurants(model.sales_in(pending), restaurants)),
-            lambda: _merge_managers(tx, raw_sales),
-            lambda: _merge_tenures(tx, model.of_restaurants(model.tenures_in(pending), restaurants)),
-            lambda: _set_aside(tx, model.doubtful_reports(pending, restaurants), changed.select("cafe_name")),
-        )
         merged.append(batch_id)
+        written = _merge(tx, raw_sales)
+        account = [lambda: accounts.write_account(tx, len(merged), raw_sales)] if with_account else []
+        concurrently(tx.spark, lambda: check_written(tx, written), *account)
+
+
+def _merge(tx: Transaction, raw_sales: DataFrame) -> dict[str, DataFrame]:
+    """Write all of a batch, and return the rows that each keyed table was given."""
+    openings = stage(_openings_after(tx, raw_sales))
+    restaurants, changed = model.restaurants_opened_by(openings), openings.where("is_changed").drop("is_changed")
+    pending = _with_released(tx, raw_sales, changed.select("cafe_name"))
+    keyed = {
+        "sales": lambda: _merge_reports(tx, raw_sales, pending, restaurants, changed.select("cafe_name")),
+        "restaurants": lambda: _merge_restaurants(tx, model.restaurants_opened_by(changed)),
+        "managers": lambda: _merge_managers(tx, raw_sales),
+        TENURES: lambda: _merge_tenures(tx, model.of_restaurants(model.tenures_in(pending), restaurants)),
+    }
+    written = concurrently(
+        tx.spark,
+        *keyed.values(),
+        lambda: put(tx, "opening_reports", changed, ["cafe_name"]),
+        lambda: tx.append("invalid_type_reports", model.invalid_type_reports(raw_sales)),
+    )
+    return dict(zip(keyed, written))
 
 
 def _openings_after(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
@@ -55,33 +69,62 @@ def _with_released(tx: Transaction, raw_sales: DataFrame, opened: DataFrame) ->
     return raw_sales.unionByName(stored_rows(tx, "held_reports", opened)) if tx.has("held_reports") else raw_sales
 
 
-def _set_aside(tx: Transaction, doubtful: DataFrame, opened: DataFrame) -> None:
-    doubtful, waits = stage(doubtful), F.col("reason") == model.UNKNOWN_RESTAURANT
-    remove(tx, "held_reports", opened)
-    tx.append("held_reports", doubtful.where(waits).drop("reason"))
-    tx.append("rejected_reports", doubtful.where(~waits))
+def _merge_reports(
+    tx: Transaction, raw_sales: DataFrame, pending: DataFrame, restaurants: DataFrame, opened: DataFrame
+) -> DataFrame:
+    """Make each pending report a sale, hold it or quarantine it, and return the sales that were written."""
+    doubtful = stage(model.doubtful_reports(pending, restaurants))
 
+    def hold() -> None:
+        remove(tx, "held_reports", opened)
+        tx.append("held_reports", doubtful.where(F.col("reason") == model.UNKNOWN_RESTAURANT).drop("reason"))
 
-def _merge_restaurants(tx: Transaction, changed: DataFrame) -> None:
-    put(tx, "restaurants", keeping_menu_lists(tx, changed), PRIMARY_KEYS["restaurants"])
+    def load() -> DataFrame:
+        sales, surplus = _against_stored_sales(tx, stage(model.ranked_reports(pending, doubtful)))
+        surplus = surplus.select(*raw_sales.columns, F.lit(model.SURPLUS_REPORT).alias("reason"))
+        return concurrently(
+            tx.spark,
+            lambda: put(tx, "sales", sales, PRIMARY_KEYS["sales"]),
+            lambda: tx.append("rejected_reports", model.unusable_reports(raw_sales).unionByName(surplus)),
+        )[0]
 
+    return concurrently(tx.spark, load, hold)[0]
 
-def _merge_managers(tx: Transaction, raw_sales: DataFrame) -> None:
-    managers = model.managers_in(raw_sales)
-    if tx.has("managers"):
-        known = stored_rows(tx, "managers", managers.select("manager_uuid"))
-        managers = managers.join(known, "manager_uuid", "left_anti")
-    tx.append("managers", managers)
 
+def _against_stored_sales(tx: Transaction, ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new sales of the days that ``ranked`` reports on, and the reports that are surplus beside them.
 
-def _merge_tenures(tx: Transaction, tenures: DataFrame) -> None:
-    combine = {"start_date": F.min("start_date"), "end_date": F.max("end_date")}
-    upsert(tx, TENURES, stage(tenures), PRIMARY_KEYS[TENURES], combine)
+    A stored sale that loses to a higher check becomes a surplus report, with the name, date and check that it kept.
+    """
+    key = PRIMARY_KEYS["sales"]
+    best, surplus = ranked.where("NOT is_surplus"), ranked.where("is_surplus")
+    if tx.has_files("sales"):
+        stored = stored_rows(tx, "sales", best.select(key))
+        met = stage(best.join(stored.withColumnsRenamed({"avg_check": "old_check", "n_reports": "n_old"}), key, "left"))
+        highest = F.greatest("avg_check", "old_check")
+        rivals, stands = met.dropna(subset="n_old"), highest.eqNullSafe(F.col("old_check"))
+        displaced = rivals.where(~stands).selectExpr("report_date", "cafe_name", "old_check AS avg_check")
+        surplus = union_all([surplus, rivals.where(stands), displaced], missing_as_null=True)
+        best = met.withColumns({"avg_check": highest, "n_reports": F.col("n_reports") + or_zero("n_old")})
+    return best.select(*key, "avg_check", "n_reports"), surplus
 
 
-def _merge_sales(tx: Transaction, sales: DataFrame) -> None:
-    combine = {"avg_check": F.max("avg_check"), "n_reports": F.sum("n_reports")}
-    upsert(tx, "sales", stage(sales), PRIMARY_KEYS["sales"], combine)
+def _merge_restaurants(tx: Transaction, changed: DataFrame) -> DataFrame:
+    return put(tx, "restaurants", keeping_menu_lists(tx, changed), PRIMARY_KEYS["restaurants"])
+
+
+def _merge_managers(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
+    managers = model.managers_in(raw_sales)
+    if not tx.has_files("managers"):
+        return put(tx, "managers", managers, PRIMARY_KEYS["managers"])
+    managers = stage(managers)
+    known = stored_rows(tx, "managers", managers.select("manager_uuid"))
+    return tx.append("managers", managers.join(known, "manager_uuid", "left_anti"))
+
+
+def _merge_tenures(tx: Transaction, tenures: DataFrame) -> DataFrame:
+    combine = {"start_date": F.min("start_date"), "end_date": F.max("end_date")}
+    return upsert(tx, TENURES, stage(tenures), PRIMARY_KEYS[TENURES], combine)
 
 
 def yearly_summary(snapshot: Snapshot) -> DataFrame:

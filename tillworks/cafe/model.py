@@ -19,6 +19,8 @@ RESTAURANT_TYPES = ("coffee_shop", "restaurant", "bar", "pizzeria")
 
 # The reason given for a report or a menu whose cafe has no report of a valid type.
 UNKNOWN_RESTAURANT = "unknown_restaurant"
+# The reason given for each report of a restaurant and day but the one with the highest check.
+SURPLUS_REPORT = "surplus_report"
 
 _AFTER_ALL_DAYS, _TYPE_BITS = 2**31, 8
 
@@ -120,6 +122,12 @@ def invalid_type_reports(reports: DataFrame) -> DataFrame:
     return reports.where(~_has_valid_type()).withColumn("reason", reason)
 
 
+def unusable_reports(reports: DataFrame) -> DataFrame:
+    """Reports that can never be sales, for want of a name or a date, with that ``reason``."""
+    reason = F.when(F.isnull("cafe_name"), "missing_name").otherwise("missing_date")
+    return reports.where("cafe_name IS NULL OR report_date IS NULL").withColumn("reason", reason)
+
+
 def doubtful_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The reports that lack a name, a date or a valid type, with a ``reason`` unless they can still be sales.
 
@@ -141,11 +149,17 @@ def ranked_sales(reports: DataFrame, doubtful: DataFrame) -> DataFrame:
 
     A day's highest check is its sale. Each other row has its whole report in the struct ``surplus``.
     """
+    surplus = F.when(F.col("is_surplus"), F.struct(*reports.columns)).alias("surplus")
+    return ranked_reports(reports, doubtful).select("date", "restaurant_uuid", "avg_check", "n_reports", surplus)
+
+
+def ranked_reports(reports: DataFrame, doubtful: DataFrame) -> DataFrame:
+    """Every usable report with the key and ``n_reports`` of its sale, and whether it ``is_surplus`` on that day."""
     usable = reports.where(_is_complete()).unionByName(doubtful.where("reason IS NULL").drop("reason"))
     by_day = in_order(usable.withColumn("_lower", -F.col("avg_check")), ["cafe_name", "report_date"], ["_lower"])
     ranked = by_day.with_row_number("_place").with_group_size("n_reports").rows
-    surplus = F.when(F.col("_place") > 1, F.struct(*reports.columns)).alias("surplus")
-    return ranked.select(F.col("report_date").alias("date"), restaurant_key(), "avg_check", "n_reports", surplus)
+    key = [F.col("report_date").alias("date"), restaurant_key()]
+    return ranked.select(*reports.columns, *key, "n_reports", (F.col("_place") > 1).alias("is_surplus"))
 
 
 def _is_complete() -> Column:
