@@ -1,11 +1,13 @@
 """What the payroll jobs leave in the warehouse."""
 
+import uuid
 from datetime import date, datetime
 
 import pytest
 
-from tests.support import add_file, rows_of
+from tests.support import add_file, rows_of, rows_read, rows_written, settings
 from tillworks.payroll import jobs, queries, steps
+from tillworks.sources.key_layout import ROWS_PER_FILE
 from tillworks.streaming.payroll import stream_log_work
 
 
@@ -118,11 +120,60 @@ def test_the_history_is_right_whichever_job_applies_the_settings(spark, data_dir
     ]
 
 
-def test_percentages_that_were_applied_unrecorded_cannot_be_captured(spark, data_dir, warehouse_dir):
+@pytest.mark.parametrize(
+    ("first_job", "rates"), [(jobs.update_employees_rate, [1000, 1100]), (jobs.indexing_salary, [1000, 1050, 1155])]
+)
+def test_whichever_change_comes_first_opens_the_history(spark, data_dir, warehouse_dir, first_job, rates):
     add_file(data_dir, "call_log", [raise_by(1, 10)])
-    jobs.update_employees_rate(spark, data_dir, warehouse_dir)
-    with pytest.raises(RuntimeError, match="unrecorded"):
-        jobs.capture_rate_changes(spark, data_dir, warehouse_dir)
+    first_job(spark, data_dir, warehouse_dir)
+    captured = jobs.capture_rate_changes(spark, data_dir, warehouse_dir)
+    assert rows_of(captured, "version", "rate") == list(enumerate(rates, 1))
+
+
+def test_a_rate_replay_interleaves_hires_settings_and_percentages(spark, data_dir, warehouse, warehouse_dir):
+    for_hire = {"input_json": '[{"employee_id": "hire", "rate_change": 10}]'}
+    hire = call(2, "set_rate", employee_id="hire", employee_name="Also Made Up", rate=900)
+    calls = [raise_by(1, 0) | for_hire, hire, raise_by(3, 0) | for_hire, raise_by(4, 50), raise_by(6, 0)]
+    add_file(data_dir, "call_log", [*calls, call(5, "set_rate", employee_id="e", rate=1010)])
+    assert rows_of(jobs.payroll_rate_replay(spark, data_dir, warehouse_dir)) == [
+        ("e", 1, "opening", None, 1000, date(2020, 12, 26)),
+        ("e", 2, "update_employees_rate", 1000, 1500, date(2023, 10, 4)),
+        ("e", 3, "set_rate", 1500, 1010, date(2023, 10, 5)),
+        ("e", 4, "indexing_salary", 1010, 1061, date(2023, 11, 1)),
+        ("hire", 1, "set_rate", None, 900, date(2023, 10, 2)),
+        ("hire", 2, "update_employees_rate", 900, 990, date(2023, 10, 3)),
+        ("hire", 3, "indexing_salary", 990, 1059, date(2023, 11, 1)),
+        ("hire", 4, "indexing_salary", 1059, 1112, date(2023, 11, 1)),
+    ]
+    for job in (jobs.update_employees_rate, jobs.upsert_employees):
+        job(spark, data_dir, warehouse_dir)
+    staff = [("e", "Made Up", 1061), ("hire", "Also Made Up", 1112), ("unrated", None, None)]
+    assert rows_of(warehouse.read("employees")) == staff
+
+
+@pytest.mark.parametrize("job", [jobs.update_employees_rate, jobs.upsert_employees, jobs.close_project])
+def test_one_call_reads_and_writes_little_of_large_tables(spark, data_dir, warehouse, warehouse_dir, job):
+    ids = [str(uuid.UUID(int=number * 7919**9 % 2**128)) for number in range(40_000)]
+    add_file(data_dir, "employees", [(key, None, 1000) for key in ids])
+    add_file(data_dir, "projects", [(key, 100, True) for key in ids])
+    add_file(data_dir, "work_logs", [(key, key, date(2023, 10, 1), 8) for key in ids])
+
+    def apply_calls_of(day):
+        key, listed = ids[day], f'[{{"employee_id": "{ids[day]}", "rate_change": 10}}]'
+        arguments = {"employee_id": key, "rate": 1100, "project_id": key, "input_json": listed}
+        procedure = {jobs.upsert_employees: "set_rate"}.get(job, job.__name__)
+        add_file(data_dir, "call_log", [call(day, procedure, **arguments)])
+        job(spark, data_dir, warehouse_dir)
+
+    with settings(spark, {ROWS_PER_FILE: 2000}):
+        # The first call stores the tables, and the second has them counted from their footers.
+        apply_calls_of(1)
+        apply_calls_of(2)
+        assert 0 < rows_read(spark, lambda: apply_calls_of(3)) < 2000
+    assert rows_written(warehouse) <= 4
+    table, changed = ("projects", "NOT is_active") if job is jobs.close_project else ("employees", "rate = 1100")
+    assert rows_of(warehouse.read(table).where(changed), "id") == sorted((key,) for key in ids[1:4])
+    assert warehouse.read(table).count() == len(ids) + 2
 
 
 def test_a_new_rate_counts_for_the_whole_day_on_which_it_is_set(spark, data_dir):

@@ -1,4 +1,4 @@
-"""The rate history: an opening row per employee, then a row for each hire and each real change."""
+"""The rate history: an opening row per employee, then a row for each hire and each real change, with its cause."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ OPENING_DATE = date(2020, 12, 26)
 def opening_rows(employees: DataFrame, from_date: date = OPENING_DATE) -> DataFrame:
     """Version 1 of every employee who has a rate."""
     rated = employees.where("rate IS NOT NULL").withColumnRenamed("id", "employee_id")
-    return _history_rows(rated, F.lit(1), F.lit(from_date))
+    constants = {"version": 1, "cause": "opening", "old_rate": None, "from_date": from_date}
+    return as_history(rated.withColumns({name: F.lit(value) for name, value in constants.items()}))
 
 
 def latest_rows(history: DataFrame) -> DataFrame:
@@ -31,25 +32,31 @@ def latest_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def change_rows(latest: DataFrame, settings: DataFrame, order: Sequence[str] = CALL_ORDER) -> DataFrame:
+def change_rows(
+    latest: DataFrame, settings: DataFrame, order: Sequence[str] = CALL_ORDER, cause: Column | str = "set_rate"
+) -> DataFrame:
     """The rows that ``settings`` add to histories that end on ``latest``: those that alter the rate.
 
     The latest row goes first in its employee's sequence and counts for as many versions as it has behind
     it. One pass then finds and numbers the changes, with no join on the employee.
     """
-    rows = settings.select("employee_id", "rate", *order, F.lit(True).alias("is_new")).unionByName(
+    new = settings.select("employee_id", "rate", *order, F.lit(cause).alias("cause"), F.lit(True).alias("is_new"))
+    rows = new.unionByName(
         latest.select("employee_id", "rate", "version", F.lit(False).alias("is_new")), allowMissingColumns=True
     )
     rate, is_new = F.col("rate"), F.col("is_new")
     changes = (
         in_order(rows, ["employee_id"], ["is_new", *order])
-        .with_previous("previous_rate", rate)
-        .where(~rate.eqNullSafe(F.col("previous_rate")))
+        .with_previous("old_rate", rate)
+        .where(~rate.eqNullSafe(F.col("old_rate")))
         .with_running_total("next_version", or_zero("version") + is_new.cast("int"))
     )
-    return _history_rows(changes.rows.where(is_new), F.col("next_version"), day_of("called_at"))
+    dated = {"version": F.col("next_version"), "from_date": day_of("called_at")}
+    return as_history(changes.rows.where(is_new).withColumns(dated))
 
 
-def _history_rows(rows: DataFrame, version: Column, from_date: Column) -> DataFrame:
-    versions = rows.select("employee_id", version.cast("int").alias("version"), "rate", from_date.alias("from_date"))
+def as_history(rows: DataFrame) -> DataFrame:
+    """Rows in the columns of the history, each with an id that follows from its employee and version."""
+    types = {"version": "int", "rate": "bigint", "from_date": "date", "cause": "string", "old_rate": "bigint"}
+    versions = rows.select("employee_id", *[F.col(name).cast(kind) for name, kind in types.items()])
     return versions.select(surrogate_key("rate_history", "employee_id", "version").alias("id"), "*")

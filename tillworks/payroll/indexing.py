@@ -37,21 +37,28 @@ def _total(rows: DataFrame, rate: Column, weight: Column) -> _Total:
     return _Total(*[int(value or 0) for value in sums])
 
 
+def _lift(rate: Column, threshold: Column, percent: int) -> Column:
+    return F.when(rate < threshold, rounded_quotient(rate * (100 + percent), 100)).otherwise(rate)
+
+
 def _index(rate: Column, threshold: Column, percent: int, extra: int) -> tuple[Column, Column]:
     """The rate after one indexing, and the number of raises that it got."""
-    below = rate < threshold
-    lifted = F.when(below, rounded_quotient(rate * (100 + percent + extra), 100)).otherwise(rate)
+    below, lifted = rate < threshold, _lift(rate, threshold, percent + extra)
     reaches = lifted >= threshold
     final = F.when(reaches, rounded_quotient(lifted * (100 + percent), 100)).otherwise(lifted)
     return final, F.when(below & reaches, 2).when(rate.isNotNull(), 1).otherwise(0)
 
 
 def index_rates(employees: DataFrame, percent: int = PERCENT, extra: int = EXTRA_POINTS) -> DataFrame:
-    """The employees with their indexed ``rate``, now a bigint, their ``old_rate`` and ``n_raises``."""
-    rate = F.col("rate")
-    total = _total(employees.where(rate.isNotNull()), rate, F.lit(1))
-    indexed, n_raises = _index(rate.cast("bigint"), F.lit(total.threshold), percent, extra)
-    return employees.withColumns({"rate": indexed, "old_rate": rate, "n_raises": n_raises})
+    """The employees with their indexed ``rate``, now a bigint, their ``old_rate`` and ``n_raises``.
+
+    ``lifted_rate`` is where a rate stood between the two steps.
+    """
+    rate = F.col("rate").cast("bigint")
+    threshold = F.lit(_total(employees.where(rate.isNotNull()), rate, F.lit(1)).threshold)
+    indexed, n_raises = _index(rate, threshold, percent, extra)
+    steps = {"old_rate": F.col("rate"), "lifted_rate": _lift(rate, threshold, percent + extra), "n_raises": n_raises}
+    return employees.withColumns({"rate": indexed, **steps})
 
 
 def index_until_doubled(

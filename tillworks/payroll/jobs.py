@@ -6,7 +6,7 @@ The tables in ``data_dir`` are the opening state. Once the warehouse holds a tab
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def update_employees_rate(
 ) -> DataFrame:
     """Apply the logged lists of percentage changes in order, and show each employee's rate before and after."""
     with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
+        steps.open_history(tx)
         steps.change_rates(tx, load_table(spark, data_dir, "call_log"), min_rate)
     first_rate = F.min_by("old_rate", F.struct(*rates.CHANGE_ORDER)).alias("first_rate")
     accepted = F.count_if(F.isnull("reason")).alias("n_changes")
@@ -41,6 +42,7 @@ def indexing_salary(
 ) -> DataFrame:
     """Index all rates, those below the mean by more. Each effective date is indexed only once."""
     with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
+        steps.open_history(tx)
         return steps.index_rates(tx, effective_date, percent)
 
 
@@ -51,27 +53,39 @@ def upsert_employees(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def seed_rate_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Open the rate history from the present rates. Every later change of a rate is then recorded in it."""
+    """Open the rate history from the present rates, as the first change of a rate would, and return it."""
     with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
         steps.open_history(tx)
-    return tx.read(steps.HISTORY)
+    return _rate_versions(tx)
 
 
 def employee_rate_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Open the rate history if need be, apply the logged hires and rate settings, and return the history."""
     with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
         steps.set_rates(tx, load_table(spark, data_dir, "call_log"))
-    return tx.read(steps.HISTORY)
+    return _rate_versions(tx)
 
 
 def capture_rate_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Open the rate history if need be, apply the logged percentage changes, and return the history."""
     with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
-        if tx.has("rate_changes") and not tx.has(steps.HISTORY):
-            raise RuntimeError("percentage changes were applied unrecorded; seed_rate_history starts from their result")
         steps.open_history(tx)
         steps.change_rates(tx, load_table(spark, data_dir, "call_log"))
-    return tx.read(steps.HISTORY)
+    return _rate_versions(tx)
+
+
+def payroll_rate_replay(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    indexing_date: date = reports.PERIOD_END + timedelta(1),
+    percent: int = indexing.PERCENT,
+) -> DataFrame:
+    """Apply hires, settings and percentages in their true order, index all rates, and show each change's cause."""
+    with _transaction(spark, data_dir, warehouse_dir, "employees") as tx:
+        steps.replay_rates(tx, load_table(spark, data_dir, "call_log"))
+        steps.index_rates(tx, indexing_date, percent)
+    return tx.read(steps.HISTORY).select("employee_id", "version", "cause", "old_rate", "rate", "from_date")
 
 
 def close_project(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -131,6 +145,7 @@ def payroll_month_end_run(
     """Run a payroll month from rate changes to the salary sheet, and publish all its tables together.
 
     Projects close before entries are logged, so a project closed in this run refuses all of the run's entries.
+    A history that this run has to open starts from the indexed rates.
     """
     call_log = load_table(spark, data_dir, "call_log")
 
@@ -171,6 +186,11 @@ def _transaction(
     return Warehouse(spark, warehouse_dir).transaction(seeds)
 
 
+def _rate_versions(snapshot: Snapshot) -> DataFrame:
+    rate = F.col("rate").cast(snapshot.read("employees").schema["rate"].dataType)
+    return snapshot.read(steps.HISTORY).select("id", "employee_id", "version", rate, "from_date")
+
+
 def _close_projects(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Snapshot:
     with _transaction(spark, data_dir, warehouse_dir, "projects", "work_logs") as tx:
         steps.close_projects(tx, load_table(spark, data_dir, "call_log"))

@@ -52,8 +52,10 @@ def apply_changes(employees: DataFrame, changes: DataFrame, min_rate: int = MIN_
 
     Every step is lifted to ``min_rate`` and rounded, so percentages can't be multiplied together. A step
     that would pass ``MAX_RATE`` is skipped and gets a ``reason``. Both rates are null for an unknown
-    employee and for one without a rate.
+    employee and for one without a rate. If ``changes`` has a column ``set_to``, a value there sets the rate
+    outright, so the percentages that follow a hire count and those before it don't.
     """
+    has_settings = "set_to" in changes.columns
 
     def proposed(rate: Column, percent: Column) -> Column:
         hundredths = rate * (100 + percent)
@@ -61,10 +63,11 @@ def apply_changes(employees: DataFrame, changes: DataFrame, min_rate: int = MIN_
 
     def step(rate: Column, change: Column) -> Column:
         new = proposed(rate, change["rate_change"])
-        return F.when(new <= MAX_RATE, new).otherwise(rate)
+        changed = F.when(new <= MAX_RATE, new).otherwise(rate)
+        return F.coalesce(change["set_to"], changed) if has_settings else changed
 
     starts = employees.select(F.col("id").alias("employee_id"), F.col("rate").cast("bigint").alias("state"))
-    steps = changes.select("employee_id", *CHANGE_ORDER, "rate_change")
+    steps = changes.select("employee_id", *CHANGE_ORDER, "rate_change", *["set_to"] * has_settings)
     too_high = proposed(F.col("old_rate"), F.col("rate_change")) > MAX_RATE
     return (
         fold_in_order(steps, starts, "employee_id", CHANGE_ORDER, step)
@@ -73,6 +76,12 @@ def apply_changes(employees: DataFrame, changes: DataFrame, min_rate: int = MIN_
     )
 
 
+def with_settings(changes: DataFrame, settings: DataFrame) -> DataFrame:
+    """Percentage changes and valid settings as one sequence for ``apply_changes``."""
+    outright = settings.select("employee_id", *CALL_ORDER, F.lit(0).alias("position"), F.col("rate").alias("set_to"))
+    return changes.unionByName(outright, allowMissingColumns=True)
+
+
 def with_final_rates(employees: DataFrame, applied: DataFrame) -> DataFrame:
     """The employees with the rate that their last applied change left."""
     last = F.max_by("rate", F.struct(*CHANGE_ORDER)).cast(employees.schema["rate"].dataType)

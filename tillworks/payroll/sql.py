@@ -120,6 +120,36 @@ results AS (
     FROM steps JOIN times ON steps.id = times.id AND len(remaining) = n_after WHERE rate IS NOT NULL)
 {_history("employees", "results")}"""
 
+REPLAYED_RATE_HISTORY = rf"""
+WITH RECURSIVE {_CHANGED_RATES}, {_SETTINGS},
+events AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY called_at, call_id, position) AS event_no
+    FROM (SELECT employee_id AS id, called_at, call_id, 0 AS position, proc_name, rate::BIGINT AS amount FROM settings
+          UNION ALL
+          SELECT element ->> 'employee_id', called_at, call_id, position, proc_name, (element ->> 'rate_change')::BIGINT
+          FROM elements JOIN {calls_to("update_employees_rate")} USING (call_no)
+          WHERE json_type(element, 'employee_id') = 'VARCHAR'
+            AND regexp_full_match(element ->> 'rate_change', '-?\d{{1,9}}'))),
+played AS (
+    SELECT id, 0::BIGINT AS event_no, 'opening' AS cause, rate::BIGINT AS rate, DATE '2020-12-26' AS from_date
+    FROM employees FULL JOIN (SELECT DISTINCT id FROM events) USING (id)
+    UNION ALL
+    SELECT id, event_no, proc_name,
+           CASE WHEN proc_name = 'set_rate' THEN amount WHEN rate IS NULL OR proposed > 2147483647 THEN rate
+                ELSE proposed END, called_at::DATE
+    FROM (SELECT e.*, rate, (greatest(rate * (100 + amount), 50000) + 50) // 100 AS proposed
+          FROM played p JOIN events e ON e.id = p.id AND e.event_no = p.event_no + 1)),
+indexed AS {_indexed("(SELECT id, max(event_no) AS last_no, arg_max(rate, event_no) AS rate FROM played GROUP BY id)")},
+changes AS (
+    SELECT *, lag(rate) OVER (PARTITION BY id ORDER BY event_no) AS old_rate
+    FROM (FROM played UNION ALL
+          SELECT id, last_no + unnest([1, 2]), 'indexing_salary', unnest([lifted, new_rate]), DATE '2023-11-01'
+          FROM indexed)
+    QUALIFY rate IS DISTINCT FROM old_rate)
+SELECT id AS employee_id, row_number() OVER (PARTITION BY id ORDER BY event_no)::INTEGER AS version, cause, old_rate,
+       rate, from_date
+FROM changes"""
+
 INDEXED_RATES = f"""
 SELECT id AS employee_id, rate AS old_rate, new_rate AS rate, n_raises FROM {_indexed("employees")}"""
 

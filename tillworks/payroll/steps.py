@@ -2,21 +2,28 @@
 
 Each step takes the whole call log, skips the calls that its journal table already lists, and writes the
 journal first. The changed tables and ``rejected_calls`` are then derived from the journal as written.
+Of the stored employees, projects, history and logs, a step reads and writes only what its calls name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import UNDATED, instant
 from tillworks.operators.spreading import even_lookup
 from tillworks.payroll import history, indexing, projects, rates, reports
 from tillworks.plans.concurrency import concurrently
+from tillworks.plans.staging import stage
 from tillworks.sources.calls import CALL_ORDER, calls_to, not_yet_applied
+from tillworks.sources.key_layout import KeyLayout
+from tillworks.sources.key_reads import KeySet
+from tillworks.sources.schemas import INPUT_SCHEMAS
+from tillworks.sources.upserts import update_rows
 from tillworks.sources.warehouse import Transaction
 
 HISTORY = "employee_rate_history"
@@ -24,6 +31,9 @@ WORK_MONTH = "work_month"
 ENTRY_ARGUMENTS = ("employee_id", "project_id", "work_date", "work_hours")
 SETTING_ARGUMENTS = ("employee_id", "employee_name", "rate")
 
+BY_EMPLOYEE = KeyLayout("employee_id")
+
+_CHANGE_RATES, _SET_RATE = "update_employees_rate", "set_rate"
 _LOG_DEFAULTS = {"required_review": False, "is_paid": False}
 _PAYOUTS_SCHEMA = """
     employee_id string, employee_name string, worked_hours bigint, salary decimal(28,2), period_start date,
@@ -32,17 +42,36 @@ _PAYOUTS_SCHEMA = """
 
 def change_rates(tx: Transaction, call_log: DataFrame, min_rate: int = rates.MIN_RATE) -> None:
     """Apply lists of percentage changes to ``employees``. ``rate_changes`` records every step taken."""
-    procedure = "update_employees_rate"
-    calls = not_yet_applied(tx, "rate_change_requests", calls_to(call_log, procedure, "input_json"))
-    requests = tx.append("rate_change_requests", rates.parse_changes(calls))
-    employees = tx.read("employees")
-    applied = tx.append("rate_changes", rates.apply_changes(employees, requests.where("reason IS NULL"), min_rate))
-    judged = requests.unionByName(applied.select(requests.columns))
+    requests = _accept_changes(tx, call_log)
+    named = _ids_in(requests, "employee_id")
+    applied = tx.append("rate_changes", rates.apply_changes(named.candidates(tx, "employees"), requests, min_rate))
+    concurrently(
+        tx.spark,
+        lambda: update_rows(tx, "employees", named, lambda rows: rates.with_final_rates(rows, applied)),
+        lambda: _extend_history(tx, applied, rates.CHANGE_ORDER, _CHANGE_RATES),
+        lambda: _reject(tx, _CHANGE_RATES, applied.select(requests.columns).where("reason IS NOT NULL")),
+    )
+
+
+def replay_rates(tx: Transaction, call_log: DataFrame, min_rate: int = rates.MIN_RATE) -> None:
+    """Apply hires, rate settings and percentage changes as if one by one in call order, and record each."""
+    accept = [partial(step, tx, call_log) for step in (_accept_changes, _accept_settings)]
+    requests, settings, _ = concurrently(tx.spark, *accept, lambda: open_history(tx))
+    changes = rates.with_settings(requests, settings)
+    named = _ids_in(changes, "employee_id")
+    played = stage(rates.apply_changes(named.candidates(tx, "employees"), changes, min_rate))
+    is_percentage = F.isnull("set_to")
+    cause = F.when(is_percentage, _CHANGE_RATES).otherwise(_SET_RATE)
+
+    def replayed(employees: DataFrame) -> DataFrame:
+        return rates.with_final_rates(rates.merge_settings(employees, settings).drop("action"), played)
+
     concurrently(
         tx.spark,
-        lambda: tx.replace("employees", rates.with_final_rates(employees, applied)),
-        lambda: _extend_history(tx, applied.where("rate IS NOT NULL"), rates.CHANGE_ORDER),
-        lambda: _reject(tx, procedure, judged.where("reason IS NOT NULL")),
+        lambda: tx.append("rate_changes", played.where(is_percentage).drop("set_to")),
+        lambda: update_rows(tx, "employees", named, replayed),
+        lambda: _extend_history(tx, played, rates.CHANGE_ORDER, cause),
+        lambda: _reject(tx, _CHANGE_RATES, played.select(requests.columns).where("reason IS NOT NULL")),
     )
 
 
@@ -50,15 +79,16 @@ def index_rates(tx: Transaction, effective_date: date, percent: int = indexing.P
     """Index ``employees`` once per effective date, and return what that indexing did to each of them."""
     done, moment = tx.marks.setdefault("indexings", []), instant(effective_date)
     if effective_date.isoformat() not in done:
-        indexed = indexing.index_rates(tx.read("employees"), percent)
-        effects = indexed.select(
-            moment.alias("called_at"), F.col("id").alias("employee_id"), "old_rate", "rate", "n_raises"
-        )
+        before = tx.read("employees")
+        indexed = indexing.index_rates(before, percent)
+        effects = indexed.select(moment.alias("called_at"), F.col("id").alias("employee_id"), "*")
+        both_steps = F.posexplode(F.array("lifted_rate", "rate")).alias("step", "rate")
+        raises = effects.select("called_at", "employee_id", both_steps)
         concurrently(
             tx.spark,
-            lambda: tx.replace("employees", indexed.drop("old_rate", "n_raises")),
-            lambda: tx.append("indexings", effects),
-            lambda: _extend_history(tx, effects.where("rate IS NOT NULL"), ["called_at"]),
+            lambda: tx.replace("employees", indexed.select(before.columns), layout=KeyLayout("id")),
+            lambda: tx.append("indexings", effects.select("called_at", "employee_id", "old_rate", "rate", "n_raises")),
+            lambda: _extend_history(tx, raises, ["called_at", "step"], "indexing_salary"),
         )
         done.append(effective_date.isoformat())
     return tx.read("indexings").where(F.col("called_at") == moment).drop("called_at")
@@ -70,7 +100,11 @@ def open_history(tx: Transaction) -> None:
         return
     employees = tx.read("employees")
     unrated = employees.where("rate IS NULL").withColumn("reason", F.lit("missing_rate"))
-    tx.replace_all({HISTORY: history.opening_rows(employees), "employees_without_history": unrated})
+    concurrently(
+        tx.spark,
+        lambda: tx.replace(HISTORY, history.opening_rows(employees), layout=BY_EMPLOYEE),
+        lambda: tx.replace("employees_without_history", unrated),
+    )
 
 
 def set_rates(tx: Transaction, call_log: DataFrame) -> DataFrame:
@@ -79,11 +113,13 @@ def set_rates(tx: Transaction, call_log: DataFrame) -> DataFrame:
     The history is opened first, since the old rates and the days of hiring can't be recovered afterwards.
     """
     settings, _ = concurrently(tx.spark, lambda: _accept_settings(tx, call_log), lambda: open_history(tx))
-    merged = rates.merge_settings(tx.read("employees"), settings)
+    before, named = tx.read("employees"), _ids_in(settings, "employee_id")
     concurrently(
-        tx.spark, lambda: tx.replace("employees", merged.drop("action")), lambda: _extend_history(tx, settings)
+        tx.spark,
+        lambda: update_rows(tx, "employees", named, lambda rows: rates.merge_settings(rows, settings).drop("action")),
+        lambda: _extend_history(tx, settings, CALL_ORDER, _SET_RATE),
     )
-    return merged
+    return rates.merge_settings(before, settings)
 
 
 def close_projects(tx: Transaction, call_log: DataFrame) -> None:
@@ -94,11 +130,8 @@ def close_projects(tx: Transaction, call_log: DataFrame) -> None:
 def log_work(tx: Transaction, call_log: DataFrame, closures: DataFrame | None = None) -> DataFrame:
     """Add valid entries to ``work_logs``, and return the new entries with their outcome."""
     calls = not_yet_applied(tx, "work_entries", calls_to(call_log, "log_work", *ENTRY_ARGUMENTS))
-    entries, _ = concurrently(
-        tx.spark,
-        lambda: tx.append("work_entries", projects.judge_entries(tx.read("projects"), calls, closures)),
-        lambda: tx.create("work_logs", partition_by=WORK_MONTH),
-    )
+    judged = projects.judge_entries(_ids_in(calls, "project_id").candidates(tx, "projects"), calls, closures)
+    entries, _ = concurrently(tx.spark, lambda: tx.append("work_entries", judged), lambda: open_logs(tx))
     accepted = entries.where("outcome = 'accepted'").select(*ENTRY_ARGUMENTS, "required_review")
     refused = entries.where("outcome <> 'accepted'").withColumnRenamed("outcome", "reason")
     concurrently(
@@ -126,7 +159,7 @@ def pay_salaries(tx: Transaction, start: date, end: date) -> None:
     Hours that can't be priced, for want of an employee or a rate, stay owed. Overtime counts across all payouts
     within the period. Only the period's months of the log are rewritten.
     """
-    tx.create("work_logs", partition_by=WORK_MONTH)
+    open_logs(tx)
     tx.create("payouts", _PAYOUTS_SCHEMA)
     months = {(start + timedelta(days)).strftime("%Y-%m") for days in range((end - start).days + 1)}
     work_logs = tx.read("work_logs").where(F.col(WORK_MONTH).isin(sorted(months)))
@@ -140,41 +173,63 @@ def pay_salaries(tx: Transaction, start: date, end: date) -> None:
     tx.replace_partitions("work_logs", work_logs.where(~covered).unionByName(settled.fillna(False, "is_paid")), months)
 
 
+def open_logs(tx: Transaction) -> None:
+    """Store ``work_logs`` if absent: by month for payouts, and within a month by project for closures."""
+    tx.create("work_logs", f"{INPUT_SCHEMAS['work_logs']}, {WORK_MONTH} string", WORK_MONTH, KeyLayout("project_id"))
+
+
 def by_month(work_logs: DataFrame) -> DataFrame:
     """Add the column by which the stored log is partitioned."""
     return work_logs.withColumn(WORK_MONTH, F.coalesce(F.col("work_date").cast("string").substr(1, 7), F.lit(UNDATED)))
 
 
+def _ids_in(calls: DataFrame, column: str, stored_as: str = "id") -> KeySet:
+    return KeySet(calls.select(F.col(column).alias(stored_as)).dropna().distinct())
+
+
+def _accept_changes(tx: Transaction, call_log: DataFrame) -> DataFrame:
+    """Journal the elements of new lists of percentages, quarantine the invalid ones and return the rest."""
+    calls = not_yet_applied(tx, "rate_change_requests", calls_to(call_log, _CHANGE_RATES, "input_json"))
+    judged = tx.append("rate_change_requests", rates.parse_changes(calls))
+    _reject(tx, _CHANGE_RATES, judged.where("reason IS NOT NULL"))
+    return judged.where("reason IS NULL")
+
+
 def _accept_settings(tx: Transaction, call_log: DataFrame) -> DataFrame:
     """Journal new hires and rate settings, quarantine the incomplete ones and return the rest."""
-    calls = not_yet_applied(tx, "rate_settings", calls_to(call_log, "set_rate", *SETTING_ARGUMENTS))
+    calls = not_yet_applied(tx, "rate_settings", calls_to(call_log, _SET_RATE, *SETTING_ARGUMENTS))
     judged = tx.append("rate_settings", rates.judge_settings(calls))
-    _reject(tx, "set_rate", judged.where("reason IS NOT NULL"))
+    _reject(tx, _SET_RATE, judged.where("reason IS NOT NULL"))
     return judged.where("reason IS NULL")
 
 
 def _accept_closures(tx: Transaction, call_log: DataFrame) -> DataFrame:
     calls = not_yet_applied(tx, "project_closures", calls_to(call_log, "close_project", "project_id"))
-    return tx.append("project_closures", projects.judge_closures(tx.read("projects"), calls))
+    named = _ids_in(calls, "project_id").candidates(tx, "projects")
+    return tx.append("project_closures", projects.judge_closures(named, calls))
 
 
 def _settle_closures(tx: Transaction, judged: DataFrame) -> None:
-    before, closures = tx.read("projects"), judged.where("outcome = 'closed'")
+    closures = judged.where("outcome = 'closed'")
     refused = judged.where("outcome <> 'closed'").withColumnRenamed("outcome", "reason")
-    earned = projects.bonus_rows(before, tx.read("work_logs"), closures)
+    closed = _ids_in(closures, "project_id")
+    their_logs = _ids_in(closures, "project_id", "project_id").candidates(tx, "work_logs")
+    earned = projects.bonus_rows(closed.candidates(tx, "projects"), their_logs, closures)
     bonuses, *_ = concurrently(
         tx.spark,
         lambda: tx.append("project_bonuses", earned),
-        lambda: tx.replace("projects", projects.with_closures(before, closures)),
+        lambda: update_rows(tx, "projects", closed, lambda rows: projects.with_closures(rows, closures)),
         lambda: _reject(tx, "close_project", refused),
-        lambda: tx.create("work_logs", partition_by=WORK_MONTH),
+        lambda: open_logs(tx),
     )
     tx.append("work_logs", by_month(bonuses), defaults=_LOG_DEFAULTS)
 
 
-def _extend_history(tx: Transaction, settings: DataFrame, order: Sequence[str] = CALL_ORDER) -> None:
+def _extend_history(tx: Transaction, settings: DataFrame, order: Sequence[str], cause: Column | str) -> None:
     if tx.has(HISTORY):
-        tx.append(HISTORY, history.change_rows(history.latest_rows(tx.read(HISTORY)), settings, order))
+        earlier = _ids_in(settings, "employee_id", "employee_id").candidates(tx, HISTORY)
+        rated = settings.where("rate IS NOT NULL")
+        tx.append(HISTORY, history.change_rows(history.latest_rows(earlier), rated, order, cause))
 
 
 def _reject(tx: Transaction, procedure: str, refused: DataFrame) -> None:
