@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_matches_sql, rows_of, rows_written, stopping_at_version
+from tests.support import add_file, assert_matches_sql, rows_of, rows_read, rows_written, stopping_at_version
 from tillworks.delivery import log_store
 from tillworks.payroll.sql import WORK_ENTRY_OUTCOMES
 from tillworks.streaming import delivery, payroll, sql
@@ -41,11 +41,38 @@ def run_roughly(spark, data_dir, warehouse_dir):
     return run
 
 
-def test_rate_history(run_roughly, data_dir):
-    history = run_roughly(payroll.stream_rate_history, ["call_log"], ["employees"])
+@pytest.mark.parametrize("calls_kept", [3, 100])
+def test_rate_history(run_roughly, data_dir, calls_kept):
+    history = run_roughly(partial(payroll.stream_rate_history, calls_kept=calls_kept), ["call_log"], ["employees"])
     assert_matches_sql(history, data_dir, sql.LIVE_RATE_HISTORY)
 
 
+def setting(employee, minute, rate):
+    identity = {"call_id": 10_000 * employee + minute, "called_at": NOON + timedelta(minutes=minute)}
+    return identity | {"proc_name": "set_rate", "employee_id": str(employee), "rate": rate}
+
+
+def test_after_a_restart_the_state_settles_timely_repeated_and_slightly_late_calls(spark, data_dir, warehouse_dir):
+    def run():
+        return payroll.stream_rate_history(spark, data_dir, warehouse_dir, calls_kept=3)
+
+    add_file(data_dir, "employees", [(str(n), None, 500) for n in range(1000)])
+    add_file(data_dir, "call_log", [setting(n, minute, 600 + minute) for n in range(9) for minute in range(0, 60, 10)])
+    run()
+    add_file(data_dir, "call_log", [setting(1, 60, 700), setting(2, 40, 640), setting(3, 35, 640), setting(999, 0, 1)])
+    assert 0 < rows_read(spark, run) < 100
+    assert_matches_sql(run(), data_dir, sql.LIVE_RATE_HISTORY)
+
+
+def test_a_hot_employee_is_settled_from_the_tables(spark, data_dir, warehouse, warehouse_dir):
+    add_file(data_dir, "employees", [("0", None, 500), ("1", None, 500)])
+    add_file(data_dir, "call_log", [setting(0, minute, minute // 2) for minute in range(3000)] + [setting(1, 0, 1)])
+    add_file(data_dir, "call_log", [setting(0, 3000, 7), setting(1, 1, 7)])
+    history = payroll.stream_rate_history(spark, data_dir, warehouse_dir, Pace(files_per_batch=1))
+    assert_matches_sql(history, data_dir, sql.LIVE_RATE_HISTORY)
+    assert rows_of(warehouse.read("live_latest_rates"), "employee_id", "version") == [("0", 1502)]
+
+
 def test_work_entries(run_roughly, data_dir, warehouse):
     totals = run_roughly(payroll.stream_log_work, ["call_log"], ["projects"])
     assert_matches_sql(totals, data_dir, sql.PROJECT_ENTRY_TOTALS)
@@ -121,7 +148,7 @@ def test_a_stream_without_its_checkpoint_refuses_to_start(spark, data_dir, wareh
         payroll.stream_log_work,
     ],
 )
-def test_a_small_batch_writes_little_and_leaves_no_stream_state(spark, data_dir, warehouse, warehouse_dir, stream):
+def test_a_small_batch_writes_little_and_only_rates_keep_state(spark, data_dir, warehouse, warehouse_dir, stream):
     def arrive(numbers, minutes):
         at = NOON + timedelta(minutes=minutes)
         add_file(data_dir, "order_statuses", [(n, 2, at) for n in numbers])
@@ -140,4 +167,4 @@ def test_a_small_batch_writes_little_and_leaves_no_stream_state(spark, data_dir,
     arrive(range(5000), 60)
     arrive(range(0, 5000, 625), 10)
     assert 8 <= rows_written(warehouse) <= 5 * 8
-    assert warehouse.root.names("_streams/*/state") == []
+    assert warehouse.root.names("_streams/*/state") == ["state"] * (stream is payroll.stream_rate_history)

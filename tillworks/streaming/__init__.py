@@ -1,5 +1,5 @@
 """Streams that keep warehouse tables current.
 
-Rows may come days late and none may be dropped, so no stream has a watermark. Each batch is merged into
-stored tables in a way that gives the same end state for any split into batches and any order of arrival.
+Rows may come days late and none may be dropped, so no stream has a watermark. Each batch is merged into stored
+tables, or into keyed state, in a way that gives the same result for any split into batches and any order of arrival.
 """

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import or_zero
 from tillworks.operators.spreading import lookup
 from tillworks.payroll import history, steps
+from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import stage
-from tillworks.sources.calls import CALL_ORDER, not_yet_applied, requests_to
-from tillworks.sources.schemas import INPUT_SCHEMAS
+from tillworks.sources.calls import CALL_ORDER, requests_to
+from tillworks.sources.key_reads import KeySet, stored_rows
 from tillworks.sources.tables import load_table, stream_table
-from tillworks.sources.upserts import put, remove, stored_rows, upsert
+from tillworks.sources.upserts import put, remove, upsert
 from tillworks.sources.warehouse import Transaction, Warehouse
+from tillworks.streaming import rate_state
 from tillworks.streaming.runner import CATCH_UP, Pace, run_stream
 
 LIVE_HISTORY = "live_rate_history"
 ENTRY_TOTALS = "project_entry_totals"
 
-_LIVE_SETTINGS = "live_rate_settings"
-# One row per employee: the ``version`` and ``rate`` that their history ends on, and the ``last_call`` seen.
+# The opening rows and every setting as it came, copies included: all that it takes to play an employee again.
+_OPENING_RATES, _LIVE_SETTINGS = "opening_rates", "live_rate_settings"
+# One row per detached employee: the ``version`` and ``rate`` that their history ends on, and the ``last_call`` seen.
 _LATEST_RATES = "live_latest_rates"
+_LATEST_RATES_SCHEMA = """
+    employee_id string, version int, rate bigint, last_call struct<called_at timestamp_ntz, call_id bigint>"""
 _HISTORY_KEY = ["employee_id", "version"]
 _ENTRY_TOTALS_SCHEMA = """
     project_id string, n_closed bigint, n_invalid_hours bigint, n_accepted bigint, n_review bigint,
@@ -29,25 +36,28 @@ _ENTRY_TOTALS_SCHEMA = """
 
 
 def stream_rate_history(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP, calls_kept: int = 32
 ) -> DataFrame:
     """Keep the rate history current from hires and rate settings as they arrive, and return it.
 
-    Calls that come in order continue from their employee's latest row. A late call can add a change, cancel the
-    one after it and renumber all the rest, so the kept settings of that employee alone are played again.
+    A late call can add a change, cancel the one after it and renumber all the rest. The stream's state holds each
+    employee's last ``calls_kept`` settings, so a batch reads no table unless a call is older than those. The
+    stored settings of that employee alone are then played again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as tx:
         if not tx.has(LIVE_HISTORY):
             opening = history.opening_rows(load_table(spark, data_dir, "employees"))
-            no_call = F.lit(None).cast("struct<called_at timestamp_ntz, call_id bigint>")
-            latest = opening.select(*_HISTORY_KEY, "rate", no_call.alias("last_call"))
-            tx.replace_all({"opening_rates": opening, LIVE_HISTORY: opening, _LATEST_RATES: latest})
+            store = partial(tx.replace, rows=opening, layout=steps.BY_EMPLOYEE)
+            concurrently(spark, partial(store, _OPENING_RATES), partial(store, LIVE_HISTORY))
 
+    (opening_folder,) = tx.locations(_OPENING_RATES)
+    opening_rates = spark.readStream.schema(tx.tables[_OPENING_RATES].schema).parquet(opening_folder)
     call_log = stream_table(spark, data_dir, "call_log", pace.files_per_batch)
-    complete = requests_to(call_log, "set_rate", "employee_id", "rate").dropna()
-    run_stream(warehouse, "rate_history", complete, _record_settings, pace)
-    return warehouse.read(LIVE_HISTORY).drop("id")
+    settings = requests_to(call_log, "set_rate", "employee_id", "rate").drop("proc_name").dropna()
+    changes = rate_state.history_changes(opening_rates, settings, calls_kept)
+    run_stream(warehouse, "rate_history", changes.unionByName(settings, allowMissingColumns=True), _record, pace)
+    return warehouse.read(LIVE_HISTORY).select(*_HISTORY_KEY, F.col("rate").cast("int"), "from_date")
 
 
 def stream_log_work(
@@ -56,7 +66,7 @@ def stream_log_work(
     """Route work entries to the logs or to quarantine as they arrive, and return running totals per project."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as tx:
-        tx.create("work_logs", f"{INPUT_SCHEMAS['work_logs']}, {steps.WORK_MONTH} string", steps.WORK_MONTH)
+        steps.open_logs(tx)
         tx.create(ENTRY_TOTALS, _ENTRY_TOTALS_SCHEMA)
     amounts = _entry_amounts()
 
@@ -70,22 +80,40 @@ def stream_log_work(
     return warehouse.read(ENTRY_TOTALS)
 
 
-def _record_settings(tx: Transaction, batch: DataFrame) -> None:
-    settings = tx.append(_LIVE_SETTINGS, not_yet_applied(tx, _LIVE_SETTINGS, batch.distinct()))
+def _record(tx: Transaction, batch: DataFrame) -> None:
+    """Store a batch of settings, which have no ``kind``, and of the changes that the state has made of them."""
+    # The state must advance only once, however often the batch is read.
+    batch, kind = stage(batch), F.col("kind")
+    settings = batch.where(kind.isNull()).select(*CALL_ORDER, "employee_id", "rate")
+    tx.create(_LIVE_SETTINGS, settings.schema, layout=steps.BY_EMPLOYEE)
+    tx.append(_LIVE_SETTINGS, settings)
+    kinds = {row["kind"] for row in batch.select(kind).distinct().collect()}
+    if rate_state.REMOVED in kinds:
+        remove(tx, LIVE_HISTORY, batch.where(kind == rate_state.REMOVED).select(_HISTORY_KEY))
+    if rate_state.PUT in kinds:
+        put(tx, LIVE_HISTORY, history.as_history(batch.where(kind == rate_state.PUT)), _HISTORY_KEY)
+    if rate_state.DETACHED in kinds:
+        detached = batch.where(kind == rate_state.DETACHED).select("employee_id")
+        _record_from_tables(tx, stage(lookup(settings, detached, ["employee_id"], "left_semi").distinct()))
+
+
+def _record_from_tables(tx: Transaction, settings: DataFrame) -> None:
+    """Continue each employee from their latest stored row. Without one, or after a late call, play them again."""
+    tx.create(_LATEST_RATES, _LATEST_RATES_SCHEMA, layout=steps.BY_EMPLOYEE)
     call = F.struct(*CALL_ORDER)
     spans = settings.groupBy("employee_id").agg(F.min(call).alias("first_new"), F.max(call).alias("last_new"))
     named = stage(spans.join(stored_rows(tx, _LATEST_RATES, spans.select("employee_id")), "employee_id", "left"))
-    is_late = (F.col("first_new") < F.col("last_call")).eqNullSafe(True)
-    starts = named.where(~is_late & F.col("version").isNotNull()).select(*_HISTORY_KEY, "rate")
+    is_timely = (F.col("first_new") >= F.col("last_call")).eqNullSafe(True)
+    starts = named.where(is_timely).select(*_HISTORY_KEY, "rate")
 
-    late = named.where(is_late).select("employee_id")
-    if not late.isEmpty():
-        opening = stored_rows(tx, "opening_rates", late).select(starts.columns)
-        outdated = stored_rows(tx, LIVE_HISTORY, late).join(opening, _HISTORY_KEY, "left_anti")
+    late = KeySet(named.where(~is_timely).select("employee_id"))
+    if not late.is_empty:
+        opening = late.rows(tx, _OPENING_RATES).select(starts.columns)
+        outdated = late.rows(tx, LIVE_HISTORY).join(opening, _HISTORY_KEY, "left_anti")
         remove(tx, LIVE_HISTORY, outdated.select(_HISTORY_KEY))
         starts = starts.unionByName(opening)
-        timely = lookup(settings, late, ["employee_id"], "left_anti")
-        settings = stage(timely.unionByName(stored_rows(tx, _LIVE_SETTINGS, late)))
+        timely = lookup(settings, late.keys, ["employee_id"], "left_anti")
+        settings = stage(timely.unionByName(late.rows(tx, _LIVE_SETTINGS).distinct()))
 
     added = put(tx, LIVE_HISTORY, history.change_rows(starts, settings), _HISTORY_KEY)
     last_calls = named.select("employee_id", F.greatest("last_call", "last_new").alias("last_call"))

@@ -50,6 +50,9 @@ def run_stream(
                 apply(tx, batch)
                 tx.merge_recent_writes(pace.merge_every)
                 tx.marks[mark] = number
+            else:
+                # A stream's state advances only as its batch is computed.
+                batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.option("checkpointLocation", warehouse.root.path(checkpoint))
     if pace.every_seconds is None:
