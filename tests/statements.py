@@ -40,6 +40,7 @@ STATEMENTS = {
     payroll_jobs.seed_rate_history: payroll_sql.OPENING_RATE_HISTORY,
     payroll_jobs.employee_rate_history: payroll_sql.RATE_HISTORY,
     payroll_jobs.capture_rate_changes: payroll_sql.HISTORY_OF_PERCENT_CHANGES,
+    payroll_jobs.payroll_rate_replay: payroll_sql.REPLAYED_RATE_HISTORY,
     payroll_jobs.close_project: payroll_sql.CLOSURE_OUTCOMES,
     payroll_jobs.project_bonus: payroll_sql.PROJECT_BONUSES,
     payroll_jobs.log_work: payroll_sql.WORK_ENTRY_OUTCOMES,
@@ -61,6 +62,12 @@ STATEMENTS = {
     delivery_jobs.slowest_statements: delivery_sql.SLOWEST_STATEMENTS,
     delivery_jobs.delivery_daily_cycle: delivery_sql.DAILY_CITY_STANDINGS,
     delivery_jobs.delivery_lookup_layouts: delivery_sql.LOOKED_UP_ROWS,
+    delivery_jobs.delivery_live_lookups: delivery_sql.ORDERS_NAMED_BY_CALLS,
+    delivery_jobs.live_order_info: delivery_sql.CURRENT_STATUSES_AFTER_CALLS,
+    delivery_jobs.live_unpaid_orders: delivery_sql.CITY_DEBTS_AFTER_CALLS,
+    delivery_jobs.presorted_user_actions: delivery_sql.USER_ACTIONS,
+    delivery_jobs.delivery_order_mart: delivery_sql.WIDE_ORDERS,
+    delivery_jobs.age_group_preferences_daily: delivery_sql.AGE_GROUP_PREFERENCES_OF_THREE_DAYS,
     delivery_jobs.read_logs_between: delivery_sql.LOGS_OF_THE_HALF_YEAR,
     delivery_jobs.dish_price_timeline: delivery_sql.DISH_PRICE_TIMELINE,
     delivery_queries.user_cohort_retention: delivery_sql.COHORT_RETENTION,

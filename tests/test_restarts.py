@@ -13,10 +13,13 @@ JOBS = [
     cafe_jobs.cafe_warehouse_build,
     payroll_jobs.payroll_month_end_run,
     payroll_jobs.payroll_call_replay,
+    payroll_jobs.payroll_rate_replay,
     payroll_jobs.update_employees_rate,
     payroll_jobs.indexing_salary,
     payroll_jobs.pay_month_salary,
     delivery_jobs.delivery_schema_migration,
+    delivery_jobs.delivery_live_lookups,
+    delivery_jobs.delivery_order_mart,
     delivery_jobs.partition_user_logs,
 ]
 
