@@ -1,11 +1,10 @@
 """All turns in this file are made up for the tests."""
 
-import hashlib
 import itertools
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, prose, sha256
 from tests.support import final_plan, rows_of
 from tillworks.llm.chat import format_conversations, loss_texts, parse_turns
 from tillworks.llm.recipes import chat_digests
@@ -15,8 +14,16 @@ def turns(spark, rows):
     return documents(spark, rows, "conv_id bigint, turn bigint, role string, text string")
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
+def plainly_formatted(said):
+    pieces, spans, length = [], [], 0
+    blocks = [(role, [text for _, text in run]) for role, run in itertools.groupby(said, key=lambda turn: turn[0])]
+    for role, texts in blocks:
+        for number, text in enumerate(texts):
+            lead = "<|im_sep|>" if number else f"<|im_start|>{role}\n"
+            spans += [(length + len(lead), len(text))] * (role == "assistant")
+            pieces.append(lead + text + "<|im_end|>\n" * (number == len(texts) - 1))
+            length += len(pieces[-1])
+    return "".join(pieces), len(blocks), spans
 
 
 def test_adjacent_turns_of_a_role_merge_and_only_answers_carry_loss(spark):
@@ -51,13 +58,13 @@ def test_odd_rows_are_all_kept_in_a_fixed_order(spark):
     ]
 
 
-def test_a_huge_conversation_goes_on_in_parts(spark, as_if_large):
-    rows = [(1, 7 * n, ["user", "assistant", "assistant"][n % 3], f"turn {n}") for n in range(2500)]
-    assert rows_of(format_conversations(turns(spark, rows)), "part") == [(0,), (1,), (2,)]
+def test_a_huge_conversation_is_one_text_like_any_other(spark, as_if_large):
+    rows = [(1, 7 * n, ["user", "assistant", "assistant"][n % 3], f"\ufeffturn 𝒳{n}") for n in range(50_000)]
+    assert rows_of(format_conversations(turns(spark, rows))) == [(1, *plainly_formatted(row[2:] for row in rows))]
     lines = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
     answers = "".join(text for _, _, role, text in rows if role == "assistant")
     found = rows_of(chat_digests(turns(spark, rows[::-1])), "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
-    assert found == [(2500, sha256(lines), len(answers), sha256(answers))]
+    assert found == [(50_000, sha256(lines), len(answers), sha256(answers))]
 
 
 def test_an_empty_table_stays_empty(spark):

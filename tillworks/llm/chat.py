@@ -12,14 +12,14 @@ is, and parsing gives back the very turns that went in.
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.texts import or_empty
-from tillworks.operators.ordering import in_order
 
 BLOCK_START = "<|im_start|>"
 TURN_BREAK = "<|im_sep|>"
@@ -28,36 +28,46 @@ BLOCK_END = "<|im_end|>\n"
 ROLE_NEWLINE = "<|im_newline|>"
 
 
-def format_conversations(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1024
-) -> DataFrame:
-    """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) as training texts.
+def format_conversations(turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """Render the rows (``conv_id``, ``turn``, ``role``, ``text``) as one training text per conversation.
 
-    Returns ``conv_id``, ``part``, ``text``, ``n_blocks`` and ``loss_spans``: the ``start`` (from 0) and
-    ``length``, in code points, of each text of the ``loss_roles``. A conversation is one row, part 0. One
-    with more than ``turns_per_part`` turns goes on in further parts, so that no row or task holds all of it.
+    Returns ``conv_id``, ``text``, ``n_blocks`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in
+    code points, of each text of the ``loss_roles``. The work is linear in a conversation's length, but its
+    text is one value, which a task holds about four times over.
 
     A null role or text is empty. A null ``turn`` comes last, and equal turns go by role and then text.
     Repeated rows are all kept, and rows with a null ``conv_id`` form one conversation. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be at least 1")
+    role, text, opens = F.col("role"), F.col("text"), F.col("opens_block")
+    header = F.concat(F.lit(BLOCK_START), F.replace(escape(role), F.lit("\n"), F.lit(ROLE_NEWLINE)), F.lit("\n"))
+    by_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text)
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    numbered = in_order(rows, ["conv_id"], ["turn", "role", "text"]).with_row_number("place").rows
-    part = F.floor((F.col("place") - 1) / turns_per_part).alias("part")
-    collected = F.sort_array(F.collect_list(F.struct("place", "role", escape(F.col("text")).alias("text"))))
+    marked = rows.select(
+        "conv_id",
+        role,
+        escape(text).alias("escaped"),
+        F.row_number().over(by_turn).alias("place"),
+        (~role.eqNullSafe(F.lag(role).over(by_turn))).alias("opens_block"),
+    )
+
+    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    length, lead = F.length("escaped"), F.when(opens, len(BLOCK_END) + F.length(header)).otherwise(len(TURN_BREAK))
+    start = (F.sum(lead + length).over(so_far) - len(BLOCK_END) - length).cast("int")
+    span = F.when(role.isin(list(loss_roles)), F.struct(start.alias("start"), length.alias("length")))
+    placed = marked.withColumns({"block": F.count_if(opens).over(so_far), "span": span})
+
+    merged = placed.groupBy("conv_id", "block", role).agg(_in_order("place", "escaped", "span").alias("turns"))
+    block_text = F.concat(header, F.array_join("turns.escaped", TURN_BREAK), F.lit(BLOCK_END)).alias("text")
+    blocks = _in_order("block", block_text, F.array_compact("turns.span").alias("spans")).alias("blocks")
     return (
-        numbered.groupBy("conv_id", part)
-        .agg(collected.alias("turns"))
-        .withColumn("blocks", _merged(F.col("turns")))
-        .withColumn("pieces", F.flatten(F.transform("blocks", lambda block: _pieces(block, loss_roles))))
+        merged.groupBy("conv_id")
+        .agg(blocks)
         .select(
             "conv_id",
-            "part",
-            F.array_join("pieces.text", "").alias("text"),
+            F.array_join("blocks.text", "").alias("text"),
             F.size("blocks").alias("n_blocks"),
-            _loss_spans(F.col("pieces")).alias("loss_spans"),
+            F.flatten("blocks.spans").alias("loss_spans"),
         )
     )
 
@@ -77,7 +87,14 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_texts(formatted: Column, spans: Column) -> Column:
     """The array of unescaped texts under a loss mask."""
-    return F.transform(spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+
+    def under(wide: Column, span: Column) -> Column:
+        piece = F.substr(wide, 4 * span["start"] + 1, 4 * span["length"])
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
+
+    # With four bytes to each code point, a span is found without counting from the start of the text.
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(once, lambda wide: F.transform(spans, lambda span: under(wide, span)))[0]
 
 
 def escape(text: Column) -> Column:
@@ -88,41 +105,5 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
-def _merged(turns: Column) -> Column:
-    """Fold sorted turns into blocks of (``role``, ``texts``)."""
-
-    def add(blocks: Column, turn: Column) -> Column:
-        def block(texts: Column) -> Column:
-            return F.array(F.struct(turn["role"].alias("role"), texts.alias("texts")))
-
-        last, own = F.try_element_at(blocks, F.lit(-1)), F.array(turn["text"])
-        extended = F.concat(F.slice(blocks, 1, F.size(blocks) - 1), block(F.concat(last["texts"], own)))
-        return F.when(last["role"] == turn["role"], extended).otherwise(F.concat(blocks, block(own)))
-
-    return F.aggregate(turns, F.array().cast("array<struct<role string, texts array<string>>>"), add)
-
-
-def _pieces(block: Column, loss_roles: Sequence[str]) -> Column:
-    """A block as consecutive pieces of (``text``, ``has_loss``)."""
-
-    def piece(text: Column, has_loss: Column | bool = False) -> Column:
-        return F.struct(text.alias("text"), F.lit(has_loss).alias("has_loss"))
-
-    def turn(text: Column, index: Column) -> Column:
-        header = F.concat(F.lit(BLOCK_START), role, F.lit("\n"))
-        lead = F.when(index == 0, header).otherwise(TURN_BREAK)
-        return F.array(piece(lead), piece(text, block["role"].isin(list(loss_roles))))
-
-    role = F.replace(escape(block["role"]), F.lit("\n"), F.lit(ROLE_NEWLINE))
-    return F.concat(F.flatten(F.transform(block["texts"], turn)), F.array(piece(F.lit(BLOCK_END))))
-
-
-def _loss_spans(pieces: Column) -> Column:
-    def add(so_far: Column, piece: Column) -> Column:
-        length = F.length(piece["text"])
-        span = F.array(F.struct(so_far["offset"].alias("start"), length.alias("length")))
-        spans = F.when(piece["has_loss"], F.concat(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct((so_far["offset"] + length).alias("offset"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start int, length int>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("offset"), no_spans.alias("spans")), add)["spans"]
+def _in_order(*fields: Column | str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))

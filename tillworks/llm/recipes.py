@@ -80,23 +80,15 @@ def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> Data
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each by the turns and the loss text that are read back from the output."""
-    parts = chat.format_conversations(turns).withColumns(
-        {
-            "turns": chat.parse_turns(F.col("text")),
-            "loss": F.array_join(chat.loss_texts(F.col("text"), F.col("loss_spans")), ""),
-        }
-    )
+    text = F.col("text")
+    read_back = {"turns": chat.parse_turns(text), "loss": F.array_join(chat.loss_texts(text, F.col("loss_spans")), "")}
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-
-    def digest(text: Column) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))
-        return F.sha2(F.array_join(in_order["text"], ""), 256)
-
-    return parts.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest(F.array_join(lines, "")).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest(F.col("loss")).alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.sum("n_blocks").alias("n_blocks"),
-    )
+    digests = {
+        "n_turns": F.size("turns").cast("bigint"),
+        "turns_sha256": F.sha2(F.array_join(lines, ""), 256),
+        "loss_chars": F.length("loss").cast("bigint"),
+        "loss_sha256": F.sha2("loss", 256),
+        "formatted_chars": F.length(text).cast("bigint"),
+    }
+    formatted = chat.format_conversations(turns).withColumns(read_back).withColumns(digests)
+    return formatted.select("conv_id", *digests, "n_blocks")
