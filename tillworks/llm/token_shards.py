@@ -46,19 +46,21 @@ def write_token_shards(
 
     A null text is empty and gives only ``end_id``. Every row is written, repeats included. Rows with the same
     id follow one another in an order that their texts fix, and null ids come last. Other columns are ignored,
-    and an empty table gives an empty manifest.
+    and an empty table gives an empty manifest. A very long text costs its task about 20 times its size.
     """
     spark = docs.sparkSession
     if not 0 <= end_id < 2**32:
         raise ValueError("end_id must fit in 32 unsigned bits")
     folder = new_output_folder(spark, folder)
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    width = bits_for(1 + max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    width = bits_for(1 + max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
+    arguments = {"definition": definition, "special_strings_as_text": special_strings_as_text}
+    encoding = spark.sparkContext.broadcast(arguments)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = in_chunks(batches, "text")
         for number, first in enumerate(chunks):
-            encoder = shared_encoder(definition.value, special_strings_as_text)
+            encoder = shared_encoder(encoding)
             name = task_file_name(number, ".tokens")
             with creating(f"{folder}/{name}") as stream:
                 shard = ShardWriter(stream, width)

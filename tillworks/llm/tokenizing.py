@@ -7,7 +7,6 @@ the ids together. The result equals encoding each text whole, which is what any
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import string
@@ -15,6 +14,7 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tillworks.llm.batches import as_bytes, from_bytes, offsets_of
@@ -82,10 +82,16 @@ class TextEncoder:
         return pa.LargeListArray.from_arrays(offsets, ids)
 
 
-@functools.lru_cache(maxsize=1)
-def shared_encoder(definition: str, special_strings_as_text: bool = False) -> TextEncoder:
-    """The encoder of this Python worker, so that each task starts with the pieces that earlier ones met."""
-    return TextEncoder(definition, special_strings_as_text)
+def shared_encoder(arguments: Broadcast) -> TextEncoder:
+    """This Python worker's encoder for the broadcast arguments.
+
+    A worker keeps a broadcast's value from task to task. The encoder is put with it, so each task starts with the
+    pieces that earlier ones met, and all is freed once the worker turns to another job.
+    """
+    kept = arguments.value
+    if "encoder" not in kept:
+        kept["encoder"] = TextEncoder(**kept)
+    return kept["encoder"]
 
 
 def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
