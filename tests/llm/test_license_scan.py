@@ -1,8 +1,13 @@
 """All files and copyright holders in this file are made up for the tests."""
 
+import itertools
 import math
+import random
+import re
 import textwrap
+from pathlib import PurePosixPath
 
+import numpy as np
 import pytest
 
 from tests.llm.corpora import documents, prose
@@ -54,6 +59,60 @@ def test_notices_are_found_in_headers_and_anywhere_else(spark):
     assert rows_of(found, "doc_id", "license") == [(number, name) for number, (_, name) in enumerate(cases)]
 
 
+def test_a_file_that_states_terms_never_inherits_others(spark):
+    cases = {
+        "// SPDX-License-Identifier: BUSL-1.1": ("BUSL-1.1", []),
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": ("GPL-2.0", []),
+        "# SPDX-License-Identifier: MIT OR Apache-2.0": ("Apache-2.0", ["MIT"]),
+        "<!-- SPDX-License-Identifier: (LGPL-2.1-or-later AND LicenseRef-Bakery) -->": ("LGPL-2.1", [UNRECOGNISED]),
+        "# SPDX-License-Identifier: MIT-0": (UNRECOGNISED, []),
+        "Licensed under the Eclipse Public License 2.0": ("EPL-2.0", []),
+        "Copyright 2020 Foo Bar Inc, released under the MIT License": ("MIT", []),
+        "Not licensed under the MIT License": (UNRECOGNISED, []),
+        f"This is no longer released under the MIT License. {APACHE}": ("Apache-2.0", []),
+        "Licensed under the Apache License, Version 1.1.": (UNRECOGNISED, []),
+        "All rights reserved. Licensed under the Bakery Community Terms.": (UNRECOGNISED, []),
+        "Use of this file is governed by the Bakery Source License.": (UNRECOGNISED, []),
+        as_header(TEMPLATES["Apache-2.0"][0], "#"): ("Apache-2.0", []),
+    }
+    rows = [(number, f"a/{number}.c", f"{text}\nint main() {{}}") for number, text in enumerate(cases)]
+    found = scan(spark, [*rows, (None, "a/LICENSE", MIT)]).dropna(subset="doc_id")
+    expected = [(number, "own", *case) for number, case in enumerate(cases.values())]
+    assert rows_of(found, "doc_id", "origin", "license", "also_found") == expected
+
+
+def test_a_random_tree_agrees_with_dense_vectors_and_a_walk_up_its_folders(spark):
+    def counts(text):
+        words = re.findall(r"\d+(?:\.\d+)+|[^\W_]+", text.lower().replace("licence", "license"))
+        found = [*words, *map(" ".join, itertools.pairwise(words))]
+        return np.bincount([columns.setdefault(term, len(columns)) for term in found], minlength=3000)
+
+    def unit(vectors):
+        weighted = np.where(vectors > 0, 1 + np.log(np.maximum(vectors, 1)), 0) * rarity
+        return weighted / np.linalg.norm(weighted, axis=-1, keepdims=True)
+
+    def stated(path):
+        cosines = templates @ unit(counts(files[path]))
+        return names[cosines.round(9).argmax()], pytest.approx(cosines.max()), str(path)
+
+    columns, draw = {}, random.Random(2)
+    names, wordings = zip(*[(name, counts(text)) for name, texts in sorted(TEMPLATES.items()) for text in texts])
+    users = sum(np.any([counts(text) for text in texts], axis=0) for texts in TEMPLATES.values())
+    rarity = 1 + np.log((1 + len(TEMPLATES)) / (1 + users))
+    templates = unit(np.array(wordings))
+    notices = [f"Oven: {text}" for texts in TEMPLATES.values() for text in texts if text.startswith("Distributed")]
+    folders = [PurePosixPath(*draw.choices("abc", k=draw.randint(1, 4))) for _ in range(200)]
+    files = {folder / "LICENSE": draw.choice(notices) for folder in folders[:12]}
+    files |= {folder / f"{n}.c": draw.choice([None, None, draw.choice(notices)]) for n, folder in enumerate(folders)}
+
+    found = scan(spark, [(0, str(path), text) for path, text in files.items()]).collect()
+    assert len(found) == len(files)
+    for row in found:
+        path = PurePosixPath(row["path"])
+        source = next((file for file in [path, *(up / "LICENSE" for up in path.parents)] if files.get(file)), None)
+        assert (row["license"], row["cosine"], row["license_path"]) == (stated(source) if source else (None,) * 3)
+
+
 def test_further_licences_of_a_file_are_listed_and_inherited(spark):
     found = scan(spark, [(1, "a/LICENSE", f"{MIT}\n\n{APACHE}"), (2, "a/x", "code")])
     assert rows_of(found, "license", "also_found") == [("Apache-2.0", ["MIT"])] * 2

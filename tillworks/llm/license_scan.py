@@ -1,7 +1,7 @@
 """Finding the licence of every file in a tree.
 
 Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors. A file
-without a notice of its own then inherits from the nearest folder above it that holds a licence file. That is
+that states no terms of its own then inherits from the nearest folder above it that holds a licence file. That is
 a join of each distinct folder's ancestors with the licensed folders.
 """
 
@@ -25,11 +25,25 @@ from tillworks.llm.texts import decodable
 from tillworks.operators.spreading import salted_lookup
 from tillworks.plans.staging import stage
 
-# What a licence file says if it matches no template. It still shields its folder from those above.
+# What a licence file or a notice says if it matches no template. It still keeps out the terms of the folders above.
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
-_CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|(released|distributed) under|cc0"
+_OFFERED_UNDER = r"(?:released|distributed|available|published) under"
+_CUE = rf"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|proprietary|cc0|{_OFFERED_UNDER}"
+_SPDX_TAG = re.compile(r"SPDX-License-Identifier:(.*)", re.IGNORECASE)
+# What an SPDX expression holds besides the names of licences: operators, exceptions and ranges of versions.
+_SPDX_SYNTAX = re.compile(r"\bWITH\s+\S+|-only\b|-or-later\b|(?<![\w-])(?:AND|OR)(?![\w-])", re.IGNORECASE)
+_HOLDER = re.compile(
+    r"(?im)(?:copyright|©)(?:\s|\(c\)|©){0,9}\d{4}.{0,200}?(?=\b(?:all rights|licen[cs]ed|released|distributed)\b|$)"
+)
+_DENIAL = re.compile(rf"(?im)(?:\bnot|n't|\bno longer) (?:\w+ )?(?:licen[cs]ed under|{_OFFERED_UNDER}).*?(?:[.;]\s|$)")
+# Wordings that state terms, whichever those are.
+_STATEMENT = re.compile(
+    rf"(?im)(?:licen[cs]ed under|(?:{_OFFERED_UNDER}|subject to|governed by)(?=.{{0,80}}(?:licen[cs]e|(?-i:[A-Z]PL))))"
+    r"(?! (?:the|this) licen[cs]e\b)|^[^\w\n]*licen[cs]e: *\w|proprietary and confidential"
+)
+_VERSION = re.compile(r"(?i)(?<=version )\d+(?:\.\d+)?|\b\d+\.\d+\b")
 _COMMENT_BLOCK = re.compile(r"(?:^[ \t]*(?:#|//|/?\*|--|;|%).*\n?)+", re.MULTILINE)
 _WORDLESS_LINES = re.compile(r"\n(?:[^\w\n]*\n)+")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
@@ -85,10 +99,12 @@ def scan_licenses(
     ``doc_id``, ``path``, ``license``, its ``cosine``, its ``origin`` (``own``, ``inherited`` or ``none``) and
     the ``license_path`` of the file that states it. Notices are looked for in the whole text, and the
     longest one that matches decides; ``also_found`` lists the other licences that match in that file. Of
-    several licence files in a folder the best match counts, then the first name and path.
+    several licence files in a folder the best match counts, then the first name and path. Terms that are stated
+    but match no template, or that are only denied, are ``NOASSERTION``; such a file never inherits.
 
     A null text is empty and can only inherit. A file with a null path has only its own notice. Every input
     row gives one result row, whatever its id. Other columns are ignored, and an empty table gives an empty result.
+    A very long text that speaks of licensing costs its task some tens of times its size.
     """
     if not any(templates.values()):
         raise ValueError("give at least one template")
@@ -136,19 +152,35 @@ def _inherited_terms(scanned: DataFrame) -> DataFrame:
 
 
 def _own_license(index: TemplateIndex, text: str, is_license_file: bool, min_cosine: float) -> _Finding:
-    """Match the comment blocks, paragraphs and sentences that have a cue, and a licence file as a whole too."""
+    """Match each licence that an SPDX tag names, and the passages of the other text without its holders and years."""
+    expressions = _SPDX_SYNTAX.sub(" ", " ".join(_SPDX_TAG.findall(text)))
+    tags = [f"SPDX-License-Identifier: {name}" for name in re.findall(r"\w(?:[\w.:-]*\w)?", expressions)]
+    text, n_denials = _DENIAL.subn(" ", _HOLDER.sub(" ", _SPDX_TAG.sub(" ", text)))
     cut = [*_COMMENT_BLOCK.findall(text), *_WORDLESS_LINES.split(text), *_SENTENCE_END.split(text)]
-    passages = dict.fromkeys([text] * is_license_file + [passage for passage in cut if re.search(_CUE, passage)])
-    matches = [(passage, *index.nearest(passage)) for passage in passages]
-    ranked = [
-        (name == RIGHTS_RESERVED, -len(_terms(passage)), -cosine, name)
-        for passage, name, cosine in matches
-        if cosine >= min_cosine
-    ]
-    if not ranked:
-        return _Finding(UNRECOGNISED if is_license_file else None)
+    passages = [text] * is_license_file + [passage for passage in cut if re.search(_CUE, passage)]
+
+    ranked, is_unmatched = [], False
+    # An identifier is exact: one that is merely near a known one names another licence.
+    for passage, needed in (dict.fromkeys(passages, min_cosine) | dict.fromkeys(tags, 1.0)).items():
+        name, cosine = index.nearest(passage)
+        if cosine >= needed and not _names_another_version(passage, name):
+            ranked.append((name == RIGHTS_RESERVED, -len(_terms(passage)), -cosine, name))
+            text = text.replace(passage, "\n")
+        else:
+            is_unmatched |= passage in tags
+    others = {name for *_, name in ranked} - {RIGHTS_RESERVED}
+    if is_unmatched or _STATEMENT.search(text):
+        others.add(UNRECOGNISED)
+    if not ranked or others == {UNRECOGNISED}:
+        return _Finding(UNRECOGNISED if others or n_denials or is_license_file else None)
     *_, negated_cosine, name = min(ranked)
-    return _Finding(name, -negated_cosine, sorted({other for *_, other in ranked} - {name, RIGHTS_RESERVED}))
+    return _Finding(name, -negated_cosine, sorted(others - {name}))
+
+
+def _names_another_version(passage: str, name: str) -> bool:
+    """One number hardly lowers a cosine, but it makes another licence."""
+    own, stated = ({float(number) for number in _VERSION.findall(text)} for text in (name, passage))
+    return bool(own and stated) and not own & stated
 
 
 def _terms(text: str) -> Counter:

@@ -69,6 +69,11 @@ def _gnu(name: str, version: str, date: str, work: str = "program") -> list[str]
     return [header, f"{name} Version {version}, {date}", *_notices(f"the {name}, version {version}")]
 
 
+def _titled(name: str, version: str) -> list[str]:
+    header = f"This program is made available under the terms of the {name} {version}"
+    return [f"{name} Version {version}", header, *_notices(f"the {name} {version}", f"the {name}, Version {version}")]
+
+
 def _creative_commons(code: str) -> list[str]:
     terms = "-".join(_CREATIVE_COMMONS_TERMS[term] for term in code.split("-"))
     return _notices(f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
@@ -86,8 +91,15 @@ _WORDINGS = {
         f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}",
         *_notices("the BSD 3-Clause License"),
     ],
+    "BSL-1.0": _titled("Boost Software License", "1.0"),
+    "BUSL-1.1": _titled("Business Source License", "1.1"),
     **{f"CC-{code}-4.0": _creative_commons(code) for code in ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")},
     "CC0-1.0": ["CC0 1.0 Universal", *_notices("CC0 1.0")],
+    "CDDL-1.0": _titled("Common Development and Distribution License", "1.0"),
+    "Elastic-2.0": _titled("Elastic License", "2.0"),
+    "EPL-1.0": _titled("Eclipse Public License", "1.0"),
+    "EPL-2.0": _titled("Eclipse Public License", "2.0"),
+    "EUPL-1.2": _titled("European Union Public Licence", "1.2"),
     "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
@@ -98,7 +110,9 @@ _WORDINGS = {
     "MIT": [_MIT_GRANT, f"{_MIT_GRANT} {_NO_WARRANTY}", *_notices("the MIT License")],
     "MPL-1.1": ["Mozilla Public License Version 1.1", *_notices("the Mozilla Public License 1.1")],
     "MPL-2.0": [_MPL_HEADER, "Mozilla Public License Version 2.0", *_notices("the Mozilla Public License 2.0")],
+    "SSPL-1.0": _titled("Server Side Public License", "1"),
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": _notices("the zlib License"),
 }
 
 TEMPLATES: dict[str, list[str]] = {
