@@ -70,6 +70,16 @@ def test_damage_is_an_error_unless_it_is_asked_for(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_bodies_come_back_whole_however_their_head_ends(spark, tmp_path):
+    body = b"<p>one</p>\r\n\r\n<p>two</p>\n\n"
+    heads = [b"HTTP/1.1 200 OK\nA: b\n\n", b"HTTP/1.1 200 OK\r\nA:\r\n b\n\r\n", b"POST / HTTP/1.0\r\nA: b\r\n\r\n"]
+    blocks = [*(head + body for head in heads), body, b"HTTP/1.1 200 OK\r\nA: cut off"]
+    http = {"WARC-Type": "response", "Content-Type": "application/http"}
+    (tmp_path / "foreign.warc.gz").write_bytes(b"".join(encode_record(http, block) for block in blocks))
+    found = read_warc(spark, str(tmp_path)).orderBy("offset").select("http_headers", "payload").collect()
+    assert found == [({"a": "b"}, body)] * 3 + [(None, block) for block in blocks[3:]]
+
+
 def test_odd_pages_come_back_from_small_ranges(spark, as_if_large, tmp_path):
     long, folder = prose(0, 100_000), str(tmp_path / "a b%20c")
     pages = [(2, "http://a/\r\nX: y", "é\r\n\r\nbody"), (3, None, "é\r\n\r\nbody"), (None, "u", "é\r\n\r\nbody")]
@@ -90,6 +100,7 @@ def test_odd_pages_come_back_from_small_ranges(spark, as_if_large, tmp_path):
     )
     by_page = {row["headers"].get("page-id"): row["headers"] for row in records.collect()}
     assert by_page[None]["warc-refers-to"] == by_page["2"]["warc-record-id"]
+    assert records.select(headers["warc-record-id"]).distinct().count() == len(pages)
     assert by_page["2"]["warc-date"] == "2024-05-01T12:00:00Z"
 
 

@@ -21,8 +21,11 @@ from pyspark.sql.types import StructType
 from tillworks.llm.batches import CHUNK_BYTES, in_chunks
 from tillworks.llm.exact_dedup import duplicate_groups
 from tillworks.llm.task_files import creating, new_output_folder, open_file, task_file_name
-from tillworks.llm.texts import annotated, decodable, or_empty, text_key
-from tillworks.llm.warc_records import Archive, Record, encode_record, split_head
+from tillworks.llm.texts import ROW_KEY, annotated, decodable, or_empty, text_key
+from tillworks.llm.warc_records import Archive, Record, encode_record, has_http_head, split_head
+from tillworks.operators.ordering import in_order
+from tillworks.operators.spreading import broadcast_if_small, lookup
+from tillworks.plans.staging import stage
 
 RECORDS = (
     "file string, offset bigint, length bigint, record_type string, url string, headers map<string, string>, "
@@ -32,6 +35,7 @@ RECORDS = (
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _RECORDS_PER_BATCH = 2000
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES, _RANGES_PER_CORE = 128 << 10, 64 << 20, 8
 
 
 def write_warc(
@@ -52,20 +56,21 @@ def write_warc(
 
     A null ``html`` is an empty payload, and a null ``url`` is ``about:blank``. Spaces and control characters
     in a URL are percent-encoded. A null id leaves its header out, and is a response only if its payload has
-    no other id. Every row gives a record, so repeats of a response's row are responses too. Other columns
-    are ignored, and an empty table gives no archive.
+    no other id. Every row gives a record with a record id of its own, so repeats of a response's row are
+    responses too. Other columns are ignored, and an empty table gives no archive. A task holds a very long
+    page about five times over.
     """
     spark = pages.sparkSession
     folder = new_output_folder(spark, folder)
     date = (captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
     docs = pages.select(F.col("page_id").cast("bigint").alias("doc_id"), "url", or_empty("html").alias("text"))
     if min_revisit_bytes is None:
-        planned = docs.withColumn("keep_id", F.lit(None).cast("bigint"))
+        planned = _with_copy_numbers(docs).withColumn("keep_id", F.lit(None).cast("bigint"))
     else:
         large = docs.where(F.octet_length("text") >= min_revisit_bytes)
         groups = duplicate_groups(large, describe={"payload_key": text_key}).where(~F.col("kept"))
         revisits = groups.select("doc_id", F.col("payload_key").alias("text_key"), "keep_id").distinct()
-        planned = annotated(docs, revisits)
+        planned = annotated(_with_copy_numbers(docs), revisits)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in in_chunks(batches, "payload") for row in chunk.to_pylist())
@@ -83,6 +88,7 @@ def write_warc(
         decodable("url").alias("url"),
         F.col("text").cast("binary").alias("payload"),
         F.col("keep_id").alias("refers_to"),
+        "copy",
     )
     files = records.mapInArrow(write, "file string, n_records bigint")
     files.write.parquet(f"{folder}/manifest")
@@ -94,14 +100,16 @@ def read_warc(
     path: str,
     *,
     manifest: DataFrame | None = None,
-    split_bytes: int = 64 << 20,
+    split_bytes: int | None = None,
     keep_damaged: bool = False,
 ) -> DataFrame:
     """Read the ``.warc.gz`` files of a folder or pattern, one row per record with the columns ``RECORDS``.
 
     Each record must be a gzip member of its own, as crawlers write them. A task takes ``split_bytes`` of a
     file, scans for the gzip magic, decodes each candidate to see whether it is a record, and owns the records
-    that start in its range. Header names are lower-case. ``payload`` is the body of an HTTP message as it was
+    that start in its range. By default a range has 64 MiB, or less where that would leave cores idle.
+
+    Header names are lower-case. ``payload`` is the body of an HTTP message with a whole head, as it was
     sent, or else the whole block. Damage is an error, unless ``keep_damaged`` asks for a row of type
     ``damaged`` in its place. No files, or empty ones, give no rows. With the ``manifest`` of a write, only
     the files of its successful tasks are read.
@@ -109,10 +117,11 @@ def read_warc(
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     if manifest is not None:
         listing = listing.join(manifest, F.substring_index("path", "/", -1) == manifest["file"], "left_semi")
+    total, cores = listing.agg(F.sum("length")).first()[0] or 0, spark.sparkContext.defaultParallelism
+    split_bytes = split_bytes or min(max(total // (_RANGES_PER_CORE * cores), _MIN_SPLIT_BYTES), _MAX_SPLIT_BYTES)
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes)))
     ranges = listing.where(F.col("length") > 0).select("path", "length", starts.alias("start"))
     ranges = ranges.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
-    total = listing.agg(F.sum("length")).first()[0] or 0
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def rows_of(path: str, start: int, end: int) -> Iterator[dict]:
@@ -132,23 +141,34 @@ def read_warc(
                 held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    tasks = max(math.ceil(total / split_bytes), spark.sparkContext.defaultParallelism)
-    return ranges.repartition(tasks).mapInArrow(read, RECORDS)
+    return ranges.repartition(max(math.ceil(total / _MAX_SPLIT_BYTES), cores)).mapInArrow(read, RECORDS)
+
+
+def _with_copy_numbers(docs: DataFrame) -> DataFrame:
+    """Number the rows of each id and text from 1 as ``copy``. Only the rows of a repeated id are shuffled."""
+    firsts = docs.withColumn("copy", F.lit(1).cast("bigint"))
+    repeated = stage(docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return firsts
+    repeated = broadcast_if_small(repeated)
+    copies = lookup(docs, repeated, ["doc_id"], "left_semi").withColumn("text_key", text_key())
+    numbered = stage(in_order(copies, ROW_KEY, ["url"]).with_row_number("copy").rows.drop("text_key"))
+    return lookup(firsts, repeated, ["doc_id"], "left_anti").unionByName(numbered)
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str, payload: bytes, refers_to: int | None
+    date: str, page_id: int | None, url: str, payload: bytes, refers_to: int | None, copy: int
 ) -> tuple[dict[str, object], bytes]:
     """The headers and block of a page. A revisit keeps the HTTP head, which states the payload's length."""
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
-    def record_id(page: int | None) -> str:
-        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page}/{digest}')}>"
+    def record_id(page: int | None, number: int = 1) -> str:
+        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{page}/{digest}/{number}')}>"
 
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": record_id(page_id),
+        "WARC-Record-ID": record_id(page_id, copy),
         "WARC-Date": date,
         "WARC-Target-URI": _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), url) or "about:blank",
         "WARC-Payload-Digest": digest,
@@ -170,7 +190,7 @@ def _record_row(file: str, record: Record) -> dict:
     row = {"file": file, "offset": record.offset, "payload": record.block}
     if record.headers is None:
         return row | {"record_type": "damaged"}
-    if record.headers.get("content-type", "").startswith("application/http"):
+    if record.headers.get("content-type", "").startswith("application/http") and has_http_head(record.block):
         row["http_start_line"], row["http_headers"], row["payload"] = split_head(record.block)
     return row | {
         "length": record.end - record.offset,

@@ -11,6 +11,9 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
 _BLANK_LINE = b"\r\n\r\n"
+# Servers do end their lines with a bare line feed, and archives keep what was sent.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_HTTP_START_LINE = re.compile(rb"HTTP/\d|[A-Z-]+ [^\r\n ]+ HTTP/\d")
 # Deflate copies incompressible data verbatim, so an archive that is another's payload can show through with
 # valid members. Such a copy is interrupted after this many bytes at the latest.
 _LONGEST_STORED_BLOCK = 65_535
@@ -34,10 +37,16 @@ def encode_record(headers: Mapping[str, object], block: bytes, level: int = 6) -
     return zlib.compress(b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP_FRAMING)
 
 
+def has_http_head(block: bytes) -> bool:
+    """Whether a block begins with a request or status line, and a blank line ends its fields."""
+    return bool(_HTTP_START_LINE.match(block) and _END_OF_HEAD.search(block))
+
+
 def split_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
     """The first line, the fields by lower-case name, and the body of a WARC record or an HTTP message."""
-    head, _, body = message.partition(_BLANK_LINE)
-    first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    head, body, *_ = *_END_OF_HEAD.split(message, 1), b""
+    unfolded = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace"))
+    first, *lines = (line.removesuffix("\r") for line in unfolded.split("\n"))
     fields: dict[str, str] = {}
     for line in lines:
         name, _, value = line.partition(":")
