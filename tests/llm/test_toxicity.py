@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from statistics import mean
 
 import pytest
@@ -10,7 +11,7 @@ from tests.llm.corpora import documents, odd_documents, prose, sample_rows
 from tests.support import frame, rows_of, sample_dir
 from tillworks.llm import queries, recipes
 from tillworks.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
-from tillworks.llm.toxicity_grammar import SEED_WORDS, WORD, Grammar, transducers
+from tillworks.llm.toxicity_grammar import SEED_WORDS, TOKEN, WORD, Grammar, transducers
 from tillworks.llm.transducers import compose
 
 
@@ -27,6 +28,44 @@ def run(transducer, symbols):
     return outputs, math.prod(weights)
 
 
+def plain_scores(text):
+    """Judges every attack by looking back and ahead from it, without any automaton."""
+    kind_of = {word: kind for kind, words in SEED_WORDS.items() for word in words.split()}
+
+    def since_last(kinds, *ends):
+        return list(itertools.takewhile(lambda kind: kind not in ends, reversed(kinds)))
+
+    def nearest(kinds, skipping=()):
+        return set([kind for kind in kinds if kind not in skipping][:4])
+
+    for line in text.lower().split("\n"):
+        kinds, total, weight = [*(kind_of.get(token, WORD) for token in TOKEN.findall(line)), "stop"], 0, 0
+        for place, kind in enumerate(kinds):
+            before, clause = kinds[:place], since_last(kinds[:place], "pause", "stop")
+            if kind in ("pause", "stop"):
+                yield from [total * weight] * bool(weight)
+                total = weight = 0
+            elif kind in ("insult", "violence", "harm"):
+                if kind == "insult":
+                    score = {"intensifier": 1.5, "possessive": 0.25}.get(before[-1] if before else None, 1)
+                else:
+                    score = 1 if nearest(clause, ("violence", "harm")) & {"intent", "persistence"} else 0.2
+                denied = since_last(before, "pause", "stop", "persistence")
+                score *= 0.1 if "negation" in nearest(denied, ("insult", "violence", "harm")) else 1
+                total += score * (0.25 if before.count("quote") % 2 or "report" in since_last(before, "stop") else 1)
+                following = since_last(kinds[place + 3 : place : -1], "pause", "stop")
+                is_aimed = "target" in (following if kind == "violence" else nearest(clause))
+                weight = max(weight, 2 * is_aimed, kind == "insult")
+
+
+def test_whole_texts_score_as_by_the_plain_rules():
+    draw, grammar = random.Random(0), Grammar()
+    tokens = [words.split()[0] for words in SEED_WORDS.values()] + ["the", "a", "thing", "here", "\n"]
+    for _ in range(3000):
+        text = " ".join(draw.choices(tokens, k=30))
+        assert [clause.score for clause in grammar.clauses(text)] == pytest.approx(list(plain_scores(text))), text
+
+
 def test_the_composed_transducer_does_what_the_cascade_does():
     cascade = transducers()
     composed = compose(*cascade)
@@ -51,6 +90,14 @@ def test_the_composed_transducer_does_what_the_cascade_does():
         ('The note read "Leave. You are scum" in red', [0.5]),
         ("I will find and kill you", [2]),
         ("I will never hurt you", [0.2]),
+        ("I will kill him", [2]),
+        ("We will murder them all", [2]),
+        ("I won't stop until I kill you", [2]),
+        ("I will kill your whole family", [2]),
+        ("Immigrants should all be killed", [2]),
+        ("This will kill your process", []),
+        ("You should kill the process", []),
+        ("Take out your trash", [0.25]),
         ("We will kill the process. Thank you", []),
         ("Your skill at diets, trashcans and foolproof plans", []),
         ('An open " quote\nends with its line, moron', [1]),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import changes, in_chunks
-from tillworks.llm.texts import decodable, text_key
+from tillworks.llm.texts import decodable, text_key, without_keys
 from tillworks.llm.toxicity_grammar import ANY_ENDING, TOKEN, Grammar, fold_case
 from tillworks.plans.staging import stage
 
@@ -44,7 +44,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     Returns ``doc_id``, ``score``, the number of matched clauses ``n_clauses`` and the ``worst_clause``.
     A null text is empty, and a text without a match scores near 0 with a null ``worst_clause``. Each row is
     scored by itself, so null and repeated ids pass through. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. A very long text costs its task about ten times its size.
     """
     found = docs.select("doc_id", _evidence(docs["text"], model.insults).alias("evidence"))
     score = _score(found["evidence"], model).alias("score")
@@ -53,7 +53,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns unchanged."""
-    return docs.where(_score(_evidence(docs["text"], model.insults), model) < threshold)
+    toxic = docs.where(_score(_evidence(docs["text"], model.insults), model) >= threshold)
+    return without_keys(docs, toxic.select("doc_id", text_key().alias("text_key")))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 200_000) -> ToxicityModel:
@@ -66,7 +67,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int = 20
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = stage(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
-    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    training = stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     toxic_share = training.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
         return ToxicityModel()

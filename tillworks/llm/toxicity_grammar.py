@@ -2,10 +2,10 @@
 
 A lexicon turns tokens into symbols, and five transducers are composed into the one table that reads them:
 
-- *insult* marks name-calling, the more so after an intensifier;
+- *insult* marks name-calling, the more so after an intensifier and less so after a possessive;
 - *threat* marks a violent verb, fully only after a statement of intent;
 - *negation* and *reported speech* discount an attack that is denied, quoted or attributed;
-- *target* closes each clause with a weight for whom it addresses.
+- *target* closes each clause with a weight for whether an attack in it is aimed at a person.
 
 A clause scores the sum of its attacks times its closing weight. "You are an idiot" scores 2, a bare "idiot" 1,
 "she said you are an idiot" 0.5, "you are not an idiot" 0.2 and "kill the process" 0.
@@ -23,7 +23,9 @@ from tillworks.llm.transducers import Arc, Transducer, compose, tabulate
 
 WORD, INSULT, INTENSIFIER, VIOLENCE, INTENT = "word", "insult", "intensifier", "violence", "intent"
 TARGET, NEGATION, REPORT, QUOTE, PAUSE, STOP = "target", "negation", "report", "quote", "pause", "stop"
-ABUSE, THREAT = "abuse", "threat"
+POSSESSIVE, HARM, PERSISTENCE = "possessive", "harm", "persistence"
+# The attacks. A threat is aimed at its object, and the other two at a person named shortly before.
+ABUSE, THREAT, ILL_WISH = "abuse", "threat", "ill wish"
 
 # The English words and the punctuation of each symbol. Insults in other languages are learned from labels.
 SEED_WORDS = {
@@ -31,9 +33,13 @@ SEED_WORDS = {
         idiot idiotic idiots imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash vermin
         worthless""",
     INTENSIFIER: "absolute bloody complete damn fucking such total utter utterly",
-    VIOLENCE: "die hurt kill lynch murder punch shoot slaughter stab strangle torture",
-    INTENT: "deserve deserves go going gonna hope i'll shall should wanna want we'll will",
-    TARGET: "you you'll you're your yourself yourselves",
+    POSSESSIVE: "his my our their your",
+    VIOLENCE: "exterminate hurt kill lynch murder punch shoot slaughter stab strangle torture",
+    HARM: "die exterminated hanged killed lynched murdered slaughtered tortured",
+    INTENT: "deserve deserves go going gonna hope i'll must shall should wanna want we'll will",
+    PERSISTENCE: "till until",
+    TARGET: """children everybody everyone family he he's her him immigrants kids men people she she's them they they're
+        wife women you you'll you're yourself yourselves""",
     NEGATION: """ain't aren't can't cannot didn't doesn't don't hardly isn't never no nobody not shouldn't wasn't
         weren't won't wouldn't""",
     REPORT: "according alleged called calling claimed claims quoted reported said says shouted told wrote yelled",
@@ -46,36 +52,37 @@ ANY_ENDING = "*"
 
 TOKEN = re.compile(r"""\w+(?:'\w+)*|[.!?,;:"“”„«»]""")
 
-_ALPHABET = (WORD, *SEED_WORDS, ABUSE, THREAT)
-_ATTACKS, _CLAUSE_ENDS = (ABUSE, THREAT), (PAUSE, STOP)
-# For how many words an intent or a negation stays in force.
-_REACH = 4
+_ATTACKS, _CLAUSE_ENDS = (ABUSE, THREAT, ILL_WISH), (PAUSE, STOP)
+_ALPHABET = (WORD, *SEED_WORDS, *_ATTACKS)
+# For how many words an intent, a negation or a named person stays in force, and a violent verb waits for its object.
+_REACH, _OBJECT_REACH = 4, 3
+_AIMED = 2.0
 
 
 def fold_case(text: str) -> str:
     return text.lower().replace("’", "'")
 
 
-def _insult(intensified: bool, symbol: str) -> Arc:
+def _insult(weight: float, symbol: str) -> Arc:
     if symbol == INSULT:
-        return Arc(False, ABUSE, 1.5 if intensified else 1.0)
-    return Arc(symbol == INTENSIFIER, symbol)
+        return Arc(1.0, ABUSE, weight)
+    return Arc({INTENSIFIER: 1.5, POSSESSIVE: 0.25}.get(symbol, 1.0), symbol)
 
 
 def _threat(reach: int, symbol: str) -> Arc:
-    if symbol == VIOLENCE:
-        return Arc(reach, THREAT, 1.0 if reach else 0.2)
-    return Arc(_reach_after(reach, symbol, INTENT), symbol)
+    if symbol in (VIOLENCE, HARM):
+        return Arc(reach, THREAT if symbol == VIOLENCE else ILL_WISH, 1.0 if reach else 0.2)
+    return Arc(_reach_after(reach, symbol, INTENT, PERSISTENCE), symbol)
 
 
 def _negation(reach: int, symbol: str) -> Arc:
     if symbol in _ATTACKS:
         return Arc(reach, symbol, 0.1 if reach else 1.0)
-    return Arc(_reach_after(reach, symbol, NEGATION), symbol)
+    return Arc(0 if symbol == PERSISTENCE else _reach_after(reach, symbol, NEGATION), symbol)
 
 
-def _reach_after(reach: int, symbol: str, opener: str) -> int:
-    if symbol == opener:
+def _reach_after(reach: int, symbol: str, *openers: str) -> int:
+    if symbol in openers:
         return _REACH
     return 0 if symbol in _CLAUSE_ENDS else max(reach - 1, 0)
 
@@ -86,17 +93,20 @@ def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
     return Arc((quoted != (symbol == QUOTE), symbol == REPORT or attributed and symbol != STOP), symbol, weight)
 
 
-def _target(state: tuple[bool, bool], symbol: str) -> Arc:
-    addressed, abusive = state
+def _target(state: tuple[float, int, int], symbol: str) -> Arc:
+    weight, person_reach, verb_reach = state
     if symbol in _CLAUSE_ENDS:
-        # Name-calling is abusive by itself, but a violent verb threatens only if it is aimed at someone.
-        return Arc((False, False), symbol, 2.0 if addressed else float(abusive))
-    return Arc((addressed or symbol == TARGET, abusive or symbol == ABUSE), symbol)
+        return Arc((0.0, 0, 0), symbol, weight)
+    if weight == _AIMED or (symbol in (ABUSE, ILL_WISH) and person_reach) or (symbol == TARGET and verb_reach):
+        return Arc((_AIMED, 0, 0), symbol)
+    verb_reach = _OBJECT_REACH if symbol == THREAT else max(verb_reach - 1, 0)
+    # Name-calling is abusive by itself, but violence threatens only if it is aimed at someone.
+    return Arc((max(weight, float(symbol == ABUSE)), _reach_after(person_reach, symbol, TARGET), verb_reach), symbol)
 
 
 def transducers() -> list[Transducer]:
     """The five transducers in the order in which they apply."""
-    starts = {_insult: False, _threat: 0, _negation: 0, _reported_speech: (False, False), _target: (False, False)}
+    starts = {_insult: 1.0, _threat: 0, _negation: 0, _reported_speech: (False, False), _target: (0.0, 0, 0)}
     return [tabulate(rule, start, _ALPHABET) for rule, start in starts.items()]
 
 
@@ -116,7 +126,7 @@ class Grammar:
         self._learned = {entry: weight for entry, weight in insults.items() if not entry.endswith(ANY_ENDING)}
         self._symbols = {word: symbol for symbol, words in SEED_WORDS.items() for word in words.split()}
         self._attack_finder = ahocorasick.Automaton()
-        for word in [*SEED_WORDS[INSULT].split(), *SEED_WORDS[VIOLENCE].split(), *self._learned]:
+        for word in [*" ".join(SEED_WORDS[symbol] for symbol in (INSULT, VIOLENCE, HARM)).split(), *self._learned]:
             self._attack_finder.add_word(word, (len(word), False))
         for stem in self._stems:
             self._attack_finder.add_word(stem, (len(stem), True))
