@@ -1,8 +1,8 @@
 from pyspark.sql import functions as F
 
 from tests.llm import corpora
-from tests.llm.corpora import documents, odd_documents, prose
-from tests.support import assert_matches_sql, frame, in_any_order, rows_of, sample_dir
+from tests.llm.corpora import documents, odd_documents, prose, sample_rows, sha256
+from tests.support import assert_matches_sql, frame, in_any_order, largest_shuffle_read, rows_of, sample_dir
 from tillworks.llm import queries, sql
 from tillworks.llm.decontamination import contamination, drop_contaminated
 from tillworks.llm.positional_index import build_index, terms
@@ -37,13 +37,13 @@ def test_odd_rows_and_items_match_brute_force(spark, as_if_large):
         (7, "?!"),
         (None, prose(6, 7)),
     ]
-    found = contamination(documents(spark, rows), benchmark(spark, items), window_words=5)
+    found = contamination(build_index(documents(spark, rows)), benchmark(spark, items), window_words=5)
     assert rows_of(found) == in_any_order(corpora.contamination(rows, items, 5))
 
 
 def test_a_full_index_serves_a_search_with_slop(spark):
     docs = documents(spark, [(1, "x a b new c y"), (2, "a b")])
-    found = contamination(docs, benchmark(spark, [(9, "a b c")]), slop=1, index=build_index(docs))
+    found = contamination(build_index(docs), benchmark(spark, [(9, "a b c")]), slop=1)
     assert rows_of(found) == [(1, 6, [1, 2, 3, 4], [9], True), (2, 2, [], [], False)]
 
 
@@ -54,8 +54,38 @@ def test_only_contaminated_rows_go(spark):
 
 
 def test_empty_tables(spark):
-    assert rows_of(contamination(documents(spark, []), benchmark(spark, [(1, "a")]))) == []
-    assert rows_of(contamination(documents(spark, [(1, "a")]), benchmark(spark, []))) == [(1, 1, [], [], False)]
+    nothing, one_word = (build_index(documents(spark, rows)) for rows in ([], [(1, "a")]))
+    assert rows_of(contamination(nothing, benchmark(spark, [(1, "a")]))) == []
+    assert rows_of(contamination(one_word, benchmark(spark, []))) == [(1, 1, [], [], False)]
+
+
+def test_windows_without_a_rare_word_make_few_candidates(spark):
+    def digits(seed, n_words):
+        return prose(seed, n_words, vocabulary=10).replace("w", "")
+
+    rows = [(n, digits(n, 1000)) for n in range(20)]
+    items = [(n, digits(100 + n, 39)) for n in range(100)] + [(100, rows[3][1][200:230])]
+    index, found = build_index(documents(spark, rows)), []
+
+    def search():
+        found.extend(contamination(index, benchmark(spark, items), window_words=10).collect())
+
+    # The 3,000 windows have 30,000 terms. By their rarest one alone they would meet six million postings.
+    assert largest_shuffle_read(spark, search) < 35_000
+    assert in_any_order(found) == in_any_order(corpora.contamination(rows, items, 10))
+
+
+def test_a_stored_index_serves_two_benchmarks_without_the_documents(spark, tmp_path):
+    rows = sample_rows("documents", "doc_id", "text", scale="sf0.001")
+    queries.index_documents(spark, sample_dir("sf0.001"), str(tmp_path / "index"))
+    given = sample_rows("benchmark", "item_id", "text", scale="sf0.001")
+    for name, items in {"given": given, "excerpts": [(doc_id, text[:90]) for doc_id, text in rows[::20]]}.items():
+        frame(spark, "item_id bigint, text string", items).write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+        found = queries.benchmark_contamination(spark, f"{tmp_path}/{name}", str(tmp_path / "index"))
+        assert rows_of(found) == sorted(
+            (doc_id, n_words, len(hits), len(ids), sha256(",".join(sorted(map(str, ids)))), is_hit)
+            for doc_id, n_words, hits, ids, is_hit in corpora.contamination(rows, items, 10)
+        )
 
 
 def test_the_report_matches_its_sql(spark):

@@ -5,37 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.positional_index import PositionalIndex, build_index, terms
+from tillworks.llm.positional_index import PositionalIndex, build_partial_index, terms
 from tillworks.llm.texts import ROW_KEY, without_keys
 from tillworks.operators.spreading import broadcast_if_small, lookup
 from tillworks.plans.staging import stage, stage_result
 
 
-def contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    window_words: int = 13,
-    slop: int = 0,
-    index: PositionalIndex | None = None,
-) -> DataFrame:
-    """Report for every row of ``docs`` what it holds of the ``benchmark`` (``item_id``, ``text``).
+def contamination(index: PositionalIndex, benchmark: DataFrame, *, window_words: int = 13, slop: int = 0) -> DataFrame:
+    """Report for every document of an ``index`` what it holds of the ``benchmark`` (``item_id``, ``text``).
 
     A window is ``window_words`` consecutive words of an item, or all words of a shorter one. With ``slop``
     its words may stand that many places out of line. Returns ``doc_id``, ``n_words``, ``hit_positions``
     (the words inside any occurrence of a window, from 0), ``item_ids`` and ``contaminated``; both arrays
-    are sorted. Pass a full ``index`` of the documents to test several benchmarks without reading them again.
+    are sorted. One index serves any number of benchmarks.
 
-    A null or empty text has no words, so it neither matches nor is matched. Every row of ``docs`` gives one
+    A null or empty text has no words, so it neither matches nor is matched. Every indexed row gives one
     result row, judged by its own text even if its id is repeated or null. Items that share an id count as
     one, and a null ``item_id`` gives hits but isn't listed. Other columns are ignored. No documents give an
     empty result, and no items leave all documents clean.
     """
-    index, owners, matches = _search(docs, benchmark, window_words, slop, index)
+    windows, phrases = _windows(benchmark, window_words)
+    owners = stage(lookup(windows.distinct(), phrases, ["terms"]).select("phrase_id", "item_id"))
     positions = F.flatten(F.transform(F.collect_set(F.array("first", "last")), lambda s: F.sequence(s[0], s[1])))
     # What a document gathers is bounded by its own length and by the number of items.
     hits = (
-        matches.join(broadcast_if_small(owners), "phrase_id")
+        lookup(index.search(phrases, slop), broadcast_if_small(owners), ["phrase_id"])
         .groupBy(*ROW_KEY)
         .agg(F.array_distinct(positions).alias("hit_positions"), F.collect_set("item_id").alias("item_ids"))
     )
@@ -51,24 +45,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: in
     """The rows that ``contamination`` finds clean, with all their columns unchanged."""
 
     def matched_rows() -> DataFrame:
-        _, _, matches = _search(docs, benchmark, window_words, slop, None)
-        return matches.select(*ROW_KEY).distinct()
+        _, phrases = _windows(benchmark, window_words)
+        return build_partial_index(docs, phrases).search(phrases, slop).select(*ROW_KEY).distinct()
 
     return without_keys(docs, stage_result(docs.sparkSession, matched_rows))
 
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, slop: int, index: PositionalIndex | None
-) -> tuple[PositionalIndex, DataFrame, DataFrame]:
-    """The index, the items that own each distinct window, and the occurrences of the windows."""
+def _windows(benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:
+    """The ``terms`` of every item's windows, and the distinct ones as phrases."""
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     items = benchmark.select("item_id", terms("text").alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window_words - 1), F.lit(1)))
     cut = F.transform(starts, lambda start: F.slice("words", start, window_words))
     windows = items.select("item_id", F.explode(cut).alias("terms"))
-    phrases = stage(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
-    owners = stage(windows.distinct().join(phrases, "terms").select("phrase_id", "item_id"))
-    if index is None:
-        index = build_index(docs, items.select(F.explode("words").alias("term")))
-    return index, owners, index.search(phrases, slop)
+    return windows, stage(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))

@@ -1,16 +1,19 @@
 """A positional inverted index with phrase and proximity search, in DataFrame operations only.
 
-The postings are Parquet rows in the shared folder. Each task writes those of its own documents, so building
-the index shuffles nothing. A search subtracts each term's offset in the phrase from its positions and
-intersects the lists, rarest first. The long lists of common words are joined last, and only for the
-documents that the two rarest terms have left.
+The postings are Parquet rows. Each task writes those of its own documents, sorted by term, so building the index
+shuffles nothing and no term's list is ever one task's. A search subtracts each term's offset in the phrase from
+its positions and intersects the lists, rarest first. The long lists of common words are joined last, and only
+for the documents that the two rarest terms have left.
+
+A phrase of digits has no rare term. So every posting also carries a *context*, a few bits of each of the next
+terms, and only the postings whose context fits are paired with a phrase.
 """
 
 from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.texts import ROW_KEY, ascii_lower, or_empty, text_key, with_keys
@@ -20,6 +23,7 @@ from tillworks.plans.staging import stage
 _TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Posted after the last word of every document. No real term is empty.
 _END = ""
+_CONTEXT_TERMS, _BITS_PER_TERM = 5, 6
 
 
 def terms(text: Column | str) -> Column:
@@ -27,28 +31,40 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_TERM), 0)
 
 
-def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> PositionalIndex:
-    """Store the postings of whole texts. With a ``vocabulary`` (``term``), only its terms are posted.
+def build_index(docs: DataFrame, folder: str | None = None) -> PositionalIndex:
+    """Store the postings of every word of every text, in a new ``folder`` for ``open_index`` or else for this run.
 
-    A null text has no words. Rows with a repeated or null id are told apart by their text.
+    A null text has no words. Rows with a repeated or null id are told apart by their text. A very long text costs
+    its task about 200 bytes a word.
     """
-    words = F.posexplode(F.concat(terms("text"), F.array(F.lit(_END)))).alias("position", "term")
-    postings = docs.select("doc_id", "text", text_key().alias("text_key")).select(*ROW_KEY, words)
-    if vocabulary is not None:
-        end = docs.sparkSession.range(1).select(F.lit(_END).alias("term"))
-        postings = _of_terms(postings, vocabulary.select("term").union(end))
-    return PositionalIndex(stage(postings))
+    # One number sorts by radix, which also keeps each term's postings in the order of the texts.
+    postings = _postings(docs).sortWithinPartitions("term_hash")
+    if folder is None:
+        return PositionalIndex(stage(postings))
+    postings.write.parquet(folder)
+    return open_index(docs.sparkSession, folder)
+
+
+def open_index(spark: SparkSession, folder: str) -> PositionalIndex:
+    """An index that ``build_index`` has stored. Searching it reads no document."""
+    return PositionalIndex(spark.read.parquet(folder))
+
+
+def build_partial_index(docs: DataFrame, phrases: DataFrame) -> PositionalIndex:
+    """A smaller, unsorted index for one search: it has only the postings that these phrases can need."""
+    wanted = phrases.select(F.explode("terms").alias("term")).select(F.hash("term").alias("term_hash"))
+    return PositionalIndex(stage(_of_terms(_postings(docs), wanted)))
 
 
 @dataclasses.dataclass(frozen=True)
 class PositionalIndex:
-    """``postings`` holds ``term``, ``doc_id``, ``text_key`` and ``position``, which counts words from 0."""
+    """``postings`` holds ``doc_id``, ``text_key``, ``position`` (from 0), ``term``, ``term_hash`` and ``context``."""
 
     postings: DataFrame
 
     def documents(self) -> DataFrame:
         """One row per indexed row, with its length ``n_words``."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where((F.col("term_hash") == F.hash(F.lit(_END))) & (F.col("term") == _END))
         return ends.select(*ROW_KEY, F.col("position").cast("bigint").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -61,11 +77,11 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("slop can't be negative")
-        slots = stage(self._by_rarity(phrases))
+        slots = stage(self._by_rarity(phrases, slop))
         starts = stage(self._starts_of_two_rarest(slots, slop))
 
         left = with_keys(self.postings, starts.select(*ROW_KEY).distinct(), F.col("text_key"))
-        expected = starts.join(broadcast_if_small(slots), "phrase_id")
+        expected = lookup(starts, broadcast_if_small(slots.drop("term_hash", "context", "unknown_bits")), ["phrase_id"])
         expected = expected.withColumn("place", F.col("start") + F.col("offset"))
         found = lookup(expected, _places(_of_terms(left, slots), slop), [*ROW_KEY, "place", "term"])
         occurrence = [*ROW_KEY, "phrase_id", "start", "n_terms"]
@@ -79,36 +95,57 @@ class PositionalIndex:
             .distinct()
         )
 
-    def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """A row for each term of each phrase, with its ``offset`` and its ``rank`` from rarest to commonest."""
-        n_terms = F.size("terms").alias("n_terms")
-        slots = phrases.select("phrase_id", n_terms, F.posexplode("terms").alias("offset", "term"))
-        lengths = _of_terms(self.postings, slots).groupBy("term").agg(F.count("*").alias("n_postings"))
-        rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("n_postings"), "offset")
-        ranked = lookup(slots, lengths, ["term"], "left").withColumn("rank", F.row_number().over(rarest_first))
-        return ranked.drop("n_postings")
+    def _by_rarity(self, phrases: DataFrame, slop: int) -> DataFrame:
+        """A row for each term of each phrase, with its ``offset`` and its ``rank`` from rarest to commonest.
+
+        The last terms of a phrase know only part of their context, and rank after the others. With slop none knows any.
+        """
+        slots = _in_context(phrases.withColumn("n_terms", F.size("terms")), "phrase_id", "n_terms")
+        n_known = F.lit(0) if slop else F.least(F.col("n_terms") - F.col("position") - 1, F.lit(_CONTEXT_TERMS))
+        slots = _known_context(slots.withColumn("unknown_bits", (_CONTEXT_TERMS - n_known) * _BITS_PER_TERM))
+        lengths = _of_terms(self.postings, slots).groupBy("term_hash").agg(F.count("*").alias("n_postings"))
+        rarest = Window.partitionBy("phrase_id").orderBy("unknown_bits", F.asc_nulls_first("n_postings"), "position")
+        ranked = lookup(slots, lengths, ["term_hash"], "left").withColumn("rank", F.row_number().over(rarest))
+        return ranked.drop("n_postings").withColumnRenamed("position", "offset")
 
     def _starts_of_two_rarest(self, slots: DataFrame, slop: int) -> DataFrame:
-        """The starts that the rarest term of a phrase suggests and the second rarest confirms."""
-        rarest = slots.where(F.col("rank") == 1).select("phrase_id", "term", "offset")
-        # In a phrase of one term, that term confirms itself.
-        second = slots.where(F.col("rank") == F.least(F.lit(2), "n_terms")).select("phrase_id", "term", "offset")
-        pairs = rarest.join(second.toDF("phrase_id", "second_term", "second_offset"), "phrase_id")
-        start = F.col("place") - F.col("offset")
-        suggested = _places(self.postings.join(broadcast_if_small(pairs), "term"), slop).select(
-            *ROW_KEY,
-            "phrase_id",
-            start.alias("start"),
-            (start + F.col("second_offset")).alias("place"),
-            F.col("second_term").alias("term"),
+        """The starts that the lists of both of a phrase's two rarest terms have, each in its context."""
+        rarest = slots.where(F.col("rank") <= 2).drop("term")
+        # A term has at most one row here for each length of context, however many phrases it is in.
+        lengths = broadcast_if_small(stage(rarest.select("term_hash", "unknown_bits").distinct()))
+        postings = _known_context(self.postings.drop("term").join(lengths, "term_hash"))
+        fitting = lookup(postings, broadcast_if_small(rarest), ["term_hash", "unknown_bits", "context"])
+        return (
+            _places(fitting, slop)
+            .groupBy(*ROW_KEY, "phrase_id", (F.col("place") - F.col("offset")).alias("start"))
+            .agg(((F.min("rank") < F.max("rank")) | (F.max("n_terms") == 1)).alias("is_in_both"))
+            .where("is_in_both")
+            .drop("is_in_both")
         )
-        confirming = _places(_of_terms(self.postings, second), slop)
-        confirmed = lookup(suggested, confirming, [*ROW_KEY, "place", "term"], "left_semi")
-        return confirmed.select(*ROW_KEY, "phrase_id", "start").distinct()
+
+
+def _postings(docs: DataFrame) -> DataFrame:
+    words = F.concat(terms("text"), F.array(F.lit(_END)))
+    return _in_context(docs.select("doc_id", text_key().alias("text_key"), words.alias("terms")), *ROW_KEY)
+
+
+def _in_context(rows: DataFrame, *kept: str) -> DataFrame:
+    """A row for each of the ``terms``, with its ``position``, its hash and its ``context``."""
+    steps = range(_CONTEXT_TERMS + 1)
+    runs = F.arrays_zip(*[F.slice("terms", step + 1, F.size("terms")).alias(f"term_{step}") for step in steps])
+    (term, *following), context = [F.col("run")[f"term_{step}"] for step in steps], F.lit(0)
+    for later in following:
+        context = F.shiftleft(context, _BITS_PER_TERM).bitwiseOR(F.hash(later).bitwiseAND(2**_BITS_PER_TERM - 1))
+    own = [term.alias("term"), F.hash(term).alias("term_hash"), context.alias("context")]
+    return rows.select(*kept, F.posexplode(runs).alias("position", "run")).select(*kept, "position", *own)
+
+
+def _known_context(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("context", F.call_function("shiftright", F.col("context"), F.col("unknown_bits")))
 
 
 def _of_terms(postings: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup(postings, broadcast_if_small(wanted.select("term").distinct()), ["term"], "left_semi")
+    return postings.join(broadcast_if_small(stage(wanted.select("term_hash").distinct())), "term_hash", "left_semi")
 
 
 def _places(postings: DataFrame, slop: int) -> DataFrame:

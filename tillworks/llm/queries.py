@@ -17,6 +17,7 @@ from tillworks.llm import (
     exact_dedup,
     language_id,
     license_scan,
+    positional_index,
     recipes,
     simhash,
     spelling,
@@ -96,11 +97,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the words of every document that lie in a passage of the benchmark, and the items they come from."""
-    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+def index_documents(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
+    """Store the positional index of all documents for later benchmarks, and list each document's words."""
+    return positional_index.build_index(read_documents(spark, data_dir), index_dir).documents().drop("text_key")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Count the words of every document that lie in a passage of the benchmark, and the items they come from.
+
+    With the folder of a stored index, the documents aren't read again.
+    """
+    if index_dir:
+        index = positional_index.open_index(spark, index_dir)
+    else:
+        index = positional_index.build_index(read_documents(spark, data_dir))
+    benchmark = read_table(spark, data_dir, "benchmark")
     item_names = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    return decontamination.contamination(docs, benchmark, window_words=recipes.BENCHMARK_WINDOW_WORDS).select(
+    return decontamination.contamination(index, benchmark, window_words=recipes.BENCHMARK_WINDOW_WORDS).select(
         "doc_id",
         "n_words",
         F.size("hit_positions").cast("bigint").alias("n_hit"),
