@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, odd_documents, prose, windows, without_repeats, words
+from tests.llm.corpora import documents, odd_documents, prose, sha256, windows, without_repeats, words
 from tests.support import assert_matches_sql, in_any_order, rows_of, sample_dir
 from tillworks.llm import queries, sql, super_kmers
 from tillworks.llm.batches import from_bytes
@@ -21,8 +21,8 @@ def as_batch(rows):
     return pa.record_batch({"doc_id": ids, "variant": [0] * len(ids), "text": texts})
 
 
-def routing(width, n_buckets, crowded=()):
-    return Routing(width, pa.array(["w1", "w2"]), n_buckets, np.array(crowded, dtype=np.int32))
+def routing(width, n_buckets, crowded=(), n_routes=1):
+    return Routing(width, pa.array(["w1", "w2"]), n_buckets, np.array(crowded, dtype=np.int32), n_routes)
 
 
 def test_later_documents_lose_the_passage_and_the_first_keeps_all_of_its_own(spark):
@@ -62,6 +62,19 @@ def test_the_report_matches_its_sql(spark):
     assert_matches_sql(queries.repeated_passages(spark, folder), folder, sql.TEXTS_WITHOUT_REPEATED_PASSAGES)
 
 
+def test_the_report_matches_brute_force_up_to_the_largest_id(spark, data_dir):
+    rows = [row for row in odd_documents() if row[0] is not None] + [(2**63 - 1, prose(1, 30))]
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    expected = [(*counts, sha256(kept)) for *counts, kept in without_repeats(rows, 13)]
+    assert rows_of(queries.repeated_passages(spark, data_dir)) == in_any_order(expected)
+
+
+def test_a_hundred_times_the_buckets_make_no_more_parcels_and_hardly_more_bytes():
+    chunk = as_batch([(n, prose(n, 1000)) for n in range(100)])
+    few, many = (next(parcels([chunk], routing(13, n_buckets, n_routes=100))) for n_buckets in (1000, 100_000))
+    assert len(many) == len(few) == 100 and many.nbytes < 1.01 * few.nbytes
+
+
 def test_every_word_has_a_spelling_of_its_own():
     coded = [f"w{number}" for number in range(MAX_CODED_WORDS)]
     vocabulary = [*coded, "\x00", "\x01", "é", "𝒳", "w"]

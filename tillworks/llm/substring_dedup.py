@@ -27,7 +27,9 @@ from tillworks.plans.staging import freeing_shuffles, stage
 # Stands for a null id, which comes after all others.
 _LAST_ID = 2**63 - 1
 _MAX_BUCKETS = 1 << 27
-_SAMPLE_BYTES, _MIN_SAMPLE_SHARE = 32 << 20, 0.01
+# A task holds one route at a time, which stands for at most this much of the input. Several each keep tasks even.
+_ROUTE_BYTES, _ROUTES_PER_TASK = 16 << 20, 8
+_SAMPLE_BYTES, _MIN_SAMPLE_SHARE = 32 << 20, 0.001
 # A bucket is crowded at this many times the mean size, which at most one bucket in as many can reach.
 _CROWDING = 8
 
@@ -41,8 +43,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, bucket_byt
     ``bucket_bytes`` is how much of the input one bucket stands for.
 
     A null text has no words, and a text shorter than a window stays whole. Every input row gives one result
-    row. Rows that share an id don't remove from each other, and null ids come after all others. Other
-    columns are ignored, and an empty table gives an empty result.
+    row. Rows that share an id don't remove from each other, and a null id ranks as the largest possible one.
+    Other columns are ignored, and an empty table gives an empty result. A very long text costs its task about
+    50 times its size.
     """
     rows, shuffled = _shuffle_windows(docs, window_words, bucket_bytes)
     # The windows take nearly three times the input's disk space, which must be free before the texts are shuffled.
@@ -68,7 +71,7 @@ def repeated_windows(docs: DataFrame, window_words: int = 50, bucket_bytes: int
 
 
 def _shuffle_windows(docs: DataFrame, window_words: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The rows keyed by (``doc_id``, ``variant``), and the parcels of all their windows, sorted by bucket."""
+    """The rows keyed by (``doc_id``, ``variant``), and the parcels of all their windows, sorted by route."""
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     given_id = F.col("doc_id").cast("bigint")
@@ -85,7 +88,7 @@ def _shuffle_windows(docs: DataFrame, window_words: int, bucket_bytes: int) -> t
     routing = _plan_routing(rows, n_bytes or 1, window_words, bucket_bytes)
     fields = docs.sparkSession.sparkContext.broadcast(vars(routing))
     wrapped = texts.mapInArrow(lambda batches: parcels(batches, Routing(**fields.value)), super_kmers.PARCELS)
-    return rows, wrapped.repartition("bucket").sortWithinPartitions("bucket")
+    return rows, wrapped.repartition("route").sortWithinPartitions("route")
 
 
 def _plan_routing(rows: DataFrame, n_bytes: int, window_words: int, bucket_bytes: int) -> Routing:
@@ -96,8 +99,9 @@ def _plan_routing(rows: DataFrame, n_bytes: int, window_words: int, bucket_bytes
     counted = words.where(F.octet_length("word") <= 64).groupBy("word").count()
     code_book = counted.orderBy(F.desc("count"), "word").limit(MAX_CODED_WORDS).toArrow()["word"].combine_chunks()
 
-    wanted = max(math.ceil(n_bytes / bucket_bytes), 4 * shuffle_partitions(rows.sparkSession))
-    routing = Routing(window_words, code_book, min(wanted, _MAX_BUCKETS), np.empty(0, dtype=np.int32))
+    n_routes = max(math.ceil(n_bytes / _ROUTE_BYTES), _ROUTES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    n_buckets = n_routes * math.ceil(min(n_bytes / bucket_bytes, _MAX_BUCKETS) / n_routes)
+    routing = Routing(window_words, code_book, n_buckets, np.empty(0, dtype=np.int32), n_routes)
     partial = sample.mapInArrow(lambda batches: bucket_sizes(batches, routing), "bucket int, n_windows bigint")
     sizes = stage(partial.groupBy("bucket").agg(F.sum("n_windows").alias("n_windows")))
     mean = (sizes.agg(F.sum("n_windows")).first()[0] or 0) / routing.n_buckets

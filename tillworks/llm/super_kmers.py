@@ -9,6 +9,9 @@ windows are equal is always decided on their bytes.
 A table of *runs* has a row per super-k-mer: its ``bucket``, its row (``doc_id``, ``variant``), the
 ``position`` of its first word, ``n_windows``, the occurrences it stands for (``copies``) and its ``packed`` words.
 A run with 0 copies is already known to repeat an earlier document, and travels without its words.
+
+Buckets grow in number with the corpus, so that a chunk of texts soon has only one run for each. They therefore
+share far fewer *routes*, and a chunk's runs for one route cross the shuffle as one row of plain bytes.
 """
 
 from __future__ import annotations
@@ -25,15 +28,15 @@ import pyarrow.compute as pc
 from tillworks.llm.batches import as_bytes, changes, from_bytes, in_chunks, offsets_of, runs_of, slices
 from tillworks.llm.word_packing import WordPacker, word_offsets
 
-# The runs that one chunk of texts sends to one bucket.
-PARCELS = (
-    "bucket int, doc_id array<bigint>, variant array<bigint>, position array<int>, n_windows array<int>, "
-    "copies array<bigint>, packed binary"
-)
+# The runs that one chunk of texts sends along one route.
+PARCELS = "route int, numbers binary, packed binary"
 SPANS = "doc_id bigint, variant bigint, start int, end int"
 COUNTS = "doc_id bigint, position int, n_occurrences bigint"
 
-_NUMBERS = ("doc_id", "variant", "position", "n_windows", "copies")
+_NUMBERS = np.dtype(
+    [(name, "<i8") for name in ("doc_id", "variant", "copies")]
+    + [(name, "<i4") for name in ("n_windows", "bucket", "position")]
+)
 _MINIMISER_WORDS = 3
 _BASE = 0x9E3779B97F4A7C15
 _HELD_BYTES = 4 << 20
@@ -57,6 +60,7 @@ class Routing:
     code_book: pa.Array
     n_buckets: int
     crowded: np.ndarray
+    n_routes: int = 1
 
     def windows(self, packer: WordPacker, texts: pa.Array) -> Windows:
         data, offsets, text_of_word = packer.pack(texts)
@@ -80,7 +84,7 @@ def bucket_sizes(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterato
 
 
 def parcels(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
-    """Cut texts into runs, settle the copies within each chunk, and wrap the runs up by bucket."""
+    """Cut texts into runs, settle the copies within each chunk, and wrap the runs up by route."""
     packer, k = WordPacker(routing.code_book), routing.window_words
     for chunk in in_chunks(batches, "text"):
         data, offsets, text_of_word, firsts, buckets = routing.windows(packer, chunk["text"])
@@ -103,11 +107,12 @@ def parcels(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[pa.
         runs = _settle_copies(runs)
         # A settled run needs no particular bucket, so the copies of a hot passage spread over all of them.
         anywhere = (_mixed(runs["doc_id"].to_numpy().view(np.uint64)) % np.uint64(routing.n_buckets)).astype(np.int32)
-        yield _wrap(_replace(runs, bucket=np.where(runs["copies"].to_numpy() > 0, buckets[heads], anywhere)))
+        bucket, route = np.divmod(np.where(runs["copies"].to_numpy() > 0, buckets[heads], anywhere), routing.n_routes)
+        yield _wrap(_replace(runs, bucket=bucket), route)
 
 
 def repeated_spans(batches: Iterable[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
-    """From parcels sorted by bucket, the words that windows cover which also start in a smaller ``doc_id``."""
+    """From parcels sorted by route, the words that windows cover which also start in a smaller ``doc_id``."""
     for runs, is_whole_bucket in _buckets(batches, window_words):
         if is_whole_bucket:
             run, place, group = _equal_windows(runs, window_words)
@@ -123,7 +128,7 @@ def repeated_spans(batches: Iterable[pa.RecordBatch], window_words: int) -> Iter
 
 
 def repeat_counts(batches: Iterable[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
-    """From parcels sorted by bucket, the first place and the exact count of each window that occurs again."""
+    """From parcels sorted by route, the first place and the exact count of each window that occurs again."""
     for runs, is_whole_bucket in _buckets(batches, window_words):
         if is_whole_bucket:
             run, place, group = _equal_windows(runs, window_words)
@@ -138,12 +143,12 @@ def repeat_counts(batches: Iterable[pa.RecordBatch], window_words: int) -> Itera
 def _buckets(batches: Iterable[pa.RecordBatch], window_words: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
     """Settled runs as they turn up, marked False, and the open runs of each whole bucket, marked True.
 
-    Copies from different chunks are settled whenever a bucket grows large, so memory follows its distinct runs.
+    Copies from different chunks are settled whenever a route grows large, so memory follows its distinct runs.
     """
-    parts = (part for chunk in in_chunks(batches, "packed") for part in runs_of(chunk, chunk["bucket"].to_numpy()))
-    for _, of_bucket in itertools.groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+    parts = (part for chunk in in_chunks(batches, "packed") for part in runs_of(chunk, chunk["route"].to_numpy()))
+    for _, of_route in itertools.groupby(parts, key=lambda part: part["route"][0].as_py()):
         held, limit = [], _HELD_BYTES
-        for part in of_bucket:
+        for part in of_route:
             runs = _unwrap(part, window_words)
             if is_large := sum(earlier.nbytes for earlier in held) > limit:
                 runs, held = _settle_copies(pa.concat_batches([*held, runs])), []
@@ -152,7 +157,9 @@ def _buckets(batches: Iterable[pa.RecordBatch], window_words: int) -> Iterator[t
             held.append(runs.filter(is_open))
             if is_large:
                 limit = max(limit, 2 * held[0].nbytes)
-        yield pa.concat_batches(held), True
+        runs = pa.concat_batches(held).sort_by("bucket")
+        held.clear()
+        yield from zip(runs_of(runs, runs["bucket"].to_numpy()), itertools.repeat(True))
 
 
 def _equal_windows(runs: pa.RecordBatch, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,17 +198,19 @@ def _is_late(doc_ids: np.ndarray, group: np.ndarray) -> np.ndarray:
     return doc_ids > smallest[group]
 
 
-def _wrap(runs: pa.RecordBatch) -> pa.RecordBatch:
-    runs = runs.take(pc.sort_indices(runs["bucket"]))
-    borders = np.append(np.flatnonzero(changes(runs["bucket"].to_numpy())), len(runs))
-    lists = {name: pa.ListArray.from_arrays(borders.astype(np.int32), runs[name]) for name in _NUMBERS}
+def _wrap(runs: pa.RecordBatch, route: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(route, kind="stable")
+    runs, route = runs.take(order), route[order]
+    borders = np.append(np.flatnonzero(changes(route)), len(runs))
+    numbers = np.rec.fromarrays([runs[name].to_numpy() for name in _NUMBERS.names], _NUMBERS).view(np.uint8)
     data, offsets = as_bytes(runs["packed"])
-    packed = from_bytes(data, offsets[borders]).cast(pa.binary())
-    return pa.record_batch({"bucket": runs["bucket"].take(borders[:-1]), **lists, "packed": packed})
+    pieces = {"numbers": from_bytes(numbers, borders * _NUMBERS.itemsize), "packed": from_bytes(data, offsets[borders])}
+    return pa.record_batch({"route": route[borders[:-1]]} | {name: pieces[name].cast(pa.binary()) for name in pieces})
 
 
 def _unwrap(wrapped: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
-    numbers = {name: wrapped[name].flatten().to_numpy() for name in _NUMBERS}
+    records = as_bytes(wrapped["numbers"])[0].view(_NUMBERS)
+    numbers = {name: np.ascontiguousarray(records[name]) for name in _NUMBERS.names}
     n_words = np.where(numbers["copies"] > 0, numbers["n_windows"] + window_words - 1, 0)
     data, _ = as_bytes(wrapped["packed"])
     return pa.record_batch(numbers | {"packed": from_bytes(data, word_offsets(data)[offsets_of(n_words)])})
