@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, lower_ascii, odd_documents
+from tests.llm.corpora import documents, lower_ascii, odd_documents, sha256
 from tests.support import assert_matches_sql, in_any_order, rows_of, sample_dir
 from tillworks.llm import queries, sql
 from tillworks.llm.exact_dedup import duplicate_groups, md5_hash
@@ -43,3 +43,11 @@ def test_an_empty_table_has_no_groups(spark):
 def test_the_report_matches_its_sql(spark):
     folder = sample_dir("sf0.01")
     assert_matches_sql(queries.exact_duplicates(spark, folder), folder, sql.EXACT_DUPLICATES)
+
+
+def test_the_report_on_odd_rows_matches_brute_force(spark, data_dir):
+    documents(spark, rows := odd_documents()).write.parquet(f"{data_dir}/documents.parquet")
+    report = queries.exact_duplicates(spark, data_dir).collect()
+    assert in_any_order(row[:4] for row in report) == by_brute_force(rows, lower_ascii, max)
+    digests = in_any_order((doc_id, sha256(lower_ascii(text))) for doc_id, text in rows)
+    assert in_any_order((row["doc_id"], row["text_sha256"]) for row in report) == digests
