@@ -4,11 +4,14 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the in
 written as Parquet to the shared folder and read back as the next stage's documents.
 
 Stages leave all columns as they are, extra ones included, and pass an empty table on as empty. A null text
-counts as empty, and rows with a null or repeated id are judged by their own text.
+counts as empty, and rows with a null or repeated id are judged by their own text. A very long text is never cut:
+its task holds it whole, at some tens of bytes for each of its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +25,14 @@ _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the toxicity grammar to the labels that aren't held out, and drop what it rejects. Empty texts stay."""
-    _send_small_batches(spark)
-    return toxicity.drop_toxic(docs, recipes.toxicity_model(docs, recipes.read_table(spark, sf_dir, "labels")))
+    with _small_batches(spark):
+        return toxicity.drop_toxic(docs, recipes.toxicity_model(docs, recipes.read_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of SimHash near copies. Empty texts are one group."""
-    _send_small_batches(spark)
-    return simhash.drop_near_duplicates(docs, shingle_words=recipes.SHINGLE_WORDS, radius=recipes.MAX_BIT_DISTANCE)
+    with _small_batches(spark):
+        return simhash.drop_near_duplicates(docs, shingle_words=recipes.SHINGLE_WORDS, radius=recipes.MAX_BIT_DISTANCE)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token shards, and list where each one lies in them."""
-    _send_small_batches(spark)
-    return recipes.token_digests(docs, output_dir)
+    with _small_batches(spark):
+        return recipes.token_digests(docs, output_dir)
 
 
 STAGES = [
@@ -70,13 +73,20 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
-def _send_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, hand texts to Python a few megabytes at a time.
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, hand texts to Python a few megabytes at a time within a block.
 
     A task holds its batch several times over, and all of those copies lie outside the executor's heap.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
 
 
 if __name__ == "__main__":
