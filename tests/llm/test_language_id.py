@@ -68,10 +68,10 @@ def test_no_labelling_beats_the_one_found():
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    texts = ["́Céa,𝒳да", "", "42", "हिन्दी 山の"]
+    texts = ["\u0301Ce\u0301a,𝒳да", "", "42", "हिन्दी 山の"]
     words = split_words(pa.array(texts))
     found = [(texts[text][start:end], SCRIPTS[script]) for text, start, end, script in zip(*words[:4])]
-    assert found[:3] == [("Céa", "Latin"), ("𝒳", "Other"), ("да", "Cyrillic")]
+    assert found[:3] == [("Ce\u0301a", "Latin"), ("𝒳", "Other"), ("да", "Cyrillic")]
     assert found[3:] == [("हिन्दी", "Devanagari"), ("山", "Han"), ("の", "Kana")]
 
 
@@ -95,7 +95,7 @@ def test_the_penalty_keeps_one_foreign_word_with_its_sentence(spark, model):
 
 def test_odd_rows_each_get_a_label(spark, model):
     assert set(model.languages) == set(SYLLABLES) and model.languages[0] == "north"
-    rows = [*odd_documents(), (20, "3.14 + ́😀"), (21, "αβγ"), (22, speech("north", 99_000) + " кова")]
+    rows = [*odd_documents(), (20, "3.14 + \u0301😀"), (21, "αβγ"), (22, speech("north", 99_000) + " кова")]
     found = identify_languages(documents(spark, rows), model).collect()
     by_id = {row["doc_id"]: row for row in found}
     assert len(found) == len(rows) and all(0 <= row["score"] <= 1 for row in found)
@@ -114,7 +114,7 @@ def test_empty_tables(spark, model):
 
 def test_a_rare_language_is_learned_however_small_the_sample(spark):
     rows = [(n, speech("north", 30, n), "north") for n in range(300)] + [(300, speech("south", 30), "south")]
-    small = fit_languages(documents(spark, rows, LABELLED), max_docs_per_language=2)
+    small = fit_languages(documents(spark, rows, LABELLED), docs_per_language=2)
     unseen = documents(spark, [(1, speech("north", 9, -1)), (2, speech("south", 9, -2))])
     assert rows_of(identify_languages(unseen, small), "doc_id", "lang_pred") == [(1, "north"), (2, "south")]
 

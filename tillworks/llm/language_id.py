@@ -21,7 +21,6 @@ from tillworks.llm.batches import CHUNK_BYTES, changes, in_chunks
 from tillworks.llm.scripts import SCRIPTS, Words, split_words
 from tillworks.llm.texts import decodable
 from tillworks.llm.viterbi import best_labels
-from tillworks.operators.ranking import top_per_group
 from tillworks.sources.literals import literal_table
 
 UNDETERMINED = "und"
@@ -54,28 +53,25 @@ class LanguageModel:
     uses_script: np.ndarray
 
 
-def fit_languages(docs: DataFrame, max_docs_per_language: int = 1000) -> LanguageModel:
+def fit_languages(docs: DataFrame, docs_per_language: int = 1000) -> LanguageModel:
     """Learn the languages that the column ``lang`` names from whole texts.
 
-    At most ``max_docs_per_language`` documents of each are read, chosen by a hash of ``doc_id``; rows that share
-    an id, or have none, are chosen together. Only sums by language and bucket are collected. Rows without a
-    language or a letter teach nothing, other columns are ignored, and an empty table gives a model that knows no
+    Of a language with more than ``docs_per_language`` documents, a hash of ``doc_id`` picks about that many; rows
+    that share an id, or have none, are picked together. Only sums by language and bucket are collected. Rows without
+    a language or a letter teach nothing, other columns are ignored, and an empty table gives a model that knows no
     language. More than ``MAX_LANGUAGES`` is an error.
     """
-    if max_docs_per_language < 1:
-        raise ValueError("max_docs_per_language must be at least 1")
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select(decodable("lang").alias("lang"), F.xxhash64("doc_id").alias("draw"), "text")
-    drawn = top_per_group(labelled.drop("text"), ["lang"], ["draw"], max_docs_per_language)
-    limits = drawn.groupBy("lang").agg(F.max("draw").alias("last_draw"), F.count("*").alias("n"))
-    # The more documents a language has, the lower is the draw at which it has enough.
-    found = limits.orderBy(F.desc("n"), "last_draw", "lang").limit(MAX_LANGUAGES + 1).collect()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    labelled = docs.where(F.col("lang").isNotNull()).select(decodable("lang").alias("lang"), draw.alias("draw"), "text")
+    last_draw = F.greatest(F.min("draw"), docs_per_language / F.count("*")).alias("last_draw")
+    limits = labelled.where(F.col("text").rlike(r"\p{L}")).groupBy("lang").agg(last_draw, F.count("*").alias("n"))
+    found = limits.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
 
     n_buckets = min(_MAX_BUCKETS, _MAX_CELLS // max(len(found), 1))
     numbered = [(row["lang"], row["last_draw"], number) for number, row in enumerate(found)]
-    quotas = F.broadcast(literal_table(docs.sparkSession, numbered, "lang string, last_draw bigint, language int"))
+    quotas = F.broadcast(literal_table(docs.sparkSession, numbered, "lang string, last_draw double, language int"))
     training = labelled.join(quotas, "lang").where(F.col("draw") <= F.col("last_draw"))
     partial = training.select("language", decodable("text").alias("text")).mapInArrow(
         lambda batches: _count_features(batches, n_buckets), "language int, feature int, n bigint"
