@@ -38,7 +38,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert encoded == mixed
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, data_dir):
+def test_an_empty_corpus_passes_through_every_stage_and_the_session_is_left_as_it_was(spark, data_dir):
     write_tables(spark, data_dir, [])
+    before = spark.conf.getAll
     result = corpus_pipeline.run(spark, data_dir)
+    assert spark.conf.getAll == before
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()

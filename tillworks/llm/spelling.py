@@ -19,7 +19,7 @@ from tillworks.operators.mutations import union_all
 from tillworks.operators.spreading import broadcast_if_small, lookup
 from tillworks.plans.staging import stage
 
-LETTER = r"[A-Za-zÀ-ÿ]"
+LETTER = r"[A-Za-z\u00C0-\u00FF]"
 
 # So few words are never worth another pass, however long they are.
 _SMALL_BLOCK = 8
