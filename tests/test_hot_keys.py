@@ -70,6 +70,7 @@ def test_copies_of_one_cafes_menu_and_reports_without_a_name(spark, skewed, keys
 def test_copies_of_one_employees_hours_in_a_payout(spark, skewed, keys, warehouse):
     logs = skewed.selectExpr(
         "string(key) AS employee_id",
+        "'p' AS project_id",
         "date'2023-10-02' AS work_date",
         "1 AS work_hours",
         "false AS required_review",

@@ -72,6 +72,12 @@ def _monthly_payment_extremes(tables: DeliveryTables) -> DataFrame:
     return extremes.withColumn("payment_sum", F.explode("payment_sum"))
 
 
+def _joined_order_counts(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """The standing report adds up a union. Only a join keeps the buckets."""
+    counts = orders.groupBy("user_id").agg(F.count("*").alias("n_orders"))
+    return users.select("user_id").join(counts, "user_id", "full").dropna(subset="user_id").fillna(0)
+
+
 def _open_prices(tables: DeliveryTables) -> DataFrame:
     return tables.dish_prices.where("date_end IS NULL").select("price", "date_end", *TASTES)
 
@@ -119,9 +125,7 @@ REWRITES: dict[str, Callable[[Snapshot, ReportParameters], DataFrame]] = {
     "unpaid_status_rows": lambda stored, p: reports.unpaid_statuses_per_city(
         bucket_by_bucket(stored, list(_BY_ORDER), reports.with_status_summary)
     ),
-    "user_order_count": lambda stored, p: bucket_by_bucket(
-        stored, list(_BY_USER), lambda users, orders: reports.orders_per_user(orders, users)
-    ),
+    "user_order_count": lambda stored, p: bucket_by_bucket(stored, list(_BY_USER), _joined_order_counts),
 }
 
 
