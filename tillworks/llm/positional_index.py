@@ -20,7 +20,8 @@ from tillworks.llm.texts import ROW_KEY, ascii_lower, or_empty, text_key, with_k
 from tillworks.operators.spreading import broadcast_if_small, lookup
 from tillworks.plans.staging import stage
 
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Listed one by one, characters become a lookup table in Java. As ranges they match several times more slowly.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 # Posted after the last word of every document. No real term is empty.
 _END = ""
 _CONTEXT_TERMS, _BITS_PER_TERM = 5, 6
@@ -28,7 +29,7 @@ _CONTEXT_TERMS, _BITS_PER_TERM = 5, 6
 
 def terms(text: Column | str) -> Column:
     """The words of a text: runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased."""
-    return F.regexp_extract_all(ascii_lower(or_empty(text)), F.lit(_TERM), 0)
+    return F.array_remove(F.split(ascii_lower(or_empty(text)), f"[{_SEPARATORS}]+"), "")
 
 
 def build_index(docs: DataFrame, folder: str | None = None) -> PositionalIndex:
