@@ -39,7 +39,8 @@ def duplicate_groups(
 
     A null text is empty, and empty texts form a group like any other. Every input row gives one result row
     and counts in ``group_size``, so repeats of the row that stays are all ``kept``. A null id stays only in
-    a group that has no other. Other columns are ignored, and an empty table gives an empty result.
+    a group that has no other. Other columns are ignored, and an empty table gives an empty result. A task holds
+    a very long text a few times over.
     """
     pick = {"smallest": F.min, "largest": F.max}[keep]
     summary = [pick("doc_id").alias("keep_id"), F.count("*").alias("group_size")]

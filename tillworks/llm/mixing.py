@@ -71,7 +71,7 @@ def plan_mix(
     A null source is a source of its own. A source without a positive weight gives nothing, nor does one of
     size 0, and repeated weights add up. A null text, like a null or negative size, has size 0. Rows with the
     same id and text each count, and are taken or left together. Null ids are allowed, other columns are left
-    alone, and an empty table gives an empty mix.
+    alone, and an empty table gives an empty mix. Counting a very long text's words takes some 20 times its size.
     """
     if not budgets or min(budgets) < 0 or max_epochs < 0:
         raise ValueError("give at least one budget; budgets and max_epochs can't be negative")

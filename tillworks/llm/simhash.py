@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     A null text is empty. Texts without words have fingerprint 0 and link like any other. Repeated rows and
     ids each give a row, judged by its own text. A null id names a component only if that has no other.
-    Other columns are ignored, and an empty table gives an empty result.
+    Other columns are ignored, and an empty table gives an empty result. A very long text costs its task some
+    tens of times its size.
     """
     return _grouped(docs, shingle_words, radius, seed, max_bucket).select(*ROW_KEY, "fingerprint", "component_id")
 
