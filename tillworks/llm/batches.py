@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +20,24 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = CHUNK_
         yield from runs_of(batch, (np.cumsum(lengths) - lengths) // size)
 
 
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass a task's batches on, and hand freed memory back to the system before, between and after them.
+
+    A Python worker outlives its tasks, and its allocators would keep all that any of them has ever needed.
+    """
+
+    def release_all() -> None:
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    release_all()
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+    release_all()
+
+
 def runs_of(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Cut a batch wherever its rows' label changes."""
     starts = np.flatnonzero(changes(labels))

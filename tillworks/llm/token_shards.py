@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.batches import changes, from_bytes, in_chunks
+from tillworks.llm.batches import changes, from_bytes, in_chunks, releasing_memory
 from tillworks.llm.bit_packing import bits_for
 from tillworks.llm.shard_format import ShardReader, ShardWriter
 from tillworks.llm.task_files import creating, new_output_folder, open_file, task_file_name
@@ -58,7 +58,7 @@ def write_token_shards(
     encoding = spark.sparkContext.broadcast(arguments)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = in_chunks(batches, "text")
+        chunks = releasing_memory(in_chunks(batches, "text"))
         for number, first in enumerate(chunks):
             encoder = shared_encoder(encoding)
             name = task_file_name(number, ".tokens")
@@ -95,7 +95,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     folder = Folder(spark, folder).location
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for shard in batch.to_pylist():
                 with open_file(f"{folder}/{shard['file']}") as file:
                     yield from _documents(ShardReader(file), shard["start"])

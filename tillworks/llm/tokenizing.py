@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from tillworks.llm.batches import as_bytes, from_bytes, offsets_of
 
 _ID_LISTS = pa.large_list(pa.uint32())
-_MAX_REMEMBERED_BYTES = 24 << 20
+_MAX_REMEMBERED_BYTES = 16 << 20
 _PIECES_PER_CALL = 500
 
 _SPACE, _NEWLINE = b" ", b"\n"
