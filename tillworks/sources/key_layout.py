@@ -60,6 +60,11 @@ class KeyLayout:
     def range_of(self, key: int | None) -> int:
         return ((key or 0) >> self.range_bits) % _MAX_RANGES
 
+    def ranges_between(self, low: int, high: int) -> set[int]:
+        """The ranges of all keys from ``low`` to ``high``."""
+        runs = range(low >> self.range_bits, (high >> self.range_bits) + 1)
+        return {run % _MAX_RANGES for run in runs[:_MAX_RANGES]}
+
     def write(self, rows: DataFrame, location: str, partition_by: str | None = None) -> None:
         """Write a new folder. Only a table without buckets may have a partition column of its own."""
         spark, options = rows.sparkSession, self._parquet_options(rows.sparkSession)
@@ -102,7 +107,7 @@ class KeyLayout:
         return spread_in_order(rows.withColumn(KEY_RANGE, self.key_range), [KEY_RANGE, *place])
 
     def _parquet_options(self, spark: SparkSession) -> dict[str, object]:
-        group_rows = math.ceil(_rows_per_file(spark) / _ROW_GROUPS_PER_FILE)
+        group_rows = rows_per_group(spark)
         return {
             "parquet.block.row.count.limit": group_rows,
             f"parquet.bloom.filter.enabled#{self.key}": True,
@@ -120,6 +125,11 @@ def buckets_for(spark: SparkSession, n_rows: float) -> int:
     return min(1 << _bits_for(max(n_rows / _rows_per_file(spark), _MIN_BUCKETS)), _MAX_BUCKETS)
 
 
+def rows_per_group(spark: SparkSession) -> int:
+    """The rows of a Parquet row group, which a filter on the key skips or reads together."""
+    return math.ceil(_rows_per_file(spark) / _ROW_GROUPS_PER_FILE)
+
+
 def ranged_layout(rows: DataFrame, key: str) -> KeyLayout:
     """Buckets and ranges that suit the number of these rows and the usual distance between their integer keys."""
     spark, n_steps = rows.sparkSession, 2 * _RANGES_AT_FIRST

@@ -9,14 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from tillworks.operators.mutations import union_all
 from tillworks.operators.ordering import large_groups
 from tillworks.operators.spreading import lookup
+from tillworks.sources.id_cover import IdCover, cover_ids
 from tillworks.sources.key_layout import KEY_RANGE, KeyLayout
 from tillworks.sources.warehouse import Snapshot
 
 MAX_LISTED_KEYS = "spark.tillworks.maxListedKeys"
 
 _DEFAULT_MAX_LISTED_KEYS = 256
+# Ids that are known to lie far apart are worth a longer list, since each spares the row groups around it.
+_STRAYS_PER_LISTED_KEY = 16
 
 
 def find(snapshot: Snapshot, name: str, key: str, values: Collection[int | str | None]) -> DataFrame:
@@ -36,12 +40,13 @@ class KeySet:
     """The keys of a batch, turned once into filters that the scans of several tables can skip data by.
 
     Up to ``spark.tillworks.maxListedKeys`` ids or texts are listed, which prunes buckets and asks Bloom filters.
-    Of more keys only the ranges are known. Either way the same rows are found.
+    More ids are covered by spans and a list of lone ones (see ``id_cover``), and dates by their range. More texts
+    can't be pushed into a scan. The same rows are found in every case.
     """
 
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
-        self._ranges: dict[tuple[str, int], set[int]] = {}
+        self._covers: dict[str, IdCover] = {}
 
     @property
     def is_listed(self) -> bool:
@@ -65,35 +70,47 @@ class KeySet:
         if not snapshot.has_files(name):
             return snapshot.read(name)
         if layout is None or layout.key not in self.keys.columns or layout.range_bits is None:
-            return snapshot.read(name, self._condition)
-        return _in_ranges(snapshot, name, self._ranges_in(layout)).where(self._condition)
+            return union_all(snapshot.read(name, condition) for condition in self._filters)
+        nearby = _in_ranges(snapshot, name, self._ranges_in(layout))
+        return union_all(nearby.where(condition) for condition in self._filters)
+
+    @cached_property
+    def _limit(self) -> int:
+        return int(self.keys.sparkSession.conf.get(MAX_LISTED_KEYS, str(_DEFAULT_MAX_LISTED_KEYS)))
 
     @cached_property
     def _values(self) -> dict[str, set]:
         """The values of each column of ids or texts, if the keys are few."""
-        limit = int(self.keys.sparkSession.conf.get(MAX_LISTED_KEYS, str(_DEFAULT_MAX_LISTED_KEYS)))
         names = [field.name for field in self.keys.schema if isinstance(field.dataType, IntegralType | StringType)]
-        listed = self.keys.select(names).take(limit + 1)
-        return {name: {row[name] for row in listed} for name in names} if len(listed) <= limit else {}
+        listed = self.keys.select(names).take(self._limit + 1)
+        return {name: {row[name] for row in listed} for name in names} if len(listed) <= self._limit else {}
 
     @cached_property
-    def _condition(self) -> Column:
+    def _filters(self) -> list[Column]:
+        """One condition for each scan. Every key meets exactly one of them."""
         condition, leading = F.lit(True), self.keys.schema[0]
+        if not self.is_listed and isinstance(leading.dataType, IntegralType):
+            return self._cover(leading.name).filters(leading.name)
         for name, values in self._values.items():
             condition &= _is_among(name, values)
         if leading.name not in self._values and not isinstance(leading.dataType, StringType):
-            # Ids and dates grow with time, so their range lets the scan skip most of the table.
+            # A batch's dates lie close together, so their range lets the scan skip most of the table.
             column = F.col(leading.name)
             ends = self.keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
             condition &= column.isNull() | column.between(*(F.lit(end).cast(leading.dataType) for end in ends))
-        return condition
+        return [condition]
+
+    def _cover(self, column: str) -> IdCover:
+        if column not in self._covers:
+            self._covers[column] = cover_ids(self.keys, column, _STRAYS_PER_LISTED_KEY * self._limit)
+        return self._covers[column]
 
     def _ranges_in(self, layout: KeyLayout) -> set[int]:
         if self.is_listed:
             return {layout.range_of(value) for value in self._values[layout.key]}
-        if (ranging := (layout.key, layout.range_bits)) not in self._ranges:
-            self._ranges[ranging] = {row[0] for row in self.keys.select(layout.key_range).distinct().collect()}
-        return self._ranges[ranging]
+        cover = self._cover(layout.key)
+        of_nulls = {layout.range_of(None)} if cover.has_null else set()
+        return of_nulls.union(*(layout.ranges_between(*cell) for cell in cover.cells))
 
 
 def bucket_by_bucket(
