@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, odd_documents, sample_rows
 from tests.support import rows_of, sample_dir
 from tillworks.llm import queries, recipes
-from tillworks.llm.language_id import fit_languages, identify_languages
+from tillworks.llm.language_id import fit_languages, identify_languages, split_by_language
 from tillworks.llm.scripts import SCRIPTS, split_words
 from tillworks.llm.viterbi import best_labels
 
@@ -127,3 +127,20 @@ def test_held_out_documents_are_identified_and_never_learned_from(spark, data_di
     found = queries.document_languages(spark, data_dir).collect()
     assert len(found) == len(truth) and all(row["lang_pred"] != "hidden" for row in found)
     assert mean(row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"] and row["spans"]) > 0.98
+
+
+def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
+    frames = {"north": '1. {}: "', "east": '{}" 😀 ', "south": "{}."}
+    parts = [(language, around.format(speech(language, 30))) for language, around in frames.items()]
+    passages = split_by_language(documents(spark, [(1, "".join(text for _, text in parts))]), model)
+    assert rows_of(passages) == [(1, number, *part) for number, part in enumerate(parts)]
+
+
+def test_the_passages_of_any_text_add_up_to_it(spark, model):
+    alternating = f"{speech('east', 20)} {speech('isle', 20)} " * 2000
+    texts = [text for _, text in odd_documents()] + [alternating, None, "1 + 1"]
+    passages = rows_of(split_by_language(documents(spark, list(enumerate(texts))), model))
+    by_text = [list(own) for _, own in itertools.groupby(passages, key=lambda passage: passage[0])]
+    assert ["".join(passage[-1] for passage in own) for own in by_text] == [text or "" for text in texts]
+    assert len(by_text[-3]) == 4000 and [own[0][2] for own in by_text[-2:]] == ["und", "und"]
+    assert rows_of(split_by_language(documents(spark, []), model)) == []

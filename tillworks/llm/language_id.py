@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ _MAX_WORD_EVIDENCE = 6
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _RESULT = "lang_pred string, score double, spans array<struct<start int, end int, lang string>>"
+_PASSAGES = "passage bigint, lang string, text string"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -94,18 +95,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     row is labelled by itself, so null and repeated ids pass through. Other columns are ignored, and an empty table
     gives an empty result. A very long text costs its task about 50 bytes a letter, and 6 more for each language.
     """
-    if switch_penalty < 0:
-        raise ValueError("switch_penalty can't be negative")
-    shared, penalty = docs.sparkSession.sparkContext.broadcast(vars(model)), round(switch_penalty * _UNITS)
-    chunk_bytes = CHUNK_BYTES * 4 // max(len(model.languages), 8)
+    return _map_labelled(docs, model, switch_penalty, _verdicts, _RESULT)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, "text", chunk_bytes):
-            labels = _label_texts(chunk["text"], LanguageModel(**shared.value), penalty)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **labels})
 
-    texts = docs.select("doc_id", decodable("text").alias("text"))
-    return texts.mapInArrow(label, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_RESULT}")
+def split_by_language(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
+    """Cut every text into passages of one language: ``doc_id``, ``passage`` from 0, ``lang`` and ``text``.
+
+    A text is cut before the first word of each span but the first, so its passages end to end are the text again.
+    One without spans, as is a null or empty one, is a single ``und`` passage. All else is as in ``identify_languages``.
+    """
+    return _map_labelled(docs, model, switch_penalty, _passages, _PASSAGES)
 
 
 def word_scores(words: Words, model: LanguageModel, penalty: int) -> np.ndarray:
@@ -127,6 +126,41 @@ def word_scores(words: Words, model: LanguageModel, penalty: int) -> np.ndarray:
     return np.where(is_candidate, scores, -2 * penalty - 1).astype(np.int32).take(words.spelling, axis=0)
 
 
+def _map_labelled(
+    docs: DataFrame,
+    model: LanguageModel,
+    switch_penalty: float,
+    present: Callable[[pa.RecordBatch, dict[str, pa.Array]], pa.RecordBatch],
+    columns: str,
+) -> DataFrame:
+    """Label the texts a chunk at a time, and have ``present`` make rows of ``doc_id`` and ``columns`` of each."""
+    if switch_penalty < 0:
+        raise ValueError("switch_penalty can't be negative")
+    shared, penalty = docs.sparkSession.sparkContext.broadcast(vars(model)), round(switch_penalty * _UNITS)
+    chunk_bytes = CHUNK_BYTES * 4 // max(len(model.languages), 8)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, "text", chunk_bytes):
+            yield present(chunk, _label_texts(chunk["text"], LanguageModel(**shared.value), penalty))
+
+    texts = docs.select("doc_id", decodable("text").alias("text"))
+    return texts.mapInArrow(label, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {columns}")
+
+
+def _verdicts(chunk: pa.RecordBatch, labels: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": chunk["doc_id"], **labels})
+
+
+def _passages(chunk: pa.RecordBatch, labels: dict[str, pa.Array]) -> pa.RecordBatch:
+    found = []
+    for row, (text, spans) in enumerate(zip(chunk["text"].to_pylist(), labels["spans"].to_pylist())):
+        languages = [span["lang"] for span in spans] or [UNDETERMINED]
+        cuts = [0, *(span["start"] for span in spans[1:]), len(text)]
+        found += [(row, number, lang, text[cuts[number] : cuts[number + 1]]) for number, lang in enumerate(languages)]
+    rows, *columns = map(list, zip(*found))
+    return pa.record_batch([chunk["doc_id"].take(rows), *columns], ["doc_id", "passage", "lang", "text"])
+
+
 def _label_texts(texts: pa.Array, model: LanguageModel, penalty: int) -> dict[str, pa.Array]:
     names, shape = pa.array([*model.languages, UNDETERMINED]), (len(texts), len(model.languages))
     predicted, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))

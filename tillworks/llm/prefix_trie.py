@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import as_bytes, from_bytes, offsets_of
 from tillworks.llm.double_array import ROOT, DoubleArrayTrie
 from tillworks.llm.texts import or_empty, word_count
+from tillworks.operators.ordering import in_order
 from tillworks.operators.spreading import even_lookup, lookup
 from tillworks.plans.staging import stage
 
@@ -61,6 +62,18 @@ class PrefixTrie:
         ends = F.coalesce("sha256", F.sha2(F.lit(""), 256))
         return self.nodes.join(digests, list(NODE_KEY), "left").withColumn("ends_sha256", ends).drop("sha256")
 
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with their ``role`` and ``text``, from the ``turns`` that the trie was built of.
+
+        Together with ``endings`` these are all conversations, with every shared beginning stored once. Both columns
+        are null at the root only. Texts travel row by row, and a very long conversation is numbered in slices.
+        """
+        said = [or_empty(name).alias(name) for name in ("role", "text")]
+        order = [F.isnotnull("turn").alias("has_turn"), "turn", _turn_digest().alias("digest")]
+        steps = turns.select(F.col("conv_id").cast("bigint"), *order, *said).dropna(subset="conv_id")
+        numbered = in_order(steps, ["conv_id"], ["has_turn", "turn", "digest"]).with_row_number("depth").rows
+        return self.nodes.join(numbered.select(*NODE_KEY, "role", "text"), list(NODE_KEY), "left")
+
 
 def build_prefix_trie(
     turns: DataFrame,
@@ -102,11 +115,15 @@ def build_prefix_trie(
     )
 
 
+def _turn_digest() -> Column:
+    role = or_empty("role")
+    spelled = F.concat_ws(":", F.octet_length(role), role, or_empty("text"))
+    return F.unhex(F.sha2(spelled, 256).substr(1, 2 * _DIGEST_BYTES))
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column) -> DataFrame:
     """One row per conversation: the digests of its turns end to end as ``path``, and their ``sizes``."""
-    conv_id, role = F.col("conv_id").cast("bigint").alias("conv_id"), or_empty("role")
-    spelled = F.concat_ws(":", F.octet_length(role), role, or_empty("text"))
-    digest = F.unhex(F.sha2(spelled, 256).substr(1, 2 * _DIGEST_BYTES))
+    conv_id, digest = F.col("conv_id").cast("bigint").alias("conv_id"), _turn_digest()
     step = F.struct("turn", digest.alias("digest"), F.coalesce(n_tokens, F.lit(0)).cast("bigint").alias("size"))
     steps = turns.select(conv_id, step.alias("step"))
     if conversations is not None:

@@ -18,7 +18,9 @@ from tillworks.llm import (
     language_id,
     license_scan,
     positional_index,
+    prefix_trie,
     recipes,
+    respelling,
     simhash,
     spelling,
     substring_dedup,
@@ -135,11 +137,22 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipes.spelling_groups(spelling.words_of(read_documents(spark, data_dir), recipes.MIN_WORD_LENGTH))
 
 
+def respelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite all documents with the usual spelling in place of each rare one."""
+    return respelling.respell(read_documents(spark, data_dir), spelling_variants(spark, data_dir))
+
+
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct beginning of a conversation, with its members and the words that sharing it saves."""
     return recipes.trie_nodes(read_table(spark, data_dir, "conversations"))
 
 
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the turns of all conversations as a tree, in which a shared beginning stands once."""
+    turns = read_table(spark, data_dir, "conversations")
+    return prefix_trie.build_prefix_trie(turns).with_turns(turns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the language of every document and of its spans, with a model that has not seen the held-out ones."""
     docs, held_out = read_documents(spark, data_dir), recipes.is_held_out(F.col("doc_id"))
@@ -147,6 +160,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def language_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut all documents into passages of one language each."""
+    docs = read_documents(spark, data_dir)
+    return language_id.split_by_language(docs, language_id.fit_languages(docs))
+
+
 def _base32(sha1_hex: Column) -> Column:
     # Ten hexadecimal digits are eight of base 32, which ``conv`` spells 0 to V.
     groups = [F.lpad(F.conv(sha1_hex.substr(start, 10), 16, 32), 8, "0") for start in range(1, 40, 10)]
