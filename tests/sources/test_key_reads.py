@@ -19,6 +19,17 @@ def test_bloom_filters_skip_what_the_extremes_of_a_text_key_cannot(spark, wareho
         assert rows_read(spark, lambda: stored_rows(tx, "keyed", keys).collect()) > 100_000
 
 
+@pytest.mark.parametrize(("n_keys", "is_pushed"), [(300, True), (5000, False)])
+def test_a_table_of_many_row_groups_is_asked_about_a_long_list_of_texts(spark, warehouse, n_keys, is_pushed):
+    rows = spark.range(150_000, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("key"), "id")
+    keys, found = frame(spark, "key string", rows_of(rows.where(F.col("id") < n_keys), "key")), []
+    with settings(spark, {ROWS_PER_FILE: 1000}), warehouse.transaction() as tx:
+        tx.replace("keyed", rows, layout=KeyLayout("key"))
+        n_read = rows_read(spark, lambda: found.extend(stored_rows(tx, "keyed", keys).collect()))
+    assert sorted(row["id"] for row in found) == list(range(n_keys))
+    assert (n_read <= 300 * 100) == is_pushed
+
+
 @pytest.mark.parametrize("max_listed_keys", [0, 10])
 def test_listed_or_not_the_keys_find_the_current_rows(spark, warehouse, max_listed_keys):
     columns = "key string, part int, value int"

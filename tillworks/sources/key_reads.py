@@ -13,14 +13,16 @@ from tillworks.operators.mutations import union_all
 from tillworks.operators.ordering import large_groups
 from tillworks.operators.spreading import lookup
 from tillworks.sources.id_cover import IdCover, cover_ids
-from tillworks.sources.key_layout import KEY_RANGE, KeyLayout
+from tillworks.sources.key_layout import KEY_RANGE, KeyLayout, rows_per_group
 from tillworks.sources.warehouse import Snapshot
 
 MAX_LISTED_KEYS = "spark.tillworks.maxListedKeys"
 
 _DEFAULT_MAX_LISTED_KEYS = 256
-# Ids that are known to lie far apart are worth a longer list, since each spares the row groups around it.
-_STRAYS_PER_LISTED_KEY = 16
+# Keys that are known to miss most row groups are worth a list that is so many times longer.
+_LONG_LIST_FACTOR = 16
+# About the least that a stored row with a text key takes. It only serves to guess the number of row groups.
+_TEXT_ROW_BYTES = 32
 
 
 def find(snapshot: Snapshot, name: str, key: str, values: Collection[int | str | None]) -> DataFrame:
@@ -41,7 +43,7 @@ class KeySet:
 
     Up to ``spark.tillworks.maxListedKeys`` ids or texts are listed, which prunes buckets and asks Bloom filters.
     More ids are covered by spans and a list of lone ones (see ``id_cover``), and dates by their range. More texts
-    can't be pushed into a scan. The same rows are found in every case.
+    get a longer list where a table has more row groups than keys. The same rows are found in every case.
     """
 
     def __init__(self, keys: DataFrame) -> None:
@@ -69,6 +71,8 @@ class KeySet:
         layout = snapshot.layout(name)
         if not snapshot.has_files(name):
             return snapshot.read(name)
+        if layout and self._is_worth_long_list(snapshot, name, layout.key):
+            return snapshot.read(name, _is_among(layout.key, self._leading_texts))
         if layout is None or layout.key not in self.keys.columns or layout.range_bits is None:
             return union_all(snapshot.read(name, condition) for condition in self._filters)
         nearby = _in_ranges(snapshot, name, self._ranges_in(layout))
@@ -100,9 +104,23 @@ class KeySet:
             condition &= column.isNull() | column.between(*(F.lit(end).cast(leading.dataType) for end in ends))
         return [condition]
 
+    @cached_property
+    def _leading_texts(self) -> set[str | None]:
+        """The distinct values of the first column; none if they are too many even for a long list."""
+        limit = _LONG_LIST_FACTOR * self._limit
+        listed = self.keys.select(self.keys.columns[0]).distinct().take(limit + 1)
+        return {row[0] for row in listed} if len(listed) <= limit else set()
+
+    def _is_worth_long_list(self, snapshot: Snapshot, name: str, key: str) -> bool:
+        leading = self.keys.schema[0]
+        if self.is_listed or leading.name != key or not isinstance(leading.dataType, StringType):
+            return False
+        n_groups = snapshot.size(name) / (_TEXT_ROW_BYTES * rows_per_group(snapshot.spark))
+        return n_groups > self._limit and 0 < len(self._leading_texts) < n_groups
+
     def _cover(self, column: str) -> IdCover:
         if column not in self._covers:
-            self._covers[column] = cover_ids(self.keys, column, _STRAYS_PER_LISTED_KEY * self._limit)
+            self._covers[column] = cover_ids(self.keys, column, _LONG_LIST_FACTOR * self._limit)
         return self._covers[column]
 
     def _ranges_in(self, layout: KeyLayout) -> set[int]:

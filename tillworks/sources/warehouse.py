@@ -132,6 +132,10 @@ class Snapshot:
         """The folders that hold a table, for readers outside this library. Compact an amended table first."""
         return self._locations(name, self.tables[name])
 
+    def size(self, name: str) -> int:
+        """The bytes of a table's files."""
+        return sum(self._root.size(f"{name}/{folder}") for folder in self.tables[name].folders)
+
     def _unamended(self, name: str) -> DataFrame:
         if query := self.views.get(name):
             return self.spark.sql(query, **{table: self.read(table) for table in re.findall(r"{(\w+)}", query)})
