@@ -16,6 +16,7 @@ from tillworks.llm import queries, recipes
 from tillworks.llm.batches import offsets_of
 from tillworks.llm.double_array import NO_SLOT, DoubleArrayTrie
 from tillworks.llm.prefix_trie import build_prefix_trie
+from tillworks.llm.trie_paths import cut_paths, steps_of
 
 PATHS = st.lists(st.lists(st.sampled_from([0, 1, 2, 70, 200]), max_size=5).map(tuple), max_size=40)
 
@@ -89,6 +90,25 @@ def test_two_very_long_conversations_part_at_their_last_turn(spark):
     assert rows_of(nodes.where("depth = 0"), "n_leaves", "saved_tokens") == [(2, 2 * (length - 1))]
 
 
+@pytest.mark.parametrize("turns_per_piece", [1, 3])
+def test_conversations_in_pieces_match_brute_force_wherever_they_fork_or_end(spark, as_if_large, turns_per_piece):
+    draw, said = random.Random(2), [("user", "a b"), ("user", "c"), ("", "")]
+    talks = {n: draw.choices(said, [8, 2, 1], k=draw.randrange(14)) for n in draw.sample(range(-50, 2000), 200)}
+    talks |= {3000: said * 50, 3001: said * 49 + said[::-1], 3002: said[::-1] + said * 49, -100: said * 20}
+    rows = [(n, place or None, *turn) for n, talk in talks.items() for place, turn in enumerate(talk)]
+    listed = frame(spark, "conv_id bigint", [(n,) for n in [*talks, None]])
+    shuffled = turns(spark, draw.sample(rows, len(rows)))
+    trie = build_prefix_trie(shuffled, listed, turns_per_shard=300, turns_per_piece=turns_per_piece)
+    assert rows_of(trie.with_ending_digests().drop("n_tokens")) == in_any_order(trie_nodes(talks))
+
+
+def test_the_turns_of_one_huge_conversation_are_gathered_only_piece_by_piece(spark):
+    rows = spark.range(5000).selectExpr("0 AS conv_id", "id AS turn", "'user' AS role", "'Hi' AS text")
+    pieces = cut_paths(steps_of(rows, F.lit(1).cast("bigint").alias("size")), 100).collect()
+    assert max(len(piece["sizes"]) for piece in pieces) == 102 and sum(sum(piece["sizes"]) for piece in pieces) == 5000
+    assert len({bytes(piece["path"]) for piece in pieces}) == len(pieces) == 51
+
+
 def test_copies_of_one_conversation_never_meet_in_one_task(spark, as_if_large):
     rows = spark.range(24_000).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "'Hi' AS text")
     found = []

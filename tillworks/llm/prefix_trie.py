@@ -7,11 +7,15 @@ its paths into a double-array trie and walks them through it.
 Only the nodes along a shard's borders also occur in other shards. Every shard is shown the first path of the next
 one and leaves the nodes on it to be counted there. Each node is thus counted once, and the figures of the shared
 upper nodes merge by plain sums.
+
+A long conversation is cut into pieces that are sharded like any path (see ``trie_paths``), so one that holds a
+third of all turns spans many shards as well.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import functools
 import hashlib
 import itertools
 import math
@@ -25,17 +29,16 @@ from pyspark.sql import functions as F
 from tillworks.llm.batches import as_bytes, from_bytes, offsets_of
 from tillworks.llm.double_array import ROOT, DoubleArrayTrie
 from tillworks.llm.texts import or_empty, word_count
-from tillworks.operators.ordering import in_order
-from tillworks.operators.spreading import even_lookup, lookup
+from tillworks.llm.trie_paths import DIGEST_BYTES, cut_paths, steps_of, whole_paths, with_depth, with_tails
+from tillworks.operators.spreading import broadcast_if_small, even_lookup, lookup
 from tillworks.plans.staging import stage
 
 NODE_KEY = ("conv_id", "depth")
 
-_DIGEST_BYTES = 16
 _SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _SHARD_NODES = (
     "conv_id bigint, depth bigint, parent_conv_id bigint, n_convs bigint, n_children bigint, n_leaves bigint, "
-    "saved_tokens bigint, n_tokens bigint, ending_ids array<bigint>, prefix binary, parent_prefix binary"
+    "saved_tokens bigint, n_tokens bigint, ending_ids array<bigint>, prefix binary, parent_prefix binary, band bigint"
 )
 _NODES_PER_BATCH = 10_000
 
@@ -68,10 +71,7 @@ class PrefixTrie:
         Together with ``endings`` these are all conversations, with every shared beginning stored once. Both columns
         are null at the root only. Texts travel row by row, and a very long conversation is numbered in slices.
         """
-        said = [or_empty(name).alias(name) for name in ("role", "text")]
-        order = [F.isnotnull("turn").alias("has_turn"), "turn", _turn_digest().alias("digest")]
-        steps = turns.select(F.col("conv_id").cast("bigint"), *order, *said).dropna(subset="conv_id")
-        numbered = in_order(steps, ["conv_id"], ["has_turn", "turn", "digest"]).with_row_number("depth").rows
+        numbered = with_depth(steps_of(turns, *[or_empty(name).alias(name) for name in ("role", "text")]))
         return self.nodes.join(numbered.select(*NODE_KEY, "role", "text"), list(NODE_KEY), "left")
 
 
@@ -81,6 +81,7 @@ def build_prefix_trie(
     *,
     n_tokens: Column | None = None,
     turns_per_shard: int = 500_000,
+    turns_per_piece: int = 4096,
 ) -> PrefixTrie:
     """Build the trie of the rows (``conv_id``, ``turn``, ``role``, ``text``), from a root without a turn.
 
@@ -90,16 +91,37 @@ def build_prefix_trie(
     A null role or text is empty. A null ``turn`` comes first, equal turns follow in an order that their content
     fixes, and repeated rows are all kept. Rows without a ``conv_id`` belong to no conversation. Other columns are
     ignored, and without a conversation there is no node. Texts of any length stay in the task that reads them.
-    Only a conversation's digests travel together, and they cost its shard's task about 300 bytes a turn.
+    Only digests travel together, ``turns_per_piece`` of a conversation at a time, and they cost a shard's task about
+    300 bytes a turn. Neither the size of a piece nor that of a shard changes the result.
     """
-    if turns_per_shard < 1:
-        raise ValueError("turns_per_shard must be at least 1")
-    paths = _paths(turns, conversations, word_count("text") if n_tokens is None else n_tokens)
+    if min(turns_per_shard, turns_per_piece) < 1:
+        raise ValueError("turns_per_shard and turns_per_piece must be at least 1")
+    size = F.coalesce(word_count("text") if n_tokens is None else n_tokens, F.lit(0)).cast("bigint")
+    steps = named = steps_of(turns, size.alias("size"))
+    if conversations is not None:
+        listed = conversations.select(F.col("conv_id").cast("bigint")).dropna()
+        named = steps.unionByName(listed, allowMissingColumns=True)
+    trie_of = functools.partial(_trie_of, turns_per_shard=turns_per_shard, turns_per_piece=turns_per_piece)
+
+    long = stage(steps.groupBy("conv_id").count().where(F.col("count") >= turns_per_piece).select("conv_id"))
+    if long.isEmpty():
+        return trie_of(whole_paths(named))
+    long, is_lower = broadcast_if_small(long), F.col("band") > 0
+    pieces = stage(cut_paths(lookup(steps, long, ["conv_id"], "left_semi"), turns_per_piece))
+    # A node's own counts don't depend on tails. So a first pass gives the tails, however many bands there are.
+    pieces = stage(with_tails(pieces, trie_of(pieces.where(is_lower), has_links=True).nodes, turns_per_piece))
+    upper = trie_of(whole_paths(lookup(named, long, ["conv_id"], "left_anti")).unionByName(pieces.where(~is_lower)))
+    lower = trie_of(pieces.where(is_lower), has_links=True)
+    return PrefixTrie(upper.nodes.unionByName(lower.nodes), upper.endings.unionByName(lower.endings))
+
+
+def _trie_of(paths: DataFrame, turns_per_shard: int, turns_per_piece: int, has_links: bool = False) -> PrefixTrie:
+    """The nodes of these paths at their depths in the whole trie, without stubs, links or a root above links."""
     parts = stage(_in_shards(stage(paths), turns_per_shard).groupBy("shard").applyInArrow(_shard_nodes, _SHARD_NODES))
 
     is_shared, under_shared = F.col("prefix").isNotNull(), F.col("parent_prefix").isNotNull()
     sums = [F.min("conv_id").alias("conv_id"), *[F.sum(name).alias(name) for name in _SUMS]]
-    shared = stage(parts.where(is_shared).groupBy("prefix", "parent_prefix", "depth", "n_tokens").agg(*sums))
+    shared = stage(parts.where(is_shared).groupBy("prefix", "parent_prefix", "band", "depth", "n_tokens").agg(*sums))
     names = shared.select("prefix", "conv_id")
 
     nodes = parts.where(~is_shared).drop("ending_ids").unionByName(shared, allowMissingColumns=True)
@@ -109,37 +131,22 @@ def build_prefix_trie(
 
     endings = parts.where(F.size("ending_ids") > 0)
     renamed = lookup(endings.where(is_shared).drop("conv_id"), names, ["prefix"])
+    endings = endings.where(~is_shared).unionByName(renamed)
+
+    place = F.col("depth") - int(has_links)
+    is_real, depth = place.between(int(has_links), turns_per_piece), F.col("band") * turns_per_piece + place
     return PrefixTrie(
-        nodes.select(*NODE_KEY, "parent_conv_id", *_SUMS, "n_tokens"),
-        endings.where(~is_shared).unionByName(renamed).select(*NODE_KEY, "ending_ids"),
+        nodes.where(is_real).select("conv_id", depth.alias("depth"), "parent_conv_id", *_SUMS, "n_tokens"),
+        endings.where(is_real).select("conv_id", depth.alias("depth"), "ending_ids"),
     )
 
 
-def _turn_digest() -> Column:
-    role = or_empty("role")
-    spelled = F.concat_ws(":", F.octet_length(role), role, or_empty("text"))
-    return F.unhex(F.sha2(spelled, 256).substr(1, 2 * _DIGEST_BYTES))
-
-
-def _paths(turns: DataFrame, conversations: DataFrame | None, n_tokens: Column) -> DataFrame:
-    """One row per conversation: the digests of its turns end to end as ``path``, and their ``sizes``."""
-    conv_id, digest = F.col("conv_id").cast("bigint").alias("conv_id"), _turn_digest()
-    step = F.struct("turn", digest.alias("digest"), F.coalesce(n_tokens, F.lit(0)).cast("bigint").alias("size"))
-    steps = turns.select(conv_id, step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    in_order = F.sort_array(F.collect_list("step")).alias("steps")
-    gathered = steps.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(in_order)
-    path = F.unhex(F.array_join(F.transform("steps.digest", lambda digest: F.hex(digest)), ""))
-    return gathered.select("conv_id", path.alias("path"), F.col("steps.size").alias("sizes"))
-
-
 def _in_shards(paths: DataFrame, turns_per_shard: int) -> DataFrame:
     """The paths with their ``shard``. Each shard but the last also gets the next one's first path, as ``is_next``."""
-    n_turns = paths.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0
+    n_turns, order = paths.agg(F.sum(F.size("sizes") + 1)).first()[0] or 0, ("path", "conv_id")
     n_shards = max(math.ceil(n_turns / turns_per_shard), paths.sparkSession.sparkContext.defaultParallelism)
-    sharded = stage(paths.repartitionByRange(n_shards, "path", "conv_id").withColumn("shard", F.spark_partition_id()))
-    firsts = sharded.groupBy("shard").agg(F.min(F.struct("path", "conv_id", "sizes")).alias("first"))
+    sharded = stage(paths.repartitionByRange(n_shards, *order).withColumn("shard", F.spark_partition_id()))
+    firsts = sharded.groupBy("shard").agg(F.min(F.struct(*order, *paths.drop(*order).columns)).alias("first"))
     # This window has one row per shard.
     shown = firsts.select("first.*", F.lag("shard").over(Window.orderBy("shard")).alias("shard")).dropna(subset="shard")
     return sharded.withColumn("is_next", F.lit(False)).unionByName(shown.withColumn("is_next", F.lit(True)))
@@ -149,8 +156,8 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     """One shard's share of the figures of each node that its members reach."""
     rows = shard.sort_by([("path", "ascending"), ("conv_id", "ascending")]).combine_chunks().to_batches()[0]
     data, byte_offsets = as_bytes(rows["path"])
-    turn_ids = from_bytes(data, np.arange(0, len(data) + 1, _DIGEST_BYTES)).dictionary_encode().indices.to_numpy()
-    offsets = byte_offsets // _DIGEST_BYTES
+    turn_ids = from_bytes(data, np.arange(0, len(data) + 1, DIGEST_BYTES)).dictionary_encode().indices.to_numpy()
+    offsets = byte_offsets // DIGEST_BYTES
     trie = DoubleArrayTrie(turn_ids, offsets)
 
     # Every path visits the root, and then one node for each turn.
@@ -170,6 +177,12 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     n_children = np.bincount(parent[is_counted & (depth > 0)], minlength=n_nodes)
     # Paths are sorted, so a node's subtree is what is first visited from there to the end of its last visitor.
     subtree_end = visits[visitor[first_visit] + np.bincount(visited)]
+    last_nodes = visited[visits[1 : n_members + 1] - 1]
+
+    def of_tails(name: str) -> np.ndarray:
+        sums = np.zeros(n_nodes, np.int64)
+        np.add.at(sums, last_nodes, rows[name].to_numpy()[:n_members])
+        return sums
 
     def over_subtree(values: np.ndarray) -> np.ndarray:
         at_first_visit = np.zeros(len(visited), np.int64)
@@ -180,7 +193,6 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     prefixes = np.full(n_nodes, None)
     for row in [0, *range(n_members, len(rows))]:
         prefixes[visited[visits[row] : visits[row + 1]]] = np.fromiter(_prefixes(rows["path"][row].as_py()), object)
-    last_nodes = visited[visits[1 : n_members + 1] - 1]
     ending_offsets = offsets_of(np.bincount(last_nodes, minlength=n_nodes)).astype(np.int32)
     nodes = {
         "conv_id": smallest,
@@ -188,12 +200,13 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
         "parent_conv_id": pa.array(smallest[parent], mask=depth == 0),
         "n_convs": n_convs,
         "n_children": n_children,
-        "n_leaves": over_subtree(is_counted & (n_children == 0)),
-        "saved_tokens": over_subtree((n_convs - is_counted) * n_tokens),
+        "n_leaves": over_subtree((is_counted & (n_children == 0)) + of_tails("tail_forks")),
+        "saved_tokens": over_subtree((n_convs - is_counted) * n_tokens + of_tails("tail_saved")),
         "n_tokens": n_tokens,
         "ending_ids": pa.ListArray.from_arrays(ending_offsets, ids[np.argsort(last_nodes, kind="stable")]),
         "prefix": pa.array(prefixes, pa.binary()),
         "parent_prefix": pa.array(prefixes[parent], pa.binary(), mask=depth == 0),
+        "band": rows["band"].to_numpy()[visitor[first_visit]] * (depth > 0),
     }
     return pa.table(nodes).filter(n_convs > 0)
 
@@ -201,9 +214,9 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
 def _prefixes(path: bytes) -> Iterator[bytes]:
     """A name that all shards agree on for each node of a path, the root included."""
     running = hashlib.sha256()
-    for start in range(0, len(path) + 1, _DIGEST_BYTES):
-        yield running.digest()[:_DIGEST_BYTES]
-        running.update(path[start : start + _DIGEST_BYTES])
+    for start in range(0, len(path) + 1, DIGEST_BYTES):
+        yield running.digest()[:DIGEST_BYTES]
+        running.update(path[start : start + DIGEST_BYTES])
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
