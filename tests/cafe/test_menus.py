@@ -52,3 +52,14 @@ def test_documents_beyond_the_parsers_limits_keep_their_entries(spark):
     texts += [f'{{"c": {{"d": 3, "long": {"9" * 1200}}}}}', f'{{"deep": {"[" * 900}{"]" * 900}, "c": {{"d": 4}}}}']
     found = rows_of(menus.menu_entries(documents(spark, texts)), "dish", "price")
     assert found == [("d", 2), ("d", 3), ("d", 4), (key, 1), ("long", None)]
+
+
+def test_documents_are_judged_in_python_only_if_the_parser_refuses_a_long_one(spark):
+    restaurants = frame(spark, "name string, restaurant_type string", [(str(n), "bar") for n in range(1, 9)])
+    long, deep = json.dumps({"c": {f"dish {n}": n for n in range(9000)}}), f'{{"c": {"[" * 1200}{"]" * 1200}}}'
+    texts, reasons = ["{}", None, "[]", long], ["unknown_restaurant", "missing_document", "not_a_json_object", None]
+    judged = menus.judge_documents(documents(spark, texts).repartition(2), restaurants)
+    assert [reason for _, reason in rows_of(judged, "cafe_name", "reason")] == reasons
+    assert "Python" not in final_plan(judged)
+    judged = menus.judge_documents(documents(spark, [*texts, deep, deep[:-1]]), restaurants)
+    assert [reason for _, reason in rows_of(judged, "cafe_name", "reason")] == [*reasons, None, "not_a_json_object"]

@@ -3,7 +3,7 @@
 import json
 from datetime import datetime, timedelta
 
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 from tillworks.payroll import history, indexing, projects, rates, reports
 
 NOON = datetime(2023, 10, 20, 12)
@@ -53,6 +53,16 @@ def test_a_bad_element_is_rejected_alone_and_a_bad_list_as_a_whole(spark):
     ]
 
 
+def test_lists_are_read_in_python_only_if_the_parser_refuses_a_long_one(spark):
+    # Made-up requests. The second nests deeper than the parser allows.
+    plain = '[{"employee_id": "a", "rate_change": 5}]'
+    deep = f'[{{"note": {"[" * 1200}{"]" * 1200}, "employee_id": "b", "rate_change": 6}}]'
+    ordinary = rates.parse_changes(calls(spark, "input_json string", [(plain,), (None,)]).repartition(2))
+    assert "Python" not in final_plan(ordinary)
+    mixed = rates.parse_changes(calls(spark, "input_json string", [(plain,), (None,), (deep,)]))
+    assert rows_of(mixed, "employee_id", "rate_change") == [(None, None), ("a", 5), ("b", 6)]
+
+
 def test_a_rate_lifted_past_the_mean_is_raised_twice(spark):
     indexed = indexing.index_rates(staff(spark, 900, 990, 1000, 1110, None))
     assert rows_of(indexed, "old_rate", "rate", "n_raises") == [

@@ -27,13 +27,16 @@ _PRICE = r"[0-9]{1,10}(\.[0-9]{1,2})?"
 def judge_documents(raw_menu: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every raw document with its restaurant's key, and with a ``reason`` if it can't be used."""
     document = F.col("menu")
-    reason = (
-        F.when(document.isNull(), "missing_document")
-        .when(F.isnull("restaurant_type"), UNKNOWN_RESTAURANT)
-        .when(~json_values.is_object(document), "not_a_json_object")
-    )
-    typed = of_restaurants(raw_menu, restaurants, "left")
-    return typed.select(restaurant_key(), "cafe_name", document, reason.alias("reason"))
+
+    def judged(rows: DataFrame, within_limits: bool) -> DataFrame:
+        reason = (
+            F.when(document.isNull(), "missing_document")
+            .when(F.isnull("restaurant_type"), UNKNOWN_RESTAURANT)
+            .when(~json_values.is_object(document, within_limits=within_limits), "not_a_json_object")
+        )
+        return rows.select(restaurant_key(), "cafe_name", document, reason.alias("reason"))
+
+    return json_values.read_apart(of_restaurants(raw_menu, restaurants, "left"), "menu", judged)
 
 
 def of_restaurants(documents: DataFrame, restaurants: DataFrame, how: str = "inner") -> DataFrame:

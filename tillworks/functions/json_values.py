@@ -10,11 +10,13 @@ that ``members``, ``elements`` and ``fields`` take it apart into values whose fi
 their type: a brace, a bracket, a quote, or else the number or word as it was written.
 
 The parser's limits on keys and nesting can't be lifted, so a long document that it refuses gets a second
-reading in ``json_fallback``. Only those documents leave the JVM.
+reading in ``json_fallback``. Only those documents leave the JVM: see ``read_apart``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -82,21 +84,40 @@ def _is_one_value(document: Column) -> Column:
     return F.slice(values, 2, 2).eqNullSafe(F.array(_marker(document)))
 
 
+def _is_refused(document: Column) -> Column:
+    return document.isNotNull() & may_exceed_limits(document) & ~_is_one_value(document)
+
+
 def _second_reading(document: Column) -> Column:
     """A well-formed document that the parser refuses, rewritten so that it doesn't; null for any other."""
-    refused = F.when(may_exceed_limits(document) & ~_is_one_value(document), document)
+    refused = F.when(_is_refused(document), document)
     return F.arrow_udf(json_fallback.within_limits, StringType())(F.make_valid_utf8(refused))
 
 
+def read_apart(rows: DataFrame, column: str, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Apply ``read(rows, within_limits)``, which treats each row by itself, to the two kinds of documents in turn.
+
+    Only the rows that need a second reading pass a Python step. If there are none, the plan has no such step.
+    """
+    is_refused = _is_refused(F.col(column))
+    if rows.where(is_refused).isEmpty():
+        return read(rows, True)
+    return read(rows.where(~is_refused), True).unionByName(read(rows.where(is_refused), False))
+
+
 def is_object(document: Column, *, within_limits: bool = False) -> Column:
     """Whether the whole text is a well-formed JSON object; false for null. ``within_limits`` spares Python."""
-    is_read_again = F.lit(False) if within_limits else _second_reading(document).isNotNull()
-    return opens_object(document) & (_is_one_value(document) | is_read_again)
+    return opens_object(document) & _is_well_formed(document, within_limits)
+
 
+def is_array(document: Column, *, within_limits: bool = False) -> Column:
+    """Whether the whole text is a well-formed JSON array; false for null. ``within_limits`` spares Python."""
+    return document.rlike(r"\A\s*\[") & _is_well_formed(document, within_limits)
 
-def is_array(document: Column) -> Column:
-    """Whether the whole text is a well-formed JSON array; false for null."""
-    return document.rlike(r"\A\s*\[") & (_is_one_value(document) | _second_reading(document).isNotNull())
+
+def _is_well_formed(document: Column, within_limits: bool) -> Column:
+    is_read_again = F.lit(False) if within_limits else _second_reading(document).isNotNull()
+    return _is_one_value(document) | is_read_again
 
 
 def preserve_scalars(document: Column, *, within_limits: bool = False) -> Column:

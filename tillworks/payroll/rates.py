@@ -26,9 +26,14 @@ def parse_changes(calls: DataFrame) -> DataFrame:
     A call that isn't a list gives one rejected row with a null ``position``; elements count from 1.
     """
     document, element = F.col("input_json"), F.col("element")
-    listed = F.when(json_values.is_array(document), json_values.elements(json_values.preserve_scalars(document)))
+
+    def listed(rows: DataFrame, within_limits: bool) -> DataFrame:
+        is_list = json_values.is_array(document, within_limits=within_limits)
+        values = json_values.elements(json_values.preserve_scalars(document, within_limits=within_limits))
+        return rows.select(*CALL_ORDER, F.when(is_list, values).alias("elements"))
+
     elements = (
-        calls.select(*CALL_ORDER, listed.alias("elements"))
+        json_values.read_apart(calls, "input_json", listed)
         .select(*CALL_ORDER, F.array_size("elements").alias("size"), F.posexplode_outer("elements"))
         .where("pos IS NOT NULL OR size IS NULL")
         .withColumn("element", json_values.fields(F.col("col"), "employee_id", "rate_change"))
