@@ -7,9 +7,19 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import AS_IF_LARGE, add_file, assert_matches_sql, files_opened, final_plan, rows_of, settings
+from tests.support import (
+    AS_IF_LARGE,
+    add_file,
+    assert_matches_sql,
+    files_opened,
+    final_plan,
+    largest_shuffle_read,
+    rows_of,
+    settings,
+)
 from tillworks.delivery import jobs, log_store, queries, recording, sql
 from tillworks.operators.ordering import MAX_GROUP_ROWS
+from tillworks.operators.spreading import MAX_BROADCAST_BYTES
 from tillworks.sources.key_layout import ROWS_PER_FILE
 from tillworks.sources.upkeep import compact_table
 from tillworks.sources.warehouse import Warehouse
@@ -17,6 +27,12 @@ from tillworks.streaming.delivery import stream_add_payment, stream_user_logs_in
 
 NOON = datetime(2021, 6, 1, 12)
 N_ORDERS = 4000
+# Spark splits a skewed join only from some size on, which these settings bring down to that of a test.
+SKEW_AT_ANY_SIZE = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+}
 
 
 def payment(call_id, order_id):
@@ -102,5 +118,48 @@ def test_a_visitors_history_follows_the_stream_and_doubles_nothing(spark, data_d
         add_file(data_dir, "user_logs", [("v", event, NOON)])
         stream_user_logs_ingest(spark, data_dir, warehouse_dir)
     assert rows_of(jobs.read_visitor_history(spark, warehouse_dir, "v"), "event") == [("home",)] * 3 + [("search",)]
+    assert_matches_sql(jobs.read_user_actions(spark, warehouse_dir), data_dir, sql.USER_ACTIONS)
     compact_table(spark, warehouse_dir, log_store.BY_VISITOR)
+    assert_matches_sql(jobs.read_user_actions(spark, warehouse_dir), data_dir, sql.USER_ACTIONS)
     assert_matches_sql(queries.user_actions(spark, data_dir, warehouse_dir=warehouse_dir), data_dir, sql.USER_ACTIONS)
+
+
+@pytest.fixture(scope="module")
+def grown_log(spark, tmp_path_factory):
+    """A sorted log with two busy visitors, then late, undated and repeated rows for a few. Returns both folders."""
+
+    def events(visitor, minutes):
+        return [(visitor, [None, "a", "b"][n % 3], NOON + timedelta(minutes=n) if n % 7 else None) for n in minutes]
+
+    data_dir, warehouse_dir = (str(tmp_path_factory.mktemp(name)) for name in ("data", "warehouse"))
+    ordinary = [row for n in range(1000) for row in events(f"v{n}", range(10))]
+    first = ordinary + events("busy", range(300)) + events("was busy", range(300)) + events("rising", range(90))
+    later = events("v1", range(-5, 5)) + events("new", range(3)) + events(None, range(3))
+    later += events("busy", range(-20, 40)) + events("rising", range(60, 150))
+    with settings(spark, {MAX_GROUP_ROWS: 100}):
+        add_file(data_dir, "user_logs", first)
+        jobs.partition_user_logs(spark, data_dir, warehouse_dir)
+        jobs.cluster_user_logs(spark, data_dir, warehouse_dir)
+        add_file(data_dir, "user_logs", later)
+        jobs.partition_user_logs(spark, data_dir, warehouse_dir)
+    return data_dir, warehouse_dir
+
+
+def test_after_an_append_only_the_touched_histories_are_shuffled_and_sorted(spark, grown_log):
+    data_dir, warehouse_dir = grown_log
+    numbered = queries.user_actions(spark, data_dir, warehouse_dir=warehouse_dir)
+    assert largest_shuffle_read(spark, numbered.collect) <= 20 + 3 + 360 + 180
+    assert "Bucketed: true" in ran(numbered) and not re.search("Sort .*is_undated", ran(numbered))
+    assert_matches_sql(numbered, data_dir, sql.USER_ACTIONS)
+
+
+def test_with_many_touched_visitors_the_buckets_are_sorted_where_they_lie(spark, grown_log):
+    data_dir, warehouse_dir = grown_log
+    # Room for the three busy visitors, but not for the five touched ones.
+    with settings(spark, AS_IF_LARGE | SKEW_AT_ANY_SIZE | {MAX_GROUP_ROWS: 100, MAX_BROADCAST_BYTES: 80}):
+        numbered = jobs.read_user_actions(spark, warehouse_dir)
+        assert largest_shuffle_read(spark, numbered.collect) < 360
+        assert re.search("Sort .*is_undated", ran(numbered))
+        assert_matches_sql(numbered, data_dir, sql.USER_ACTIONS)
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(jobs.read_user_actions(spark, warehouse_dir), data_dir, sql.USER_ACTIONS)

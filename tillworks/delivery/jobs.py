@@ -239,6 +239,11 @@ def read_visitor_history(spark: SparkSession, warehouse_dir: str, visitor_uuid:
     return log_store.read_visitor(Warehouse(spark, warehouse_dir).snapshot(), visitor_uuid)
 
 
+def read_user_actions(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every visitor's events, numbered in time order, from the log stored by visitor and all appends to it."""
+    return log_store.stored_actions(Warehouse(spark, warehouse_dir).snapshot())
+
+
 def slowest_statements(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 5) -> DataFrame:
     """The logged statements that took the most time in total, also stored as CSV."""
     slowest = statements.slowest(statements.executions_in(load_table(spark, data_dir, "call_log")), n)

@@ -2,6 +2,8 @@
 
 The second follows every append to the first. It is bucketed by ``slice``, which is a whole history for most
 visitors. A busy visitor's is cut into many, each of which knows the number of ``rows_before`` it.
+
+An append leaves the sorted rows as they are, so only the visitors that it touches need numbering anew.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import or_zero
-from tillworks.operators.ordering import in_order
+from tillworks.operators.ordering import in_order, large_groups
+from tillworks.operators.spreading import broadcast_if_small, fits_broadcast, lookup
 from tillworks.plans.staging import stage
 from tillworks.sources import layouts
 from tillworks.sources.files import files_digest
@@ -30,6 +33,7 @@ _SORTED = "user_logs_sorted"
 
 # A declared order puts nulls first, so a flag goes ahead of each column whose nulls belong last.
 _SLICE, _WITHIN_SLICE = ["visitor_uuid", "slice"], ["is_undated", "datetime", "is_unnamed", "event"]
+_TIME_ORDER = ["datetime", "event"]
 
 
 def store_by_quarter(tx: Transaction, user_logs: DataFrame) -> DataFrame:
@@ -56,8 +60,7 @@ def whole_log(snapshot: Snapshot, given: Callable[[], DataFrame]) -> DataFrame:
     if not snapshot.has(BY_QUARTER):
         return given()
     stored = snapshot.read(BY_QUARTER).drop(layouts.PERIOD)
-    is_whole = _LOADED in snapshot.marks or not snapshot.tables[BY_QUARTER].awaits_seed
-    return stored if is_whole else stored.unionByName(given().exceptAll(stored))
+    return stored if _is_whole(snapshot) else stored.unionByName(given().exceptAll(stored))
 
 
 def append_by_quarter(tx: Transaction, user_logs: DataFrame) -> DataFrame:
@@ -76,7 +79,9 @@ def store_by_visitor(tx: Transaction, user_logs: DataFrame) -> None:
     """Store the whole log in buckets that are each one file, sorted by visitor and time."""
     layout = KeyLayout("slice", buckets_for(tx.spark, user_logs.count()), order=_SLICE + _WITHIN_SLICE)
     tx.replace(BY_VISITOR, _in_slices(user_logs), layout=layout)
-    tx.marks[_SORTED] = {"files": files_digest(user_logs), "folders": tx.tables[BY_VISITOR].folders}
+    files = files_digest(user_logs)
+    is_in_step = bool(files) and tx.has(BY_QUARTER) and files == files_digest(tx.read(BY_QUARTER))
+    tx.marks[_SORTED] = {"files": files, "folders": tx.tables[BY_VISITOR].folders, "is_in_step": is_in_step}
 
 
 def read_visitor(snapshot: Snapshot, visitor_uuid: str) -> DataFrame:
@@ -97,11 +102,39 @@ def is_sorted_copy(snapshot: Snapshot, user_logs: DataFrame) -> bool:
     return bool(is_untouched and done["files"] and done["files"] == files_digest(user_logs))
 
 
+def follows_whole_log(snapshot: Snapshot) -> bool:
+    """Whether the quarterly store is the whole log, and the store by visitor is known to hold the same rows."""
+    return bool(snapshot.layout(BY_VISITOR) and snapshot.marks[_SORTED].get("is_in_step") and _is_whole(snapshot))
+
+
 def presorted_actions(snapshot: Snapshot) -> DataFrame:
     """Number every visitor's events in a sorted copy. Its layout is the window's, so nothing is shuffled or sorted."""
-    step = or_zero("rows_before") + F.row_number().over(Window.partitionBy(*_SLICE).orderBy(*_WITHIN_SLICE))
-    actions = snapshot.read_bucketed(BY_VISITOR).where("visitor_uuid IS NOT NULL")
-    return actions.select("visitor_uuid", step.alias("step"), "event", "datetime")
+    return _numbered_by_slice(snapshot.read_bucketed(BY_VISITOR))
+
+
+def stored_actions(snapshot: Snapshot) -> DataFrame:
+    """Number every visitor's events in the store by visitor, whatever it has gained since it was sorted.
+
+    If the visitors with new rows are few enough to broadcast, only their histories are shuffled and sorted. Else,
+    and after a compaction, each bucket is sorted where it lies, and only the busy visitors are shuffled.
+    """
+    rows, visitor = snapshot.read(BY_VISITOR, F.isnotnull("visitor_uuid")), ["visitor_uuid"]
+    folders, presorted = snapshot.tables[BY_VISITOR].folders, snapshot.marks[_SORTED]["folders"]
+    if folders == presorted:
+        return presorted_actions(snapshot)
+
+    def with_renumbered(buckets: DataFrame, visitors: DataFrame) -> DataFrame:
+        kept = _numbered_by_slice(lookup(buckets, visitors, visitor, "left_anti"))
+        histories = lookup(rows.select(*visitor, *_TIME_ORDER), visitors, visitor, "left_semi")
+        return kept.union(in_order(histories, visitor, _TIME_ORDER).with_row_number("step").rows.select(kept.columns))
+
+    if folders[:1] == presorted:
+        touched = stage(snapshot.read_bucketed(BY_VISITOR, folders[1:]).select(visitor).distinct())
+        if fits_broadcast(touched):
+            return with_renumbered(snapshot.read_bucketed(BY_VISITOR, presorted), F.broadcast(touched))
+    # Slices of different writes overlap in time, and a visitor may be busy only over all writes together.
+    busy = rows.dropna(subset="rows_before").select(visitor).union(large_groups(rows, visitor).select(visitor))
+    return with_renumbered(snapshot.read_bucketed(BY_VISITOR), broadcast_if_small(stage(busy.distinct())))
 
 
 def period_summary(stored: DataFrame) -> DataFrame:
@@ -114,8 +147,17 @@ def period_summary(stored: DataFrame) -> DataFrame:
     )
 
 
+def _is_whole(snapshot: Snapshot) -> bool:
+    return _LOADED in snapshot.marks or not snapshot.tables[BY_QUARTER].awaits_seed
+
+
+def _numbered_by_slice(buckets: DataFrame) -> DataFrame:
+    step = or_zero("rows_before") + F.row_number().over(Window.partitionBy(*_SLICE).orderBy(*_WITHIN_SLICE))
+    return buckets.where("visitor_uuid IS NOT NULL").select("visitor_uuid", step.alias("step"), "event", "datetime")
+
+
 def _in_slices(user_logs: DataFrame) -> DataFrame:
-    rows = in_order(user_logs, ["visitor_uuid"], ["datetime", "event"]).with_rows_before("rows_before").rows
+    rows = in_order(user_logs, ["visitor_uuid"], _TIME_ORDER).with_rows_before("rows_before").rows
     # The hash skips a null, so a visitor's first slice is found from the id alone.
     slice_key = F.xxhash64("visitor_uuid", F.nullif("rows_before", F.lit(0)))
     return rows.withColumns({"slice": slice_key, "is_undated": F.isnull("datetime"), "is_unnamed": F.isnull("event")})

@@ -95,6 +95,8 @@ def user_actions(
     stored = Warehouse(spark, warehouse_dir).snapshot() if warehouse_dir else None
     if stored and log_store.is_sorted_copy(stored, tables.user_logs):
         return only(log_store.presorted_actions(stored), visitor_uuid=visitor_uuid)
+    if stored and visitor_uuid is None and log_store.follows_whole_log(stored):
+        return log_store.stored_actions(stored)
     return reports.numbered_actions(only(tables.user_logs, visitor_uuid=visitor_uuid))
 
 

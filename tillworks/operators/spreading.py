@@ -47,7 +47,7 @@ def salted_lookup(
 
 def even_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``lookup``, for rows that may even be exact copies: broadcast a small table, else salt by row number."""
-    if _is_small(table):
+    if fits_broadcast(table):
         return lookup(rows, F.broadcast(table), keys, how)
     numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
     return salted_lookup(numbered, table, keys, ["_row"], how).drop("_row")
@@ -55,7 +55,7 @@ def even_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a table, and mark it for broadcast if it is within ``spark.tillworks.maxBroadcastBytes``."""
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def spread_in_order(rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
@@ -78,6 +78,7 @@ def count_up_to(rows: DataFrame, last: Column, name: str) -> DataFrame:
     return short.unionByName(long).withColumn(name, numbers).drop("_start")
 
 
-def _is_small(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table, measured as JSON, is within ``spark.tillworks.maxBroadcastBytes``."""
     limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit

@@ -116,9 +116,9 @@ class Snapshot:
             return amended(rows, self.read(side, where), self.marks[side]["keys"])
         return rows
 
-    def read_bucketed(self, name: str) -> DataFrame:
-        """A bucketed table, read so that the planner can use its buckets, its order and its ``key_range``."""
-        table = self.tables[name]
+    def read_bucketed(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """A bucketed table, or some of its folders, read so that the planner knows its buckets, order and ranges."""
+        table = self.tables[name] if folders is None else self.tables[name].holding(folders)
         if not table.folders:
             return self._read(name, table).withColumn(KEY_RANGE, F.lit(0))
         return table.layout.scan(self.spark, self._root.path(name), table.schema, table.folders)
