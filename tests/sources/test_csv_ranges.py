@@ -2,6 +2,7 @@
 
 import gzip
 import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,16 +32,16 @@ def test_one_file_with_quoted_line_breaks_loads_in_many_tasks_row_for_row(spark,
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("ending", ["", "\n"])
 def test_blocks_of_any_size_own_each_record_once(tmp_path, line_end, ending):
-    records = ['1,"a\n""b""\n"', "2,", '"3",""', '4,"""\n\n"']
+    records = ['1,"a\n""b""\n"', "2,", '"3",""', '4,"""\n\n"', '5,7" nail', '6"",x"""', '7,"a,"']
     data = (line_end.join(["n,text", *records[:2], "", *records[2:]]) + ending.replace("\n", line_end)).encode()
     (file := tmp_path / "file.csv").write_bytes(data)
     for size in range(1, len(data) + 1):
         found, is_inside = [], False
         for start in range(0, len(data), size):
-            (counts,) = csv_ranges._count_quotes(SCHEMA.names, size, file.as_uri(), start).to_pylist()
-            assert counts["fits_from_inside" if is_inside else "fits_from_outside"]
+            (block,) = csv_ranges._examine(SCHEMA.names, size, file.as_uri(), start).to_pylist()
+            assert block["fits"][is_inside]
             found += csv_ranges._records(line_end, size, file.as_uri(), start, is_inside).to_pylist()
-            is_inside ^= counts["n_quotes"] % 2 == 1
+            is_inside = block["ends_inside"][is_inside]
         assert found == [record.encode() for record in records]
 
 
@@ -48,6 +49,7 @@ def test_files_that_quotes_cannot_align_are_read_whole(spark, tmp_path):
     files = {
         "regular.csv": '\ufeff"n","text"\n1,"a\nb"\nx,misfit\n2,too,many\n3\n'.encode(),
         "stray.csv": b'n,text\n4,5" nail\n5,plain\n6,7" nail\n',
+        "goes_on.csv": b'n,text\n12,"5" nail\n13,plain\n14,"7" nail\n',
         "unclosed.csv": b'n,text\n7,fine enough\n8,"never closed\n9,swallowed\n',
         "packed.csv.gz": gzip.compress(b'n,text\n10,"c\nd"\n'),
         "small.csv": b"n,text\n11,\n",
@@ -56,7 +58,27 @@ def test_files_that_quotes_cannot_align_are_read_whole(spark, tmp_path):
         (tmp_path / name).write_bytes(data)
     in_ranges = read_csv_in_ranges(spark, str(tmp_path), SCHEMA, split_bytes=20)
     assert rows_of(in_ranges) == rows_of(read_csv(spark, str(tmp_path), SCHEMA))
-    assert {file.rpartition("/")[2] for file in in_ranges.inputFiles()} & set(files) == set(files) - {"regular.csv"}
+    read_whole = {file.rpartition("/")[2] for file in in_ranges.inputFiles()} & set(files)
+    assert read_whole == set(files) - {"regular.csv", "stray.csv"}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quotes_inside_plain_fields_are_text_and_the_file_is_still_split(spark, tmp_path, line_end):
+    draw = random.Random(5)
+
+    def field():
+        if draw.random() < 0.5:
+            return draw.choice("a ") + "".join(draw.choices('a" ', k=draw.randrange(5)))
+        return '"' + "".join(draw.choices(["a", '""', ",", "\n"], k=draw.choice([0, 1, 3, 400]))) + '"'
+
+    fields = [field() for _ in range(3000)]
+    fields[1000], fields[2000] = "a" + '"' * 150_001, '"' + "\n," * 75_000 + '"'
+    lines = ["n,text", *(f"{n},{text}" for n, text in enumerate(fields))]
+    (tmp_path / "part.csv").write_bytes(line_end.join(lines).encode())
+    read = read_csv_in_ranges(spark, str(tmp_path), SCHEMA, line_end, split_bytes=30_000)
+    found = read.withColumn("task", F.spark_partition_id()).collect()
+    assert in_any_order(row[:-1] for row in found) == rows_of(read_csv(spark, str(tmp_path), SCHEMA, line_end))
+    assert len(found) == len(fields) and len({row["task"] for row in found}) > 3
 
 
 def test_a_large_file_with_another_header_is_an_error(spark, tmp_path):

@@ -1,10 +1,12 @@
 """Reading one large CSV file with many tasks, although its fields may hold line breaks.
 
-A line break ends a record just when an even number of quotes precedes it. So one pass counts the quotes in each
-block of bytes, a running sum tells every block whether it begins inside a field, and a second pass cuts out the
-records for Spark to parse. No record is shuffled.
+A line break ends a record unless it lies inside a quoted field. Only a run of an odd number of quotes changes that.
+After a comma or line break it leads in or out. Anywhere else it leaves the reader outside, because it either closes
+a field or is plain text, as in ``5" nail``. So one pass finds how each block of bytes would end if it began outside
+or inside, running sums tell which is true, and a second pass cuts out the records for Spark to parse. No record is
+shuffled.
 
-The rule fails where a quote stands in the middle of a field or is never closed. The first pass notices that, and
+The rule fails where a field goes on after its closing quote or is never closed. The first pass notices that, and
 leaves such a file to ``read_csv``, as it does one that is compressed, has another header or lies on a file system
 that PyArrow doesn't reach.
 """
@@ -33,9 +35,11 @@ SPLIT_BYTES = 128 << 20
 
 _BLOCK_BYTES, _STEP_BYTES = 8 << 20, 64 << 10
 _QUOTE, _NEWLINE, _RETURN = b'"\n\r'
-_BEFORE_OPENING, _AFTER_CLOSING = list(b',\n"'), list(b',\r\n"')
+_BETWEEN_FIELDS = list(b",\n")
 # Spark's parser of single records takes this character for the end of one.
 _RECORD_END = "\uffff".encode()
+# Both lists have one value for a block that begins outside a quoted field, and then one for inside.
+_FINDINGS = "path string, start bigint, ends_inside array<boolean>, fits array<boolean>"
 
 # The task code travels with the job, so that executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,15 +62,11 @@ def read_csv_in_ranges(
     n_tasks, size = math.ceil(large_bytes / split_bytes), min(split_bytes, _BLOCK_BYTES)
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(size))).alias("start")
     blocks = listing.where(F.col("length") > split_bytes).select("path", starts).repartition(n_tasks)
-    counted = blocks.mapInArrow(
-        lambda batches: (_count_quotes(header, size, **block) for batch in batches for block in batch.to_pylist()),
-        "path string, start bigint, n_quotes bigint, fits_from_outside boolean, fits_from_inside boolean",
+    examined = blocks.mapInArrow(
+        lambda batches: (_examine(header, size, **block) for batch in batches for block in batch.to_pylist()), _FINDINGS
     )
-    # This window has one row per block of a file.
-    before = F.sum("n_quotes").over(Window.partitionBy("path").orderBy("start")) - F.col("n_quotes")
-    aligned = stage(counted.withColumn("is_inside", before % 2 == 1))
-    fits = F.when(F.col("is_inside"), F.col("fits_from_inside")).otherwise(F.col("fits_from_outside"))
-    files = aligned.groupBy("path").agg((F.every(fits) & (F.sum("n_quotes") % 2 == 0)).alias("is_regular"))
+    aligned = stage(_with_true_states(examined))
+    files = aligned.groupBy("path").agg((F.every("fits") & ~F.max_by("ends_inside", "start")).alias("is_regular"))
     regular = {row["path"] for row in files.where("is_regular").collect()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,35 +79,80 @@ def read_csv_in_ranges(
     return parsed.unionByName(read_csv(spark, others, schema, line_end)) if others else parsed
 
 
-def _count_quotes(header: Sequence[str], size: int, path: str, start: int) -> pa.RecordBatch:
-    """A block's quotes, and whether all stand at the ends of fields if it begins outside or inside a quoted one."""
+def _with_true_states(blocks: DataFrame) -> DataFrame:
+    """Tell each block whether it begins inside a quoted field, and keep the findings for that case."""
+    # This window has one row per block of a file.
+    so_far, ends_inside = Window.partitionBy("path").orderBy("start"), F.col("ends_inside")
+    own, flips = ends_inside[0].cast("int"), F.col("flips")
+    # A block that ends alike in both cases makes all flips before it void.
+    void = F.max(F.when(ends_inside[0] == ends_inside[1], flips - own).otherwise(0)).over(so_far)
+    return (
+        blocks.withColumn("flips", F.sum(own).over(so_far))
+        .withColumn("ends_inside", (flips - void) % 2 == 1)
+        .withColumn("is_inside", F.lag(ends_inside, default=False).over(so_far))
+        .withColumn("fits", F.col("fits")[F.col("is_inside").cast("int")])
+    )
+
+
+def _examine(header: Sequence[str], size: int, path: str, start: int) -> pa.RecordBatch:
+    """How the runs of quotes that begin in a block leave the reader, and whether every field ends where it closes."""
     with _open(path) as file:
-        before, data = file.read_at(1, start - 1) if start else b"\n", file.read_at(size + len(_RECORD_END), start)
-        is_plain = _RECORD_END not in data and (start > 0 or _names(file) == [name.lower() for name in header])
-    if start == 0 and data.startswith(codecs.BOM_UTF8):
-        data = data.replace(codecs.BOM_UTF8, b"\n" * len(codecs.BOM_UTF8), 1)
-    framed = np.frombuffer(before + data + b"\n", np.uint8)
-    quotes = 1 + np.flatnonzero(framed[1 : size + 1] == _QUOTE)
-    may_open, may_close = np.isin(framed[quotes - 1], _BEFORE_OPENING), np.isin(framed[quotes + 1], _AFTER_CLOSING)
-    counts = {"path": path, "start": start, "n_quotes": len(quotes)}
-    counts["fits_from_outside"] = bool(is_plain and may_open[0::2].all() and may_close[1::2].all())
-    counts["fits_from_inside"] = bool(is_plain and may_close[0::2].all() and may_open[1::2].all())
-    return pa.RecordBatch.from_pylist([counts])
+        for data in _readings(file, start, size):
+            firsts, stops = _quote_runs(data)
+            firsts, stops = firsts[firsts <= size], stops[firsts <= size]
+            if stops.max(initial=0) + 1 < len(data):
+                break
+        has_header = start > 0 or _names(file) == [name.lower() for name in header]
+    is_plain = has_header and _RECORD_END not in data.tobytes()
+    ends_field = np.isin(data[stops], _BETWEEN_FIELDS) | (data[stops] == _RETURN) & (data[stops + 1] == _NEWLINE)
+    found = {"path": path, "start": start, "ends_inside": [], "fits": []}
+    for begins_inside in (False, True):
+        inside = _states(data, firsts, stops, begins_inside)
+        closes = (inside[:-1] | np.isin(data[firsts - 1], _BETWEEN_FIELDS)) & ~inside[1:]
+        found["ends_inside"].append(bool(inside[-1]))
+        found["fits"].append(bool(is_plain and ends_field[closes].all()))
+    return pa.RecordBatch.from_pylist([found])
+
+
+def _readings(file: pa.NativeFile, start: int, size: int) -> Iterator[np.ndarray]:
+    """A block from place 1, after the byte before it, and with ever more of what follows until the file ends.
+
+    Commas stand before the file and for a byte order mark, and two line breaks after it.
+    """
+    mark, beyond, is_last = codecs.BOM_UTF8, _STEP_BYTES, False
+    while not is_last:
+        if start > len(mark):
+            data = file.read_at(1 + size + beyond, start - 1)
+        else:
+            data = file.read_at(start + size + beyond, 0)
+            data = data.removeprefix(mark).rjust(1 + len(data), b",")[start:]
+        is_last, beyond = start + size + beyond >= file.size(), beyond * 4
+        yield np.frombuffer(data + b"\n\n" * is_last, np.uint8)
+
+
+def _quote_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of quotes starts and stops. One that began before the block belongs to an earlier block."""
+    firsts, stops = np.flatnonzero(np.diff(data == _QUOTE, prepend=False, append=False)).reshape(-1, 2).T
+    return firsts[firsts > 0], stops[firsts > 0]
+
+
+def _states(data: np.ndarray, firsts: np.ndarray, stops: np.ndarray, begins_inside: bool) -> np.ndarray:
+    """Whether the reader is inside a quoted field before each run of quotes, and after the last."""
+    is_odd, may_open = (stops - firsts) % 2 == 1, np.isin(data[firsts - 1], _BETWEEN_FIELDS)
+    flips = np.cumsum(np.append(begins_inside, is_odd & may_open))
+    void = np.maximum.accumulate(flips * np.append(False, is_odd & ~may_open))
+    return (flips - void) % 2 == 1
 
 
 def _records(line_end: str, size: int, path: str, start: int, is_inside: bool) -> pa.Array:
     """The records that follow a line end within the block, however far they reach. The header follows none."""
     with _open(path) as file:
-        beyond = _STEP_BYTES
-        while True:
-            is_last = start + size + beyond >= file.size()
-            data = np.frombuffer(file.read_at(size + beyond, start) + b"\n" * is_last, np.uint8)
-            breaks = np.flatnonzero(data == _NEWLINE)
-            ends = breaks[np.searchsorted(np.flatnonzero(data == _QUOTE), breaks) % 2 == is_inside]
-            if is_last or ends.max(initial=0) >= size or ends.min(initial=size) >= size:
+        for data in _readings(file, start, size):
+            runs, breaks = _quote_runs(data), 1 + np.flatnonzero(data[1:] == _NEWLINE)
+            ends = breaks[~_states(data, *runs, is_inside)[np.searchsorted(runs[0], breaks)]]
+            if not len(ends) or ends[-1] > size:
                 break
-            beyond *= 4
-    ends = ends[: np.searchsorted(ends, size) + 1]
+    ends = ends[: np.searchsorted(ends, size, "right") + 1]
     firsts, stops = ends[:-1] + 1, ends[1:]
     if line_end == "\r\n":
         stops = stops - (data[stops - 1] == _RETURN)
