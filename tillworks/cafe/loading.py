@@ -20,6 +20,7 @@ from tillworks.operators.constraints import (
     primary_key_violations,
     require_none,
 )
+from tillworks.operators.mutations import union_all
 from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import stage
 from tillworks.sources.key_layout import KeyLayout
@@ -75,9 +76,12 @@ def check_written(tx: Transaction, written: Mapping[str, DataFrame]) -> None:
         return KeySet(rows.select(columns)).candidates(tx, name)
 
     def broken_keys(name: str) -> DataFrame:
+        key, side = PRIMARY_KEYS[name], name + AMENDMENTS
         # An amendment takes the place of its key's stored row, so it can clash only with its own batch.
-        rows = written[name] if tx.has(name + AMENDMENTS) else stored_near(name, written[name], PRIMARY_KEYS[name])
-        return primary_key_violations(rows, PRIMARY_KEYS[name])
+        parts = [tx.read_written(side)] if tx.has_written(side) else []
+        if tx.has_written(name) or not parts:
+            parts.append(KeySet(written[name].select(key)).candidates(tx.without_amendments(name), name))
+        return union_all(primary_key_violations(rows, key) for rows in parts)
 
     def orphans(child: str, column: str, parent: str) -> DataFrame:
         return foreign_key_violations(written[child], column, stored_near(parent, written[child], [column]), column)

@@ -9,12 +9,17 @@ from tillworks.cafe import accounts, model, reports
 from tillworks.cafe.loading import MERGED_BATCHES, PRIMARY_KEYS, TENURES, check_written, keeping_menu_lists
 from tillworks.functions.arithmetic import or_zero
 from tillworks.operators.mutations import union_all
+from tillworks.operators.spreading import broadcast_if_small, lookup
 from tillworks.plans.concurrency import concurrently
 from tillworks.plans.staging import scratch_scope, stage
-from tillworks.sources.key_reads import stored_rows
+from tillworks.sources.key_reads import KeySet, stored_rows
 from tillworks.sources.upserts import put, remove, upsert
 from tillworks.sources.warehouse import Snapshot, Transaction, Warehouse
 
+_SALE = [*PRIMARY_KEYS["sales"], "avg_check", "n_reports"]
+# The key of a sale as joins take it. They sort by it, and far fewer rows tie on a restaurant than on a date.
+_RESTAURANT_DAY = ["restaurant_uuid", "date"]
+
 
 def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame, *, with_account: bool = False) -> None:
     """Upsert a batch of reports into the four keyed tables, unless ``batch_id`` is already merged.
@@ -29,18 +34,29 @@ def merge_batch(warehouse: Warehouse, batch_id: str, raw_sales: DataFrame, *, wi
         if batch_id in merged:
             return
         merged.append(batch_id)
-        written = _merge(tx, raw_sales)
-        account = [lambda: accounts.write_account(tx, len(merged), raw_sales)] if with_account else []
+        # Each table needs only a few columns of the batch, and none should pay again for working it out.
+        batch = stage(raw_sales)
+        written = _merge(tx, batch)
+        account = [lambda: accounts.write_account(tx, len(merged), batch)] if with_account else []
         concurrently(tx.spark, lambda: check_written(tx, written), *account)
 
 
 def _merge(tx: Transaction, raw_sales: DataFrame) -> dict[str, DataFrame]:
     """Write all of a batch, and return the rows that each keyed table was given."""
-    openings = stage(_openings_after(tx, raw_sales))
+    openings, incomplete = concurrently(
+        tx.spark, lambda: stage(_openings_after(tx, raw_sales)), lambda: stage(model.incomplete_reports(raw_sales))
+    )
     restaurants, changed = model.restaurants_opened_by(openings), openings.where("is_changed").drop("is_changed")
-    pending = _with_released(tx, raw_sales, changed.select("cafe_name"))
+    opened = changed.select("cafe_name")
+    released = _released(tx, opened)
+    pending = union_all([raw_sales, *released])
+
+    def merge_reports() -> DataFrame:
+        doubtful = stage(model.doubtful_reports(union_all([incomplete, *released]), restaurants))
+        return _merge_reports(tx, pending, doubtful, model.unusable_reports(incomplete), opened)
+
     keyed = {
-        "sales": lambda: _merge_reports(tx, raw_sales, pending, restaurants, changed.select("cafe_name")),
+        "sales": merge_reports,
         "restaurants": lambda: _merge_restaurants(tx, model.restaurants_opened_by(changed)),
         "managers": lambda: _merge_managers(tx, raw_sales),
         TENURES: lambda: _merge_tenures(tx, model.of_restaurants(model.tenures_in(pending), restaurants)),
@@ -49,7 +65,7 @@ def _merge(tx: Transaction, raw_sales: DataFrame) -> dict[str, DataFrame]:
         tx.spark,
         *keyed.values(),
         lambda: put(tx, "opening_reports", changed, ["cafe_name"]),
-        lambda: tx.append("invalid_type_reports", model.invalid_type_reports(raw_sales)),
+        lambda: tx.append("invalid_type_reports", model.invalid_type_reports(incomplete)),
     )
     return dict(zip(keyed, written))
 
@@ -65,48 +81,61 @@ def _openings_after(tx: Transaction, raw_sales: DataFrame) -> DataFrame:
     return compared.withColumn("is_changed", ~whole.eqNullSafe(F.col("old"))).drop("old")
 
 
-def _with_released(tx: Transaction, raw_sales: DataFrame, opened: DataFrame) -> DataFrame:
-    return raw_sales.unionByName(stored_rows(tx, "held_reports", opened)) if tx.has("held_reports") else raw_sales
+def _released(tx: Transaction, opened: DataFrame) -> list[DataFrame]:
+    return [stage(stored_rows(tx, "held_reports", opened))] if tx.has("held_reports") else []
 
 
 def _merge_reports(
-    tx: Transaction, raw_sales: DataFrame, pending: DataFrame, restaurants: DataFrame, opened: DataFrame
+    tx: Transaction, pending: DataFrame, doubtful: DataFrame, unusable: DataFrame, opened: DataFrame
 ) -> DataFrame:
     """Make each pending report a sale, hold it or quarantine it, and return the sales that were written."""
-    doubtful = stage(model.doubtful_reports(pending, restaurants))
 
     def hold() -> None:
         remove(tx, "held_reports", opened)
         tx.append("held_reports", doubtful.where(F.col("reason") == model.UNKNOWN_RESTAURANT).drop("reason"))
 
+    def quarantine(surplus: DataFrame) -> None:
+        surplus = surplus.select(*pending.columns, F.lit(model.SURPLUS_REPORT).alias("reason"))
+        tx.append("rejected_reports", unusable.unionByName(surplus))
+
     def load() -> DataFrame:
-        sales, surplus = _against_stored_sales(tx, stage(model.ranked_reports(pending, doubtful)))
-        surplus = surplus.select(*raw_sales.columns, F.lit(model.SURPLUS_REPORT).alias("reason"))
-        return concurrently(
-            tx.spark,
-            lambda: put(tx, "sales", sales, PRIMARY_KEYS["sales"]),
-            lambda: tx.append("rejected_reports", model.unusable_reports(raw_sales).unionByName(surplus)),
-        )[0]
+        new, corrected, surplus = _against_stored_sales(tx, stage(model.ranked_reports(pending, doubtful)))
+        return concurrently(tx.spark, lambda: _store_sales(tx, new, corrected), lambda: quarantine(surplus))[0]
 
     return concurrently(tx.spark, load, hold)[0]
 
 
-def _against_stored_sales(tx: Transaction, ranked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new sales of the days that ``ranked`` reports on, and the reports that are surplus beside them.
+def _against_stored_sales(tx: Transaction, ranked: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """The sales of the days that had none, the new versions of stored sales if any, and the surplus reports.
 
     A stored sale that loses to a higher check becomes a surplus report, with the name, date and check that it kept.
     """
-    key = PRIMARY_KEYS["sales"]
     best, surplus = ranked.where("NOT is_surplus"), ranked.where("is_surplus")
-    if tx.has_files("sales"):
-        stored = stored_rows(tx, "sales", best.select(key))
-        met = stage(best.join(stored.withColumnsRenamed({"avg_check": "old_check", "n_reports": "n_old"}), key, "left"))
-        highest = F.greatest("avg_check", "old_check")
-        rivals, stands = met.dropna(subset="n_old"), highest.eqNullSafe(F.col("old_check"))
-        displaced = rivals.where(~stands).selectExpr("report_date", "cafe_name", "old_check AS avg_check")
-        surplus = union_all([surplus, rivals.where(stands), displaced], missing_as_null=True)
-        best = met.withColumns({"avg_check": highest, "n_reports": F.col("n_reports") + or_zero("n_old")})
-    return best.select(*key, "avg_check", "n_reports"), surplus
+    if not tx.has_files("sales") or (stored := stage(_stored_sales(tx, best))).isEmpty():
+        return best.select(_SALE), None, surplus
+    stored = broadcast_if_small(stored).withColumnsRenamed({"avg_check": "old_check", "n_reports": "n_old"})
+    rivals = stage(best.join(stored, _RESTAURANT_DAY))
+    highest = F.greatest("avg_check", "old_check")
+    stands = highest.eqNullSafe(F.col("old_check"))
+    displaced = rivals.where(~stands).selectExpr("report_date", "cafe_name", "old_check AS avg_check")
+    return (
+        best.join(stored, _RESTAURANT_DAY, "left_anti").select(_SALE),
+        rivals.withColumns({"avg_check": highest, "n_reports": F.col("n_reports") + F.col("n_old")}).select(_SALE),
+        union_all([surplus, rivals.where(stands), displaced], missing_as_null=True),
+    )
+
+
+def _stored_sales(tx: Transaction, days: DataFrame) -> DataFrame:
+    keys = days.select(PRIMARY_KEYS["sales"])
+    return lookup(KeySet(keys).candidates(tx, "sales"), keys, _RESTAURANT_DAY, "left_semi")
+
+
+def _store_sales(tx: Transaction, new: DataFrame, corrected: DataFrame | None) -> DataFrame:
+    """Append new sales and amend only stored ones, so that mere growth never has the table rewritten."""
+    key = PRIMARY_KEYS["sales"]
+    # No sale is ever removed, so no amendment can hide an appended one.
+    added = tx.append("sales", new) if tx.has_files("sales") else put(tx, "sales", new, key)
+    return added if corrected is None else added.unionByName(put(tx, "sales", corrected, key))
 
 
 def _merge_restaurants(tx: Transaction, changed: DataFrame) -> DataFrame:

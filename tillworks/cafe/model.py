@@ -128,6 +128,11 @@ def unusable_reports(reports: DataFrame) -> DataFrame:
     return reports.where("cafe_name IS NULL OR report_date IS NULL").withColumn("reason", reason)
 
 
+def incomplete_reports(reports: DataFrame) -> DataFrame:
+    """The reports that lack a name, a date or a valid type. All unusable and doubtful ones are among them."""
+    return reports.where(~_is_complete())
+
+
 def doubtful_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The reports that lack a name, a date or a valid type, with a ``reason`` unless they can still be sales.
 
@@ -140,7 +145,7 @@ def doubtful_reports(reports: DataFrame, restaurants: DataFrame) -> DataFrame:
         .when(F.isnull("_known"), UNKNOWN_RESTAURANT)
         .when(F.isnull("report_date"), "missing_date")
     )
-    doubtful = even_lookup(reports.where(~_is_complete()), known, ["cafe_name"], "left")
+    doubtful = even_lookup(incomplete_reports(reports), known, ["cafe_name"], "left")
     return doubtful.withColumn("reason", reason).drop("_known")
 
 
@@ -156,7 +161,9 @@ def ranked_sales(reports: DataFrame, doubtful: DataFrame) -> DataFrame:
 def ranked_reports(reports: DataFrame, doubtful: DataFrame) -> DataFrame:
     """Every usable report with the key and ``n_reports`` of its sale, and whether it ``is_surplus`` on that day."""
     usable = reports.where(_is_complete()).unionByName(doubtful.where("reason IS NULL").drop("reason"))
-    by_day = in_order(usable.withColumn("_lower", -F.col("avg_check")), ["cafe_name", "report_date"], ["_lower"])
+    # Many names begin alike, which makes them slow to sort. A leading hash settles most comparisons.
+    sortable = usable.withColumns({"_cafe": F.hash("cafe_name"), "_lower": -F.col("avg_check")})
+    by_day = in_order(sortable, ["_cafe", "cafe_name", "report_date"], ["_lower"])
     ranked = by_day.with_row_number("_place").with_group_size("n_reports").rows
     key = [F.col("report_date").alias("date"), restaurant_key()]
     return ranked.select(*reports.columns, *key, "n_reports", (F.col("_place") > 1).alias("is_surplus"))

@@ -14,6 +14,7 @@ One job writes to a warehouse at a time.
 
 from __future__ import annotations
 
+import copy
 import dataclasses
 import json
 import re
@@ -123,6 +124,13 @@ class Snapshot:
             return self._read(name, table).withColumn(KEY_RANGE, F.lit(0))
         return table.layout.scan(self.spark, self._root.path(name), table.schema, table.folders)
 
+    def without_amendments(self, name: str) -> Snapshot:
+        """This version, to be read with one table as its own files have it, rows that were since amended included."""
+        bare = copy.copy(self)
+        bare.tables = dict(self.tables)
+        bare.tables.pop(name + AMENDMENTS, None)
+        return bare
+
     def create_views(self) -> None:
         """Offer every table and view to ``spark.sql`` under its name, for the rest of the session."""
         for name in [*self.tables, *self.views]:
@@ -174,6 +182,14 @@ class Transaction(Snapshot):
         self._locks: dict[str, threading.Lock] = {}
         self._opening_listing = self._listing()
 
+    def has_written(self, name: str) -> bool:
+        """Whether this transaction has added files to a table. Its amendments are a table of their own."""
+        return self.has(name) and bool(self._own_part(name).folders)
+
+    def read_written(self, name: str) -> DataFrame:
+        """The rows in those files."""
+        return self._read(name, self._own_part(name))
+
     def create(
         self,
         name: str,
@@ -284,6 +300,10 @@ class Transaction(Snapshot):
     def _lock(self, name: str) -> threading.Lock:
         return self._locks.setdefault(name, threading.Lock())
 
+    def _own_part(self, name: str) -> StoredTable:
+        table = self.tables[name]
+        return table.holding([folder for folder in table.folders if folder.startswith(f"write=v{self.version + 1}-")])
+
     def _listing(self) -> str:
         tables = {name: dataclasses.asdict(table) for name, table in self.tables.items()}
         return json.dumps({"tables": tables, "views": self.views, "marks": self.marks}, sort_keys=True)
