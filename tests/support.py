@@ -168,6 +168,15 @@ def largest_shuffle_read(spark: SparkSession, action: Callable[[], object]) -> i
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all scans of an action deliver, those of its streams included."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action writes to all its shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, scheduler = spark.sparkContext, spark.sparkContext._jsc.sc().dagScheduler()
     first_job = scheduler.numTotalJobs()
     action()
@@ -175,7 +184,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = filter(None, map(tracker.getJobInfo, range(first_job, scheduler.numTotalJobs())))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def files_opened(result: DataFrame) -> int:

@@ -6,6 +6,9 @@ dish scores its list's weight times its share of that list's buyers, and keeps i
 
 On any list the best ``n`` untried dishes are among the first ``n`` plus as many as the user has tried from
 it. Only those are scored, which is exact and never pairs all users with all dishes.
+
+A list's head travels as one array, and what a user has tried of it as the bits of one number. So a user meets
+a list in one row. Only those who have left fewer than ``n`` dishes of a head untried go on rank by rank.
 """
 
 from __future__ import annotations
@@ -18,12 +21,17 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import instant
 from tillworks.operators.ordering import in_order
 from tillworks.operators.ranking import top_per_group
-from tillworks.operators.spreading import count_up_to, even_lookup, lookup
+from tillworks.operators.spreading import broadcast_if_small, count_up_to, even_lookup, lookup, shuffle_partitions
 from tillworks.plans.staging import stage
 
 # The list of all dishes weighs as much as this many of a user's own lines.
 _OVERALL_WEIGHT = 5
-_OVERALL = "overall"
+# Lists go by number. Those of restaurants are never negative, and the dishes without one are offered only overall.
+_OVERALL, _NO_RESTAURANT = -1, -2
+# The ranks in the head of a list: one for each bit of a bigint.
+_HEAD = 64
+# A head is copied once for so many buyers, which shares the users of a busy list among tasks.
+_BUYERS_PER_COPY = 1000
 
 
 def recommend(order_lines: DataFrame, dishes: DataFrame, trained_before: date, n: int = 5) -> DataFrame:
@@ -32,27 +40,96 @@ def recommend(order_lines: DataFrame, dishes: DataFrame, trained_before: date, n
         order_lines.where(F.col("user_id").isNotNull() & (F.col("order_dt") < instant(trained_before)))
         .groupBy("user_id", "item")
         .agg(F.count("*").alias("lines"))
-        .join(dishes.select(F.col("object_id").alias("item"), _restaurant().alias("restaurant")), "item")
-    )
-    listed = tried.withColumn("list", F.explode(F.array_compact(F.array("restaurant", F.lit(_OVERALL)))))
-    weight = F.when(F.col("list") == _OVERALL, _OVERALL_WEIGHT).otherwise(F.sum("lines"))
-    interests = listed.groupBy("user_id", "list").agg(weight.alias("weight"), F.count("*").alias("n_tried"))
-    candidates = (
-        even_lookup(count_up_to(interests, F.col("n_tried") + n, "rank"), stage(_popularity(listed)), ["list", "rank"])
-        .join(tried, ["user_id", "item"], "left_anti")
-        .groupBy("user_id", "item")
-        .agg(F.max(F.col("weight") * F.col("share")).alias("score"))
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "item"], n)
-    return best.select("user_id", "place", "item", "score")
+    sold = stage(tried.groupBy("item").agg(F.count("*").alias("buyers")).join(_menus(dishes), "item"))
+    popularity = stage(_popularity(sold))
+    interests = _interests(tried, sold, popularity)
+    offers = _from_heads(interests, popularity, n).unionByName(_beyond_heads(interests, popularity, tried, n))
+    # An item is offered at most once per list that has it, so this many offers hold the best n items.
+    n_lists = 1 + (sold.groupBy("item").count().agg(F.max("count")).first()[0] or 0)
+    order = [F.desc("score"), "item"]
+    leading = top_per_group(offers, ["user_id"], order, n * n_lists)
+    candidates = leading.groupBy("user_id", "item").agg(F.max("score").alias("score"))
+    return top_per_group(candidates, ["user_id"], order, n).select("user_id", "place", "item", "score")
+
+
+def _menus(dishes: DataFrame) -> DataFrame:
+    """Each ``item`` with the number of its restaurant's ``list``."""
+    coded = dishes.select(F.col("object_id").alias("item"), _restaurant().alias("restaurant"))
+    numbers = stage(coded.select("restaurant").dropna().distinct().withColumn("list", F.monotonically_increasing_id()))
+    return lookup(coded, numbers, ["restaurant"], "left").select("item", "list").fillna(_NO_RESTAURANT, "list")
 
 
-def _popularity(listed: DataFrame) -> DataFrame:
+def _popularity(sold: DataFrame) -> DataFrame:
     """Each item's ``rank`` on its lists and its ``share`` of their buyers. A big customer counts once."""
-    buyers = stage(listed.groupBy("list", "item").agg(F.count("*").alias("buyers")))
+    listed = sold.withColumn("list", F.explode(F.array("list", F.lit(_OVERALL))))
+    buyers = stage(listed.groupBy("list", "item").agg(F.sum("buyers").alias("buyers")))
     totals = buyers.groupBy("list").agg(F.sum("buyers").alias("all_buyers"))
     ranked = in_order(buyers.withColumn("fewer", -F.col("buyers")), ["list"], ["fewer", "item"]).with_row_number("rank")
-    return lookup(ranked.rows, totals, ["list"]).selectExpr("list", "rank", "item", "buyers / all_buyers AS share")
+    most, wanted = F.lit(shuffle_partitions(sold.sparkSession)), F.ceil(F.col("all_buyers") / _BUYERS_PER_COPY)
+    copies = F.when(F.col("list") == _OVERALL, most).otherwise(F.least(wanted, most))
+    share = F.col("buyers") / F.col("all_buyers")
+    measured = lookup(ranked.rows, totals, ["list"])
+    return measured.select("list", "rank", "item", share.alias("share"), copies.alias("copies"))
+
+
+def _interests(tried: DataFrame, sold: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Per user and list, its ``weight``, ``n_tried`` and the ``marks`` of the tried dishes in its head."""
+    mark = F.when(F.col("rank") <= _HEAD, F.expr("shiftleft(1L, int(rank) - 1)")).otherwise(0)
+    overall_head = popularity.where((F.col("list") == _OVERALL) & (F.col("rank") <= _HEAD))
+    places = sold.join(popularity.select("list", "item", "copies", mark.alias("mark")), ["list", "item"]).join(
+        F.broadcast(overall_head.select("item", mark.alias("overall_mark"))), "item", "left"
+    )
+    visits = stage(
+        lookup(tried, places.fillna(0, "overall_mark"), ["item"])
+        .groupBy("user_id", "list", "copies")
+        .agg(
+            F.sum("lines").alias("weight"),
+            F.count("*").alias("n_tried"),
+            F.bit_or("mark").alias("marks"),
+            F.bit_or("overall_mark").alias("overall_marks"),
+        )
+    )
+    overall = visits.groupBy("user_id").agg(F.sum("n_tried").alias("n_tried"), F.bit_or("overall_marks").alias("marks"))
+    fixed = {"list": _OVERALL, "copies": shuffle_partitions(tried.sparkSession), "weight": _OVERALL_WEIGHT}
+    overall = stage(overall.withColumns({name: F.lit(value).cast("bigint") for name, value in fixed.items()}))
+    return visits.where(F.col("list") != _NO_RESTAURANT).drop("overall_marks").unionByName(overall)
+
+
+def _from_heads(interests: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
+    """Score the first ``n`` untried dishes in the head of each of a user's lists."""
+    heads = (
+        popularity.where(F.col("rank") <= _HEAD)
+        .groupBy("list", "copies")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "item", "share"))).alias("head"))
+        .select("list", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "head")
+    )
+    dealt = interests.withColumn("copy", F.pmod(F.xxhash64("user_id"), F.col("copies")))
+    leading = F.inline(F.slice("head", 1, F.bit_count("marks") + min(n, _HEAD)))
+    n_tried_so_far = F.bit_count(F.expr(f"shiftleft(marks, {_HEAD} - int(rank))"))
+    return (
+        lookup(dealt, heads, ["list", "copy"])
+        .select("user_id", "weight", "marks", leading)
+        .where((F.getbit("marks", F.col("rank") - 1) == 0) & (F.col("rank") - n_tried_so_far <= n))
+        .select("user_id", "item", _score())
+    )
+
+
+def _beyond_heads(interests: DataFrame, popularity: DataFrame, tried: DataFrame, n: int) -> DataFrame:
+    """Score the untried dishes further down, where a list's head has fewer than ``n`` left for a user."""
+    unmet = stage(interests.where(_HEAD - F.bit_count("marks") < n))
+    ranks = count_up_to(unmet, F.col("n_tried") + n, "rank").where(F.col("rank") > _HEAD)
+    tails = popularity.where(F.col("rank") > _HEAD).drop("copies")
+    known = tried.join(broadcast_if_small(unmet.select("user_id")), "user_id", "left_semi")
+    return (
+        even_lookup(ranks.select("user_id", "weight", "list", "rank"), tails, ["list", "rank"])
+        .join(known, ["user_id", "item"], "left_anti")
+        .select("user_id", "item", _score())
+    )
+
+
+def _score() -> Column:
+    return (F.col("weight") * F.col("share")).alias("score")
 
 
 def _restaurant() -> Column:
